@@ -13,9 +13,9 @@ def id_set(ids: Expression) -> Column:
     return F.array_except(F.ifnull(as_column(ids), F.expr("array()")), F.expr("array(CAST(NULL AS bigint))"))
 
 
-def holds_id(ids: Expression, wanted: Column) -> Column:
+def holds_id(ids: Expression, wanted: Expression) -> Column:
     """Whether the list has the id; false if either is null."""
-    return is_true(F.array_contains(as_column(ids), wanted))
+    return is_true(F.array_contains(as_column(ids), as_column(wanted)))
 
 
 def id_text(ids: Expression, separator: str = ",") -> Column:

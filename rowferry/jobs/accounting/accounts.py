@@ -53,11 +53,11 @@ def route_analytic_accounts(db: Snapshot) -> Outcome:
 def assign_deferred_accounts(db: Snapshot) -> Outcome:
     """Fill empty account links with the deferred account of the company's chart.
 
-    The default is resolved once per company, so the lines never meet the registry.
+    The default is resolved and stored once per company, so the lines neither meet the registry nor are shuffled.
     """
     name = F.concat(F.expr("id || '_'"), recoded("chart_template", DEFERRED_ACCOUNTS, default=None))
     defaults = assign_by_external_id(db["companies"], "deferred_account_id", db["external_ids"], CHART_MODULE, name, ACCOUNT_MODEL)
-    lines = lookup(db["payslip_lines"], defaults.select("id", "deferred_account_id"), {"id": "company_id"})
+    lines = lookup(db["payslip_lines"], materialize(defaults.select("id", "deferred_account_id")), {"id": "company_id"})
     lines = lines.withColumn("assigned", is_unset("analytic_account_id") & F.isnotnull("deferred_account_id"))
     lines = lines.withColumn("analytic_account_id", F.expr("IF(assigned, deferred_account_id, analytic_account_id)"))
     return Outcome(

@@ -12,7 +12,7 @@ from rowferry.jobs.tables import SYSTEM_USER_ID
 from rowferry.operators.access import expand_group_access, promote_members
 from rowferry.operators.joins import insert_missing, lookup
 from rowferry.operators.links import links_of
-from rowferry.operators.registry import record_id
+from rowferry.operators.registry import record_ids
 from rowferry.sources.snapshot import Outcome, Snapshot
 
 MANAGER_GROUP = "documents.group_manager"
@@ -21,22 +21,25 @@ TEMPLATE_USER = "base.default_user"
 
 
 def _with_administrators(partners: DataFrame, registry: DataFrame) -> DataFrame:
-    """Partners with the internal managers `added` to the system group.
+    """Partners with the internal managers `added` to the system group, whose id is in `system_group`.
 
     New users are copied from the template user, who is left out so that they do not all become administrators.
     """
-    eligible = F.expr("share IS NOT TRUE") & ~F.col("id").eqNullSafe(record_id(registry, TEMPLATE_USER))
-    managers, system = record_id(registry, MANAGER_GROUP), record_id(registry, SYSTEM_GROUP)
-    return promote_members(partners, "group_ids", managers, system, eligible, mark="added")
+    managers, system, template = record_ids(registry, MANAGER_GROUP, SYSTEM_GROUP, TEMPLATE_USER)
+    eligible = F.expr("share IS NOT TRUE") & ~F.col("id").eqNullSafe(template)
+    promoted = promote_members(partners, "group_ids", managers, system, eligible, mark="added")
+    return promoted.withColumn("system_group", system)
 
 
 @job("partners", "external_ids", preview=True)
 def promote_document_admins(db: Snapshot) -> Outcome:
     """Add the internal document managers to the new system group, so that they keep full access."""
-    registry = db.origin["external_ids"]
-    partners = _with_administrators(db["partners"], registry)
-    members = partners.withColumn("group_id", record_id(registry, SYSTEM_GROUP)).where(holds_id("group_ids", F.col("group_id")))
-    return Outcome(members.selectExpr("id AS partner_id", "group_id", "added"), {"partners": partners.drop("added")})
+    partners = _with_administrators(db["partners"], db.origin["external_ids"])
+    members = partners.where(holds_id("group_ids", "system_group"))
+    return Outcome(
+        members.selectExpr("id AS partner_id", "system_group AS group_id", "added"),
+        tables={"partners": partners.drop("added", "system_group")},
+    )
 
 
 def _grants(folders: DataFrame, groups: str, can_edit: bool, own_files_only: str) -> DataFrame:
@@ -55,12 +58,12 @@ def migrate_document_access(db: Snapshot) -> Outcome:
     External users get none, and administrators and owners need none. Existing rows are left as they are.
     """
     old = db.origin
-    folders, registry = old["folders"], old["external_ids"]
+    folders = old["folders"]
     grants = _grants(folders, "write_group_ids", True, "user_specific_write").union(
         _grants(folders, "read_group_ids", False, "user_specific")
     )
-    users = _with_administrators(old["partners"].where("NOT share"), registry)
-    members = links_of(users.where(~holds_id("group_ids", record_id(registry, SYSTEM_GROUP))), "group_ids")
+    users = _with_administrators(old["partners"].where("NOT share"), old["external_ids"])
+    members = links_of(users.where(~holds_id("group_ids", "system_group")), "group_ids")
     files = old_files(old).selectExpr("id AS item_id", "folder_id AS container_id", f"{FILE_OWNER} AS owner_id")
     on_folders, on_files = expand_group_access(grants, members.toDF("person_id", "group_id"), files, SYSTEM_USER_ID)
 

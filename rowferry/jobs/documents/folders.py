@@ -15,7 +15,7 @@ from rowferry.operators.columns import fill_defaults, fill_tokens, recode_values
 from rowferry.operators.entities import absorb_hierarchy
 from rowferry.operators.findings import as_findings
 from rowferry.operators.joins import lookup, without
-from rowferry.operators.numbering import extend_crosswalk
+from rowferry.operators.numbering import renumber
 from rowferry.operators.remapping import remap_foreign_keys, retarget_polymorphic
 from rowferry.operators.schema import add_columns, legacy, stash_columns
 from rowferry.sources.snapshot import Outcome, Snapshot
@@ -30,7 +30,9 @@ POLYMORPHIC_REFERENCES = ("external_ids", "messages")
 
 def folder_crosswalk(db: Snapshot) -> DataFrame:
     """Old folder id to document id: the stored crosswalk, or a new one if no job has made it yet."""
-    return db[CROSSWALK] if CROSSWALK in db else extend_crosswalk(None, db["folders"], db["doc_files"].select("id"))
+    if CROSSWALK in db:
+        return db[CROSSWALK]
+    return renumber(db["folders"].select("id"), None, db["doc_files"].select("id")).crosswalk
 
 
 def old_files(db: Snapshot) -> DataFrame:
@@ -53,7 +55,6 @@ def migrate_documents(db: Snapshot, secret: str | None = None) -> Outcome:
     Every document gets an owner, its folder's company, an internal access level and a token; none is reachable
     by link. Tokens derive from `secret`, which is random and forgotten unless given.
     """
-    crosswalk = extend_crosswalk(db.get(CROSSWALK), db["folders"], db["doc_files"].select("id"))
     folders = derive_default_access(db["folders"], ["write_group_ids", "read_group_ids"], "access_internal").select(
         "id",
         F.expr("parent_folder_id AS folder_id"),
@@ -64,8 +65,9 @@ def migrate_documents(db: Snapshot, secret: str | None = None) -> Outcome:
         "active",
         "create_date",
     )
+    folders, crosswalk = renumber(folders, db.get(CROSSWALK), db["doc_files"].select("id"))
     merged = absorb_hierarchy(
-        db["doc_files"], folders, crosswalk, "folder_id", ("file", "folder"), inherited=["company_id", "access_internal"]
+        db["doc_files"], folders, "folder_id", ("file", "folder"), inherited=["company_id", "access_internal"]
     )
     closed = [F.lit(RESTRICTED)]
     documents = fill_defaults(merged, {"owner_id": [FILE_OWNER], "access_internal": closed, "access_via_link": closed})

@@ -84,6 +84,7 @@ def evaluate(step: Job, db: Snapshot, **options) -> Outcome:
     missing = db.lacking(step.needs)
     if missing:
         raise SnapshotError(f"{step.__name__} needs {', '.join(missing)}")
+    db.prefetch(step.needs)
     return step.transform(db, **options)
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from rowferry.jobs.framework import job
@@ -49,12 +48,8 @@ def collapse_single_company(db: Snapshot) -> Outcome:
 def convert_pickup_radius(db: Snapshot) -> Outcome:
     """Express every pick-up radius in the one unit that the new version allows: miles or kilometres."""
     units = setup(db, "unit").where("factor > 0")
-
-    def unit(code: Column | str) -> Column:
-        return units.where(F.col("code") == code).selectExpr("min(id)").scalar()
-
-    target = unit(F.when(setting(settings(db), "units.imperial") == "1", "mi").otherwise("km"))
-    partners = convert_units(db["partners"], "pickup_radius", "radius_unit_id", units, target, unit("m"), mark="converted")
+    target = F.when(setting(settings(db), "units.imperial") == "1", "mi").otherwise("km")
+    partners = convert_units(db["partners"], "pickup_radius", "radius_unit_id", units, target, "m", mark="converted")
     return Outcome(partners.select("id", "pickup_radius", "radius_unit_id", "converted"), {"partners": partners.drop("converted")})
 
 

@@ -60,7 +60,7 @@ def link_pension_accounts(db: Snapshot) -> Outcome:
     Where there is none, an inactive placeholder is added to `pension_accounts`, so that no future payment goes to
     it. A stored link to an account of another fund or employee stays, and is reported.
     """
-    lines, accounts = link_or_create(
+    lines, accounts, payments = link_or_create(
         db["payslip_lines"],
         "pension_account_id",
         _pension_accounts(db),
@@ -69,7 +69,6 @@ def link_pension_accounts(db: Snapshot) -> Outcome:
         copied=["date_from"],
         constants={"active": F.lit(False)},
     )
-    payments = lines.where("outcome IS NOT NULL")
     report = payments.selectExpr(
         "id",
         "outcome",
@@ -80,6 +79,6 @@ def link_pension_accounts(db: Snapshot) -> Outcome:
     mismatches = payments.where("outcome = 'mismatch'")
     return Outcome(
         report,
-        tables={"payslip_lines": lines.drop("outcome", "created"), "pension_accounts": accounts},
+        tables={"payslip_lines": lines, "pension_accounts": accounts},
         findings=as_findings(mismatches, "payslip_lines", "pension_account_mismatch", "'account ' || pension_account_id"),
     )

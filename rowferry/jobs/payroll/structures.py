@@ -9,7 +9,7 @@ from rowferry.jobs.framework import job
 from rowferry.jobs.registry.release import module_names, obsolete_names, shipped_names
 from rowferry.jobs.tables import setup
 from rowferry.operators.joins import lookup, matching, without
-from rowferry.operators.registry import NAME, RECORD, named_records, pin_entries, record_id
+from rowferry.operators.registry import NAME, RECORD, named_records, pin_entries, record_ids
 from rowferry.operators.retirement import cells, repoint, retain_referenced, retire_structures
 from rowferry.sources.scratch import materialize
 from rowferry.sources.snapshot import Outcome, Snapshot
@@ -35,7 +35,7 @@ def retire_pay_structures(db: Snapshot) -> Outcome:
     types, structures, rules, categories = (records.where(F.col("model") == model) for model in STRUCTURE_MODELS)
     used_rules = db["payslip_lines"].selectExpr("salary_rule_id AS id")
     retired = materialize(retire_structures(structures, rules, categories, used_rules))
-    retired_types, replacement = types.where("listed"), record_id(registry, REPLACEMENT_TYPE)
+    retired_types, replacement = types.where("listed"), record_ids(registry, REPLACEMENT_TYPE)[0]
 
     is_structure = F.col("model") == "pay_structure"
     moved = matching(contracts, retired_types, {"id": "structure_type_id"})

@@ -135,7 +135,7 @@ def audit_map_coverage(rows: DataFrame, map_keys: DataFrame) -> DataFrame:
     """
     record = ["field", "record_id"]
     counted = rows.where("company_id IS NOT NULL").groupBy(*record, "company_id").count()
-    lost = F.when(holds_id("tenants", F.col("company_id")), 0).otherwise(F.col("count"))
+    lost = F.when(holds_id("tenants", "company_id"), 0).otherwise(F.col("count"))
     judged = lookup(counted, map_keys.select(*record, "tenants"), record).withColumn("lost", lost)
     return judged.groupBy("field").agg(
         F.expr("sum(count) AS checked"),

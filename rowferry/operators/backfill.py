@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from rowferry.functions.basics import Expression, first_case, is_true
 from rowferry.operators.columns import assign, stored_or
 from rowferry.operators.joins import lookup, matching
+from rowferry.sources.scratch import materialize
 
 
 def backfill_from_parent(
@@ -105,7 +106,8 @@ def assign_by_attribute(
     On the rows that were due, `count` holds the number of candidates, which shows an ambiguous choice.
     """
     choices = candidates.groupBy(attribute).agg(F.expr("min(id) AS _choice"), F.expr("count(*) AS _choices"))
-    per_record = lookup(through.table.select("id", attribute), choices, attribute).drop(attribute)
+    # Once stored, the choices have a known size, and `df` is not shuffled if they are few.
+    per_record = materialize(lookup(through.table.select("id", attribute), choices, attribute).drop(attribute))
     current = stored_or(df, target)
     due = is_true(where) & current.isNull()
     values = {
@@ -133,23 +135,22 @@ def route_by_dimension(
 
 
 def convert_units(
-    df: DataFrame,
-    value: str,
-    unit: str,
-    units: DataFrame,
-    target: Column,
-    missing_unit: Column,
-    mark: str | None = None,
+    df: DataFrame, value: str, unit: str, units: DataFrame, target: Column, missing_unit: str, mark: str | None = None
 ) -> DataFrame:
-    """Express whole amounts in the unit whose id is `target`, rounded half up and at least 1.
+    """Express whole amounts in the unit with the code `target`, rounded half up and at least 1.
 
-    `units` has `id` and a positive decimal `factor` per base unit. A null unit is read as `missing_unit`, and
-    a null amount gives 1. Rows that already are in the target unit, or in an unknown one, stay.
+    `units` has `id`, `code` and a positive decimal `factor` per base unit; a code stands for its lowest id. A null
+    unit is read as the code `missing_unit`, and a null amount gives 1. Rows that already are in the target unit,
+    or in an unknown one, stay.
     """
-    wanted = units.where(F.col("id") == target).selectExpr("struct(id, factor)").scalar()
-    rates = units.select("id", F.col("factor").alias("_from"), wanted.alias("_to"))
-    joined = lookup(df.withColumn("_unit", F.ifnull(F.col(unit), missing_unit)), rates, {"id": "_unit"})
-    converts = F.expr(f"_to.id IS NOT NULL AND NOT `{unit}` <=> _to.id")
+
+    def coded(code: Column | str) -> Column:
+        return units.select(F.min(F.when(F.col("code") == code, F.struct("id", "factor")))).scalar()
+
+    # The null unit gets a row of its own. Once stored, the rates have a known size and `df` need not be shuffled.
+    ids = F.when(F.col("id") == coded(missing_unit)["id"], F.expr("array(id, NULL)")).otherwise(F.array("id"))
+    rates = materialize(units.select(F.explode(ids).alias("id"), F.expr("factor AS _from"), coded(target).alias("_to")))
+    converts = F.expr(f"_to IS NOT NULL AND NOT `{unit}` <=> _to.id")
     # Integral division of (2 * amount + divisor) by (2 * divisor) rounds half up with no loss of precision.
     amount = F.expr(f"greatest(1, (2 * _to.factor * `{value}` + _from) div (2 * _from))")
     values = {
@@ -157,4 +158,4 @@ def convert_units(
         unit: F.when(converts, F.col("_to.id")).otherwise(F.col(unit)),
         mark: converts,
     }
-    return assign(joined, values).drop("_unit", "_from", "_to")
+    return assign(lookup(df, rates, {"id": unit}, null_safe=True), values).drop("_from", "_to")

@@ -15,7 +15,7 @@ from rowferry.frames import union_all
 from rowferry.functions.basics import Expression, as_column, first_case, is_true
 from rowferry.functions.ordering import sort_key
 from rowferry.operators.joins import best_per_key, insert_missing, lookup, upsert, without
-from rowferry.operators.numbering import allocate_ids, extend_crosswalk
+from rowferry.operators.numbering import allocate_ids, renumber
 from rowferry.operators.schema import legacy, stash_columns
 
 SOURCE = ["source_model", "source_field", "source_id"]
@@ -77,28 +77,22 @@ class Promotion(NamedTuple):
 
 def promote_rows(rows: DataFrame, table: DataFrame | None = None, crosswalk: DataFrame | None = None) -> Promotion:
     """Copy `rows` into a table of their own under new ids. The crosswalk keeps a rerun from copying twice."""
-    crosswalk = extend_crosswalk(crosswalk, rows, None if table is None else table.select("id"))
-    moved = lookup(rows, crosswalk, {"source_id": "id"}).withColumn("id", F.col("target_id")).drop("target_id")
+    numbered, crosswalk = renumber(rows, crosswalk, None if table is None else table.select("id"))
+    moved = numbered.withColumn("id", F.col("target_id")).drop("target_id")
     return Promotion(insert_missing(table, moved, ["id"]), crosswalk)
 
 
 def absorb_hierarchy(
-    items: DataFrame,
-    containers: DataFrame,
-    crosswalk: DataFrame,
-    parent: str,
-    origins: tuple[str, str],
-    inherited: Sequence[str] = (),
+    items: DataFrame, containers: DataFrame, parent: str, origins: tuple[str, str], inherited: Sequence[str] = ()
 ) -> DataFrame:
     """Merge a tree of containers into the table of their items.
 
-    Both tables name their container in `parent`, and `crosswalk` has every container's new id. Each row keeps
+    Both tables name their container in `parent`, and each container has its new id as `target_id`. Each row keeps
     its `origin` (the item or container label in `origins`), its `origin_id` and its legacy parent; a parent
     that does not exist becomes null. Items take the `inherited` columns of their direct container. One join
     does all this, whatever the depth. Rows merged by an earlier run stay as they are.
     """
     item_label, container_label = origins
-    containers = lookup(containers, crosswalk, {"source_id": "id"})
     arriving = containers.withColumns(
         {"id": F.col("target_id"), "origin": F.lit(container_label), "origin_id": F.col("id")}
     ).drop("target_id")
@@ -157,8 +151,9 @@ def migrate_with_crosswalk(
 
 
 class Linking(NamedTuple):
-    rows: DataFrame
+    table: DataFrame
     dimension: DataFrame
+    decisions: DataFrame
 
 
 def link_or_create(
@@ -169,19 +164,18 @@ def link_or_create(
     order: Sequence[Expression],
     copied: Sequence[str] = (),
     constants: Mapping[str, Column] | None = None,
-    taken: DataFrame | None = None,
 ) -> Linking:
     """Link each row with a complete `key` to the best dimension row of that key, creating one if none exists.
 
-    A created row has the `copied` columns of the lowest-id row that needs it, and the `constants`. The rows'
-    `outcome` is `linked` or `created`; for those that had a link it is `kept`, or `mismatch` if the link
-    belongs to another key; without a complete key it is null. The struct `created` holds a row's new record.
+    A created row has the `copied` columns of the lowest-id row that needs it, and the `constants`. `decisions`
+    are the rows with a complete key. Their `outcome` is `linked` or `created`, with the new row in the struct
+    `created`; for those that had a link it is `kept`, or `mismatch` if the link belongs to another key.
     """
     keyed = " AND ".join(f"`{name}` IS NOT NULL" for name in key)
     members = dimension.where(keyed)
     best = members.groupBy(*key).agg(F.min_by("id", sort_key(order)).alias("id"))
     asking = best_per_key(df.where(f"{keyed} AND `{link}` IS NULL").select(*key, "id", *copied), key, ["id"])
-    created = allocate_ids(without(asking, best, key), key, "id", dimension.select("id"), df.select(link), taken)
+    created = allocate_ids(without(asking, best, key), key, "id", dimension.select("id"), df.select(link))
 
     # One table answers both questions, so `df` is joined once: a null link finds the choice for its key.
     answers = union_all(
@@ -191,8 +185,11 @@ def link_or_create(
             created.selectExpr(*key, "id AS _answer", "'created' AS outcome", "struct(*) AS created"),
         ]
     )
-    answered = lookup(df, answers, {name: name for name in key} | {"_link": link}, where=keyed, null_safe=True)
-    values = {link: F.ifnull(link, "_answer"), "outcome": F.expr(f"IF({keyed}, ifnull(outcome, 'mismatch'), NULL)")}
+    answered = lookup(df.where(keyed), answers, {name: name for name in key} | {"_link": link}, null_safe=True)
+    values = {link: F.ifnull(link, "_answer"), "outcome": F.expr("ifnull(outcome, 'mismatch')")}
+    decisions = answered.withColumns(values).drop("_answer")
     return Linking(
-        answered.withColumns(values).drop("_answer"), union_all([dimension, created.withColumns(dict(constants or {}))])
+        decisions.select(*df.columns).union(df.where(f"NOT ({keyed})")),
+        union_all([dimension, created.withColumns(dict(constants or {}))]),
+        decisions,
     )

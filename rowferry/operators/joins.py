@@ -6,7 +6,7 @@ import operator
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowferry.frames import union_all
@@ -37,14 +37,14 @@ def lookup(
     `found` names a flag that tells a match holding nulls from no match. With `where`, only rows that meet it
     are looked up and the rest bypass the shuffle, at the price of reading `df` twice.
     """
-    if found:
-        source = source.withColumn(found, F.lit(True))
+    right, condition, keys = _aligned(source, on, null_safe, marker=bool(found))
     if where is None:
-        joined = _join(df, source, on, "left", null_safe)
+        joined = df.join(right, condition, "left")
     else:
-        chosen = is_true(where)
-        joined = union_all([_join(df.where(where), source, on, "left", null_safe), df.where(~chosen)])
-    return joined.withColumn(found, F.isnotnull(found)) if found else joined
+        joined = union_all([df.where(where).join(right, condition, "left"), df.where(~is_true(where))])
+    if found:
+        joined = joined.withColumn(found, F.expr("_found IS NOT NULL"))
+    return joined.drop("_found", *keys)
 
 
 def flag_matches(df: DataFrame, keys: DataFrame, on: Keys, mark: str) -> DataFrame:
@@ -54,25 +54,40 @@ def flag_matches(df: DataFrame, keys: DataFrame, on: Keys, mark: str) -> DataFra
 
 def matching(df: DataFrame, keys: DataFrame, on: Keys) -> DataFrame:
     """The rows whose key is in `keys`. Reduce `keys` first if one of them may be very frequent."""
-    return _join(df, keys.select(*key_pairs(on)), on, "left_semi", False)
+    right, condition, _ = _aligned(keys, on, keys_only=True)
+    return df.join(right, condition, "left_semi")
 
 
 def without(df: DataFrame, keys: DataFrame, on: Keys, *, null_safe: bool = False) -> DataFrame:
     """The rows whose key is not in `keys`. Reduce `keys` first if one of them may be very frequent."""
-    return _join(df, keys.select(*key_pairs(on)), on, "left_anti", null_safe)
+    right, condition, _ = _aligned(keys, on, null_safe, keys_only=True)
+    return df.join(right, condition, "left_anti")
 
 
-def _join(df: DataFrame, other: DataFrame, on: Keys, how: str, null_safe: bool) -> DataFrame:
+def _aligned(
+    other: DataFrame, on: Keys, null_safe: bool = False, keys_only: bool = False, marker: bool = False
+) -> tuple[DataFrame, Column, list[str]]:
+    """The right side of a join with its keys under names of their own, the join condition, and those names."""
     pairs = key_pairs(on)
-    aliases = {name: f"_key{place}" for place, name in enumerate(pairs)}
+    aliases = {name: f"_key{place}" for place, name in enumerate(_ids_first(other, list(pairs)))}
     # Adaptive execution splits a hot key only if both sides come straight from a shuffle. An aggregate that is
     # already partitioned by the key would not, so the key is restated as an expression of equal value.
-    restated = [f"IF(`{name}` IS NOT NULL, `{name}`, NULL) AS {alias}" for name, alias in aliases.items()]
-    other = other.selectExpr(*restated, *(f"`{name}`" for name in other.columns if name not in pairs))
-    sides = [(as_column(probe), F.expr(aliases[name])) for name, probe in pairs.items()]
-    condition = reduce(operator.and_, (left.eqNullSafe(right) if null_safe else left == right for left, right in sides))
-    joined = df.join(other, condition, how)
-    return joined.drop(*aliases.values()) if how == "left" else joined
+    columns = [f"IF(`{name}` IS NOT NULL, `{name}`, NULL) AS {alias}" for name, alias in aliases.items()]
+    if not keys_only:
+        columns += [f"`{name}`" for name in other.columns if name not in pairs]
+    if marker:
+        columns.append("true AS _found")
+    sides = [(as_column(pairs[name]), F.expr(alias)) for name, alias in aliases.items()]
+    tests = [left.eqNullSafe(right) if null_safe else left == right for left, right in sides]
+    return other.selectExpr(*columns), reduce(operator.and_, tests), list(aliases.values())
+
+
+def _ids_first(df: DataFrame, keys: Sequence[str]) -> Sequence[str]:
+    """Spark sorts fast as long as the first key tells rows apart, which ids do and model names do not."""
+    if len(keys) < 2:
+        return keys
+    types = dict(df.dtypes)
+    return sorted(keys, key=lambda name: types[name] != "bigint")
 
 
 def best_of(columns: Sequence[str], order: Sequence[Expression], eligible: Expression | None = None) -> Column:
@@ -82,9 +97,13 @@ def best_of(columns: Sequence[str], order: Sequence[Expression], eligible: Expre
 
 
 def best_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Expression]) -> DataFrame:
-    """One row per key, null included: the one with the smallest `order`."""
-    others = [name for name in df.columns if name not in keys]
-    return df.groupBy(*keys).agg(best_of(others, order).alias("_best")).select(*keys, "_best.*")
+    """One row per key, null included: the one with the smallest `order`.
+
+    Spark plans a filter on the first rank as a group limit on both sides of the shuffle. Each task passes on one
+    row per key, so however frequent a key is, its window holds at most one row per task.
+    """
+    rank = F.row_number().over(Window.partitionBy(*_ids_first(df, keys)).orderBy(*map(as_column, order)))
+    return df.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
 
 
 def insert_missing(table: DataFrame | None, rows: DataFrame, key: Sequence[str]) -> DataFrame:

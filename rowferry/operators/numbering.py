@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowferry.frames import union_all
+from rowferry.frames import concurrently, union_all
+from rowferry.operators.joins import lookup, without
 from rowferry.sources.scratch import materialize_measuring
 
 # monotonically_increasing_id() keeps the position within the partition in this many low bits.
 _POSITION_BITS = 33
 
 
-def number_rows(df: DataFrame, order: Sequence[str], name: str, after: int = 0) -> DataFrame:
-    """Number the rows `after + 1`, `after + 2`, ... by `order`, which must identify a row.
+def number_rows(df: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Number the rows from 1 by `order`, which must identify a row.
 
     The rows are range-sorted and stored, so every later use sees the same numbers. Only the size of each
     partition is fetched, to close the gaps between partitions.
@@ -31,7 +33,7 @@ def number_rows(df: DataFrame, order: Sequence[str], name: str, after: int = 0)
             gaps.append(f"{(index << _POSITION_BITS) - rows_before}L")
             rows_before += sizes.get(index, 0)
         position = position - F.get(F.expr(f"array({', '.join(gaps)})"), partition)
-    return table.withColumn(name, position + (after + 1))
+    return table.withColumn(name, position + 1)
 
 
 def highest_id(*id_columns: DataFrame | None) -> int:
@@ -42,17 +44,25 @@ def highest_id(*id_columns: DataFrame | None) -> int:
 
 def allocate_ids(df: DataFrame, order: Sequence[str], name: str, *taken: DataFrame | None) -> DataFrame:
     """Give each row a new id, ascending with `order` and above every id in the `taken` columns."""
-    return number_rows(df, order, name, highest_id(*taken))
+    steps = [lambda: number_rows(df, order, name), lambda: highest_id(*taken)]
+    numbered, highest = concurrently(df.sparkSession, lambda step: step(), steps)
+    return numbered.withColumn(name, F.col(name) + highest)
 
 
-def extend_crosswalk(crosswalk: DataFrame | None, sources: DataFrame, *taken: DataFrame | None) -> DataFrame:
-    """A crosswalk (source_id, target_id) that also covers every `id` of `sources`.
+class Renumbering(NamedTuple):
+    rows: DataFrame
+    crosswalk: DataFrame
 
-    Existing mappings stay. New ids lie above `taken` and above all ids that were handed out before.
+
+def renumber(rows: DataFrame, crosswalk: DataFrame | None, *taken: DataFrame | None) -> Renumbering:
+    """Give each row the `target_id` that `crosswalk` (source_id, target_id) has for its `id`, or a new one.
+
+    New ids lie above `taken` and above all that were handed out before, and are added to the crosswalk.
     """
-    wanted = sources.selectExpr("id AS source_id")
-    if crosswalk is None:
-        return allocate_ids(wanted, ["source_id"], "target_id", *taken)
-    missing = wanted.join(crosswalk, "source_id", "left_anti")
-    added = allocate_ids(missing, ["source_id"], "target_id", crosswalk.select("target_id"), *taken)
-    return crosswalk.unionByName(added)
+    known = None
+    if crosswalk is not None:
+        known = lookup(rows, crosswalk, {"source_id": "id"}).where("target_id IS NOT NULL")
+        rows, taken = without(rows, crosswalk, {"source_id": "id"}), (*taken, crosswalk.select("target_id"))
+    added = allocate_ids(rows, ["id"], "target_id", *taken)
+    mappings = added.selectExpr("id AS source_id", "target_id")
+    return Renumbering(union_all([known, added]), union_all([crosswalk, mappings]))

@@ -76,7 +76,8 @@ def gather_by_tenant(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     Repeats are reduced first, so a group never holds more than one row per tenant.
     """
     winners = best_per_key(values.select(*keys, "company_id", "id", "value"), [*keys, "company_id"], [highest_first("id")])
-    return winners.groupBy(*keys).agg(
+    # The winners are scattered by now, so aggregating before this shuffle would find nothing to merge.
+    return winners.repartition(*keys).groupBy(*keys).agg(
         F.expr("map_from_entries(collect_list(IF(company_id IS NULL, NULL, struct(company_id, value)))) AS own"),
         F.expr("max(IF(company_id IS NULL, struct(value), NULL)) AS shared"),
     )
@@ -179,7 +180,7 @@ def convert_fields_once(
     rows = properties.join(F.broadcast(names), FIELD, "left_semi")
 
     valued = rows.withColumn("record_id", reference_id("res_id", F.col("model"))).where("res_id IS NOT NULL")
-    maps = properties_to_map(decode_properties(valued, records), [*FIELD, "record_id"], tenants)
+    maps = properties_to_map(decode_properties(valued, records), ["record_id", *FIELD], tenants)
     maps = materialize(matching(maps, records, {"model": "model", "id": "record_id"}))
 
     default_keys = rows.where("res_id IS NULL").select(*FIELD, "company_id").distinct()

@@ -6,7 +6,9 @@ which protects its record from being updated or cleaned up by a release.
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Collection, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,10 +22,13 @@ NAME = ["module", "name"]
 RECORD = ["model", "res_id"]
 
 
-def record_id(registry: DataFrame, external_id: str) -> Column:
-    """The id of the record called `module.name`, as a scalar subquery; null if there is none."""
-    module, name = external_id.split(".", 1)
-    return registry.where((F.col("module") == module) & (F.col("name") == name)).selectExpr("min(res_id)").scalar()
+def record_ids(registry: DataFrame, *external_ids: str) -> list[Column]:
+    """The id of each record called `module.name`, or null, all from one scalar subquery."""
+    names = [external_id.split(".", 1) for external_id in external_ids]
+    tests = [(F.col("module") == module) & (F.col("name") == name) for module, name in names]
+    ids = F.array(*(F.min(F.when(test, F.col("res_id"))) for test in tests))
+    found = registry.where(reduce(operator.or_, tests)).select(ids).scalar()
+    return [found[place] for place in range(len(tests))]
 
 
 def named_records(entries: DataFrame) -> DataFrame:

@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 
 from rowferry.functions.basics import Expression, is_true
 from rowferry.operators.columns import stored_or
-from rowferry.operators.registry import record_id
+from rowferry.operators.registry import record_ids
 
 
 def setting(settings: DataFrame, key: str) -> Column:
-    """The value of the highest-id row of `settings` (id, key, value) with this key; null without one."""
-    return settings.where(F.col("key") == key).selectExpr("max_by(value, id)").scalar()
+    """The value of the highest-id row of `settings` (id, key, value) with this key; null without one.
+
+    The key is tested inside the aggregate, so that Spark merges the subqueries of all settings into one scan.
+    """
+    return settings.select(F.max_by("value", F.when(F.col("key") == key, F.col("id")))).scalar()
 
 
 def apply_settings(
@@ -48,9 +51,8 @@ def flag_from_edge(
 
     A new flag starts as false, and a stored one is never lowered.
     """
-    values = {}
-    for flag, (owner, item) in flags.items():
-        edge = (F.col("owner_id") == record_id(registry, owner)) & (F.col("item_id") == record_id(registry, item))
-        linked = links.where(edge).selectExpr("count(*) > 0").scalar()
-        values[flag] = F.when(linked, True).otherwise(stored_or(df, flag, False))
-    return df.withColumns(values)
+    names = sorted({name for edge in flags.values() for name in edge})
+    ids = dict(zip(names, record_ids(registry, *names)))
+    tests = {flag: (F.col("owner_id") == ids[owner]) & (F.col("item_id") == ids[item]) for flag, (owner, item) in flags.items()}
+    linked = links.withColumns(tests).select(F.struct(*(F.bool_or(flag).alias(flag) for flag in flags))).scalar()
+    return df.withColumns({flag: F.when(linked[flag], True).otherwise(stored_or(df, flag, False)) for flag in flags})

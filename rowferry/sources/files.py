@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowferry.frames import concurrently, literal_frame, union_all
+from rowferry.frames import literal_frame, union_all
 from rowferry.sources.catalog import CATALOG, DATABASE, TableSpec
 from rowferry.sources.formats import read_table
 from rowferry.sources.snapshot import Outcome, Snapshot, SnapshotError
@@ -50,7 +50,7 @@ def read_snapshot(
     missing = snapshot.lacking(spec.name for spec in catalog if not spec.optional)
     if missing:
         raise SnapshotError(f"{folder} lacks required tables: {', '.join(missing)}")
-    concurrently(spark, snapshot.get, list(snapshot))
+    snapshot.prefetch(snapshot)
     return snapshot
 
 

@@ -8,6 +8,8 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rowferry.frames import concurrently
+
 Table = DataFrame | Callable[[], DataFrame]
 
 
@@ -32,6 +34,10 @@ class Outcome:
     appended: Mapping[str, DataFrame] = field(default_factory=dict)
 
 
+def _read_once(table: Table) -> Table:
+    return cache(table) if callable(table) and not hasattr(table, "cache_info") else table
+
+
 class Snapshot(Mapping[str, DataFrame]):
     """The tables of one database at one point of a migration.
 
@@ -48,7 +54,7 @@ class Snapshot(Mapping[str, DataFrame]):
     ):
         self.spark = spark
         self.renamed = dict(renamed or {})
-        self._tables = {name: cache(table) if callable(table) else table for name, table in tables.items()}
+        self._tables = {name: _read_once(table) for name, table in tables.items()}
         self._origin = origin
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -67,6 +73,12 @@ class Snapshot(Mapping[str, DataFrame]):
     def current_name(self, name: str) -> str:
         return self.renamed.get(name, name)
 
+    def prefetch(self, names: Iterable[str]) -> None:
+        """Open those of the named tables that are still unread side by side, rather than one per first use."""
+        tables = [self._tables.get(self.current_name(name)) for name in names]
+        unread = [table for table in tables if callable(table) and not table.cache_info().currsize]
+        concurrently(self.spark, lambda read: read(), unread)
+
     @property
     def origin(self) -> Snapshot:
         """The values that jobs base their decisions on: these tables, unless `deciding_on` says otherwise."""
