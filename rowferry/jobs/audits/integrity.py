@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from rowferry.frames import union_all
+from rowferry.frames import concurrently, union_all
 from rowferry.jobs.framework import job
 from rowferry.jobs.tables import TABLE_MODELS, record_keys, setup
 from rowferry.operators import audits
 from rowferry.operators.audits import Constraint, Edge
+from rowferry.operators.graphs import trace_roots
+from rowferry.operators.joins import lookup
 from rowferry.sources.snapshot import Outcome, Snapshot
 
 # Per table, its id and id-list columns with the model that each points at.
@@ -20,6 +22,9 @@ FOREIGN_KEYS = {
     "messages": {"author_id": "partners", "attachment_ids": "attachments"},
 }
 
+# The tables that are trees, with the column that names a row's parent.
+HIERARCHIES = {"folders": "parent_folder_id", "setup_records": "parent_id"}
+
 DOCUMENT_TYPES = ("binary", "url", "folder")
 CONTRACT_STATES = ("draft", "open", "close", "confirmed", "done", "canceled")
 
@@ -70,3 +75,19 @@ def audit_payloads(db: Snapshot) -> Outcome:
     """Check that each binary document has exactly one non-empty attachment that matches its checksum."""
     contents = db["attachments"].where("res_model = 'doc_files' AND res_field = 'datas'")
     return Outcome(audits.audit_payloads(db["doc_files"].where("type = 'binary'"), contents))
+
+
+@job(*HIERARCHIES, preview=True)
+def audit_hierarchies(db: Snapshot) -> Outcome:
+    """List the folders and configuration records whose parents never lead to a root, because they form a loop.
+
+    The upgrade copes with loops, but the application cannot show such a tree.
+    """
+
+    def rootless(name: str) -> DataFrame:
+        rows = db[name].selectExpr("id", f"{HIERARCHIES[name]} AS parent_id")
+        nodes = lookup(rows, rows.select("id"), {"id": "parent_id"}, found="known")
+        traced = trace_roots(nodes.selectExpr("id", "IF(known, parent_id, NULL) AS parent_id"))
+        return traced.where("root_id IS NULL").select(F.lit(name).alias("table_name"), "id")
+
+    return Outcome(union_all(concurrently(db.spark, rootless, list(HIERARCHIES))))

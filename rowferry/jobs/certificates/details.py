@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from rowferry.functions.signing import private_key
-from rowferry.jobs.certificates.migration import CERTIFICATES, OWNER, certificate_mappings, migrate_certificates
+from rowferry.jobs.certificates.migration import CERTIFICATES, OWNER, mappings_to, migrate_certificates
 from rowferry.jobs.framework import job
 from rowferry.operators.certificates import bundled_keys, read_certificates
 from rowferry.operators.joins import lookup
@@ -41,5 +41,5 @@ def derive_certificate_details(db: Snapshot) -> Outcome:
         F.ifnull(key.lock != "", F.col("text").contains("ENCRYPTED")).alias("locked"),
         (key.fingerprint == F.col("fingerprint")).alias("fits"),
     )
-    report = lookup(details, certificate_mappings(after), {"target_id": "certificate_id"}).select(*OWNER, *details.columns)
+    report = lookup(details, mappings_to(after, CERTIFICATES), {"target_id": "certificate_id"}).select(*OWNER, *details.columns)
     return Outcome(report, {**migrated, "certificate_details": details, "bundled_keys": keys})

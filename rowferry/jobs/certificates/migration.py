@@ -11,9 +11,10 @@ from rowferry.functions.payloads import decode_payload, non_empty
 from rowferry.functions.signing import certificate_fingerprint, private_key
 from rowferry.jobs.documents.folders import old_files
 from rowferry.jobs.framework import job
+from rowferry.operators.backfill import backfill_from_parent
 from rowferry.operators.entities import Consolidation, migrate_with_crosswalk
 from rowferry.operators.findings import as_findings
-from rowferry.operators.joins import lookup
+from rowferry.operators.joins import lookup, matching
 from rowferry.operators.payloads import Candidate, latest_attachments, pair_by_fingerprint, resolve_payload
 from rowferry.operators.remapping import remap_foreign_key
 from rowferry.operators.schema import legacy, stash_columns
@@ -28,6 +29,11 @@ OWNER = ["source_model", "source_id"]
 SIGNING_MODEL = "edi_certificates"
 
 
+def mappings_to(db: Snapshot, table: str) -> DataFrame:
+    """The crosswalk into the certificate or key table, as (source_model, source_id, target_id)."""
+    return db[CROSSWALK].where(F.col("target_model") == table).select(*OWNER, "target_id")
+
+
 def _inline_sources(db: Snapshot) -> DataFrame:
     holders = db["partners"].where("sign_cert IS NOT NULL OR sign_key IS NOT NULL")
     return resolve_payload(holders, FIELDS, db["attachments"], "partners").selectExpr(
@@ -75,7 +81,7 @@ def _consolidate_keys(db: Snapshot, sources: DataFrame) -> Consolidation:
 def _consolidate_certificates(db: Snapshot, sources: DataFrame) -> Consolidation:
     """A certificate is linked to its source's key, whichever run migrated that, if the two fit."""
     if KEYS in db:
-        mapped = db[CROSSWALK].where(F.col("target_model") == KEYS).selectExpr(*OWNER, "target_id AS id")
+        mapped = mappings_to(db, KEYS).withColumnRenamed("target_id", "id")
         keys = mapped.join(db[KEYS].select("id", "fingerprint"), "id").withColumnRenamed("id", "private_key_id")
         sources = lookup(sources, keys, [*OWNER, "fingerprint"])
     else:
@@ -86,11 +92,6 @@ def _consolidate_certificates(db: Snapshot, sources: DataFrame) -> Consolidation
     return migrate_with_crosswalk(rows, "fingerprint IS NOT NULL", CERTIFICATES, db.get(CERTIFICATES), db.get(CROSSWALK))
 
 
-def certificate_mappings(db: Snapshot) -> DataFrame:
-    """The crosswalk's certificates as (source_model, source_id, target_id)."""
-    return db[CROSSWALK].where(F.col("target_model") == CERTIFICATES).select(*OWNER, "target_id")
-
-
 @job("partners", "attachments")
 def migrate_certificates(db: Snapshot) -> Outcome:
     """Consolidate all signing files into `certificates` and `certificate_keys`, with a crosswalk.
@@ -153,7 +154,7 @@ def relink_certificates(db: Snapshot) -> Outcome:
     migrated = {} if CROSSWALK in db else resume_certificate_migration.transform(db).tables
     after = db.replacing(migrated)
     hashes = after[CERTIFICATES].selectExpr("id AS target_id", "sha1(content) AS cert_sha1")
-    live = certificate_mappings(after).where(F.col("source_model") == SIGNING_MODEL).join(hashes, "target_id")
+    live = mappings_to(after, CERTIFICATES).where(F.col("source_model") == SIGNING_MODEL).join(hashes, "target_id")
 
     old_links = stash_columns(old_files(db), ["certificate_id"]).selectExpr("id", f"{legacy('certificate_id')} AS legacy_id")
     outcome = first_case([("legacy_id IS NULL", "none"), ("target_id IS NULL", "unmapped")], "relinked")
@@ -167,6 +168,18 @@ def relink_certificates(db: Snapshot) -> Outcome:
     )
 
 
+@job("partners", "attachments")
+def link_partner_certificates(db: Snapshot) -> Outcome:
+    """Point each partner at the certificate and key made from its own columns, migrating them first if need be."""
+    migrated = {} if KEYS in db else migrate_certificates.transform(db).tables
+    after, partners = db.replacing(migrated), db["partners"]
+    for column, table in (("certificate_id", CERTIFICATES), ("key_id", KEYS)):
+        own = mappings_to(after, table).where("source_model = 'partners'").withColumnRenamed("source_id", "id")
+        partners = backfill_from_parent(partners, matching(own, after[table], {"id": "target_id"}), "id", {column: "target_id"})
+    holders = partners.where("certificate_id IS NOT NULL OR key_id IS NOT NULL")
+    return Outcome(holders.selectExpr("id AS partner_id", "certificate_id", "key_id"), {**migrated, "partners": partners})
+
+
 @job("partners", preview=True)
 def pair_certificate_keys(db: Snapshot) -> Outcome:
     """Choose for each partner's certificate the private key that opens and fits it.

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from rowferry.frames import literal_frame, union_all
 from rowferry.functions.basics import Expression, as_column, first_case, is_true
 from rowferry.functions.collections import holds_id
+from rowferry.operators.columns import stored_or
 from rowferry.operators.joins import flag_matches, lookup
 from rowferry.operators.registry import NAME, RECORD
 
@@ -223,3 +224,25 @@ def audit_expected(expected: DataFrame, via: str, actual: DataFrame, tolerances:
     names = F.when(stored.isNull(), F.expr("array('row')")).otherwise(differing)
     joined = lookup(expected, actual.select("id", F.struct(*tolerances).alias("actual")), {"id": via})
     return joined.withColumn("column_name", F.explode(names)).where("column_name IS NOT NULL")
+
+
+def count_changes(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
+    """How two versions of a table differ: (change, column_name, row_count), without the zeros.
+
+    The changes are `rows_removed`, `rows_added`, and per column `values_changed`; in a new column every value
+    counts. Cells are compared by a 64-bit hash of their text, so payloads are not shuffled. Copies count once.
+    """
+    columns = [name for name in after.columns if name != key]
+
+    def digests(table: DataFrame, name: str) -> DataFrame:
+        texts = (stored_or(table, column).cast(after.schema[column].dataType).cast("string") for column in columns)
+        return table.select(key, F.array(*map(F.xxhash64, texts)).alias(name)).distinct()
+
+    tests = {("rows_removed", None): "new IS NULL", ("rows_added", None): "old IS NULL"}
+    tests |= {("values_changed", name): f"old[{place}] != new[{place}]" for place, name in enumerate(columns)}
+    counts = [
+        F.struct(F.lit(change).alias("change"), F.lit(name).alias("column_name"), F.expr(f"count_if({test}) AS row_count"))
+        for (change, name), test in tests.items()
+    ]
+    paired = digests(before, "old").join(digests(after, "new"), key, "full")
+    return paired.agg(F.array(*counts).alias("counts")).select(F.inline("counts")).where("row_count > 0")

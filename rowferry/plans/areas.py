@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from rowferry.frames import union_all
 from rowferry.functions.basics import first_case
-from rowferry.jobs.framework import Job, evaluate, job
+from rowferry.jobs.framework import job
 from rowferry.jobs.payroll.contracts import rescale_contract_amounts
 from rowferry.jobs.payroll.employees import move_contract_fields_to_employees, split_tax_treatment
 from rowferry.jobs.payroll.structures import HISTORY_MODELS, keep_used_payroll_records, retire_pay_structures
@@ -14,18 +14,10 @@ from rowferry.jobs.registry.entries import clean_up_registry, rename_external_id
 from rowferry.jobs.registry.modules import apply_module_map
 from rowferry.jobs.tables import setup
 from rowferry.operators.joins import lookup
+from rowferry.plans.runner import chain
 from rowferry.sources.snapshot import Outcome, Snapshot
 
 
-def chain(db: Snapshot, *jobs: Job) -> tuple[Snapshot, list[Outcome]]:
-    """Apply each job to the tables that the previous one leaves; return the last tables and every outcome."""
-    outcomes = []
-    for step in jobs:
-        outcomes.append(evaluate(step, db))
-        db = db.after(outcomes[-1])
-    return db, outcomes
-
-
 @job("external_ids", "app_modules", once=True)
 def upgrade_registry(db: Snapshot) -> Outcome:
     """Take the registry through the whole upgrade, and tell for every entry which step removed it, if any."""

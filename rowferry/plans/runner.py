@@ -1,12 +1,13 @@
-"""Running a list of jobs against a target, from wherever an earlier run stopped."""
+"""Running several jobs: committed one by one so that a stop loses little, or chained into one write."""
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
 
-from rowferry.jobs.framework import Job, commit
-from rowferry.sources.snapshot import Snapshot
+from rowferry.frames import union_all
+from rowferry.jobs.framework import Job, commit, evaluate, job
+from rowferry.sources.snapshot import Outcome, Snapshot
 from rowferry.sources.target import Entry, Target
 
 log = logging.getLogger(__name__)
@@ -34,3 +35,28 @@ def run_plan(plan: Plan, source: Snapshot, target: Target, *, judge_by_source: b
                 target.record(Entry(len(target.entries) + 1, name, stage, totals={"skipped_for": missing}))
             else:
                 commit(step, db.deciding_on(source) if judge_by_source else db, target, stage)
+
+
+def chain(db: Snapshot, *jobs: Job) -> tuple[Snapshot, list[Outcome]]:
+    """Apply each job to the tables that the previous one leaves; return the last tables and every outcome."""
+    outcomes = []
+    for step in jobs:
+        outcomes.append(evaluate(step, db))
+        db = db.after(outcomes[-1])
+    return db, outcomes
+
+
+def fused(name: str, *jobs: Job) -> Job:
+    """One job with the changes and findings of several, so that a table which they all edit is written once."""
+
+    def transform(db: Snapshot) -> Outcome:
+        after, outcomes = chain(db, *jobs)
+        findings = [outcome.findings for outcome in outcomes if outcome.findings is not None]
+        return Outcome(
+            tables={table: after[table] for outcome in outcomes for table in outcome.tables},
+            findings=union_all(findings) if findings else None,
+            renamed=after.renamed,
+        )
+
+    transform.__name__ = name
+    return job(*dict.fromkeys(need for step in jobs for need in step.needs), once=True)(transform)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from rowferry.frames import literal_frame, union_all
 from rowferry.sources.catalog import CATALOG, DATABASE, TableSpec
 from rowferry.sources.formats import read_table
+from rowferry.sources.scratch import fresh_folder
 from rowferry.sources.snapshot import Outcome, Snapshot, SnapshotError
 from rowferry.sources.storage import Location
 from rowferry.sources.target import COMPLETION, LEDGER, Target
@@ -86,3 +87,24 @@ def describe_snapshot(
     found = [describe(spec) for spec in catalog if spec.name in snapshot]
     absent = [{"table_name": spec.name, "status": "absent"} for spec in catalog if spec.name not in snapshot]
     return union_all([*found, literal_frame(spark, absent, "table_name string, status string")])
+
+
+def import_snapshot(spark: SparkSession, export: str, folder: str | None = None, format: str = "parquet") -> DataFrame:
+    """Convert an export in any format to a typed Parquet snapshot, and prove that nothing was lost on the way.
+
+    Returns each table's `row_count` as read back, and whether it is `intact`: whether the sum of its rows' hashes
+    equals that of the export.
+    """
+    source = read_snapshot(spark, export, format)
+    written = write_snapshot(spark, source, folder or fresh_folder(spark, "import_snapshot")).tables()
+
+    def compare(name: str) -> DataFrame:
+        digest = "CAST(xxhash64(*) AS decimal(20))"
+        rows = written[name].selectExpr("1 AS side", f"{digest} AS digest")
+        return rows.union(source[name].selectExpr("-1", f"-{digest}")).selectExpr(
+            f"'{name}' AS table_name",
+            "count_if(side > 0) AS row_count",
+            "(sum(side) = 0 AND sum(digest) = 0) IS NOT FALSE AS intact",
+        )
+
+    return union_all(map(compare, source))
