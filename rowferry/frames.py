@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import reduce
 from typing import TypeVar
 
@@ -44,5 +45,5 @@ def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: S
         return [action(item) for item in items]
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         # Each action is wrapped separately, as threads must not share one set of local properties.
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in running]

@@ -1,29 +1,22 @@
-"""Accounts: routing them by plan, filling in defaults, and completing the charts."""
+"""The accounts on payslip lines: routing them by plan and filling in defaults."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowferry.frames import union_all
 from rowferry.functions.basics import is_unset
-from rowferry.functions.ordering import archived_last, sort_key
-from rowferry.functions.translations import translations
+from rowferry.jobs.accounting.charts import ACCOUNT_MODEL, CHART_MODULE
 from rowferry.jobs.framework import job
-from rowferry.jobs.registry.entries import CHART_GROUP_NAME, CHART_MODULE, quarantine_chart_ids
 from rowferry.jobs.tables import setup
 from rowferry.operators.backfill import route_by_dimension
 from rowferry.operators.columns import recoded
 from rowferry.operators.findings import as_findings
-from rowferry.operators.joins import best_per_key, lookup, matching
-from rowferry.operators.numbering import allocate_ids
+from rowferry.operators.joins import lookup, matching
 from rowferry.operators.registry import assign_by_external_id
 from rowferry.operators.schema import legacy, stash_columns
 from rowferry.sources.scratch import materialize
 from rowferry.sources.snapshot import Outcome, Snapshot
 
-ACCOUNT_MODEL = "analytic_account"
-
 # The root plans that have a column on the lines, by code.
 PLAN_COLUMNS = {"project": "project_account_id", "department": "department_account_id", "site": "site_account_id"}
 
@@ -56,62 +49,11 @@ def assign_deferred_accounts(db: Snapshot) -> Outcome:
     The default is resolved and stored once per company, so the lines neither meet the registry nor are shuffled.
     """
     name = F.concat(F.expr("id || '_'"), recoded("chart_template", DEFERRED_ACCOUNTS, default=None))
-    defaults = assign_by_external_id(db["companies"], "deferred_account_id", db["external_ids"], CHART_MODULE, name, ACCOUNT_MODEL)
+    defaults = assign_by_external_id(
+        db["companies"], "deferred_account_id", db["external_ids"], CHART_MODULE, name, ACCOUNT_MODEL
+    )
     lines = lookup(db["payslip_lines"], materialize(defaults.select("id", "deferred_account_id")), {"id": "company_id"})
     lines = lines.withColumn("assigned", is_unset("analytic_account_id") & F.isnotnull("deferred_account_id"))
     lines = lines.withColumn("analytic_account_id", F.expr("IF(assigned, deferred_account_id, analytic_account_id)"))
-    return Outcome(
-        lines.select("id", "analytic_account_id", "assigned"), {"payslip_lines": lines.drop("assigned", "deferred_account_id")}
-    )
-
-
-def _expected_accounts(db: Snapshot, freed: DataFrame) -> DataFrame:
-    """Per freed name that its company's chart uses: (company_id, name, code, account_name)."""
-    names = freed.where("company_id IS NOT NULL").select(
-        "company_id",
-        F.regexp_extract("name", CHART_GROUP_NAME, 0).alias("name"),
-        F.regexp_extract("name", CHART_GROUP_NAME, 2).alias("template_id"),
-    )
-    charts = db["companies"].selectExpr("id AS company_id", "chart_template")
-    key = ["chart_template", "template_id"]
-    templates = db["chart_templates"].where("code IS NOT NULL")
-    templates = templates.select(*key, "code", F.to_json(translations("name")).alias("account_name"))
-    return names.distinct().join(charts, "company_id").join(best_per_key(templates, key, ["code", "account_name"]), key).drop(*key)
-
-
-def _with_existing_accounts(expected: DataFrame, registry: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Add the `account_id` that a name already has (`exists`), or that has its code (`linked`)."""
-    named = registry.where(F.col("module") == CHART_MODULE).groupBy("name").agg(F.expr("min(res_id) AS named_id"))
-    by_code = accounts.groupBy("company_id", "code").agg(F.min_by("id", sort_key([archived_last(), "id"])).alias("own_id"))
-    shared = by_code.where("company_id IS NULL").selectExpr("code", "own_id AS shared_id")
-    found = lookup(expected, named, "name", found="registered")
-    found = lookup(lookup(found, by_code, ["company_id", "code"]), shared, "code")
-    return found.selectExpr(
-        *expected.columns,
-        "IF(registered, named_id, ifnull(own_id, shared_id)) AS account_id",
-        "CASE WHEN registered THEN 'exists' WHEN ifnull(own_id, shared_id) IS NULL THEN 'created' ELSE 'linked' END AS outcome",
-    )
-
-
-@job("external_ids", "companies", "setup_records", "chart_templates")
-def load_chart_accounts(db: Snapshot) -> Outcome:
-    """Put an account behind each freed chart name that the company's new chart expects.
-
-    Clashing names are freed first. An account that has the template's code, the company's own before a shared
-    one, is `linked` and keeps its name. Otherwise one is `created` with the template's name in all languages.
-    """
-    quarantine = quarantine_chart_ids.transform(db)
-    registry, configuration = quarantine.tables["external_ids"], db["setup_records"]
-    expected = materialize(_with_existing_accounts(_expected_accounts(db, quarantine.report), registry, setup(db, ACCOUNT_MODEL)))
-
-    key = ["company_id", "code"]
-    missing = best_per_key(expected.where("outcome = 'created'").select(*key, "name", "account_name"), key, ["name"])
-    accounts = allocate_ids(missing, key, "id", configuration.select("id"))
-    report = lookup(expected, accounts.select(*key, "id"), key).selectExpr(
-        "company_id", "name", "code", "outcome", "ifnull(account_id, IF(outcome = 'created', id, NULL)) AS account_id", "account_name"
-    )
-    entries = allocate_ids(report.where("outcome != 'exists'"), ["name"], "id", registry.select("id"))
-    model = f"'{ACCOUNT_MODEL}' AS model"
-    new_accounts = accounts.selectExpr("id", model, *key, "account_name AS name", "true AS active")
-    new_entries = entries.selectExpr("id", f"'{CHART_MODULE}' AS module", "name", model, "account_id AS res_id", "true AS noupdate")
-    return Outcome(report, {"setup_records": union_all([configuration, new_accounts]), "external_ids": union_all([registry, new_entries])})
+    report = lines.select("id", "analytic_account_id", "assigned")
+    return Outcome(report, {"payslip_lines": lines.drop("assigned", "deferred_account_id")})

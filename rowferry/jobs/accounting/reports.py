@@ -66,7 +66,10 @@ def seed_tax_tags(db: Snapshot) -> Outcome:
         tags.selectExpr("country", "name", "existing_id", "new_id IS NOT NULL AS inserted", "new_id"),
         tables={
             "setup_records": union_all(
-                [configuration, added.selectExpr("new_id AS id", "'tax_tag' AS model", "name", "country", "true AS active")]
+                [
+                    configuration,
+                    added.selectExpr("new_id AS id", "'tax_tag' AS model", "name", "country", "true AS active"),
+                ]
             )
         },
     )

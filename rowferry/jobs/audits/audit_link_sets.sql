@@ -3,7 +3,8 @@ WITH sets AS (
         coalesce(list_sort(list_distinct(company_ids)), []) AS actual
     FROM partners
     FULL JOIN (
-        SELECT employee_id AS id, list(company_id) AS employers FROM hr_contracts WHERE employee_id IS NOT NULL GROUP BY 1
+        SELECT employee_id AS id, list(company_id) AS employers
+            FROM hr_contracts WHERE employee_id IS NOT NULL GROUP BY 1
     ) USING (id)
 )
 SELECT id AS partner_id,

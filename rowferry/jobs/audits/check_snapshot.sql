@@ -2,7 +2,8 @@ WITH counted AS (
     SELECT 'G1' AS code, 'base' AS module, count(state) AS checked,
         count(*) FILTER (state NOT IN ('installed', 'uninstalled', 'uninstallable')) AS failed
     FROM app_modules
-    UNION ALL SELECT 'G2', 'base', count(*), count(*) FILTER (module NOT IN (SELECT name FROM app_modules)) FROM external_ids
+    UNION ALL SELECT 'G2', 'base', count(*), count(*) FILTER (module NOT IN (SELECT name FROM app_modules))
+        FROM external_ids
     UNION ALL SELECT 'G3', 'base', count(*), count(*) - count(model) FROM messages
     UNION ALL SELECT 'D1', 'documents', count(*), count(*) - count(owner_id) FROM doc_files
     UNION ALL SELECT 'D2', 'documents', count(*), count(*) - count(name) FROM doc_files WHERE type = 'folder'

@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowferry.functions.basics import first_case
 from rowferry.functions.collections import id_text
 from rowferry.functions.references import reference_id
 from rowferry.jobs.framework import job
 from rowferry.jobs.properties.conversion import stored_map_keys
 from rowferry.jobs.tables import setup
 from rowferry.operators import audits
+from rowferry.operators.fields import list_fields
 from rowferry.operators.joins import matching
 from rowferry.operators.links import links_of
-from rowferry.operators.properties import list_fields
 from rowferry.operators.remapping import natural_crosswalk
 from rowferry.sources.snapshot import Outcome, Snapshot
 
@@ -47,7 +48,9 @@ def audit_map_coverage(db: Snapshot, map_keys: DataFrame | None = None) -> Outco
     properties = db["property_values"].where("model = 'partners'")
     if map_keys is None:
         map_keys = stored_map_keys(db, list_fields(properties))
-    rows = matching(properties.withColumn("record_id", reference_id("res_id", "partners")), db["partners"], {"id": "record_id"})
+    rows = matching(
+        properties.withColumn("record_id", reference_id("res_id", "partners")), db["partners"], {"id": "record_id"}
+    )
     return Outcome(audits.audit_map_coverage(rows, map_keys).withColumnRenamed("records_affected", "partners_affected"))
 
 
@@ -63,14 +66,18 @@ def audit_link_sets(db: Snapshot) -> Outcome:
 @job("payslip_lines", "hr_contracts", preview=True)
 def audit_expected_values(db: Snapshot) -> Outcome:
     """Compare contracts with the values that payslip lines recorded from them; one row per mismatch."""
+
+    def differing(*names: str, of: str = "") -> Column:
+        return first_case((F.col("column_name") == name, F.col(of + name)) for name in names)
+
     lines = db["payslip_lines"].where("contract_id IS NOT NULL")
-    report = audits.audit_expected(lines, "contract_id", db["hr_contracts"], RECORDED_CONTRACT_VALUES).selectExpr(
-        "id AS line_id",
+    report = audits.audit_expected(lines, "contract_id", db["hr_contracts"], RECORDED_CONTRACT_VALUES).select(
+        F.expr("id AS line_id"),
         "column_name",
         "contract_id",
-        "CASE column_name WHEN 'employee_id' THEN employee_id WHEN 'company_id' THEN company_id END AS expected_id",
-        "CASE column_name WHEN 'employee_id' THEN actual.employee_id WHEN 'company_id' THEN actual.company_id END AS actual_id",
-        "IF(column_name = 'wage', wage, NULL) AS expected_wage",
-        "IF(column_name = 'wage', actual.wage, NULL) AS actual_wage",
+        differing("employee_id", "company_id").alias("expected_id"),
+        differing("employee_id", "company_id", of="actual.").alias("actual_id"),
+        differing("wage").alias("expected_wage"),
+        differing("wage", of="actual.").alias("actual_wage"),
     )
     return Outcome(report)

@@ -51,7 +51,9 @@ def audit_polymorphic_references(db: Snapshot) -> Outcome:
         "messages": db["messages"].select("id", "model", "res_id").distinct(),
         "attachments": db["attachments"].withColumnRenamed("res_model", "model"),
     }
-    references = union_all(rows.selectExpr(f"'{name}' AS table_name", "model", "res_id AS id") for name, rows in referrers.items())
+    references = union_all(
+        rows.selectExpr(f"'{name}' AS table_name", "model", "res_id AS id") for name, rows in referrers.items()
+    )
     counts = audits.audit_references(references.where("model IS NOT NULL"), record_keys(db), ["table_name", "model"])
     return Outcome(counts.drop("missing_ids"))
 

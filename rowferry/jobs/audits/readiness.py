@@ -32,7 +32,9 @@ SNAPSHOT_CHECKS = (
     Check("G2", _entries_with_module, "module_known", modules=["base"], needs=["external_ids.module"]),
     Check("G3", "messages", "model IS NOT NULL", modules=["base"], needs=["messages.model"]),
     Check("D1", "doc_files", "owner_id IS NOT NULL", modules=["documents"], needs=["doc_files.owner_id"]),
-    Check("D2", "doc_files", "name IS NOT NULL", "type = 'folder'", ["documents"], ["doc_files.name", "doc_files.type"]),
+    Check(
+        "D2", "doc_files", "name IS NOT NULL", "type = 'folder'", ["documents"], ["doc_files.name", "doc_files.type"]
+    ),
     Check("P1", "payslip_lines", "slip_id IS NOT NULL", modules=["payroll"], needs=["payslip_lines.slip_id"]),
     Check("P2", "payslip_lines", "currency IS NOT NULL", modules=["payroll"], needs=["payslip_lines.currency"]),
     Check("F1", "doc_files", "owner_id IS NOT NULL", modules=["fleet"], needs=["doc_files.owner_id"]),

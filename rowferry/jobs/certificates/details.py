@@ -12,7 +12,7 @@ from rowferry.operators.joins import lookup
 from rowferry.sources.snapshot import Outcome, Snapshot
 
 
-@job("partners", "attachments")
+@job(*migrate_certificates.needs)
 def derive_certificate_details(db: Snapshot) -> Outcome:
     """Work out each certificate's format, serial number, subject and validity, and extract bundled keys.
 
@@ -21,7 +21,9 @@ def derive_certificate_details(db: Snapshot) -> Outcome:
     """
     migrated = {} if CERTIFICATES in db else migrate_certificates.transform(db).tables
     after = db.replacing(migrated)
-    certificates = after[CERTIFICATES].withColumnRenamed("id", "certificate_id").withColumn("keys", bundled_keys("content"))
+    certificates = after[CERTIFICATES].withColumnRenamed("id", "certificate_id").withColumn(
+        "keys", bundled_keys("content")
+    )
 
     details = read_certificates(certificates, "content").selectExpr(
         "certificate_id",
@@ -41,5 +43,7 @@ def derive_certificate_details(db: Snapshot) -> Outcome:
         F.ifnull(key.lock != "", F.col("text").contains("ENCRYPTED")).alias("locked"),
         (key.fingerprint == F.col("fingerprint")).alias("fits"),
     )
-    report = lookup(details, mappings_to(after, CERTIFICATES), {"target_id": "certificate_id"}).select(*OWNER, *details.columns)
+    report = lookup(details, mappings_to(after, CERTIFICATES), {"target_id": "certificate_id"}).select(
+        *OWNER, *details.columns
+    )
     return Outcome(report, {**migrated, "certificate_details": details, "bundled_keys": keys})

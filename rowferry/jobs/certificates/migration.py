@@ -6,22 +6,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowferry.frames import union_all
-from rowferry.functions.basics import first_case, is_empty
-from rowferry.functions.payloads import decode_payload, non_empty
+from rowferry.functions.basics import first_case
+from rowferry.functions.payloads import non_empty
 from rowferry.functions.signing import certificate_fingerprint, private_key
-from rowferry.jobs.documents.folders import old_files
 from rowferry.jobs.framework import job
-from rowferry.operators.backfill import backfill_from_parent
 from rowferry.operators.entities import Consolidation, migrate_with_crosswalk
 from rowferry.operators.findings import as_findings
-from rowferry.operators.joins import lookup, matching
-from rowferry.operators.payloads import Candidate, latest_attachments, pair_by_fingerprint, resolve_payload
-from rowferry.operators.remapping import remap_foreign_key
-from rowferry.operators.schema import legacy, stash_columns
+from rowferry.operators.joins import lookup
+from rowferry.operators.payloads import latest_attachments, resolve_payload
 from rowferry.sources.scratch import materialize
 from rowferry.sources.snapshot import Outcome, Snapshot
 
-CERTIFICATES, KEYS, CROSSWALK = "certificates", "certificate_keys", "certificate_crosswalk"
+CERTIFICATES = "certificates"
+KEYS = "certificate_keys"
+CROSSWALK = "certificate_crosswalk"
+
 FIELDS = ["sign_cert", "sign_key"]
 OWNER = ["source_model", "source_id"]
 
@@ -29,6 +28,53 @@ OWNER = ["source_model", "source_id"]
 SIGNING_MODEL = "edi_certificates"
 
 
+@job("partners.sign_cert", "partners.sign_key", "attachments")
+def migrate_certificates(db: Snapshot) -> Outcome:
+    """Consolidate all signing files into `certificates` and `certificate_keys`, with a crosswalk.
+
+    Empty and invalid sources are reported and stop nothing. A second run creates nothing.
+    """
+    attached = _attached_sources(db["attachments"].where("res_model != 'partners'"))
+    sources = _prepared(union_all([_inline_sources(db), attached]))
+    keys = _consolidate_keys(db, sources)
+    certificates = _consolidate_certificates(db.replacing({KEYS: keys.table, CROSSWALK: keys.crosswalk}), sources)
+
+    numbered = lookup(sources, certificates.outcomes.selectExpr(*OWNER, "id AS certificate_id"), OWNER)
+    numbered = lookup(numbered, keys.outcomes.selectExpr(*OWNER, "id AS key_id"), OWNER)
+    report = numbered.select(
+        *OWNER, "name", "active", "cert_status", "cert_sha1", "key_sha1", "certificate_id", "key_id"
+    )
+    failed = report.where("certificate_id IS NULL")
+    attempts = certificates.outcomes.union(keys.outcomes.where("outcome != 'failed'"))
+    return Outcome(
+        report,
+        tables={CERTIFICATES: certificates.table, KEYS: keys.table, CROSSWALK: certificates.crosswalk},
+        findings=as_findings(failed, F.col("source_model"), F.expr("'certificate_' || cert_status"), key="source_id"),
+        totals=attempts.selectExpr(
+            "count_if(outcome IN ('created', 'recreated')) AS created",
+            "count_if(outcome = 'already_migrated') AS already_migrated",
+            "count_if(outcome = 'failed') AS failed",
+        ),
+    )
+
+
+@job("attachments")
+def resume_certificate_migration(db: Snapshot, model: str = SIGNING_MODEL) -> Outcome:
+    """Migrate one model's certificates, going on from the crosswalk if there is one.
+
+    Live mappings are skipped without regard to their old bytes, stale ones are replaced, and the rest is created.
+    The report gives each source's id before (`first_id`) and after this run (`final_id`).
+    """
+    attachments = db["attachments"].where((F.col("res_model") == model) & (F.col("res_field") == "sign_cert"))
+    table, crosswalk, outcomes = _consolidate_certificates(db, _prepared(_attached_sources(attachments)))
+    hashed = lookup(outcomes, table.selectExpr("id", "sha1(content) AS cert_sha1"), "id")
+    return Outcome(
+        hashed.selectExpr("source_id", "outcome", "cert_sha1", "previous_id AS first_id", "id AS final_id"),
+        tables={CERTIFICATES: table, CROSSWALK: crosswalk},
+        findings=as_findings(outcomes.where("outcome = 'failed'"), model, "certificate_not_migrated", key="source_id"),
+    )
+
+
 def mappings_to(db: Snapshot, table: str) -> DataFrame:
     """The crosswalk into the certificate or key table, as (source_model, source_id, target_id)."""
     return db[CROSSWALK].where(F.col("target_model") == table).select(*OWNER, "target_id")
@@ -54,13 +100,16 @@ def _attached_sources(attachments: DataFrame) -> DataFrame:
 
 
 def _prepared(sources: DataFrame) -> DataFrame:
-    """Sources with their defaults and the certificate's fingerprint, decoded and searched only once."""
-    values = {
+    """Sources with their defaults and all that derives from their bytes, which are decoded only once."""
+    searched = sources.withColumn("fingerprint", certificate_fingerprint("sign_cert"))
+    derived = {
         "name": F.ifnull(non_empty("name"), F.expr("source_model || ' ' || source_id")),
         "active": F.expr("active IS NOT FALSE"),
-        "fingerprint": certificate_fingerprint("sign_cert"),
+        "cert_status": first_case([("sign_cert IS NULL", "empty"), ("fingerprint IS NULL", "invalid")], "created"),
+        "cert_sha1": F.expr("IF(fingerprint IS NULL, NULL, sha1(sign_cert))"),
+        "key_sha1": F.sha1("sign_key"),
     }
-    return materialize(sources.withColumns(values))
+    return materialize(searched.withColumns(derived))
 
 
 def _consolidate_keys(db: Snapshot, sources: DataFrame) -> Consolidation:
@@ -80,120 +129,13 @@ def _consolidate_keys(db: Snapshot, sources: DataFrame) -> Consolidation:
 
 def _consolidate_certificates(db: Snapshot, sources: DataFrame) -> Consolidation:
     """A certificate is linked to its source's key, whichever run migrated that, if the two fit."""
-    if KEYS in db:
-        mapped = mappings_to(db, KEYS).withColumnRenamed("target_id", "id")
-        keys = mapped.join(db[KEYS].select("id", "fingerprint"), "id").withColumnRenamed("id", "private_key_id")
-        sources = lookup(sources, keys, [*OWNER, "fingerprint"])
-    else:
-        sources = sources.withColumn("private_key_id", F.lit(None).cast("bigint"))
     rows = sources.selectExpr(
-        *OWNER, "'sign_cert' AS source_field", "name", "active", "company_id", "sign_cert AS content", "fingerprint", "private_key_id"
-    )
-    return migrate_with_crosswalk(rows, "fingerprint IS NOT NULL", CERTIFICATES, db.get(CERTIFICATES), db.get(CROSSWALK))
-
-
-@job("partners", "attachments")
-def migrate_certificates(db: Snapshot) -> Outcome:
-    """Consolidate all signing files into `certificates` and `certificate_keys`, with a crosswalk.
-
-    Empty and invalid sources are reported and stop nothing. A second run creates nothing.
-    """
-    attached = _attached_sources(db["attachments"].where("res_model != 'partners'"))
-    sources = _prepared(union_all([_inline_sources(db), attached]))
-    keys = _consolidate_keys(db, sources)
-    certificates = _consolidate_certificates(db.replacing({KEYS: keys.table, CROSSWALK: keys.crosswalk}), sources)
-
-    numbered = lookup(sources, certificates.outcomes.selectExpr(*OWNER, "id AS certificate_id"), OWNER)
-    report = lookup(numbered, keys.outcomes.selectExpr(*OWNER, "id AS key_id"), OWNER).selectExpr(
-        *OWNER,
-        "name",
-        "active",
-        "CASE WHEN fingerprint IS NOT NULL THEN 'created' WHEN sign_cert IS NULL THEN 'empty' ELSE 'invalid' END AS cert_status",
-        "IF(fingerprint IS NULL, NULL, sha1(sign_cert)) AS cert_sha1",
-        "sha1(sign_key) AS key_sha1",
-        "certificate_id",
-        "key_id",
+        *OWNER, "'sign_cert' AS source_field", "name", "active", "company_id", "sign_cert AS content", "fingerprint"
     )
-    failed = report.where("certificate_id IS NULL")
-    attempts = certificates.outcomes.union(keys.outcomes.where("outcome != 'failed'"))
-    return Outcome(
-        report,
-        tables={CERTIFICATES: certificates.table, KEYS: keys.table, CROSSWALK: certificates.crosswalk},
-        findings=as_findings(failed, F.col("source_model"), F.expr("'certificate_' || cert_status"), key="source_id"),
-        totals=attempts.selectExpr(
-            "count_if(outcome IN ('created', 'recreated')) AS created",
-            "count_if(outcome = 'already_migrated') AS already_migrated",
-            "count_if(outcome = 'failed') AS failed",
-        ),
-    )
-
-
-@job("attachments")
-def resume_certificate_migration(db: Snapshot, model: str = SIGNING_MODEL) -> Outcome:
-    """Migrate one model's certificates, going on from the crosswalk if there is one.
-
-    Live mappings are skipped without regard to their old bytes, stale ones are replaced, and the rest is created.
-    The report gives each source's id before (`first_id`) and after this run (`final_id`).
-    """
-    attachments = db["attachments"].where((F.col("res_model") == model) & (F.col("res_field") == "sign_cert"))
-    table, crosswalk, outcomes = _consolidate_certificates(db, _prepared(_attached_sources(attachments)))
-    report = lookup(outcomes, table.selectExpr("id", "sha1(content) AS cert_sha1"), "id").selectExpr(
-        "source_id", "outcome", "cert_sha1", "previous_id AS first_id", "id AS final_id"
-    )
-    failed = as_findings(outcomes.where("outcome = 'failed'"), model, "certificate_not_migrated", key="source_id")
-    return Outcome(report, {CERTIFICATES: table, CROSSWALK: crosswalk}, failed)
-
-
-@job("doc_files", "attachments")
-def relink_certificates(db: Snapshot) -> Outcome:
-    """Point signed documents at the migrated certificates, migrating those first if no job has yet.
-
-    The old link is kept in a legacy column. Documents whose certificate was not migrated lose the link and are
-    reported.
-    """
-    migrated = {} if CROSSWALK in db else resume_certificate_migration.transform(db).tables
-    after = db.replacing(migrated)
-    hashes = after[CERTIFICATES].selectExpr("id AS target_id", "sha1(content) AS cert_sha1")
-    live = mappings_to(after, CERTIFICATES).where(F.col("source_model") == SIGNING_MODEL).join(hashes, "target_id")
-
-    old_links = stash_columns(old_files(db), ["certificate_id"]).selectExpr("id", f"{legacy('certificate_id')} AS legacy_id")
-    outcome = first_case([("legacy_id IS NULL", "none"), ("target_id IS NULL", "unmapped")], "relinked")
-    report = lookup(old_links, live, {"source_id": "legacy_id"}).select(
-        "id", "legacy_id", outcome.alias("outcome"), F.expr("target_id AS certificate_id"), "cert_sha1"
-    )
-    return Outcome(
-        report,
-        tables={**migrated, "doc_files": remap_foreign_key(db["doc_files"], "certificate_id", live)},
-        findings=as_findings(report.where("outcome = 'unmapped'"), "doc_files", "certificate_unmapped", "'certificate ' || legacy_id"),
-    )
-
-
-@job("partners", "attachments")
-def link_partner_certificates(db: Snapshot) -> Outcome:
-    """Point each partner at the certificate and key made from its own columns, migrating them first if need be."""
-    migrated = {} if KEYS in db else migrate_certificates.transform(db).tables
-    after, partners = db.replacing(migrated), db["partners"]
-    for column, table in (("certificate_id", CERTIFICATES), ("key_id", KEYS)):
-        own = mappings_to(after, table).where("source_model = 'partners'").withColumnRenamed("source_id", "id")
-        partners = backfill_from_parent(partners, matching(own, after[table], {"id": "target_id"}), "id", {column: "target_id"})
-    holders = partners.where("certificate_id IS NOT NULL OR key_id IS NOT NULL")
-    return Outcome(holders.selectExpr("id AS partner_id", "certificate_id", "key_id"), {**migrated, "partners": partners})
-
-
-@job("partners", preview=True)
-def pair_certificate_keys(db: Snapshot) -> Outcome:
-    """Choose for each partner's certificate the private key that opens and fits it.
-
-    The separate key file is tried before a key embedded in the certificate. If neither serves, the key file is
-    `kept`, so that its password can be corrected later. Unlinked keys are reported, without passwords or bytes.
-    """
-    holders = db["partners"].where("sign_key IS NOT NULL")
-    files = holders.withColumns({field: decode_payload(field) for field in FIELDS}).where("sign_key IS NOT NULL")
-    keys = {"file": private_key("sign_key"), "embedded": private_key("sign_cert")}
-    candidates = [Candidate(origin, key.opens_with("key_password"), key.fingerprint) for origin, key in keys.items()]
-    paired = pair_by_fingerprint(files, certificate_fingerprint("sign_cert"), candidates)
-    password = first_case(((F.col("origin") == origin, key.lock) for origin, key in keys.items()), F.col("key_password"))
-    report = paired.withColumn("keeps_password", ~is_empty(password)).selectExpr(
-        "id AS partner_id", "ifnull(origin, 'kept') AS origin", "linked", "fingerprint", "keeps_password"
-    )
-    return Outcome(report, findings=as_findings(report.where("NOT linked"), "partners", "key_unlinked", "origin", "partner_id"))
+    if KEYS in db:
+        keys = mappings_to(db, KEYS).join(db[KEYS].selectExpr("id AS target_id", "fingerprint"), "target_id")
+        rows = lookup(rows, keys.withColumnRenamed("target_id", "private_key_id"), [*OWNER, "fingerprint"])
+    else:
+        rows = rows.withColumn("private_key_id", F.lit(None).cast("bigint"))
+    valid = F.isnotnull("fingerprint")
+    return migrate_with_crosswalk(rows, valid, CERTIFICATES, db.get(CERTIFICATES), db.get(CROSSWALK))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowferry.functions.collections import holds_id
@@ -20,26 +20,26 @@ SYSTEM_GROUP = "documents.group_system"
 TEMPLATE_USER = "base.default_user"
 
 
-def _with_administrators(partners: DataFrame, registry: DataFrame) -> DataFrame:
-    """Partners with the internal managers `added` to the system group, whose id is in `system_group`.
-
-    New users are copied from the template user, who is left out so that they do not all become administrators.
-    """
-    managers, system, template = record_ids(registry, MANAGER_GROUP, SYSTEM_GROUP, TEMPLATE_USER)
-    eligible = F.expr("share IS NOT TRUE") & ~F.col("id").eqNullSafe(template)
-    promoted = promote_members(partners, "group_ids", managers, system, eligible, mark="added")
-    return promoted.withColumn("system_group", system)
+def _may_administer(template_user: Column) -> Column:
+    """New users are copied from the template user, who is left out so that they do not all become administrators."""
+    return F.expr("share IS NOT TRUE") & ~F.col("id").eqNullSafe(template_user)
 
 
 @job("partners", "external_ids", preview=True)
 def promote_document_admins(db: Snapshot) -> Outcome:
     """Add the internal document managers to the new system group, so that they keep full access."""
-    partners = _with_administrators(db["partners"], db.origin["external_ids"])
-    members = partners.where(holds_id("group_ids", "system_group"))
-    return Outcome(
-        members.selectExpr("id AS partner_id", "system_group AS group_id", "added"),
-        tables={"partners": partners.drop("added", "system_group")},
-    )
+    managers, system, template = record_ids(db.origin["external_ids"], MANAGER_GROUP, SYSTEM_GROUP, TEMPLATE_USER)
+    partners = promote_members(db["partners"], "group_ids", managers, system, _may_administer(template), mark="added")
+    members = partners.where(holds_id("group_ids", system))
+    report = members.select(F.expr("id AS partner_id"), system.alias("group_id"), "added")
+    return Outcome(report, {"partners": partners.drop("added")})
+
+
+def _ordinary_members(db: Snapshot) -> DataFrame:
+    """(person_id, group_id) for the internal users who neither are nor become administrators."""
+    managers, system, template = record_ids(db["external_ids"], MANAGER_GROUP, SYSTEM_GROUP, TEMPLATE_USER)
+    administers = holds_id("group_ids", system) | (holds_id("group_ids", managers) & _may_administer(template))
+    return links_of(db["partners"].where(~F.col("share") & ~administers), "group_ids").toDF("person_id", "group_id")
 
 
 def _grants(folders: DataFrame, groups: str, can_edit: bool, own_files_only: str) -> DataFrame:
@@ -62,10 +62,8 @@ def migrate_document_access(db: Snapshot) -> Outcome:
     grants = _grants(folders, "write_group_ids", True, "user_specific_write").union(
         _grants(folders, "read_group_ids", False, "user_specific")
     )
-    users = _with_administrators(old["partners"].where("NOT share"), old["external_ids"])
-    members = links_of(users.where(~holds_id("group_ids", "system_group")), "group_ids")
     files = old_files(old).selectExpr("id AS item_id", "folder_id AS container_id", f"{FILE_OWNER} AS owner_id")
-    on_folders, on_files = expand_group_access(grants, members.toDF("person_id", "group_id"), files, SYSTEM_USER_ID)
+    on_folders, on_files = expand_group_access(grants, _ordinary_members(old), files, SYSTEM_USER_ID)
 
     person = ["person_id AS partner_id", "role"]
     report = on_folders.selectExpr("'folder' AS origin", "container_id AS origin_id", *person).union(

@@ -4,7 +4,8 @@ WITH tag AS (
     )) AS texts
     FROM setup_records WHERE model = 'tag' AND name IS NOT NULL
 ), renamed AS (
-    SELECT id, copy_no, [{lang: t.key, name: t.value || if(copy_no = 1, '', ' (' || copy_no || ')')} FOR t IN texts] AS texts
+    SELECT id, copy_no, [{lang: t.key, name: t.value || if(copy_no = 1, '',
+        ' (' || copy_no || ')')} FOR t IN texts] AS texts
     FROM (SELECT *, row_number() OVER (PARTITION BY texts ORDER BY id) AS copy_no FROM tag)
 )
 SELECT id, unnest(texts, recursive := true), copy_no, collides

@@ -17,7 +17,7 @@ from rowferry.operators.findings import as_findings
 from rowferry.operators.joins import lookup, without
 from rowferry.operators.numbering import renumber
 from rowferry.operators.remapping import remap_foreign_keys, retarget_polymorphic
-from rowferry.operators.schema import add_columns, legacy, stash_columns
+from rowferry.operators.schema import add_columns, legacy, old_value
 from rowferry.sources.snapshot import Outcome, Snapshot
 
 CROSSWALK = "folder_crosswalk"
@@ -77,7 +77,7 @@ def migrate_documents(db: Snapshot, secret: str | None = None) -> Outcome:
         "origin",
         "origin_id",
         "id",
-        f"{legacy('folder_id')} AS old_parent_id",
+        f"IF(folder_id IS NULL, NULL, {legacy('folder_id')}) AS old_parent_id",
         "folder_id",
         "name",
         "type",
@@ -97,12 +97,16 @@ def _polymorphic_referrers(db: Snapshot) -> dict[str, DataFrame]:
 
 
 def _old_references(db: Snapshot) -> DataFrame:
+    """Every reference to a folder once, as (table_name, row_id, old_id)."""
     holders = [(name, table, "folder_id") for name, table in _polymorphic_referrers(db).items()]
-    for name, column in PLAIN_REFERENCES:
-        if not db.lacking([f"{name}.{column}"]):
-            holders.append((name, stash_columns(db[name], [column]), column))
-    found = [table.selectExpr(f"'{name}' AS table_name", "id AS row_id", f"{legacy(column)} AS old_id") for name, table, column in holders]
-    return union_all(found or [literal_frame(db.spark, [], "table_name string, row_id bigint, old_id bigint")])
+    holders += [(name, db[name], column) for name, column in PLAIN_REFERENCES if not db.lacking([f"{name}.{column}"])]
+    found = [
+        table.select(F.lit(name).alias("table_name"), F.expr("id AS row_id"), old_value(table, column).alias("old_id"))
+        for name, table, column in holders
+    ]
+    if not found:
+        return literal_frame(db.spark, [], "table_name string, row_id bigint, old_id bigint")
+    return union_all(found).where("old_id IS NOT NULL").distinct()
 
 
 @job("folders", "doc_files")
@@ -118,9 +122,14 @@ def remap_folder_references(db: Snapshot) -> Outcome:
     if CROSSWALK not in db:
         tables[CROSSWALK] = crosswalk
 
-    references = _old_references(db.origin).where("old_id IS NOT NULL").distinct()
-    report = lookup(references, crosswalk, {"source_id": "old_id"}, found="mapped").selectExpr(
-        *references.columns, "mapped", "IF(mapped, 'doc_files', 'folders') AS new_model", "ifnull(target_id, old_id) AS new_id"
+    report = lookup(_old_references(db.origin), crosswalk, {"source_id": "old_id"}, found="mapped").selectExpr(
+        "table_name",
+        "row_id",
+        "old_id",
+        "mapped",
+        "IF(mapped, 'doc_files', 'folders') AS new_model",
+        "ifnull(target_id, old_id) AS new_id",
     )
-    unmapped = as_findings(report.where("NOT mapped"), F.col("table_name"), "unknown_folder", "'folder ' || old_id", "row_id")
-    return Outcome(report, tables, unmapped)
+    unmapped = report.where("NOT mapped")
+    findings = as_findings(unmapped, F.col("table_name"), "unknown_folder", "'folder ' || old_id", key="row_id")
+    return Outcome(report, tables, findings)

@@ -28,7 +28,9 @@ def dedupe_tag_names(db: Snapshot) -> Outcome:
     changed = named.where("copy_no > 1").selectExpr("id", "to_json(map_from_entries(texts)) AS name")
     return Outcome(
         named.selectExpr("id", "inline(texts) AS (lang, name)", "copy_no", "collides"),
-        tables={"setup_records": backfill_from_parent(db["setup_records"], changed, "id", {"name": "name"}, overwrite=True)},
+        tables={
+            "setup_records": backfill_from_parent(db["setup_records"], changed, "id", {"name": "name"}, overwrite=True)
+        },
         findings=as_findings(named.where("collides"), "setup_records", "tag_name_collides"),
     )
 
@@ -50,9 +52,14 @@ def column_to_links(db: Snapshot, mode: str = "merge") -> Outcome:
 
     The table is changed under `mode`. The report shows the resulting links under both, to choose between them.
     """
-    results = {each.value: links.column_to_links(db["doc_files"], "main_tag_id", "tag_ids", each, "gained") for each in links.LinkMode}
+    results = {
+        each.value: links.column_to_links(db["doc_files"], "main_tag_id", "tag_ids", each, "gained")
+        for each in links.LinkMode
+    }
     final_links = union_all(
-        files.select(F.lit(name).alias("mode"), "id", F.explode(id_set("tag_ids")).alias("tag_id"), "gained", "main_tag_id")
+        files.select(
+            F.lit(name).alias("mode"), "id", F.explode(id_set("tag_ids")).alias("tag_id"), "gained", "main_tag_id"
+        )
         for name, files in results.items()
     )
     report = final_links.selectExpr("mode", "id AS file_id", "tag_id", "gained AND tag_id = main_tag_id AS added")
@@ -70,4 +77,6 @@ def merge_link_tables(db: Snapshot) -> Outcome:
 
     readers = db["folder_read_groups"] if "folder_read_groups" in db else stored_links("read_group_ids")
     merged = materialize(links.copy_pairs(stored_links("write_group_ids"), readers))
-    return Outcome(merged, {"folder_read_groups": merged.drop("added")}, totals=merged.selectExpr("count_if(added) AS added"))
+    return Outcome(
+        merged, {"folder_read_groups": merged.drop("added")}, totals=merged.selectExpr("count_if(added) AS added")
+    )

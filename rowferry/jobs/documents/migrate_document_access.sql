@@ -5,7 +5,8 @@ WITH membership AS (
     FROM membership JOIN external_ids e ON e.module = 'documents' AND e.res_id = group_id
     WHERE e.name = 'group_system' OR (
         e.name = 'group_manager'
-        AND partner_id IS DISTINCT FROM (SELECT res_id FROM external_ids WHERE module = 'base' AND name = 'default_user')
+        AND partner_id IS DISTINCT FROM (SELECT res_id
+            FROM external_ids WHERE module = 'base' AND name = 'default_user')
     )
 ), granted AS (
     SELECT DISTINCT folder_id, partner_id, role, own_only

@@ -21,7 +21,9 @@ def migrate_sign_requests(db: Snapshot) -> Outcome:
     report = requests.selectExpr(
         "id", "sign_state", "reference_doc", "(sign_ignored AND sign_state = 'sent') IS TRUE AS needs_review"
     )
-    return Outcome(report, {"doc_files": requests}, as_findings(report.where("needs_review"), "doc_files", "ignored_signer"))
+    return Outcome(
+        report, {"doc_files": requests}, as_findings(report.where("needs_review"), "doc_files", "ignored_signer")
+    )
 
 
 @job("doc_files", "hr_contracts", preview=True)

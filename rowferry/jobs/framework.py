@@ -18,7 +18,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 
 from rowferry.sources.files import open_snapshot
-from rowferry.sources.scratch import fresh_folder
+from rowferry.sources.scratch import fresh_folder, scratch_space
 from rowferry.sources.snapshot import Outcome, Snapshot, SnapshotError
 from rowferry.sources.storage import Location
 from rowferry.sources.target import Entry, Target
@@ -81,19 +81,20 @@ def open_target(spark: SparkSession, source: Source, folder: str | None, purpose
 
 def evaluate(step: Job, db: Snapshot, **options) -> Outcome:
     """A job's outcome on `db`, after checking its needs."""
+    db.prefetch(need.partition(".")[0] for need in step.needs)
     missing = db.lacking(step.needs)
     if missing:
         raise SnapshotError(f"{step.__name__} needs {', '.join(missing)}")
-    db.prefetch(step.needs)
     return step.transform(db, **options)
 
 
 def commit(step: Job, db: Snapshot, target: Target, stage: str | None = None, **options) -> Entry:
     """Run a job on `db` and write its outcome, each table under the name that it has by now."""
-    outcome = evaluate(step, db, **options)
-    after = db.after(outcome)
-    tables = {after.current_name(name): table for name, table in outcome.tables.items()}
-    return target.commit(step.__name__, replace(outcome, tables=tables), stage)
+    with scratch_space(db.spark):
+        outcome = evaluate(step, db, **options)
+        after = db.after(outcome)
+        tables = {after.current_name(name): table for name, table in outcome.tables.items()}
+        return target.commit(step.__name__, replace(outcome, tables=tables), stage)
 
 
 def expected_sql(query: Callable[..., DataFrame]) -> str | None:

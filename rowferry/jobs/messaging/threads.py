@@ -29,7 +29,9 @@ def retarget_tax_activities(db: Snapshot) -> Outcome:
 def fill_company_from_attachments(db: Snapshot) -> Outcome:
     """Give each message without a company the lowest company among its attachments."""
     unassigned = links_of(db["messages"].where("company_id IS NULL"), "attachment_ids")
-    messages = reduce_over_links(db["messages"], unassigned, db["attachments"], "company_id", "company_id", mark="filled")
+    messages = reduce_over_links(
+        db["messages"], unassigned, db["attachments"], "company_id", "company_id", mark="filled"
+    )
     return Outcome(messages.select("id", "company_id", "filled").distinct(), {"messages": messages.drop("filled")})
 
 

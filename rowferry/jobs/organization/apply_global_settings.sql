@@ -10,7 +10,8 @@ WITH setting AS (
 )
 SELECT id,
     coalesce((SELECT body FROM setting WHERE code = 'phone.server'), phone_server) AS phone_server,
-    coalesce((SELECT body FROM setting WHERE code = 'phone.mode' AND body IN ('demo', 'prod')), phone_mode) AS phone_mode,
+    coalesce((SELECT body FROM setting WHERE code = 'phone.mode'
+        AND body IN ('demo', 'prod')), phone_mode) AS phone_mode,
     coalesce(sync_url, if(syncs, (SELECT nullif(body, '') FROM setting WHERE code = 'sync.url'), NULL)) AS sync_url,
     coalesce(sync_account, if(syncs, (SELECT nullif(body, '') FROM setting WHERE code = 'sync.account'), NULL))
         AS sync_account,

@@ -31,6 +31,7 @@ GROUP_SWITCHES = {
 }
 
 PHONE_MODES = ("demo", "prod")
+SYNC_SETTINGS = {"sync_url": "sync.url", "sync_account": "sync.account"}
 
 
 @job("companies", preview=True)
@@ -55,9 +56,7 @@ def apply_global_settings(db: Snapshot) -> Outcome:
     values = settings(db)
     companies = apply_settings(db["companies"], values, {"phone_server": "phone.server"}, overwrite=True)
     companies = apply_settings(companies, values, {"phone_mode": "phone.mode"}, overwrite=True, allowed=PHONE_MODES)
-    companies = apply_settings(
-        companies, values, {"sync_url": "sync.url", "sync_account": "sync.account"}, where="sync_enabled OR sync_ref IS NOT NULL"
-    )
+    companies = apply_settings(companies, values, SYNC_SETTINGS, where="sync_enabled OR sync_ref IS NOT NULL")
     implied_groups = links_of(setup(db, "access_group"), "link_ids")
     companies = flag_from_edge(companies, implied_groups, db["external_ids"], GROUP_SWITCHES)
     report = companies.select("id", "phone_server", "phone_mode", "sync_url", "sync_account", *GROUP_SWITCHES)

@@ -50,7 +50,9 @@ def convert_pickup_radius(db: Snapshot) -> Outcome:
     units = setup(db, "unit").where("factor > 0")
     target = F.when(setting(settings(db), "units.imperial") == "1", "mi").otherwise("km")
     partners = convert_units(db["partners"], "pickup_radius", "radius_unit_id", units, target, "m", mark="converted")
-    return Outcome(partners.select("id", "pickup_radius", "radius_unit_id", "converted"), {"partners": partners.drop("converted")})
+    return Outcome(
+        partners.select("id", "pickup_radius", "radius_unit_id", "converted"), {"partners": partners.drop("converted")}
+    )
 
 
 @job("partners", "doc_files", preview=True)
@@ -61,4 +63,6 @@ def carry_extraction_state(db: Snapshot) -> Outcome:
     partners = carry_latest_state(db["partners"], submitted, "partner_id", EXTRACTION_STATE, untouched)
     processed = F.when(F.isnotnull("donor_id"), F.col("extract_state") == "waiting_extraction")
     partners = partners.withColumn("state_processed", processed.otherwise(stored_or(partners, "state_processed")))
-    return Outcome(partners.select("id", *EXTRACTION_STATE, "donor_id", "state_processed"), {"partners": partners.drop("donor_id")})
+    return Outcome(
+        partners.select("id", *EXTRACTION_STATE, "donor_id", "state_processed"), {"partners": partners.drop("donor_id")}
+    )

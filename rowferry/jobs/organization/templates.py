@@ -22,7 +22,13 @@ def extract_feedback_templates(db: Snapshot) -> Outcome:
     A department without feedback of its own inherits its company's template.
     """
     companies = db["companies"].selectExpr(
-        "'company' AS owner_model", "id", "id AS company_id", "name", "true AS custom", "feedback AS body", "template_id"
+        "'company' AS owner_model",
+        "id",
+        "id AS company_id",
+        "name",
+        "true AS custom",
+        "feedback AS body",
+        "template_id",
     )
     departments = setup(db, "department").selectExpr(
         "'department'", "id", "company_id", "name", "enabled IS TRUE", "body", "category_id"
@@ -39,13 +45,17 @@ def extract_feedback_templates(db: Snapshot) -> Outcome:
         owners, of_companies, "company_id", {"template_id": "template_id"}, where="NOT custom", mark="inherited"
     )
 
-    outcome = first_case([("created", "created"), ("inherited", "inherited"), ("template_id IS NOT NULL", "kept")], "none")
+    outcome = first_case(
+        [("created", "created"), ("inherited", "inherited"), ("template_id IS NOT NULL", "kept")], "none"
+    )
     report = lookup(owners, templates.selectExpr("template_id", "body AS feedback"), "template_id").select(
         "owner_model", F.expr("id AS owner_id"), outcome.alias("outcome"), "template_id", "feedback"
     )
     of_departments = owners.where("owner_model = 'department'")
     configuration = backfill_from_parent(db["setup_records"], of_departments, "id", {"category_id": "template_id"})
-    added = templates.selectExpr("template_id AS id", "'feedback_template' AS model", "name", "company_id", "true AS active", "body")
+    added = templates.selectExpr(
+        "template_id AS id", "'feedback_template' AS model", "name", "company_id", "true AS active", "body"
+    )
     tables = {
         "companies": backfill_from_parent(db["companies"], of_companies, "id", {"template_id": "template_id"}),
         "setup_records": union_all([configuration, added]),

@@ -45,9 +45,13 @@ def rescale_contract_amounts(db: Snapshot) -> Outcome:
 
     A loading counts as a percentage if it is above 1, so one above 100 would be divided again by a second run.
     """
-    contracts = rescale(db["hr_contracts"], "casual_loading", "casual_loading", 100, "casual_loading > 1", "decimal(11,6)")
+    contracts = rescale(
+        db["hr_contracts"], "casual_loading", "casual_loading", 100, "casual_loading > 1", "decimal(11,6)"
+    )
     still_monthly = "travel_monthly != 0 AND ifnull(travel_daily, 0) = 0"
-    contracts = rescale(contracts, "travel_monthly", "travel_daily", WORKING_DAYS_PER_MONTH, still_monthly, "decimal(16,4)")
+    contracts = rescale(
+        contracts, "travel_monthly", "travel_daily", WORKING_DAYS_PER_MONTH, still_monthly, "decimal(16,4)"
+    )
     return Outcome(contracts.select("id", "casual_loading", "travel_daily"), {"hr_contracts": contracts})
 
 
@@ -83,8 +87,12 @@ def plan_shift_ends(db: Snapshot, day: str = "2024-10-21", horizon_days: int = 8
 
     Shifts are planned from `day`, the day of the upgrade, on their company's calendar.
     """
-    attendances, leaves = (db["companies"].selectExpr("id AS calendar_id", f"inline({part})") for part in ("attendances", "leaves"))
+    attendances, leaves = (
+        db["companies"].selectExpr("id AS calendar_id", f"inline({part})") for part in ("attendances", "leaves")
+    )
     intervals = working_intervals(attendances, leaves, date.fromisoformat(day), horizon_days)
     shifts = db["hr_contracts"].drop("end_time", "duration_days")
     contracts = plan_working_hours(shifts, "company_id", "shift_start", "shift_hours", intervals, horizon_days)
-    return Outcome(contracts.select("id", "planned", "end_time", "duration_days"), {"hr_contracts": contracts.drop("planned")})
+    return Outcome(
+        contracts.select("id", "planned", "end_time", "duration_days"), {"hr_contracts": contracts.drop("planned")}
+    )

@@ -13,7 +13,7 @@ from rowferry.jobs.tables import setup
 from rowferry.operators.children import AttributeGroup, promote_best_child
 from rowferry.operators.columns import Route, fill_defaults, split_by_category
 from rowferry.operators.joins import lookup
-from rowferry.operators.schema import add_columns, legacy, stash_columns
+from rowferry.operators.schema import add_columns, old_value, stash_columns
 from rowferry.sources.snapshot import Outcome, Snapshot
 
 MOVED_FIELDS = ["withholding_variation", "variation_amount", "employment_basis", "voluntary_rate"]
@@ -43,12 +43,13 @@ def move_contract_fields_to_employees(db: Snapshot) -> Outcome:
 
     The contracts keep their old values in legacy columns.
     """
-    contracts = stash_columns(db.origin["hr_contracts"], MOVED_FIELDS, move=True)
-    values = {name: F.col(legacy(name)) for name in MOVED_FIELDS}
+    contracts = db.origin["hr_contracts"]
+    values = {name: old_value(contracts, name) for name in MOVED_FIELDS}
     varied = values["withholding_variation"]
     values["withholding_variation"] = F.when(varied, "salaries").when(~varied, "none")
+    contracts = contracts.withColumns(values)
     partners = promote_best_child(
-        db["partners"], contracts.withColumns(values), "employee_id", MOVED_TOGETHER, _best_first(contracts), mark="employed"
+        db["partners"], contracts, "employee_id", MOVED_TOGETHER, _best_first(contracts), mark="employed"
     )
     partners = fill_defaults(partners, {"withholding_variation": [F.lit("none")]})
     return Outcome(
@@ -74,7 +75,11 @@ def split_tax_treatment(db: Snapshot) -> Outcome:
         AttributeGroup(["tax_category"], "structure_type_id IS NOT NULL"),
         AttributeGroup(["tax_option", "option_category"], "tax_option IS NOT NULL AND has_type"),
     ]
-    partners = promote_best_child(db["partners"], contracts, "employee_id", groups, _best_first(contracts), mark="employed")
-    partners = split_by_category(partners, "tax_option", "option_category", TAX_OPTIONS).drop("tax_option", "option_category")
+    partners = promote_best_child(
+        db["partners"], contracts, "employee_id", groups, _best_first(contracts), mark="employed"
+    )
+    partners = split_by_category(partners, "tax_option", "option_category", TAX_OPTIONS).drop(
+        "tax_option", "option_category"
+    )
     report = partners.where("employed").selectExpr("id AS employee_id", "tax_category AS category", *TAX_OPTIONS)
     return Outcome(report, {"partners": partners.drop("employed")})

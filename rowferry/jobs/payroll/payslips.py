@@ -27,7 +27,9 @@ def backfill_line_company(db: Snapshot) -> Outcome:
         mark="inherited",
     )
     filled_from = first_case([("had_company", "own"), ("inherited", "contract")], "default").alias("filled_from")
-    return Outcome(lines.select("id", "company_id", filled_from), {"payslip_lines": lines.drop("had_company", "inherited")})
+    return Outcome(
+        lines.select("id", "company_id", filled_from), {"payslip_lines": lines.drop("had_company", "inherited")}
+    )
 
 
 @job("payslip_lines", "partners", "companies", preview=True)
@@ -53,7 +55,7 @@ def _pension_accounts(db: Snapshot) -> DataFrame:
     return listed.where("id IS NOT NULL").select("id", "employee_id", "fund_id", "active", "date_from")
 
 
-@job("payslip_lines", "partners")
+@job("payslip_lines.fund_id", "payslip_lines.pension_account_id", "partners.pension_accounts")
 def link_pension_accounts(db: Snapshot) -> Outcome:
     """Link every pension payment to the employee's best account at the paid fund.
 
@@ -80,5 +82,7 @@ def link_pension_accounts(db: Snapshot) -> Outcome:
     return Outcome(
         report,
         tables={"payslip_lines": lines, "pension_accounts": accounts},
-        findings=as_findings(mismatches, "payslip_lines", "pension_account_mismatch", "'account ' || pension_account_id"),
+        findings=as_findings(
+            mismatches, "payslip_lines", "pension_account_mismatch", "'account ' || pension_account_id"
+        ),
     )

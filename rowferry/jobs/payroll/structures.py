@@ -61,7 +61,9 @@ def _dropped_entries(db: Snapshot) -> DataFrame:
     """The unpinned payroll entries of installed modules that the release no longer ships."""
     modules = db["app_modules"]
     loose = db["external_ids"].where("noupdate IS NOT TRUE").where(F.col("model").isin(*HISTORY_MODELS))
-    return without(matching(loose, module_names(modules, "state = 'installed'"), "module"), shipped_names(modules), NAME)
+    return without(
+        matching(loose, module_names(modules, "state = 'installed'"), "module"), shipped_names(modules), NAME
+    )
 
 
 @job("setup_records", "external_ids", "app_modules", "payslip_lines")
@@ -73,7 +75,7 @@ def keep_used_payroll_records(db: Snapshot) -> Outcome:
     """
     old = db.origin
     dropped = materialize(_dropped_entries(old))
-    candidates = matching(setup(old, *HISTORY_MODELS), named_records(dropped), ["model", "id"]).select("id", "model", "active")
+    candidates = matching(setup(old, *HISTORY_MODELS), named_records(dropped), ["model", "id"])
     references = cells(old["setup_records"], ["parent_id", "category_id"])
     judged = retain_referenced(candidates, references, cells(old["payslip_lines"], HISTORY_COLUMNS))
     report = materialize(
@@ -82,8 +84,8 @@ def keep_used_payroll_records(db: Snapshot) -> Outcome:
 
     fates = report.selectExpr("id", "kept", "active AS kept_active")
     configuration = lookup(db["setup_records"], fates, "id").where("kept IS NOT FALSE")
-    configuration = configuration.withColumn("active", F.expr("IF(kept, kept_active, active)")).drop("kept", "kept_active")
+    configuration = configuration.withColumn("active", F.expr("IF(kept, kept_active, active)"))
     record = {"model": "model", "id": "res_id"}
     registry = without(db["external_ids"], report.where("NOT kept"), record)
     registry = pin_entries(registry, matching(dropped, report.where("kept"), record), ["id"])
-    return Outcome(report, {"setup_records": configuration, "external_ids": registry})
+    return Outcome(report, {"setup_records": configuration.drop("kept", "kept_active"), "external_ids": registry})

@@ -11,17 +11,10 @@ from rowferry.frames import literal_frame, union_all
 from rowferry.functions.basics import first_case
 from rowferry.jobs.framework import job
 from rowferry.jobs.tables import record_keys
+from rowferry.operators.fields import Field, attach_maps, convert_fields_once, field_names, list_fields
 from rowferry.operators.findings import as_findings
 from rowferry.operators.joins import flag_matches, lookup
-from rowferry.operators.properties import (
-    FIELD,
-    Field,
-    attach_maps,
-    convert_fields_once,
-    extract_defaults,
-    list_fields,
-    tenant_ids,
-)
+from rowferry.operators.properties import FIELD, extract_defaults, tenant_ids
 from rowferry.sources.snapshot import Outcome, Snapshot
 
 LEDGER, DEFAULTS = "property_ledger", "property_defaults"
@@ -45,7 +38,11 @@ def stored_map_keys(db: Snapshot, fields: Iterable[Field]) -> DataFrame:
     found = [literal_frame(db.spark, [], "record_id bigint, model string, field string, tenants array<bigint>")]
     for table, columns in map_columns(fields).items():
         cells = [
-            F.struct(F.lit(field.model).alias("model"), F.lit(field.field).alias("field"), F.map_keys(f"`{name}`").alias("tenants"))
+            F.struct(
+                F.lit(field.model).alias("model"),
+                F.lit(field.field).alias("field"),
+                F.map_keys(f"`{name}`").alias("tenants"),
+            )
             for name, field in columns.items()
             if not db.lacking([f"{table}.{name}"])
         ]
@@ -80,7 +77,7 @@ def convert_company_properties(db: Snapshot, models: Collection[str] | None = No
     for table, columns in map_columns(conversion.converted).items():
         if table in db:
             tables[table] = attach_maps(db[table], conversion.maps, columns)
-    failed = literal_frame(db.spark, (field._asdict() for field in conversion.failed), "model string, field string")
+    failed = field_names(db.spark, conversion.failed)
     findings = as_findings(failed, "property_values", "field_not_converted", "model || '.' || field", key="NULL")
     entries = conversion.maps.selectExpr(*FIELD, "record_id", "explode(by_tenant) AS (company_id, value)")
     report = entries.select(*FIELD, "record_id", "company_id", "value.*")
@@ -93,7 +90,7 @@ def resume_property_conversion(db: Snapshot) -> Outcome:
     outcome = convert_company_properties.transform(db)
     after = db.after(outcome)
     fields = list_fields(db["property_values"])
-    names = literal_frame(db.spark, (field._asdict() for field in fields), "model string, field string")
+    names = field_names(db.spark, fields)
     sizes = stored_map_keys(after, fields).groupBy(*FIELD).agg(F.expr("sum(size(tenants)) AS entries"))
 
     progress = flag_matches(names, db.get(LEDGER, names.limit(0)), FIELD, "earlier")
@@ -115,5 +112,7 @@ def extract_property_defaults(db: Snapshot) -> Outcome:
     A default is invalid if its company is unknown, or if it selects a value that the new version lacks.
     """
     valid = _is_valid_default(tenant_ids(db["companies"]))
-    table, extracted, invalid = extract_defaults(db["property_values"], record_keys(db, ["partners"]), valid, db.get(DEFAULTS))
+    table, extracted, invalid = extract_defaults(
+        db["property_values"], record_keys(db, ["partners"]), valid, db.get(DEFAULTS)
+    )
     return Outcome(extracted, {DEFAULTS: table}, _invalid_defaults(invalid))

@@ -3,12 +3,14 @@ WITH record AS (
     UNION SELECT 'partners', id FROM partners
     UNION SELECT 'hr_contracts', id FROM hr_contracts
 ), parsed AS (
-    SELECT *, regexp_extract(res_id, '(?s),(.*)', 1) AS own_id, regexp_extract(value_reference, '(?s),(.*)', 1) AS other_id
+    SELECT *, regexp_extract(res_id, '(?s),(.*)', 1) AS own_id, regexp_extract(value_reference, '(?s),(.*)', 1)
+        AS other_id
     FROM property_values
 ), sound AS (
     SELECT * FROM parsed
     QUALIFY bool_and(
-        regexp_full_match(coalesce(own_id, ''), '[0-9]{0,18}') AND regexp_full_match(coalesce(other_id, ''), '[0-9]{0,18}')
+        regexp_full_match(coalesce(own_id, ''), '[0-9]{0,18}')
+            AND regexp_full_match(coalesce(other_id, ''), '[0-9]{0,18}')
     ) OVER (PARTITION BY model, field)
 ), winner AS (
     SELECT p.*, own.id AS record_id, other.id AS referenced_id
@@ -19,7 +21,8 @@ WITH record AS (
     QUALIFY row_number() OVER (PARTITION BY p.model, field, own.id, company_id ORDER BY p.id DESC) = 1
 ), spread AS (
     SELECT *
-    FROM (SELECT *, unnest(if(company_id IS NULL, (SELECT list(id) FROM companies), [company_id])) AS tenant FROM winner)
+    FROM (SELECT *, unnest(if(company_id IS NULL, (SELECT list(id) FROM companies), [company_id])) AS tenant
+        FROM winner)
     QUALIFY row_number() OVER (PARTITION BY model, field, record_id, tenant ORDER BY company_id NULLS LAST) = 1
 )
 SELECT model, field, record_id, tenant AS company_id,
@@ -28,5 +31,6 @@ SELECT model, field, record_id, tenant AS company_id,
     if(type IN ('float', 'monetary'), value_float, NULL) AS double_value,
     if(type = 'date', value_datetime::DATE, NULL) AS date_value,
     if(type = 'datetime', value_datetime, NULL) AS time_value,
-    if(type IN ('boolean', 'integer', 'many2one', 'float', 'monetary', 'date', 'datetime'), NULL, value_text) AS text_value
+    if(type IN ('boolean', 'integer', 'many2one', 'float', 'monetary', 'date', 'datetime'), NULL, value_text)
+        AS text_value
 FROM spread

@@ -7,7 +7,8 @@ SELECT p.model, field, company_id, p.id AS property_id,
     if(type IN ('float', 'monetary'), value_float, NULL) AS double_value,
     if(type = 'date', value_datetime::DATE, NULL) AS date_value,
     if(type = 'datetime', value_datetime, NULL) AS time_value,
-    if(type IN ('boolean', 'integer', 'many2one', 'float', 'monetary', 'date', 'datetime'), NULL, value_text) AS text_value
+    if(type IN ('boolean', 'integer', 'many2one', 'float', 'monetary', 'date', 'datetime'), NULL, value_text)
+        AS text_value
 FROM property_values p
 LEFT JOIN record r
     ON r.model = p.relation AND r.id = try_cast(regexp_extract(value_reference, '^[^,]*,([0-9]{1,18})$', 1) AS BIGINT)

@@ -25,7 +25,9 @@ def _merged_links(db: Snapshot) -> DataFrame:
     """The existing links and those that the partners' choices imply, as (policy_id, partner_id, added)."""
     policies = setup(db, "sla_policy")
     existing = db[LINKS] if LINKS in db else links_of(policies, "link_ids").toDF(*PAIR)
-    return copy_pairs(properties_to_links(_policy_choices(db), db["partners"], "sla_policy", policies).toDF(*PAIR), existing)
+    return copy_pairs(
+        properties_to_links(_policy_choices(db), db["partners"], "sla_policy", policies).toDF(*PAIR), existing
+    )
 
 
 @job("property_values", "partners", "setup_records")
@@ -36,16 +38,24 @@ def migrate_service_policies(db: Snapshot) -> Outcome:
     """
     links = materialize(_merged_links(db))
     defaults = _policy_choices(db).where("res_id IS NULL AND value_reference != ''")
-    return Outcome(links, {LINKS: links.drop("added")}, as_findings(defaults, "property_values", "default_policy_dropped", "value_reference"))
+    return Outcome(
+        links,
+        {LINKS: links.drop("added")},
+        as_findings(defaults, "property_values", "default_policy_dropped", "value_reference"),
+    )
 
 
 @job("doc_files", "property_values", "partners", "setup_records", preview=True)
 def unexplained_policy_links(db: Snapshot) -> Outcome:
     """List the policies set on single documents that no link to the document's partner accounts for.
 
-    Linking them would extend the policy to all of the partner's documents, so that is left to a person.
+    Linking them would extend the policy to all of the partner's documents, so that is left to a person. For pairs
+    with more files than a person reads, `unexplained_policy_files` has one row per file.
     """
-    listed = db["doc_files"].selectExpr("explode(array_distinct(policy_ids)) AS policy_id", "partner_id", "id AS file_id")
+    listed = db["doc_files"].selectExpr(
+        "explode(array_distinct(policy_ids)) AS policy_id", "partner_id", "id AS file_id"
+    )
     lifted = matching(listed.where("policy_id IS NOT NULL"), db["partners"], {"id": "partner_id"})
-    unexplained = unexplained_links(lifted, _merged_links(db).select(*PAIR), "file_id")
-    return Outcome(unexplained.selectExpr(*PAIR, "count AS file_count", "ids AS file_ids"))
+    files, pairs = unexplained_links(lifted, _merged_links(db).select(*PAIR), "file_id")
+    report = pairs.selectExpr(*PAIR, "count AS file_count", "ids AS file_ids")
+    return Outcome(report, {"unexplained_policy_files": files})

@@ -27,7 +27,9 @@ def spread_ledger_numbers(db: Snapshot) -> Outcome:
     """Make the partners' ledger number company-dependent. A shared partner keeps it in every company."""
     target = "ledger_number_by_company"
     partners = stash_columns(db["partners"], ["ledger_number"], move=True)
-    partners = column_to_tenant_map(partners, legacy("ledger_number"), "company_id", tenant_ids(db["companies"]), target)
+    partners = column_to_tenant_map(
+        partners, legacy("ledger_number"), "company_id", tenant_ids(db["companies"]), target
+    )
     report = partners.selectExpr("id AS partner_id", f"explode({target}) AS (company_id, ledger_number)")
     return Outcome(report, {"partners": partners})
 
@@ -49,12 +51,10 @@ def lookup_company_values(db: Snapshot) -> Outcome:
     exact = rows.where(F.col("res_id") == format_reference("partners", "record_id"))
     limits = gather_by_tenant(exact.withColumnRenamed("value_float", "value"), ["record_id"])
     has_own, has_shared = has_tenant("own", "company_id"), "company_id IS NOT NULL AND shared IS NOT NULL"
-    report = lookup(db["payslip_lines"], limits, {"record_id": "employee_id"}).select(
-        "id",
-        first_case([(has_own, tenant_value("own", "company_id")), (has_shared, F.col("shared.value"))]).alias("credit_limit"),
-        first_case([(has_own, "company"), (has_shared, "shared")], "absent").alias("found_in"),
-    )
-    return Outcome(report)
+    value = first_case([(has_own, tenant_value("own", "company_id")), (has_shared, F.col("shared.value"))])
+    found_in = first_case([(has_own, "company"), (has_shared, "shared")], "absent")
+    lines = lookup(db["payslip_lines"], limits, {"record_id": "employee_id"})
+    return Outcome(lines.select("id", value.alias("credit_limit"), found_in.alias("found_in")))
 
 
 @job("property_values", preview=True)

@@ -7,7 +7,6 @@ from collections.abc import Mapping
 from pyspark.sql import functions as F
 
 from rowferry.frames import union_all
-from rowferry.functions.references import ID_PATTERN
 from rowferry.jobs.framework import job
 from rowferry.jobs.registry.release import module_names, obsolete_names, shipped_names
 from rowferry.operators import registry as entries
@@ -16,7 +15,7 @@ from rowferry.operators.columns import recode_values
 from rowferry.operators.findings import as_findings
 from rowferry.operators.joins import best_per_key, matching, without
 from rowferry.operators.registry import NAME
-from rowferry.operators.schema import LEGACY_PREFIX, renamed_models
+from rowferry.operators.schema import renamed_models
 from rowferry.sources.scratch import materialize
 from rowferry.sources.snapshot import Outcome, Snapshot
 
@@ -36,10 +35,6 @@ MODEL_NAME_COLUMNS = {
     "property_values": (["model", "relation"], ["res_id", "value_reference"]),
 }
 
-# A chart's records are named `<company id>_<template id>` in this module.
-CHART_MODULE = "ledger"
-CHART_GROUP_NAME = f"({ID_PATTERN})_(grp[0-9]+)"
-
 
 @job("external_ids", "app_modules", once=True)
 def rename_external_ids(db: Snapshot) -> Outcome:
@@ -49,9 +44,9 @@ def rename_external_ids(db: Snapshot) -> Outcome:
     """
     registry = db["external_ids"]
     listed = db["app_modules"].selectExpr("name AS module", "posexplode(renames) AS (place, wish)")
-    complete = listed.selectExpr("module", "wish.old_name AS name", "wish.new_module", "wish.new_name", "place").dropna()
-    renames = best_per_key(complete, NAME, ["place"]).drop("place")
-    decided = materialize(recode_values(entries.rename_external_ids(registry, renames), "outcome", {"blocked": "dropped"}))
+    wishes = listed.selectExpr("module", "wish.old_name AS name", "wish.new_module", "wish.new_name", "place")
+    renamed = entries.rename_external_ids(registry, best_per_key(wishes.dropna(), NAME, ["place"]))
+    decided = materialize(recode_values(renamed, "outcome", {"blocked": "dropped"}))
     dropped = decided.where("outcome = 'dropped'")
     return Outcome(
         decided.select(*ENTRY_REPORT),
@@ -61,41 +56,27 @@ def rename_external_ids(db: Snapshot) -> Outcome:
 
 
 @job("external_ids", preview=True)
-def move_external_ids(db: Snapshot, old_module: str = "geo_services", new_module: str = "geo", model: str = "cities") -> Outcome:
+def move_external_ids(
+    db: Snapshot, old_module: str = "geo_services", new_module: str = "geo", model: str = "cities"
+) -> Outcome:
     """Hand one model's entries to another module, except names that the module already uses."""
     moved = entries.move_external_ids(db["external_ids"], old_module, new_module, model)
     report = recode_values(moved, "outcome", {"renamed": "moved"}).select(*ENTRY_REPORT)
     return Outcome(report, {"external_ids": moved.drop("outcome")})
 
 
-@job("external_ids")
-def quarantine_chart_ids(db: Snapshot) -> Outcome:
-    """Prefix the names of account groups that the new charts reuse for accounts.
-
-    Also lists the companies concerned, earlier runs included, as `quarantined_companies`.
-    """
-    renamed = entries.quarantine_external_ids(db["external_ids"], CHART_MODULE, "account_groups", CHART_GROUP_NAME, LEGACY_PREFIX)
-    quarantined_name = rf"\A{LEGACY_PREFIX}{CHART_GROUP_NAME}\z"
-    groups = renamed.where((F.col("module") == CHART_MODULE) & (F.col("model") == "account_groups"))
-    concerned = groups.where(F.col("name").rlike(quarantined_name) | (F.col("outcome") == "blocked"))
-    report = recode_values(concerned, "outcome", {"renamed": "quarantined", "kept": "earlier"}).select(
-        "id", "name", "outcome", F.regexp_extract("name", quarantined_name, 1).try_cast("bigint").alias("company_id")
-    )
-    companies = report.select("company_id").dropna().distinct()
-    return Outcome(report, {"external_ids": renamed.drop("outcome"), "quarantined_companies": companies})
-
-
 @job("external_ids", "app_modules", preview=True)
 def unregister_retired_records(db: Snapshot) -> Outcome:
     """Remove the entries of retired models and of obsolete tags, so that the clean-up spares their records."""
-    remaining = entries.unregister(db["external_ids"], obsolete_names(db["app_modules"]), RETIRED_MODELS, "model = 'tag'")
+    obsolete = obsolete_names(db["app_modules"])
+    remaining = entries.unregister(db["external_ids"], obsolete, RETIRED_MODELS, where="model = 'tag'")
     return Outcome(remaining.select("id", *NAME, "model", "res_id", "noupdate"), {"external_ids": remaining})
 
 
 @job("external_ids", "app_modules")
 def clean_up_registry(db: Snapshot) -> Outcome:
     """Remove the unpinned entries that their installable module no longer ships, and list them."""
-    registry, modules = db["external_ids"], db["app_modules"]
+    registry, modules = db["external_ids"], db.origin["app_modules"]
     loose = registry.where("noupdate IS NOT TRUE").where(~F.col("model").isin(*SPARED_BY_CLEAN_UP))
     stale = without(matching(loose, module_names(modules, "installable"), "module"), shipped_names(modules), NAME)
     return Outcome(stale.select("id", *NAME, "model", "res_id"), {"external_ids": without(registry, stale, "id")})

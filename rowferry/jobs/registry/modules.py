@@ -74,7 +74,9 @@ def reconcile_module_list(db: Snapshot) -> Outcome:
 
     restored = decisions.where("restored").selectExpr("name AS module", "new_name AS new_module")
     moved = matching(registry.groupBy("module").count(), restored, "module")
-    report = lookup(decisions, moved, {"module": "name"}).selectExpr(*decisions.columns, "ifnull(count, 0) AS moved_entries")
+    report = lookup(decisions, moved, {"module": "name"}).selectExpr(
+        *decisions.columns, "ifnull(count, 0) AS moved_entries"
+    )
 
     # A restored module lives on in the row that the release holds for its former name.
     listed = lookup(without(modules, restored, {"module": "name"}), decisions.drop("name"), {"new_name": "name"})
@@ -104,9 +106,8 @@ def release_removed_module_records(db: Snapshot) -> Outcome:
     records = setup(db, "cron", "access_rule").select("model", "id", "active")
     judged = lookup(entries.where("model IN ('cron', 'access_rule')"), records, {"model": "model", "id": "res_id"})
     judged = lookup(judged, orphaned_rules, {"id": "res_id"}, found="orphaned")
-    action = first_case(
-        [("model = 'cron' AND active", "archived"), ("model = 'access_rule' AND noupdate AND orphaned", "released")], "none"
-    )
+    archives, releases = "model = 'cron' AND active", "model = 'access_rule' AND noupdate AND orphaned"
+    action = first_case([(archives, "archived"), (releases, "released")], "none")
     report = judged.withColumn("action", action).selectExpr(
         "id",
         "model",

@@ -6,7 +6,8 @@ WITH undone AS (
     QUALIFY row_number() OVER (PARTITION BY f.name ORDER BY m.name) = 1
 )
 SELECT m.name, coalesce(u.new_name, m.name) AS new_name, u.name IS NOT NULL AS restored,
-    CASE WHEN if(u.name IS NULL, m.required, u.required) AND m.state IN ('uninstalled', 'uninstallable') THEN 'to install'
+    CASE WHEN if(u.name IS NULL, m.required, u.required)
+        AND m.state IN ('uninstalled', 'uninstallable') THEN 'to install'
         WHEN m.state = 'uninstalled' AND coalesce(u.installable, m.installable) IS NOT TRUE THEN 'uninstallable'
         ELSE m.state END AS new_state,
     (SELECT count(*) FROM external_ids e WHERE e.module = u.name) AS moved_entries

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowferry.frames import union_all
@@ -10,8 +11,7 @@ from rowferry.jobs.registry.release import module_names, obsolete_names
 from rowferry.operators.findings import as_findings
 from rowferry.operators.joins import best_per_key, matching
 from rowferry.operators.loading import load_resolvable
-from rowferry.operators.numbering import allocate_ids
-from rowferry.operators.registry import NAME
+from rowferry.operators.registry import NAME, register
 from rowferry.operators.retirement import Dependency, cascade_delete, cells, delete_by_external_id
 from rowferry.sources.snapshot import Outcome, Snapshot
 
@@ -36,38 +36,35 @@ FOLDER_DEPENDENCIES = (
 )
 
 
-@job("app_modules", "external_ids")
+@job("app_modules", "external_ids", once=True)
 def load_missing_records(db: Snapshot) -> Outcome:
     """Register the shipped records that the database lacks, if all their references resolve.
 
     An update never creates records that are meant for first installs, yet other modules rely on them. Each new
     name is registered once and pinned; its `res_id` stays null until the application stores the record's values.
     """
-    registry = db["external_ids"]
-    shipped = db["app_modules"].selectExpr("name AS module", "posexplode(records) AS (place, record)")
-    written = F.array_append(
-        F.regexp_extract_all(F.expr("ifnull(record.expression, '')"), F.lit(REF_CALL)), F.col("record.ref")
+    decided = load_resolvable(_shipped_records(db["app_modules"]), db["external_ids"])
+    created = best_per_key(decided.where("outcome = 'created'"), NAME, ["seq"])
+    entries = created.selectExpr(*NAME, "ifnull(model, '') AS model", "CAST(NULL AS bigint) AS res_id")
+    skipped = decided.where("outcome = 'skipped'")
+    return Outcome(
+        decided.selectExpr("module", "seq", "name", "outcome", "array_join(missing, ', ') AS missing"),
+        tables={"external_ids": register(db["external_ids"], entries)},
+        findings=as_findings(skipped, "app_modules", "record_not_loaded", "module || '.' || name", key="NULL"),
     )
-    candidates = shipped.where("record.name IS NOT NULL").withColumn("written", written)
-    candidates = candidates.selectExpr(
+
+
+def _shipped_records(modules: DataFrame) -> DataFrame:
+    """Each named record with its place in the module's list and the full external ids that it `needs`."""
+    shipped = modules.selectExpr("name AS module", "posexplode(records) AS (place, record)")
+    calls = F.regexp_extract_all(F.expr("ifnull(record.expression, '')"), F.lit(REF_CALL))
+    named = shipped.where("record.name IS NOT NULL").withColumn("refs", F.array_append(calls, F.col("record.ref")))
+    return named.selectExpr(
         "module",
         "place + 1 AS seq",
         "record.name",
         "record.model",
-        "transform(filter(written, id -> id != ''), id -> IF(contains(id, '.'), id, module || '.' || id)) AS needs",
-    )
-    decided = load_resolvable(candidates, registry)
-
-    created = best_per_key(decided.where("outcome = 'created'").select(*NAME, "model", "seq"), NAME, ["seq"])
-    added = allocate_ids(created, NAME, "id", registry.select("id"))
-    return Outcome(
-        decided.selectExpr("module", "seq", "name", "outcome", "array_join(missing, ', ') AS missing"),
-        tables={
-            "external_ids": union_all([registry, added.selectExpr("id", *NAME, "ifnull(model, '') AS model", "true AS noupdate")])
-        },
-        findings=as_findings(
-            decided.where("outcome = 'skipped'"), "app_modules", "record_not_loaded", "module || '.' || name", key="NULL"
-        ),
+        "transform(filter(refs, id -> id != ''), id -> IF(contains(id, '.'), id, module || '.' || id)) AS needs",
     )
 
 

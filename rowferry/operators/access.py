@@ -58,7 +58,12 @@ def expand_group_access(grants: DataFrame, members: DataFrame, items: DataFrame,
 
 
 def promote_members(
-    users: DataFrame, groups: str, source: Column, target: Column, where: Expression | None = None, mark: str | None = None
+    users: DataFrame,
+    groups: str,
+    source: Column,
+    target: Column,
+    where: Expression | None = None,
+    mark: str | None = None,
 ) -> DataFrame:
     """Add the `target` group to the list `groups` of each member of `source` who meets `where`."""
     offered = users.withColumn("_offered", F.when(holds_id(groups, source) & is_true(where), target))

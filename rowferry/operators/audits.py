@@ -171,7 +171,9 @@ def audit_links(expected: DataFrame, actual: DataFrame) -> DataFrame:
         "lost": "NOT in_after",
         "extra": "NOT in_before",
     }
-    lists = [F.expr(f"sort_array(collect_list(IF({holds}, item_id, NULL))) AS {name}") for name, holds in members.items()]
+    lists = [
+        F.expr(f"sort_array(collect_list(IF({holds}, item_id, NULL))) AS {name}") for name, holds in members.items()
+    ]
     return _sides(expected, actual).groupBy("owner_id").agg(*lists).where("expected != actual")
 
 
@@ -206,7 +208,9 @@ def audit_constraints(constraints: Sequence[Constraint]) -> DataFrame:
     return union_all(map(violations, constraints))
 
 
-def audit_expected(expected: DataFrame, via: str, actual: DataFrame, tolerances: Mapping[str, float | None]) -> DataFrame:
+def audit_expected(
+    expected: DataFrame, via: str, actual: DataFrame, tolerances: Mapping[str, float | None]
+) -> DataFrame:
     """Compare each `expected` row with the `actual` row whose id is in `via`; one result row per mismatch.
 
     `tolerances` names the columns to compare, with the difference below which numbers agree. Two nulls agree.
@@ -241,7 +245,9 @@ def count_changes(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
     tests = {("rows_removed", None): "new IS NULL", ("rows_added", None): "old IS NULL"}
     tests |= {("values_changed", name): f"old[{place}] != new[{place}]" for place, name in enumerate(columns)}
     counts = [
-        F.struct(F.lit(change).alias("change"), F.lit(name).alias("column_name"), F.expr(f"count_if({test}) AS row_count"))
+        F.struct(
+            F.lit(change).alias("change"), F.lit(name).alias("column_name"), F.expr(f"count_if({test}) AS row_count")
+        )
         for (change, name), test in tests.items()
     ]
     paired = digests(before, "old").join(digests(after, "new"), key, "full")

@@ -130,7 +130,9 @@ def route_by_dimension(
         column: F.ifnull(stored_or(df, column), F.when(kind.isin(*(g for g in columns if columns[g] == column)), key))
         for column in columns.values()
     }
-    result = first_case([(key.isNull(), "none"), ("NOT _known", "unknown"), (kind.isin(*columns), "routed")], "no_column")
+    result = first_case(
+        [(key.isNull(), "none"), ("NOT _known", "unknown"), (kind.isin(*columns), "routed")], "no_column"
+    )
     return assign(joined, {**routed, outcome: result}).drop("_group", "_known")
 
 

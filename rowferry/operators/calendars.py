@@ -77,7 +77,9 @@ def plan_working_hours(
     by_clock = timeline.where(f"idle_since < {DAY}").selectExpr(
         "calendar_id", "idle_since AS low", f"least(closes, {DAY}) AS high", f"{found} AS _first"
     )
-    by_total = timeline.selectExpr("calendar_id", "worked AS low", "worked + closes - opens AS high", f"{found} AS _last")
+    by_total = timeline.selectExpr(
+        "calendar_id", "worked AS low", "worked + closes - opens AS high", f"{found} AS _last"
+    )
 
     plannable = f"_hour >= 0 AND _hour < 24 AND _hours BETWEEN 0 AND {horizon_days * 24}"
     minutes = "floor(_hour) * 60 + least(59, bround((_hour - floor(_hour)) * 60))"
@@ -96,12 +98,13 @@ def plan_working_hours(
 
     planned = F.expr(f"(_ends < {horizon_days * DAY}) IS TRUE")
     end_hour = f"IF(_length = 0 AND _hour < 1, 0, _ends div {HOUR} % 24) + (_ends div {MINUTE} % 60) / 60"
+    dates_worked = F.expr("_last.day_no - _first.day_no + 1L")
     by_the_clock = clock_shift_end("_hour", "_hours")
     return ended.select(
         *shifts.columns,
         planned.alias("planned"),
         F.when(planned, F.expr(end_hour)).otherwise(by_the_clock.hour).alias("end_time"),
-        F.when(planned, F.expr("_last.day_no - _first.day_no + 1L")).otherwise(by_the_clock.days).alias("duration_days"),
+        F.when(planned, dates_worked).otherwise(by_the_clock.days).alias("duration_days"),
     )
 
 

@@ -40,7 +40,9 @@ def read_certificates(df: DataFrame, content: str) -> DataFrame:
         "marker": CERTIFICATE_MARKER,
     }
     armoured = F.try_to_binary(F.regexp_extract(text, PEM_CERTIFICATE, 1), F.lit("base64"))
-    walked = df.withColumn("format", first_case(((text.rlike(pattern), name) for name, pattern in formats.items()), "unknown"))
+    walked = df.withColumn(
+        "format", first_case(((text.rlike(pattern), name) for name, pattern in formats.items()), "unknown")
+    )
     walked = walked.withColumn("_rest", first_case([("format = 'pem'", armoured), ("format = 'der'", F.col(content))]))
 
     # `_rest` moves through the fixed order of elements; each step may keep the one that it passes.

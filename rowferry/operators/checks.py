@@ -7,7 +7,6 @@ from collections.abc import Callable, Collection, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from rowferry.frames import concurrently, literal_frame
 from rowferry.sources.snapshot import Snapshot

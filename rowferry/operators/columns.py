@@ -96,7 +96,10 @@ def enum_to_flags(df: DataFrame, column: str, flags: Mapping[str, Collection[obj
     """Raise each flag where the column has one of its values. Other rows keep theirs; new flags start false."""
     value = F.col(column)
     return df.withColumns(
-        {flag: F.when(value.isin(*values), True).otherwise(stored_or(df, flag, False)) for flag, values in flags.items()}
+        {
+            flag: F.when(value.isin(*values), True).otherwise(stored_or(df, flag, False))
+            for flag, values in flags.items()
+        }
     )
 
 

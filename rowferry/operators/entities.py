@@ -29,7 +29,9 @@ def seed_missing(wanted: DataFrame, existing: DataFrame, key: Sequence[str], tak
     return union_all([checked.where("existing_id IS NOT NULL"), missing])
 
 
-def merge_dimension(target: DataFrame, source: DataFrame, key: str, enabled: str, flag: str, taken: DataFrame) -> DataFrame:
+def merge_dimension(
+    target: DataFrame, source: DataFrame, key: str, enabled: str, flag: str, taken: DataFrame
+) -> DataFrame:
     """Upsert `source` into `target` by a business key, adding each row's `origin_id` and `action`.
 
     A matched row that is not yet `enabled` becomes so (`updated`), with `flag` raised if it is on either side.
@@ -136,7 +138,9 @@ def migrate_with_crosswalk(
         mapped = crosswalk.where(F.col("target_model") == target_model).selectExpr(*SOURCE, "target_id AS id")
         taken.append(mapped.select("id"))
         judged = lookup(sources, lookup(mapped, table.select("id"), "id", found="_live"), SOURCE)
-    outcome = first_case([("_live", "already_migrated"), (~is_true(valid), "failed"), ("id IS NULL", "created")], "recreated")
+    outcome = first_case(
+        [("_live", "already_migrated"), (~is_true(valid), "failed"), ("id IS NULL", "created")], "recreated"
+    )
     judged = judged.withColumns({"outcome": outcome, "previous_id": F.col("id"), "id": F.expr("IF(_live, id, NULL)")})
 
     is_new = F.expr("outcome IN ('created', 'recreated')")

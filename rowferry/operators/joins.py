@@ -12,10 +12,13 @@ from pyspark.sql import functions as F
 from rowferry.frames import union_all
 from rowferry.functions.basics import Expression, as_column, is_true
 from rowferry.functions.ordering import sort_key
+from rowferry.sources.scratch import materialize_measuring
 
 # Join keys: names that both sides share, or a map from the other table's columns to expressions on this one.
 Keys = str | Sequence[str] | Mapping[str, Expression]
 
+_TILES_PER_TASK = 16
+
 
 def key_pairs(on: Keys) -> dict[str, Expression]:
     if isinstance(on, Mapping):
@@ -120,24 +123,30 @@ def fan_out_join(left: DataFrame, right: DataFrame, key: str, rows_per_tile: int
     """A many-to-many inner join whose output, not its input, is spread evenly over tasks.
 
     Adaptive execution sees only input sizes, so it leaves a key with a modest input and a huge output to one
-    task. Here such a key is cut into tiles of about `rows_per_tile` output rows: its larger side is salted
-    over the tiles and its smaller side is repeated for each.
+    task. Here the output is counted first, and such a key is cut into tiles of about `rows_per_tile` output rows:
+    its larger side is salted over the tiles and its smaller side is repeated for each.
     """
-    sides = union_all([left.selectExpr(key, "true AS _left"), right.selectExpr(key, "false AS _left")])
-    sizes = sides.groupBy(key).agg(F.expr("count_if(_left) AS lefts"), F.expr("count_if(NOT _left) AS rights"))
-    hot = sizes.selectExpr(
+    sides = union_all([left.selectExpr(key, "true AS _left"), right.selectExpr(key, "false AS _left")]).dropna()
+    counted = sides.groupBy(key).agg(F.expr("count_if(_left) AS lefts"), F.expr("count_if(NOT _left) AS rights"))
+    sizes, _, metrics = materialize_measuring(
+        counted.where("lefts > 0 AND rights > 0"), output=F.expr("ifnull(sum(lefts * rights), 0)")
+    )
+    if metrics["output"] <= rows_per_tile:
+        return left.join(right, key)
+
+    hot = sizes.where(f"lefts * rights > {rows_per_tile}").selectExpr(
         key,
-        f"least(ceil(lefts / {rows_per_tile} * rights), greatest(lefts, rights)) AS _tiles",
+        f"least(ceil(lefts * rights / {rows_per_tile}), greatest(lefts, rights)) AS _tiles",
         "lefts >= rights AS _salt_left",
-    ).where("_tiles > 1")
+    )
+    # An explicit number of partitions keeps adaptive execution from merging the small inputs again.
+    configured = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = max(configured, metrics["output"] // (rows_per_tile * _TILES_PER_TASK))
 
     def tiled(side: DataFrame, salted: str) -> DataFrame:
         own_tile = F.array(F.pmod(F.xxhash64(*side.columns), "_tiles"))
         tiles = F.when(F.expr(salted), own_tile).otherwise(F.expr("sequence(0L, ifnull(_tiles, 1) - 1)"))
-        return lookup(side, hot, key).select(*side.columns, F.explode(tiles).alias("_tile"))
+        spread = lookup(matching(side, sizes, key), hot, key).select(*side.columns, F.explode(tiles).alias("_tile"))
+        return spread.repartition(partitions, key, "_tile")
 
-    # An explicit number of partitions keeps adaptive execution from merging the small inputs again.
-    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    left_tiles = tiled(left, "_salt_left").repartition(partitions, key, "_tile")
-    right_tiles = tiled(right, "NOT _salt_left").repartition(partitions, key, "_tile")
-    return left_tiles.join(right_tiles, [key, "_tile"]).drop("_tile")
+    return tiled(left, "_salt_left").join(tiled(right, "NOT _salt_left"), [key, "_tile"]).drop("_tile")

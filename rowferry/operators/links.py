@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rowferry.frames import union_all
 from rowferry.functions.basics import Expression
-from rowferry.functions.collections import holds_id, id_set
+from rowferry.functions.collections import holds_id, id_set, id_text
 from rowferry.functions.ordering import sort_key
 from rowferry.operators.backfill import backfill_from_parent
 from rowferry.operators.columns import assign, fill_defaults
@@ -32,7 +32,9 @@ def copy_pairs(source: DataFrame | None, target: DataFrame | None) -> DataFrame:
 
     Either table may be absent, which counts as empty.
     """
-    sides = [side.withColumn("added", F.lit(new)) for side, new in ((target, False), (source, True)) if side is not None]
+    sides = [
+        side.withColumn("added", F.lit(new)) for side, new in ((target, False), (source, True)) if side is not None
+    ]
     pair = sides[0].columns[:-1]
     return union_all(sides).groupBy(*pair).agg(F.bool_and("added").alias("added"))
 
@@ -49,7 +51,9 @@ def column_to_links(df: DataFrame, column: str, id_list: str, mode: LinkMode, ma
     linked, reference = id_set(id_list), F.col(column)
     lacks = ~holds_id(id_list, reference) if mode is LinkMode.MERGE else F.size(linked) == 0
     gains = reference.isNotNull() & lacks
-    return assign(df, {id_list: F.when(gains, F.array_append(linked, reference)).otherwise(F.col(id_list)), mark: gains})
+    return assign(
+        df, {id_list: F.when(gains, F.array_append(linked, reference)).otherwise(F.col(id_list)), mark: gains}
+    )
 
 
 def collapse_if_single(df: DataFrame, id_list: str, target: str, count: str | None = None) -> DataFrame:
@@ -86,26 +90,28 @@ def reduce_over_links(
     return backfill_from_parent(df, lowest, "id", {target: "value"}, mark=mark)
 
 
-def unexplained_links(links: DataFrame, explained: DataFrame, source: str) -> DataFrame:
-    """The pairs in `links` that `explained` lacks, with the `count` and ascending `ids` of their sources.
+class Unexplained(NamedTuple):
+    links: DataFrame
+    pairs: DataFrame
+
+
+def unexplained_links(links: DataFrame, explained: DataFrame, source: str) -> Unexplained:
+    """The `links` whose pair `explained` lacks, and per pair the `count` and ascending `ids` of their sources.
 
-    `explained` holds the pair's two columns; `links` holds them and `source`, each combination once. One pair
-    may have a large share of all sources, so ranges of ids are sorted and joined to text on their own, and
-    only those finished pieces meet.
+    `explained` holds each pair once; `links` holds a pair and a `source`, each combination once. One pair may have
+    a large share of all sources, so ranges of ids are sorted and joined to text on their own, and only those
+    finished pieces meet.
     """
     pair = explained.columns
-    pieces = (
-        without(links, explained.distinct(), pair)
-        .groupBy(*pair, F.shiftright(source, _LIST_CHUNK_BITS).alias("chunk"))
-        .agg(
-            F.expr("count(*) AS count"),
-            F.expr(f"array_join(CAST(sort_array(collect_list(`{source}`)) AS array<string>), ',') AS ids"),
-        )
+    unexplained = without(links, explained, pair)
+    pieces = unexplained.groupBy(*pair, F.shiftright(source, _LIST_CHUNK_BITS).alias("chunk")).agg(
+        F.expr("count(*) AS count"), id_text(F.collect_list(source)).alias("ids")
     )
-    return pieces.groupBy(*pair).agg(
+    pairs = pieces.groupBy(*pair).agg(
         F.expr("sum(count) AS count"),
         F.expr("array_join(sort_array(collect_list(struct(chunk, ids))).ids, ',') AS ids"),
     )
+    return Unexplained(unexplained, pairs)
 
 
 class FanOut(NamedTuple):

@@ -6,27 +6,24 @@ record (`res_id`) is a default. Where a key is repeated, the row with the highes
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowferry.frames import collect_bounded, literal_frame, union_all
+from rowferry.frames import collect_bounded
 from rowferry.functions.basics import Expression, is_true, is_unset
 from rowferry.functions.ordering import highest_first, nulls_last
-from rowferry.functions.references import has_malformed_id, reference_id
-from rowferry.operators.joins import best_per_key, lookup, matching, upsert, without
-from rowferry.sources.scratch import materialize
+from rowferry.functions.references import reference_id
+from rowferry.operators.joins import best_per_key, lookup, matching, upsert
 
 FIELD = ["model", "field"]
-VALUE_SLOTS = ["bool_value", "long_value", "double_value", "date_value", "time_value", "text_value"]
 
-# A field becomes a column and a tenant an entry in a cell, so neither list can be longer than a row allows.
-MAX_FIELDS = 10_000
+# The map of a shared record has an entry for every tenant, so there cannot be more of them than a cell holds.
 MAX_TENANTS = 100_000
 
-_SLOT_OF_TYPE = """CASE
+SLOT_OF_TYPE = """CASE
     WHEN type = 'boolean' THEN 'bool_value'
     WHEN type IN ('integer', 'many2one') THEN 'long_value'
     WHEN type IN ('float', 'monetary') THEN 'double_value'
@@ -48,7 +45,7 @@ def rows_of_field(properties: DataFrame, model: str, field: str) -> DataFrame:
 
 
 def decode_properties(properties: DataFrame, records: DataFrame) -> DataFrame:
-    """Add `value`: a struct of `VALUE_SLOTS` in which only the slot of the row's type is filled.
+    """Add `value`: a struct with one slot per type, of which only that of the row's type is filled.
 
     A reference that `records` (model, id) lacks under the row's `relation` becomes null; the row stays.
     """
@@ -66,7 +63,7 @@ def decode_properties(properties: DataFrame, records: DataFrame) -> DataFrame:
         IF(type IN ('float', 'monetary'), value_float, NULL) AS double_value,
         IF(type = 'date', CAST(value_datetime AS date), NULL) AS date_value,
         IF(type = 'datetime', value_datetime, NULL) AS time_value,
-        IF({_SLOT_OF_TYPE} = 'text_value', value_text, NULL) AS text_value)"""
+        IF({SLOT_OF_TYPE} = 'text_value', value_text, NULL) AS text_value)"""
     return checked.withColumn("value", F.expr(value)).drop("_referenced", "_exists")
 
 
@@ -75,7 +72,7 @@ def gather_by_tenant(values: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     Repeats are reduced first, so a group never holds more than one row per tenant.
     """
-    winners = best_per_key(values.select(*keys, "company_id", "id", "value"), [*keys, "company_id"], [highest_first("id")])
+    winners = best_per_key(values, [*keys, "company_id"], [highest_first("id")])
     # The winners are scattered by now, so aggregating before this shuffle would find nothing to merge.
     return winners.repartition(*keys).groupBy(*keys).agg(
         F.expr("map_from_entries(collect_list(IF(company_id IS NULL, NULL, struct(company_id, value)))) AS own"),
@@ -134,78 +131,3 @@ def properties_to_links(rows: DataFrame, records: DataFrame, target_model: str,
     """
     pairs = rows.select(reference_id("value_reference", target_model).alias("owner_id"), F.expr("record_id AS item_id"))
     return matching(matching(pairs.distinct(), targets, {"id": "owner_id"}), records, {"id": "item_id"})
-
-
-class Field(NamedTuple):
-    """A field, the value slots that its rows use, and whether one of them has an unreadable id."""
-
-    model: str
-    field: str
-    slots: Sequence[str]
-    malformed: bool
-
-
-def list_fields(properties: DataFrame, ledger: DataFrame | None = None) -> list[Field]:
-    """The fields that `ledger` lacks."""
-    malformed = is_true(has_malformed_id("res_id") | has_malformed_id("value_reference"))
-    per_type = properties.groupBy(*FIELD, "type").agg(F.bool_or(malformed).alias("malformed"))
-    fields = per_type.groupBy(*FIELD).agg(
-        F.expr(f"sort_array(collect_set({_SLOT_OF_TYPE})) AS slots"), F.expr("bool_or(malformed) AS malformed")
-    )
-    pending = fields if ledger is None else without(fields, ledger, FIELD)
-    return sorted(Field(*row) for row in collect_bounded(pending, MAX_FIELDS, "property fields"))
-
-
-class Conversion(NamedTuple):
-    """`maps` has (model, field, record_id, by_tenant) and `rows` are the properties behind `converted`."""
-
-    converted: list[Field]
-    failed: list[Field]
-    rows: DataFrame
-    maps: DataFrame
-    ledger: DataFrame
-
-
-def convert_fields_once(
-    properties: DataFrame, records: DataFrame, tenants: Column, ledger: DataFrame | None = None
-) -> Conversion:
-    """Build the per-tenant maps of every field that `ledger` lacks, for the records that exist.
-
-    A field with a malformed id fails as a whole and stays out of the ledger, so that it is tried again once
-    repaired. For the others, the ledger gains the number of records given a map and of default keys found.
-    """
-    fields = list_fields(properties, ledger)
-    converted = [field for field in fields if not field.malformed]
-    names = literal_frame(properties.sparkSession, (f._asdict() for f in converted), "model string, field string")
-    rows = properties.join(F.broadcast(names), FIELD, "left_semi")
-
-    valued = rows.withColumn("record_id", reference_id("res_id", F.col("model"))).where("res_id IS NOT NULL")
-    maps = properties_to_map(decode_properties(valued, records), ["record_id", *FIELD], tenants)
-    maps = materialize(matching(maps, records, {"model": "model", "id": "record_id"}))
-
-    default_keys = rows.where("res_id IS NULL").select(*FIELD, "company_id").distinct()
-    counted = union_all([names, maps.select(*FIELD, "record_id"), default_keys.selectExpr(*FIELD, "true AS is_default")])
-    entries = counted.groupBy(*FIELD).agg(
-        F.expr("count(record_id) AS record_count"), F.expr("count(is_default) AS default_count")
-    )
-    failed = [field for field in fields if field.malformed]
-    return Conversion(converted, failed, rows, maps, union_all([ledger, entries]))
-
-
-def attach_maps(owners: DataFrame, maps: DataFrame, columns: Mapping[str, Field]) -> DataFrame:
-    """Give every owner one typed map column per field, in a single join. Owners without values get null.
-
-    A field whose rows disagree about their type keeps a struct of the slots in use.
-    """
-
-    def typed_map(field: Field) -> Column:
-        def narrow(_: Column, value: Column) -> Column:
-            slots = [value[slot].alias(slot) for slot in field.slots]
-            return slots[0] if len(slots) == 1 else F.struct(*slots)
-
-        is_field = (F.col("model") == field.model) & (F.col("field") == field.field)
-        return F.first(F.when(is_field, F.transform_values("by_tenant", narrow)), ignorenulls=True)
-
-    own = maps.where(F.col("model").isin(sorted({field.model for field in columns.values()})))
-    wide = own.groupBy(F.expr("record_id AS id")).agg(*(typed_map(field).alias(name) for name, field in columns.items()))
-    return owners.join(wide, "id", "left")

@@ -13,10 +13,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowferry.frames import union_all
 from rowferry.functions.basics import Expression, as_column, first_case, is_true, is_unset
 from rowferry.functions.ordering import sort_key
 from rowferry.operators.columns import assign, stored_or
 from rowferry.operators.joins import flag_matches, lookup, matching, without
+from rowferry.operators.numbering import allocate_ids
 
 NAME = ["module", "name"]
 RECORD = ["model", "res_id"]
@@ -36,6 +38,12 @@ def named_records(entries: DataFrame) -> DataFrame:
     return entries.where("res_id IS NOT NULL").selectExpr("model", "res_id AS id").distinct()
 
 
+def register(registry: DataFrame, entries: DataFrame) -> DataFrame:
+    """Add `entries` (module, name, model, res_id), whose names must be new and distinct, as pinned ones."""
+    added = allocate_ids(entries.select(*NAME, *RECORD), NAME, "id", registry.select("id"))
+    return union_all([registry, added.withColumn("noupdate", F.lit(True))])
+
+
 def pin_entries(registry: DataFrame, chosen: DataFrame, on: Sequence[str], pinned: bool = True) -> DataFrame:
     """Pin, or unpin, the entries that agree with a row of `chosen` in the columns `on`."""
     flagged = flag_matches(registry, chosen, on, "_chosen")
@@ -163,7 +171,9 @@ def reconcile_with_manifest(inventory: DataFrame, manifest: DataFrame) -> DataFr
         ],
         F.col("state"),
     )
-    return lookup(named, offers, {"name": "new_name"}).select("name", "new_name", "restored", new_state.alias("new_state"))
+    return lookup(named, offers, {"name": "new_name"}).select(
+        "name", "new_name", "restored", new_state.alias("new_state")
+    )
 
 
 def unregister(

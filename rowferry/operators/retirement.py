@@ -143,7 +143,9 @@ def exclusively_linked(links: DataFrame, allowed: DataFrame) -> DataFrame:
     return verdicts.where("allowed").selectExpr("owner_id AS id")
 
 
-def repoint(df: DataFrame, column: str, retired: DataFrame, replacement: Column, where: Expression | None = None) -> DataFrame:
+def repoint(
+    df: DataFrame, column: str, retired: DataFrame, replacement: Column, where: Expression | None = None
+) -> DataFrame:
     """Set `column` to `replacement` on the rows that meet `where` and point at an `id` of `retired`."""
     flagged = flag_matches(df, retired, {"id": column}, "_retired")
     moves = F.col("_retired") & is_true(where)

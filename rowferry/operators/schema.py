@@ -19,6 +19,11 @@ def legacy(name: str) -> str:
     return LEGACY_PREFIX + name
 
 
+def old_value(df: DataFrame, name: str) -> Column:
+    """A column's value before the migration: its legacy copy if it has one."""
+    return F.col(legacy(name) if legacy(name) in df.columns else name)
+
+
 def rename_columns(df: DataFrame, renames: Mapping[str, str]) -> DataFrame:
     """Rename columns all at once, skipping those that are absent. Raises if a new name is taken."""
     names = [renames.get(name, name) for name in df.columns]
@@ -36,10 +41,14 @@ def rename_schema(
     return snapshot.replacing(changed, {old: new for old, new in tables.items() if old in snapshot})
 
 
-def renamed_models(models: Mapping[str, str], names: Iterable[str], references: Iterable[str] = ()) -> dict[str, Column]:
+def renamed_models(
+    models: Mapping[str, str], names: Iterable[str], references: Iterable[str] = ()
+) -> dict[str, Column]:
     """New values for columns that store model names: whole `names`, or the prefix of `model,id` references."""
     prefixes = {f"{old},": f"{new}," for old, new in models.items()}
-    return {name: recoded(name, models) for name in names} | {name: replace_prefix(name, prefixes) for name in references}
+    return {name: recoded(name, models) for name in names} | {
+        name: replace_prefix(name, prefixes) for name in references
+    }
 
 
 def stash_columns(df: DataFrame, columns: Iterable[str], *, move: bool = False) -> DataFrame:

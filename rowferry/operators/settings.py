@@ -53,6 +53,9 @@ def flag_from_edge(
     """
     names = sorted({name for edge in flags.values() for name in edge})
     ids = dict(zip(names, record_ids(registry, *names)))
-    tests = {flag: (F.col("owner_id") == ids[owner]) & (F.col("item_id") == ids[item]) for flag, (owner, item) in flags.items()}
+    tests = {
+        flag: (F.col("owner_id") == ids[owner]) & (F.col("item_id") == ids[item])
+        for flag, (owner, item) in flags.items()
+    }
     linked = links.withColumns(tests).select(F.struct(*(F.bool_or(flag).alias(flag) for flag in flags))).scalar()
     return df.withColumns({flag: F.when(linked[flag], True).otherwise(stored_or(df, flag, False)) for flag in flags})

@@ -20,9 +20,12 @@ from rowferry.sources.snapshot import Outcome, Snapshot
 
 @job("external_ids", "app_modules", once=True)
 def upgrade_registry(db: Snapshot) -> Outcome:
-    """Take the registry through the whole upgrade, and tell for every entry which step removed it, if any."""
+    """Take the registry through the whole upgrade, and tell for every entry which step removed it, if any.
+
+    The clean-up goes by the module list as stored, since an entry can end up in a module that was handed over.
+    """
     after, (_, renaming, mapping, cleaning) = chain(
-        db, unregister_retired_records, rename_external_ids, apply_module_map, clean_up_registry
+        db.deciding_on(db), unregister_retired_records, rename_external_ids, apply_module_map, clean_up_registry
     )
     registry = after["external_ids"]
     fates = union_all(

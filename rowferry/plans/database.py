@@ -6,7 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rowferry.jobs.certificates.migration import migrate_certificates, relink_certificates
+from rowferry.jobs.certificates.links import relink_certificates
+from rowferry.jobs.certificates.migration import migrate_certificates
 from rowferry.jobs.documents.access import migrate_document_access, promote_document_admins
 from rowferry.jobs.documents.folders import migrate_documents, remap_folder_references
 from rowferry.jobs.documents.links import dedupe_tag_names

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowferry.frames import union_all
-from rowferry.jobs.accounting import accounts, reports
+from rowferry.jobs.accounting import accounts, charts, reports
 from rowferry.jobs.certificates import details, migration
+from rowferry.jobs.certificates import links as certificate_links
 from rowferry.jobs.documents import access, folders, links, requests
 from rowferry.jobs.framework import Job, Source, as_snapshot, open_target
 from rowferry.jobs.messaging import revisions, threads
@@ -41,7 +42,7 @@ EVERYTHING: Plan = {
         entries.rename_external_ids,
         modules.apply_module_map,
         modules.reconcile_module_list,
-        entries.quarantine_chart_ids,
+        charts.quarantine_chart_ids,
         fused("company_columns", companies.migrate_company_switches, companies.apply_global_settings),
         fused(
             "partner_columns",
@@ -80,18 +81,18 @@ EVERYTHING: Plan = {
     ),
     "post": (
         records.load_missing_records,
-        accounts.load_chart_accounts,
+        charts.load_chart_accounts,
         access.migrate_document_access,
         migration.migrate_certificates,
-        migration.relink_certificates,
-        migration.pair_certificate_keys,
+        certificate_links.relink_certificates,
+        certificate_links.pair_certificate_keys,
         details.derive_certificate_details,
         templates.extract_feedback_templates,
         policies.migrate_service_policies,
         policies.unexplained_policy_links,
         fused(
             "partner_links",
-            migration.link_partner_certificates,
+            certificate_links.link_partner_certificates,
             templates.promote_addenda_views,
             employees.move_contract_fields_to_employees,
             employees.split_tax_treatment,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rowferry.jobs.certificates.migration import relink_certificates
+from rowferry.jobs.certificates.links import relink_certificates
 from rowferry.jobs.documents.folders import migrate_documents
 from rowferry.jobs.documents.links import dedupe_tag_names
 from rowferry.jobs.framework import Source, as_snapshot, open_target
@@ -48,8 +48,19 @@ UPGRADE_CHECKS = (
     Check("DOC1", _folders, "count = 1", needs=["doc_files.origin_id"]),
     Check("DOC2", _files, "folder_id IS NOT NULL", needs=["doc_files.legacy_folder_id"]),
     Check("TAG1", _tags, "NOT shared", needs=["setup_records.name"]),
-    Check("CRT1", _files, "certificate_id IS NOT NULL", "old_certificate_id IS NOT NULL", needs=["doc_files.legacy_certificate_id"]),
-    Check("STA1", _contracts, f"carried AND (state IS NULL OR state NOT IN {tuple(NEW_STATES)})", needs=["hr_contracts.state"]),
+    Check(
+        "CRT1",
+        _files,
+        "certificate_id IS NOT NULL",
+        "old_certificate_id IS NOT NULL",
+        needs=["doc_files.legacy_certificate_id"],
+    ),
+    Check(
+        "STA1",
+        _contracts,
+        f"carried AND (state IS NULL OR state NOT IN {tuple(NEW_STATES)})",
+        needs=["hr_contracts.state"],
+    ),
     Check("STA2", _contracts, "date_to >= date_from", needs=["hr_contracts.date_from", "hr_contracts.date_to"]),
     Check("FLT1", "vehicles", "company_id IS NOT NULL"),
 )

@@ -9,11 +9,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from rowferry.sources.storage import Location, Stored, store
 
+_scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session falls back to a temporary one."""
@@ -33,11 +38,26 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/rowferry/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables materialized inside this block when it ends. Others stay until the application ends."""
+    folder = fresh_folder(spark, "scratch")
+    token = _scratch_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scratch_folder.reset(token)
+        Location(spark, folder).discard()
+
+
 def materialize_measuring(df: DataFrame, **metrics: Column) -> Stored:
-    """Compute `df` once, with its row count and `metrics`. The files go when the application ends."""
+    """Compute `df` once, together with its row count and aggregate `metrics`."""
+    scope = _scratch_folder.get()
+    if scope:
+        return store(df, f"{scope}/{uuid.uuid4().hex}", metrics)
     folder = fresh_folder(df.sparkSession, "scratch")
     stored = store(df, folder, metrics)
-    Location(df.sparkSession, folder).discard_at_exit()
+    Location(df.sparkSession, folder).discard(at_exit=True)
     return stored
 
 

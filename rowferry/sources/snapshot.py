@@ -75,7 +75,7 @@ class Snapshot(Mapping[str, DataFrame]):
 
     def prefetch(self, names: Iterable[str]) -> None:
         """Open those of the named tables that are still unread side by side, rather than one per first use."""
-        tables = [self._tables.get(self.current_name(name)) for name in names]
+        tables = [self._tables.get(self.current_name(name)) for name in set(names)]
         unread = [table for table in tables if callable(table) and not table.cache_info().currsize]
         concurrently(self.spark, lambda read: read(), unread)
 

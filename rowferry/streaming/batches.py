@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from rowferry.sources.catalog import TableSpec
+from rowferry.sources.scratch import scratch_space
 from rowferry.sources.snapshot import Outcome
 from rowferry.sources.target import Target
 
@@ -38,7 +39,9 @@ class Inbox:
         return reader.format(self.format).load(self.folder)
 
 
-def commit_batches(stream: DataFrame, inbox: Inbox, target: Target, name: str, handle: Callable[[DataFrame], Outcome]) -> None:
+def commit_batches(
+    stream: DataFrame, inbox: Inbox, target: Target, name: str, handle: Callable[[DataFrame], Outcome]
+) -> None:
     """Commit `handle(batch)` to `target` for every batch of `stream`.
 
     Spark repeats a batch whose end it did not get to record. The ledger knows each committed batch by its number,
@@ -51,10 +54,8 @@ def commit_batches(stream: DataFrame, inbox: Inbox, target: Target, name: str, h
             # Stateful operators still have to see the rows.
             batch.write.format("noop").mode("append").save()
             return
-        try:
-            target.commit(job, handle(batch.persist()))
-        finally:
-            batch.unpersist()
+        with scratch_space(target.spark):
+            target.commit(job, handle(batch))
 
     trigger = {"processingTime": inbox.poll_every} if inbox.poll_every else {"availableNow": True}
     writer = stream.writeStream.option("checkpointLocation", f"{target.location.path}/_streams/{name}")

@@ -10,11 +10,14 @@ from rowferry.functions.basics import first_case
 from rowferry.jobs.framework import Source, as_snapshot, open_target
 from rowferry.operators.joins import lookup, matching
 from rowferry.sources.catalog import MESSAGES
+from rowferry.sources.scratch import materialize
 from rowferry.sources.snapshot import Outcome
 from rowferry.streaming.batches import Inbox, commit_batches
 from rowferry.streaming.upserts import upsert_stream
 
-MIGRATED, QUARANTINED = "caught_up_messages", "quarantined_messages"
+MIGRATED = "caught_up_messages"
+QUARANTINED = "quarantined_messages"
+LAST_REPLIES = "last_replies"
 
 
 def stream_message_catch_up(spark: SparkSession, source: Source, inbox: Inbox, target: str) -> DataFrame:
@@ -38,7 +41,8 @@ def stream_message_catch_up(spark: SparkSession, source: Source, inbox: Inbox, t
     }
 
     def migrate(batch: DataFrame) -> Outcome:
-        joined = lookup(batch, contracts, {"id": "res_id"}, found="known", where="model = 'hr_contracts'")
+        # Both tables come from the batch, and it may pass through the state only once.
+        joined = lookup(materialize(batch), contracts, {"id": "res_id"}, found="known", where="model = 'hr_contracts'")
         messages = joined.withColumn("outcome", outcome).withColumns(moves).drop("employee_id", "known")
         held_back = F.col("outcome") == "quarantined"
         return Outcome(appended={MIGRATED: messages.where(~held_back), QUARANTINED: messages.where(held_back)})
@@ -52,13 +56,19 @@ def stream_message_catch_up(spark: SparkSession, source: Source, inbox: Inbox, t
 def stream_last_customer_message(spark: SparkSession, source: Source, inbox: Inbox, target: str) -> DataFrame:
     """Keep `last_replies` current: per chat of `source`, the highest-id message that its counterpart wrote."""
     chats = as_snapshot(spark, source)["doc_files"].where("channel = 'chat'")
-    on_files = inbox.stream(spark, MESSAGES).where("model = 'doc_files'")
-    replies = matching(on_files, chats, {"id": "res_id", "partner_id": "author_id"})
 
-    def keep_latest(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("file_id").agg(
-            F.expr("max(last_reply_id) AS last_reply_id"), F.expr("max_by(sent_at, last_reply_id) AS sent_at")
-        )
+    def replies(batch: DataFrame) -> DataFrame:
+        """Each author's last message is found before the join, so a busy conversation adds one row to it."""
+        rows = batch.selectExpr("res_id AS file_id", "author_id", "id AS last_reply_id", "sent_at")
+        by_author = _latest(rows, "file_id", "author_id")
+        return matching(by_author, chats, {"id": "file_id", "partner_id": "author_id"}).drop("author_id")
 
-    rows = replies.selectExpr("res_id AS file_id", "id AS last_reply_id", "sent_at")
-    return upsert_stream(rows, inbox, open_target(spark, source, target, "last_replies"), "last_replies", keep_latest)
+    stream = inbox.stream(spark, MESSAGES).where("model = 'doc_files'").select("id", "res_id", "author_id", "sent_at")
+    store = open_target(spark, source, target, LAST_REPLIES)
+    return upsert_stream(stream, inbox, store, LAST_REPLIES, replies, lambda rows: _latest(rows, "file_id"))
+
+
+def _latest(replies: DataFrame, *keys: str) -> DataFrame:
+    return replies.groupBy(*keys).agg(
+        F.expr("max(last_reply_id) AS last_reply_id"), F.expr("max_by(sent_at, last_reply_id) AS sent_at")
+    )

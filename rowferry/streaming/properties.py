@@ -14,6 +14,10 @@ KEY = ["model", "field", "res_id", "company_id"]
 VALUES = ["value_integer", "value_float", "value_datetime", "value_text", "value_reference"]
 
 
+def _as_versions(batch: DataFrame) -> DataFrame:
+    return batch.selectExpr(*KEY, "id AS property_id", *VALUES, "1L AS versions")
+
+
 def _keep_latest(rows: DataFrame) -> DataFrame:
     winner = F.max_by(F.struct("property_id", *VALUES), "property_id").alias("winner")
     return rows.groupBy(*KEY).agg(winner, F.expr("sum(versions) AS versions")).select(*KEY, "winner.*", "versions")
@@ -21,5 +25,5 @@ def _keep_latest(rows: DataFrame) -> DataFrame:
 
 def stream_property_upserts(spark: SparkSession, inbox: Inbox, target: str) -> DataFrame:
     """Keep `current_properties` current: per key, the row with the highest id and the number of `versions`."""
-    rows = inbox.stream(spark, PROPERTY_VALUES).selectExpr(*KEY, "id AS property_id", *VALUES, "1L AS versions")
-    return upsert_stream(rows, inbox, Target(spark, target), "current_properties", _keep_latest)
+    stream = inbox.stream(spark, PROPERTY_VALUES)
+    return upsert_stream(stream, inbox, Target(spark, target), "current_properties", _as_versions, _keep_latest)

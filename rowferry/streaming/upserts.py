@@ -11,12 +11,14 @@ from rowferry.sources.snapshot import Outcome
 from rowferry.sources.target import Output, Target
 from rowferry.streaming.batches import Inbox, commit_batches
 
+Step = Callable[[DataFrame], DataFrame]
 
-def upsert_stream(stream: DataFrame, inbox: Inbox, target: Target, table: str, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+
+def upsert_stream(stream: DataFrame, inbox: Inbox, target: Target, table: str, prepare: Step, merge: Step) -> DataFrame:
     """Upsert every batch of `stream` into `table`, and return the table as read back from the target.
 
-    `merge` reduces rows to one per key, keeping their columns. It must give the same result however the rows are
-    grouped into calls, which makes the table independent of batch boundaries and arrival order.
+    `prepare` turns a batch into rows of the table, and `merge` reduces such rows to one per key. It must give the
+    same result however the rows are grouped into calls, so that batch boundaries and arrival order do not matter.
 
     Rewriting a large table for every small batch would cost quadratic time. So a batch is stored as a set of
     changes until the changes are as many as the table's rows, or the run ends; only then are they merged in.
@@ -39,11 +41,13 @@ def upsert_stream(stream: DataFrame, inbox: Inbox, target: Target, table: str, m
     def upsert(batch: DataFrame) -> Outcome:
         version, pending = stored()
         if sum(part.rows for part in pending) >= sum(part.rows for part in version):
-            return merged(version + pending, batch)
-        return Outcome(tables={changes: merge(batch)})
+            return merged(version + pending, prepare(batch))
+        return Outcome(tables={changes: merge(prepare(batch))})
 
     commit_batches(stream, inbox, target, table, upsert)
     version, pending = stored()
     if pending:
         target.commit(f"{table}/merge", merged(version + pending))
-    return target.tables()[table] if version else literal_frame(target.spark, [], stream.schema.toNullable().toDDL())
+    if not version:
+        return prepare(literal_frame(target.spark, [], stream.schema.toDDL()))
+    return target.tables()[table]
