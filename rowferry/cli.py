@@ -14,7 +14,8 @@ from rowferry.jobs.framework import open_target
 from rowferry.operators.findings import summarize_findings
 from rowferry.plans.database import upgrade_database
 from rowferry.plans.directory import all_jobs
-from rowferry.plans.everything import preview_changes, upgrade_everything
+from rowferry.plans.dry_run import preview_changes
+from rowferry.plans.everything import upgrade_everything
 from rowferry.plans.verification import VERIFICATION, verify_target
 from rowferry.session import build_session
 from rowferry.sources.files import describe_snapshot, import_snapshot, open_snapshot

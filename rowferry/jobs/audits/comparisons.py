@@ -13,7 +13,6 @@ from rowferry.jobs.properties.conversion import stored_map_keys
 from rowferry.jobs.tables import setup
 from rowferry.operators import audits
 from rowferry.operators.fields import list_fields
-from rowferry.operators.joins import matching
 from rowferry.operators.links import links_of
 from rowferry.operators.remapping import natural_crosswalk
 from rowferry.sources.snapshot import Outcome, Snapshot
@@ -48,10 +47,9 @@ def audit_map_coverage(db: Snapshot, map_keys: DataFrame | None = None) -> Outco
     properties = db["property_values"].where("model = 'partners'")
     if map_keys is None:
         map_keys = stored_map_keys(db, list_fields(properties))
-    rows = matching(
-        properties.withColumn("record_id", reference_id("res_id", "partners")), db["partners"], {"id": "record_id"}
-    )
-    return Outcome(audits.audit_map_coverage(rows, map_keys).withColumnRenamed("records_affected", "partners_affected"))
+    rows = properties.withColumn("record_id", reference_id("res_id", "partners"))
+    report = audits.audit_map_coverage(rows, db["partners"], map_keys)
+    return Outcome(report.withColumnRenamed("records_affected", "partners_affected"))
 
 
 @job("partners", "hr_contracts", preview=True)

@@ -57,7 +57,7 @@ def job(*needs: str, preview: bool = False, once: bool = False) -> Callable[[Cal
                 return outcome.report
             store = open_target(spark, source, target, name)
             if not (once and store.last(name)):
-                commit(run, store.over(snapshot), store, **options)
+                store.record(perform(run, store.over(snapshot), store, **options))
             return store.report(name)
 
         run.__signature__ = inspect.signature(run)
@@ -88,13 +88,13 @@ def evaluate(step: Job, db: Snapshot, **options) -> Outcome:
     return step.transform(db, **options)
 
 
-def commit(step: Job, db: Snapshot, target: Target, stage: str | None = None, **options) -> Entry:
-    """Run a job on `db` and write its outcome, each table under the name that it has by now."""
+def perform(step: Job, db: Snapshot, target: Target, stage: str | None = None, **options) -> Entry:
+    """Run a job on `db` and write its tables under their current names. The returned entry is yet to be recorded."""
     with scratch_space(db.spark):
         outcome = evaluate(step, db, **options)
         after = db.after(outcome)
         tables = {after.current_name(name): table for name, table in outcome.tables.items()}
-        return target.commit(step.__name__, replace(outcome, tables=tables), stage)
+        return target.write(step.__name__, replace(outcome, tables=tables), stage)
 
 
 def expected_sql(query: Callable[..., DataFrame]) -> str | None:

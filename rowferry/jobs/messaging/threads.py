@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowferry.functions.collections import id_set, id_text
@@ -29,10 +30,12 @@ def retarget_tax_activities(db: Snapshot) -> Outcome:
 def fill_company_from_attachments(db: Snapshot) -> Outcome:
     """Give each message without a company the lowest company among its attachments."""
     unassigned = links_of(db["messages"].where("company_id IS NULL"), "attachment_ids")
-    messages = reduce_over_links(
-        db["messages"], unassigned, db["attachments"], "company_id", "company_id", mark="filled"
-    )
-    return Outcome(messages.select("id", "company_id", "filled").distinct(), {"messages": messages.drop("filled")})
+
+    def filled(messages: DataFrame) -> DataFrame:
+        return reduce_over_links(messages, unassigned, db["attachments"], "company_id", "company_id", mark="filled")
+
+    each_once = db["messages"].select("id", "company_id").dropDuplicates(["id"])
+    return Outcome(filled(each_once), {"messages": filled(db["messages"]).drop("filled")})
 
 
 @job("doc_files", "messages", preview=True)

@@ -55,7 +55,7 @@ def unexplained_policy_links(db: Snapshot) -> Outcome:
     listed = db["doc_files"].selectExpr(
         "explode(array_distinct(policy_ids)) AS policy_id", "partner_id", "id AS file_id"
     )
-    lifted = matching(listed.where("policy_id IS NOT NULL"), db["partners"], {"id": "partner_id"})
-    files, pairs = unexplained_links(lifted, _merged_links(db).select(*PAIR), "file_id")
+    unexplained = unexplained_links(listed.dropna(), _merged_links(db).select(*PAIR), "file_id")
+    files, pairs = (matching(rows, db["partners"], {"id": "partner_id"}) for rows in unexplained)
     report = pairs.selectExpr(*PAIR, "count AS file_count", "ids AS file_ids")
     return Outcome(report, {"unexplained_policy_files": files})

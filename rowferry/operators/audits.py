@@ -12,7 +12,7 @@ from rowferry.frames import literal_frame, union_all
 from rowferry.functions.basics import Expression, as_column, first_case, is_true
 from rowferry.functions.collections import holds_id
 from rowferry.operators.columns import stored_or
-from rowferry.operators.joins import flag_matches, lookup
+from rowferry.operators.joins import flag_matches, lookup, matching
 from rowferry.operators.registry import NAME, RECORD
 
 
@@ -128,14 +128,15 @@ def audit_removed(names: DataFrame, registry: DataFrame, records: DataFrame) ->
     )
 
 
-def audit_map_coverage(rows: DataFrame, map_keys: DataFrame) -> DataFrame:
+def audit_map_coverage(rows: DataFrame, records: DataFrame, map_keys: DataFrame) -> DataFrame:
     """Per field, how many `rows` (field, record_id, company_id) have no entry in their record's map.
 
-    `map_keys` has (field, record_id, tenants), so an entry whose value is null counts as present. Returns
-    `checked`, `missing` and `records_affected`.
+    Only rows of existing `records` count. `map_keys` has (field, record_id, tenants), so an entry whose value is
+    null is present. Returns `checked`, `missing` and `records_affected`.
     """
     record = ["field", "record_id"]
     counted = rows.where("company_id IS NOT NULL").groupBy(*record, "company_id").count()
+    counted = matching(counted, records, {"id": "record_id"})
     lost = F.when(holds_id("tenants", "company_id"), 0).otherwise(F.col("count"))
     judged = lookup(counted, map_keys.select(*record, "tenants"), record).withColumn("lost", lost)
     return judged.groupBy("field").agg(

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowferry.functions.basics import first_case
-from rowferry.functions.payloads import byte_text
+from rowferry.functions.payloads import byte_text, decode_payload
 from rowferry.functions.signing import CERTIFICATE_MARKER, KEY_MARKER, certificate_fingerprint
 
 PEM_CERTIFICATE = r"-----BEGIN CERTIFICATE-----([A-Za-z0-9+/=\s]++)-----END CERTIFICATE-----"
@@ -39,11 +39,10 @@ def read_certificates(df: DataFrame, content: str) -> DataFrame:
         "pkcs12": rf"(?s)\A{_SEQUENCE}\x02\x01\x03",
         "marker": CERTIFICATE_MARKER,
     }
-    armoured = F.try_to_binary(F.regexp_extract(text, PEM_CERTIFICATE, 1), F.lit("base64"))
-    walked = df.withColumn(
-        "format", first_case(((text.rlike(pattern), name) for name, pattern in formats.items()), "unknown")
-    )
-    walked = walked.withColumn("_rest", first_case([("format = 'pem'", armoured), ("format = 'der'", F.col(content))]))
+    found = first_case(((text.rlike(pattern), name) for name, pattern in formats.items()), "unknown")
+    unarmoured = decode_payload(F.regexp_extract(text, PEM_CERTIFICATE, 1).cast("binary"))
+    encoded = first_case([("format = 'pem'", unarmoured), ("format = 'der'", F.col(content))])
+    walked = df.withColumn("format", found).withColumn("_rest", encoded)
 
     # `_rest` moves through the fixed order of elements; each step may keep the one that it passes.
     inside, after = _inside("_rest"), _after("_rest")

@@ -9,7 +9,7 @@ from rowferry.frames import union_all
 from rowferry.operators.joins import lookup
 from rowferry.sources.scratch import materialize, materialize_measuring
 
-# Each pass of trace_roots multiplies the distance covered by this factor, with one join less than that.
+# Each pass multiplies the distance covered by this factor, with one join less than that.
 _STRIDE_FACTOR = 4
 
 
@@ -24,26 +24,23 @@ def reachable(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     # A row without a source says that its target is reached.
     marks = seeds.selectExpr("CAST(NULL AS bigint) AS source", "id AS target").where("target IS NOT NULL")
     state = materialize(marks.unionByName(edges.select("source", "target").where("source != target")))
-    reached = None
+    marked, pending = [state.where("source IS NULL")], state.where("source IS NOT NULL")
     while True:
-        state, rows, metrics = materialize_measuring(_contract(state), reached=F.expr("count_if(source IS NULL)"))
-        if metrics["reached"] in (reached, rows):
-            return state.where("source IS NULL").selectExpr("target AS id")
-        reached = metrics["reached"]
-
-
-def _contract(state: DataFrame) -> DataFrame:
-    inflow = state.groupBy("target").agg(
-        F.expr("bool_or(source IS NULL) AS reached"),
-        F.expr("IF(min(source) = max(source), min(source), NULL) AS predecessor"),
-    )
-    return (
-        lookup(state, inflow, {"target": "source"})
-        .where("source IS NULL OR reached IS NOT NULL")
-        .selectExpr("IF(reached, NULL, ifnull(predecessor, source)) AS source", "target")
-        .where("NOT source <=> target")
-        .distinct()
-    )
+        inflow = union_all([*marked, pending]).groupBy("target").agg(
+            F.expr("bool_or(source IS NULL) AS reached"),
+            F.expr("IF(min(source) = max(source), min(source), NULL) AS predecessor"),
+        )
+        for _ in range(_STRIDE_FACTOR - 1):
+            pending = (
+                lookup(pending, inflow, {"target": "source"})
+                .where("source IS NULL OR reached IS NOT NULL")
+                .selectExpr("IF(reached, NULL, ifnull(predecessor, source)) AS source", "target")
+            )
+        moved, rows, metrics = materialize_measuring(pending.where("NOT source <=> target"), left=F.count("source"))
+        marked.append(moved.where("source IS NULL"))
+        pending = moved.where("source IS NOT NULL")
+        if metrics["left"] in (0, rows):
+            return union_all(marked).selectExpr("target AS id").distinct()
 
 
 def trace_roots(nodes: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from rowferry.operators.joins import insert_missing, lookup, without
 from rowferry.operators.schema import add_columns
 
 # Ids that differ only in this many low bits are listed by one task.
-_LIST_CHUNK_BITS = 20
+_LIST_CHUNK_BITS = 14
 
 
 def links_of(owners: DataFrame, id_list: Expression, key: str = "id") -> DataFrame:
@@ -103,15 +103,14 @@ def unexplained_links(links: DataFrame, explained: DataFrame, source: str) -> Un
     finished pieces meet.
     """
     pair = explained.columns
-    unexplained = without(links, explained, pair)
-    pieces = unexplained.groupBy(*pair, F.shiftright(source, _LIST_CHUNK_BITS).alias("chunk")).agg(
+    pieces = links.groupBy(*pair, F.shiftright(source, _LIST_CHUNK_BITS).alias("chunk")).agg(
         F.expr("count(*) AS count"), id_text(F.collect_list(source)).alias("ids")
     )
-    pairs = pieces.groupBy(*pair).agg(
+    pairs = without(pieces, explained, pair).groupBy(*pair).agg(
         F.expr("sum(count) AS count"),
         F.expr("array_join(sort_array(collect_list(struct(chunk, ids))).ids, ',') AS ids"),
     )
-    return Unexplained(unexplained, pairs)
+    return Unexplained(without(links, explained, pair), pairs)
 
 
 class FanOut(NamedTuple):

@@ -26,23 +26,16 @@ from rowferry.sources.snapshot import Snapshot
 
 # `pre` reshapes tables, `post` fills the new structures, and `end` needs every area to be in place.
 UPGRADE: Plan = {
-    "pre": (
-        apply_module_map,
-        migrate_documents,
-        remap_folder_references,
-        dedupe_tag_names,
-        migrate_states_and_periods,
+    "pre": [
+        (apply_module_map, migrate_documents),
+        (remap_folder_references, dedupe_tag_names, migrate_states_and_periods),
         link_revision_parents,
-    ),
-    "post": (
-        promote_document_admins,
-        migrate_document_access,
-        migrate_certificates,
-        relink_certificates,
-        move_contract_fields_to_employees,
-        link_pension_accounts,
-    ),
-    "end": (convert_company_properties, keep_used_payroll_records),
+    ],
+    "post": [
+        (promote_document_admins, migrate_document_access, migrate_certificates),
+        (relink_certificates, move_contract_fields_to_employees, link_pension_accounts),
+    ],
+    "end": [convert_company_properties, keep_used_payroll_records],
 }
 
 

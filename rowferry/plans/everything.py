@@ -2,27 +2,58 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from rowferry.frames import union_all
 from rowferry.jobs.accounting import accounts, charts, reports
 from rowferry.jobs.certificates import details, migration
 from rowferry.jobs.certificates import links as certificate_links
 from rowferry.jobs.documents import access, folders, links, requests
-from rowferry.jobs.framework import Job, Source, as_snapshot, open_target
+from rowferry.jobs.framework import Source, as_snapshot, open_target
 from rowferry.jobs.messaging import revisions, threads
 from rowferry.jobs.organization import companies, partners, templates
 from rowferry.jobs.payroll import contracts, deductions, employees, payslips, structures
 from rowferry.jobs.properties import conversion, policies, values
 from rowferry.jobs.registry import entries, modules, records
-from rowferry.operators.audits import count_changes
-from rowferry.plans.runner import Plan, chain, fused, run_plan
+from rowferry.plans.runner import Plan, fused, run_plan
 
+# Jobs that edit the same large table are fused, so that it is read and written once for all of them.
+COMPANY_COLUMNS = fused("company_columns", companies.migrate_company_switches, companies.apply_global_settings)
+PARTNER_COLUMNS = fused(
+    "partner_columns",
+    partners.migrate_partner_flags,
+    partners.collapse_single_company,
+    partners.convert_pickup_radius,
+    partners.carry_extraction_state,
+    values.spread_ledger_numbers,
+    access.promote_document_admins,
+)
+PARTNER_LINKS = fused(
+    "partner_links",
+    certificate_links.link_partner_certificates,
+    templates.promote_addenda_views,
+    employees.move_contract_fields_to_employees,
+    employees.split_tax_treatment,
+)
+CONTRACT_COLUMNS = fused(
+    "contract_columns",
+    contracts.rescale_contract_amounts,
+    contracts.copy_amounts_by_policy,
+    contracts.match_job_codes,
+    contracts.plan_shift_ends,
+    values.collapse_property_to_column,
+    contracts.migrate_states_and_periods,
+)
+DOCUMENT_COLUMNS = fused(
+    "document_columns",
+    links.collapse_to_preferred_tag,
+    links.column_to_links,
+    requests.migrate_sign_requests,
+    requests.repoint_to_first_contract,
+    threads.last_customer_message,
+)
 # The company comes first, since the tax number, the tax report and the deferred account all depend on it.
-PAYSLIP_JOBS = (
+PAYSLIP_COLUMNS = fused(
+    "payslip_columns",
     payslips.backfill_line_company,
     payslips.backfill_closed_tax_numbers,
     deductions.remap_deductions_by_code,
@@ -32,7 +63,7 @@ PAYSLIP_JOBS = (
 )
 
 EVERYTHING: Plan = {
-    "pre": (
+    "pre": [
         # These read a module's fate and lists, so they come before modules are merged away.
         modules.release_removed_module_records,
         records.cascade_delete_folders,
@@ -43,73 +74,32 @@ EVERYTHING: Plan = {
         modules.apply_module_map,
         modules.reconcile_module_list,
         charts.quarantine_chart_ids,
-        fused("company_columns", companies.migrate_company_switches, companies.apply_global_settings),
-        fused(
-            "partner_columns",
-            partners.migrate_partner_flags,
-            partners.collapse_single_company,
-            partners.convert_pickup_radius,
-            partners.carry_extraction_state,
-            values.spread_ledger_numbers,
-            access.promote_document_admins,
-        ),
-        fused(
-            "contract_columns",
-            contracts.rescale_contract_amounts,
-            contracts.copy_amounts_by_policy,
-            contracts.match_job_codes,
-            contracts.plan_shift_ends,
-            values.collapse_property_to_column,
-            contracts.migrate_states_and_periods,
-        ),
-        fused(
-            "document_columns",
-            links.collapse_to_preferred_tag,
-            links.column_to_links,
-            requests.migrate_sign_requests,
-            requests.repoint_to_first_contract,
-            threads.last_customer_message,
-        ),
-        reports.seed_tax_tags,
-        links.dedupe_tag_names,
-        links.merge_link_tables,
-        threads.fan_out_social_posts,
-        threads.fill_company_from_attachments,
-        revisions.link_revision_parents,
-        folders.migrate_documents,
+        (COMPANY_COLUMNS, PARTNER_COLUMNS, CONTRACT_COLUMNS, links.merge_link_tables, threads.fan_out_social_posts),
+        (DOCUMENT_COLUMNS, reports.seed_tax_tags, threads.fill_company_from_attachments),
+        (links.dedupe_tag_names, revisions.link_revision_parents, folders.migrate_documents),
         folders.remap_folder_references,
-    ),
-    "post": (
-        records.load_missing_records,
-        charts.load_chart_accounts,
-        access.migrate_document_access,
-        migration.migrate_certificates,
-        certificate_links.relink_certificates,
-        certificate_links.pair_certificate_keys,
-        details.derive_certificate_details,
-        templates.extract_feedback_templates,
-        policies.migrate_service_policies,
-        policies.unexplained_policy_links,
-        fused(
-            "partner_links",
-            certificate_links.link_partner_certificates,
-            templates.promote_addenda_views,
-            employees.move_contract_fields_to_employees,
-            employees.split_tax_treatment,
+    ],
+    "post": [
+        (records.load_missing_records, access.migrate_document_access, templates.extract_feedback_templates),
+        (charts.load_chart_accounts, migration.migrate_certificates, policies.migrate_service_policies),
+        (
+            certificate_links.relink_certificates,
+            certificate_links.pair_certificate_keys,
+            details.derive_certificate_details,
+            policies.unexplained_policy_links,
+            PARTNER_LINKS,
         ),
         structures.retire_pay_structures,
-        deductions.merge_deduction_types,
-        fused("payslip_columns", *PAYSLIP_JOBS),
-        payslips.link_pension_accounts,
-        threads.retarget_tax_activities,
+        (deductions.merge_deduction_types, threads.retarget_tax_activities, payslips.link_pension_accounts),
+        PAYSLIP_COLUMNS,
         records.delete_obsolete_records,
-    ),
-    "end": (
+    ],
+    "end": [
         conversion.convert_company_properties,
         structures.keep_used_payroll_records,
         entries.clean_up_registry,
         entries.rename_model_references,
-    ),
+    ],
 }
 
 
@@ -119,17 +109,3 @@ def upgrade_everything(spark: SparkSession, source: Source, target: str | None =
     run_plan(EVERYTHING, snapshot, store)
     store.complete(snapshot)
     return store.ledger().where("stage IS NOT NULL").drop("totals")
-
-
-def preview_changes(spark: SparkSession, source: Source, jobs: Sequence[Job] = PAYSLIP_JOBS) -> DataFrame:
-    """A dry run: how many rows and cells of each existing table `jobs` would add, remove or change."""
-    before = as_snapshot(spark, source)
-    after, outcomes = chain(before, *jobs)
-    written = {after.current_name(name) for outcome in outcomes for name in outcome.tables}
-    changed = [name for name in before if after.current_name(name) in written]
-    if not changed:
-        raise ValueError("these jobs change no existing table")
-    return union_all(
-        count_changes(before[name], after[name], before[name].columns[0]).select(F.lit(name).alias("table_name"), "*")
-        for name in changed
-    )

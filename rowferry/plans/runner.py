@@ -4,37 +4,47 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
+from functools import partial
 
-from rowferry.frames import union_all
-from rowferry.jobs.framework import Job, commit, evaluate, job
+from rowferry.frames import concurrently, union_all
+from rowferry.jobs.framework import Job, evaluate, job, perform
 from rowferry.sources.snapshot import Outcome, Snapshot
 from rowferry.sources.target import Entry, Target
 
 log = logging.getLogger(__name__)
 
-# Stages in order, each with its jobs in order.
-Plan = Mapping[str, Sequence[Job]]
+# Stages in order, each with its jobs in order. Jobs in a tuple do not read each other's changes and run side by side.
+Plan = Mapping[str, Sequence[Job | tuple[Job, ...]]]
+
+
+def steps_of(plan: Plan) -> list[tuple[str, tuple[Job, ...]]]:
+    """The plan as (stage, jobs that run together), in order."""
+    return [(stage, step if isinstance(step, tuple) else (step,)) for stage, steps in plan.items() for step in steps]
 
 
 def run_plan(plan: Plan, source: Snapshot, target: Target, *, judge_by_source: bool = False) -> None:
-    """Run and commit, one after the other, the jobs that the target's ledger lacks.
+    """Run the jobs that the target's ledger lacks, and record them in the plan's order.
 
-    Every job changes the tables as the previous one left them. With `judge_by_source` it still bases its
+    Every step changes the tables as the previous one left them. With `judge_by_source` its jobs still base their
     decisions on the source's values. A job whose tables or columns are absent is noted in the ledger and skipped.
     """
-    for stage, jobs in plan.items():
-        for step in jobs:
-            name = step.__name__
-            if target.last(name):
-                log.info("%s is already finished", name)
-                continue
-            db = target.over(source)
-            missing = ", ".join(db.lacking(step.needs))
-            if missing:
-                log.warning("%s is skipped: the snapshot has no %s", name, missing)
-                target.record(Entry(len(target.entries) + 1, name, stage, totals={"skipped_for": missing}))
-            else:
-                commit(step, db.deciding_on(source) if judge_by_source else db, target, stage)
+    for stage, jobs in steps_of(plan):
+        db = target.over(source.deciding_on(source) if judge_by_source else source)
+        pending = [each for each in jobs if not target.last(each.__name__)]
+        entries = concurrently(db.spark, partial(_attempt, db=db, target=target, stage=stage), pending)
+        written = [name for entry in entries for name in entry.tables]
+        if len(set(written)) < len(written):
+            raise ValueError(f"jobs that run side by side write the same table: {[entry.job for entry in entries]}")
+        for entry in entries:
+            target.record(entry)
+
+
+def _attempt(step: Job, db: Snapshot, target: Target, stage: str) -> Entry:
+    missing = ", ".join(db.lacking(step.needs))
+    if missing:
+        log.warning("%s is skipped: the snapshot has no %s", step.__name__, missing)
+        return Entry(step.__name__, stage, totals={"skipped_for": missing})
+    return perform(step, db, target, stage)
 
 
 def chain(db: Snapshot, *jobs: Job) -> tuple[Snapshot, list[Outcome]]:

@@ -20,8 +20,8 @@ VERIFICATION = "verify_target"
 
 # The jobs whose results the checks below look at.
 VERIFIED_JOBS: Plan = {
-    "pre": (migrate_documents, dedupe_tag_names, migrate_states_and_periods),
-    "post": (relink_certificates,),
+    "pre": [(migrate_documents, dedupe_tag_names, migrate_states_and_periods)],
+    "post": [relink_certificates],
 }
 
 

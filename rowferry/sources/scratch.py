@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from rowferry.sources.storage import Location, Stored, store
 
-_scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
+_current_space: ContextVar[str | None] = ContextVar("scratch_space", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -38,26 +38,39 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/rowferry/{purpose}-{uuid.uuid4().hex}"
 
 
+class _ScratchFolder(Location):
+    """A folder under a new random name. It is the only kind that the library ever removes."""
+
+    def __init__(self, spark: SparkSession):
+        super().__init__(spark, fresh_folder(spark, "scratch"))
+
+    def remove(self) -> None:
+        self._system.delete(self._handle, True)
+
+    def remove_at_exit(self) -> None:
+        self._system.deleteOnExit(self._handle)
+
+
 @contextmanager
 def scratch_space(spark: SparkSession) -> Iterator[None]:
     """Remove the tables materialized inside this block when it ends. Others stay until the application ends."""
-    folder = fresh_folder(spark, "scratch")
-    token = _scratch_folder.set(folder)
+    folder = _ScratchFolder(spark)
+    token = _current_space.set(folder.path)
     try:
         yield
     finally:
-        _scratch_folder.reset(token)
-        Location(spark, folder).discard()
+        _current_space.reset(token)
+        folder.remove()
 
 
 def materialize_measuring(df: DataFrame, **metrics: Column) -> Stored:
     """Compute `df` once, together with its row count and aggregate `metrics`."""
-    scope = _scratch_folder.get()
-    if scope:
-        return store(df, f"{scope}/{uuid.uuid4().hex}", metrics)
-    folder = fresh_folder(df.sparkSession, "scratch")
-    stored = store(df, folder, metrics)
-    Location(df.sparkSession, folder).discard(at_exit=True)
+    space = _current_space.get()
+    if space:
+        return store(df, f"{space}/{uuid.uuid4().hex}", metrics)
+    folder = _ScratchFolder(df.sparkSession)
+    stored = store(df, folder.path, metrics)
+    folder.remove_at_exit()
     return stored
 
 

@@ -53,13 +53,6 @@ class Location:
         if self.exists() or not self._system.rename(draft._handle, self._handle):
             raise FileExistsError(self.path)
 
-    def discard(self, at_exit: bool = False) -> None:
-        """Remove this folder, now or when the application ends. Only for scratch folders made in this run."""
-        if at_exit:
-            self._system.deleteOnExit(self._handle)
-        else:
-            self._system.delete(self._handle, True)
-
     def _qualified(self) -> str:
         return self._system.makeQualified(self._handle).toString() + "/"
 

@@ -15,6 +15,7 @@ import json
 import logging
 import uuid
 from dataclasses import asdict, dataclass, field, replace
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,15 +48,15 @@ class Output:
 
 @dataclass(frozen=True)
 class Entry:
-    """The ledger's record of one finished job."""
+    """The ledger's record of one finished job. It gets its `seq`, counted from 1, when it is recorded."""
 
-    seq: int
     job: str
     stage: str | None = None
     result_rows: int | None = None
     totals: dict[str, object] = field(default_factory=dict)
     renamed: dict[str, str] = field(default_factory=dict)
     outputs: dict[str, Output] = field(default_factory=dict)
+    seq: int = 0
 
     @classmethod
     def from_json(cls, text: str) -> Entry:
@@ -82,16 +83,14 @@ class Target:
         """The latest entry of `job`, if it has ever finished here."""
         return next((entry for entry in reversed(self.entries) if entry.job == job), None)
 
-    def commit(self, job: str, outcome: Outcome, stage: str | None = None) -> Entry:
+    def commit(self, job: str, outcome: Outcome, stage: str | None = None) -> None:
         """Write a job's outcome so that all of it becomes visible at once."""
-        entry = self.write(job, outcome, stage)
-        self.record(entry)
-        return entry
+        self.record(self.write(job, outcome, stage))
 
     def write(self, job: str, outcome: Outcome, stage: str | None = None) -> Entry:
         """Write the outputs side by side. They stay invisible until the returned entry is recorded."""
-        entry = Entry(len(self.entries) + 1, job, stage, renamed=dict(outcome.renamed))
-        version = f"{entry.seq:04d}-{uuid.uuid4().hex[:12]}"
+        entry = Entry(job, stage, renamed=dict(outcome.renamed))
+        version = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
         findings = None if outcome.findings is None else outcome.findings.select(F.lit(job).alias("job"), "*")
         frames = {**outcome.tables, **outcome.appended}
         frames |= {REPORT: outcome.report, FINDINGS: findings, _TOTALS: outcome.totals}
@@ -110,6 +109,7 @@ class Target:
 
     def record(self, entry: Entry) -> None:
         """Add `entry` to the ledger. Fails if another writer has taken its place."""
+        entry = replace(entry, seq=len(self.entries) + 1)
         (self._ledger / f"{entry.seq:010d}.json").publish_text(json.dumps(asdict(entry)) + "\n")
         self.entries.append(entry)
         rows = {name: output.rows for name, output in entry.outputs.items()}

@@ -41,8 +41,10 @@ def stream_message_catch_up(spark: SparkSession, source: Source, inbox: Inbox, t
     }
 
     def migrate(batch: DataFrame) -> Outcome:
-        # Both tables come from the batch, and it may pass through the state only once.
-        joined = lookup(materialize(batch), contracts, {"id": "res_id"}, found="known", where="model = 'hr_contracts'")
+        # The batch passes through the state once. It is read back by the caller's session, because that of a
+        # stateful stream has no adaptive execution and would leave a busy contract to a single task.
+        arrived = spark.read.schema(batch.schema).parquet(*materialize(batch).inputFiles())
+        joined = lookup(arrived, contracts, {"id": "res_id"}, found="known", where="model = 'hr_contracts'")
         messages = joined.withColumn("outcome", outcome).withColumns(moves).drop("employee_id", "known")
         held_back = F.col("outcome") == "quarantined"
         return Outcome(appended={MIGRATED: messages.where(~held_back), QUARANTINED: messages.where(held_back)})

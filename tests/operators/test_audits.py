@@ -51,7 +51,8 @@ def test_values_missing_from_maps():
     record = "field string, record_id bigint"
     values = frame(f"{record}, company_id bigint", ("f", 1, 1), ("f", 1, 2), ("f", 1, 2), ("f", 2, 1), ("f", 3, None))
     map_keys = frame(f"{record}, tenants array<bigint>", ("f", 1, [1]))
-    assert rows(audits.audit_map_coverage(values, map_keys)) == [("f", 4, 3, 2)]
+    assert rows(audits.audit_map_coverage(values, ids(1, 2, 3), map_keys)) == [("f", 4, 3, 2)]
+    assert rows(audits.audit_map_coverage(values, ids(1), map_keys)) == [("f", 3, 2, 1)]
 
 
 def test_lost_and_extra_links():

@@ -23,11 +23,11 @@ def name(common_name):
     return element(0x30, attribute(b"\x0a", "Example " * 20), attribute(b"\x03", common_name))
 
 
-def certificate(version=b"\xa0\x03\x02\x01\x02"):
+def certificate(version=b"\xa0\x03\x02\x01\x02", signature_size=64):
     serial = element(0x02, b"\x00\xbe\xef")
     validity = element(0x30, element(0x17, b"991231235959Z"), element(0x18, b"20510102030405Z"))
     signed = element(0x30, version, serial, element(0x30), name("Issuer"), validity, name("Zoë"))
-    return element(0x30, signed, element(0x30), element(0x03, bytes(64)))
+    return element(0x30, signed, element(0x30), element(0x03, bytes(signature_size)))
 
 
 def armoured(label, content):
@@ -46,6 +46,11 @@ def test_x509_is_read_in_both_encodings_with_or_without_a_version():
     assert found == [("der", *stated), ("der", *stated), ("pem", *stated)]
 
 
+def test_pem_is_read_whatever_its_padding():
+    files = [armoured("CERTIFICATE", certificate(signature_size=size)) for size in (64, 65, 66)]
+    assert [serial for _, serial, *_ in details(*files)] == ["beef"] * 3
+
+
 def test_other_files_state_less():
     container = element(0x30, element(0x02, b"\x03"), bytes(200))
     assert details(b"\xffCERT:0123456789abcdef;", container, b"", None) == [

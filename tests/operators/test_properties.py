@@ -3,7 +3,7 @@ from datetime import date, datetime
 import pytest
 
 from rowferry.functions.references import reference_id
-from rowferry.operators import properties
+from rowferry.operators import fields, properties
 from rowferry.sources.catalog import PROPERTY_VALUES
 from tests.helpers import by_id, frame, ids, rows
 
@@ -76,11 +76,11 @@ def test_a_malformed_field_fails_alone_and_the_ledger_skips_the_rest(records):
         {"field": "broken", "value_reference": "m,new_1"},
     )
     tenants = properties.tenant_ids(ids(1, 2))
-    first = properties.convert_fields_once(table, records, tenants)
+    first = fields.convert_fields_once(table, records, tenants)
     assert rows(first.ledger) == [("m", "f", 1, 1)]
-    owners = properties.attach_maps(ids(1, 2), first.maps, {"cell": first.converted[0]})
+    owners = fields.attach_maps(ids(1, 2), first.maps, {"cell": first.converted[0]})
     assert by_id(owners, "cell") == [{1: (5, None), 2: (None, "five")}, None]
 
-    second = properties.convert_fields_once(table, records, tenants, first.ledger)
+    second = fields.convert_fields_once(table, records, tenants, first.ledger)
     assert (second.converted, [field.field for field in second.failed]) == ([], ["broken"])
     assert rows(second.maps) == [] and rows(second.ledger) == rows(first.ledger)

@@ -4,11 +4,11 @@ import pytest
 
 from rowferry.cli import EXIT_CHECKS_FAILED, main
 from rowferry.jobs.documents.folders import migrate_documents
-from rowferry.jobs.documents.links import dedupe_tag_names
+from rowferry.jobs.documents.links import column_to_links, dedupe_tag_names
 from rowferry.jobs.framework import expected_sql
 from rowferry.plans.database import UPGRADE, upgrade_database
 from rowferry.plans.directory import all_jobs
-from rowferry.plans.runner import run_plan
+from rowferry.plans.runner import run_plan, steps_of
 from rowferry.plans.verification import VERIFICATION, verify_target, verify_upgrade
 from rowferry.sources.files import open_snapshot, read_snapshot
 from rowferry.sources.snapshot import Outcome, Snapshot
@@ -41,7 +41,7 @@ def upgraded(spark, small_tables, tmp_path_factory):
 
 def test_the_ledger_has_each_job_once_and_a_further_run_changes_nothing(spark, small_tables, upgraded):
     before, connection = files(upgraded), duck(small_tables)
-    steps = [(stage, job) for stage, jobs in UPGRADE.items() for job in jobs]
+    steps = [(stage, job) for stage, jobs in steps_of(UPGRADE) for job in jobs]
     documents = "SELECT id FROM doc_files UNION ALL SELECT id FROM folders"
     expected = [
         (job.__name__, seq, stage, len(connection.sql(documents if job is migrate_documents else expected_sql(job))))
@@ -86,6 +86,12 @@ def test_a_job_without_its_tables_is_skipped(spark, target):
     ]
 
 
+def test_jobs_that_would_lose_each_others_changes_are_not_recorded(spark, target):
+    with pytest.raises(ValueError, match="same table"):
+        run_plan({"pre": [(migrate_documents, column_to_links)]}, database(), Target(spark, target))
+    assert not written(target)
+
+
 def test_verification_counts_what_the_jobs_leave_open(spark, damaged_tables, target):
     connection = duck(damaged_tables)
     for name in ("dedupe_tag_names", "relink_certificates", "migrate_states_and_periods"):

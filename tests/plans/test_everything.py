@@ -1,13 +1,15 @@
 from rowferry.jobs.audits.integrity import audit_constraints
 from rowferry.jobs.payroll.contracts import migrate_states_and_periods
-from rowferry.plans.everything import EVERYTHING, preview_changes, upgrade_everything
+from rowferry.plans.dry_run import preview_changes
+from rowferry.plans.everything import EVERYTHING, upgrade_everything
+from rowferry.plans.runner import steps_of
 from rowferry.sources.files import open_snapshot, read_snapshot
 from tests.helpers import database, rows
 
 
 def test_all_jobs_build_on_each_other(spark, small_tables, target):
     ledger = upgrade_everything(spark, small_tables, target)
-    planned = [job.__name__ for jobs in EVERYTHING.values() for job in jobs]
+    planned = [job.__name__ for _, jobs in steps_of(EVERYTHING) for job in jobs]
     assert [job for _, job in rows(ledger, "seq", "job")] == planned
 
     old, new = open_snapshot(spark, small_tables), read_snapshot(spark, target)
