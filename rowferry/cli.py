@@ -19,7 +19,7 @@ from rowferry.plans.everything import upgrade_everything
 from rowferry.plans.verification import VERIFICATION, verify_target
 from rowferry.session import build_session
 from rowferry.sources.files import describe_snapshot, import_snapshot, open_snapshot
-from rowferry.sources.jdbc import export_database
+from rowferry.sources.jdbc import export_database, load_database
 from rowferry.sources.snapshot import SnapshotError
 from rowferry.sources.target import Target
 from rowferry.streaming.batches import Inbox
@@ -35,10 +35,19 @@ Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], DataFrame]
 
 
+def _login(args: Arguments) -> dict[str, str]:
+    given = {"user": args.user, "password": os.environ.get(PASSWORD_VARIABLE)}
+    return {key: value for key, value in given.items() if value}
+
+
 def _export(spark: SparkSession, args: Arguments) -> DataFrame:
     """Copy a live database into a snapshot folder."""
-    login = {"user": args.user, "password": os.environ.get(PASSWORD_VARIABLE)}
-    return export_database(spark, args.url, args.target, {key: value for key, value in login.items() if value})
+    return export_database(spark, args.url, args.target, _login(args))
+
+
+def _load(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Create a snapshot's tables in an empty database."""
+    return load_database(spark, open_snapshot(spark, args.source), args.url, _login(args))
 
 
 def _describe(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -48,7 +57,7 @@ def _describe(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _import(spark: SparkSession, args: Arguments) -> DataFrame:
     """Convert an export to a typed Parquet snapshot."""
-    return import_snapshot(spark, args.source, args.target, args.format)
+    return import_snapshot(spark, args.source, args.target, args.format, args.file_store)
 
 
 def _preview(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -114,9 +123,10 @@ def _parser() -> argparse.ArgumentParser:
         return sub
 
     job_name = {"choices": all_jobs(), "metavar": "job"}
-    add(_export, "url", "target").add_argument("--user", help=f"the password is read from {PASSWORD_VARIABLE}")
+    for transfer in (add(_export, "url", "target"), add(_load, "source", "url")):
+        transfer.add_argument("--user", help=f"the password is read from {PASSWORD_VARIABLE}")
     add(_describe, "source", with_format=True)
-    add(_import, "source", "target", with_format=True)
+    add(_import, "source", "target", with_format=True).add_argument("--file-store", help="folder of attachment files")
     add(_preview, "source").add_argument("jobs", nargs="+", **job_name)
     run = add(_run, "source")
     run.add_argument("job", **job_name)

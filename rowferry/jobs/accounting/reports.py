@@ -61,15 +61,9 @@ def seed_tax_tags(db: Snapshot) -> Outcome:
     needed = coded.selectExpr("country", "explode(array('+' || code, '-' || code)) AS name")
     existing = setup(db, "tax_tag").select("id", "country", translated_text("name", any_language=False).alias("name"))
     tags = seed_missing(needed, existing, ["country", "name"], configuration.select("id"))
-    added = tags.where("new_id IS NOT NULL").withColumn("name", F.to_json(translations("name")))
+    missing = tags.where("new_id IS NOT NULL").withColumn("name", F.to_json(translations("name")))
+    added = missing.selectExpr("new_id AS id", "'tax_tag' AS model", "name", "country", "true AS active")
     return Outcome(
         tags.selectExpr("country", "name", "existing_id", "new_id IS NOT NULL AS inserted", "new_id"),
-        tables={
-            "setup_records": union_all(
-                [
-                    configuration,
-                    added.selectExpr("new_id AS id", "'tax_tag' AS model", "name", "country", "true AS active"),
-                ]
-            )
-        },
+        tables={"setup_records": union_all([configuration, added])},
     )

@@ -26,11 +26,10 @@ def dedupe_tag_names(db: Snapshot) -> Outcome:
     """
     named = materialize(dedupe_names(setup(db, "tag"), "name"))
     changed = named.where("copy_no > 1").selectExpr("id", "to_json(map_from_entries(texts)) AS name")
+    configuration = backfill_from_parent(db["setup_records"], changed, "id", {"name": "name"}, overwrite=True)
     return Outcome(
         named.selectExpr("id", "inline(texts) AS (lang, name)", "copy_no", "collides"),
-        tables={
-            "setup_records": backfill_from_parent(db["setup_records"], changed, "id", {"name": "name"}, overwrite=True)
-        },
+        tables={"setup_records": configuration},
         findings=as_findings(named.where("collides"), "setup_records", "tag_name_collides"),
     )
 
@@ -78,5 +77,7 @@ def merge_link_tables(db: Snapshot) -> Outcome:
     readers = db["folder_read_groups"] if "folder_read_groups" in db else stored_links("read_group_ids")
     merged = materialize(links.copy_pairs(stored_links("write_group_ids"), readers))
     return Outcome(
-        merged, {"folder_read_groups": merged.drop("added")}, totals=merged.selectExpr("count_if(added) AS added")
+        merged,
+        tables={"folder_read_groups": merged.drop("added")},
+        totals=merged.selectExpr("count_if(added) AS added"),
     )

@@ -22,7 +22,9 @@ def migrate_sign_requests(db: Snapshot) -> Outcome:
         "id", "sign_state", "reference_doc", "(sign_ignored AND sign_state = 'sent') IS TRUE AS needs_review"
     )
     return Outcome(
-        report, {"doc_files": requests}, as_findings(report.where("needs_review"), "doc_files", "ignored_signer")
+        report,
+        tables={"doc_files": requests},
+        findings=as_findings(report.where("needs_review"), "doc_files", "ignored_signer"),
     )
 
 

@@ -18,7 +18,7 @@ GENERATED_DOCUMENTS = {
 
 # How many periods the production schedule shows. The yearly view is new, so no old value goes there.
 DISPLAYED_PERIODS = {
-    "display_year": Route(None, default=3),
+    "display_year": Route(default=3),
     "display_month": Route("month", default=12),
     "display_week": Route("week", default=12),
     "display_day": Route("day", default=30),

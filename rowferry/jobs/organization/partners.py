@@ -51,7 +51,8 @@ def convert_pickup_radius(db: Snapshot) -> Outcome:
     target = F.when(setting(settings(db), "units.imperial") == "1", "mi").otherwise("km")
     partners = convert_units(db["partners"], "pickup_radius", "radius_unit_id", units, target, "m", mark="converted")
     return Outcome(
-        partners.select("id", "pickup_radius", "radius_unit_id", "converted"), {"partners": partners.drop("converted")}
+        partners.select("id", "pickup_radius", "radius_unit_id", "converted"),
+        tables={"partners": partners.drop("converted")},
     )
 
 
@@ -64,5 +65,6 @@ def carry_extraction_state(db: Snapshot) -> Outcome:
     processed = F.when(F.isnotnull("donor_id"), F.col("extract_state") == "waiting_extraction")
     partners = partners.withColumn("state_processed", processed.otherwise(stored_or(partners, "state_processed")))
     return Outcome(
-        partners.select("id", *EXTRACTION_STATE, "donor_id", "state_processed"), {"partners": partners.drop("donor_id")}
+        partners.select("id", *EXTRACTION_STATE, "donor_id", "state_processed"),
+        tables={"partners": partners.drop("donor_id")},
     )

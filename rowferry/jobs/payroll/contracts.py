@@ -87,12 +87,12 @@ def plan_shift_ends(db: Snapshot, day: str = "2024-10-21", horizon_days: int = 8
 
     Shifts are planned from `day`, the day of the upgrade, on their company's calendar.
     """
-    attendances, leaves = (
-        db["companies"].selectExpr("id AS calendar_id", f"inline({part})") for part in ("attendances", "leaves")
-    )
+    attendances = db["companies"].selectExpr("id AS calendar_id", "inline(attendances)")
+    leaves = db["companies"].selectExpr("id AS calendar_id", "inline(leaves)")
     intervals = working_intervals(attendances, leaves, date.fromisoformat(day), horizon_days)
     shifts = db["hr_contracts"].drop("end_time", "duration_days")
     contracts = plan_working_hours(shifts, "company_id", "shift_start", "shift_hours", intervals, horizon_days)
     return Outcome(
-        contracts.select("id", "planned", "end_time", "duration_days"), {"hr_contracts": contracts.drop("planned")}
+        contracts.select("id", "planned", "end_time", "duration_days"),
+        tables={"hr_contracts": contracts.drop("planned")},
     )

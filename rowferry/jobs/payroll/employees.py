@@ -78,8 +78,6 @@ def split_tax_treatment(db: Snapshot) -> Outcome:
     partners = promote_best_child(
         db["partners"], contracts, "employee_id", groups, _best_first(contracts), mark="employed"
     )
-    partners = split_by_category(partners, "tax_option", "option_category", TAX_OPTIONS).drop(
-        "tax_option", "option_category"
-    )
+    partners = split_by_category(partners, "tax_option", "option_category", TAX_OPTIONS)
     report = partners.where("employed").selectExpr("id AS employee_id", "tax_category AS category", *TAX_OPTIONS)
-    return Outcome(report, {"partners": partners.drop("employed")})
+    return Outcome(report, {"partners": partners.drop("employed", "tax_option", "option_category")})

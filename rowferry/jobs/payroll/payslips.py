@@ -28,7 +28,8 @@ def backfill_line_company(db: Snapshot) -> Outcome:
     )
     filled_from = first_case([("had_company", "own"), ("inherited", "contract")], "default").alias("filled_from")
     return Outcome(
-        lines.select("id", "company_id", filled_from), {"payslip_lines": lines.drop("had_company", "inherited")}
+        lines.select("id", "company_id", filled_from),
+        tables={"payslip_lines": lines.drop("had_company", "inherited")},
     )
 
 
@@ -51,7 +52,7 @@ def _pension_accounts(db: Snapshot) -> DataFrame:
     """The accounts as a table: the stored one, or else the lists that partners hold."""
     if "pension_accounts" in db:
         return db["pension_accounts"]
-    listed = db["partners"].selectExpr("id AS employee_id", "inline(array_distinct(pension_accounts))")
+    listed = db["partners"].selectExpr("id AS employee_id", "inline(pension_accounts)")
     return listed.where("id IS NOT NULL").select("id", "employee_id", "fund_id", "active", "date_from")
 
 
@@ -81,7 +82,7 @@ def link_pension_accounts(db: Snapshot) -> Outcome:
     mismatches = payments.where("outcome = 'mismatch'")
     return Outcome(
         report,
-        tables={"payslip_lines": lines, "pension_accounts": accounts},
+        tables={"payslip_lines": lines, "pension_accounts": accounts.distinct()},
         findings=as_findings(
             mismatches, "payslip_lines", "pension_account_mismatch", "'account ' || pension_account_id"
         ),

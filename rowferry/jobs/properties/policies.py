@@ -25,9 +25,8 @@ def _merged_links(db: Snapshot) -> DataFrame:
     """The existing links and those that the partners' choices imply, as (policy_id, partner_id, added)."""
     policies = setup(db, "sla_policy")
     existing = db[LINKS] if LINKS in db else links_of(policies, "link_ids").toDF(*PAIR)
-    return copy_pairs(
-        properties_to_links(_policy_choices(db), db["partners"], "sla_policy", policies).toDF(*PAIR), existing
-    )
+    chosen = properties_to_links(_policy_choices(db), db["partners"], "sla_policy", policies)
+    return copy_pairs(chosen.toDF(*PAIR), existing)
 
 
 @job("property_values", "partners", "setup_records")
@@ -40,8 +39,8 @@ def migrate_service_policies(db: Snapshot) -> Outcome:
     defaults = _policy_choices(db).where("res_id IS NULL AND value_reference != ''")
     return Outcome(
         links,
-        {LINKS: links.drop("added")},
-        as_findings(defaults, "property_values", "default_policy_dropped", "value_reference"),
+        tables={LINKS: links.drop("added")},
+        findings=as_findings(defaults, "property_values", "default_policy_dropped", "value_reference"),
     )
 
 

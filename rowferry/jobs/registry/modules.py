@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from rowferry.functions.basics import first_case
 from rowferry.jobs.framework import job
 from rowferry.jobs.registry.release import module_names
-from rowferry.jobs.tables import setup
+from rowferry.jobs.tables import replace_setup, setup
 from rowferry.operators.findings import as_findings
-from rowferry.operators.joins import flag_matches, lookup, matching, without
+from rowferry.operators.joins import lookup, matching, without
 from rowferry.operators.links import links_of
-from rowferry.operators.registry import merge_namespaces, pin_entries, reconcile_with_manifest
+from rowferry.operators.registry import merge_namespaces, patch_by_external_id, pin_entries, reconcile_with_manifest
 from rowferry.operators.retirement import exclusively_linked
 from rowferry.sources.scratch import materialize
 from rowferry.sources.snapshot import Outcome, Snapshot
@@ -99,7 +99,8 @@ def release_removed_module_records(db: Snapshot) -> Outcome:
     Run this before the modules are merged away: afterwards their actions would call code that is gone, and a
     pinned rule would block the deletion of its groups.
     """
-    entries = matching(db["external_ids"], module_names(db["app_modules"], "fate = 'removed'"), "module")
+    removed = module_names(db["app_modules"], "fate = 'removed'")
+    entries = matching(db["external_ids"], removed, "module")
     groups = entries.where("model = 'access_group'").selectExpr("res_id AS id")
     orphaned_rules = exclusively_linked(links_of(setup(db, "access_rule"), "link_ids"), groups)
 
@@ -117,9 +118,10 @@ def release_removed_module_records(db: Snapshot) -> Outcome:
         "IF(action = 'archived', false, active) AS active",
     )
 
-    configuration = flag_matches(db["setup_records"], report.where("action = 'archived'"), {"res_id": "id"}, "archived")
+    archiving = removed.selectExpr("module", "true AS expected", "false AS value")
+    actions = patch_by_external_id(setup(db, "cron"), db["external_ids"], "cron", "active", archiving)
     tables = {
-        "setup_records": configuration.withColumn("active", F.expr("IF(archived, false, active)")).drop("archived"),
+        "setup_records": replace_setup(db, "cron", actions),
         "external_ids": pin_entries(db["external_ids"], report.where("action = 'released'"), ["id"], pinned=False),
     }
     return Outcome(report, tables)

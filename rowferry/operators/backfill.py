@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rowferry.functions.basics import Expression, first_case, is_true
 from rowferry.operators.columns import assign, stored_or
-from rowferry.operators.joins import lookup, matching
+from rowferry.operators.joins import lookup, lowest_id_per, matching
 from rowferry.sources.scratch import materialize
 
 
@@ -86,11 +86,6 @@ def match_catalog(
     return assign(joined, {target: F.ifnull(current, match), outcome: result}).drop("_match")
 
 
-def lowest_id_per(table: DataFrame, key: str, name: str) -> DataFrame:
-    """Each non-null value of `key` with its lowest id as `name`, so that repeated keys multiply no rows."""
-    return table.where(F.isnotnull(key)).groupBy(key).agg(F.min("id").alias(name))
-
-
 def assign_by_attribute(
     df: DataFrame,
     through: Hop,
@@ -126,10 +121,9 @@ def route_by_dimension(
     """
     key, kind = F.col(value), F.col("_group")
     joined = lookup(df, dimension.selectExpr("id", f"`{group}` AS _group"), {"id": value}, found="_known")
-    routed = {
-        column: F.ifnull(stored_or(df, column), F.when(kind.isin(*(g for g in columns if columns[g] == column)), key))
-        for column in columns.values()
-    }
+    routed = {}
+    for wanted, column in columns.items():
+        routed[column] = F.ifnull(routed.get(column, stored_or(df, column)), F.when(kind == wanted, key))
     result = first_case(
         [(key.isNull(), "none"), ("NOT _known", "unknown"), (kind.isin(*columns), "routed")], "no_column"
     )

@@ -94,13 +94,8 @@ def copy_column(df: DataFrame, source: str, target: str, policy: CopyPolicy) ->
 
 def enum_to_flags(df: DataFrame, column: str, flags: Mapping[str, Collection[object]]) -> DataFrame:
     """Raise each flag where the column has one of its values. Other rows keep theirs; new flags start false."""
-    value = F.col(column)
-    return df.withColumns(
-        {
-            flag: F.when(value.isin(*values), True).otherwise(stored_or(df, flag, False))
-            for flag, values in flags.items()
-        }
-    )
+    raised = {flag: F.when(F.col(column).isin(*values), True) for flag, values in flags.items()}
+    return df.withColumns({flag: case.otherwise(stored_or(df, flag, False)) for flag, case in raised.items()})
 
 
 def flag_to_enum(
@@ -135,9 +130,9 @@ def rescale(df: DataFrame, source: str, target: str, divisor: int, where: Expres
 
 
 class Route(NamedTuple):
-    """A column's share of a split: its category, the values it accepts (any if None) and its default."""
+    """A column's share of a split: its category (if any), the values it accepts (all if None) and its default."""
 
-    category: object
+    category: object = None
     allowed: Collection[object] | None = None
     default: object = None
 

@@ -32,11 +32,9 @@ def copy_pairs(source: DataFrame | None, target: DataFrame | None) -> DataFrame:
 
     Either table may be absent, which counts as empty.
     """
-    sides = [
-        side.withColumn("added", F.lit(new)) for side, new in ((target, False), (source, True)) if side is not None
-    ]
-    pair = sides[0].columns[:-1]
-    return union_all(sides).groupBy(*pair).agg(F.bool_and("added").alias("added"))
+    sides = {False: target, True: source}
+    both = union_all(side.withColumn("added", F.lit(added)) for added, side in sides.items() if side is not None)
+    return both.groupBy(*both.columns[:-1]).agg(F.expr("bool_and(added) AS added"))
 
 
 class LinkMode(Enum):
@@ -51,9 +49,8 @@ def column_to_links(df: DataFrame, column: str, id_list: str, mode: LinkMode, ma
     linked, reference = id_set(id_list), F.col(column)
     lacks = ~holds_id(id_list, reference) if mode is LinkMode.MERGE else F.size(linked) == 0
     gains = reference.isNotNull() & lacks
-    return assign(
-        df, {id_list: F.when(gains, F.array_append(linked, reference)).otherwise(F.col(id_list)), mark: gains}
-    )
+    extended = F.when(gains, F.array_append(linked, reference)).otherwise(F.col(id_list))
+    return assign(df, {id_list: extended, mark: gains})
 
 
 def collapse_if_single(df: DataFrame, id_list: str, target: str, count: str | None = None) -> DataFrame:

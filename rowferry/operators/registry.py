@@ -81,11 +81,14 @@ def patch_by_external_id(
 ) -> DataFrame:
     """Set `column` on the records that `patches` (module, name, expected, value) name.
 
+    Without a `name` column, a patch is for all records of its module.
+
     A patch with an `expected` value applies only while the column, or `compared`, still holds it, so edits by
     users survive. Patches never chain; of several that apply, the lowest value wins. With `via`, the rows
     patched are those that link to the named record.
     """
-    aimed = registry.where(F.col("model") == model).join(patches.where("value IS NOT NULL").distinct(), NAME)
+    on = [name for name in NAME if name in patches.columns]
+    aimed = registry.where(F.col("model") == model).join(patches.where("value IS NOT NULL").distinct(), on)
     offers = aimed.groupBy("res_id", "expected").agg(F.expr("min(value) AS value"))
     always = offers.where("expected IS NULL").selectExpr("res_id", "value AS _always")
     guarded = offers.withColumnRenamed("value", "_guarded")

@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowferry.functions.basics import Expression, as_column
-from rowferry.operators.backfill import lowest_id_per
 from rowferry.operators.columns import assign, stored_or
-from rowferry.operators.joins import lookup
+from rowferry.operators.joins import lookup, lowest_id_per
 from rowferry.operators.schema import legacy, stash_columns
 
 

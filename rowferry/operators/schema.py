@@ -46,9 +46,8 @@ def renamed_models(
 ) -> dict[str, Column]:
     """New values for columns that store model names: whole `names`, or the prefix of `model,id` references."""
     prefixes = {f"{old},": f"{new}," for old, new in models.items()}
-    return {name: recoded(name, models) for name in names} | {
-        name: replace_prefix(name, prefixes) for name in references
-    }
+    whole = {name: recoded(name, models) for name in names}
+    return whole | {name: replace_prefix(name, prefixes) for name in references}
 
 
 def stash_columns(df: DataFrame, columns: Iterable[str], *, move: bool = False) -> DataFrame:

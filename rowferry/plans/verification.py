@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rowferry.jobs.certificates.links import relink_certificates
 from rowferry.jobs.documents.folders import migrate_documents
 from rowferry.jobs.documents.links import dedupe_tag_names
 from rowferry.jobs.framework import Source, as_snapshot, open_target
 from rowferry.jobs.payroll.contracts import NEW_STATES, migrate_states_and_periods
+from rowferry.jobs.registry.records import cascade_delete_folders
 from rowferry.jobs.tables import setup
 from rowferry.operators.checks import Check, check_totals, run_checks
-from rowferry.operators.joins import lookup
+from rowferry.operators.joins import lookup, without
 from rowferry.operators.names import comparable_name, flag_shared
 from rowferry.plans.runner import Plan, run_plan
 from rowferry.sources.snapshot import Outcome, Snapshot
@@ -66,14 +68,25 @@ UPGRADE_CHECKS = (
 )
 
 
+def _without_deleted_rows(source: Snapshot, target: Target) -> Snapshot:
+    cascade = target.last(cascade_delete_folders.__name__)
+    if cascade is None or not cascade.result_rows:
+        return source
+    deleted = target.report(cascade.job)
+    return source.replacing(
+        {name: without(source[name], deleted.where(F.col("table_name") == name), "id") for name in cascade.tables}
+    )
+
+
 def verify_target(spark: SparkSession, source: Source, target: str) -> DataFrame:
     """Check the tables written to `target` against `source`: `PASS`, `FAIL` or `SKIP` per check.
 
-    The subjects come from the source, so a lost row fails its check. The results are stored in the target, and
-    their totals and overall verdict in its ledger.
+    The subjects come from the source, so a row that no job reports as deleted fails its check if it is lost. The
+    results are stored in the target, and their totals and overall verdict in its ledger.
     """
     store = open_target(spark, source, target, VERIFICATION)
-    results = run_checks(store.tables().deciding_on(as_snapshot(spark, source)), UPGRADE_CHECKS)
+    expected = _without_deleted_rows(as_snapshot(spark, source), store)
+    results = run_checks(store.tables().deciding_on(expected), UPGRADE_CHECKS)
     store.commit(VERIFICATION, Outcome(results, totals=check_totals(results)))
     return store.report(VERIFICATION)
 

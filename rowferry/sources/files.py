@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from rowferry.frames import literal_frame, union_all
 from rowferry.sources.catalog import CATALOG, DATABASE, TableSpec
+from rowferry.sources.file_store import with_stored_files
 from rowferry.sources.formats import read_table
 from rowferry.sources.scratch import fresh_folder
 from rowferry.sources.snapshot import Outcome, Snapshot, SnapshotError
@@ -89,13 +90,17 @@ def describe_snapshot(
     return union_all([*found, literal_frame(spark, absent, "table_name string, status string")])
 
 
-def import_snapshot(spark: SparkSession, export: str, folder: str | None = None, format: str = "parquet") -> DataFrame:
+def import_snapshot(
+    spark: SparkSession, export: str, folder: str | None = None, format: str = "parquet", file_store: str | None = None
+) -> DataFrame:
     """Convert an export in any format to a typed Parquet snapshot, and prove that nothing was lost on the way.
 
     Returns each table's `row_count` as read back, and whether it is `intact`: whether the sum of its rows' hashes
-    equals that of the export.
+    equals that of the export. With a `file_store`, attachments get the bytes that are kept there.
     """
     source = read_snapshot(spark, export, format)
+    if file_store:
+        source = source.replacing({"attachments": with_stored_files(source["attachments"], file_store)})
     written = write_snapshot(spark, source, folder or fresh_folder(spark, "import_snapshot")).tables()
 
     def compare(name: str) -> DataFrame:

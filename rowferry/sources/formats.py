@@ -12,6 +12,7 @@ from rowferry.sources.catalog import TableSpec
 from rowferry.sources.snapshot import SnapshotError
 
 # RFC 4180 as databases write it: a bare empty field is null and a quoted one is empty text.
+# Fields may span lines, so a file cannot be split between tasks: export a large table as many files.
 CSV_OPTIONS = {"header": "true", "multiLine": "true", "escape": '"', "nullValue": "\0", "mode": "FAILFAST"}
 
 _WIDER_TYPES = {

@@ -6,6 +6,7 @@ from rowferry.cli import EXIT_CHECKS_FAILED, main
 from rowferry.jobs.documents.folders import migrate_documents
 from rowferry.jobs.documents.links import column_to_links, dedupe_tag_names
 from rowferry.jobs.framework import expected_sql
+from rowferry.jobs.registry.records import cascade_delete_folders
 from rowferry.plans.database import UPGRADE, upgrade_database
 from rowferry.plans.directory import all_jobs
 from rowferry.plans.runner import run_plan, steps_of
@@ -119,12 +120,15 @@ def test_verification_passes_a_sound_upgrade_and_notices_lost_rows(spark, target
     # A made-up certificate.
     certificate = {"res_model": "edi_certificates", "res_field": "sign_cert", "db_datas": b"CERT:0123456789abcdef;"}
     source = database(
-        folders=[{"id": 1}],
-        doc_files=[{"id": 1, "folder_id": 1, "certificate_id": 4}],
+        app_modules=[{"name": "gone", "fate": "removed"}],
+        external_ids=[(1, "gone", "folder", "folders", 2, None)],
+        folders=[{"id": 1}, {"id": 2}],
+        doc_files=[{"id": 1, "folder_id": 1, "certificate_id": 4}, {"id": 2, "folder_id": 2}],
         attachments=[{"id": 1, "res_id": 4, **certificate}],
         setup_records=[{"id": key, "model": "tag", "name": "x"} for key in (1, 2)],
         hr_contracts=[{"id": 1, "state": "cancel"}],
     )
+    cascade_delete_folders(spark, source, target)
     verify_upgrade(spark, source, target)
     assert Target(spark, target).last(VERIFICATION).totals == {
         "passed": 6, "failed": 0, "skipped": 1, "verdict": "PASS"

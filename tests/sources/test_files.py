@@ -3,10 +3,11 @@ from datetime import datetime
 import pytest
 
 from rowferry.sources.catalog import PARTNERS, TableSpec
+from rowferry.sources.file_store import with_stored_files
 from rowferry.sources.files import describe_snapshot, open_snapshot, read_snapshot, write_snapshot
 from rowferry.sources.formats import conform, read_table
 from rowferry.sources.snapshot import SnapshotError
-from tests.helpers import bag, configured, frame, ids, rows
+from tests.helpers import bag, by_id, configured, frame, ids, rows
 
 THINGS = TableSpec("things", "id bigint, name string, note string", optional_columns=("note",))
 EXTRAS = TableSpec("extras", "id bigint", optional=True)
@@ -72,3 +73,12 @@ def test_a_written_snapshot_reads_back(spark, target):
     assert {name: rows(table) for name, table in open_snapshot(spark, target).items()} == {
         "some": [(1,), (2,)], "none": []
     }
+
+
+def test_a_file_store_fills_only_missing_bytes(tmp_path):
+    for folder in ("ab", "copy/ab"):
+        (tmp_path / folder).mkdir(parents=True)
+        (tmp_path / folder / "ab12").write_bytes(b"stored")
+    stored = [(1, "ab12", None), (2, "ab12", b"own"), (3, "lost", None), (4, None, None)]
+    attachments = frame("id bigint, checksum string, db_datas binary", *stored)
+    assert by_id(with_stored_files(attachments, str(tmp_path)), "db_datas") == [b"stored", b"own", None, None]
