@@ -39,15 +39,16 @@ def migrate_states_and_periods(db: Snapshot) -> Outcome:
     )
 
 
-@job("hr_contracts", preview=True, once=True)
+@job("hr_contracts", preview=True)
 def rescale_contract_amounts(db: Snapshot) -> Outcome:
     """Turn percentages into fractions and monthly travel expenses into daily ones, without rounding.
 
-    A loading counts as a percentage if it is above 1, so one above 100 would be divided again by a second run.
+    A loading counts as a percentage if it is above 1. It is read from its legacy copy, so that a second run does
+    not divide a loading of 250 again.
     """
-    contracts = rescale(
-        db["hr_contracts"], "casual_loading", "casual_loading", 100, "casual_loading > 1", "decimal(11,6)"
-    )
+    loading = legacy("casual_loading")
+    contracts = stash_columns(db["hr_contracts"], ["casual_loading"])
+    contracts = rescale(contracts, loading, "casual_loading", 100, f"{loading} > 1", "decimal(11,6)")
     still_monthly = "travel_monthly != 0 AND ifnull(travel_daily, 0) = 0"
     contracts = rescale(
         contracts, "travel_monthly", "travel_daily", WORKING_DAYS_PER_MONTH, still_monthly, "decimal(16,4)"

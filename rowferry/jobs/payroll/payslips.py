@@ -25,6 +25,7 @@ def backfill_line_company(db: Snapshot) -> Outcome:
         {"company_id": "company_id"},
         fallback=MAIN_COMPANY_ID,
         mark="inherited",
+        sparse=True,
     )
     filled_from = first_case([("had_company", "own"), ("inherited", "contract")], "default").alias("filled_from")
     return Outcome(

@@ -24,21 +24,26 @@ def backfill_from_parent(
     overwrite: bool = False,
     fallback: object = None,
     mark: str | None = None,
+    sparse: bool = False,
 ) -> DataFrame:
     """Copy non-null values from the `parent` row whose id is in `via` into null columns.
 
     `columns` maps each column to the parent's. With `overwrite`, stored values give way too. What is still
-    null afterwards takes `fallback`. `mark` flags the rows that a parent's value changed.
+    null afterwards takes `fallback`. `mark` flags the rows that a parent's value changed. Where few
+    rows are due, `sparse` keeps the others out of the shuffle, at the price of a second scan.
     """
     offers = {name: f"_offer{place}" for place, name in enumerate(columns)}
     donors = parent.selectExpr("id", *(f"`{columns[name]}` AS {offer}" for name, offer in offers.items()))
-    eligible, changed, values = is_true(where), F.lit(False), {}
+    eligible, any_due, changed, values = is_true(where), F.lit(False), F.lit(False), {}
     for name, offer in offers.items():
         current, offered = stored_or(df, name), F.col(offer)
-        takes = eligible & offered.isNotNull() & (~offered.eqNullSafe(current) if overwrite else current.isNull())
+        due = eligible if overwrite else eligible & current.isNull()
+        takes = due & offered.isNotNull() & ~offered.eqNullSafe(current)
         values[name] = F.coalesce(F.when(takes, offered), current, F.when(eligible, fallback))
+        any_due |= due
         changed |= takes
-    return assign(lookup(df, donors, {"id": via}), {**values, mark: changed}).drop(*offers.values())
+    joined = lookup(df, donors, {"id": via}, where=any_due if sparse else None)
+    return assign(joined, {**values, mark: changed}).drop(*offers.values())
 
 
 class Hop(NamedTuple):
@@ -67,7 +72,7 @@ def backfill_in_scope(
         scope = matching(near.table, scope, {"id": far.via})
     scoped = lookup(df, scope.select("id"), {"id": path[0].via}, found="_in_scope")
     eligible = F.col("_in_scope") & is_true(where)
-    return backfill_from_parent(scoped, parent, via, columns, where=eligible, mark=mark).drop("_in_scope")
+    return backfill_from_parent(scoped, parent, via, columns, where=eligible, mark=mark, sparse=True).drop("_in_scope")
 
 
 def match_catalog(

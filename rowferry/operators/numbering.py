@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -45,7 +46,7 @@ def highest_id(*id_columns: DataFrame | None) -> int:
 def allocate_ids(df: DataFrame, order: Sequence[str], name: str, *taken: DataFrame | None) -> DataFrame:
     """Give each row a new id, ascending with `order` and above every id in the `taken` columns."""
     steps = [lambda: number_rows(df, order, name), lambda: highest_id(*taken)]
-    numbered, highest = concurrently(df.sparkSession, lambda step: step(), steps)
+    numbered, highest = concurrently(df.sparkSession, operator.call, steps)
     return numbered.withColumn(name, F.col(name) + highest)
 
 

@@ -19,7 +19,7 @@ class SnapshotError(Exception):
 
 @dataclass(frozen=True)
 class Outcome:
-    """Everything that one job produces.
+    """Everything that one job produces. `Target.commit` writes it all and then adds the ledger entry.
 
     `report` says what was decided, `tables` are whole tables to add or replace, `findings` are the records
     that need a person's decision, `totals` is a single row of counts for the ledger, and `renamed` maps old

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import json
 import logging
+import operator
 import uuid
 from dataclasses import asdict, dataclass, field, replace
 from datetime import UTC, datetime
@@ -33,7 +34,6 @@ LEDGER = "_ledger"
 REPORT = "_reports"
 FINDINGS = "_findings"
 COMPLETION = "complete_snapshot"
-_TOTALS = "_totals"
 
 
 @dataclass(frozen=True)
@@ -89,23 +89,26 @@ class Target:
 
     def write(self, job: str, outcome: Outcome, stage: str | None = None) -> Entry:
         """Write the outputs side by side. They stay invisible until the returned entry is recorded."""
-        entry = Entry(job, stage, renamed=dict(outcome.renamed))
         version = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-        findings = None if outcome.findings is None else outcome.findings.select(F.lit(job).alias("job"), "*")
         frames = {**outcome.tables, **outcome.appended}
-        frames |= {REPORT: outcome.report, FINDINGS: findings, _TOTALS: outcome.totals}
+        if outcome.report is not None:
+            frames[REPORT] = outcome.report
+        if outcome.findings is not None:
+            frames[FINDINGS] = outcome.findings.select(F.lit(job).alias("job"), "*")
 
-        def produce(name: str) -> None:
-            frame = frames[name]
-            if name == _TOTALS:
-                entry.totals.update(frame.first().asDict())
-                return
+        def write_frame(name: str) -> Output:
             folder = f"{name}/{job}/{version}" if name in (REPORT, FINDINGS) else f"{name}/{version}"
-            rows = store(frame, f"{self.location.path}/{folder}").rows
-            entry.outputs[name] = Output(folder, rows, frame.schema.json(), name in outcome.appended)
+            rows = store(frames[name], f"{self.location.path}/{folder}").rows
+            return Output(folder, rows, frames[name].schema.json(), appended=name in outcome.appended)
 
-        concurrently(self.spark, produce, [name for name, frame in frames.items() if frame is not None])
-        return replace(entry, result_rows=entry.outputs[REPORT].rows) if REPORT in entry.outputs else entry
+        def fetch_totals() -> dict[str, object]:
+            return {} if outcome.totals is None else outcome.totals.first().asDict()
+
+        actions = [fetch_totals, *(partial(write_frame, name) for name in frames)]
+        totals, *written = concurrently(self.spark, operator.call, actions)
+        outputs = dict(zip(frames, written))
+        result_rows = outputs[REPORT].rows if REPORT in outputs else None
+        return Entry(job, stage, result_rows, totals, dict(outcome.renamed), outputs)
 
     def record(self, entry: Entry) -> None:
         """Add `entry` to the ledger. Fails if another writer has taken its place."""
@@ -151,10 +154,12 @@ class Target:
         return self.read(entry.outputs[REPORT])
 
     def findings(self) -> DataFrame:
-        """The findings of the latest run of every job."""
-        latest = {entry.job: entry.outputs.get(FINDINGS) for entry in self.entries}
-        parts = [output for output in latest.values() if output]
-        return self.read(*parts) if parts else literal_frame(self.spark, [], f"job string, {FINDING_COLUMNS}")
+        """The findings of all finished jobs. A rerun withdraws none, as it may no longer see what was changed."""
+        finders = [entry for entry in self.entries if FINDINGS in entry.outputs]
+        if not finders:
+            return literal_frame(self.spark, [], f"job string, {FINDING_COLUMNS}")
+        found = self.read(*(entry.outputs[FINDINGS] for entry in finders))
+        return found if len({entry.job for entry in finders}) == len(finders) else found.distinct()
 
     def ledger(self) -> DataFrame:
         """The ledger as stored, one row per finished job."""

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,11 +13,11 @@ from rowferry.sources.scratch import scratch_space
 from rowferry.sources.snapshot import Outcome
 from rowferry.sources.target import Target
 
-_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-
 # Nothing may be dropped for being late, so state is never evicted and has to live on disk.
 _STATE_ON_DISK = {
-    _STATE_PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
@@ -59,16 +60,22 @@ def commit_batches(
 
     trigger = {"processingTime": inbox.poll_every} if inbox.poll_every else {"availableNow": True}
     writer = stream.writeStream.option("checkpointLocation", f"{target.location.path}/_streams/{name}")
-    conf = stream.sparkSession.conf
-    defaults = {key: value for key, value in _STATE_ON_DISK.items() if conf.get(key, None) is None}
-    try:
-        for key, value in defaults.items():
-            conf.set(key, value)
+    with _state_on_disk(stream.sparkSession):
         query = writer.foreachBatch(commit).trigger(**trigger).start()
-    finally:
-        for key in defaults:
-            conf.unset(key)
     try:
         query.awaitTermination()
     finally:
         query.stop()
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """A stream keeps the settings that it starts with, so the session gets its own back right afterwards."""
+    unset = {key: value for key, value in _STATE_ON_DISK.items() if spark.conf.get(key, None) is None}
+    try:
+        for key, value in unset.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

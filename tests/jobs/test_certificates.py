@@ -1,13 +1,16 @@
 """All certificates, keys and passwords here are made up for the tests."""
 
 import base64
+import hashlib
+import re
 
 import pytest
 
 from rowferry.jobs.certificates import details, links, migration
+from rowferry.jobs.framework import expected_sql
 from rowferry.sources.snapshot import Outcome
 from rowferry.sources.target import Target
-from tests.helpers import by_id, database, rows, written
+from tests.helpers import by_id, database, duck, rows, written
 
 FINGERPRINT = "0123456789abcdef"
 CERTIFICATE = f"CERT:{FINGERPRINT};".encode()
@@ -79,3 +82,18 @@ def test_details_and_bundled_keys(spark, source, target):
         ("partners 2", "marker", FINGERPRINT, 1),
     ]
     assert rows(written(target)["bundled_keys"]) == [(3, 0, LOCKED_KEY, True, True)]
+
+
+def test_details_and_owners_of_all_certificates_agree_with_their_bytes(spark, damaged_tables, target):
+    report = details.derive_certificate_details(spark, damaged_tables, target)
+    contents = dict(rows(written(target)["certificates"], "id", "content"))
+    serials = {key: re.search(rb"CERT:([0-9a-f]{16});", content)[1].decode() for key, content in contents.items()}
+    assert rows(report, "certificate_id", "serial_number", "bundled_keys") == [
+        (key, serials[key], len(re.findall(rb"KEY:[0-9a-f]{16}:[a-z]*;", content))) for key, content in contents.items()
+    ]
+
+    sources = duck(damaged_tables).sql(expected_sql(migration.migrate_certificates))
+    owners = sources.filter("source_model = 'partners' AND coalesce(certificate_id, key_id) IS NOT NULL")
+    linked = rows(links.link_partner_certificates(spark, damaged_tables, target))
+    hashed = [(owner, key and hashlib.sha1(contents[key]).hexdigest(), key_id) for owner, key, key_id in linked]
+    assert hashed == owners.order("source_id").select("source_id, cert_sha1, key_id").fetchall()

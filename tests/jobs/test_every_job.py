@@ -7,7 +7,7 @@ from rowferry.plans.directory import all_jobs
 from rowferry.sources.catalog import DATABASE
 from rowferry.sources.files import read_snapshot
 from rowferry.sources.target import Target
-from tests.helpers import bag, database, physical_plan
+from tests.helpers import bag, configured, database, physical_plan
 
 JOBS = all_jobs()
 DECLARED_TABLES = {spec.name for spec in DATABASE}
@@ -96,3 +96,10 @@ def test_no_plan_pairs_all_rows_or_calls_python_per_row(source, pool):
     for name, text in zip(JOBS, pool.map(plans, JOBS.values())):
         for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
             assert operator not in text, name
+
+
+def test_filters_and_column_lists_reach_the_files(spark, source):
+    with configured({"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = physical_plan(JOBS["last_customer_message"](spark, source))
+    assert "EqualTo(model,doc_files)" in plan
+    assert "ReadSchema: struct<id:bigint,model:string,res_id:bigint,author_id:bigint>" in plan

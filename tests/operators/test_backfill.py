@@ -20,6 +20,7 @@ def parents():
     [
         ({}, [10, 5, None, None, 10], [1]),
         ({"fallback": 1}, [10, 5, 1, 1, 10], [1]),
+        ({"fallback": 1, "sparse": True}, [10, 5, 1, 1, 10], [1]),
         ({"overwrite": True}, [10, 10, None, None, 10], [1, 2]),
         ({"where": "id > 1", "fallback": 1}, [None, 5, 1, 1, 10], []),
     ],

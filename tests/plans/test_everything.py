@@ -1,7 +1,9 @@
+from collections import Counter
+
 from rowferry.jobs.audits.integrity import audit_constraints
 from rowferry.jobs.payroll.contracts import migrate_states_and_periods
 from rowferry.plans.dry_run import preview_changes
-from rowferry.plans.everything import EVERYTHING, upgrade_everything
+from rowferry.plans.everything import EVERYTHING, PAYSLIP_COLUMNS, upgrade_everything
 from rowferry.plans.runner import steps_of
 from rowferry.sources.files import open_snapshot, read_snapshot
 from tests.helpers import database, rows
@@ -28,3 +30,14 @@ def test_a_dry_run_counts_changed_cells(spark):
     assert rows(preview_changes(spark, source)) == [("payslip_lines", "values_changed", "company_id", 1)]
     changes = dict(rows(preview_changes(spark, source, [migrate_states_and_periods]), "column_name", "row_count"))
     assert (changes["state"], changes["legacy_state"]) == (1, 2)
+
+
+def test_a_dry_run_agrees_with_comparing_all_cells(spark, damaged_tables):
+    source = open_snapshot(spark, damaged_tables)
+    before = {row.id: row.asDict() for row in source["payslip_lines"].collect()}
+    after = PAYSLIP_COLUMNS.transform(source).tables["payslip_lines"].collect()
+    # Cells are compared as text, so that NaN equals NaN.
+    changed = Counter(
+        name for row in after for name in row.asDict() if repr(row[name]) != repr(before[row.id].get(name))
+    )
+    assert dict(rows(preview_changes(spark, source), "column_name", "row_count")) == changed

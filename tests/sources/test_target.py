@@ -5,6 +5,7 @@ from pyspark.errors import PySparkException
 
 from rowferry.frames import concurrently
 from rowferry.jobs.framework import open_target
+from rowferry.operators.findings import as_findings
 from rowferry.sources.files import open_snapshot
 from rowferry.sources.scratch import materialize, scratch_space, shared_folder
 from rowferry.sources.snapshot import Outcome, Snapshot, SnapshotError
@@ -48,6 +49,12 @@ def test_a_target_is_a_snapshot_only_once_completed(spark, target):
     assert rows(snapshot["old"]) == [(2,)]
 
 
+def test_a_rerun_neither_withdraws_nor_repeats_findings(spark, target):
+    for found in (ids(1, 2), ids(2)):
+        Target(spark, target).commit("job", Outcome(findings=as_findings(found, "t", "odd")))
+    assert rows(Target(spark, target).findings(), "record_id") == [(1,), (2,)]
+
+
 def test_the_source_is_never_a_target(spark, tmp_path):
     for inside in (f"{tmp_path}/old", f"file://{tmp_path}/old/new"):
         with pytest.raises(ValueError, match="outside the source"):
