@@ -30,6 +30,8 @@ log = logging.getLogger("rowferry")
 
 EXIT_CHECKS_FAILED, EXIT_BAD_SNAPSHOT = 1, 3
 PASSWORD_VARIABLE = "ROWFERRY_DB_PASSWORD"
+STREAM_FORMATS = ("parquet", "orc", "json")
+EXPORT_FORMATS = (*STREAM_FORMATS, "csv")
 
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], DataFrame]
@@ -113,20 +115,21 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     commands.add_parser("jobs", help="List the jobs.").set_defaults(command=None)
 
-    def add(command: Command, *positionals: str, with_format: bool = False) -> argparse.ArgumentParser:
+    def add(command: Command, *positionals: str, formats: Sequence[str] = ()) -> argparse.ArgumentParser:
         sub = commands.add_parser(command.__name__.lstrip("_"), help=command.__doc__, description=command.__doc__)
         sub.set_defaults(command=command)
         for name in positionals:
             sub.add_argument(name)
-        if with_format:
-            sub.add_argument("--format", default="parquet", help="parquet, orc, json or csv")
+        if formats:
+            sub.add_argument("--format", default="parquet", choices=formats)
         return sub
 
     job_name = {"choices": all_jobs(), "metavar": "job"}
     for transfer in (add(_export, "url", "target"), add(_load, "source", "url")):
         transfer.add_argument("--user", help=f"the password is read from {PASSWORD_VARIABLE}")
-    add(_describe, "source", with_format=True)
-    add(_import, "source", "target", with_format=True).add_argument("--file-store", help="folder of attachment files")
+    add(_describe, "source", formats=EXPORT_FORMATS)
+    importing = add(_import, "source", "target", formats=EXPORT_FORMATS)
+    importing.add_argument("--file-store", help="the folder of attachment files")
     add(_preview, "source").add_argument("jobs", nargs="+", **job_name)
     run = add(_run, "source")
     run.add_argument("job", **job_name)
@@ -135,7 +138,7 @@ def _parser() -> argparse.ArgumentParser:
     add(_complete, "source", "target")
     add(_upgrade, "source", "target").add_argument("--everything", action="store_true", help="run all jobs")
     add(_verify, "source", "target")
-    follow = add(_follow, "source", "inbox", "target", with_format=True)
+    follow = add(_follow, "source", "inbox", "target", formats=STREAM_FORMATS)
     follow.add_argument("stream", choices=["messages", "replies", "properties"])
     follow.add_argument("--poll-every", help="keep running and look for files this often, such as '1 minute'")
     add(_ledger, "target")

@@ -1 +1 @@
-"""Read-only jobs that judge a snapshot before or after the upgrade."""
+"""Read-only jobs that check a snapshot before or after the upgrade."""

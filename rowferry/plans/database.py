@@ -50,6 +50,6 @@ def upgrade_database(
     """
     snapshot = source if isinstance(source, Snapshot) else read_snapshot(spark, source, catalog=catalog)
     store = open_target(spark, source, target, "upgrade_database")
-    run_plan(UPGRADE, snapshot, store, judge_by_source=True)
+    run_plan(UPGRADE, snapshot, store, decide_on_source=True)
     store.complete(snapshot)
     return store.ledger().where("stage IS NOT NULL").select("job", "seq", "stage", "result_rows")

@@ -22,14 +22,14 @@ def steps_of(plan: Plan) -> list[tuple[str, tuple[Job, ...]]]:
     return [(stage, step if isinstance(step, tuple) else (step,)) for stage, steps in plan.items() for step in steps]
 
 
-def run_plan(plan: Plan, source: Snapshot, target: Target, *, judge_by_source: bool = False) -> None:
+def run_plan(plan: Plan, source: Snapshot, target: Target, *, decide_on_source: bool = False) -> None:
     """Run the jobs that the target's ledger lacks, and record them in the plan's order.
 
-    Every step changes the tables as the previous one left them. With `judge_by_source` its jobs still base their
+    Every step changes the tables as the previous one left them. With `decide_on_source` its jobs still base their
     decisions on the source's values. A job whose tables or columns are absent is noted in the ledger and skipped.
     """
     for stage, jobs in steps_of(plan):
-        db = target.over(source.deciding_on(source) if judge_by_source else source)
+        db = target.over(source.deciding_on(source) if decide_on_source else source)
         pending = [each for each in jobs if not target.last(each.__name__)]
         entries = concurrently(db.spark, partial(_attempt, db=db, target=target, stage=stage), pending)
         written = [name for entry in entries for name in entry.tables]

@@ -94,5 +94,5 @@ def verify_target(spark: SparkSession, source: Source, target: str) -> DataFrame
 def verify_upgrade(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Rehearse the checked jobs into `target`, unless it has them already, and verify what was written."""
     snapshot, store = as_snapshot(spark, source), open_target(spark, source, target, "verify_upgrade")
-    run_plan(VERIFIED_JOBS, snapshot, store, judge_by_source=True)
+    run_plan(VERIFIED_JOBS, snapshot, store, decide_on_source=True)
     return verify_target(spark, snapshot, store.location.path)

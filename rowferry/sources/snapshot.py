@@ -85,7 +85,7 @@ class Snapshot(Mapping[str, DataFrame]):
         return self if self._origin is None else self._origin
 
     def deciding_on(self, origin: Snapshot) -> Snapshot:
-        """The same tables, for jobs that are to judge by `origin` and apply their changes here."""
+        """The same tables, for jobs that are to decide on `origin` and apply their changes here."""
         return Snapshot(self.spark, self._tables, self.renamed, origin)
 
     def replacing(self, tables: Mapping[str, Table], renamed: Mapping[str, str] | None = None) -> Snapshot:

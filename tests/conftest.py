@@ -20,7 +20,8 @@ settings.load_profile("spark")
 @pytest.fixture(scope="session", autouse=True)
 def spark() -> Iterator[SparkSession]:
     session = build_session(
-        "local[*]",
+        # Two attempts per task, so that retries can be tested.
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
