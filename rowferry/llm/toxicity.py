@@ -2,8 +2,8 @@
 
 Both models back off to the same pooled continuation counts, so an expression that one class has never shown is
 unlikely there but not impossible. Toxic text is mostly ordinary words, and chance differences in those would drown
-the few that matter. The models therefore predict only the words and word stems whose use differs clearly between the
-classes, and one symbol for all the rest, whose spelling they share. Frequent words still serve as history.
+the few that matter. The models therefore predict only the words and word stems that toxic text uses clearly more
+often, and one symbol for all the rest, whose spelling they share. Frequent words still serve as history.
 """
 
 from __future__ import annotations
@@ -49,13 +49,14 @@ _CALIBRATION_SHARE = 4
 class ToxicitySettings:
     """How `fit_toxicity` learns. The limits on rows, words and n-grams bound all that is collected or broadcast.
 
-    A word or stem is predicted if one class uses it `min_rate_ratio` times as often as the other, with a
-    log-likelihood-ratio statistic (Dunning, 1993) of `min_evidence` or more.
+    A word or stem is predicted if toxic text uses it `min_rate_ratio` times as often as ordinary text, with a
+    log-likelihood-ratio statistic (Dunning, 1993) of `min_evidence` or more. The reverse is left out on purpose: a
+    language that the few toxic examples happen to lack would otherwise count as proof of innocence.
     """
 
     order: int = 3
     discount: float = 0.75
-    min_rate_ratio: float = 12.0
+    min_rate_ratio: float = 8.0
     min_evidence: float = 16.0
     max_training_rows: int = 200_000
     max_predicted: int = 50_000
@@ -265,7 +266,7 @@ def _choose_vocabulary(training: DataFrame, settings: ToxicitySettings) -> Vocab
         .dropna()
         .groupBy("unit")
         .agg(F.sum(toxic).alias("toxic"), F.sum(ordinary).alias("ordinary"))
-        .where((F.greatest(*rates) >= settings.min_rate_ratio * F.least(*rates)) & (evidence >= settings.min_evidence))
+        .where((rates[0] >= settings.min_rate_ratio * rates[1]) & (evidence >= settings.min_evidence))
         .orderBy(evidence.desc(), "unit")
         .limit(settings.max_predicted)
     )
