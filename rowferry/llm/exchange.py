@@ -38,16 +38,14 @@ class Spans(NamedTuple):
     start: np.ndarray
     stop: np.ndarray
 
-    def by_document(self) -> dict[str, pa.Array]:
-        """One row per document. Spans that touch are merged, except empty ones, and each is packed into a long."""
+    def rows(self) -> dict[str, np.ndarray]:
+        """One row per `span`, packed into a long. Spans that touch are merged first, except empty ones."""
         order = np.lexsort((self.start, self.variant, self.doc))
         doc, variant, start, stop = (field[order].astype(np.int64) for field in self)
-        new_doc, empty = group_starts(doc, variant), start == stop
-        apart = new_doc | empty | np.roll(empty, 1) | (start > np.roll(stop, 1))
+        empty = start == stop
+        apart = group_starts(doc, variant) | empty | np.roll(empty, 1) | (start > np.roll(stop, 1))
         packed = start[apart] << 32 | np.maximum.reduceat(stop, np.flatnonzero(apart))
-        offsets = np.append(np.flatnonzero(new_doc[apart]), len(packed)).astype(np.int32)
-        spans = pa.ListArray.from_arrays(offsets, packed)
-        return {"doc": pa.array(doc[new_doc]), "variant": pa.array(variant[new_doc]), "spans": spans}
+        return {"doc": doc[apart], "variant": variant[apart], "span": packed}
 
 
 def unpack_spans(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -126,11 +124,11 @@ def find_spans(
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compress = zstandard.ZstdCompressor(level=1).compress
         kinds = {"bucket": pa.int32(), "sections": pa.list_(pa.binary())}
-        kinds |= {"doc": pa.int64(), "variant": pa.int64(), "spans": pa.list_(pa.int64())}
+        kinds |= dict.fromkeys(["doc", "variant", "span"], pa.int64())
         for made in scatter(batches):
             if isinstance(made, Spans):
-                columns = made.by_document()
-                spread = columns["doc"].to_numpy().view(np.uint64) * np.uint64(MULTIPLIERS[0]) >> 32
+                columns = made.rows()
+                spread = columns["doc"].view(np.uint64) * np.uint64(MULTIPLIERS[0]) >> 32
                 columns["bucket"] = (spread % buckets).astype(np.int32)
             else:
                 columns = {
@@ -143,13 +141,13 @@ def find_spans(
 
     def receive(bucket: pa.Table) -> pa.Table:
         decompress = zstandard.ZstdDecompressor().decompress
-        settled = bucket.select(["doc", "variant", "spans"]).drop_null()
+        settled = bucket.select(["doc", "variant", "span"]).drop_null()
         parcels = [list(map(decompress, sections.as_py())) for sections in bucket["sections"] if sections.is_valid]
         if not parcels:
             return settled
-        return pa.concat_tables([settled, pa.table(gather(parcels).by_document()).cast(settled.schema)])
+        return pa.concat_tables([settled, pa.table(gather(parcels).rows())])
 
-    spans = "doc bigint, variant bigint, spans array<bigint>"
+    spans = "doc bigint, variant bigint, span bigint"
     sent = df.mapInArrow(send, f"bucket int, sections array<binary>, {spans}")
     found = sent.repartitionById(shuffle_partitions(df), "bucket").groupBy("bucket").applyInArrow(receive, spans)
-    return stage(found).table.groupBy("doc", "variant").agg(F.flatten(F.collect_list("spans")).alias("spans"))
+    return stage(found).table.groupBy("doc", "variant").agg(F.collect_list("span").alias("spans"))
