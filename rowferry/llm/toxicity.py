@@ -9,7 +9,7 @@ often, and one symbol for all the rest, whose spelling they share. Frequent word
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -35,7 +35,7 @@ _BLOCK_BYTES = 1 << 20
 _WORDS_IN_MEMORY = 400_000
 
 # A stem is the first few characters of a word. A whole word is told from a stem by this mark after it.
-_STEM_LENGTHS = range(8, 2, -1)
+_STEM_LENGTHS = range(3, 9)
 _WORD_END = "."
 
 # The symbols for a word outside the vocabulary and for what precedes a text.
@@ -65,11 +65,18 @@ class ToxicitySettings:
 
 
 class Vocabulary:
-    """Turns texts into n-grams. A word is read as itself if that is predicted, or else as its longest such stem."""
+    """Turns texts into n-grams, given the `evidence` for each predicted word and stem.
 
-    def __init__(self, order: int, predicted: Sequence[str], history_words: Sequence[str]):
+    A word is read as whichever of itself and its stems has the most evidence, so inflections pool their counts and
+    unseen ones inherit them. A stem with just the evidence of a longer one adds only false friends, and is left out.
+    """
+
+    def __init__(self, order: int, evidence: Mapping[str, float], history_words: Sequence[str]):
+        needless = {(unit[:cut], evidence[unit]) for unit in evidence for cut in range(len(unit.rstrip(_WORD_END)))}
+        predicted = [unit for unit, _ in sorted(evidence.items() - needless, key=lambda item: (-item[1], item[0]))]
         self.order, self.size = order, 2 + len(predicted)
         self._predicted = {unit: symbol for symbol, unit in enumerate(predicted, 2)}
+        self._beginnings = {unit[: _STEM_LENGTHS.start] for unit in predicted}
         self._history = {word: symbol for symbol, word in enumerate(history_words, self.size)}
 
     def ngram_blocks(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -95,13 +102,11 @@ class Vocabulary:
             yield rows.start + row, ngrams
 
     def _symbol(self, word: str) -> int:
-        predicted = self._predicted
-        if word + _WORD_END in predicted:
-            return predicted[word + _WORD_END]
-        for length in _STEM_LENGTHS:
-            if word[:length] in predicted:
-                return predicted[word[:length]]
-        return self._history.get(word, _OTHER)
+        whole, unpredicted = word + _WORD_END, self._history.get(word, _OTHER)
+        if whole[: _STEM_LENGTHS.start] not in self._beginnings:
+            return unpredicted
+        units = (whole, *(word[:length] for length in _STEM_LENGTHS))
+        return min((self._predicted[unit] for unit in units if unit in self._predicted), default=unpredicted)
 
 
 @dataclass(frozen=True)
@@ -267,11 +272,12 @@ def _choose_vocabulary(training: DataFrame, settings: ToxicitySettings) -> Vocab
         .groupBy("unit")
         .agg(F.sum(toxic).alias("toxic"), F.sum(ordinary).alias("ordinary"))
         .where((rates[0] >= settings.min_rate_ratio * rates[1]) & (evidence >= settings.min_evidence))
-        .orderBy(evidence.desc(), "unit")
+        .select("unit", evidence.alias("evidence"))
+        .orderBy(F.desc("evidence"), "unit")
         .limit(settings.max_predicted)
     )
     frequent = words.orderBy((toxic + ordinary).desc(), "word").limit(settings.history_words)
-    return Vocabulary(settings.order, *([row[0] for row in chosen.collect()] for chosen in (predicted, frequent)))
+    return Vocabulary(settings.order, dict(predicted.collect()), [row.word for row in frequent.collect()])
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
