@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowferry.llm.arrays import MULTIPLIERS, group_starts
@@ -54,6 +54,10 @@ def unpack_spans(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return values >> 32, values & 0xFFFFFFFF
 
 
+def span_length(packed: Column) -> Column:
+    return packed.bitwiseAND(0xFFFFFFFF) - F.shiftright(packed, 32)
+
+
 def gaps(start: np.ndarray, stop: np.ndarray, length: int) -> list[slice]:
     """What lies before, between and after the maximal runs that some spans cover: one slice more than runs."""
     order = np.argsort(start)

@@ -39,6 +39,7 @@ from rowferry.llm.exchange import (
     from_planes,
     gaps,
     runs_of,
+    span_length,
     take,
     to_planes,
     unpack_spans,
@@ -84,7 +85,7 @@ def remove_repeated_passages(
     most_anchors = most_words * len(COVERS[period]) / period
     candidates = stage(
         _repeated(texts, lambda block: _anchors(block, window, period), most_anchors),
-        windows=F.expr("sum(aggregate(spans, 0L, (total, span) -> total + (span & 4294967295) - shiftright(span, 32)))"),
+        windows=F.sum(F.aggregate("spans", F.lit(0).cast("bigint"), lambda total, span: total + span_length(span))),
     )
     most_windows = min(most_words, candidates.metrics["windows"] or 0)
     extendable = texts.join(candidates.table, ["doc", "variant"])
