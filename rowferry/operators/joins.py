@@ -55,9 +55,9 @@ def flag_matches(df: DataFrame, keys: DataFrame, on: Keys, mark: str) -> DataFra
     return lookup(df, keys.select(*key_pairs(on)).distinct(), on, found=mark)
 
 
-def matching(df: DataFrame, keys: DataFrame, on: Keys) -> DataFrame:
+def matching(df: DataFrame, keys: DataFrame, on: Keys, *, null_safe: bool = False) -> DataFrame:
     """The rows whose key is in `keys`. Reduce `keys` first if one of them may be very frequent."""
-    right, condition, _ = _aligned(keys, on, keys_only=True)
+    right, condition, _ = _aligned(keys, on, null_safe, keys_only=True)
     return df.join(right, condition, "left_semi")
 
 

@@ -23,7 +23,7 @@ class Outcome:
 
     `report` says what was decided, `tables` are whole tables to add or replace, `findings` are the records
     that need a person's decision, `totals` is a single row of counts for the ledger, and `renamed` maps old
-    table names to new ones. `appended` holds the rows that a stream adds to tables of its target.
+    table names to new ones.
     """
 
     report: DataFrame | None = None
@@ -31,7 +31,6 @@ class Outcome:
     findings: DataFrame | None = None
     totals: DataFrame | None = None
     renamed: Mapping[str, str] = field(default_factory=dict)
-    appended: Mapping[str, DataFrame] = field(default_factory=dict)
 
 
 def _read_once(table: Table) -> Table:

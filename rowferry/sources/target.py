@@ -7,6 +7,9 @@
 
 Every attempt writes to folders of its own and adds its ledger entry last. Readers follow the ledger, so the
 output of a stopped attempt is never seen, and nothing is ever overwritten or deleted.
+
+A stream adds a part to its tables with every batch, and its entry lists all their parts. That entry replaces the
+stream's previous one, so the entries that a reader needs do not grow with the number of batches.
 """
 
 from __future__ import annotations
@@ -15,6 +18,8 @@ import json
 import logging
 import operator
 import uuid
+from bisect import bisect_left
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import UTC, datetime
 from functools import partial
@@ -23,8 +28,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rowferry.frames import concurrently, literal_frame
+from rowferry.frames import concurrently, literal_frame, union_all
 from rowferry.operators.findings import FINDING_COLUMNS
+from rowferry.sources.merging import Merge
 from rowferry.sources.snapshot import Outcome, Snapshot, SnapshotError
 from rowferry.sources.storage import Location, store
 
@@ -35,20 +41,40 @@ REPORT = "_reports"
 FINDINGS = "_findings"
 COMPLETION = "complete_snapshot"
 
+# A stream's table may have this many parts before a batch starts to absorb the small ones.
+_PARTS_LEFT_ALONE = 8
+
 
 @dataclass(frozen=True)
 class Output:
-    """Written rows: their folder below the target, count and schema, and whether they extend earlier ones."""
+    """Written rows: their folder below the target, count and schema.
+
+    A stream's table also consists of the `older` parts, oldest first, and is read through its `merge` if it has one.
+    """
 
     folder: str
     rows: int
     schema: str
-    appended: bool = False
+    older: dict[str, int] = field(default_factory=dict)
+    merge: Merge | None = None
+
+    @classmethod
+    def from_dict(cls, values: dict) -> Output:
+        merge = values.get("merge") and Merge(**values["merge"])
+        return cls(values["folder"], values["rows"], values["schema"], values.get("older", {}), merge)
+
+    @property
+    def parts(self) -> dict[str, int]:
+        """Every folder with its number of rows."""
+        return self.older | {self.folder: self.rows}
 
 
 @dataclass(frozen=True)
 class Entry:
-    """The ledger's record of one finished job. It gets its `seq`, counted from 1, when it is recorded."""
+    """The ledger's record of one finished job, or of a stream up to and including a `batch`.
+
+    When it is recorded it gets its `seq`, counted from 1, and those of the earlier entries that are still `in_force`.
+    """
 
     job: str
     stage: str | None = None
@@ -56,12 +82,15 @@ class Entry:
     totals: dict[str, object] = field(default_factory=dict)
     renamed: dict[str, str] = field(default_factory=dict)
     outputs: dict[str, Output] = field(default_factory=dict)
+    batch: int | None = None
     seq: int = 0
+    in_force: list[int] = field(default_factory=list)
 
     @classmethod
     def from_json(cls, text: str) -> Entry:
         values = json.loads(text)
-        outputs = {name: Output(**output) for name, output in values.pop("outputs").items()}
+        values.setdefault("in_force", list(range(1, values["seq"])))
+        outputs = {name: Output.from_dict(output) for name, output in values.pop("outputs").items()}
         return cls(**values, outputs=outputs)
 
     @property
@@ -75,9 +104,10 @@ class Target:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.location = Location(spark, folder)
-        self._ledger = self.location / LEDGER
-        names = [name for name in self._ledger.names() if name.endswith(".json")]
-        self.entries = [Entry.from_json((self._ledger / name).read_text()) for name in names]
+        self.entries: list[Entry] = []
+        if recorded := self._count_entries():
+            latest = Entry.from_json(self._entry_file(recorded).read_text())
+            self.entries = [*(Entry.from_json(self._entry_file(seq).read_text()) for seq in latest.in_force), latest]
 
     def last(self, job: str) -> Entry | None:
         """The latest entry of `job`, if it has ever finished here."""
@@ -87,11 +117,31 @@ class Target:
         """Write a job's outcome so that all of it becomes visible at once."""
         self.record(self.write(job, outcome, stage))
 
-    def write(self, job: str, outcome: Outcome, stage: str | None = None) -> Entry:
-        """Write the outputs side by side. They stay invisible until the returned entry is recorded."""
+    def commit_batch(self, stream: str, batch: int, rows: Mapping[str, DataFrame], merge: Merge | None = None) -> None:
+        """Append the `rows` of a stream's batch to their tables, or with `merge` upsert them, visibly at once.
+
+        A batch writes one new part per table. It rewrites older parts only if they are many and small.
+        """
+        current = {name: output for entry in self.entries for name, output in entry.tables.items() if name in rows}
+        kept = {name: _parts_to_keep(output.parts) for name, output in current.items()}
+
+        def new_part(name: str) -> DataFrame:
+            absorbed = [folder for folder in current[name].parts if folder not in kept[name]] if name in kept else []
+            part = union_all([rows[name], self._scan(current[name], absorbed) if absorbed else None])
+            return merge.reduce(part) if merge else part
+
+        written = self.write(stream, Outcome(tables={name: new_part(name) for name in rows})).outputs
+        outputs = {name: replace(output, older=kept.get(name, {}), merge=merge) for name, output in written.items()}
+        self.record(Entry(stream, outputs=outputs, batch=batch))
+
+    def write(self, job: str, outcome: Outcome, stage: str | None = None, *, keep_report: bool = True) -> Entry:
+        """Write the outputs side by side. They stay invisible until the returned entry is recorded.
+
+        Without `keep_report`, the rows of the report are only counted.
+        """
         version = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-        frames = {**outcome.tables, **outcome.appended}
-        if outcome.report is not None:
+        frames = dict(outcome.tables)
+        if outcome.report is not None and keep_report:
             frames[REPORT] = outcome.report
         if outcome.findings is not None:
             frames[FINDINGS] = outcome.findings.select(F.lit(job).alias("job"), "*")
@@ -99,22 +149,27 @@ class Target:
         def write_frame(name: str) -> Output:
             folder = f"{name}/{job}/{version}" if name in (REPORT, FINDINGS) else f"{name}/{version}"
             rows = store(frames[name], f"{self.location.path}/{folder}").rows
-            return Output(folder, rows, frames[name].schema.json(), appended=name in outcome.appended)
+            return Output(folder, rows, frames[name].schema.json())
 
         def fetch_totals() -> dict[str, object]:
             return {} if outcome.totals is None else outcome.totals.first().asDict()
 
-        actions = [fetch_totals, *(partial(write_frame, name) for name in frames)]
-        totals, *written = concurrently(self.spark, operator.call, actions)
+        def count_report() -> int | None:
+            return None if outcome.report is None or keep_report else outcome.report.count()
+
+        actions = [fetch_totals, count_report, *(partial(write_frame, name) for name in frames)]
+        totals, counted, *written = concurrently(self.spark, operator.call, actions)
         outputs = dict(zip(frames, written))
-        result_rows = outputs[REPORT].rows if REPORT in outputs else None
+        result_rows = outputs[REPORT].rows if REPORT in outputs else counted
         return Entry(job, stage, result_rows, totals, dict(outcome.renamed), outputs)
 
     def record(self, entry: Entry) -> None:
         """Add `entry` to the ledger. Fails if another writer has taken its place."""
-        entry = replace(entry, seq=len(self.entries) + 1)
-        (self._ledger / f"{entry.seq:010d}.json").publish_text(json.dumps(asdict(entry)) + "\n")
-        self.entries.append(entry)
+        earlier = [other for other in self.entries if other.batch is None or other.job != entry.job]
+        seq = self.entries[-1].seq + 1 if self.entries else 1
+        entry = replace(entry, seq=seq, in_force=[other.seq for other in earlier])
+        self._entry_file(seq).publish_text(json.dumps(asdict(entry)) + "\n")
+        self.entries = [*earlier, entry]
         rows = {name: output.rows for name, output in entry.outputs.items()}
         log.info("%s finished in %s: rows %s, totals %s", entry.job, self.location.path, rows, entry.totals)
 
@@ -123,28 +178,28 @@ class Target:
         written, current = self.tables(), self.over(source)
         pending = {name: current[name] for name in current if name not in written}
         earlier = self.last(COMPLETION)
-        if earlier is None or any(FINDINGS in entry.outputs for entry in self.entries[earlier.seq :]):
+        if earlier is None or any(FINDINGS in entry.outputs for entry in self.entries if entry.seq > earlier.seq):
             pending["findings"] = self.findings()
         if pending:
             self.commit(COMPLETION, Outcome(tables=pending, renamed=source.renamed))
 
     def over(self, source: Snapshot) -> Snapshot:
         """`source` with the changes of every finished job."""
-        parts: dict[str, list[Output]] = {}
         for entry in self.entries:
-            for name, output in entry.tables.items():
-                parts[name] = [*parts.get(name, []), output] if output.appended else [output]
-            source = source.replacing({name: partial(self.read, *parts[name]) for name in entry.tables}, entry.renamed)
+            readers = {name: partial(self.read, output) for name, output in entry.tables.items()}
+            source = source.replacing(readers, entry.renamed)
         return source
 
     def tables(self) -> Snapshot:
         """The latest version of each table written here."""
         return self.over(Snapshot(self.spark, {}))
 
-    def read(self, *outputs: Output) -> DataFrame:
-        """The rows of one or more outputs that share a schema."""
-        schema = StructType.fromJson(json.loads(outputs[0].schema))
-        return self.spark.read.schema(schema).parquet(*(f"{self.location.path}/{o.folder}" for o in outputs))
+    def read(self, output: Output) -> DataFrame:
+        """The rows of all parts of an output."""
+        base, *later = output.parts
+        if output.merge is None or not later:
+            return self._scan(output, [base, *later])
+        return output.merge.apply(self._scan(output, [base]), self._scan(output, later))
 
     def report(self, job: str) -> DataFrame:
         """What the latest run of `job` decided."""
@@ -158,12 +213,42 @@ class Target:
         finders = [entry for entry in self.entries if FINDINGS in entry.outputs]
         if not finders:
             return literal_frame(self.spark, [], f"job string, {FINDING_COLUMNS}")
-        found = self.read(*(entry.outputs[FINDINGS] for entry in finders))
+        found = self._scan(finders[0].outputs[FINDINGS], [entry.outputs[FINDINGS].folder for entry in finders])
         return found if len({entry.job for entry in finders}) == len(finders) else found.distinct()
 
     def ledger(self) -> DataFrame:
-        """The ledger as stored, one row per finished job."""
+        """The ledger as stored, one row per finished job and per stream."""
         schema = "job string, seq int, stage string, result_rows bigint, totals map<string,string>"
         if not self.entries:
             return literal_frame(self.spark, [], schema)
-        return self.spark.read.schema(schema).json(f"{self._ledger.path}/*.json")
+        return self.spark.read.schema(schema).json([self._entry_file(entry.seq).path for entry in self.entries])
+
+    def _scan(self, like: Output, folders: Sequence[str]) -> DataFrame:
+        schema = StructType.fromJson(json.loads(like.schema))
+        return self.spark.read.schema(schema).parquet(*(f"{self.location.path}/{folder}" for folder in folders))
+
+    def _entry_file(self, seq: int) -> Location:
+        return self.location / f"{LEDGER}/{seq:010d}.json"
+
+    def _count_entries(self) -> int:
+        """Entries are numbered without gaps, so the last is found by bisection, without listing them all."""
+        absent = 1
+        while self._entry_file(absent).exists():
+            absent *= 2
+        return bisect_left(range(absent), True, absent // 2 + 1, key=lambda seq: not self._entry_file(seq).exists()) - 1
+
+
+def _parts_to_keep(parts: dict[str, int]) -> dict[str, int]:
+    """The oldest parts, as long as each has more rows than all later ones together.
+
+    A row is thus rewritten only when its part at least doubles, and parts are as few as the logarithm of the rows.
+    """
+    if len(parts) < _PARTS_LEFT_ALONE:
+        return parts
+    kept, later = {}, sum(parts.values())
+    for folder, rows in parts.items():
+        later -= rows
+        if rows <= later:
+            break
+        kept[folder] = rows
+    return kept

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rowferry.sources.catalog import TableSpec
+from rowferry.sources.merging import Merge
 from rowferry.sources.scratch import scratch_space
-from rowferry.sources.snapshot import Outcome
 from rowferry.sources.target import Target
 
 # Nothing may be dropped for being late, so state is never evicted and has to live on disk.
@@ -41,22 +41,27 @@ class Inbox:
 
 
 def commit_batches(
-    stream: DataFrame, inbox: Inbox, target: Target, name: str, handle: Callable[[DataFrame], Outcome]
+    stream: DataFrame,
+    inbox: Inbox,
+    target: Target,
+    name: str,
+    handle: Callable[[DataFrame], Mapping[str, DataFrame]],
+    merge: Merge | None = None,
 ) -> None:
-    """Commit `handle(batch)` to `target` for every batch of `stream`.
+    """For every batch of `stream`, add the rows that `handle` gives per table to `target`, or with `merge` upsert them.
 
-    Spark repeats a batch whose end it did not get to record. The ledger knows each committed batch by its number,
+    Spark repeats a batch whose end it did not get to record. The ledger knows the last committed batch by its number,
     so a repeat writes nothing.
     """
 
     def commit(batch: DataFrame, number: int) -> None:
-        job = f"{name}/{number}"
-        if target.last(job):
+        committed = target.last(name)
+        if committed and number <= committed.batch:
             # Stateful operators still have to see the rows.
             batch.write.format("noop").mode("append").save()
             return
         with scratch_space(target.spark):
-            target.commit(job, handle(batch))
+            target.commit_batch(name, number, handle(batch), merge)
 
     trigger = {"processingTime": inbox.poll_every} if inbox.poll_every else {"availableNow": True}
     writer = stream.writeStream.option("checkpointLocation", f"{target.location.path}/_streams/{name}")

@@ -10,8 +10,8 @@ from rowferry.functions.basics import first_case
 from rowferry.jobs.framework import Source, as_snapshot, open_target
 from rowferry.operators.joins import lookup, matching
 from rowferry.sources.catalog import MESSAGES
+from rowferry.sources.merging import Merge
 from rowferry.sources.scratch import materialize
-from rowferry.sources.snapshot import Outcome
 from rowferry.streaming.batches import Inbox, commit_batches
 from rowferry.streaming.upserts import upsert_stream
 
@@ -40,14 +40,14 @@ def stream_message_catch_up(spark: SparkSession, source: Source, inbox: Inbox, t
         "res_id": F.expr("IF(outcome = 'moved', employee_id, res_id)"),
     }
 
-    def migrate(batch: DataFrame) -> Outcome:
+    def migrate(batch: DataFrame) -> dict[str, DataFrame]:
         # The batch passes through the state once. It is read back by the caller's session, because that of a
         # stateful stream has no adaptive execution and would leave a busy contract to a single task.
         arrived = spark.read.schema(batch.schema).parquet(*materialize(batch).inputFiles())
         joined = lookup(arrived, contracts, {"id": "res_id"}, found="known", where="model = 'hr_contracts'")
         messages = joined.withColumn("outcome", outcome).withColumns(moves).drop("employee_id", "known")
         held_back = F.col("outcome") == "quarantined"
-        return Outcome(appended={MIGRATED: messages.where(~held_back), QUARANTINED: messages.where(held_back)})
+        return {MIGRATED: messages.where(~held_back), QUARANTINED: messages.where(held_back)}
 
     commit_batches(inbox.stream(spark, MESSAGES).dropDuplicates(["id"]), inbox, store, MIGRATED, migrate)
     nothing = literal_frame(spark, [], "id bigint, model string, res_id bigint, sent_at timestamp_ntz, outcome string")
@@ -62,15 +62,9 @@ def stream_last_customer_message(spark: SparkSession, source: Source, inbox: Inb
     def replies(batch: DataFrame) -> DataFrame:
         """Each author's last message is found before the join, so a busy conversation adds one row to it."""
         rows = batch.selectExpr("res_id AS file_id", "author_id", "id AS last_reply_id", "sent_at")
-        by_author = _latest(rows, "file_id", "author_id")
+        by_author = Merge(["file_id", "author_id"], "last_reply_id").reduce(rows)
         return matching(by_author, chats, {"id": "file_id", "partner_id": "author_id"}).drop("author_id")
 
     stream = inbox.stream(spark, MESSAGES).where("model = 'doc_files'").select("id", "res_id", "author_id", "sent_at")
     store = open_target(spark, source, target, LAST_REPLIES)
-    return upsert_stream(stream, inbox, store, LAST_REPLIES, replies, lambda rows: _latest(rows, "file_id"))
-
-
-def _latest(replies: DataFrame, *keys: str) -> DataFrame:
-    return replies.groupBy(*keys).agg(
-        F.expr("max(last_reply_id) AS last_reply_id"), F.expr("max_by(sent_at, last_reply_id) AS sent_at")
-    )
+    return upsert_stream(stream, inbox, store, LAST_REPLIES, replies, Merge(["file_id"], "last_reply_id"))

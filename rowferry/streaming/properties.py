@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rowferry.sources.catalog import PROPERTY_VALUES
+from rowferry.sources.merging import Merge
 from rowferry.sources.target import Target
 from rowferry.streaming.batches import Inbox
 from rowferry.streaming.upserts import upsert_stream
@@ -18,12 +18,8 @@ def _as_versions(batch: DataFrame) -> DataFrame:
     return batch.selectExpr(*KEY, "id AS property_id", *VALUES, "1L AS versions")
 
 
-def _keep_latest(rows: DataFrame) -> DataFrame:
-    winner = F.max_by(F.struct("property_id", *VALUES), "property_id").alias("winner")
-    return rows.groupBy(*KEY).agg(winner, F.expr("sum(versions) AS versions")).select(*KEY, "winner.*", "versions")
-
-
 def stream_property_upserts(spark: SparkSession, inbox: Inbox, target: str) -> DataFrame:
     """Keep `current_properties` current: per key, the row with the highest id and the number of `versions`."""
     stream = inbox.stream(spark, PROPERTY_VALUES)
-    return upsert_stream(stream, inbox, Target(spark, target), "current_properties", _as_versions, _keep_latest)
+    merge = Merge(KEY, "property_id", summed=["versions"])
+    return upsert_stream(stream, inbox, Target(spark, target), "current_properties", _as_versions, merge)

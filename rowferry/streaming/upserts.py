@@ -6,48 +6,20 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from rowferry.frames import literal_frame, union_all
-from rowferry.sources.snapshot import Outcome
-from rowferry.sources.target import Output, Target
+from rowferry.frames import literal_frame
+from rowferry.sources.merging import Merge
+from rowferry.sources.target import Target
 from rowferry.streaming.batches import Inbox, commit_batches
 
-Step = Callable[[DataFrame], DataFrame]
 
-
-def upsert_stream(stream: DataFrame, inbox: Inbox, target: Target, table: str, prepare: Step, merge: Step) -> DataFrame:
+def upsert_stream(
+    stream: DataFrame, inbox: Inbox, target: Target, table: str, prepare: Callable[[DataFrame], DataFrame], merge: Merge
+) -> DataFrame:
     """Upsert every batch of `stream` into `table`, and return the table as read back from the target.
 
-    `prepare` turns a batch into rows of the table, and `merge` reduces such rows to one per key. It must give the
-    same result however the rows are grouped into calls, so that batch boundaries and arrival order do not matter.
-
-    Rewriting a large table for every small batch would cost quadratic time. So a batch is stored as a set of
-    changes until the changes are as many as the table's rows, or the run ends; only then are they merged in.
+    `prepare` turns a batch into rows of the table. Each batch is stored as a set of changes, which every reader of
+    the target merges in, so the table is current as soon as the batch is recorded and is not rewritten for it.
     """
-    changes = f"_changes/{table}"
-
-    def stored() -> tuple[list[Output], list[Output]]:
-        """The table's latest version, if any, and the changes since."""
-        version, pending = [], []
-        for entry in target.entries:
-            if table in entry.outputs:
-                version, pending = [entry.outputs[table]], []
-            elif changes in entry.outputs:
-                pending.append(entry.outputs[changes])
-        return version, pending
-
-    def merged(parts: list[Output], batch: DataFrame | None = None) -> Outcome:
-        return Outcome(tables={table: merge(union_all([target.read(*parts) if parts else None, batch]))})
-
-    def upsert(batch: DataFrame) -> Outcome:
-        version, pending = stored()
-        if sum(part.rows for part in pending) >= sum(part.rows for part in version):
-            return merged(version + pending, prepare(batch))
-        return Outcome(tables={changes: merge(prepare(batch))})
-
-    commit_batches(stream, inbox, target, table, upsert)
-    version, pending = stored()
-    if pending:
-        target.commit(f"{table}/merge", merged(version + pending))
-    if not version:
-        return prepare(literal_frame(target.spark, [], stream.schema.toDDL()))
-    return target.tables()[table]
+    commit_batches(stream, inbox, target, table, lambda batch: {table: prepare(batch)}, merge)
+    written = target.tables()
+    return written[table] if table in written else prepare(literal_frame(target.spark, [], stream.schema.toDDL()))

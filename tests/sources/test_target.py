@@ -7,11 +7,12 @@ from rowferry.frames import concurrently
 from rowferry.jobs.framework import open_target
 from rowferry.operators.findings import as_findings
 from rowferry.sources.files import open_snapshot
+from rowferry.sources.merging import Merge
 from rowferry.sources.scratch import materialize, scratch_space, shared_folder
 from rowferry.sources.snapshot import Outcome, Snapshot, SnapshotError
 from rowferry.sources.storage import Location
-from rowferry.sources.target import Target
-from tests.helpers import ids, rows, written
+from rowferry.sources.target import Entry, Target
+from tests.helpers import frame, ids, rows, written
 
 
 def test_output_without_a_ledger_entry_is_invisible(spark, target):
@@ -55,6 +56,32 @@ def test_a_rerun_neither_withdraws_nor_repeats_findings(spark, target):
     assert rows(Target(spark, target).findings(), "record_id") == [(1,), (2,)]
 
 
+def test_opening_a_target_reads_few_entries_however_many_batches_it_has(spark, target, monkeypatch):
+    store = Target(spark, target)
+    store.commit("job", Outcome(tables={"t": ids(1)}))
+    for batch in range(1000):
+        store.record(Entry(f"stream{batch % 2}", batch=batch))
+    read, read_text = [], Location.read_text
+    monkeypatch.setattr(Location, "read_text", lambda file: read.append(file) or read_text(file))
+    reopened = Target(spark, target)
+    assert len(read) == 3
+    assert rows(reopened.ledger(), "seq", "job") == [(1, "job"), (1000, "stream0"), (1001, "stream1")]
+    assert rows(reopened.tables()["t"]) == [(1,)]
+
+
+@pytest.mark.parametrize("merge", [None, Merge(["key"], "version", ["seen"])])
+def test_small_parts_are_compacted_and_the_large_one_is_left_alone(spark, target, merge):
+    store, schema = Target(spark, target), "key int, version int, seen bigint"
+    store.commit_batch("stream", 0, {"t": frame(schema, *((key, 0, 1) for key in range(100)))}, merge)
+    base = store.last("stream").outputs["t"].folder
+    for batch in range(1, 21):
+        store.commit_batch("stream", batch, {"t": frame(schema, (batch % 2 or None, batch, 1))}, merge)
+        assert len(parts := store.last("stream").outputs["t"].parts) <= 8 and base in parts
+    table = written(target)["t"]
+    assert rows(table, "count(*)", "sum(seen)") == [(101 if merge else 120, 120)]
+    assert rows(table.where("version > 18"), "key", "seen") == ([(None, 10), (1, 11)] if merge else [(None, 1), (1, 1)])
+
+
 def test_the_source_is_never_a_target(spark, tmp_path):
     for inside in (f"{tmp_path}/old", f"file://{tmp_path}/old/new"):
         with pytest.raises(ValueError, match="outside the source"):

@@ -1,3 +1,6 @@
+import time
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from datetime import datetime
 
 import pytest
@@ -75,10 +78,32 @@ def test_a_repeated_batch_is_not_counted_twice(spark, inbox, target, monkeypatch
     assert rows(table, "property_id", "value_text", "versions") == [(3, None, 3)]
 
 
-def test_small_batches_do_not_each_rewrite_the_table(spark, inbox, target):
+def test_small_batches_do_not_rewrite_the_table(spark, inbox, target):
     deliver(inbox, PROPERTY_VALUES, *({"id": key, "company_id": key} for key in range(20)))
     stream_property_upserts(spark, inbox, target)
     for key in range(3):
         deliver(inbox, PROPERTY_VALUES, {"id": 100 + key, "company_id": key})
     assert rows(stream_property_upserts(spark, inbox, target), "sum(versions)", "count(*)") == [(23, 20)]
-    assert sum("current_properties" in entry.outputs for entry in Target(spark, target).entries) == 2
+    assert spark.read.parquet(f"{target}/current_properties/*").count() == 20 + 3
+
+
+def test_readers_see_a_small_batch_while_the_stream_runs(spark, inbox, target):
+    def table_after(batch):
+        deadline = time.monotonic() + 120
+        while not any(entry.batch == batch for entry in Target(spark, target).entries):
+            assert time.monotonic() < deadline
+            time.sleep(0.1)
+        return written(target)["current_properties"]
+
+    deliver(inbox, PROPERTY_VALUES, *({"id": key, "company_id": key} for key in range(20)))
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(stream_property_upserts, spark, replace(inbox, poll_every="1 second"), target)
+        try:
+            assert table_after(0).count() == 20
+            deliver(inbox, PROPERTY_VALUES, {"id": 100, "company_id": 0}, {"id": 101, "company_id": None})
+            current = table_after(1)
+            assert current.count() == 21 and not running.done()
+            assert rows(current.where("property_id > 19"), "company_id", "versions") == [(None, 1), (0, 2)]
+        finally:
+            for query in spark.streams.active:
+                query.stop()
