@@ -47,6 +47,13 @@ def format_reference(model: str, record_id: Expression) -> Column:
     return F.concat(F.lit(f"{model},"), as_column(record_id).cast("string"))
 
 
+def formatted_id(reference: Expression, model: str) -> Column:
+    """The id, of any sign and size, of which `format_reference` makes exactly this text; null if there is none."""
+    text = as_column(reference)
+    candidate = F.substring_index(text, ",", -1).try_cast("bigint")
+    return F.when(text == format_reference(model, candidate), candidate)
+
+
 def replace_prefix(text: Expression, prefixes: Mapping[str, str]) -> Column:
     """Swap the first of the literal `prefixes` that the text starts with for its replacement."""
     column = as_column(text)

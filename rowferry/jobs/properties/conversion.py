@@ -2,38 +2,43 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable
+from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowferry.frames import literal_frame, union_all
-from rowferry.functions.basics import first_case
+from rowferry.frames import concurrently, literal_frame, union_all
 from rowferry.jobs.framework import job
 from rowferry.jobs.tables import record_keys
-from rowferry.operators.fields import Field, attach_maps, convert_fields_once, field_names, list_fields
+from rowferry.operators.fields import Field, attach_maps, convert_fields_once, list_fields
 from rowferry.operators.findings import as_findings
-from rowferry.operators.joins import flag_matches, lookup
-from rowferry.operators.properties import FIELD, extract_defaults, tenant_ids
+from rowferry.operators.joins import lookup
+from rowferry.operators.properties import FIELD, extract_defaults, spread_to_tenants, tenant_ids
 from rowferry.sources.snapshot import Outcome, Snapshot
 
 LEDGER, DEFAULTS = "property_ledger", "property_defaults"
 
 # The tables, besides `setup_records`, whose records have company-dependent fields.
 OWNER_TABLES = ("partners", "hr_contracts")
-SELECTION_VALUES = ("good", "normal", "bad")
 
+# A default may select only what the new version still offers.
+VALID_DEFAULT = "type != 'selection' OR value_text IS NULL OR value_text IN ('good', 'normal', 'bad')"
 
-def map_columns(fields: Iterable[Field]) -> dict[str, dict[str, Field]]:
+
+def map_columns(fields: DataFrame) -> dict[str, dict[str, Field]]:
     """Per owner table, the column that holds each field's map. In the shared table it names the model too."""
-    tables: dict[str, dict[str, Field]] = {}
-    for field in fields:
-        table, prefix = (field.model, "") if field.model in OWNER_TABLES else ("setup_records", f"{field.model}_")
-        tables.setdefault(table, {})[f"{prefix}{field.field}_by_company"] = field
-    return tables
+    owner = F.when(F.col("model").isin(*OWNER_TABLES), F.col("model")).otherwise("setup_records")
+
+    def columns_of(table: str) -> dict[str, Field]:
+        pattern = "{0.field}_by_company" if table in OWNER_TABLES else "{0.model}_{0.field}_by_company"
+        return {pattern.format(field): field for field in list_fields(fields.where(owner == table), table)}
 
+    tables = [*OWNER_TABLES, "setup_records"]
+    listed = concurrently(fields.sparkSession, columns_of, tables)
+    return {table: columns for table, columns in zip(tables, listed) if columns}
 
-def stored_map_keys(db: Snapshot, fields: Iterable[Field]) -> DataFrame:
+
+def stored_map_keys(db: Snapshot, fields: DataFrame) -> DataFrame:
     """The companies in each stored map of `fields`, as (model, field, record_id, tenants)."""
     found = [literal_frame(db.spark, [], "record_id bigint, model string, field string, tenants array<bigint>")]
     for table, columns in map_columns(fields).items():
@@ -51,16 +56,28 @@ def stored_map_keys(db: Snapshot, fields: Iterable[Field]) -> DataFrame:
     return union_all(found).where("tenants IS NOT NULL")
 
 
-def _is_valid_default(companies: Column) -> Column:
-    company, text = F.col("company_id"), F.col("value_text")
-    allowed_value = (F.col("type") != "selection") | text.isNull() | text.isin(*SELECTION_VALUES)
-    return allowed_value & (company.isNull() | F.array_contains(companies, company))
-
-
 def _invalid_defaults(rows: DataFrame) -> DataFrame:
     return as_findings(rows, "property_values", "invalid_default", "model || '.' || field")
 
 
+def _convert(db: Snapshot, properties: DataFrame) -> tuple[Outcome, DataFrame]:
+    """The outcome of a conversion, and every field with its status."""
+    records, companies = record_keys(db.origin, OWNER_TABLES), db["companies"]
+    fields, values, defaults, ledger = convert_fields_once(
+        properties, records, companies, db.get(LEDGER), db.get(DEFAULTS), VALID_DEFAULT
+    )
+    tables, tenants = {LEDGER: ledger, DEFAULTS: defaults.table}, tenant_ids(companies)
+    for table, columns in map_columns(fields.where("status = 'converted'")).items():
+        if table in db:
+            tables[table] = attach_maps(db[table], values, columns, tenants)
+
+    failed = fields.where("status = 'failed'")
+    findings = as_findings(failed, "property_values", "field_not_converted", "model || '.' || field", key="NULL")
+    entries = F.explode(spread_to_tenants(F.col("own"), F.col("shared"), tenants)).alias("company_id", "value")
+    report = values.select(*FIELD, "record_id", entries).select(*FIELD, "record_id", "company_id", "value.*")
+    return Outcome(report, tables, findings.union(_invalid_defaults(defaults.invalid))), fields
+
+
 @job("property_values", "companies", "setup_records")
 def convert_company_properties(db: Snapshot, models: Collection[str] | None = None) -> Outcome:
     """Give the owner tables one map per company-dependent field, optionally for some `models` only.
@@ -69,38 +86,22 @@ def convert_company_properties(db: Snapshot, models: Collection[str] | None = No
     so a rerun keeps later edits. A field with a malformed id is reported and left out of the ledger.
     """
     properties = db["property_values"] if models is None else db["property_values"].where(F.col("model").isin(*models))
-    records, companies = record_keys(db.origin, OWNER_TABLES), tenant_ids(db["companies"])
-    conversion = convert_fields_once(properties, records, companies, db.get(LEDGER))
-    defaults = extract_defaults(conversion.rows, records, _is_valid_default(companies), db.get(DEFAULTS))
-
-    tables = {LEDGER: conversion.ledger, DEFAULTS: defaults.table}
-    for table, columns in map_columns(conversion.converted).items():
-        if table in db:
-            tables[table] = attach_maps(db[table], conversion.maps, columns)
-    failed = field_names(db.spark, conversion.failed)
-    findings = as_findings(failed, "property_values", "field_not_converted", "model || '.' || field", key="NULL")
-    entries = conversion.maps.selectExpr(*FIELD, "record_id", "explode(by_tenant) AS (company_id, value)")
-    report = entries.select(*FIELD, "record_id", "company_id", "value.*")
-    return Outcome(report, tables, findings.union(_invalid_defaults(defaults.invalid)))
+    return _convert(db, properties)[0]
 
 
 @job("property_values", "companies", "setup_records")
 def resume_property_conversion(db: Snapshot) -> Outcome:
     """Finish an interrupted conversion, and tell per field whether it was done `earlier`, now or not at all."""
-    outcome = convert_company_properties.transform(db)
+    outcome, fields = _convert(db, db["property_values"])
     after = db.after(outcome)
-    fields = list_fields(db["property_values"])
-    names = field_names(db.spark, fields)
-    sizes = stored_map_keys(after, fields).groupBy(*FIELD).agg(F.expr("sum(size(tenants)) AS entries"))
-
-    progress = flag_matches(names, db.get(LEDGER, names.limit(0)), FIELD, "earlier")
-    progress = lookup(lookup(progress, after[LEDGER], FIELD, found="converted"), sizes, FIELD)
-    report = progress.select(
+    stored = stored_map_keys(after, fields.where("status != 'failed'"))
+    sizes = stored.groupBy(*FIELD).agg(F.expr("sum(size(tenants)) AS entries"))
+    report = lookup(lookup(fields, after[LEDGER], FIELD), sizes, FIELD).selectExpr(
         *FIELD,
-        first_case([("earlier", "earlier"), ("converted", "converted")], "failed").alias("status"),
+        "status",
         "record_count",
         "default_count",
-        F.expr("IF(converted, ifnull(entries, 0), NULL) AS entry_count"),
+        "IF(status = 'failed', NULL, ifnull(entries, 0)) AS entry_count",
     )
     return Outcome(report, outcome.tables, outcome.findings)
 
@@ -111,8 +112,7 @@ def extract_property_defaults(db: Snapshot) -> Outcome:
 
     A default is invalid if its company is unknown, or if it selects a value that the new version lacks.
     """
-    valid = _is_valid_default(tenant_ids(db["companies"]))
     table, extracted, invalid = extract_defaults(
-        db["property_values"], record_keys(db, ["partners"]), valid, db.get(DEFAULTS)
+        db["property_values"], record_keys(db, ["partners"]), VALID_DEFAULT, db["companies"], db.get(DEFAULTS)
     )
     return Outcome(extracted, {DEFAULTS: table}, _invalid_defaults(invalid))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from rowferry.functions.basics import first_case
 from rowferry.functions.collections import has_tenant, tenant_value
-from rowferry.functions.references import format_reference, reference_id
+from rowferry.functions.references import reference_id
 from rowferry.jobs.framework import job
 from rowferry.operators.columns import split_references
 from rowferry.operators.findings import as_findings
@@ -36,8 +36,11 @@ def spread_ledger_numbers(db: Snapshot) -> Outcome:
 
 @job("property_values", "hr_contracts", preview=True)
 def collapse_property_to_column(db: Snapshot) -> Outcome:
-    """Give each contract a plain `project_id`: the project that its lowest company had chosen."""
-    rows = rows_of_field(db["property_values"], "hr_contracts", "project")
+    """Give each contract a plain `project_id`: the project that its lowest company had chosen.
+
+    A row must name its contract exactly as the application writes it, so `hr_contracts,007` is not contract 7.
+    """
+    rows = rows_of_field(db["property_values"], "hr_contracts", "project", exact=True)
     contracts = properties_to_column(
         db["hr_contracts"].drop("project_id"), rows, reference_id("value_reference"), "project_id", "property_id"
     )
@@ -47,9 +50,8 @@ def collapse_property_to_column(db: Snapshot) -> Outcome:
 @job("payslip_lines", "property_values", preview=True)
 def lookup_company_values(db: Snapshot) -> Outcome:
     """Read each employee's credit limit as the line's company sees it, telling a null from an absent value."""
-    rows = rows_of_field(db["property_values"], "partners", "credit_limit")
-    exact = rows.where(F.col("res_id") == format_reference("partners", "record_id"))
-    limits = gather_by_tenant(exact.withColumnRenamed("value_float", "value"), ["record_id"])
+    rows = rows_of_field(db["property_values"], "partners", "credit_limit", exact=True).where("record_id IS NOT NULL")
+    limits = gather_by_tenant(rows.withColumnRenamed("value_float", "value"), ["record_id"])
     has_own, has_shared = has_tenant("own", "company_id"), "company_id IS NOT NULL AND shared IS NOT NULL"
     value = first_case([(has_own, tenant_value("own", "company_id")), (has_shared, F.col("shared.value"))])
     found_in = first_case([(has_own, "company"), (has_shared, "shared")], "absent")

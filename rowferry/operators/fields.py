@@ -2,100 +2,133 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+import operator
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowferry.frames import collect_bounded, literal_frame, union_all
-from rowferry.functions.basics import is_true
+from rowferry.frames import collect_bounded, concurrently, union_all
+from rowferry.functions.basics import Expression, is_true
 from rowferry.functions.references import has_malformed_id, reference_id
-from rowferry.operators.joins import matching, without
-from rowferry.operators.properties import FIELD, SLOT_OF_TYPE, decode_properties, properties_to_map
+from rowferry.operators.joins import flag_matches, matching, upsert
+from rowferry.operators.properties import (
+    FIELD,
+    SLOT_OF_TYPE,
+    Defaults,
+    decode_properties,
+    extract_defaults,
+    gather_by_tenant,
+    spread_to_tenants,
+)
 from rowferry.sources.scratch import materialize
 
-# Every field becomes a column, so there cannot be more of them than a schema holds.
-MAX_FIELDS = 10_000
+# Every field of a table becomes one of its columns, so a table cannot have more of them than a schema holds.
+MAX_FIELDS_PER_TABLE = 10_000
 
 
 class Field(NamedTuple):
-    """A field, the value slots that its rows use, and whether one of them has an unreadable id."""
+    """A field and the value slots that its rows use."""
 
     model: str
     field: str
     slots: Sequence[str]
-    malformed: bool
 
 
-def list_fields(properties: DataFrame, ledger: DataFrame | None = None) -> list[Field]:
-    """The fields that `ledger` lacks."""
+class Overview(NamedTuple):
+    """`fields` has (model, field, slots, malformed), and `defaults` are the property rows without a record."""
+
+    fields: DataFrame
+    defaults: DataFrame
+
+
+def overview_of(properties: DataFrame) -> Overview:
+    """Everything about a property table but the values of its records, from one scan."""
+    default = F.when(F.isnull("res_id"), F.struct(*properties.columns)).alias("default_row")
     malformed = is_true(has_malformed_id("res_id") | has_malformed_id("value_reference"))
-    per_type = properties.groupBy(*FIELD, "type").agg(F.bool_or(malformed).alias("malformed"))
-    fields = per_type.groupBy(*FIELD).agg(
+    seen = materialize(properties.groupBy(*FIELD, "type", default).agg(F.bool_or(malformed).alias("malformed")))
+    fields = seen.groupBy(*FIELD).agg(
         F.expr(f"sort_array(collect_set({SLOT_OF_TYPE})) AS slots"), F.expr("bool_or(malformed) AS malformed")
     )
-    pending = fields if ledger is None else without(fields, ledger, FIELD)
-    return sorted(Field(*row) for row in collect_bounded(pending, MAX_FIELDS, "property fields"))
+    return Overview(fields, seen.where("default_row IS NOT NULL").select("default_row.*"))
 
 
-def field_names(spark: SparkSession, fields: Iterable[Field]) -> DataFrame:
-    """The fields as a table (model, field), which `MAX_FIELDS` keeps small enough to broadcast."""
-    return literal_frame(spark, (field._asdict() for field in fields), "model string, field string")
+def list_fields(fields: DataFrame, table: str) -> list[Field]:
+    """The `fields` that are to be the columns of one `table`, after a check that it can have so many."""
+    rows = collect_bounded(fields.select(*Field._fields), MAX_FIELDS_PER_TABLE, f"property fields for {table}")
+    return sorted(Field(*row) for row in rows)
 
 
 class Conversion(NamedTuple):
-    """`maps` has (model, field, record_id, by_tenant) and `rows` are the properties behind `converted`."""
+    """`fields` adds each one's `status` to the overview's. `values` has (model, field, record_id, own, shared)."""
 
-    converted: list[Field]
-    failed: list[Field]
-    rows: DataFrame
-    maps: DataFrame
+    fields: DataFrame
+    values: DataFrame
+    defaults: Defaults
     ledger: DataFrame
 
 
 def convert_fields_once(
-    properties: DataFrame, records: DataFrame, tenants: Column, ledger: DataFrame | None = None
+    properties: DataFrame,
+    records: DataFrame,
+    tenants: DataFrame,
+    ledger: DataFrame | None = None,
+    defaults: DataFrame | None = None,
+    valid_default: Expression = "true",
 ) -> Conversion:
-    """Build the per-tenant maps of every field that `ledger` lacks, for the records that exist.
+    """Gather the values of every field that `ledger` lacks, for the records that exist, and upsert its `defaults`.
 
-    A field with a malformed id fails as a whole and stays out of the ledger, so that it is tried again once
-    repaired. For the others, the ledger gains the number of records given a map and of default keys found.
+    A field's status is `earlier` if the ledger has it. One with a malformed id has `failed` as a whole and stays out
+    of the ledger, so that it is tried again once repaired. The others are `converted`, and the ledger gains their
+    numbers of records given a map and of defaults written.
     """
-    fields = list_fields(properties, ledger)
-    converted = [field for field in fields if not field.malformed]
-    names = field_names(properties.sparkSession, converted)
-    rows = properties.join(F.broadcast(names), FIELD, "left_semi")
-
-    valued = rows.withColumn("record_id", reference_id("res_id", F.col("model"))).where("res_id IS NOT NULL")
-    maps = properties_to_map(decode_properties(valued, records), ["record_id", *FIELD], tenants)
-    maps = materialize(matching(maps, records, {"model": "model", "id": "record_id"}))
-
-    default_keys = rows.where("res_id IS NULL").selectExpr(*FIELD, "company_id", "true AS is_default").distinct()
-    counted = union_all([names, maps.select(*FIELD, "record_id"), default_keys])
+    overview = overview_of(properties)
+    known = overview.fields.limit(0) if ledger is None else ledger
+    status = F.expr("CASE WHEN earlier THEN 'earlier' WHEN malformed THEN 'failed' ELSE 'converted' END AS status")
+    fields = materialize(flag_matches(overview.fields, known, FIELD, "earlier").select(*FIELD, "slots", status))
+    due = fields.where("status = 'converted'").select(*FIELD)
+
+    def gather_values() -> DataFrame:
+        rows = matching(properties.where("res_id IS NOT NULL"), due, FIELD)
+        decoded = decode_properties(rows.withColumn("record_id", reference_id("res_id", F.col("model"))), records)
+        values = gather_by_tenant(decoded, ["record_id", *FIELD])
+        return materialize(matching(values, records, {"model": "model", "id": "record_id"}))
+
+    def gather_defaults() -> Defaults:
+        found = extract_defaults(matching(overview.defaults, due, FIELD), records, valid_default, tenants)
+        extracted = materialize(found.extracted)
+        return Defaults(upsert(defaults, extracted, [*FIELD, "company_id"]), extracted, found.invalid)
+
+    values, new_defaults = concurrently(properties.sparkSession, operator.call, [gather_values, gather_defaults])
+    counted = union_all([due, values.select(*FIELD, "record_id"), new_defaults.extracted.select(*FIELD, "property_id")])
     entries = counted.groupBy(*FIELD).agg(
-        F.expr("count(record_id) AS record_count"), F.expr("count(is_default) AS default_count")
+        F.expr("count(record_id) AS record_count"), F.expr("count(property_id) AS default_count")
     )
-    failed = [field for field in fields if field.malformed]
-    return Conversion(converted, failed, rows, maps, union_all([ledger, entries]))
+    return Conversion(fields, values, new_defaults, union_all([ledger, entries]))
 
 
-def attach_maps(owners: DataFrame, maps: DataFrame, columns: Mapping[str, Field]) -> DataFrame:
+def attach_maps(owners: DataFrame, values: DataFrame, columns: Mapping[str, Field], tenants: Column) -> DataFrame:
     """Give every owner one typed map column per field, in a single join. Owners without values get null.
 
-    A field whose rows disagree about their type keeps a struct of the slots in use.
+    Values are narrowed to their type before the pivot and spread to the tenants after the join, so the shuffles
+    carry a shared value once. A field whose rows disagree about their type keeps a struct of the slots in use.
     """
 
-    def typed_map(field: Field) -> Column:
-        def narrow(_: Column, value: Column) -> Column:
+    def typed_values(field: Field) -> Column:
+        def narrow(value: Column) -> Column:
             slots = [value[slot].alias(slot) for slot in field.slots]
             return slots[0] if len(slots) == 1 else F.struct(*slots)
 
+        own = F.transform_values("own", lambda _, value: narrow(value))
+        shared = F.when(F.isnotnull("shared"), F.struct(narrow(F.col("shared.value")).alias("value")))
         is_field = (F.col("model") == field.model) & (F.col("field") == field.field)
-        return F.first(F.when(is_field, F.transform_values("by_tenant", narrow)), ignorenulls=True)
+        return F.first(F.when(is_field, F.struct(own.alias("own"), shared.alias("shared"))), ignorenulls=True)
 
-    own = maps.where(F.col("model").isin(sorted({field.model for field in columns.values()})))
-    wide = own.groupBy(F.expr("record_id AS id")).agg(
-        *(typed_map(field).alias(name) for name, field in columns.items())
+    cells = {name: f"_cell{place}" for place, name in enumerate(columns)}
+    relevant = values.where(F.col("model").isin(sorted({field.model for field in columns.values()})))
+    wide = relevant.groupBy(F.expr("record_id AS id")).agg(
+        *(typed_values(field).alias(cells[name]) for name, field in columns.items())
     )
-    return owners.join(wide, "id", "left")
+    maps = {name: spread_to_tenants(F.col(cell).own, F.col(cell).shared, tenants) for name, cell in cells.items()}
+    return owners.join(wide, "id", "left").withColumns(maps).drop(*cells.values())

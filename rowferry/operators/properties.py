@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from rowferry.frames import collect_bounded
 from rowferry.functions.basics import Expression, is_true, is_unset
 from rowferry.functions.ordering import highest_first, nulls_last
-from rowferry.functions.references import reference_id
+from rowferry.functions.references import formatted_id, reference_id
 from rowferry.operators.joins import best_per_key, lookup, matching, upsert
 
 FIELD = ["model", "field"]
@@ -38,10 +38,13 @@ def tenant_ids(tenants: DataFrame) -> Column:
     return F.expr(f"CAST(array({', '.join(map(str, ids))}) AS array<bigint>)")
 
 
-def rows_of_field(properties: DataFrame, model: str, field: str) -> DataFrame:
-    """One field's rows, each with the `record_id` that its `res_id` names, or null."""
+def rows_of_field(properties: DataFrame, model: str, field: str, *, exact: bool = False) -> DataFrame:
+    """One field's rows, each with the `record_id` that its `res_id` names, or null.
+
+    With `exact`, the text must be the one that the id itself gives, without leading zeros.
+    """
     rows = properties.where((F.col("model") == model) & (F.col("field") == field))
-    return rows.withColumn("record_id", reference_id("res_id", model))
+    return rows.withColumn("record_id", (formatted_id if exact else reference_id)("res_id", model))
 
 
 def decode_properties(properties: DataFrame, records: DataFrame) -> DataFrame:
@@ -80,11 +83,19 @@ def gather_by_tenant(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def spread_to_tenants(own: Column, shared: Column, tenants: Column) -> Column:
+    """One map from what `gather_by_tenant` gives. A tenant's own row beats the shared one, even if its value is null.
+
+    This repeats the shared value for every tenant, so it belongs after the last shuffle.
+    """
+    others = F.array_except(tenants, F.map_keys(own))
+    inherited = F.map_from_arrays(others, F.array_repeat(shared["value"], F.size(others)))
+    return F.when(shared.isNull(), own).otherwise(F.map_concat(own, inherited))
+
+
 def properties_to_map(values: DataFrame, keys: Sequence[str], tenants: Column) -> DataFrame:
-    """Per `keys`, the map `by_tenant`. A tenant's own row beats the shared one, even if its value is null."""
-    others = F.array_except(tenants, F.map_keys("own"))
-    inherited = F.map_from_arrays(others, F.array_repeat("shared.value", F.size(others)))
-    by_tenant = F.when(F.isnull("shared"), F.col("own")).otherwise(F.map_concat("own", inherited))
+    """Per `keys`, the map `by_tenant` with an entry for every tenant that has a value of its own or a shared one."""
+    by_tenant = spread_to_tenants(F.col("own"), F.col("shared"), tenants)
     return gather_by_tenant(values, keys).select(*keys, by_tenant.alias("by_tenant"))
 
 
@@ -106,14 +117,18 @@ class Defaults(NamedTuple):
 
 
 def extract_defaults(
-    properties: DataFrame, records: DataFrame, valid: Expression, table: DataFrame | None = None
+    properties: DataFrame, records: DataFrame, valid: Expression, tenants: DataFrame, table: DataFrame | None = None
 ) -> Defaults:
-    """Turn the `valid` rows without a record into one default per field and tenant, upserted into `table`."""
+    """Turn the rows without a record into one default per field and tenant, upserted into `table`.
+
+    A row counts if it is `valid` and has no tenant or one whose `id` is in `tenants`. The others are `invalid`.
+    """
     key = [*FIELD, "company_id"]
-    rows = properties.where("res_id IS NULL")
-    decoded = decode_properties(rows.where(valid), records).selectExpr(*key, "id AS property_id", "value.*")
+    rows = lookup(properties.where("res_id IS NULL"), tenants.select("id"), {"id": "company_id"}, found="_known")
+    usable = is_true(valid) & F.expr("_known OR company_id IS NULL")
+    decoded = decode_properties(rows.where(usable), records).selectExpr(*key, "id AS property_id", "value.*")
     extracted = best_per_key(decoded, key, [highest_first("property_id")])
-    return Defaults(upsert(table, extracted, key), extracted, rows.where(~is_true(valid)))
+    return Defaults(upsert(table, extracted, key), extracted, rows.where(~usable).drop("_known"))
 
 
 def properties_to_column(df: DataFrame, rows: DataFrame, value: Column, target: str, source: str) -> DataFrame:

@@ -52,8 +52,8 @@ def test_a_shared_record_keeps_its_value_in_every_tenant():
 
 def test_the_latest_valid_default_replaces_the_stored_one(records):
     table = property_table(*({"res_id": None, "value_integer": value} for value in (1, 2, -1)), {"value_integer": 4})
-    first = properties.extract_defaults(table.where("id = 1"), records, "value_integer > 0")
-    second = properties.extract_defaults(table, records, "value_integer > 0", first.table)
+    first = properties.extract_defaults(table.where("id = 1"), records, "value_integer > 0", ids(1))
+    second = properties.extract_defaults(table, records, "value_integer > 0", ids(1), first.table)
     assert rows(second.table, "company_id", "property_id", "long_value") == [(None, 2, 2)]
     assert rows(second.invalid, "id") == [(3,)]
 
@@ -75,12 +75,12 @@ def test_a_malformed_field_fails_alone_and_the_ledger_skips_the_rest(records):
         {"res_id": None},
         {"field": "broken", "value_reference": "m,new_1"},
     )
-    tenants = properties.tenant_ids(ids(1, 2))
-    first = fields.convert_fields_once(table, records, tenants)
+    first = fields.convert_fields_once(table, records, ids(1, 2))
     assert rows(first.ledger) == [("m", "f", 1, 1)]
-    owners = fields.attach_maps(ids(1, 2), first.maps, {"cell": first.converted[0]})
+    (converted,) = fields.list_fields(first.fields.where("status = 'converted'"), "m")
+    owners = fields.attach_maps(ids(1, 2), first.values, {"cell": converted}, properties.tenant_ids(ids(1, 2)))
     assert by_id(owners, "cell") == [{1: (5, None), 2: (None, "five")}, None]
 
-    second = fields.convert_fields_once(table, records, tenants, first.ledger)
-    assert (second.converted, [field.field for field in second.failed]) == ([], ["broken"])
-    assert rows(second.maps) == [] and rows(second.ledger) == rows(first.ledger)
+    second = fields.convert_fields_once(table, records, ids(1, 2), first.ledger)
+    assert rows(second.fields, "field", "status") == [("broken", "failed"), ("f", "earlier")]
+    assert rows(second.values) == [] and rows(second.ledger) == rows(first.ledger)
