@@ -16,10 +16,16 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 def parse_translations(text: Expression) -> Column:
     """The map from language to text, or null unless the whole value is one JSON object."""
     column = as_column(text)
-    # Spark's parser ignores whatever follows a complete value. Inside a wrapper that becomes a syntax error.
-    wrapped = F.when(column.rlike(r"\A\s*\{"), F.concat(F.lit('[{"texts":'), column, F.lit("}]")))
-    parsed = F.from_json(wrapped, "array<map<string,map<string,string>>>", _STRICT_JSON)
-    return once(F.get(parsed, 0)["texts"], _last_text_per_language)
+    # Spark's parser ignores whatever follows a complete value. So the value is put into a list, in which it must be
+    # the only element before an end marker. The marker is the value's hash, which the value cannot supply itself.
+    marker = F.sha1(column.cast("binary"))
+    wrapped = F.when(column.rlike(r"\A\s*\{"), F.concat(F.lit("["), column, F.lit(',{"end":"'), marker, F.lit('"}]')))
+
+    def whole_value(elements: Column) -> Column:
+        is_whole = (F.size(elements) == 2) & (F.get(elements, 1)["end"] == marker)
+        return F.when(is_whole, _last_text_per_language(F.get(elements, 0)))
+
+    return once(F.from_json(wrapped, "array<map<string,string>>", _STRICT_JSON), whole_value)
 
 
 def translations(text: Expression) -> Column:

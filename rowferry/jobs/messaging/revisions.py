@@ -9,24 +9,27 @@ from rowferry.operators.graphs import trace_roots
 from rowferry.operators.joins import lookup
 from rowferry.operators.remapping import link_parent_by_key
 from rowferry.operators.schema import legacy, rename_columns
+from rowferry.sources.scratch import materialize
 from rowferry.sources.snapshot import Outcome, Snapshot
 
 IS_REVISION = "kind = 'revision'"
 NEW_NAMES = {"uuid": "revision_uuid", "parent_uuid": legacy("parent_uuid")}
 
 
-def _with_parents(messages: DataFrame) -> DataFrame:
-    """Each revision once, with its `parent_id`. A uuid means something only within its own record."""
-    own_key, parent_key = NEW_NAMES.values()
+def _revisions(messages: DataFrame) -> DataFrame:
     revisions = rename_columns(messages, NEW_NAMES).where(IS_REVISION)
-    distinct = revisions.select("id", "model", "res_id", own_key, parent_key).distinct()
-    return link_parent_by_key(distinct, own_key, parent_key, ["model", "res_id"]).drop("model", "res_id")
+    return revisions.select("id", "model", "res_id", *NEW_NAMES.values()).distinct()
+
+
+def _with_parents(revisions: DataFrame) -> DataFrame:
+    """Each revision with its `parent_id`. A uuid means something only within its own record."""
+    return link_parent_by_key(revisions, *NEW_NAMES.values(), ["model", "res_id"]).drop("model", "res_id")
 
 
 @job("messages", preview=True)
 def link_revision_parents(db: Snapshot) -> Outcome:
     """Replace each revision's textual parent uuid by the parent's id."""
-    linked = _with_parents(db.origin["messages"])
+    linked = _with_parents(_revisions(db.origin["messages"]))
     messages = rename_columns(db["messages"], NEW_NAMES).drop("parent_id")
     return Outcome(linked, {"messages": lookup(messages, linked.select("id", "parent_id"), "id", where=IS_REVISION)})
 
@@ -34,5 +37,5 @@ def link_revision_parents(db: Snapshot) -> Outcome:
 @job("messages", preview=True)
 def trace_revision_chains(db: Snapshot) -> Outcome:
     """Find each revision's root and depth. One that is `looped` has no root, so its history cannot be replayed."""
-    traced = trace_roots(_with_parents(db["messages"]))
+    traced = trace_roots(_with_parents(materialize(_revisions(db["messages"]))))
     return Outcome(traced.selectExpr("id", "root_id", "depth", "root_id IS NULL AS looped"))

@@ -73,7 +73,8 @@ def promote_addenda_views(db: Snapshot) -> Outcome:
     )
     addenda, crosswalk = promote_rows(views, db.get("addenda"), db.get("addenda_crosswalk"))
     by_view = crosswalk.withColumnRenamed("source_id", "id")
-    partners = backfill_from_parent(db["partners"], by_view, "addenda_view_id", {"addenda_id": "target_id"})
+    link = {"addenda_id": "target_id"}
+    partners = backfill_from_parent(db["partners"], by_view, "addenda_view_id", link, sparse=True)
 
     promoted = crosswalk.toDF("view_id", "addenda_id").join(addenda.withColumnRenamed("id", "addenda_id"), "addenda_id")
     report = promoted.join(partners.groupBy("addenda_id").count(), "addenda_id", "left").selectExpr(

@@ -20,7 +20,7 @@ MOVED_FIELDS = ["withholding_variation", "variation_amount", "employment_basis",
 MOVED_TOGETHER = (
     AttributeGroup(["withholding_variation", "variation_amount"], "withholding_variation IS NOT NULL"),
     AttributeGroup(["employment_basis"], "employment_basis IS NOT NULL"),
-    AttributeGroup(["voluntary_rate"], "voluntary_rate > 0"),
+    AttributeGroup(["voluntary_rate"], "voluntary_rate > 0 AND NOT isnan(voluntary_rate)"),
 )
 
 # The tax categories that have an option, and the options that each allows.

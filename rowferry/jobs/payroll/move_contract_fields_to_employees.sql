@@ -7,5 +7,5 @@ SELECT employee_id,
         AS withholding_variation,
     first(variation_amount ORDER BY place) FILTER (r.withholding_variation IS NOT NULL) AS variation_amount,
     first(employment_basis ORDER BY place) FILTER (employment_basis IS NOT NULL) AS employment_basis,
-    first(voluntary_rate ORDER BY place) FILTER (voluntary_rate > 0) AS voluntary_rate
+    first(voluntary_rate ORDER BY place) FILTER (voluntary_rate > 0 AND NOT isnan(voluntary_rate)) AS voluntary_rate
 FROM ranked r GROUP BY employee_id

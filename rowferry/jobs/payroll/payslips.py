@@ -49,7 +49,7 @@ def backfill_closed_tax_numbers(db: Snapshot, country: str = "LU") -> Outcome:
     return Outcome(lines.select("id", "tax_number", "filled"), {"payslip_lines": lines.drop("filled")})
 
 
-def _pension_accounts(db: Snapshot) -> DataFrame:
+def pension_accounts(db: Snapshot) -> DataFrame:
     """The accounts as a table: the stored one, or else the lists that partners hold."""
     if "pension_accounts" in db:
         return db["pension_accounts"]
@@ -67,7 +67,7 @@ def link_pension_accounts(db: Snapshot) -> Outcome:
     lines, accounts, payments = link_or_create(
         db["payslip_lines"],
         "pension_account_id",
-        _pension_accounts(db),
+        pension_accounts(db),
         ["employee_id", "fund_id"],
         [archived_last(), latest_first("date_from"), "id"],
         copied=["date_from"],

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rowferry.jobs.framework import job
 from rowferry.jobs.registry.release import module_names, obsolete_names, shipped_names
 from rowferry.jobs.tables import setup
+from rowferry.operators.findings import as_findings
 from rowferry.operators.joins import lookup, matching, without
 from rowferry.operators.registry import NAME, RECORD, named_records, pin_entries, record_ids
 from rowferry.operators.retirement import cells, repoint, retain_referenced, retire_structures
@@ -71,11 +72,13 @@ def keep_used_payroll_records(db: Snapshot) -> Outcome:
     """Delete the rules, categories and input types that the release drops, except those still referred to.
 
     A record stays if payslips or surviving configuration lead to it, through any number of steps. It is pinned
-    and, unless it is a category, archived, so that new payslips do not use it.
+    and, unless it is a category, archived, so that new payslips do not use it. Messages do not keep a record; those
+    that lose theirs are reported.
     """
     old = db.origin
     dropped = materialize(_dropped_entries(old))
-    candidates = matching(setup(old, *HISTORY_MODELS), named_records(dropped), ["model", "id"])
+    records = setup(old, *HISTORY_MODELS).select("id", "model", "active")
+    candidates = matching(records, named_records(dropped), ["model", "id"])
     references = cells(old["setup_records"], ["parent_id", "category_id"])
     judged = retain_referenced(candidates, references, cells(old["payslip_lines"], HISTORY_COLUMNS))
     report = materialize(
@@ -88,4 +91,11 @@ def keep_used_payroll_records(db: Snapshot) -> Outcome:
     record = {"model": "model", "id": "res_id"}
     registry = without(db["external_ids"], report.where("NOT kept"), record)
     registry = pin_entries(registry, matching(dropped, report.where("kept"), record), ["id"])
-    return Outcome(report, {"setup_records": configuration.drop("kept", "kept_active"), "external_ids": registry})
+    tables = {"setup_records": configuration.drop("kept", "kept_active"), "external_ids": registry}
+    return Outcome(report, tables, _orphaned_messages(db, report.where("NOT kept")) if "messages" in db else None)
+
+
+def _orphaned_messages(db: Snapshot, deleted: DataFrame) -> DataFrame:
+    threads = db["messages"].where(F.col("model").isin(*HISTORY_MODELS)).select("id", "model", "res_id")
+    orphaned = matching(threads, deleted, {"model": "model", "id": "res_id"}).distinct()
+    return as_findings(orphaned, "messages", "record_deleted", "model || ' ' || res_id")

@@ -30,7 +30,7 @@ def backfill_from_parent(
 
     `columns` maps each column to the parent's. With `overwrite`, stored values give way too. What is still
     null afterwards takes `fallback`. `mark` flags the rows that a parent's value changed. Where few
-    rows are due, `sparse` keeps the others out of the shuffle, at the price of a second scan.
+    rows are due and linked, `sparse` keeps the others out of the shuffle, at the price of a second scan.
     """
     offers = {name: f"_offer{place}" for place, name in enumerate(columns)}
     donors = parent.selectExpr("id", *(f"`{columns[name]}` AS {offer}" for name, offer in offers.items()))
@@ -42,7 +42,7 @@ def backfill_from_parent(
         values[name] = F.coalesce(F.when(takes, offered), current, F.when(eligible, fallback))
         any_due |= due
         changed |= takes
-    joined = lookup(df, donors, {"id": via}, where=any_due if sparse else None)
+    joined = lookup(df, donors, {"id": via}, where=any_due & F.isnotnull(via) if sparse else None)
     return assign(joined, {**values, mark: changed}).drop(*offers.values())
 
 

@@ -18,24 +18,30 @@ def reachable(seeds: DataFrame, edges: DataFrame) -> DataFrame:
 
     This is rake-and-compress contraction (Miller and Reif, 1985). In each pass an edge that leaves a reached
     node marks its target, an edge that leaves a node which nothing leads to is dropped, and an edge that
-    leaves a node with a single predecessor moves back to that predecessor. The edges never multiply, loops
-    need no special care, and chains and trees take logarithmically many passes.
+    leaves a node with a single predecessor moves back to that predecessor. A node with several predecessors keeps
+    its edges, and also gets one *jump* from an ancestor, which moves back along the ancestors' own jumps. The edges
+    never multiply, loops need no special care, and chains, trees and braids take logarithmically many passes.
     """
     # A row without a source says that its target is reached.
     marks = seeds.selectExpr("CAST(NULL AS bigint) AS source", "id AS target").where("target IS NOT NULL")
-    state = materialize(marks.unionByName(edges.select("source", "target").where("source != target")))
+    start = marks.unionByName(edges.select("source", "target").where("source != target"))
+    state = materialize(start.withColumn("jump", F.lit(False)))
     marked, pending = [state.where("source IS NULL")], state.where("source IS NOT NULL")
     while True:
         inflow = union_all([*marked, pending]).groupBy("target").agg(
             F.expr("bool_or(source IS NULL) AS reached"),
-            F.expr("IF(min(source) = max(source), min(source), NULL) AS predecessor"),
+            F.expr("min(IF(jump, NULL, source)) AS lowest"),
+            F.expr("max(IF(jump, NULL, source)) AS highest"),
+            F.expr("min(IF(jump, source, NULL)) AS ancestor"),
         )
+        inflow = inflow.where("reached OR lowest IS NOT NULL")
+        forks = inflow.where("NOT reached AND lowest < highest")
+        pending = pending.where("NOT jump").union(forks.selectExpr("ifnull(ancestor, lowest)", "target", "true"))
+        moved_back = """CASE WHEN reached THEN NULL WHEN jump THEN ifnull(ancestor, lowest)
+            WHEN lowest = highest THEN lowest ELSE source END AS source"""
         for _ in range(_STRIDE_FACTOR - 1):
-            pending = (
-                lookup(pending, inflow, {"target": "source"})
-                .where("source IS NULL OR reached IS NOT NULL")
-                .selectExpr("IF(reached, NULL, ifnull(predecessor, source)) AS source", "target")
-            )
+            joined = lookup(pending, inflow, {"target": "source"})
+            pending = joined.where("source IS NULL OR reached IS NOT NULL").selectExpr(moved_back, "target", "jump")
         moved, rows, metrics = materialize_measuring(pending.where("NOT source <=> target"), left=F.count("source"))
         marked.append(moved.where("source IS NULL"))
         pending = moved.where("source IS NOT NULL")

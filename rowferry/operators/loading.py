@@ -22,30 +22,52 @@ def load_resolvable(candidates: DataFrame, registry: DataFrame, block_size: int
     registered or was created earlier in the same module, and otherwise `skipped`, with the unresolved ids in
     `missing`. So a skip spreads along chains of any length.
 
-    Joins settle everything that the registry can answer. What is left depends on the order within a module and
-    is read off in one sorted scan, `block_size` places at a time so that no list has to fit into one task.
+    Joins settle every candidate that needs nothing open, or nothing that its module offers. Only the rest depend on
+    the order within a module. They and the candidates that they name are read in one sorted scan, `block_size` places
+    at a time so that no list has to fit into one task.
     """
     kept = [name for name in candidates.columns if name != "needs"]
-    keyed = candidates.withColumn("key", F.expr("module || '.' || name"))
-    probes = keyed.selectExpr(*kept, "key", "posexplode(array(key) || needs) AS (place, wanted)")
-    probes = flag_matches(probes, registry.selectExpr("module || '.' || name AS wanted"), "wanted", "registered")
-    judged = probes.groupBy(*kept, "key").agg(
-        F.expr("bool_or(place = 0 AND registered) AS registered"),
-        F.expr("sort_array(collect_set(IF(place > 0 AND NOT registered, wanted, NULL))) AS open"),
+    keyed = flag_matches(candidates, registry, ["module", "name"], "registered")
+    probes = keyed.selectExpr(*kept, "registered", "explode_outer(IF(registered, NULL, needs)) AS wanted")
+    # A candidate that needs nothing asks for its own name, so that the many such rows do not share one key.
+    asked = {"known": "ifnull(wanted, module || '.' || name)"}
+    probes = flag_matches(probes, registry.selectExpr("module || '.' || name AS known"), asked, "resolved")
+    judged = probes.groupBy(*kept, "registered").agg(
+        F.expr("sort_array(collect_set(IF(resolved, NULL, wanted))) AS open")
     )
-    judged, _, metrics = materialize_measuring(judged, longest=F.expr("max(IF(registered, NULL, seq))"))
+    judged = materialize(judged.withColumn("key", F.expr("module || '.' || name")))
 
     absent = judged.where("NOT registered").select(*_PLACE, "key", "open")
-    skips = [_find_skips(absent.where(F.col("seq") <= block_size))]
-    for done in range(block_size, metrics["longest"] or 0, block_size):
-        block = absent.where(F.col("seq").between(done + 1, done + block_size))
-        created = without(absent.where(F.col("seq") <= done), union_all(skips), _PLACE)
-        wanted = block.selectExpr("module", "explode(open) AS key").distinct()
-        available = matching(wanted, created.select("module", "key").distinct(), ["module", "key"])
-        skips.append(_find_skips(block.unionByName(available.selectExpr("*", "0 AS seq", "array() AS open"))))
+    scanned, _, metrics = materialize_measuring(_order_dependent(absent), longest=F.max("seq"))
+    hopeless = without(absent.where("size(open) > 0"), scanned, _PLACE).selectExpr(*_PLACE, "open AS missing")
+    skips = union_all([hopeless, *_skips_by_block(scanned, metrics["longest"] or 0, block_size)])
 
     outcome = "CASE WHEN registered THEN 'exists' WHEN missing IS NULL THEN 'created' ELSE 'skipped' END AS outcome"
-    return lookup(judged, union_all(skips), _PLACE).selectExpr(*kept, outcome, "missing")
+    return lookup(judged, skips, _PLACE).selectExpr(*kept, outcome, "missing")
+
+
+def _order_dependent(absent: DataFrame) -> DataFrame:
+    """The rows that need an earlier row of their module, and the rows without needs that one of those names."""
+    offers = absent.groupBy("module", "key").agg(F.min("seq").alias("first_offer"))
+    needs = lookup(absent.selectExpr(*_PLACE, "explode(open) AS key"), offers, ["module", "key"])
+    hopeful = needs.where("first_offer < seq")
+    named = matching(absent.where("size(open) = 0"), hopeful.select("module", "key").distinct(), ["module", "key"])
+    return matching(absent, hopeful, _PLACE).union(named)
+
+
+def _skips_by_block(rows: DataFrame, longest: int, block_size: int) -> Iterator[DataFrame]:
+    """The skips of each block. A block is told which of the names that it needs the earlier ones have created."""
+    created = None
+    for done in range(0, longest, block_size):
+        block = scan = rows.where(F.col("seq").between(done + 1, done + block_size))
+        if created is not None:
+            wanted = block.selectExpr("module", "explode(open) AS key").distinct()
+            available = matching(wanted, created.distinct(), ["module", "key"])
+            scan = block.unionByName(available.selectExpr("*", "0 AS seq", "array() AS open"))
+        skips = _find_skips(scan)
+        yield skips
+        if done + block_size < longest:
+            created = union_all([created, materialize(without(block, skips, _PLACE).select("module", "key"))])
 
 
 def _find_skips(block: DataFrame) -> DataFrame:

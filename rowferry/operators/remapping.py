@@ -16,11 +16,12 @@ from rowferry.operators.schema import legacy, stash_columns
 def remap_foreign_key(df: DataFrame, column: str, crosswalk: DataFrame, *, keep_unmapped: bool = False) -> DataFrame:
     """Replace old ids by new ones; an unmapped id becomes null unless `keep_unmapped`.
 
-    Old and new ids may overlap, so the old id is kept in a legacy column and every run maps from there.
+    Old and new ids may overlap, so the old id is kept in a legacy column and every run maps from there. Most
+    links are optional, so rows without one bypass the join instead of meeting in one partition.
     """
     old = F.col(legacy(column))
     mapping = crosswalk.selectExpr("source_id", "target_id AS _mapped")
-    joined = lookup(stash_columns(df, [column]), mapping, {"source_id": old})
+    joined = lookup(stash_columns(df, [column]), mapping, {"source_id": old}, where=old.isNotNull())
     return joined.withColumn(column, F.ifnull("_mapped", old) if keep_unmapped else F.col("_mapped")).drop("_mapped")
 
 
@@ -85,7 +86,8 @@ def remap_by_natural_key(
     Where `new` lacks the key, `awaited` holds the lowest old id with it: the row that has yet to be carried over.
     """
     mapping = lookup(natural_crosswalk(old, new, key), lowest_id_per(old, key, "_eldest"), key)
-    joined = lookup(df, mapping.selectExpr("source_id", "target_id AS _mapped", "_eldest"), {"source_id": column})
+    mapping = mapping.selectExpr("source_id", "target_id AS _mapped", "_eldest")
+    joined = lookup(df, mapping, {"source_id": column}, where=F.isnotnull(column))
     current = stored_or(df, target)
     filled = F.ifnull(current, "_mapped")
     values = {target: filled, mark: ~filled.eqNullSafe(current), awaited: F.when(filled.isNull(), F.col("_eldest"))}

@@ -111,10 +111,12 @@ def retain_referenced(candidates: DataFrame, edges: DataFrame, used: DataFrame,
     those from elsewhere. A candidate stays if it is used, or referred to by a record that is no candidate or
     itself stays, through any number of steps. Candidates that only refer to each other go.
     """
-    inward = matching(edges, candidates, {"id": "target"})
-    inward = lookup(inward, candidates.select("id"), {"id": "source"}, found="from_candidate")
-    held = matching(used.select("target").distinct(), candidates, {"id": "target"})
-    seeds = inward.where("NOT from_candidate").select("target").union(held).toDF("id")
+    candidates = materialize(candidates)
+    inward = matching(union_all([edges, used.select("target").distinct()]), candidates, {"id": "target"})
+    # A use has no source, and stands in the join for its own target so that uses do not meet in one partition.
+    inward = lookup(inward, candidates.select("id"), {"id": "ifnull(source, target)"}, found="from_candidate")
+    inward = materialize(inward.withColumn("from_candidate", F.expr("from_candidate AND source IS NOT NULL")))
+    seeds = inward.where("NOT from_candidate").selectExpr("target AS id")
     return lookup(candidates, reachable(seeds, inward.where("from_candidate")), "id", found=mark)
 
 

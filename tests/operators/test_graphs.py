@@ -49,6 +49,13 @@ def test_a_long_chain_with_side_branches_takes_few_passes(spark, passes, side_br
     assert len(passes) <= 14
 
 
+@pytest.mark.parametrize(("seed", "second"), [(0, "id + 2"), (1, "id + 2"), (701, "id + 2 + pmod(xxhash64(id), 4)")])
+def test_a_long_chain_with_two_references_per_node_takes_few_passes(spark, passes, seed, second):
+    edges = spark.range(2000).selectExpr("id AS source", f"explode(array(id + 1, {second})) AS target")
+    assert rows(reachable(ids(seed), edges).where("id <= 2000")) == [(node,) for node in range(seed, 2001)]
+    assert len(passes) <= 14
+
+
 @given(st.integers())
 def test_trace_roots_agrees_with_walking_up(seed):
     dice = random.Random(seed)
