@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowferry.jobs.framework import open_target
 from rowferry.operators.findings import summarize_findings
+from rowferry.plans.audits import AUDITS, audit_target
 from rowferry.plans.database import upgrade_database
 from rowferry.plans.directory import all_jobs
 from rowferry.plans.dry_run import preview_changes
 from rowferry.plans.everything import upgrade_everything
-from rowferry.plans.verification import VERIFICATION, verify_target
+from rowferry.plans.verification import verify_target
 from rowferry.session import build_session
 from rowferry.sources.files import describe_snapshot, import_snapshot, open_snapshot
 from rowferry.sources.jdbc import export_database, load_database
@@ -90,6 +91,11 @@ def _verify(spark: SparkSession, args: Arguments) -> DataFrame:
     return verify_target(spark, args.source, args.target)
 
 
+def _audit(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Audit a target's references, access rows or certificates against its source; exits with 1 if that fails."""
+    return audit_target(spark, args.source, args.target, args.subject)
+
+
 def _follow(spark: SparkSession, args: Arguments) -> DataFrame:
     """Catch up on files that arrive in an inbox."""
     inbox = Inbox(args.inbox, args.format, poll_every=args.poll_every)
@@ -138,6 +144,7 @@ def _parser() -> argparse.ArgumentParser:
     add(_complete, "source", "target")
     add(_upgrade, "source", "target").add_argument("--everything", action="store_true", help="run all jobs")
     add(_verify, "source", "target")
+    add(_audit, "source", "target").add_argument("subject", choices=AUDITS)
     follow = add(_follow, "source", "inbox", "target", formats=STREAM_FORMATS)
     follow.add_argument("stream", choices=["messages", "replies", "properties"])
     follow.add_argument("--poll-every", help="keep running and look for files this often, such as '1 minute'")
@@ -161,6 +168,6 @@ def main(argv: Sequence[str] | None = None) -> int:
     except SnapshotError as error:
         log.error("%s", error)
         return EXIT_BAD_SNAPSHOT
-    if args.command is _verify and Target(spark, args.target).last(VERIFICATION).totals["verdict"] != "PASS":
+    if args.command in (_verify, _audit) and Target(spark, args.target).entries[-1].totals["verdict"] != "PASS":
         return EXIT_CHECKS_FAILED
     return 0

@@ -20,8 +20,9 @@ def certificate_fingerprint(content: Expression) -> Column:
 
 
 class PrivateKey(NamedTuple):
-    """A key's fingerprint and lock, which is empty if it needs no password. Both are null without a key."""
+    """A key's marker, fingerprint and lock, which is empty if it needs no password. All are null without a key."""
 
+    marker: Column
     fingerprint: Column
     lock: Column
 
@@ -31,5 +32,6 @@ class PrivateKey(NamedTuple):
 
 def private_key(content: Expression) -> PrivateKey:
     """The first key in some bytes."""
-    parts = F.split(F.regexp_substr(byte_text(content), F.lit(KEY_MARKER)), "[:;]")
-    return PrivateKey(F.get(parts, 1), F.get(parts, 2))
+    marker = F.regexp_substr(byte_text(content), F.lit(KEY_MARKER))
+    parts = F.split(marker, "[:;]")
+    return PrivateKey(marker, F.get(parts, 1), F.get(parts, 2))

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowferry.frames import concurrently, union_all
 from rowferry.jobs.framework import job
-from rowferry.jobs.tables import TABLE_MODELS, record_keys, setup
+from rowferry.jobs.tables import TABLE_MODELS, has_merged_folders, record_keys, setup, with_model_names
 from rowferry.operators import audits
 from rowferry.operators.audits import Constraint, Edge
 from rowferry.operators.graphs import trace_roots
@@ -22,6 +25,9 @@ FOREIGN_KEYS = {
     "messages": {"author_id": "partners", "attachment_ids": "attachments"},
 }
 
+# After the upgrade a document's folder is another document.
+UPGRADED_FOREIGN_KEYS = FOREIGN_KEYS | {"doc_files": FOREIGN_KEYS["doc_files"] | {"folder_id": "doc_files"}}
+
 # The tables that are trees, with the column that names a row's parent.
 HIERARCHIES = {"folders": "parent_folder_id", "setup_records": "parent_id"}
 
@@ -30,10 +36,10 @@ CONTRACT_STATES = ("draft", "open", "close", "confirmed", "done", "canceled")
 
 
 @job(*FOREIGN_KEYS, "partners", "setup_records", "attachments", preview=True)
-def audit_references(db: Snapshot) -> Outcome:
-    """Count the dangling references along each declared foreign key."""
+def audit_references(db: Snapshot, foreign_keys: Mapping[str, Mapping[str, str]] | None = None) -> Outcome:
+    """Count the dangling references along each foreign key, by default those of the snapshot's own schema."""
     edges = []
-    for table, keys in FOREIGN_KEYS.items():
+    for table, keys in (foreign_keys or (UPGRADED_FOREIGN_KEYS if has_merged_folders(db) else FOREIGN_KEYS)).items():
         rows = db[table].select("id", *keys).distinct() if table == "messages" else db[table]
         for column, model in keys.items():
             ids = F.array_distinct(column) if column.endswith("_ids") else F.array(column)
@@ -54,7 +60,8 @@ def audit_polymorphic_references(db: Snapshot) -> Outcome:
     references = union_all(
         rows.selectExpr(f"'{name}' AS table_name", "model", "res_id AS id") for name, rows in referrers.items()
     )
-    counts = audits.audit_references(references.where("model IS NOT NULL"), record_keys(db), ["table_name", "model"])
+    records = with_model_names(db, record_keys(db))
+    counts = audits.audit_references(references.where("model IS NOT NULL"), records, ["table_name", "model"])
     return Outcome(counts.drop("missing_ids"))
 
 

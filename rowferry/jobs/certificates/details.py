@@ -1,25 +1,72 @@
-"""The values that the new version derives from each certificate's file."""
+"""Uploaded certificate files, and the values that the new version derives from each certificate's bytes."""
 
 from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from rowferry.functions.basics import first_case
 from rowferry.functions.signing import private_key
-from rowferry.jobs.certificates.migration import CERTIFICATES, OWNER, mappings_to, migrate_certificates
+from rowferry.jobs.certificates.migration import (
+    CERTIFICATES,
+    CROSSWALK,
+    OWNER,
+    consolidate,
+    mappings_to,
+    migrate_certificates,
+    outcome_totals,
+)
 from rowferry.jobs.framework import job
 from rowferry.operators.certificates import bundled_keys, read_certificates
+from rowferry.operators.findings import as_findings
 from rowferry.operators.joins import lookup
+from rowferry.sources.scratch import materialize
 from rowferry.sources.snapshot import Outcome, Snapshot
 
+UPLOADS = "certificate_files"
+
+
+@job(UPLOADS)
+def migrate_certificate_files(db: Snapshot, valid: str = "valid_until IS NOT NULL OR format = 'pkcs12'") -> Outcome:
+    """Add the uploaded X.509 files and PKCS#12 bundles to `certificates`, with a crosswalk.
+
+    A file is taken if the details that it states meet the SQL condition `valid`. Others are reported, and so are
+    bundles: they are stored with their password, but only the application can open them.
+    """
+    described = read_certificates(db[UPLOADS], "content").select("id", "format", F.expr(valid).alias("readable"))
+    rows = db[UPLOADS].join(materialize(described), "id").selectExpr(
+        f"'{UPLOADS}' AS source_model",
+        "'content' AS source_field",
+        "id AS source_id",
+        f"ifnull(nullif(name, ''), '{UPLOADS} ' || id) AS name",
+        "true AS active",
+        "company_id",
+        "IF(format = 'pkcs12', password, NULL) AS password",
+        "IF(readable, format, NULL) AS file_format",
+        "content",
+    )
+    table, crosswalk, outcomes = consolidate(db, CERTIFICATES, rows, "file_format IS NOT NULL")
+    report = outcomes.join(rows.select("source_id", "file_format"), "source_id").selectExpr(
+        "source_id AS file_id", "outcome", "file_format", "id AS certificate_id"
+    )
+    reasons = {"outcome = 'failed'": "certificate_invalid", "file_format = 'pkcs12'": "bundle_not_opened"}
+    reason = first_case(reasons.items())
+    findings = as_findings(report.where(reason.isNotNull()), UPLOADS, reason, key="file_id")
+    return Outcome(report, {CERTIFICATES: table, CROSSWALK: crosswalk}, findings, outcome_totals(outcomes))
+
 
 @job(*migrate_certificates.needs)
 def derive_certificate_details(db: Snapshot) -> Outcome:
     """Work out each certificate's format, serial number, subject and validity, and extract bundled keys.
 
-    Certificates are migrated first if no job has done so. A file that names no subject takes its record's name.
-    The details go to `certificate_details`, and the keys found inside certificate files to `bundled_keys`.
+    If no job has migrated certificates yet, that is done first, uploaded files included. What a file does not state
+    is null. The details go to `certificate_details`, and the keys found inside certificate files to `bundled_keys`.
     """
-    migrated = {} if CERTIFICATES in db else migrate_certificates.transform(db).tables
+    migrated = {}
+    if CERTIFICATES not in db:
+        migrated |= migrate_certificates.transform(db).tables
+        if UPLOADS in db:
+            migrated = {name: materialize(table) for name, table in migrated.items()}
+            migrated |= migrate_certificate_files.transform(db.replacing(migrated)).tables
     after = db.replacing(migrated)
     certificates = after[CERTIFICATES].withColumnRenamed("id", "certificate_id").withColumn(
         "keys", bundled_keys("content")
@@ -29,7 +76,7 @@ def derive_certificate_details(db: Snapshot) -> Outcome:
         "certificate_id",
         "format",
         "serial_number",
-        "ifnull(subject, name) AS subject",
+        "subject",
         "valid_from",
         "valid_until",
         "size(keys) AS bundled_keys",

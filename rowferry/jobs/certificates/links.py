@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from rowferry.functions.basics import first_case, is_empty
+from rowferry.functions.basics import first_case
 from rowferry.functions.payloads import decode_payload
-from rowferry.functions.signing import certificate_fingerprint, private_key
 from rowferry.jobs.certificates import migration
 from rowferry.jobs.certificates.migration import CERTIFICATES, CROSSWALK, FIELDS, KEYS, SIGNING_MODEL, mappings_to
 from rowferry.jobs.documents.folders import old_files
@@ -14,7 +13,6 @@ from rowferry.jobs.framework import job
 from rowferry.operators.backfill import backfill_from_parent
 from rowferry.operators.findings import as_findings
 from rowferry.operators.joins import lookup, matching
-from rowferry.operators.payloads import Candidate, pair_by_fingerprint
 from rowferry.operators.remapping import remap_foreign_key
 from rowferry.operators.schema import old_value
 from rowferry.sources.scratch import materialize
@@ -36,7 +34,7 @@ def relink_certificates(db: Snapshot) -> Outcome:
 
     old_links = old_files(db).select("id", old_value(db["doc_files"], "certificate_id").alias("legacy_id"))
     outcome = first_case([("legacy_id IS NULL", "none"), ("target_id IS NULL", "unmapped")], "relinked")
-    report = lookup(old_links, live, {"source_id": "legacy_id"}).select(
+    report = lookup(old_links, live, {"source_id": "legacy_id"}, where="legacy_id IS NOT NULL").select(
         "id", "legacy_id", outcome.alias("outcome"), F.expr("target_id AS certificate_id"), "cert_sha1"
     )
     unmapped = report.where("outcome = 'unmapped'")
@@ -49,7 +47,7 @@ def relink_certificates(db: Snapshot) -> Outcome:
 
 @job(*migration.migrate_certificates.needs)
 def link_partner_certificates(db: Snapshot) -> Outcome:
-    """Point each partner at the certificate and key made from its own columns, migrating them first if need be."""
+    """Point each partner at its own certificate and chosen key, migrating them first if need be."""
     migrated = {} if KEYS in db else migration.migrate_certificates.transform(db).tables
     db = db.replacing(migrated)
     partners = db["partners"]
@@ -64,20 +62,15 @@ def link_partner_certificates(db: Snapshot) -> Outcome:
 
 @job("partners.sign_cert", "partners.sign_key", preview=True)
 def pair_certificate_keys(db: Snapshot) -> Outcome:
-    """Choose for each partner's certificate the private key that opens and fits it.
+    """Show for each partner's certificate which private key `migrate_certificates` stores and links.
 
     The separate key file is tried before a key embedded in the certificate. If neither serves, the key file is
     `kept`, so that its password can be corrected later. Unlinked keys are reported, without passwords or bytes.
     """
     holders = db["partners"].where("sign_key IS NOT NULL")
     files = holders.withColumns({field: decode_payload(field) for field in FIELDS}).where("sign_key IS NOT NULL")
-    keys = {"file": private_key("sign_key"), "embedded": private_key("sign_cert")}
-    candidates = [Candidate(origin, key.opens_with("key_password"), key.fingerprint) for origin, key in keys.items()]
-    paired = pair_by_fingerprint(files, certificate_fingerprint("sign_cert"), candidates)
-
-    locks = [(F.col("origin") == origin, key.lock) for origin, key in keys.items()]
-    report = paired.withColumn("keeps_password", ~is_empty(first_case(locks, F.col("key_password")))).selectExpr(
-        "id AS partner_id", "ifnull(origin, 'kept') AS origin", "linked", "fingerprint", "keeps_password"
+    report = migration.choose_keys(files).selectExpr(
+        "id AS partner_id", "origin", "linked", "key_fingerprint AS fingerprint", "keeps_password"
     )
     unlinked = report.where("NOT linked")
     return Outcome(report, findings=as_findings(unlinked, "partners", "key_unlinked", "origin", key="partner_id"))

@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowferry.frames import union_all
-from rowferry.functions.basics import first_case
+from rowferry.functions.basics import first_case, is_empty
 from rowferry.functions.payloads import non_empty
 from rowferry.functions.signing import certificate_fingerprint, private_key
 from rowferry.jobs.framework import job
-from rowferry.operators.entities import Consolidation, migrate_with_crosswalk
+from rowferry.operators.entities import SOURCE, Consolidation, migrate_with_crosswalk
 from rowferry.operators.findings import as_findings
 from rowferry.operators.joins import lookup
-from rowferry.operators.payloads import latest_attachments, resolve_payload
+from rowferry.operators.payloads import Candidate, latest_attachments, pair_by_fingerprint, resolve_payload
 from rowferry.sources.scratch import materialize
 from rowferry.sources.snapshot import Outcome, Snapshot
 
@@ -27,34 +29,42 @@ OWNER = ["source_model", "source_id"]
 # The old model that signed documents point at. Its records are known only through their attachments.
 SIGNING_MODEL = "edi_certificates"
 
+# Per source table, the further columns that its certificates take along.
+CARRIED = {"partners": ("tax_number",), "attachments": ("create_date",)}
+
 
 @job("partners.sign_cert", "partners.sign_key", "attachments")
-def migrate_certificates(db: Snapshot) -> Outcome:
+def migrate_certificates(
+    db: Snapshot, carried: Mapping[str, Sequence[str]] = CARRIED, keep_unused_keys: bool = True
+) -> Outcome:
     """Consolidate all signing files into `certificates` and `certificate_keys`, with a crosswalk.
 
-    Empty and invalid sources are reported and stop nothing. A second run creates nothing.
+    Each certificate is linked to the key that `choose_keys` finds for it, and takes along the `carried` columns of
+    its source. Where a key inside the certificate wins, that is stored; the key file that lost is stored too if
+    `keep_unused_keys`. Empty and invalid sources and unlinked keys are reported and stop nothing. A second run
+    creates nothing.
     """
-    attached = _attached_sources(db["attachments"].where("res_model != 'partners'"))
-    sources = _prepared(union_all([_inline_sources(db), attached]))
-    keys = _consolidate_keys(db, sources)
-    certificates = _consolidate_certificates(db.replacing({KEYS: keys.table, CROSSWALK: keys.crosswalk}), sources)
+    sources = materialize(signing_sources(db, carried))
+    keys = _consolidate_keys(db, sources, keep_unused_keys)
+    extras = list(dict.fromkeys(name for names in carried.values() for name in names))
+    with_keys = db.replacing({KEYS: keys.table, CROSSWALK: keys.crosswalk})
+    certificates = _consolidate_certificates(with_keys, sources, extras)
 
+    key_files = keys.outcomes.where("source_field = 'sign_key'")
     numbered = lookup(sources, certificates.outcomes.selectExpr(*OWNER, "id AS certificate_id"), OWNER)
-    numbered = lookup(numbered, keys.outcomes.selectExpr(*OWNER, "id AS key_id"), OWNER)
-    report = numbered.select(
+    report = lookup(numbered, key_files.selectExpr(*OWNER, "id AS key_id"), OWNER).select(
         *OWNER, "name", "active", "cert_status", "cert_sha1", "key_sha1", "certificate_id", "key_id"
     )
-    failed = report.where("certificate_id IS NULL")
-    attempts = certificates.outcomes.union(keys.outcomes.where("outcome != 'failed'"))
+    failed, unlinked = numbered.where("certificate_id IS NULL"), sources.where("key_sha1 IS NOT NULL AND NOT linked")
+    findings = [
+        as_findings(failed, F.col("source_model"), F.expr("'certificate_' || cert_status"), key="source_id"),
+        as_findings(unlinked, F.col("source_model"), "key_unlinked", "origin", key="source_id"),
+    ]
     return Outcome(
         report,
         tables={CERTIFICATES: certificates.table, KEYS: keys.table, CROSSWALK: certificates.crosswalk},
-        findings=as_findings(failed, F.col("source_model"), F.expr("'certificate_' || cert_status"), key="source_id"),
-        totals=attempts.selectExpr(
-            "count_if(outcome IN ('created', 'recreated')) AS created",
-            "count_if(outcome = 'already_migrated') AS already_migrated",
-            "count_if(outcome = 'failed') AS failed",
-        ),
+        findings=union_all(findings),
+        totals=outcome_totals(certificates.outcomes.union(keys.outcomes.where("outcome != 'failed'"))),
     )
 
 
@@ -66,7 +76,9 @@ def resume_certificate_migration(db: Snapshot, model: str = SIGNING_MODEL) -> Ou
     The report gives each source's id before (`first_id`) and after this run (`final_id`).
     """
     attachments = db["attachments"].where((F.col("res_model") == model) & (F.col("res_field") == "sign_cert"))
-    table, crosswalk, outcomes = _consolidate_certificates(db, _prepared(_attached_sources(attachments)))
+    extras = CARRIED["attachments"]
+    sources = materialize(_prepared(_attached_sources(attachments, extras)))
+    table, crosswalk, outcomes = _consolidate_certificates(db, sources, extras)
     hashed = lookup(outcomes, table.selectExpr("id", "sha1(content) AS cert_sha1"), "id")
     return Outcome(
         hashed.selectExpr("source_id", "outcome", "cert_sha1", "previous_id AS first_id", "id AS final_id"),
@@ -75,67 +87,119 @@ def resume_certificate_migration(db: Snapshot, model: str = SIGNING_MODEL) -> Ou
     )
 
 
+def signing_sources(db: Snapshot, carried: Mapping[str, Sequence[str]]) -> DataFrame:
+    """One row per old record with signing files: its decoded bytes, their status, and the key chosen for it."""
+    attached = _attached_sources(db["attachments"].where("res_model != 'partners'"), carried.get("attachments", ()))
+    return choose_keys(_prepared(union_all([_inline_sources(db, carried.get("partners", ())), attached])))
+
+
+def choose_keys(files: DataFrame) -> DataFrame:
+    """Choose for the bytes in `sign_cert` the key that opens and fits them: that in `sign_key`, else an embedded one.
+
+    Adds the winner's `origin` and `key_fingerprint`, whether it is `linked`, and whether it `keeps_password`. If
+    neither serves, the key file is `kept` with its password, so that the password can be corrected later.
+    """
+    keys = {"file": private_key("sign_key"), "embedded": private_key("sign_cert")}
+    candidates = [Candidate(origin, key.opens_with("key_password"), key.fingerprint) for origin, key in keys.items()]
+    paired = pair_by_fingerprint(files, certificate_fingerprint("sign_cert"), candidates)
+    lock = first_case([(F.col("origin") == origin, key.lock) for origin, key in keys.items()], F.col("key_password"))
+    chosen = paired.withColumns({"origin": F.expr("ifnull(origin, 'kept')"), "keeps_password": ~is_empty(lock)})
+    return chosen.withColumnRenamed("fingerprint", "key_fingerprint")
+
+
 def mappings_to(db: Snapshot, table: str) -> DataFrame:
-    """The crosswalk into the certificate or key table, as (source_model, source_id, target_id)."""
-    return db[CROSSWALK].where(F.col("target_model") == table).select(*OWNER, "target_id")
+    """Each old record's certificate or chosen key, as (source_model, source_id, target_id)."""
+    mapped = db[CROSSWALK].where(F.col("target_model") == table)
+    if table == KEYS:
+        return mapped.groupBy(*OWNER).agg(F.expr("max_by(target_id, source_field != 'sign_key') AS target_id"))
+    return mapped.select(*OWNER, "target_id")
+
+
+def outcome_totals(outcomes: DataFrame) -> DataFrame:
+    return outcomes.selectExpr(
+        "count_if(outcome IN ('created', 'recreated')) AS created",
+        "count_if(outcome = 'already_migrated') AS already_migrated",
+        "count_if(outcome = 'failed') AS failed",
+    )
 
 
-def _inline_sources(db: Snapshot) -> DataFrame:
+def _inline_sources(db: Snapshot, extras: Sequence[str]) -> DataFrame:
     holders = db["partners"].where("sign_cert IS NOT NULL OR sign_key IS NOT NULL")
-    return resolve_payload(holders, FIELDS, db["attachments"], "partners").selectExpr(
-        "'partners' AS source_model", "id AS source_id", "name", "active", "company_id", *FIELDS, "key_password"
-    )
+    owner = ["'partners' AS source_model", "id AS source_id"]
+    decoded = resolve_payload(holders, FIELDS, db["attachments"], "partners")
+    return decoded.selectExpr(*owner, "name", "active", "company_id", *FIELDS, "key_password", *extras)
 
 
-def _attached_sources(attachments: DataFrame) -> DataFrame:
-    return latest_attachments(attachments, FIELDS, ["name", "company_id", "db_datas"]).select(
+def _attached_sources(attachments: DataFrame, extras: Sequence[str]) -> DataFrame:
+    return latest_attachments(attachments, FIELDS, ["name", "company_id", "db_datas", *extras]).select(
         F.expr("res_model AS source_model"),
         F.expr("res_id AS source_id"),
         "sign_cert.name",
+        F.expr("sign_key.name AS key_name"),
         F.expr("true AS active"),
         F.expr("IF(sign_cert IS NULL, sign_key.company_id, sign_cert.company_id) AS company_id"),
         *(non_empty(f"{field}.db_datas").alias(field) for field in FIELDS),
         F.expr("CAST(NULL AS string) AS key_password"),
+        *(f"sign_cert.{name}" for name in extras),
     )
 
 
 def _prepared(sources: DataFrame) -> DataFrame:
-    """Sources with their defaults and all that derives from their bytes, which are decoded only once."""
-    searched = sources.withColumn("fingerprint", certificate_fingerprint("sign_cert"))
+    """Sources with their default names and what derives from their bytes."""
+    name = F.ifnull(non_empty("name"), F.expr("source_model || ' ' || source_id"))
+    status = first_case([("sign_cert IS NULL", "empty"), ("cert_fingerprint IS NULL", "invalid")], "created")
     derived = {
-        "name": F.ifnull(non_empty("name"), F.expr("source_model || ' ' || source_id")),
-        "active": F.expr("active IS NOT FALSE"),
-        "cert_status": first_case([("sign_cert IS NULL", "empty"), ("fingerprint IS NULL", "invalid")], "created"),
-        "cert_sha1": F.expr("IF(fingerprint IS NULL, NULL, sha1(sign_cert))"),
+        "name": name,
+        "key_name": F.ifnull(non_empty("key_name"), F.concat(name, F.lit(".key"))),
+        "cert_status": status,
+        "cert_sha1": F.expr("IF(cert_fingerprint IS NULL, NULL, sha1(sign_cert))"),
         "key_sha1": F.sha1("sign_key"),
     }
-    return materialize(searched.withColumns(derived))
-
-
-def _consolidate_keys(db: Snapshot, sources: DataFrame) -> Consolidation:
-    """Every key file is kept, even one that does not open. Only one that opens gets a `fingerprint`."""
-    key = private_key("sign_key")
-    rows = sources.select(
-        *OWNER,
-        F.expr("'sign_key' AS source_field"),
-        F.expr("name || '.key' AS name"),
-        "company_id",
-        F.expr("sign_key AS content"),
-        F.when(~key.lock.eqNullSafe(""), non_empty("key_password")).alias("password"),
-        F.when(key.opens_with("key_password"), key.fingerprint).alias("fingerprint"),
+    return sources.withColumn("cert_fingerprint", certificate_fingerprint("sign_cert")).withColumns(derived)
+
+
+def _consolidate_keys(db: Snapshot, sources: DataFrame, keep_unused: bool) -> Consolidation:
+    """Even a key that does not open is stored. Only one that opens gets a `fingerprint`."""
+    embedded = "origin = 'embedded' AND key_sha1 IS NOT NULL"
+    marker = private_key("sign_cert").marker.cast("binary")
+    parts = [
+        (sources.where(f"NOT ({embedded})"), "sign_key", F.col("sign_key"), "keeps_password"),
+        (sources.where(embedded), "sign_key_embedded" if keep_unused else "sign_key", marker, "keeps_password"),
+    ]
+    if keep_unused:
+        parts.append((sources.where(embedded), "sign_key", F.col("sign_key"), "key_password != ''"))
+    key = private_key("content")
+    rows = union_all(
+        part.withColumn("content", content).select(
+            *OWNER,
+            F.lit(field).alias("source_field"),
+            F.expr("key_name AS name"),
+            "company_id",
+            F.expr(f"IF({locked}, key_password, NULL) AS password"),
+            F.when(key.opens_with("key_password"), key.fingerprint).alias("fingerprint"),
+            F.octet_length("content").alias("file_size"),
+            "content",
+        )
+        for part, field, content, locked in parts
     )
-    return migrate_with_crosswalk(rows, "content IS NOT NULL", KEYS, db.get(KEYS), db.get(CROSSWALK))
+    return consolidate(db, KEYS, rows, "file_size IS NOT NULL")
 
 
-def _consolidate_certificates(db: Snapshot, sources: DataFrame) -> Consolidation:
-    """A certificate is linked to its source's key, whichever run migrated that, if the two fit."""
-    rows = sources.selectExpr(
-        *OWNER, "'sign_cert' AS source_field", "name", "active", "company_id", "sign_cert AS content", "fingerprint"
-    )
+def _consolidate_certificates(db: Snapshot, sources: DataFrame, extras: Sequence[str]) -> Consolidation:
+    """A certificate is linked to the key of its source that has its fingerprint, whichever run stored that."""
+    described = ["name", "active", "company_id", *extras, "cert_fingerprint AS fingerprint"]
+    rows = sources.selectExpr(*OWNER, "'sign_cert' AS source_field", *described, "sign_cert AS content")
+    linked = rows.drop("content").withColumn("private_key_id", F.lit(None).cast("bigint"))
     if KEYS in db:
-        keys = mappings_to(db, KEYS).join(db[KEYS].selectExpr("id AS target_id", "fingerprint"), "target_id")
-        rows = lookup(rows, keys.withColumnRenamed("target_id", "private_key_id"), [*OWNER, "fingerprint"])
-    else:
-        rows = rows.withColumn("private_key_id", F.lit(None).cast("bigint"))
-    valid = F.isnotnull("fingerprint")
-    return migrate_with_crosswalk(rows, valid, CERTIFICATES, db.get(CERTIFICATES), db.get(CROSSWALK))
+        mapped = db[CROSSWALK].where(F.col("target_model") == KEYS)
+        keys = mapped.join(db[KEYS].selectExpr("id AS target_id", "fingerprint"), "target_id")
+        fitting = keys.groupBy(*OWNER, "fingerprint").agg(F.min("target_id").alias("private_key_id"))
+        linked = lookup(rows.drop("content"), fitting, [*OWNER, "fingerprint"])
+    stored = db.get(CERTIFICATES), db.get(CROSSWALK), rows.select(*SOURCE, "content")
+    return migrate_with_crosswalk(linked, "fingerprint IS NOT NULL", CERTIFICATES, *stored)
+
+
+def consolidate(db: Snapshot, table: str, rows: DataFrame, valid: str) -> Consolidation:
+    """Add the `valid` rows to the certificate or key table. Their `content` is moved only once."""
+    payloads = rows.select(*SOURCE, "content")
+    return migrate_with_crosswalk(rows.drop("content"), valid, table, db.get(table), db.get(CROSSWALK), payloads)

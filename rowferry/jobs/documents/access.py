@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import operator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowferry.frames import concurrently
 from rowferry.functions.collections import holds_id
 from rowferry.jobs.documents.folders import CROSSWALK, FILE_OWNER, folder_crosswalk, old_files
 from rowferry.jobs.framework import job
@@ -13,8 +16,11 @@ from rowferry.operators.access import expand_group_access, promote_members
 from rowferry.operators.joins import insert_missing, lookup
 from rowferry.operators.links import links_of
 from rowferry.operators.registry import record_ids
+from rowferry.sources.scratch import materialize
 from rowferry.sources.snapshot import Outcome, Snapshot
 
+ACCESS = "document_access"
+
 MANAGER_GROUP = "documents.group_manager"
 SYSTEM_GROUP = "documents.group_system"
 TEMPLATE_USER = "base.default_user"
@@ -51,27 +57,34 @@ def _grants(folders: DataFrame, groups: str, can_edit: bool, own_files_only: str
     )
 
 
-@job("folders", "doc_files", "partners", "external_ids")
-def migrate_document_access(db: Snapshot) -> Outcome:
-    """Expand the group grants on old folders into one `document_access` row per document and person.
-
-    External users get none, and administrators and owners need none. Existing rows are left as they are.
-    """
-    old = db.origin
-    folders = old["folders"]
+def demanded_access(db: Snapshot) -> DataFrame:
+    """The (origin, origin_id, partner_id, role) that the group grants on the old folders stand for."""
+    folders = db["folders"]
     grants = _grants(folders, "write_group_ids", True, "user_specific_write").union(
         _grants(folders, "read_group_ids", False, "user_specific")
     )
-    files = old_files(old).selectExpr("id AS item_id", "folder_id AS container_id", f"{FILE_OWNER} AS owner_id")
-    on_folders, on_files = expand_group_access(grants, _ordinary_members(old), files, SYSTEM_USER_ID)
-
+    files = old_files(db).selectExpr("id AS item_id", "folder_id AS container_id", f"{FILE_OWNER} AS owner_id")
+    on_folders, on_files = expand_group_access(grants, _ordinary_members(db), files, SYSTEM_USER_ID)
     person = ["person_id AS partner_id", "role"]
-    report = on_folders.selectExpr("'folder' AS origin", "container_id AS origin_id", *person).union(
+    return on_folders.selectExpr("'folder' AS origin", "container_id AS origin_id", *person).union(
         on_files.selectExpr("'file'", "item_id", *person)
     )
-    crosswalk = folder_crosswalk(db)
-    rows = on_files.selectExpr("item_id AS document_id", *person).union(
-        lookup(on_folders, crosswalk, {"source_id": "container_id"}).selectExpr("target_id", *person)
-    )
-    access = insert_missing(db.get("document_access"), rows, ["document_id", "partner_id"])
-    return Outcome(report, {"document_access": access} | ({} if CROSSWALK in db else {CROSSWALK: crosswalk}))
+
+
+def with_document_ids(rows: DataFrame, crosswalk: DataFrame) -> DataFrame:
+    """Add the `document_id` that each (origin, origin_id) has after the merge. Only folders need the crosswalk."""
+    mapped = lookup(rows, crosswalk, {"source_id": "origin_id"}, where="origin = 'folder'")
+    return mapped.selectExpr(*rows.columns, "IF(origin = 'folder', target_id, origin_id) AS document_id")
+
+
+@job("folders", "doc_files", "partners", "external_ids")
+def migrate_document_access(db: Snapshot) -> Outcome:
+    """Expand the group grants on old folders into one `document_access` row per document and person.
+
+    External users get none, and administrators and owners need none. Existing rows are left as they are.
+    """
+    steps = [lambda: materialize(demanded_access(db.origin)), lambda: folder_crosswalk(db)]
+    report, crosswalk = concurrently(db.spark, operator.call, steps)
+    rows = with_document_ids(report, crosswalk).select("document_id", "partner_id", "role")
+    access = insert_missing(db.get(ACCESS), rows, ["document_id", "partner_id"])
+    return Outcome(report, {ACCESS: access} | ({} if CROSSWALK in db else {CROSSWALK: crosswalk}))

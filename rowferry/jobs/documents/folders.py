@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from rowferry.operators.access import RESTRICTED, derive_default_access
 from rowferry.operators.columns import fill_defaults, fill_tokens, recode_values
 from rowferry.operators.entities import absorb_hierarchy
 from rowferry.operators.findings import as_findings
-from rowferry.operators.joins import lookup, without
+from rowferry.operators.joins import lookup, matching, without
 from rowferry.operators.numbering import renumber
 from rowferry.operators.remapping import remap_foreign_keys, retarget_polymorphic
 from rowferry.operators.schema import add_columns, legacy, old_value
@@ -113,7 +115,8 @@ def _old_references(db: Snapshot) -> DataFrame:
 def remap_folder_references(db: Snapshot) -> Outcome:
     """Point plain and polymorphic references to old folders at the documents that replace them.
 
-    A reference to a folder that does not exist stays as it is and is reported.
+    A reference to a folder that does not exist stays as it is and is reported. So is one to a deleted file whose
+    id a folder now takes, as it would come to name that folder.
     """
     crosswalk = folder_crosswalk(db)
     tables = remap_foreign_keys(db, PLAIN_REFERENCES, crosswalk, keep_unmapped=True)
@@ -132,4 +135,11 @@ def remap_folder_references(db: Snapshot) -> Outcome:
     )
     unmapped = report.where("NOT mapped")
     findings = as_findings(unmapped, F.col("table_name"), "unknown_folder", "'folder ' || old_id", key="row_id")
-    return Outcome(report, tables, findings)
+    return Outcome(report, tables, union_all([findings, *_overtaken_references(db.origin, crosswalk)]))
+
+
+def _overtaken_references(db: Snapshot, crosswalk: DataFrame) -> Iterator[DataFrame]:
+    for name, table in _polymorphic_referrers(db).items():
+        to_files = table.where(f"model = 'doc_files' AND {legacy('folder_id')} IS NULL").select("id", "res_id")
+        overtaken = matching(to_files, crosswalk, {"target_id": "res_id"}).distinct()
+        yield as_findings(overtaken, name, "id_taken_by_new_record", "'doc_files ' || res_id")

@@ -57,7 +57,9 @@ def job(*needs: str, preview: bool = False, once: bool = False) -> Callable[[Cal
                 return outcome.report
             store = open_target(spark, source, target, name)
             if not (once and store.last(name)):
-                store.record(perform(run, store.over(snapshot), store, **options))
+                db = store.over(snapshot)
+                with scratch_space(spark):
+                    store.commit(name, under_current_names(evaluate(run, db, **options), db))
             return store.report(name)
 
         run.__signature__ = inspect.signature(run)
@@ -88,13 +90,10 @@ def evaluate(step: Job, db: Snapshot, **options) -> Outcome:
     return step.transform(db, **options)
 
 
-def perform(step: Job, db: Snapshot, target: Target, stage: str | None = None, **options) -> Entry:
-    """Run a job on `db` and write its tables under their current names. The returned entry is yet to be recorded."""
-    with scratch_space(db.spark):
-        outcome = evaluate(step, db, **options)
-        after = db.after(outcome)
-        tables = {after.current_name(name): table for name, table in outcome.tables.items()}
-        return target.write(step.__name__, replace(outcome, tables=tables), stage)
+def under_current_names(outcome: Outcome, db: Snapshot) -> Outcome:
+    """The outcome with its tables under the names that they have once it is applied to `db`."""
+    after = db.after(outcome)
+    return replace(outcome, tables={after.current_name(name): table for name, table in outcome.tables.items()})
 
 
 def expected_sql(query: Callable[..., DataFrame]) -> str | None:

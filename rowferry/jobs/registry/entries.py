@@ -6,14 +6,15 @@ from collections.abc import Mapping
 
 from pyspark.sql import functions as F
 
-from rowferry.frames import union_all
+from rowferry.frames import literal_frame, union_all
 from rowferry.jobs.framework import job
 from rowferry.jobs.registry.release import module_names, obsolete_names, shipped_names
+from rowferry.jobs.tables import MODEL_RENAMES
 from rowferry.operators import registry as entries
 from rowferry.operators.audits import diff_snapshots
 from rowferry.operators.columns import recode_values
 from rowferry.operators.findings import as_findings
-from rowferry.operators.joins import best_per_key, matching, without
+from rowferry.operators.joins import best_per_key, matching, upsert, without
 from rowferry.operators.registry import NAME
 from rowferry.operators.schema import renamed_models
 from rowferry.sources.scratch import materialize
@@ -92,7 +93,10 @@ def diff_registry_with_release(db: Snapshot) -> Outcome:
 
 @job(*MODEL_NAME_COLUMNS)
 def rename_model_references(db: Snapshot, models: Mapping[str, str] = RENAMED_MODELS) -> Outcome:
-    """Rename models wherever their names are stored as data, and list every changed cell."""
+    """Rename models wherever their names are stored as data, and list every changed cell.
+
+    The renames are noted in a table of their own, from which audits learn what the new names stand for.
+    """
     tables, changes = {}, []
     for table, (names, references) in MODEL_NAME_COLUMNS.items():
         values = renamed_models(models, names, references)
@@ -104,4 +108,6 @@ def rename_model_references(db: Snapshot, models: Mapping[str, str] = RENAMED_MO
         listed = db[table].select(F.lit(table).alias("table_name"), F.expr("id AS row_id"), F.inline(F.array(*cells)))
         changed = listed.where("old_value != new_value")
         changes.append(changed.distinct() if table == "messages" else changed)
-    return Outcome(union_all(changes), tables)
+    names = [{"old_name": old, "new_name": new} for old, new in models.items()]
+    renames = literal_frame(db.spark, names, "old_name string, new_name string")
+    return Outcome(union_all(changes), tables | {MODEL_RENAMES: upsert(db.get(MODEL_RENAMES), renames, ["old_name"])})

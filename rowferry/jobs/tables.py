@@ -8,11 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowferry.frames import union_all
+from rowferry.operators.joins import lookup
 from rowferry.sources.snapshot import Snapshot
 
 # Models with a table of their own name. All small models are stacked in `setup_records`.
 TABLE_MODELS = ("partners", "folders", "doc_files", "hr_contracts")
 
+# The table of (old_name, new_name) that exists once models have been renamed.
+MODEL_RENAMES = "model_renames"
+
 SYSTEM_USER_ID = 1
 MAIN_COMPANY_ID = 1
 
@@ -33,6 +37,19 @@ def record_keys(db: Snapshot, tables: Collection[str] = TABLE_MODELS) -> DataFra
     return union_all([db["setup_records"].where(~F.col("model").isin(*tables)).select("model", "id"), *own])
 
 
+def with_model_names(db: Snapshot, rows: DataFrame, *, old: bool = False) -> DataFrame:
+    """`rows` with each `model` under its present name, or with `old` under the one that it had before any rename."""
+    if MODEL_RENAMES not in db:
+        return rows
+    given, wanted = ("new_name", "old_name") if old else ("old_name", "new_name")
+    return lookup(rows, db[MODEL_RENAMES], {given: "model"}).withColumn("model", F.ifnull(wanted, "model")).drop(wanted)
+
+
+def has_merged_folders(db: Snapshot) -> bool:
+    """Whether folders have become rows of the document table."""
+    return not db.lacking(["doc_files.origin"])
+
+
 def settings(db: Snapshot) -> DataFrame:
     """The database-wide settings as (id, key, value)."""
     return setup(db, "setting").selectExpr("id", "code AS key", "body AS value")

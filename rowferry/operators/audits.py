@@ -58,12 +58,18 @@ def audit_edges(edges: Sequence[Edge], records: DataFrame) -> DataFrame:
     return names.join(audit_references(references, records, ["edge"]), "edge", "left").fillna(0)
 
 
-def audit_remap(df: DataFrame, old: str, new: str, crosswalk: DataFrame) -> DataFrame:
+def audit_remap(
+    df: DataFrame, old: str, new: str, crosswalk: DataFrame, targets: DataFrame | None = None
+) -> DataFrame:
     """Per old id, whether its rows hold the new id that `crosswalk` gives it.
 
     The crosswalk lists every existing source, with a null target if it is unmapped. Rows are `correct`,
-    `unlinked` (null) or `wrong`, and an old id has `passed` only if all its rows are correct.
+    `unlinked` (null) or `wrong`, and an old id has `passed` only if all its rows are correct. Given the live
+    `targets`, a mapping to an `id` that they lack counts as none.
     """
+    if targets is not None:
+        live = lookup(crosswalk, targets.select("id"), {"id": "target_id"}, found="_live")
+        crosswalk = live.selectExpr("source_id", "IF(_live, target_id, NULL) AS target_id")
     counted = df.where(F.isnotnull(old)).groupBy(old, F.col(new).alias("actual_id")).count()
     mapping = crosswalk.selectExpr("source_id", "target_id AS expected_id")
     return (
@@ -253,3 +259,21 @@ def count_changes(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
     ]
     paired = digests(before, "old").join(digests(after, "new"), key, "full")
     return paired.agg(F.array(*counts).alias("counts")).select(F.inline("counts")).where("row_count > 0")
+
+
+def compare_roles(expected: DataFrame, actual: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Per `key`, its `demanded` role, its distinct `stored` ones, and the `difference`: lost, extra, changed or null.
+
+    Both sides meet in one aggregate, so nothing is joined and a repeated row counts once.
+    """
+    demanded = expected.selectExpr(*key, "role AS demanded")
+    stored = actual.selectExpr(*key, "ifnull(role, 'none') AS stored")
+    difference = first_case(
+        [("size(stored) = 0", "lost"), ("demanded IS NULL", "extra"), ("stored != array(demanded)", "changed")]
+    )
+    return (
+        union_all([demanded, stored])
+        .groupBy(*key)
+        .agg(F.max("demanded").alias("demanded"), F.sort_array(F.collect_set("stored")).alias("stored"))
+        .withColumn("difference", difference)
+    )

@@ -61,11 +61,14 @@ def read_certificates(df: DataFrame, content: str) -> DataFrame:
     walked = walked.withColumn("_rest", F.encode(common_name, "ISO-8859-1"))
 
     serial = F.expr("nullif(lower(regexp_replace(hex(_serial), '^00(?=..)', '')), '')")
+    # A BMPString has two bytes per character and no surrogates. The other string types are UTF-8 or a part of it.
+    subject = f"""CASE WHEN substr(_rest, 1, 1) != X'1E' THEN make_valid_utf8(CAST({inside} AS string))
+        WHEN hex({inside}) RLIKE '^(?:(?!D[89A-F]).{{4}})*+$' THEN decode({inside}, 'UTF-16BE') END"""
     return walked.select(
         *df.columns,
         "format",
         F.when(F.expr("format = 'marker'"), certificate_fingerprint(content)).otherwise(serial).alias("serial_number"),
-        F.expr(f"nullif(make_valid_utf8(CAST({inside} AS string)), '') AS subject"),
+        F.expr(f"nullif({subject}, '') AS subject"),
         _time("_from").alias("valid_from"),
         _time("_until").alias("valid_until"),
     )

@@ -17,6 +17,7 @@ from rowferry.functions.ordering import sort_key
 from rowferry.operators.joins import best_per_key, insert_missing, lookup, upsert, without
 from rowferry.operators.numbering import allocate_ids, renumber
 from rowferry.operators.schema import legacy, stash_columns
+from rowferry.sources.scratch import materialize
 
 SOURCE = ["source_model", "source_field", "source_id"]
 
@@ -123,6 +124,7 @@ def migrate_with_crosswalk(
     target_model: str,
     table: DataFrame | None = None,
     crosswalk: DataFrame | None = None,
+    payloads: DataFrame | None = None,
 ) -> Consolidation:
     """Consolidate `sources`, each with the `SOURCE` columns as its key, into one table under new ids.
 
@@ -130,6 +132,9 @@ def migrate_with_crosswalk(
     `valid` sources are `created`, or `recreated` if their mapping had gone stale, and the rest have `failed`.
     No id is handed out twice, not even that of a deleted row. `outcomes` has the key, the `outcome`, and the
     mapped id before (`previous_id`) and after (`id`).
+
+    Large columns belong in `payloads`, under the same key. They skip the deciding and numbering, and are joined to
+    the new rows once, at the end.
     """
     taken = [] if table is None else [table.select("id")]
     if table is None or crosswalk is None:
@@ -144,11 +149,11 @@ def migrate_with_crosswalk(
     judged = judged.withColumns({"outcome": outcome, "previous_id": F.col("id"), "id": F.expr("IF(_live, id, NULL)")})
 
     is_new = F.expr("outcome IN ('created', 'recreated')")
-    added = allocate_ids(judged.where(is_new), SOURCE, "id", *taken)
+    added = allocate_ids(judged.where(is_new), ["source_field", "source_model", "source_id"], "id", *taken)
     mappings = added.select(*SOURCE, F.lit(target_model).alias("target_model"), F.expr("id AS target_id"))
-    content = [name for name in sources.columns if name not in SOURCE]
+    rows = added.select("id", *sources.columns)
     return Consolidation(
-        union_all([table, added.select("id", *content)]),
+        union_all([table, (rows if payloads is None else rows.join(payloads, SOURCE)).drop(*SOURCE)]),
         upsert(crosswalk, mappings, SOURCE),
         union_all([added, judged.where(~is_new)]).select(*SOURCE, "outcome", "previous_id", "id"),
     )
@@ -191,7 +196,7 @@ def link_or_create(
     )
     answered = lookup(df.where(keyed), answers, {name: name for name in key} | {"_link": link}, null_safe=True)
     values = {link: F.ifnull(link, "_answer"), "outcome": F.expr("ifnull(outcome, 'mismatch')")}
-    decisions = answered.withColumns(values).drop("_answer")
+    decisions = materialize(answered.withColumns(values).drop("_answer"))
     return Linking(
         decisions.select(*df.columns).union(df.where(f"NOT ({keyed})")),
         union_all([dimension, created.withColumns(dict(constants or {}))]),

@@ -15,7 +15,7 @@ from rowferry.functions.collections import holds_id, id_set, id_text
 from rowferry.functions.ordering import sort_key
 from rowferry.operators.backfill import backfill_from_parent
 from rowferry.operators.columns import assign, fill_defaults
-from rowferry.operators.joins import insert_missing, lookup, without
+from rowferry.operators.joins import insert_missing, lookup, matching, without
 from rowferry.operators.schema import add_columns
 
 # Ids that differ only in this many low bits are listed by one task.
@@ -27,6 +27,14 @@ def links_of(owners: DataFrame, id_list: Expression, key: str = "id") -> DataFra
     return owners.select(F.col(key).alias("owner_id"), F.explode(id_set(id_list)).alias("item_id"))
 
 
+def unlink(owners: DataFrame, id_list: str, items: DataFrame) -> DataFrame:
+    """Take every `id` of `items` out of the owners' lists. Lists that hold none of them stay exactly as they are."""
+    doomed = matching(links_of(owners, id_list), items, {"id": "item_id"})
+    lost = doomed.groupBy("owner_id").agg(F.collect_list("item_id").alias("_lost"))
+    remaining = F.ifnull(F.array_except(id_list, "_lost"), id_list)
+    return lookup(owners, lost, {"owner_id": "id"}).withColumn(id_list, remaining).drop("_lost")
+
+
 def copy_pairs(source: DataFrame | None, target: DataFrame | None) -> DataFrame:
     """The distinct rows of two link tables, with `added` on those that only the source has.
 

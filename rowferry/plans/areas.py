@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowferry.frames import union_all
@@ -11,12 +12,20 @@ from rowferry.jobs.payroll.contracts import rescale_contract_amounts
 from rowferry.jobs.payroll.employees import move_contract_fields_to_employees, split_tax_treatment
 from rowferry.jobs.payroll.structures import HISTORY_MODELS, keep_used_payroll_records, retire_pay_structures
 from rowferry.jobs.registry.entries import clean_up_registry, rename_external_ids, unregister_retired_records
-from rowferry.jobs.registry.modules import apply_module_map
-from rowferry.jobs.tables import setup
-from rowferry.operators.joins import lookup
+from rowferry.jobs.registry.modules import apply_module_map, release_removed_module_records
+from rowferry.jobs.registry.release import module_names, shipped_names
+from rowferry.jobs.tables import replace_setup, setup
+from rowferry.operators.findings import as_findings
+from rowferry.operators.joins import flag_matches, lookup, matching, without
+from rowferry.operators.links import links_of, unlink
+from rowferry.operators.registry import NAME, named_records
 from rowferry.plans.runner import chain
+from rowferry.sources.scratch import materialize
 from rowferry.sources.snapshot import Outcome, Snapshot
 
+# The models whose records act on their own or grant rights, and so must not outlive their module.
+ACTING_MODELS = ("cron", "access_rule", "access_group")
+
 
 @job("external_ids", "app_modules", once=True)
 def upgrade_registry(db: Snapshot) -> Outcome:
@@ -64,3 +73,54 @@ def upgrade_payroll(db: Snapshot) -> Outcome:
         records.select("id", "model", fate.alias("fate"), "parent_id", "active"),
         tables={name: after[name] for name in ("partners", "hr_contracts", "setup_records", "external_ids")},
     )
+
+
+@job("app_modules", "external_ids", "setup_records", "partners", once=True)
+def retire_removed_modules(db: Snapshot) -> Outcome:
+    """Hand over the records of removed modules, then delete their scheduled actions, access rules and groups.
+
+    A record is `kept` if a pin or its new module still stands for it. A group that a surviving rule lists is
+    `blocked` and reported, because the rule would change its meaning without it. Deleted groups leave their
+    members' lists and those of the groups that implied them.
+    """
+    after, (_, mapping) = chain(db, release_removed_module_records, apply_module_map)
+    of_removed = matching(db["external_ids"], module_names(db["app_modules"], "fate = 'removed'"), "module")
+    records = matching(setup(after, *ACTING_MODELS), named_records(of_removed), ["model", "id"])
+    due = _due_records(after["external_ids"], of_removed, db["app_modules"])
+    records = materialize(lookup(records.select("id", "model", "active"), due, ["model", "id"], found="due"))
+
+    needed = links_of(without(setup(db, "access_rule"), records.where("due"), "id"), "link_ids")
+    members = links_of(db["partners"], "group_ids").groupBy("item_id").count()
+    judged = lookup(flag_matches(records, needed, {"item_id": "id"}, "needed"), members, {"item_id": "id"})
+    outcome = first_case([("NOT due", "kept"), ("model = 'access_group' AND needed", "blocked")], "deleted")
+    report = materialize(
+        judged.withColumn("outcome", outcome).selectExpr(
+            "id",
+            "model",
+            "outcome",
+            "IF(outcome = 'deleted', NULL, active) AS active",
+            "IF(outcome = 'deleted' AND model = 'access_group', ifnull(count, 0), 0) AS members_lost",
+        )
+    )
+
+    deleted = report.where("outcome = 'deleted'")
+    groups = deleted.where("model = 'access_group'")
+    after = after.replacing({"setup_records": without(after["setup_records"], deleted, "id")})
+    implying = unlink(setup(after, "access_group"), "link_ids", groups)
+    tables = {
+        "setup_records": replace_setup(after, "access_group", implying),
+        "external_ids": without(after["external_ids"], deleted, {"model": "model", "id": "res_id"}),
+        "partners": unlink(db["partners"], "group_ids", groups),
+        "app_modules": after["app_modules"],
+    }
+    blocked = as_findings(report.where("outcome = 'blocked'"), "setup_records", "group_still_in_a_rule")
+    return Outcome(report, tables, blocked.union(mapping.findings))
+
+
+def _due_records(registry: DataFrame, of_removed: DataFrame, modules: DataFrame) -> DataFrame:
+    """The (model, id) all of whose entries came from removed modules and are neither pinned nor shipped."""
+    entries = registry.where(F.col("model").isin(*ACTING_MODELS))
+    entries = lookup(entries, of_removed.select("id"), "id", found="orphaned")
+    entries = lookup(entries, shipped_names(modules), NAME, found="shipped")
+    stale = F.expr("bool_and(orphaned AND noupdate IS NOT TRUE AND NOT shipped) AS stale")
+    return entries.groupBy("model", F.expr("res_id AS id")).agg(stale).where("stale").drop("stale")

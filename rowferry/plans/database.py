@@ -19,7 +19,7 @@ from rowferry.jobs.payroll.payslips import link_pension_accounts
 from rowferry.jobs.payroll.structures import keep_used_payroll_records
 from rowferry.jobs.properties.conversion import convert_company_properties
 from rowferry.jobs.registry.modules import apply_module_map
-from rowferry.plans.runner import Plan, run_plan
+from rowferry.plans.runner import Plan, Relay, run_plan
 from rowferry.sources.catalog import CATALOG, TableSpec
 from rowferry.sources.files import read_snapshot
 from rowferry.sources.snapshot import Snapshot
@@ -28,8 +28,7 @@ from rowferry.sources.snapshot import Snapshot
 UPGRADE: Plan = {
     "pre": [
         (apply_module_map, migrate_documents),
-        (remap_folder_references, dedupe_tag_names, migrate_states_and_periods),
-        link_revision_parents,
+        Relay([remap_folder_references, dedupe_tag_names, migrate_states_and_periods, link_revision_parents]),
     ],
     "post": [
         (promote_document_admins, migrate_document_access, migrate_certificates),
@@ -50,6 +49,6 @@ def upgrade_database(
     """
     snapshot = source if isinstance(source, Snapshot) else read_snapshot(spark, source, catalog=catalog)
     store = open_target(spark, source, target, "upgrade_database")
-    run_plan(UPGRADE, snapshot, store, decide_on_source=True)
+    run_plan(UPGRADE, snapshot, store, decide_on_source=True, keep_reports=False)
     store.complete(snapshot)
     return store.ledger().where("stage IS NOT NULL").select("job", "seq", "stage", "result_rows")

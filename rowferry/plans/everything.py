@@ -84,12 +84,11 @@ EVERYTHING: Plan = {
         (charts.load_chart_accounts, migration.migrate_certificates, policies.migrate_service_policies),
         (
             certificate_links.relink_certificates,
-            certificate_links.pair_certificate_keys,
-            details.derive_certificate_details,
+            details.migrate_certificate_files,
             policies.unexplained_policy_links,
             PARTNER_LINKS,
         ),
-        structures.retire_pay_structures,
+        (details.derive_certificate_details, structures.retire_pay_structures),
         (deductions.merge_deduction_types, threads.retarget_tax_activities, payslips.link_pension_accounts),
         PAYSLIP_COLUMNS,
         records.delete_obsolete_records,

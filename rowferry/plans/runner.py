@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
 from functools import partial
 
-from rowferry.frames import concurrently, union_all
-from rowferry.jobs.framework import Job, evaluate, job, perform
+from rowferry.frames import concurrently, literal_frame, union_all
+from rowferry.jobs.framework import Job, evaluate, job, under_current_names
+from rowferry.sources.scratch import scratch_space
 from rowferry.sources.snapshot import Outcome, Snapshot
 from rowferry.sources.target import Entry, Target
 
@@ -15,6 +17,15 @@ log = logging.getLogger(__name__)
 
 # Stages in order, each with its jobs in order. Jobs in a tuple do not read each other's changes and run side by side.
 Plan = Mapping[str, Sequence[Job | tuple[Job, ...]]]
+Writer = Callable[[str, Outcome], Entry]
+
+
+class Relay(tuple[Job, ...]):
+    """Jobs that hand their tables on without storing them, so that a table which several edit is written once.
+
+    Each job still gets its own ledger entry, after all are written, and the entries share that version of the table.
+    After a stop between two entries a job thus meets its own changes, so all but the first must be safe to repeat.
+    """
 
 
 def steps_of(plan: Plan) -> list[tuple[str, tuple[Job, ...]]]:
@@ -22,29 +33,58 @@ def steps_of(plan: Plan) -> list[tuple[str, tuple[Job, ...]]]:
     return [(stage, step if isinstance(step, tuple) else (step,)) for stage, steps in plan.items() for step in steps]
 
 
-def run_plan(plan: Plan, source: Snapshot, target: Target, *, decide_on_source: bool = False) -> None:
+def run_plan(
+    plan: Plan, source: Snapshot, target: Target, *, decide_on_source: bool = False, keep_reports: bool = True
+) -> None:
     """Run the jobs that the target's ledger lacks, and record them in the plan's order.
 
     Every step changes the tables as the previous one left them. With `decide_on_source` its jobs still base their
     decisions on the source's values. A job whose tables or columns are absent is noted in the ledger and skipped.
+    Without `keep_reports`, the ledger gets the number of each report's rows, but the rows are not stored.
     """
     for stage, jobs in steps_of(plan):
         db = target.over(source.deciding_on(source) if decide_on_source else source)
         pending = [each for each in jobs if not target.last(each.__name__)]
-        entries = concurrently(db.spark, partial(_attempt, db=db, target=target, stage=stage), pending)
-        written = [name for entry in entries for name in entry.tables]
-        if len(set(written)) < len(written):
-            raise ValueError(f"jobs that run side by side write the same table: {[entry.job for entry in entries]}")
+        write_all = _write_relay if isinstance(jobs, Relay) else _write_side_by_side
+        with scratch_space(db.spark):
+            entries = write_all(pending, db, partial(target.write, stage=stage, keep_report=keep_reports))
         for entry in entries:
             target.record(entry)
 
 
-def _attempt(step: Job, db: Snapshot, target: Target, stage: str) -> Entry:
+def _write_side_by_side(jobs: Sequence[Job], db: Snapshot, write: Writer) -> list[Entry]:
+    entries = concurrently(db.spark, lambda step: write(step.__name__, _attempt(step, db)), jobs)
+    written = [name for entry in entries for name in entry.tables]
+    if len(set(written)) < len(written):
+        raise ValueError(f"jobs that run side by side write the same table: {[entry.job for entry in entries]}")
+    return entries
+
+
+def _write_relay(jobs: Sequence[Job], db: Snapshot, write: Writer) -> list[Entry]:
+    outcomes = {}
+    for step in jobs:
+        outcomes[step.__name__] = _attempt(step, db)
+        db = db.after(outcomes[step.__name__])
+    last_editor = {table: name for name, outcome in outcomes.items() for table in outcome.tables}
+
+    def write_own(name: str) -> Entry:
+        own = {table: rows for table, rows in outcomes[name].tables.items() if last_editor[table] == name}
+        return write(name, replace(outcomes[name], tables=own))
+
+    entries = concurrently(db.spark, write_own, list(outcomes))
+    versions = {table: output for entry in entries for table, output in entry.tables.items()}
+    return [
+        replace(entry, outputs=entry.outputs | {table: versions[table] for table in outcomes[entry.job].tables})
+        for entry in entries
+    ]
+
+
+def _attempt(step: Job, db: Snapshot) -> Outcome:
     missing = ", ".join(db.lacking(step.needs))
     if missing:
         log.warning("%s is skipped: the snapshot has no %s", step.__name__, missing)
-        return Entry(step.__name__, stage, totals={"skipped_for": missing})
-    return perform(step, db, target, stage)
+        return Outcome(totals=literal_frame(db.spark, [{"skipped_for": missing}], "skipped_for string"))
+    return under_current_names(evaluate(step, db), db)
 
 
 def chain(db: Snapshot, *jobs: Job) -> tuple[Snapshot, list[Outcome]]:

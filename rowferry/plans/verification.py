@@ -68,7 +68,8 @@ UPGRADE_CHECKS = (
 )
 
 
-def _without_deleted_rows(source: Snapshot, target: Target) -> Snapshot:
+def without_deleted_rows(source: Snapshot, target: Target) -> Snapshot:
+    """The source without the rows that a job in the target reports as deleted on purpose."""
     cascade = target.last(cascade_delete_folders.__name__)
     if cascade is None or not cascade.result_rows:
         return source
@@ -85,7 +86,7 @@ def verify_target(spark: SparkSession, source: Source, target: str) -> DataFrame
     results are stored in the target, and their totals and overall verdict in its ledger.
     """
     store = open_target(spark, source, target, VERIFICATION)
-    expected = _without_deleted_rows(as_snapshot(spark, source), store)
+    expected = without_deleted_rows(as_snapshot(spark, source), store)
     results = run_checks(store.tables().deciding_on(expected), UPGRADE_CHECKS)
     store.commit(VERIFICATION, Outcome(results, totals=check_totals(results)))
     return store.report(VERIFICATION)

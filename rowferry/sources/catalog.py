@@ -134,4 +134,9 @@ CHART_TEMPLATES = TableSpec(
     "chart_templates", "template_id string, chart_template string, code string, name string", optional=True
 )
 
-CATALOG = (*DATABASE, CHART_TEMPLATES)
+# Uploaded beside the database: signing certificates as X.509 files or PKCS#12 bundles.
+CERTIFICATE_FILES = TableSpec(
+    "certificate_files", "id bigint, company_id bigint, name string, content binary, password string", optional=True
+)
+
+CATALOG = (*DATABASE, CHART_TEMPLATES, CERTIFICATE_FILES)

@@ -10,3 +10,4 @@ UNION ALL SELECT 'attachments', count(*), true FROM attachments
 UNION ALL SELECT 'hr_contracts', count(*), true FROM hr_contracts
 UNION ALL SELECT 'payslip_lines', count(*), true FROM payslip_lines
 UNION ALL SELECT 'messages', count(*), true FROM messages
+UNION ALL SELECT 'certificate_files', count(*), true FROM certificate_files

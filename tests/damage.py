@@ -8,7 +8,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from rowferry.sources.catalog import DATABASE
+from rowferry.sources.catalog import CERTIFICATE_FILES, DATABASE
 
 NEVER_NULL = {
     "companies": {"name"},
@@ -28,7 +28,7 @@ ODD_NUMBERS = (float("nan"), float("inf"), -1.5, 0.0, 24.0, 30.25)
 
 
 def write_damaged_copy(source: str, folder: Path, seed: int = 1) -> str:
-    for spec in (spec for spec in DATABASE if not spec.optional):
+    for spec in (CERTIFICATE_FILES, *(spec for spec in DATABASE if not spec.optional)):
         table = pq.read_table(f"{source}/{spec.name}.parquet")
         kept = {"id", *NEVER_NULL.get(spec.name, ())}
         rows = []

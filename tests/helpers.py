@@ -10,11 +10,13 @@ from functools import partial
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from rowferry.sources.catalog import CATALOG, DATABASE
+from rowferry.sources import scratch, storage, target
+from rowferry.sources.catalog import CATALOG, CERTIFICATE_FILES, DATABASE
 from rowferry.sources.snapshot import Snapshot
 from rowferry.sources.target import Target
 
@@ -69,7 +71,7 @@ def bag(found: Iterable[Sequence]) -> Counter:
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB holding a snapshot's required tables."""
     connection = duckdb.connect()
-    for spec in (spec for spec in DATABASE if not spec.optional):
+    for spec in (CERTIFICATE_FILES, *(spec for spec in DATABASE if not spec.optional)):
         connection.execute(f"CREATE TABLE {spec.name} AS FROM '{folder}/{spec.name}.parquet'")
     return connection
 
@@ -90,3 +92,19 @@ def configured(settings: Mapping[str, str]) -> Iterator[None]:
 def physical_plan(df: DataFrame) -> str:
     """The plan as text; after `collect`, the one that adaptive execution arrived at."""
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def stored_plans() -> Iterator[list[str]]:
+    """The physical plan of every table that is stored inside the block, as if no table were small."""
+    plans = []
+
+    def recording(df: DataFrame, *arguments: object) -> storage.Stored:
+        plans.append(physical_plan(df))
+        return storage.store(df, *arguments)
+
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "1000"}
+    with configured(settings | {"spark.sql.debug.maxToStringFields": "1000"}), pytest.MonkeyPatch.context() as patch:
+        for module in (scratch, target):
+            patch.setattr(module, "store", recording)
+        yield plans

@@ -3,13 +3,13 @@
 import pytest
 
 from rowferry.jobs.framework import expected_sql
+from rowferry.plans.certificates import upgrade_certificates
 from rowferry.plans.directory import all_jobs
 from rowferry.sources.files import describe_snapshot, import_snapshot
 from tests.helpers import bag, duck
 
-QUERIES = {
-    query.__name__: query for query in (*all_jobs().values(), describe_snapshot, import_snapshot) if expected_sql(query)
-}
+ENTRY_POINTS = (*all_jobs().values(), describe_snapshot, import_snapshot, upgrade_certificates)
+QUERIES = {query.__name__: query for query in ENTRY_POINTS if expected_sql(query)}
 
 
 @pytest.fixture(scope="module", params=["tables", "damaged_tables"])

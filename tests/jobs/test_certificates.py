@@ -3,18 +3,22 @@
 import base64
 import hashlib
 import re
+from datetime import datetime
 
 import pytest
 
 from rowferry.jobs.certificates import details, links, migration
 from rowferry.jobs.framework import expected_sql
+from rowferry.plans.certificates import upgrade_certificates
 from rowferry.sources.snapshot import Outcome
 from rowferry.sources.target import Target
-from tests.helpers import by_id, database, duck, rows, written
+from tests.helpers import by_id, database, duck, rows, stored_plans, written
+from tests.operators.test_certificates import armoured, certificate, element
 
 FINGERPRINT = "0123456789abcdef"
 CERTIFICATE = f"CERT:{FINGERPRINT};".encode()
 LOCKED_KEY = f"KEY:{FINGERPRINT}:sesame;".encode()
+FOREIGN_KEY = b"KEY:ffffffffffffffff:;"
 
 
 @pytest.fixture
@@ -41,7 +45,7 @@ def test_only_a_key_that_opens_is_linked_and_a_rerun_needs_no_old_bytes(spark, s
         ("partners 2", None),
     ]
     findings = rows(Target(spark, target).findings(), "record_id", "reason")
-    assert findings == [(3, "certificate_invalid"), (4, "certificate_empty")]
+    assert findings == [(2, "key_unlinked"), (3, "certificate_invalid"), (4, "certificate_empty"), (4, "key_unlinked")]
 
     emptied = source["attachments"].selectExpr("* EXCEPT (db_datas)", "X'' AS db_datas")
     migration.migrate_certificates(spark, source.replacing({"attachments": emptied}), target)
@@ -76,17 +80,17 @@ def test_findings_hold_no_passwords_or_bytes(spark, source, target):
 
 def test_details_and_bundled_keys(spark, source, target):
     report = details.derive_certificate_details(spark, source, target)
-    assert rows(report, "subject", "format", "serial_number", "bundled_keys") == [
-        ("edi_certificates 3", "marker", FINGERPRINT, 0),
-        ("partners 1", "marker", FINGERPRINT, 0),
-        ("partners 2", "marker", FINGERPRINT, 1),
+    assert rows(report, "source_id", "subject", "format", "serial_number", "bundled_keys") == [
+        (1, None, "marker", FINGERPRINT, 0),
+        (2, None, "marker", FINGERPRINT, 1),
+        (3, None, "marker", FINGERPRINT, 0),
     ]
     assert rows(written(target)["bundled_keys"]) == [(3, 0, LOCKED_KEY, True, True)]
 
 
 def test_details_and_owners_of_all_certificates_agree_with_their_bytes(spark, damaged_tables, target):
-    report = details.derive_certificate_details(spark, damaged_tables, target)
-    contents = dict(rows(written(target)["certificates"], "id", "content"))
+    report = details.derive_certificate_details(spark, damaged_tables, target).where("format = 'marker'")
+    contents = dict(rows(written(target)["certificates"].where("file_format IS NULL"), "id", "content"))
     serials = {key: re.search(rb"CERT:([0-9a-f]{16});", content)[1].decode() for key, content in contents.items()}
     assert rows(report, "certificate_id", "serial_number", "bundled_keys") == [
         (key, serials[key], len(re.findall(rb"KEY:[0-9a-f]{16}:[a-z]*;", content))) for key, content in contents.items()
@@ -96,4 +100,65 @@ def test_details_and_owners_of_all_certificates_agree_with_their_bytes(spark, da
     owners = sources.filter("source_model = 'partners' AND coalesce(certificate_id, key_id) IS NOT NULL")
     linked = rows(links.link_partner_certificates(spark, damaged_tables, target))
     hashed = [(owner, key and hashlib.sha1(contents[key]).hexdigest(), key_id) for owner, key, key_id in linked]
-    assert hashed == owners.order("source_id").select("source_id, cert_sha1, key_id").fetchall()
+    crosswalk = written(target)[migration.CROSSWALK].where("source_model = 'partners'")
+    embedded = dict(rows(crosswalk.where("source_field = 'sign_key_embedded'"), "source_id", "target_id"))
+    expected = owners.order("source_id").select("source_id, cert_sha1, key_id").fetchall()
+    assert hashed == [(owner, digest, embedded.get(owner, key_id)) for owner, digest, key_id in expected]
+
+
+@pytest.fixture
+def with_embedded_key():
+    """A partner whose key file is for another certificate, and an attached pair with names of its own."""
+    partner = {"id": 1, "name": "Ann", "company_id": 5, "tax_number": "T1", "key_password": "sesame"}
+    attached = {"res_model": "edi_certificates", "res_id": 8, "create_date": datetime(2024, 1, 2)}
+    return database(
+        partners=[partner | {"sign_cert": CERTIFICATE + b" and " + LOCKED_KEY, "sign_key": FOREIGN_KEY}],
+        attachments=[
+            attached | {"id": 1, "res_field": "sign_cert", "name": "site.crt", "db_datas": CERTIFICATE},
+            attached | {"id": 2, "res_field": "sign_key", "name": "own.pem", "db_datas": LOCKED_KEY, "company_id": 7},
+        ],
+    )
+
+
+def test_an_embedded_key_that_wins_is_stored_and_linked_beside_the_key_file(spark, with_embedded_key, target):
+    for _ in range(2):
+        report = migration.migrate_certificates(spark, with_embedded_key, target)
+        assert rows(report.where("source_id = 1"), "key_sha1", "key_id") == [(hashlib.sha1(FOREIGN_KEY).hexdigest(), 2)]
+        assert by_id(written(target)["certificate_keys"], "content") == [LOCKED_KEY, FOREIGN_KEY, LOCKED_KEY]
+        assert by_id(written(target)["certificates"], "private_key_id") == [None, 3]
+    assert rows(links.link_partner_certificates(spark, with_embedded_key, target)) == [(1, 2, 3)]
+    assert rows(Target(spark, target).findings(), "record_id", "reason", "detail") == [(8, "key_unlinked", "kept")]
+
+
+def test_the_upgrade_stores_one_key_per_source_with_names_and_carried_columns(spark, with_embedded_key, target):
+    shown = "company_id", "cert_name", "tax_number", "create_date", "key_name", "keeps_password", "linked"
+    for _ in range(2):
+        assert rows(upgrade_certificates(spark, with_embedded_key, target), *shown) == [
+            (None, "site.crt", None, datetime(2024, 1, 2), "own.pem", False, False),
+            (5, "Ann", "T1", None, "Ann.key", True, True),
+        ]
+        keys = rows(written(target)["certificate_keys"], "content", "password")
+        assert keys == [(LOCKED_KEY, None), (LOCKED_KEY, "sesame")]
+    other = upgrade_certificates(spark, with_embedded_key, carried={"attachments": ["res_field"]})
+    assert "tax_number" not in other.columns and rows(other, "res_field") == [(None,), ("sign_cert",)]
+
+
+def test_no_bytes_are_sorted_to_number_the_records(spark, small_tables):
+    with stored_plans() as plans:
+        migration.migrate_certificates(spark, small_tables)
+    sorted_rows = re.findall(r"Exchange rangepartitioning.*\n(.*)", "\n".join(plans))
+    assert len(sorted_rows) == 2 and not any(re.search(r"(\[|, | AS )content#\d+[,\]]", row) for row in sorted_rows)
+
+
+def test_uploaded_files_reach_the_reader_and_unreadable_ones_are_reported(spark, target):
+    bundle = element(0x30, element(0x02, b"\x03"), bytes(200))
+    contents = [armoured("CERTIFICATE", certificate()), bundle, certificate()[:100], None]
+    source = database(certificate_files=[(key, 1, None, content, "secret") for key, content in enumerate(contents, 1)])
+    assert rows(details.derive_certificate_details(spark, source), "format", "subject", "year(valid_until)") == [
+        ("pem", "Zoë", 2051),
+        ("pkcs12", None, None),
+    ]
+    details.migrate_certificate_files(spark, source, target)
+    assert by_id(written(target)["certificates"], "password") == [None, "secret"]
+    reasons = rows(Target(spark, target).findings(), "record_id", "reason")
+    assert reasons == [(2, "bundle_not_opened"), (3, "certificate_invalid"), (4, "certificate_invalid")]

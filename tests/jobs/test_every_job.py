@@ -26,6 +26,7 @@ CHANGING_ROW_COUNTS = {
     "migrate_documents",
     "reconcile_module_list",
     "rename_external_ids",
+    "retire_removed_modules",
     "seed_tax_tags",
     "unregister_retired_records",
     "upgrade_payroll",

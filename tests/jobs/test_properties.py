@@ -3,10 +3,16 @@ from pyspark.sql import functions as F
 
 from rowferry.jobs.audits.comparisons import audit_map_coverage
 from rowferry.jobs.audits.readiness import estimate_conversion_size
-from rowferry.jobs.properties.conversion import convert_company_properties, resume_property_conversion
+from rowferry.jobs.properties.conversion import (
+    convert_company_properties,
+    extract_property_defaults,
+    resume_property_conversion,
+)
+from rowferry.jobs.properties.values import collapse_property_to_column, lookup_company_values
+from rowferry.operators import fields, properties
 from rowferry.sources.snapshot import Outcome, Snapshot
 from rowferry.sources.target import Target
-from tests.helpers import by_id, database, rows, written
+from tests.helpers import by_id, database, rows, stored_plans, written
 
 
 def with_properties(*values):
@@ -49,6 +55,52 @@ def test_a_resumed_conversion_keeps_edits_made_in_between(spark, target):
     assert rows(after["property_defaults"], "field", "company_id", "long_value") == [("days", None, 3)]
 
 
+def test_the_ledger_counts_only_the_defaults_that_are_written(spark, target):
+    source = with_properties(*(("partners", "days", None, company) for company in (None, None, 1, 404)))
+    assert rows(resume_property_conversion(spark, source, target), "default_count") == [(2,)]
+    assert rows(written(target)["property_defaults"], "company_id", "long_value") == [(None, 2), (1, 3)]
+    assert rows(Target(spark, target).findings(), "record_id", "reason") == [(4, "invalid_default")]
+
+
+def test_defaults_take_any_number_of_companies(spark):
+    last = properties.MAX_TENANTS + 5
+    source = with_properties(("partners", "days", None, last)).replacing({"companies": spark.range(last + 1)})
+    assert rows(extract_property_defaults(spark, source), "company_id") == [(last,)]
+
+
+def test_only_the_converted_fields_of_one_table_count_towards_its_width(spark, monkeypatch):
+    monkeypatch.setattr(fields, "MAX_FIELDS_PER_TABLE", 1)
+    narrow = [("partners", "a", "partners,1", 1), ("partners", "bad", "partners,x", 1), ("hr_contracts", "a", None, 1)]
+    assert convert_company_properties(spark, with_properties(*narrow)).count() == 1
+    with pytest.raises(ValueError, match="fields for partners"):
+        convert_company_properties(spark, with_properties(*narrow, ("partners", "b", "partners,1", 1)))
+
+
+def test_the_conversion_scans_three_times_and_spreads_shared_values_after_its_last_shuffle(spark, small_tables):
+    with stored_plans() as plans:
+        convert_company_properties(spark, small_tables)
+    assert sum(plan.count("property_values.parquet") for plan in plans) == 3
+    assert any("array_repeat" in plan for plan in plans)
+    assert not any("array_repeat" in plan.partition("Exchange")[2] for plan in plans)
+
+
+def test_a_record_is_named_by_the_exact_text_of_its_id(spark):
+    limit = {"model": "partners", "field": "credit_limit", "company_id": 1}
+    project = {"model": "hr_contracts", "field": "project", "value_reference": "projects,9"}
+    source = database(
+        property_values=[
+            limit | {"id": 1, "res_id": "partners,-5", "value_float": 50.0},
+            limit | {"id": 2, "res_id": "partners,007", "value_float": 70.0},
+            project | {"id": 3, "res_id": "hr_contracts,007"},
+            project | {"id": 4, "res_id": "hr_contracts,8"},
+        ],
+        payslip_lines=[{"id": 1, "employee_id": -5, "company_id": 1}, {"id": 2, "employee_id": 7, "company_id": 1}],
+        hr_contracts=[{"id": 7}, {"id": 8}],
+    )
+    assert rows(lookup_company_values(spark, source)) == [(1, 50.0, "company"), (2, None, "absent")]
+    assert rows(collapse_property_to_column(spark, source)) == [(7, None, None), (8, 9, 4)]
+
+
 def test_coverage_finds_what_was_written_after_the_conversion(spark, target):
     early, late = ("partners", "days", "partners,1", 1), ("partners", "days", "partners,2", 1)
     convert_company_properties(spark, with_properties(early), target)

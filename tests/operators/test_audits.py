@@ -118,3 +118,9 @@ def test_no_check_passes_vacuously_and_errors_stay_contained(spark):
 def test_the_list_of_findings_is_capped_but_their_count_is_exact(spark):
     found = as_findings(spark.range(8, 50_000), "t", "common").union(as_findings(ids(3), "t", "rare"))
     assert rows(summarize_findings(found, listed=4)) == [("common", "t", 49_992, "8, 9, 10, 11"), ("rare", "t", 1, "3")]
+
+
+def test_a_link_to_a_mapped_but_deleted_target_is_wrong():
+    links = frame("old bigint, new bigint", (1, 11), (2, 12))
+    crosswalk = links.toDF("source_id", "target_id")
+    assert rows(audits.audit_remap(links, "old", "new", crosswalk, ids(11)), "old", "wrong") == [(1, 0), (2, 1)]

@@ -72,3 +72,9 @@ def test_bundled_keys_are_found_in_order():
     keys = [armoured("RSA PRIVATE KEY", b"one"), b"KEY:0123456789abcdef:lock;", armoured("PRIVATE KEY", b"two")]
     bundle = frame("content binary", (b"\n".join([armoured("CERTIFICATE", certificate()), *keys]),))
     assert bundle.select(bundled_keys("content")).first()[0] == [key.decode() for key in keys]
+
+
+def test_a_subject_in_two_byte_characters_is_decoded():
+    wide = certificate().replace(element(0x0C, "Zoë".encode()), element(0x1E, "Жë".encode("utf-16-be")))
+    broken = wide.replace("Жë".encode("utf-16-be"), b"\xd8\x00\x00A")
+    assert [subject for _, _, subject, *_ in details(wide, broken)] == ["Жë", None]

@@ -3,10 +3,11 @@
 import pytest
 
 from rowferry.jobs.framework import expected_sql
-from rowferry.plans.areas import upgrade_payroll, upgrade_registry
+from rowferry.plans.areas import retire_removed_modules, upgrade_payroll, upgrade_registry
 from rowferry.plans.directory import all_jobs
 from rowferry.sources.files import open_snapshot
-from tests.helpers import bag, database, duck, rows, written
+from rowferry.sources.target import Target
+from tests.helpers import bag, by_id, database, duck, rows, written
 
 REGISTRY_STEPS = {
     "unregister_retired_records": """
@@ -89,3 +90,35 @@ def test_payroll_upgrade_leaves_history_readable(spark, folder, target):
 
     used = set(rows(old["payslip_lines"], "explode(array(salary_rule_id, category_id, input_type_id))"))
     assert used & set(rows(old["setup_records"], "id")) == used & set(rows(new["setup_records"], "id"))
+
+
+def test_removed_modules_leave_no_action_rule_or_group_that_nothing_stands_for(spark, target):
+    records = [
+        (1, "cron", None),
+        (2, "cron", None),
+        (3, "access_group", None),
+        (4, "access_group", [3, 9]),
+        (5, "access_rule", [3]),
+        (6, "access_rule", [4, 9]),
+    ]
+    successor = {"name": "new", "records": [{"name": "2"}]}
+    source = database(
+        app_modules=[{"name": "old", "fate": "removed", "successor": "new"}, successor],
+        setup_records=[{"id": key, "model": model, "link_ids": links, "active": True} for key, model, links in records],
+        external_ids=[(key, "old", str(key), model, key, model == "access_rule") for key, model, _ in records],
+        partners=[{"id": 1, "group_ids": [3, 3, 4]}, {"id": 2, "group_ids": [9, 9]}, {"id": 3}],
+    )
+    assert rows(retire_removed_modules(spark, source, target), "id", "outcome", "active", "members_lost") == [
+        (1, "deleted", None, 0),
+        (2, "kept", False, 0),
+        (3, "deleted", None, 1),
+        (4, "blocked", True, 0),
+        (5, "deleted", None, 0),
+        (6, "kept", True, 0),
+    ]
+    after = written(target)
+    assert rows(after["setup_records"], "id", "link_ids") == [(2, None), (4, [9]), (6, [4, 9])]
+    assert rows(after["external_ids"], "module", "res_id") == [("new", 2), ("new", 4), ("new", 6)]
+    assert by_id(after["partners"], "group_ids") == [[4], [9, 9], None]
+    assert rows(after["app_modules"], "name") == [("new",)]
+    assert rows(Target(spark, target).findings(), "record_id", "reason") == [(4, "group_still_in_a_rule")]

@@ -3,10 +3,14 @@ from pathlib import Path
 import pytest
 
 from rowferry.cli import EXIT_CHECKS_FAILED, main
+from rowferry.jobs.certificates.migration import mappings_to
 from rowferry.jobs.documents.folders import migrate_documents
 from rowferry.jobs.documents.links import column_to_links, dedupe_tag_names
 from rowferry.jobs.framework import expected_sql
+from rowferry.jobs.messaging.revisions import link_revision_parents
+from rowferry.jobs.payroll.contracts import migrate_states_and_periods
 from rowferry.jobs.registry.records import cascade_delete_folders
+from rowferry.plans.audits import audit_upgraded_snapshot
 from rowferry.plans.database import UPGRADE, upgrade_database
 from rowferry.plans.directory import all_jobs
 from rowferry.plans.runner import run_plan, steps_of
@@ -78,6 +82,54 @@ def test_new_ids_agree_across_tables(upgraded, table, column, parent):
     assert references and references <= set(rows(new[parent], "id"))
 
 
+def test_messages_are_written_once_and_reports_are_only_counted(spark, target):
+    source = database(folders=[{"id": 1}], messages=[{"id": 1, "model": "folders", "res_id": 1}])
+    run_plan({"pre": UPGRADE["pre"]}, source, Target(spark, target), decide_on_source=True, keep_reports=False)
+    assert len(list(Path(target, "messages").iterdir())) == 1 and not Path(target, "_reports").exists()
+    assert rows(written(target)["messages"], "model", "legacy_folder_id", "parent_id") == [("doc_files", 1, None)]
+    assert Target(spark, target).last("remap_folder_references").result_rows == 1
+
+
+def test_a_stopped_job_stays_invisible_and_finished_ones_keep_their_ids_and_tokens(spark, target, monkeypatch):
+    source = database(folders=[{"id": 1}], messages=[{"id": 1, "kind": "revision"}], hr_contracts=[{"id": 1}])
+    plan, record = {"pre": [migrate_documents, link_revision_parents, migrate_states_and_periods]}, Target.record
+
+    def dying(self, entry):
+        if entry.job == "link_revision_parents":
+            raise OSError("planted failure")
+        record(self, entry)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="planted failure"):
+        patch.setattr(Target, "record", dying)
+        run_plan(plan, source, Target(spark, target))
+    documents = rows(written(target)["doc_files"], "id", "access_token")
+    assert Path(target, "messages").exists() and "messages" not in written(target)
+    for _ in range(2):
+        run_plan(plan, source, Target(spark, target))
+        assert rows(Target(spark, target).ledger(), "seq", "result_rows") == [(1, 1), (2, 1), (3, 1)]
+        assert rows(written(target)["doc_files"], "id", "access_token") == documents
+        assert written(target)["messages"].count() == 1
+
+
+def test_every_partner_that_is_paired_has_its_key_stored_and_the_others_are_findings(small_tables, upgraded):
+    paired = duck(small_tables).sql(expected_sql(all_jobs()["pair_certificate_keys"])).order("partner_id")
+    new = written(upgraded)
+    certificates = new["certificates"].selectExpr("id AS target_id", "private_key_id AS id")
+    keyed = mappings_to(new, "certificates").where("source_model = 'partners'").join(certificates, "target_id")
+    linked = rows(keyed.join(new["certificate_keys"], "id"), "source_id", "fingerprint")
+    assert linked and linked == paired.filter("linked").select("partner_id, fingerprint").fetchall()
+    unlinked = new["findings"].where("reason = 'key_unlinked' AND table_name = 'partners'")
+    assert rows(unlinked, "record_id") == paired.filter("NOT linked").select("partner_id").fetchall()
+
+
+def test_the_audit_equals_its_sql_and_the_upgrade_has_reported_what_it_broke(spark, damaged_tables, target):
+    expected = duck(damaged_tables).sql(expected_sql(audit_upgraded_snapshot)).fetchall()
+    assert bag(audit_upgraded_snapshot(spark, damaged_tables, target).collect()) == bag(expected)
+    found = Target(spark, target).findings()
+    broken, reported = (found.where(found.reason == reason) for reason in ("broken_reference", "record_deleted"))
+    assert rows(broken, "table_name", "record_id") == rows(reported, "table_name", "record_id") != []
+
+
 def test_a_job_without_its_tables_is_skipped(spark, target):
     source = Snapshot(spark, {"setup_records": database()["setup_records"]})
     run_plan({"pre": [migrate_documents, dedupe_tag_names]}, source, Target(spark, target))
