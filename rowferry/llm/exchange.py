@@ -3,13 +3,19 @@
 As Spark rows such records would outweigh the corpus many times. Instead a task sorts what it has read, cuts the
 sorted run into one compressed parcel per bucket, and Spark shuffles the parcels. What comes out are spans of
 documents, which are few.
+
+A run that is cut into very many parcels leaves too little in each to compress. So where there are many buckets,
+records reach theirs over several levels of ever finer ones. Every level holds the records on disk once more, and to
+make up for that they are sent in as many waves, one after the other.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator
-from typing import NamedTuple
+from itertools import groupby
+from operator import itemgetter
+from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -17,17 +23,21 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowferry.frames import union_all
 from rowferry.llm.arrays import MULTIPLIERS, group_starts
 from rowferry.llm.corpus import shuffle_partitions, stage
 
-SPAN_LIST = pa.list_(pa.struct({"start": pa.int32(), "stop": pa.int32()}))
+_MAX_PARCELS_PER_RUN = 512
 
+SPAN_LIST = pa.list_(pa.struct({"start": pa.int32(), "stop": pa.int32()}))
 
-class Parcel(NamedTuple):
-    """The part of one run that goes to one bucket. Its sections are compressed separately."""
+# The part of one run that goes to one bucket. Its sections are compressed separately.
+Parcel = list[bytes]
+Batches = Iterator[pa.RecordBatch]
 
-    bucket: int
-    sections: list[bytes]
+_SPAN_NAMES = ["doc", "variant", "span"]
+_SPAN_COLUMNS = ", ".join(f"{name} bigint" for name in _SPAN_NAMES)
+_SENT_COLUMNS = f"bucket int, parcel array<binary>, {_SPAN_COLUMNS}"
 
 
 class Spans(NamedTuple):
@@ -48,6 +58,27 @@ class Spans(NamedTuple):
         return {"doc": doc[apart], "variant": variant[apart], "span": packed}
 
 
+class Matcher(Protocol):
+    """What an operator supplies. Records are rows of a structured array, and equal ones have equal routes."""
+
+    run_size: int
+
+    def records(self, batches: Batches) -> Iterator[np.ndarray]:
+        """The records of some documents, a few at a time."""
+
+    def routes(self, records: np.ndarray) -> np.ndarray:
+        """A 32-bit hash of each record."""
+
+    def deal(self, run: np.ndarray, buckets: int) -> tuple[dict[int, Parcel], Spans]:
+        """Sort a run into parcels by `bucket_of` their routes; also return the spans that the run settles alone."""
+
+    def reopen(self, parcel: Parcel) -> np.ndarray:
+        """The records of a parcel."""
+
+    def settle(self, parcels: list[Parcel]) -> Spans:
+        """The spans that follow from all parcels of one bucket."""
+
+
 def unpack_spans(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The starts and stops of spans that `find_spans` returned."""
     values = packed.to_numpy()
@@ -108,50 +139,92 @@ def bucket_slices(buckets: np.ndarray) -> Iterator[tuple[int, slice]]:
     return zip(buckets[starts].tolist(), map(slice, starts, [*starts[1:], len(buckets)]))
 
 
+def bucket_of(routes: np.ndarray, buckets: int) -> np.ndarray:
+    """Buckets are ranges of routes, so a coarse bucket overlaps few fine ones."""
+    return routes.astype(np.uint64) * np.uint64(buckets) >> 32
+
+
 def bucket_count(df: DataFrame, records: float, records_per_bucket: int) -> int:
     """Enough buckets for each to fit in memory, and the same number for every shuffle partition."""
     partitions = shuffle_partitions(df)
     return partitions * max(1, math.ceil(records / records_per_bucket / partitions))
 
 
-def find_spans(
-    df: DataFrame,
-    scatter: Callable[[Iterator[pa.RecordBatch]], Iterator[list[Parcel] | Spans]],
-    gather: Callable[[list[list[bytes]]], Spans],
-    buckets: int,
-) -> DataFrame:
-    """Run `scatter` on each partition and `gather` on each bucket's parcels; return (doc, variant, spans).
-
-    `scatter` may also yield spans that it could settle alone. They pass through, spread evenly by document.
-    """
-
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        compress = zstandard.ZstdCompressor(level=1).compress
-        kinds = {"bucket": pa.int32(), "sections": pa.list_(pa.binary())}
-        kinds |= dict.fromkeys(["doc", "variant", "span"], pa.int64())
-        for made in scatter(batches):
-            if isinstance(made, Spans):
-                columns = made.rows()
-                spread = columns["doc"].view(np.uint64) * np.uint64(MULTIPLIERS[0]) >> 32
-                columns["bucket"] = (spread % buckets).astype(np.int32)
-            else:
-                columns = {
-                    "bucket": [parcel.bucket for parcel in made],
-                    "sections": [list(map(compress, parcel.sections)) for parcel in made],
-                }
-            if rows := len(columns["bucket"]):
-                filled = [columns.get(name, pa.nulls(rows, kind)) for name, kind in kinds.items()]
-                yield pa.record_batch(filled, schema=pa.schema(kinds))
+def find_spans(texts: DataFrame, matcher: Matcher, records: float) -> DataFrame:
+    """Bring equal records of `texts` together, about `records` in all, and return (doc, variant, spans)."""
+    levels = max(1, math.ceil(math.log(bucket_count(texts, records, matcher.run_size), _MAX_PARCELS_PER_RUN)))
+    buckets = bucket_count(texts, records / levels, matcher.run_size)
+    widths = [math.ceil(buckets ** (level / levels)) for level in range(1, levels)] + [buckets]
+    # What a run settles alone depends on the order of its rows, and a repeated task must send just the same.
+    ordered = texts.sortWithinPartitions("doc", "variant")
+    waves = [stage(_wave(ordered, matcher, widths, wave)).table for wave in range(levels)]
+    return union_all(waves).groupBy("doc", "variant").agg(F.collect_list("span").alias("spans"))
+
+
+def _wave(texts: DataFrame, matcher: Matcher, widths: list[int], wave: int) -> DataFrame:
+    """The spans of one wave's records, sent over levels that have `widths` buckets."""
+    partitions, waves = shuffle_partitions(texts), len(widths)
+
+    def send(batches: Batches) -> Batches:
+        own = (take(piece, matcher.routes(piece) % waves == wave) for piece in matcher.records(batches))
+        return _dealt(own, matcher, widths[0])
 
     def receive(bucket: pa.Table) -> pa.Table:
-        decompress = zstandard.ZstdDecompressor().decompress
-        settled = bucket.select(["doc", "variant", "span"]).drop_null()
-        parcels = [list(map(decompress, sections.as_py())) for sections in bucket["sections"] if sections.is_valid]
-        if not parcels:
-            return settled
-        return pa.concat_tables([settled, pa.table(gather(parcels).rows())])
-
-    spans = "doc bigint, variant bigint, span bigint"
-    sent = df.mapInArrow(send, f"bucket int, sections array<binary>, {spans}")
-    found = sent.repartitionById(shuffle_partitions(df), "bucket").groupBy("bucket").applyInArrow(receive, spans)
-    return stage(found).table.groupBy("doc", "variant").agg(F.collect_list("span").alias("spans"))
+        settled = bucket.select(_SPAN_NAMES).drop_null()
+        parcels = list(_opened(bucket.to_batches()))
+        return pa.concat_tables([settled, pa.table(matcher.settle(parcels).rows())]) if parcels else settled
+
+    sent = texts.mapInArrow(send, _SENT_COLUMNS)
+    for coarse, fine in zip(widths, widths[1:]):
+        # A coarse bucket is too large for one task, so its senders are divided among several.
+        helpers = math.ceil(partitions / coarse)
+        sent = sent.withColumn("task", F.col("bucket") * helpers + F.spark_partition_id() % helpers)
+        arrived = sent.repartitionById(partitions, "task").sortWithinPartitions("bucket", "parcel").drop("task")
+        sent = arrived.mapInArrow(_relay(matcher, fine), _SENT_COLUMNS)
+    return sent.repartitionById(partitions, "bucket").groupBy("bucket").applyInArrow(receive, _SPAN_COLUMNS)
+
+
+def _relay(matcher: Matcher, buckets: int) -> Callable[[Batches], Batches]:
+    """A step that joins the parcels of each coarse bucket into new runs, and deals those to finer buckets."""
+
+    def relay(batches: Batches) -> Batches:
+        def by_bucket() -> Iterator[tuple[tuple[int, bool], pa.RecordBatch]]:
+            for batch in batches:
+                kinds = 2 * batch["bucket"].to_numpy() + batch["parcel"].is_valid().to_numpy(zero_copy_only=False)
+                yield from ((divmod(kind, 2), batch[rows]) for kind, rows in bucket_slices(kinds))
+
+        for (_, are_parcels), group in groupby(by_bucket(), itemgetter(0)):
+            rows = map(itemgetter(1), group)
+            if are_parcels:
+                yield from _dealt(map(matcher.reopen, _opened(rows)), matcher, buckets)
+            else:
+                spans = ({name: batch[name].to_numpy() for name in _SPAN_NAMES} for batch in rows)
+                yield from (_span_batch(columns, buckets) for columns in spans)
+
+    return relay
+
+
+def _dealt(pieces: Iterable[np.ndarray], matcher: Matcher, buckets: int) -> Batches:
+    compress = zstandard.ZstdCompressor(level=1).compress
+    for run in runs_of(pieces, matcher.run_size):
+        parcels, settled = matcher.deal(run, buckets)
+        yield _batch(bucket=list(parcels), parcel=[list(map(compress, parcel)) for parcel in parcels.values()])
+        if len(settled.doc):
+            yield _span_batch(settled.rows(), buckets)
+
+
+def _opened(batches: Iterable[pa.RecordBatch]) -> Iterator[Parcel]:
+    decompress = zstandard.ZstdDecompressor().decompress
+    return (list(map(decompress, parcel.as_py())) for batch in batches for parcel in batch["parcel"].drop_null())
+
+
+def _span_batch(spans: dict[str, np.ndarray], buckets: int) -> pa.RecordBatch:
+    """Settled spans only pass through a bucket, so they are spread by document, however hot their record was."""
+    routes = spans["doc"].view(np.uint64) * np.uint64(MULTIPLIERS[0]) >> 32
+    return _batch(bucket=bucket_of(routes, buckets).astype(np.int32), **spans)
+
+
+def _batch(**columns: list | np.ndarray) -> pa.RecordBatch:
+    kinds = {"bucket": pa.int32(), "parcel": pa.list_(pa.binary())} | dict.fromkeys(_SPAN_NAMES, pa.int64())
+    filled = [columns.get(name, pa.nulls(len(columns["bucket"]), kind)) for name, kind in kinds.items()]
+    return pa.record_batch(filled, schema=pa.schema(kinds))

@@ -155,7 +155,8 @@ def link_fingerprints(distinct: DataFrame, split: list[Segment], max_distance: i
     )
     pairs = probes.alias("a").join(table.alias("b"), fetched).selectExpr("a.members AS ours", "b.members AS theirs")
     spread = pairs.repartition(shuffle_partitions(pairs), F.get("ours", 0), F.get("theirs", 0))
-    return spread.mapInArrow(lambda batches: _verify(batches, max_distance), "node bigint, root bigint")
+    # A repeated task may choose another forest, so the edges are stored before any shuffle can mix two attempts.
+    return stage(spread.mapInArrow(lambda batches: _verify(batches, max_distance), "node bigint, root bigint")).table
 
 
 def _index(distinct: DataFrame, split: list[Segment], block_size: int) -> DataFrame:

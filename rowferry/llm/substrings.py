@@ -9,6 +9,7 @@ to the windows that hold them, and those are compared in turn.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -31,14 +32,14 @@ from rowferry.llm.arrays import (
 from rowferry.llm.corpus import Corpus, stage, with_fields
 from rowferry.llm.exchange import (
     SPAN_LIST,
+    Batches,
     Parcel,
     Spans,
-    bucket_count,
+    bucket_of,
     bucket_slices,
     find_spans,
     from_planes,
     gaps,
-    runs_of,
     span_length,
     take,
     to_planes,
@@ -156,24 +157,36 @@ def _extensions(block: pa.RecordBatch, window: int) -> np.ndarray:
     return _places(block, words.row[at], key=key, check=check, start=position, stop=position + window)
 
 
-def _repeated(texts: DataFrame, places_of: Callable[[pa.RecordBatch], np.ndarray], most: float) -> DataFrame:
-    """The spans of all places whose hash occurs twice or more, given at `most` how many places there are.
+@dataclass(frozen=True)
+class _RepeatMatcher:
+    """Finds the spans of all places whose hash occurs twice or more.
 
     A run settles its own repeats and sends on one place per hash, so a hot passage weighs no more than any other.
     """
-    buckets = bucket_count(texts, most, _RECORDS_IN_MEMORY)
 
-    def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[list[Parcel] | Spans]:
-        for run in runs_of(map(places_of, text_blocks(batches, _BLOCK_BYTES)), _RECORDS_IN_MEMORY):
-            distinct, repeats = _tally(run)
-            bucket = (distinct["key"] >> 32) * np.uint64(buckets) >> 32
-            yield repeats
-            yield [Parcel(number, [to_planes(distinct[rows])]) for number, rows in bucket_slices(bucket)]
+    places_of: Callable[[pa.RecordBatch], np.ndarray]
+    run_size: int
+
+    def records(self, batches: Batches) -> Iterator[np.ndarray]:
+        return map(self.places_of, text_blocks(batches, _BLOCK_BYTES))
+
+    def routes(self, records: np.ndarray) -> np.ndarray:
+        return records["key"] >> 32
+
+    def deal(self, run: np.ndarray, buckets: int) -> tuple[dict[int, Parcel], Spans]:
+        distinct, repeats = _tally(run)
+        cuts = bucket_slices(bucket_of(self.routes(distinct), buckets))
+        return {bucket: [to_planes(distinct[rows])] for bucket, rows in cuts}, repeats
 
-    def gather(parcels: list[list[bytes]]) -> Spans:
-        return _tally(from_planes((sections[0] for sections in parcels), _PLACE))[1]
+    def reopen(self, parcel: Parcel) -> np.ndarray:
+        return from_planes(parcel, _PLACE)
 
-    return find_spans(texts, scatter, gather, buckets)
+    def settle(self, parcels: list[Parcel]) -> Spans:
+        return _tally(from_planes((places for (places,) in parcels), _PLACE))[1]
+
+
+def _repeated(texts: DataFrame, places_of: Callable[[pa.RecordBatch], np.ndarray], most: float) -> DataFrame:
+    return find_spans(texts, _RepeatMatcher(places_of, _RECORDS_IN_MEMORY), most)
 
 
 def _tally(places: np.ndarray) -> tuple[np.ndarray, Spans]:

@@ -21,6 +21,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,14 +40,15 @@ from rowferry.llm.arrays import (
 from rowferry.llm.corpus import Corpus, with_fields
 from rowferry.llm.exchange import (
     SPAN_LIST,
+    Batches,
     Parcel,
     Spans,
     bucket_count,
+    bucket_of,
     bucket_slices,
     find_spans,
     from_planes,
     gaps,
-    runs_of,
     take,
     to_planes,
     unpack_spans,
@@ -62,7 +64,7 @@ _SAMPLES_OF_A_HOT_SEED = 16
 
 # `length` bytes follow `position` and `reach` bytes precede it. An `echo` stands for several equal windows of its text.
 _HEAD = np.dtype(
-    [("doc", "i8"), ("variant", "i8"), ("position", "i4"), ("echo", "?")]
+    [("doc", "i8"), ("variant", "i8"), ("position", "i4"), ("hot", "?"), ("echo", "?")]
     + [("lcp", "u1"), ("length", "u1"), ("reach", "u1")]
 )
 
@@ -85,18 +87,10 @@ def remove_repeated_bytes(
     texts = corpus.texts()
 
     suffixes = (texts.agg(F.sum(F.length("text"))).first()[0] or 0) * 2 / (shape.reach + 2)
-    buckets = bucket_count(texts, suffixes, _SUFFIXES_IN_MEMORY)
-    hot = docs.sparkSession.sparkContext.broadcast(_hot_slots(texts, shape, suffixes / buckets))
-
-    def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[list[Parcel] | Spans]:
-        pieces = (piece for batch in batches for piece in _suffixes(batch, shape, hot.value, buckets))
-        for run in runs_of(pieces, _SUFFIXES_IN_MEMORY):
-            run = take(run, np.argsort(run.getfield(shape.sort_key), kind="stable"))
-            run, settled = _collapse_hot_windows(run, shape)
-            yield settled
-            yield _front_code(run, shape)
-
-    repeats = find_spans(texts, scatter, lambda parcels: _merge_bucket(parcels, shape), buckets)
+    hot_slots = _hot_slots(texts, shape, suffixes / bucket_count(texts, suffixes, _SUFFIXES_IN_MEMORY))
+    matcher = _SuffixMatcher(shape, docs.sparkSession.sparkContext.broadcast(hot_slots), _SUFFIXES_IN_MEMORY)
+    repeats = find_spans(texts, matcher, suffixes)
+
     joined, spans = corpus.attach(repeats, "spans")
     result = "kept_bytes binary, n_bytes bigint, n_removed bigint, removed_spans array<struct<start int, stop int>>"
     cut = F.arrow_udf(lambda text, found: _cut_bytes(text, found, min_length), result)
@@ -123,7 +117,7 @@ class _Shape:
     def record(self) -> np.dtype:
         """A suffix in memory. `after` is its zero-padded text; `before` holds the preceding bytes, nearest first."""
         key = [("bucket", ">u4"), ("after", "u1", (self.window,)), ("length", "u1")]
-        return np.dtype([*key, ("before", "u1", (self.reach,)), ("hot", "?"), ("head", _HEAD)])
+        return np.dtype([*key, ("before", "u1", (self.reach,)), ("route", "u4"), ("head", _HEAD)])
 
     @property
     def sort_key(self) -> np.dtype:
@@ -131,6 +125,31 @@ class _Shape:
         return np.dtype(f"S{4 + self.window + 1}")
 
 
+@dataclass(frozen=True)
+class _SuffixMatcher:
+    shape: _Shape
+    hot_slots: Broadcast
+    run_size: int
+
+    def records(self, batches: Batches) -> Iterator[np.ndarray]:
+        return (piece for batch in batches for piece in _suffixes(batch, self.shape, self.hot_slots.value))
+
+    def routes(self, records: np.ndarray) -> np.ndarray:
+        return records["route"]
+
+    def deal(self, run: np.ndarray, buckets: int) -> tuple[dict[int, Parcel], Spans]:
+        run["bucket"], run["length"] = bucket_of(run["route"], buckets), run["head"]["length"]
+        order = np.argsort(run.getfield(self.shape.sort_key), kind="stable")
+        run, settled = _collapse_hot_windows(run, order, self.shape)
+        return _front_code(run, self.shape), settled
+
+    def reopen(self, parcel: Parcel) -> np.ndarray:
+        return _front_decode(parcel, self.shape)
+
+    def settle(self, parcels: list[Parcel]) -> Spans:
+        return _merge_bucket(parcels, self.shape)
+
+
 def _seed_positions(data: np.ndarray, shape: _Shape) -> np.ndarray:
     """Where the seed of each window of `data` starts. Of equal hashes the first wins."""
     hashes = window_hashes(data.astype(np.uint32), shape.seed)
@@ -163,7 +182,7 @@ def _hot_slots(texts: DataFrame, shape: _Shape, bucket_size: float) -> np.ndarra
     return np.sort(counts.where(F.col("count") >= _SAMPLES_OF_A_HOT_SEED).select("slot").toArrow()["slot"].to_numpy())
 
 
-def _suffixes(batch: pa.RecordBatch, shape: _Shape, hot_slots: np.ndarray, buckets: int) -> Iterator[np.ndarray]:
+def _suffixes(batch: pa.RecordBatch, shape: _Shape, hot_slots: np.ndarray) -> Iterator[np.ndarray]:
     """The suffixes of a batch, a piece of text at a time. Every window belongs to exactly one of them."""
     whole, offsets = flat_bytes(batch["text"])
     doc, variant = batch["doc"].to_numpy(), batch["variant"].to_numpy()
@@ -189,11 +208,10 @@ def _suffixes(batch: pa.RecordBatch, shape: _Shape, hot_slots: np.ndarray, bucke
         records = np.zeros(len(seed), shape.record)
         head = records["head"]
         head["doc"], head["variant"], head["position"] = doc[row], variant[row], base - offsets[row] + seed
-        head["length"], head["reach"] = last + shape.window - seed, seed - start
+        head["length"], head["reach"], head["hot"] = last + shape.window - seed, seed - start, hot
         around = sliding_window_view(np.pad(data, shape.reach), shape.reach + shape.window)[seed]
         records["after"] = around[:, shape.reach :] * _filled(head["length"], shape.window)
-        records["before"] = around[:, shape.reach - 1 :: -1]
-        records["bucket"], records["length"], records["hot"] = route % buckets, head["length"], hot
+        records["before"], records["route"] = around[:, shape.reach - 1 :: -1], route
         yield records
 
 
@@ -202,36 +220,51 @@ def _filled(lengths: np.ndarray, width: int) -> np.ndarray:
     return np.tri(width + 1, width, -1, bool).take(lengths, axis=0)
 
 
-def _collapse_hot_windows(run: np.ndarray, shape: _Shape) -> tuple[np.ndarray, Spans]:
-    """Keep of each hot window of a sorted run only its first holder, and return the spans of the later ones."""
-    at = np.flatnonzero(run["hot"])
-    head = run["head"][at]
-    new_window = neighbour_lcps(run["after"][at]) < shape.window
+def _collapse_hot_windows(run: np.ndarray, order: np.ndarray, shape: _Shape) -> tuple[np.ndarray, Spans]:
+    """The run in sorted `order` with only the first holder of each hot window, and the spans of the later ones."""
+    kept = ~run["head"]["hot"][order]
+    at = np.flatnonzero(~kept)
+    head = run["head"][order[at]]
+    new_window = neighbour_lcps(run["after"][order[at]]) < shape.window
     late = head["doc"] > group_minimum(head["doc"], new_window)
     holders = at[~late]
     first = group_starts(np.cumsum(new_window)[~late], head["variant"][~late])
-    run["head"]["echo"][holders] = in_company(first)
-
-    kept = ~run["hot"]
+    run["head"]["echo"][order[holders]] |= in_company(first)
     kept[holders[first]] = True
-    head = head[late]
-    return take(run, kept), Spans(head["doc"], head["variant"], head["position"], head["position"] + shape.window)
+    return take(run, order[kept]), _spans(head[late], 0, shape.window)
 
 
-def _front_code(run: np.ndarray, shape: _Shape) -> list[Parcel]:
+def _front_code(run: np.ndarray, shape: _Shape) -> dict[int, Parcel]:
     """Cut a sorted run into parcels of heads, bytes not shared with the suffix before, and bytes before the seeds."""
     head = run["head"].copy()
     head["lcp"] = neighbour_lcps(run["after"], head["length"]) * ~group_starts(run["bucket"])
     tails = run["after"][_filled(head["length"], shape.window) ^ _filled(head["lcp"], shape.window)]
     before = run["before"][_filled(head["reach"], shape.reach)]
     ragged = [(tails, offsets_of(head["length"] - head["lcp"])), (before, offsets_of(head["reach"]))]
-    return [
-        Parcel(bucket, [to_planes(head[rows]), *(data[at[rows.start] : at[rows.stop]].data for data, at in ragged)])
+    return {
+        bucket: [to_planes(head[rows]), *(data[at[rows.start] : at[rows.stop]].data for data, at in ragged)]
         for bucket, rows in bucket_slices(run["bucket"])
-    ]
+    }
+
+
+def _front_decode(parcel: Parcel, shape: _Shape) -> np.ndarray:
+    heads, tails, before = parcel
+    head = from_planes([heads], _HEAD)
+    shared, after = _filled(head["lcp"], shape.window), np.zeros((len(head), shape.window), np.uint8)
+    after[_filled(head["length"], shape.window) ^ shared] = np.frombuffer(tails, np.uint8)
+    # A shared byte comes from the nearest suffix above that states it.
+    after = np.take_along_axis(after, np.maximum.accumulate(np.arange(len(head))[:, None] * ~shared), axis=0)
 
+    records = np.zeros(len(head), shape.record)
+    records["head"], records["after"] = head, after
+    records["before"][_filled(head["reach"], shape.reach)] = np.frombuffer(before, np.uint8)
+    starts = np.arange(len(head)) * shape.window
+    whole, seed = (_hash_at(after.ravel(), starts, length) for length in (shape.window, shape.seed))
+    records["route"] = np.where(head["hot"], whole, seed)
+    return records
 
-def _merge_bucket(parcels: list[list[bytes]], shape: _Shape) -> Spans:
+
+def _merge_bucket(parcels: list[Parcel], shape: _Shape) -> Spans:
     """Merge the runs of one bucket and find its repeated windows."""
     heads, tails, befores = zip(*parcels)
     head = from_planes(heads, _HEAD)
@@ -252,7 +285,6 @@ def _late_windows(head: np.ndarray, before: np.ndarray, lcp: np.ndarray, shape:
 
     Two windows that start `back` bytes before their seeds are equal if no LCP between their suffixes is below
     `window - back` and their `back` preceding bytes agree. All windows of a suffix overlap, so it gives one span.
-    The span of an echo is empty.
     """
     by_before = np.argsort(before.view(f"S{shape.reach}").ravel())
     before_rank, before_lcp = np.argsort(by_before), neighbour_lcps(before[by_before])
@@ -267,10 +299,13 @@ def _late_windows(head: np.ndarray, before: np.ndarray, lcp: np.ndarray, shape:
         late = members[doc[members] > group_minimum(doc[members], group_starts(window[order]))]
         nearest[late], farthest[late] = np.minimum(nearest[late], back), back
     found = farthest >= 0
-    head = take(head, found)
-    start = head["position"] - farthest[found]
-    stop = np.where(head["echo"], start, head["position"] - nearest[found] + shape.window)
-    return Spans(head["doc"], head["variant"], start, stop)
+    return _spans(take(head, found), farthest[found], shape.window - nearest[found])
+
+
+def _spans(head: np.ndarray, behind: np.ndarray | int, ahead: np.ndarray | int) -> Spans:
+    """The bytes around some suffixes' positions. The span of an echo is empty."""
+    start = head["position"] - behind
+    return Spans(head["doc"], head["variant"], start, np.where(head["echo"], start, head["position"] + ahead))
 
 
 def _cut_bytes(texts: pa.Array, spans: pa.Array, window: int) -> pa.Array:

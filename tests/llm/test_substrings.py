@@ -4,7 +4,7 @@ from collections import Counter
 
 import pytest
 
-from rowferry.llm import substrings
+from rowferry.llm import exchange, substrings
 from rowferry.llm.queries import repeated_passages
 from rowferry.llm.substrings import COVERS, remove_repeated_passages
 from tests.helpers import bag
@@ -53,8 +53,9 @@ def test_odd_rows_repeats_within_a_text_and_a_hot_passage():
     assert_exact(docs + [(at, f"{prose(at, at % 30)} {hot} end{at}") for at in range(500)] + odd_docs(), 35)
 
 
-@pytest.mark.parametrize("window", [1, 4, 13])
-def test_chance_matches_over_many_small_runs(monkeypatch, window):
+@pytest.mark.parametrize(("window", "parcels_per_run"), [(1, 512), (4, 512), (13, 4)])
+def test_chance_matches_over_many_small_runs_and_levels(monkeypatch, window, parcels_per_run):
+    monkeypatch.setattr(exchange, "_MAX_PARCELS_PER_RUN", parcels_per_run)
     monkeypatch.setattr(substrings, "_BLOCK_BYTES", 300)
     monkeypatch.setattr(substrings, "_RECORDS_IN_MEMORY", 400)
     chance, kinds = random.Random(window), round(9000 ** (1 / window))

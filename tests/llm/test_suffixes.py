@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from rowferry.llm import suffixes
+from rowferry.llm import exchange, suffixes
 from rowferry.llm.lcp_merge import FrontCoded, merge_runs
 from rowferry.llm.queries import repeated_bytes
 from rowferry.llm.suffixes import remove_repeated_bytes
@@ -53,9 +53,8 @@ def test_the_loser_tree_reads_a_common_prefix_once_per_run():
 
     class Watched(bytes):
         def __getitem__(self, at):
-            byte = super().__getitem__(at)
             reads.append(at)
-            return byte
+            return super().__getitem__(at)
 
     class WatchedRun(FrontCoded):
         def strings(self):
@@ -63,7 +62,8 @@ def test_the_loser_tree_reads_a_common_prefix_once_per_run():
 
     chance, prefix = random.Random(1), b"p" * 200
     merge_runs([WatchedRun(*front_coded(sorted(prefix + chance.randbytes(4) for _ in range(100)))) for _ in range(8)])
-    assert sum(at < len(prefix) for at in reads) == 2 * len(prefix) * (8 - 1)
+    # Seven games between first strings read the prefix on both sides, and seven against empty starters read a byte.
+    assert sum(at < len(prefix) for at in reads) == 7 * 2 * len(prefix) + 7
 
 
 def test_odd_rows_and_matches_at_the_threshold():
@@ -80,9 +80,13 @@ def test_chance_matches_of_every_shape_over_many_small_runs(monkeypatch, length)
     assert_exact([(at, "".join(chance.choices(alphabet, k=chance.randrange(200)))) for at in range(120)], length)
 
 
-def test_a_hot_passage_that_also_repeats_inside_documents():
+@pytest.mark.parametrize("parcels_per_run", [512, 3], ids=["one level", "three levels"])
+def test_a_hot_passage_that_also_repeats_inside_documents(monkeypatch, parcels_per_run):
+    monkeypatch.setattr(exchange, "_MAX_PARCELS_PER_RUN", parcels_per_run)
+    monkeypatch.setattr(suffixes, "_PIECE_BYTES", 5000)
+    monkeypatch.setattr(suffixes, "_SUFFIXES_IN_MEMORY", 1000)
     hot = prose("hot", 30)
-    assert_exact([(at, f"{prose(at, 5)} {hot} {prose(-at, 4)} {hot}") for at in range(600)], 50)
+    assert_exact([(at, f"{prose(at, 5)} {hot} {prose(at % 250, 12)} {hot}") for at in range(600)], 50)
 
 
 def test_the_report_on_stored_documents(spark, tables):
