@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -15,8 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from rowferry.functions.basics import first_case
 from rowferry.llm.arrays import each_text
-from rowferry.llm.corpus import WHITE_SPACE, bytes_of, with_fields
+from rowferry.llm.corpus import WHITE_SPACE, bytes_of, stage, with_fields
 
 
 class Band(NamedTuple):
@@ -43,6 +46,7 @@ PROSE_BANDS = (
 
 _SYMBOLS = b"#*$%&|<>"
 _REPEAT_WINDOW = 5
+_STEPS_PER_OCTAVE = 4
 
 # White space, and the bytes that continue a UTF-8 sequence: deleting them leaves one byte per character of a word.
 _UNCOUNTED = WHITE_SPACE.encode() + bytes(range(0x80, 0xC0))
@@ -58,21 +62,19 @@ class QualityRules:
     min_words: int = 10
     max_repeat_percent: int = 20
     bands: Sequence[Band] = PROSE_BANDS
+    chunk_bands: Sequence[Band] = PROSE_BANDS
     chunk_bytes: int = 1024
     max_bad_chunk_percent: int = 30
     level: int = 3
 
-    def band(self, size: int) -> Band:
-        return max((band for band in self.bands if band.min_bytes <= size), default=_ANYTHING)
-
 
 def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules(), *, text_col: str = "text") -> DataFrame:
     """Measure every text and add the verdict `kept`, with the first `reason` against it. Nothing is shuffled.
 
     The base rules (`base_failed`) reject texts with too few words, or with too many words in five-word windows that
-    occur twice. The compression rules then reject a text whose zstandard `ratio` is outside the band for its length,
-    or too many of whose chunks are outside the band for theirs; chunks reveal a bad part that the whole averages
-    away. The last chunk ends with the text and may overlap the one before, so that all have one size.
+    occur twice. The compression rules (`compression_failed`) reject a text whose zstandard `ratio` is outside the band
+    for its length, or too many of whose chunks are outside the band for theirs; chunks reveal a bad part that the
+    whole averages away. The last chunk ends with the text and may overlap the one before, so that all have one size.
 
     The other added columns are `n_words`, `word_chars`, `n_symbols`, `n_dup_lines`, `n_repeat_words`, `n_bytes`,
     `n_chunks`, `n_repetitive_chunks` and `n_incompressible_chunks`. A null or empty text has zero counts and a null
@@ -83,7 +85,7 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules(), *, text
 
     def measure(texts: pa.Array) -> pa.Array:
         compressor = zstandard.ZstdCompressor(level=rules.level, write_content_size=False)
-        chunks = rules.chunk_bytes, rules.band(rules.chunk_bytes)
+        chunks = rules.chunk_bytes, _band_for(rules.chunk_bands, rules.chunk_bytes)
         return pa.array([_counts(text) + _compression(text, compressor, *chunks) for text in each_text(texts)], kind)
 
     measured = with_fields(docs, F.arrow_udf(measure, schema)(bytes_of(text_col)), schema.names)
@@ -92,23 +94,68 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules(), *, text
     too_short = words < rules.min_words
     repeats = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * words
     bad_chunks = 100 * (repetitive + incompressible) > rules.max_bad_chunk_percent * F.col("n_chunks")
-    reason = (
-        F.when(too_short, "too_short")
-        .when(repeats, "repeated_words")
-        .when(ratio < _limit(rules.bands, "low"), "repetitive")
+    base = F.when(too_short, "too_short").when(repeats, "repeated_words")
+    compression = (
+        F.when(ratio < _limit(rules.bands, "low"), "repetitive")
         .when(ratio > _limit(rules.bands, "high"), "incompressible")
         .when(bad_chunks & (repetitive >= incompressible), "repetitive_chunks")
         .when(bad_chunks, "incompressible_chunks")
     )
-    return measured.withColumns({"base_failed": too_short | repeats, "reason": reason, "kept": reason.isNull()})
+    failures = {"base_failed": base.isNotNull(), "compression_failed": compression.isNotNull()}
+    reason = F.coalesce(base, compression)
+    return measured.withColumns(failures | {"reason": reason, "kept": reason.isNull()})
+
+
+def fit_bands(
+    docs: DataFrame,
+    rules: QualityRules = QualityRules(),
+    *,
+    fence: float = 2.5,
+    min_spread: float = 0.01,
+    min_texts: int = 20,
+    text_col: str = "text",
+) -> QualityRules:
+    """`rules` with the lower limits for whole texts raised to what is usual for each length in this corpus.
+
+    Tables and symbol-ridden text compress only a little better than prose, so fixed bands must let them through.
+    Here lengths are cut into quarter octaves, and the quartiles of each are taken over all distinct texts that pass
+    `rules`. The limit lies `fence` quartile distances, of at least `min_spread`, below the lower quartile (Tukey).
+
+    A large family of near copies would shrink the distance at its own length. So a limit never exceeds that of a
+    shorter length, and none is raised before two shorter ones have `min_texts` texts.
+
+    Scripts differ in how well they compress. If the corpus mixes them, fit and judge each language on its own.
+    """
+    passed = judge_quality(docs, rules, text_col=text_col).withColumn("hash", F.xxhash64(bytes_of(text_col)))
+    usual = stage(passed.select("hash", "n_bytes", "ratio", "kept")).table.where("kept").distinct()
+    quartiles = (
+        usual.groupBy(F.floor(F.log2("n_bytes") * _STEPS_PER_OCTAVE).alias("step"))
+        .agg(F.percentile(F.round("ratio", 3), [0.25, 0.75]).alias("quartiles"), F.count("*").alias("texts"))
+        .where(F.col("texts") >= min_texts)
+    )
+    limits = {step: low - fence * max(high - low, min_spread) for step, (low, high), _ in sorted(quartiles.collect())}
+    raised = dict(list(zip(limits, accumulate(limits.values(), min)))[2:])
+
+    def first_size(step: int) -> int:
+        return math.ceil(2 ** (step / _STEPS_PER_OCTAVE))
+
+    def band_from(size: int) -> Band:
+        fitted = raised.get(math.floor(math.log2(max(size, 1)) * _STEPS_PER_OCTAVE), 0.0)
+        _, low, high = _band_for(rules.bands, size)
+        return Band(size, max(low, fitted), high)
+
+    starts = {band.min_bytes for band in rules.bands} | {first_size(step + end) for step in raised for end in (0, 1)}
+    return replace(rules, bands=tuple(map(band_from, sorted(starts))))
+
+
+def _band_for(bands: Sequence[Band], size: int) -> Band:
+    return max((band for band in bands if band.min_bytes <= size), default=_ANYTHING)
 
 
 def _limit(bands: Sequence[Band], side: str) -> Column:
     """The `low` or `high` end of the band that each row's `n_bytes` falls into."""
-    limit = F.lit(getattr(_ANYTHING, side))
-    for band in sorted(bands):
-        limit = F.when(F.col("n_bytes") >= band.min_bytes, getattr(band, side)).otherwise(limit)
-    return limit
+    cases = [(F.col("n_bytes") >= band.min_bytes, getattr(band, side)) for band in sorted(bands, reverse=True)]
+    return first_case(cases, getattr(_ANYTHING, side))
 
 
 def _counts(text: bytes) -> tuple[int, ...]:

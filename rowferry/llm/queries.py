@@ -13,7 +13,7 @@ from rowferry.llm.decontamination import find_benchmark_leaks
 from rowferry.llm.language import fit_languages, identify_languages
 from rowferry.llm.lines import remove_common_lines
 from rowferry.llm.mixing import Level, Recipe, mix_sources
-from rowferry.llm.quality import judge_quality
+from rowferry.llm.quality import fit_bands, judge_quality
 from rowferry.llm.simhash import group_near_duplicates
 from rowferry.llm.substrings import remove_repeated_passages
 from rowferry.llm.suffixes import remove_repeated_bytes
@@ -102,10 +102,11 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's counts, compression ratio and verdict."""
+    """Each document's counts, compression ratio and verdict, under bands that are fitted to the corpus."""
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    judged = judge_quality(read_table(spark, folder, "documents"))
-    return judged.select("doc_id", *counts, "base_failed", "kept", "reason", "ratio")
+    docs = read_table(spark, folder, "documents")
+    judged = judge_quality(docs, fit_bands(docs))
+    return judged.select("doc_id", *counts, "base_failed", "kept", "compression_failed", "reason", "ratio")
 
 
 def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:

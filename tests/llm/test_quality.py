@@ -4,7 +4,7 @@ from collections import Counter
 
 import zstandard
 
-from rowferry.llm.quality import Band, QualityRules, judge_quality
+from rowferry.llm.quality import Band, QualityRules, fit_bands, judge_quality
 from rowferry.llm.queries import quality_verdicts
 from tests.helpers import bag, physical_plan, rows
 from tests.llm.corpora import documents, duck, odd_docs, prose, stored_docs, words
@@ -66,6 +66,19 @@ def test_the_band_is_chosen_by_length_and_chunks_cover_the_whole_text():
     assert rows(judge_quality(documents([(1, text[:1999])]), rules), "ratio") == [(ratio,)]
 
 
+def test_fitted_bands_catch_a_table_and_are_not_misled_by_near_copies():
+    clean = [(at, prose(at, 60 + at // 3, LETTERS)) for at in range(900)]
+    dense = noise(300) + prose("dense", 200, LETTERS)
+    family = [(1000 + at, f"{dense} {at}") for at in range(900)]
+    docs = documents([*clean, *family, (-1, " <td> | ".join(prose("table", 120, LETTERS).split())), (-2, None)])
+    fixed, fitted = (judge_quality(docs, rules).where("NOT kept") for rules in (QualityRules(), fit_bands(docs)))
+    assert set(rows(fitted, "doc_id")) - set(rows(fixed, "doc_id")) == {(-1,)}
+
+
+def test_too_few_texts_leave_the_bands_as_they_are():
+    assert fit_bands(documents([])) == fit_bands(documents(odd_docs())) == QualityRules()
+
+
 def test_the_report_rejects_no_good_document_by_compression_and_shuffles_nothing(spark, tables):
     report = quality_verdicts(spark, tables)
     assert bag(rows(report, *BASE)) == bag(base_measures(*doc) for doc in stored_docs(tables))
