@@ -145,12 +145,13 @@ def _attached_sources(attachments: DataFrame, extras: Sequence[str]) -> DataFram
 
 
 def _prepared(sources: DataFrame) -> DataFrame:
-    """Sources with their default names and what derives from their bytes."""
+    """Sources with their defaults and what derives from their bytes."""
     name = F.ifnull(non_empty("name"), F.expr("source_model || ' ' || source_id"))
     status = first_case([("sign_cert IS NULL", "empty"), ("cert_fingerprint IS NULL", "invalid")], "created")
     derived = {
         "name": name,
         "key_name": F.ifnull(non_empty("key_name"), F.concat(name, F.lit(".key"))),
+        "active": F.expr("active IS NOT FALSE"),
         "cert_status": status,
         "cert_sha1": F.expr("IF(cert_fingerprint IS NULL, NULL, sha1(sign_cert))"),
         "key_sha1": F.sha1("sign_key"),

@@ -30,6 +30,7 @@ Source = Snapshot | str
 class Job(Protocol):
     __name__: str
     needs: tuple[str, ...]
+    once: bool
     transform: Callable[..., Outcome]
 
     def __call__(self, spark: SparkSession, source: Source, target: str | None = None, **options) -> DataFrame: ...
@@ -63,7 +64,7 @@ def job(*needs: str, preview: bool = False, once: bool = False) -> Callable[[Cal
             return store.report(name)
 
         run.__signature__ = inspect.signature(run)
-        run.needs, run.transform = needs, transform
+        run.needs, run.once, run.transform = needs, once, transform
         return update_wrapper(run, transform, assigned=("__module__", "__name__", "__qualname__", "__doc__"))
 
     return decorate

@@ -42,9 +42,13 @@ def source(spark, damaged_tables):
 
 
 @pytest.fixture(scope="module")
-def two_runs(spark, source, pool, tmp_path_factory):
+def targets(tmp_path_factory):
+    return tmp_path_factory.mktemp("targets")
+
+
+@pytest.fixture(scope="module")
+def two_runs(spark, source, pool, targets):
     """Per job, the rows of each table in its target after a first and after a second run."""
-    targets = tmp_path_factory.mktemp("targets")
 
     def run(name):
         JOBS[name](spark, source, str(targets / name))
@@ -71,6 +75,22 @@ def test_a_second_run_changes_nothing(name, two_runs):
         assert bag(first[table]) == bag(second[table]), table
 
 
+def test_a_job_that_runs_once_is_recorded_once_and_would_multiply_no_rows_if_forced(
+    spark, source, two_runs, targets, pool
+):
+    def force(name):
+        two_runs[name].result()
+        store = Target(spark, str(targets / name))
+        assert len(store.entries) == 1, name
+        before = store.over(source)
+        for table, after in evaluate(JOBS[name], before).tables.items():
+            if table in DECLARED_TABLES:
+                old, new = (bag(rows.select(after.columns[0]).collect()) for rows in (before[table], after))
+                assert all(count <= max(old[key], 1) for key, count in new.items()), (name, table)
+
+    assert list(pool.map(force, [name for name, job in JOBS.items() if job.once]))
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_no_row_is_lost_or_multiplied_by_accident(name, two_runs, source):
     written, _ = two_runs[name].result()
