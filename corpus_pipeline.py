@@ -18,6 +18,8 @@ from rowferry.llm.lines import remove_common_lines
 from rowferry.llm.mixing import mix_sources
 from rowferry.llm.queries import TOXICITY_THRESHOLD, read_table, training_recipe, with_toxicity
 from rowferry.llm.simhash import drop_near_duplicates
+from rowferry.sources.scratch import fresh_folder, scratch_space
+from rowferry.sources.storage import store
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,11 +65,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result is written to the shared folder, and the next stage reads it."""
+    """Apply the stages to `documents`. Each writes its result to the shared folder, where only the last one stays."""
+    *filters, last = (step for _, step in STAGES)
     docs = read_table(spark, sf_dir, "documents")
-    for _, step in STAGES:
-        docs = stage(step(spark, docs, sf_dir)).table
-    return docs
+    with scratch_space(spark):
+        for step in filters:
+            docs = stage(step(spark, docs, sf_dir)).table
+        return store(last(spark, docs, sf_dir), fresh_folder(spark, "training_mix")).table
 
 
 def _same_columns(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:

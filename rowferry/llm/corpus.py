@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from functools import cached_property
 from typing import Generic, TypeVar
 
@@ -60,13 +61,21 @@ def stage(df: DataFrame, **metrics: Column) -> Stored:
 
     Nothing can need those files again, and without this a job holds the disk of all its phases at once.
     """
-    conf = df.sparkSession.conf
-    before = conf.get(_RELEASE_SHUFFLES)
-    conf.set(_RELEASE_SHUFFLES, "true")
-    try:
+    with _releasing_shuffles(df.sparkSession):
         return materialize_measuring(df, **metrics)
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Only the caller that turns the setting on turns it off again, so concurrent callers never leave it on."""
+    if spark.conf.get(_RELEASE_SHUFFLES) == "true":
+        yield
+        return
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        yield
     finally:
-        conf.set(_RELEASE_SHUFFLES, before)
+        spark.conf.set(_RELEASE_SHUFFLES, "false")
 
 
 class Shared(Generic[Model]):

@@ -120,7 +120,7 @@ def _share(nodes: DataFrame) -> DataFrame:
     """Divide what is `available` to each parent among its children by weight, giving none more than its capacity.
 
     In order of capacity per weight, the children that run short come first. The others divide what those leave, and
-    rounding their running total makes the whole tokens add up.
+    rounding their running total makes the whole tokens add up. A window holds one row per child, never documents.
     """
     siblings = Window.partitionBy("parent")
     ordered = siblings.orderBy(F.expr("capacity / weight"), "path")

@@ -1,6 +1,6 @@
 """Removing byte strings that an earlier document holds, through a distributed sparse suffix array.
 
-The *seed* of a window is its substring of a third of its length with the smallest hash. Equal windows have their
+The *seed* of a window is that of its short substrings which has the smallest hash. Equal windows have their
 seeds at equal offsets, so it is enough to sort the suffixes that start at seeds, one per 18 bytes at the default
 length, and no match is lost. A suffix is cut where the last window of its seed ends, and carries the bytes back to
 where the first one starts.
@@ -70,7 +70,12 @@ _HEAD = np.dtype(
 
 
 def remove_repeated_bytes(
-    docs: DataFrame, *, min_length: int = 50, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    *,
+    min_length: int = 50,
+    seed_length: int | None = None,
+    id_col: str = "doc_id",
+    text_col: str = "text",
 ) -> DataFrame:
     """Remove every byte that lies in a string of `min_length` bytes which a document with a smaller id also holds.
 
@@ -79,10 +84,13 @@ def remove_repeated_bytes(
     character, which is why what remains is binary. Matches never cross documents and are judged on the input.
 
     Null, empty and short texts lose nothing. Rows with equal ids take nothing from each other.
+
+    `seed_length`, by default a third of `min_length`, never changes the result. Longer seeds give more suffixes but
+    fewer hot ones, which pays in a corpus so large that ordinary phrases turn hot.
     """
-    if not 3 <= min_length <= 255:
-        raise ValueError("min_length must lie between 3 and 255")
-    shape = _Shape(min_length)
+    shape = _Shape(min_length, seed_length or min_length // 3)
+    if not 0 < shape.seed < shape.window <= 255:
+        raise ValueError("a seed must be shorter than min_length, and that at most 255")
     corpus = Corpus(docs, id_col, text_col)
     texts = corpus.texts()
 
@@ -100,13 +108,10 @@ def remove_repeated_bytes(
 
 @dataclass(frozen=True)
 class _Shape:
-    """The sizes that follow from the length of a window."""
+    """The lengths of a window and of its seed, and the sizes that follow from them."""
 
     window: int
-
-    @property
-    def seed(self) -> int:
-        return self.window // 3
+    seed: int
 
     @property
     def reach(self) -> int:

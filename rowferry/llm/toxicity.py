@@ -175,14 +175,8 @@ def fit_toxicity(
     """
     if not 1 <= settings.order <= MAX_ORDER or settings.max_predicted + settings.history_words + 2 > 1 << SYMBOL_BITS:
         raise ValueError(f"the order must lie between 1 and {MAX_ORDER}, and symbols must fit {SYMBOL_BITS} bits")
-    chosen = (
-        labels.select(column(id_col).alias("id"), (column(label_col).cast("int") > 0).alias("toxic"))
-        .dropna()
-        .groupBy("id")
-        .agg(F.max("toxic").alias("toxic"))
-        .orderBy(F.xxhash64("id"), "id")
-        .limit(settings.max_training_rows)
-    )
+    labelled = labels.select(column(id_col).alias("id"), (column(label_col).cast("int") > 0).alias("toxic")).dropna()
+    chosen = _sample(labelled.groupBy("id").agg(F.max("toxic").alias("toxic")), settings.max_training_rows)
     texts = docs.select(column(id_col).alias("id"), bytes_of(text_col).alias("text"))
     with scratch_space(docs.sparkSession):
         training = stage(texts.join(F.broadcast(chosen), "id").groupBy("text").agg(F.max("toxic").alias("toxic"))).table
@@ -216,6 +210,12 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, *, text_col: str = "te
     return with_fields(docs, result, ["toxicity", "log_ratio"])
 
 
+def _sample(labelled: DataFrame, size: int) -> DataFrame:
+    """At most `size` rows, chosen by the hash of their id. They are thinned first, so few meet in the last task."""
+    ticket = F.pmod(F.xxhash64("id"), F.lit(max(labelled.count(), 1)))
+    return labelled.where(ticket < 2 * size).orderBy(ticket, "id").limit(size)
+
+
 def _logistic(values: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(values / 2)) / 2
 
@@ -258,7 +258,7 @@ def _choose_vocabulary(training: DataFrame, settings: ToxicitySettings) -> Vocab
         ordinary_total=F.sum("ordinary"),
     )
     if not all(totals.values()):
-        return Vocabulary(settings.order, [], [])
+        return Vocabulary(settings.order, {}, [])
     share = totals["toxic_total"] / sum(totals.values())
 
     stems = [F.when(F.length("word") >= length, F.substring("word", 1, length)) for length in _STEM_LENGTHS]

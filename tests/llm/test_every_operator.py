@@ -1,6 +1,6 @@
 """What holds for all operators: empty tables, clashing names, and retried tasks."""
 
-from functools import cache
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark import TaskContext
@@ -40,12 +40,6 @@ OPERATORS = {
 }
 
 
-@cache
-def plain_result(name):
-    result = OPERATORS[name](frame(SCHEMA, *ROWS).coalesce(2))
-    return result.dtypes, result.collect()
-
-
 def failing_once(docs):
     """The same rows, from tasks that all fail at their first attempt."""
 
@@ -57,19 +51,33 @@ def failing_once(docs):
     return docs.mapInArrow(relay, docs.schema)
 
 
+@pytest.fixture(scope="module")
+def results():
+    """Per operator, the column types and rows that it makes of a plain, an empty and a troubled table."""
+    plain, empty = frame(SCHEMA, *ROWS).coalesce(2), frame(SCHEMA)
+
+    def apply(operator, docs):
+        result = operator(docs)
+        return dict(result.dtypes), result.collect()
+
+    def run(operator):
+        types, rows = apply(operator, plain)
+        extras = [F.lit("mine").alias(name) for name in CLASHING + list(types)[3:]]
+        return (types, rows), apply(operator, empty), apply(operator, failing_once(plain).select("*", *extras))
+
+    with ThreadPoolExecutor(5) as pool:
+        yield {name: pool.submit(run, operator) for name, operator in OPERATORS.items()}
+
+
 @pytest.mark.parametrize("name", OPERATORS)
-def test_an_empty_table_gives_no_rows_and_the_same_columns(name):
-    result = OPERATORS[name](frame(SCHEMA))
-    assert result.collect() == [] and result.dtypes == plain_result(name)[0]
+def test_an_empty_table_gives_no_rows_and_the_same_columns(results, name):
+    (types, _), on_empty, _ = results[name].result()
+    assert on_empty == (types, [])
 
 
 @pytest.mark.parametrize("name", OPERATORS)
-def test_clashing_columns_and_retried_tasks_change_no_result(name):
-    types, expected = plain_result(name)
-    columns = [column for column, _ in types]
-    extras = [F.lit("mine").alias(extra) for extra in CLASHING + columns[3:]]
-    result = OPERATORS[name](failing_once(frame(SCHEMA, *ROWS).coalesce(2)).select("*", *extras))
-    found = result.collect()
-    assert sorted(result.columns) == sorted(columns + CLASHING)
-    assert bag([row[column] for column in columns] for row in found) == bag(expected)
+def test_clashing_columns_and_retried_tasks_change_no_result(results, name):
+    (types, expected), _, (all_types, found) = results[name].result()
+    assert all_types == types | dict.fromkeys(CLASHING, "string") and len(found[0]) == len(all_types)
+    assert bag([row[column] for column in types] for row in found) == bag(expected)
     assert {row[extra] for row in found for extra in CLASHING} == {"mine"}

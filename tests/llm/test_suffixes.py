@@ -28,8 +28,8 @@ def brute_force(docs, length):
         yield doc_id, np.frombuffer(text, np.uint8)[~gone].tobytes(), len(text), gone.sum(), runs(gone.tolist())
 
 
-def assert_exact(docs, length):
-    found = remove_repeated_bytes(documents(docs), min_length=length).drop("text").collect()
+def assert_exact(docs, length, seed=None):
+    found = remove_repeated_bytes(documents(docs), min_length=length, seed_length=seed).drop("text").collect()
     assert bag((*row[:4], list(map(tuple, row.removed_spans))) for row in found) == bag(brute_force(docs, length))
 
 
@@ -72,12 +72,12 @@ def test_odd_rows_and_matches_at_the_threshold():
     assert_exact(edges + odd_docs(), 50)
 
 
-@pytest.mark.parametrize("length", [3, 14])
-def test_chance_matches_of_every_shape_over_many_small_runs(monkeypatch, length):
+@pytest.mark.parametrize(("length", "seed"), [(3, None), (14, None), (14, 13)])
+def test_chance_matches_of_every_shape_over_many_small_runs(monkeypatch, length, seed):
     monkeypatch.setattr(suffixes, "_PIECE_BYTES", 257)
     monkeypatch.setattr(suffixes, "_SUFFIXES_IN_MEMORY", 500)
     chance, alphabet = random.Random(length), "a\x00" if length > 3 else "abcdefghijklmnopqrstuvwxyzé"
-    assert_exact([(at, "".join(chance.choices(alphabet, k=chance.randrange(200)))) for at in range(120)], length)
+    assert_exact([(at, "".join(chance.choices(alphabet, k=chance.randrange(200)))) for at in range(120)], length, seed)
 
 
 @pytest.mark.parametrize("parcels_per_run", [512, 3], ids=["one level", "three levels"])
