@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame
@@ -66,8 +67,10 @@ def _convert(db: Snapshot, properties: DataFrame) -> tuple[Outcome, DataFrame]:
     fields, values, defaults, ledger = convert_fields_once(
         properties, records, companies, db.get(LEDGER), db.get(DEFAULTS), VALID_DEFAULT
     )
-    tables, tenants = {LEDGER: ledger, DEFAULTS: defaults.table}, tenant_ids(companies)
-    for table, columns in map_columns(fields.where("status = 'converted'")).items():
+    steps = [lambda: tenant_ids(companies), lambda: map_columns(fields.where("status = 'converted'"))]
+    tenants, new_columns = concurrently(db.spark, operator.call, steps)
+    tables = {LEDGER: ledger, DEFAULTS: defaults.table}
+    for table, columns in new_columns.items():
         if table in db:
             tables[table] = attach_maps(db[table], values, columns, tenants)
 

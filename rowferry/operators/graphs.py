@@ -14,7 +14,13 @@ _STRIDE_FACTOR = 4
 
 
 def reachable(seeds: DataFrame, edges: DataFrame) -> DataFrame:
-    """The `id` of every seed and of every node that `edges` (source, target) lead to from a seed.
+    """The `id` of every seed and of every node that `edges` (source, target) lead to from a seed."""
+    marks = seeds.selectExpr("CAST(NULL AS bigint) AS source", "id AS target")
+    return spread_marks(marks.unionByName(edges.select("source", "target").where("source IS NOT NULL")))
+
+
+def spread_marks(edges: DataFrame) -> DataFrame:
+    """The `id` of every node that is reached, where an edge without a source says that its target is.
 
     This is rake-and-compress contraction (Miller and Reif, 1985). In each pass an edge that leaves a reached
     node marks its target, an edge that leaves a node which nothing leads to is dropped, and an edge that
@@ -22,10 +28,7 @@ def reachable(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     its edges, and also gets one *jump* from an ancestor, which moves back along the ancestors' own jumps. The edges
     never multiply, loops need no special care, and chains, trees and braids take logarithmically many passes.
     """
-    # A row without a source says that its target is reached.
-    marks = seeds.selectExpr("CAST(NULL AS bigint) AS source", "id AS target").where("target IS NOT NULL")
-    start = marks.unionByName(edges.select("source", "target").where("source != target"))
-    state = materialize(start.withColumn("jump", F.lit(False)))
+    state = materialize(edges.where("target IS NOT NULL AND NOT source <=> target").withColumn("jump", F.lit(False)))
     marked, pending = [state.where("source IS NULL")], state.where("source IS NOT NULL")
     while True:
         inflow = union_all([*marked, pending]).groupBy("target").agg(

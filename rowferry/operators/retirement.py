@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rowferry.frames import union_all
 from rowferry.functions.basics import Expression, first_case, is_true
-from rowferry.operators.graphs import reachable
+from rowferry.operators.graphs import reachable, spread_marks
 from rowferry.operators.joins import best_per_key, flag_matches, lookup, matching, without
 from rowferry.operators.registry import NAME, RECORD
 from rowferry.sources.scratch import materialize
@@ -115,9 +115,8 @@ def retain_referenced(candidates: DataFrame, edges: DataFrame, used: DataFrame,
     inward = matching(union_all([edges, used.select("target").distinct()]), candidates, {"id": "target"})
     # A use has no source, and stands in the join for its own target so that uses do not meet in one partition.
     inward = lookup(inward, candidates.select("id"), {"id": "ifnull(source, target)"}, found="from_candidate")
-    inward = materialize(inward.withColumn("from_candidate", F.expr("from_candidate AND source IS NOT NULL")))
-    seeds = inward.where("NOT from_candidate").selectExpr("target AS id")
-    return lookup(candidates, reachable(seeds, inward.where("from_candidate")), "id", found=mark)
+    staying = spread_marks(inward.selectExpr("IF(from_candidate, source, NULL) AS source", "target"))
+    return lookup(candidates, staying, "id", found=mark)
 
 
 def retire_structures(
