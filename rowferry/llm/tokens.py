@@ -6,6 +6,7 @@ import os
 from collections.abc import Callable
 from functools import cached_property
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +25,12 @@ _ENCODED_AT_ONCE_BYTES = 1 << 14
 _MAX_REMEMBERED_PIECES = 500_000
 _MAX_REMEMBERED_PIECE_BYTES = 32
 
-# A tokenizer must count this text the same whole and in pieces before any text is cut for it.
-_PROBE = "It's a test of the U.S. 1 234 ,  two\n lines  and ́ <|endoftext|> </s> in a  \t день 日本 ▁ x! "
+# A tokenizer must count each of these the same whole and in pieces before any text is cut for it.
+_PROBES = (
+    "It's a test of the U.S. 1 234 ,  in a way! ",
+    "one.\ntwo;\r\n\r\n\tthree)\n\n    four\nfive\tsix",
+    "and \u0301 <|endoftext|> </s> день 日本 \u2581 x",
+)
 
 
 def count_tokens(docs: DataFrame, vocabulary: str, *, folder: str | None = None, text_col: str = "text") -> DataFrame:
@@ -34,7 +39,7 @@ def count_tokens(docs: DataFrame, vocabulary: str, *, folder: str | None = None,
     `vocabulary` is a `.json` file of the tokenizers library or a sentencepiece `.model`. A relative name is sought
     in `folder`, by default $TOKENIZER_DIR. It is read here and broadcast, so executors need not have the file.
 
-    Texts are cut at the spaces that no token can span. Pieces repeat so often that a task encodes only those it has
+    Texts are cut at white space that no token can span. Pieces repeat so often that a task encodes only those it has
     not met yet, in batches of equal bytes, and adds up their lengths. A tokenizer whose tokens do span spaces gets
     whole texts. Null and empty texts have no tokens. Rows are counted alone, and nothing is shuffled.
     """
@@ -49,16 +54,31 @@ def count_tokens(docs: DataFrame, vocabulary: str, *, folder: str | None = None,
     return docs.withColumns({"n_bytes": F.length(text).cast("bigint"), "n_tokens": count(text)})
 
 
-def safe_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Where pieces start and end: at the bounds of texts, and before each lone space inside a text."""
-    cut = np.zeros(len(data) + 1, bool)
-    cut[1:-2] = (data[1:-1] == 0x20) & (data[:-2] > 0x20) & (data[2:] > 0x20)
-    # All white space beyond ASCII, and sentencepiece's own space mark, begin with one of these bytes.
-    spaces = np.flatnonzero(cut)
-    cut[spaces[(data[spaces - 2] == 0xC2) | np.isin(data[spaces - 3], (0xE1, 0xE2, 0xE3))]] = False
-    cut[np.maximum(offsets - 1, 0)] = False
-    cut[offsets] = True
-    return np.flatnonzero(cut)
+class CutRule(NamedTuple):
+    """Where a text may be cut: where white space begins, or only before a `lone_space`.
+
+    `skip` bytes are left out after a cut, for tokenizers that put a space before every text themselves.
+    """
+
+    lone_space: bool
+    skip: int
+
+    def cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Where pieces start and end, the bounds of the texts included."""
+        inner, cut = data[1:-1], np.zeros(len(data) + 1, bool)
+        if self.lone_space:
+            spaces = (inner == 0x20) & (data[2:] > 0x20)
+        else:
+            spaces = (inner == 0x20) | ((inner >= 0x09) & (inner <= 0x0D))
+        at = np.flatnonzero(spaces & (data[:-2] > 0x20)) + 1
+        # All white space beyond ASCII, and sentencepiece's own space mark, begin with one of these bytes.
+        cut[at] = (data[at - 2] != 0xC2) & ~np.isin(data[at - 3], (0xE1, 0xE2, 0xE3))
+        cut[np.maximum(offsets - 1, 0)] = False
+        cut[offsets] = True
+        return np.flatnonzero(cut)
+
+
+_CUT_RULES = (CutRule(False, 0), CutRule(True, 0), CutRule(True, 1))
 
 
 def _load_tokenizers(content: bytes) -> Encoder:
@@ -93,21 +113,21 @@ class _Counter:
         return _LOADERS[self._kind](self._content.value)
 
     @cached_property
-    def _skip(self) -> int | None:
-        """How many bytes of the space at a cut to leave out, as some tokenizers put it back. None forbids cuts."""
-        probe, whole = pa.array([_PROBE.encode()]), self._encode([_PROBE])[0]
-        for skip in (0, 1):
-            agrees = self._in_pieces(probe, skip)[0] == whole
+    def _rule(self) -> CutRule | None:
+        """The finest rule that leaves the counts of all probes as they are, if there is one."""
+        probes, whole = pa.array([probe.encode() for probe in _PROBES]), self._encode(list(_PROBES))
+        for rule in _CUT_RULES:
+            agrees = self._in_pieces(probes, rule).tolist() == whole
             self._known.clear()
             if agrees:
-                return skip
+                return rule
         return None
 
     def count(self, texts: pa.Array) -> pa.Array:
         counts = np.zeros(len(texts), np.int64)
         for rows in balanced_slices(texts, _BLOCK_BYTES):
             block = texts[rows]
-            counts[rows] = self._whole(block) if self._skip is None else self._in_pieces(block, self._skip)
+            counts[rows] = self._whole(block) if self._rule is None else self._in_pieces(block, self._rule)
         return pa.array(counts)
 
     def _whole(self, texts: pa.Array, skip: int = 0) -> np.ndarray:
@@ -116,12 +136,12 @@ class _Counter:
             lengths += self._encode([text[skip:].decode(errors="replace") for text in texts[rows].to_pylist()])
         return np.array(lengths, np.int64)
 
-    def _in_pieces(self, texts: pa.Array, skip: int) -> np.ndarray:
+    def _in_pieces(self, texts: pa.Array, rule: CutRule) -> np.ndarray:
         data, offsets = flat_bytes(texts)
-        cuts = safe_cuts(data, offsets)
+        cuts = rule.cuts(data, offsets)
         pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
         coded = pieces.dictionary_encode()
-        lengths = self._remembered(coded.dictionary, skip)[coded.indices.to_numpy()]
+        lengths = self._remembered(coded.dictionary, rule.skip)[coded.indices.to_numpy()]
 
         # The first piece of a text follows no cut, so it is encoded as it stands.
         bounds = np.searchsorted(cuts, offsets)

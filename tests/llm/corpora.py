@@ -38,7 +38,7 @@ def odd_docs() -> list[Doc]:
         (None, prose("no id", 10) + "\n" + shared),
         (None, None),
         (-7, shared),
-        (9006, "İSTANBUL ΣΟΦΟΣ no break 𝔘𝔫𝔦 \x00\x00 \x1c\x85 é #*$%&|<> " * 9),
+        (9006, "İSTANBUL ΣΟΦΟΣ\u00a0no\u2003break 𝔘𝔫𝔦 \x00\x00 \x1c\x85 e\u0301 #*$%&|<> " * 9),
         (9007, "a" * 5000),
         (9008, "a " * 3000),
         (9009, prose("very long", 120_000) + "\n" + shared),

@@ -10,11 +10,12 @@ from tokenizers import Tokenizer, models
 from rowferry.llm import tokens
 from rowferry.llm.arrays import balanced_slices, flat_bytes
 from rowferry.llm.queries import token_counts
-from rowferry.llm.tokens import count_tokens, safe_cuts
+from rowferry.llm.tokens import CutRule, count_tokens
 from tests.helpers import bag, physical_plan, rows
 from tests.llm.corpora import documents, odd_docs, stored_docs
 
-FRAGMENTS = [*" " * 8, *"\n\t\r \u0085 　▁́\x00\x1c", *"a é Σ İ 7 . ! 日 😀 's 'll the".split()]
+FRAGMENTS = [*" " * 8, *"\n\n\t\r\x0b\x0c\u00a0\u0085\u2003\u3000\u2581\u0301\x00\x1c"]
+FRAGMENTS += "a é Σ İ 7 . ! 日 😀 's 'll the".split()
 FRAGMENTS += ["<|endoftext|>", "<|startoftext|>", "</s>", "<unk>"]
 
 
@@ -37,6 +38,15 @@ def test_counts_in_pieces_equal_those_of_whole_texts(monkeypatch, name):
     assert bag(count_tokens(documents(docs), name).drop("text").collect()) == bag(expected)
 
 
+@pytest.mark.parametrize(
+    ("name", "rule"),
+    [("word_bpe_49k.json", (False, 0)), ("byte_bpe_50k.json", (False, 0)), ("piece_bpe_32k.model", (True, 1))],
+)
+def test_each_kind_of_tokenizer_gets_the_finest_cuts_that_suit_it(spark, name, rule):
+    path = Path(os.environ["TOKENIZER_DIR"], name)
+    assert tokens._Counter(path.suffix, spark.sparkContext.broadcast(path.read_bytes()))._rule == rule
+
+
 def test_a_tokenizer_whose_tokens_span_spaces_gets_whole_texts(tmp_path):
     Tokenizer(models.WordLevel({"a b c": 0, "?": 1}, unk_token="?")).save(str(tmp_path / "phrases.json"))
     assert rows(count_tokens(documents([(1, "a b c")]), "phrases.json", folder=str(tmp_path)), "n_tokens") == [(1,)]
@@ -46,11 +56,12 @@ def test_a_batch_of_only_blank_texts():
     assert rows(count_tokens(documents([(1, None), (2, "")], 1), "word_bpe_49k.json"), "n_tokens") == [(0,), (0,)]
 
 
-def test_cuts_fall_only_before_lone_inner_spaces():
-    data, offsets = flat_bytes(pa.array([b"ab cd  e ", b"", "f  g д h".encode()]))
-    cuts = safe_cuts(data, offsets)
+@pytest.mark.parametrize(("lone_space", "first"), [(True, ["ab", " cd  e\nx "]), (False, ["ab", " cd", "  e", "\nx "])])
+def test_cuts_fall_only_where_white_space_begins_inside_a_text(lone_space, first):
+    data, offsets = flat_bytes(pa.array([b"ab cd  e\nx ", b"", "f\u00a0 g д h".encode()]))
+    cuts = CutRule(lone_space, 0).cuts(data, offsets)
     pieces = [bytes(data[start:stop]).decode() for start, stop in zip(cuts, cuts[1:])]
-    assert pieces == ["ab", " cd  e ", "f  g", " д", " h"]
+    assert pieces == [*first, "f\u00a0 g", " д", " h"]
 
 
 def test_batches_are_balanced_by_bytes_not_rows():
