@@ -7,19 +7,21 @@ empty tables hold for every stage.
 
 from __future__ import annotations
 
+import argparse
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowferry.llm.corpus import stage
+from rowferry.jobs.framework import open_target
 from rowferry.llm.decontamination import find_benchmark_leaks
 from rowferry.llm.lines import remove_common_lines
 from rowferry.llm.mixing import mix_sources
 from rowferry.llm.queries import TOXICITY_THRESHOLD, read_table, training_recipe, with_toxicity
 from rowferry.llm.simhash import drop_near_duplicates
-from rowferry.sources.scratch import fresh_folder, scratch_space
-from rowferry.sources.storage import store
+from rowferry.session import build_session
+from rowferry.sources.scratch import scratch_space
+from rowferry.sources.snapshot import Outcome
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,17 +66,30 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each writes its result to the shared folder, where only the last one stays."""
-    *filters, last = (step for _, step in STAGES)
-    docs = read_table(spark, sf_dir, "documents")
-    with scratch_space(spark):
-        for step in filters:
-            docs = stage(step(spark, docs, sf_dir)).table
-        return store(last(spark, docs, sf_dir), fresh_folder(spark, "training_mix")).table
+def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
+    """Apply the stages to `documents` and return the mix.
+
+    Each stage's result is committed to `target`, by default a new folder under `spark.checkpoint.dir`, and read back
+    for the next. Calling this again with the same target goes on after the last finished stage.
+    """
+    store, docs = open_target(spark, sf_dir, target, "corpus"), read_table(spark, sf_dir, "documents")
+    for name, step in STAGES:
+        if not store.last(name):
+            with scratch_space(spark):
+                store.commit(name, Outcome(tables={name: step(spark, docs, sf_dir)}))
+        docs = store.tables()[name]
+    return docs
 
 
 def _same_columns(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Apply `operator` with the other columns under neutral names, so that its results replace none of them."""
     neutral = [name if name in ("doc_id", "text", "n_chars") else f"_{at}" for at, name in enumerate(docs.columns)]
     return operator(docs.toDF(*neutral)).select(*neutral).toDF(*docs.columns)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Clean a corpus and draw a training mix from it.")
+    parser.add_argument("source", help="the folder with documents, labels and benchmark")
+    parser.add_argument("target", help="the folder for each stage's result; run again to go on after a stop")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.source, arguments.target).groupBy("lang").sum("n_taken").show()

@@ -4,7 +4,8 @@ from pyspark.sql import functions as F
 from corpus_pipeline import STAGES, run
 from rowferry.llm.corpus import stage
 from rowferry.llm.queries import read_table
-from tests.helpers import bag, frame
+from rowferry.sources.target import Target
+from tests.helpers import bag, frame, written
 from tests.llm.corpora import duck, odd_docs
 from tests.llm.test_simhash import plain_components, plain_fingerprint
 
@@ -20,8 +21,14 @@ def through_stages(spark, docs, folder):
 
 
 @pytest.fixture(scope="module")
-def results(spark, tables):
-    return through_stages(spark, read_table(spark, tables, "documents"), tables)
+def folder(tmp_path_factory):
+    return str(tmp_path_factory.mktemp("corpus"))
+
+
+@pytest.fixture(scope="module")
+def results(spark, tables, folder):
+    run(spark, tables, folder)
+    return {"input": read_table(spark, tables, "documents"), **written(folder)}
 
 
 @pytest.fixture(scope="module")
@@ -61,8 +68,9 @@ def test_documents_that_hold_a_benchmark_item_go_and_those_without_any_of_it_sta
     assert dropped and all(any(line in " ".join(text.lower().split()) for line in lines) for text in dropped)
 
 
-def test_run_draws_the_mix_from_what_the_stages_kept(spark, tables, results, texts):
-    mixed = run(spark, tables).collect()
+def test_the_mix_is_drawn_from_what_was_kept_and_a_second_run_repeats_no_stage(spark, tables, folder, results, texts):
+    mixed = run(spark, tables, folder).collect()
+    assert [entry.job for entry in Target(spark, folder).entries] == [name for name, _ in STAGES]
     assert bag(mixed) == bag(results["mixing"].collect())
     assert mixed and all(texts["decontamination"][row.doc_id] == row.text for row in mixed)
 
