@@ -14,6 +14,9 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where the next operator then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # This rule evaluates in-memory tables while planning. Outputs are planned side by side, and would then share the
+    # mutable state of their common expressions.
+    "spark.sql.optimizer.excludedRules": "org.apache.spark.sql.catalyst.optimizer.ConvertToLocalRelation",
     # Keep the token secret out of printed plans and event logs.
     "spark.sql.redaction.string.regex": SECRET_PATTERN,
     # Recording the Python call site of every column costs more than building the column.

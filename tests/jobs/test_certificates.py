@@ -78,6 +78,12 @@ def test_findings_hold_no_passwords_or_bytes(spark, source, target):
     assert not any(secret in str(findings.collect()) for secret in ("sesame", "forgotten", FINGERPRINT))
 
 
+def test_outputs_that_are_written_side_by_side_do_not_mix_up_in_memory_rows(spark, target):
+    holders = [{"id": key, "sign_cert": b"CERT:%016x;" % key, "sign_key": b"KEY:%016x:;" % key} for key in range(3000)]
+    assert links.pair_certificate_keys(spark, database(partners=holders), target).where("linked").count() == 3000
+    assert Target(spark, target).findings().isEmpty()
+
+
 def test_details_and_bundled_keys(spark, source, target):
     report = details.derive_certificate_details(spark, source, target)
     assert rows(report, "source_id", "subject", "format", "serial_number", "bundled_keys") == [

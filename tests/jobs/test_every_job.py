@@ -59,7 +59,7 @@ def two_runs(spark, source, pool, targets):
 
 @pytest.fixture(scope="module")
 def on_empty_tables(spark, pool, tmp_path_factory):
-    empty, targets = database(chart_templates=[]), tmp_path_factory.mktemp("empty")
+    empty, targets = database(chart_templates=[], certificate_files=[]), tmp_path_factory.mktemp("empty")
 
     def run(name):
         return JOBS[name](spark, empty, str(targets / name)).collect()

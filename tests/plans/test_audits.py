@@ -96,7 +96,8 @@ def test_audits_follow_merged_folders_and_renamed_models(spark, source, upgraded
     plain = audit_references(spark, upgraded).where("edge = 'doc_files.folder_id'")
     assert rows(plain, "checked", "orphans") == [(1, 0)]
     renamed = audit_polymorphic_references(spark, upgraded).where("model IN ('agreements', 'contacts')")
-    assert rows(renamed, "model", "checked", "orphans") == [("agreements", 1, 0), ("contacts", 1, 0)]
+    # Message 5 names a model but no id, which was an orphan before the rename too.
+    assert rows(renamed, "model", "checked", "orphans") == [("agreements", 1, 0), ("contacts", 2, 1)]
 
 
 def test_lost_extra_and_changed_access(spark, source, upgraded):
