@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowferry.frames import union_all
@@ -161,28 +161,22 @@ def _prepared(sources: DataFrame) -> DataFrame:
 
 def _consolidate_keys(db: Snapshot, sources: DataFrame, keep_unused: bool) -> Consolidation:
     """Even a key that does not open is stored. Only one that opens gets a `fingerprint`."""
-    embedded = "origin = 'embedded' AND key_sha1 IS NOT NULL"
+
+    def stored(field: str, content: Column, locked: str) -> Column:
+        password = F.expr(f"IF({locked}, key_password, NULL) AS password")
+        return F.struct(F.lit(field).alias("source_field"), password, content.alias("content"))
+
     marker = private_key("sign_cert").marker.cast("binary")
-    parts = [
-        (sources.where(f"NOT ({embedded})"), "sign_key", F.col("sign_key"), "keeps_password"),
-        (sources.where(embedded), "sign_key_embedded" if keep_unused else "sign_key", marker, "keeps_password"),
-    ]
+    if_embedded = [stored("sign_key_embedded" if keep_unused else "sign_key", marker, "keeps_password")]
     if keep_unused:
-        parts.append((sources.where(embedded), "sign_key", F.col("sign_key"), "key_password != ''"))
+        if_embedded.append(stored("sign_key", F.col("sign_key"), "key_password != ''"))
+    keys = F.when(F.expr("origin = 'embedded' AND key_sha1 IS NOT NULL"), F.array(*if_embedded))
+    keys = keys.otherwise(F.array(stored("sign_key", F.col("sign_key"), "keeps_password")))
+
     key = private_key("content")
-    rows = union_all(
-        part.withColumn("content", content).select(
-            *OWNER,
-            F.lit(field).alias("source_field"),
-            F.expr("key_name AS name"),
-            "company_id",
-            F.expr(f"IF({locked}, key_password, NULL) AS password"),
-            F.when(key.opens_with("key_password"), key.fingerprint).alias("fingerprint"),
-            F.octet_length("content").alias("file_size"),
-            "content",
-        )
-        for part, field, content, locked in parts
-    )
+    rows = sources.select(*OWNER, F.expr("key_name AS name"), "company_id", "key_password", F.inline(keys))
+    fingerprint = F.when(key.opens_with("key_password"), key.fingerprint)
+    rows = rows.withColumns({"fingerprint": fingerprint, "file_size": F.octet_length("content")}).drop("key_password")
     return consolidate(db, KEYS, rows, "file_size IS NOT NULL")
 
 
