@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
@@ -11,8 +10,6 @@ import pyarrow as pa
 # Odd constants with well-spread bits, for multiplicative hashing.
 MULTIPLIERS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 
-_BARE_WORD = re.compile(r"\w+")
-
 
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a binary array without nulls, not copied, and the offsets at which its values start and end."""
@@ -44,11 +41,6 @@ def each_text(texts: pa.Array) -> Iterator[bytes]:
     return (text.as_py() for text in texts)
 
 
-def bare_words(text: bytes) -> list[str]:
-    """The runs of letters and digits in a text, without case."""
-    return _BARE_WORD.findall(text.decode(errors="replace").casefold())
-
-
 def offsets_of(lengths: Sequence[int] | np.ndarray) -> np.ndarray:
     """Where each of a row of pieces starts, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

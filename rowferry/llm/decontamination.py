@@ -18,9 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowferry.frames import union_all
-from rowferry.llm.arrays import bare_words, each_text, group_starts, offsets_of, owners, ranges, text_blocks
+from rowferry.llm.arrays import each_text, group_starts, offsets_of, owners, ranges, text_blocks
 from rowferry.llm.cgk import SampledWalk, substring_distance
 from rowferry.llm.corpus import WORD, Corpus, Shared, column, stage, text_of
+from rowferry.llm.words import bare_words
 
 Words = Sequence[str]
 

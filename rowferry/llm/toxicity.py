@@ -8,31 +8,22 @@ often, and one symbol for all the rest, whose spelling they share. Frequent word
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowferry.llm.arrays import (
-    balanced_slices,
-    bare_words,
-    each_text,
-    offsets_of,
-    owners,
-    struct_array,
-    sum_by_key,
-    text_blocks,
-)
+from rowferry.llm.arrays import balanced_slices, group_starts, owners, struct_array, sum_by_key, text_blocks
 from rowferry.llm.corpus import Shared, bytes_of, column, stage, with_fields
 from rowferry.llm.kneser_ney import MAX_ORDER, SYMBOL_BITS, KneserNey
+from rowferry.llm.words import coded_words
 from rowferry.sources.scratch import scratch_space
 
-_BLOCK_BYTES = 1 << 20
-_WORDS_IN_MEMORY = 400_000
+_BLOCK_BYTES = 1 << 21
 
 # A stem is the first few characters of a word. A whole word is told from a stem by this mark after it.
 _STEM_LENGTHS = range(3, 9)
@@ -75,38 +66,29 @@ class Vocabulary:
         needless = {(unit[:cut], evidence[unit]) for unit in evidence for cut in range(len(unit.rstrip(_WORD_END)))}
         predicted = [unit for unit, _ in sorted(evidence.items() - needless, key=lambda item: (-item[1], item[0]))]
         self.order, self.size = order, 2 + len(predicted)
-        self._predicted = {unit: symbol for symbol, unit in enumerate(predicted, 2)}
-        self._beginnings = {unit[: _STEM_LENGTHS.start] for unit in predicted}
-        self._history = {word: symbol for symbol, word in enumerate(history_words, self.size)}
+        self._predicted = pa.array(predicted, pa.string())
+        self._beginnings = _stems(self._predicted, _STEM_LENGTHS.start).unique()
+        self._history = pa.array(history_words, pa.string())
 
     def ngram_blocks(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The row and the n-gram of every word, in blocks."""
-        known: dict[str, int] = {}
         for rows in balanced_slices(texts, _BLOCK_BYTES):
-            words, lengths = [], []
-            for text in each_text(texts[rows]):
-                found = bare_words(text)
-                words += found
-                lengths.append(len(found))
-            if len(known) > _WORDS_IN_MEMORY:
-                known.clear()
-            known.update({word: self._symbol(word) for word in set(words).difference(known)})
-            symbols = np.fromiter(map(known.__getitem__, words), np.int64, len(words))
-
-            offsets = offsets_of(lengths)
-            row = owners(offsets)
-            position = np.arange(len(row)) - offsets[row]
+            words = coded_words(texts[rows])
+            symbols, row = self._symbols(words.distinct)[words.index], owners(words.offsets)
+            position = np.arange(len(row)) - words.offsets[row]
             ngrams = np.where(symbols < self.size, symbols, _OTHER)
             for back in range(1, self.order):
                 ngrams |= np.where(position >= back, np.roll(symbols, back), _START) << SYMBOL_BITS * back
             yield rows.start + row, ngrams
 
-    def _symbol(self, word: str) -> int:
-        whole, unpredicted = word + _WORD_END, self._history.get(word, _OTHER)
-        if whole[: _STEM_LENGTHS.start] not in self._beginnings:
-            return unpredicted
-        units = (whole, *(word[:length] for length in _STEM_LENGTHS))
-        return min((self._predicted[unit] for unit in units if unit in self._predicted), default=unpredicted)
+    def _symbols(self, words: pa.Array) -> np.ndarray:
+        symbols = pc.add(pc.index_in(words, self._history), self.size).fill_null(_OTHER).to_numpy().astype(np.int64)
+        whole = pc.binary_join_element_wise(words, _WORD_END, "")
+        at = np.flatnonzero(pc.is_in(_stems(whole, _STEM_LENGTHS.start), self._beginnings))
+        units = [whole.take(at), *(_stems(words.take(at), length) for length in _STEM_LENGTHS)]
+        best = pc.min_element_wise(*(pc.index_in(unit, self._predicted) for unit in units))
+        symbols[at] = pc.coalesce(pc.add(best, 2), symbols[at])
+        return symbols
 
 
 @dataclass(frozen=True)
@@ -119,7 +101,8 @@ class ClassModels:
         """Each text's toxic minus its ordinary log-likelihood per word, and its number of words."""
         total, words = np.zeros(len(texts)), np.zeros(len(texts), np.int64)
         for row, ngrams in self.vocabulary.ngram_blocks(texts):
-            distinct, index = np.unique(ngrams, return_inverse=True)
+            coded = pa.array(ngrams).dictionary_encode()
+            distinct, index = coded.dictionary.to_numpy(), coded.indices.to_numpy()
             ratios = np.log(self.toxic.probabilities(distinct) / self.ordinary.probabilities(distinct))
             total += np.bincount(row, ratios[index], len(texts))
             words += np.bincount(row, minlength=len(texts))
@@ -216,6 +199,10 @@ def _sample(labelled: DataFrame, size: int) -> DataFrame:
     return labelled.where(ticket < 2 * size).orderBy(ticket, "id").limit(size)
 
 
+def _stems(words: pa.Array, length: int) -> pa.Array:
+    return pc.utf8_slice_codeunits(words, 0, length)
+
+
 def _logistic(values: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(values / 2)) / 2
 
@@ -282,11 +269,16 @@ def _choose_vocabulary(training: DataFrame, settings: ToxicitySettings) -> Vocab
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many toxic and ordinary texts each word occurs."""
-    for block in text_blocks(batches, 8 * _BLOCK_BYTES):
-        holders = {True: Counter(), False: Counter()}
-        for text, toxic in zip(each_text(block["text"]), block["toxic"].to_pylist()):
-            holders[toxic].update(set(bare_words(text)))
-        for toxic, counter in holders.items():
-            seen = np.fromiter(counter.values(), np.int64)
-            word = pa.array(list(counter), pa.string())
-            yield pa.record_batch({"word": word, "toxic": seen * toxic, "ordinary": seen * (not toxic)})
+    for batch in filter(len, batches):
+        counts = pa.Table.from_batches(map(_count_holders, text_blocks([batch], _BLOCK_BYTES)))
+        sums = counts.group_by("word", use_threads=False).aggregate([("toxic", "sum"), ("ordinary", "sum")])
+        yield from sums.rename_columns(counts.column_names).to_batches()
+
+
+def _count_holders(block: pa.RecordBatch) -> pa.RecordBatch:
+    words = coded_words(block["text"])
+    uses = np.sort(owners(words.offsets) << 32 | words.index)
+    uses = uses[group_starts(uses)]
+    word, is_toxic = uses & 0xFFFFFFFF, block["toxic"].to_numpy(zero_copy_only=False)[uses >> 32]
+    toxic, ordinary = (np.bincount(word[kind], minlength=len(words.distinct)) for kind in (is_toxic, ~is_toxic))
+    return pa.record_batch({"word": words.distinct, "toxic": toxic, "ordinary": ordinary})
