@@ -7,12 +7,16 @@ step, but as they share their coins they soon meet again, and what they write di
 
 from __future__ import annotations
 
-from collections.abc import Hashable, Iterable, Sequence
+from collections.abc import Hashable, Iterator, Sequence
+from itertools import accumulate
 
 import numpy as np
 
 _SAMPLED_STEPS = 6
 
+# The bit masks of a band take memory in the square of its length.
+_BAND_SYMBOLS = 1 << 14
+
 
 class SampledWalk:
     """One locality-sensitive hash of windows: a walk's coins, and the few steps whose symbols are sampled.
@@ -55,23 +59,30 @@ class SampledWalk:
         return np.array([*sampled, position])
 
 
-def substring_distance(pattern: Sequence[Hashable], text: Iterable[Hashable]) -> int:
+def substring_distance(pattern: Sequence[Hashable], text: Sequence[Hashable]) -> int:
     """The fewest insertions, deletions and substitutions that turn `pattern` into some stretch of `text`.
 
-    This is the bit-vector algorithm of Myers (1999), with one bit per symbol of the pattern.
+    This is the bit-vector algorithm of Myers (1999). The table of distances has a row, and so a bit, per symbol of
+    the pattern, and is computed one band of rows after the other.
     """
+    steps = [0] * len(text)
+    for start in range(0, len(pattern), _BAND_SYMBOLS):
+        steps = list(_steps_below(pattern[start : start + _BAND_SYMBOLS], text, steps))
+    return min(accumulate(steps, initial=len(pattern)))
+
+
+def _steps_below(band: Sequence[Hashable], text: Sequence[Hashable], steps_above: Sequence[int]) -> Iterator[int]:
+    """How the distance changes from column to column in a band's last row, given that for the row above the band."""
     places: dict[Hashable, int] = {}
-    for index, symbol in enumerate(pattern):
+    for index, symbol in enumerate(band):
         places[symbol] = places.get(symbol, 0) | 1 << index
-    everything, last = (1 << len(pattern)) - 1, 1 << len(pattern) - 1
+    everything, last = (1 << len(band)) - 1, 1 << len(band) - 1
     rises, falls = everything, 0
-    best = distance = len(pattern)
-    for symbol in text:
-        equal = places.get(symbol, 0)
+    for symbol, above in zip(text, steps_above):
+        equal = places.get(symbol, 0) | (above < 0)
         level = (((equal & rises) + rises) ^ rises) | equal | falls
         gains, losses = falls | ~(level | rises), rises & level
-        distance += bool(gains & last) - bool(losses & last)
-        best = min(best, distance)
-        rises = (losses << 1 | ~(level | gains << 1)) & everything
-        falls = gains << 1 & level & everything
-    return best
+        yield bool(gains & last) - bool(losses & last)
+        gains, losses = gains << 1 | (above > 0), losses << 1 | (above < 0)
+        rises = (losses | ~(level | gains)) & everything
+        falls = gains & level & everything

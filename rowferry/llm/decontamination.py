@@ -30,6 +30,9 @@ _MAX_WINDOW = 32
 _MAX_REPETITIONS = 500
 _RECALL_TRIALS = 2000
 
+# Trials quote this much of a longer pattern. The whole has more windows to collide in, so it is only easier to find.
+_TRIAL_WORDS = 256
+
 # A hash that read fewer different words than this would collide with common phrases everywhere.
 _MIN_WORDS_READ = 4
 
@@ -58,6 +61,7 @@ def find_benchmark_leaks(
     quotes with the most edits allowed are found. A benchmark above `shard_bytes` takes one scan per shard.
 
     Items without words match nothing, and null or empty documents are clean. Repeated items are reported once per id.
+    Very long items are indexed and verified whole.
     """
     if not (0 <= max_edit_share < 0.5 and 0 < target_recall < 1):
         raise ValueError("max_edit_share must lie in [0, 0.5) and target_recall in (0, 1)")
@@ -145,7 +149,7 @@ class BenchmarkIndex:
         self._patterns = sorted(ids)
         self._item_ids = [ids[pattern] for pattern in self._patterns]
         lengths = np.array([len(pattern) for pattern in self._patterns], np.int64)
-        self._max_edits = np.floor(lengths * edit_share + 1e-9).astype(np.int64)
+        self._edit_share, self._max_edits = edit_share, _allowed_edits(lengths, edit_share)
         windows = np.minimum(1 << np.log2(lengths).astype(np.int64), _MAX_WINDOW)
         self._reach = lengths + self._max_edits + windows
 
@@ -168,15 +172,15 @@ class BenchmarkIndex:
         stretches = pattern[first], row[first], start[first], stop[np.roll(first, -1)]
         for number, text, begin, end in zip(*(values.tolist() for values in stretches)):
             words, stretch, allowed = self._patterns[number], texts[text][begin:end], self._max_edits[number]
-            absent = len(set(words).difference(stretch))
-            if absent <= allowed and (edits := substring_distance(words, stretch)) <= allowed:
+            possible = len(words) - len(stretch) <= allowed and len(set(words).difference(stretch)) <= allowed
+            if possible and (edits := substring_distance(words, stretch)) <= allowed:
                 yield from ((text, item_id, edits) for item_id in self._item_ids[number])
 
     def _repeat(self, members: np.ndarray, window: int, recall: float, random: np.random.Generator) -> Iterator[_Table]:
         """Tables for one class, until each pattern is filed and enough edited trial quotes collide with theirs."""
         symbols, offsets = _symbols([self._patterns[number] for number in members])
         tried = random.integers(len(members), size=_RECALL_TRIALS)
-        trials = [_edited(symbols[offsets[at] : offsets[at + 1]], self._max_edits[members[at]], random) for at in tried]
+        trials = [_trial(symbols[offsets[at] : offsets[at + 1]], self._edit_share, random) for at in tried]
         trial_symbols, trial_of = np.concatenate(trials), owners(offsets_of([len(trial) for trial in trials]))
 
         unfiled, found = members, np.zeros(len(trials), bool)
@@ -192,9 +196,15 @@ class BenchmarkIndex:
         raise ValueError(f"{_MAX_REPETITIONS} repetitions reach a recall of only {found.mean():.3f}")
 
 
-def _edited(symbols: np.ndarray, edits: int, random: np.random.Generator) -> np.ndarray:
-    """A trial quote: `symbols` with random insertions, deletions and substitutions, and a foreign symbol after it."""
-    quote = symbols.tolist()
+def _allowed_edits(lengths: np.ndarray | int, edit_share: float) -> np.ndarray:
+    return np.floor(lengths * edit_share + 1e-9).astype(np.int64)
+
+
+def _trial(symbols: np.ndarray, edit_share: float, random: np.random.Generator) -> np.ndarray:
+    """A quote of `symbols` with random insertions, deletions and substitutions, and a foreign symbol after it."""
+    start = random.integers(len(symbols) - _TRIAL_WORDS) if len(symbols) > _TRIAL_WORDS else 0
+    quote = symbols[start : start + _TRIAL_WORDS].tolist()
+    edits = _allowed_edits(len(quote), edit_share)
     kinds, foreign = random.integers(3, size=edits), random.integers(-(2**31), 2**31, edits + 1).tolist()
     for at, kind in zip(np.sort(random.choice(len(quote), edits, replace=False))[::-1], kinds):
         quote[at : at + (kind != 0)] = [] if kind == 1 else [foreign.pop()]

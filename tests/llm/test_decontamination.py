@@ -1,10 +1,12 @@
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from rowferry.llm import cgk
 from rowferry.llm.cgk import SampledWalk, substring_distance
 from rowferry.llm.decontamination import BenchmarkIndex, find_benchmark_leaks
 from rowferry.llm.queries import benchmark_leaks
@@ -31,10 +33,13 @@ def edited(item, edits, chance):
     return quote
 
 
+@pytest.mark.parametrize("band", [1, 7, cgk._BAND_SYMBOLS])
 @settings(max_examples=500)
 @given(st.text("abc", min_size=1, max_size=80), st.text("abcd", max_size=100))
-def test_the_bit_vector_distance_equals_the_table(pattern, text):
-    assert substring_distance(pattern, text) == plain_distance(pattern, text)
+def test_the_bit_vector_distance_equals_the_table(band, pattern, text):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(cgk, "_BAND_SYMBOLS", band)
+        assert substring_distance(pattern, text) == plain_distance(pattern, text)
 
 
 @pytest.mark.parametrize("window", [1, 4, 32])
@@ -67,6 +72,18 @@ def test_no_unedited_quote_is_missed_whatever_its_length():
     assert sorted(found) == [(at, at, 0) for at in range(len(items))]
 
 
+def test_a_very_long_item_is_indexed_in_little_memory_and_verified_whole():
+    item = invented_words("long item", 20_000)
+    quote = [f"edit{at}" if at % 7 == 3 else word for at, word in enumerate(item)]
+    tracemalloc.start()
+    try:
+        index = BenchmarkIndex([(1, item)], 0.15, 0.99, seed=0)
+        assert tracemalloc.get_traced_memory()[1] < 50_000_000
+    finally:
+        tracemalloc.stop()
+    assert list(index.quotes([quote, item[:10_000]])) == [(0, 1, len(item[3::7]))]
+
+
 def test_a_higher_recall_takes_more_repetitions():
     items = [(at, invented_words(at, 20)) for at in range(50)]
     assert len(BenchmarkIndex(items, 0.15, 0.6, 0).tables) < len(BenchmarkIndex(items, 0.15, 0.999, 0).tables)
