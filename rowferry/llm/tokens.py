@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import os
 from collections.abc import Callable
 from functools import cached_property
@@ -25,6 +26,9 @@ _ENCODED_AT_ONCE_BYTES = 1 << 14
 _MAX_REMEMBERED_PIECES = 500_000
 _MAX_REMEMBERED_PIECE_BYTES = 32
 
+# A rank file does not say how texts are split before merging. This is the usual pattern of byte-level BPE.
+_RANK_FILE_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
 # A tokenizer must count each of these the same whole and in pieces before any text is cut for it.
 _PROBES = (
     "It's a test of the U.S. 1 234 ,  in a way! ",
@@ -36,8 +40,9 @@ _PROBES = (
 def count_tokens(docs: DataFrame, vocabulary: str, *, folder: str | None = None, text_col: str = "text") -> DataFrame:
     """Add `n_tokens`, as the tokenizer counts each whole text without added special tokens, and `n_bytes`.
 
-    `vocabulary` is a `.json` file of the tokenizers library or a sentencepiece `.model`. A relative name is sought
-    in `folder`, by default $TOKENIZER_DIR. It is read here and broadcast, so executors need not have the file.
+    `vocabulary` is a `.json` file of the tokenizers library, a sentencepiece `.model`, or a `.tiktoken` rank file that
+    was trained with the usual byte-level split. A relative name is sought in `folder`, by default $TOKENIZER_DIR. It
+    is read here and broadcast, so executors need not have the file.
 
     Texts are cut at white space that no token can span. Pieces repeat so often that a task encodes only those it has
     not met yet, in batches of equal bytes, and adds up their lengths. A tokenizer whose tokens do span spaces gets
@@ -45,7 +50,7 @@ def count_tokens(docs: DataFrame, vocabulary: str, *, folder: str | None = None,
     """
     path = Path(folder or os.environ.get("TOKENIZER_DIR", ""), vocabulary)
     if path.suffix not in _LOADERS:
-        raise ValueError(f"{path} is neither a .json nor a .model vocabulary")
+        raise ValueError(f"{path} is no vocabulary: its name must end in one of {', '.join(_LOADERS)}")
     if path.stat().st_size > _MAX_VOCABULARY_BYTES:
         raise ValueError(f"{path} is too large to be a vocabulary")
     counter = _Counter(path.suffix, docs.sparkSession.sparkContext.broadcast(path.read_bytes()))
@@ -98,7 +103,15 @@ def _load_sentencepiece(content: bytes) -> Encoder:
     return lambda texts: list(map(len, processor.encode(texts, num_threads=1)))
 
 
-_LOADERS = {".json": _load_tokenizers, ".model": _load_sentencepiece}
+def _load_tiktoken(content: bytes) -> Encoder:
+    from tiktoken import Encoding
+
+    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())}
+    encoding = Encoding("ranks", pat_str=_RANK_FILE_SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return lambda texts: [len(encoding.encode_ordinary(text)) for text in texts]
+
+
+_LOADERS = {".json": _load_tokenizers, ".model": _load_sentencepiece, ".tiktoken": _load_tiktoken}
 
 
 class _Counter:

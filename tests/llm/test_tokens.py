@@ -38,6 +38,15 @@ def test_counts_in_pieces_equal_those_of_whole_texts(monkeypatch, name):
     assert bag(count_tokens(documents(docs), name).drop("text").collect()) == bag(expected)
 
 
+def test_a_rank_file_counts_like_the_same_vocabulary_without_its_special_token():
+    tokenizer = Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")))
+    tokenizer.encode_special_tokens = True
+    chance = random.Random(6)
+    docs = [(at, "".join(chance.choices(FRAGMENTS, k=chance.randrange(14)))) for at in range(4000)] + odd_docs()
+    expected = [(doc_id, len(tokenizer.encode(text or "", add_special_tokens=False))) for doc_id, text in docs]
+    assert bag(rows(count_tokens(documents(docs), "byte_bpe_50k.tiktoken"), "doc_id", "n_tokens")) == bag(expected)
+
+
 @pytest.mark.parametrize(
     ("name", "rule"),
     [("word_bpe_49k.json", (False, 0)), ("byte_bpe_50k.json", (False, 0)), ("piece_bpe_32k.model", (True, 1))],
