@@ -1,7 +1,7 @@
-"""Each operator with its production settings, on a folder that holds `documents`, `labels` and `benchmark`.
+"""Each operator with its production settings, on a folder with `documents`, `labels`, `benchmark`, `embeddings`.
 
-These reports give one narrow row per document. A rewritten text is stated by its SHA-256, so that two runs can be
-compared without storing either.
+These reports give narrow rows, mostly one per document. A rewritten text is stated by its SHA-256, so that two runs
+can be compared without storing either.
 """
 
 from __future__ import annotations
@@ -13,7 +13,9 @@ from rowferry.llm.decontamination import find_benchmark_leaks
 from rowferry.llm.language import fit_languages, identify_languages
 from rowferry.llm.lines import remove_common_lines
 from rowferry.llm.mixing import Level, Recipe, mix_sources
+from rowferry.llm.neighbours import top_inner_products
 from rowferry.llm.quality import fit_bands, judge_quality
+from rowferry.llm.resampling import HashedNgrams, fit_importance, resample_documents
 from rowferry.llm.simhash import group_near_duplicates
 from rowferry.llm.substrings import remove_repeated_passages
 from rowferry.llm.suffixes import remove_repeated_bytes
@@ -137,3 +139,17 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's size in bytes and tokens, and whether it overflows the context."""
     counted = count_tokens(read_table(spark, folder, "documents"), VOCABULARY)
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """For every hundredth id, the ten other embeddings with the highest inner product."""
+    vectors = read_table(spark, folder, "embeddings")
+    return top_inner_products(vectors.where(F.col("vec_id") % 100 == 0), vectors, k=10, scale=1024)
+
+
+def benchmark_like_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each document's words resemble the benchmark's, and the ranks of the tenth that is drawn by that."""
+    docs = read_table(spark, folder, "documents")
+    model = fit_importance(docs, read_table(spark, folder, "benchmark"), HashedNgrams(max_words=1, buckets=10_000))
+    drawn = resample_documents(docs, model, percent=10, min_words=20, seed=2024)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
