@@ -8,13 +8,13 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowferry.llm.arrays import flat_bytes, group_starts, struct_array, sum_by_key
-from rowferry.llm.corpus import Shared, bytes_of, column, stage, text_of, with_fields
+from rowferry.llm.corpus import Shared, bytes_of, column, text_of, with_fields
 from rowferry.llm.ppm import MAX_ORDER, ContextTree, gram_blocks, gram_mask
-from rowferry.operators.joins import lookup
+from rowferry.llm.training import sample_texts
 from rowferry.sources.scratch import scratch_space
 
 UNDETERMINED = "und"
@@ -44,28 +44,34 @@ class LanguageModels:
 
 
 def fit_languages(
-    docs: DataFrame, *, order: int = 4, max_grams: int = 1_000_000, lang_col: str = "lang", text_col: str = "text"
+    docs: DataFrame,
+    *,
+    order: int = 4,
+    max_training_bytes: int = 12_000_000,
+    lang_col: str = "lang",
+    text_col: str = "text",
 ) -> LanguageModels:
-    """Count the bytes after every context of up to `order` bytes, per language, over all whole texts.
+    """Count the bytes after every context of up to `order` bytes, per language, and keep every count.
 
-    Rows without a language or a text teach nothing, and repeated rows count as often as they come. The models hold
-    at most `max_grams` counts, shared equally among the languages: each keeps its most frequent ones, and reaches the
-    rest by escaping to shorter contexts.
+    The models learn from whole labelled texts of up to `max_training_bytes` in all, which `sample_texts` draws in
+    equal shares per language; a byte adds at most `order` + 1 counts. Rows without a language or a text teach nothing,
+    and equal texts count once.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"order must lie between 0 and {MAX_ORDER}")
-    labelled = docs.select(column(lang_col).cast("string").alias("lang"), bytes_of(text_col).alias("text")).dropna()
+    labelled = docs.select(column(lang_col).cast("string").alias("label"), bytes_of(text_col).alias("text")).dropna()
     forms = [f"named_struct('depth', {depth}, 'gram', gram & {gram_mask(depth)}L)" for depth in range(order + 1)]
     with scratch_space(docs.sparkSession):
-        counts = stage(
-            labelled.mapInArrow(lambda batches: _count_grams(batches, order), "lang string, gram bigint, seen bigint")
+        training = sample_texts(labelled, max_training_bytes).withColumnRenamed("label", "lang")
+        kept = (
+            training.mapInArrow(lambda batches: _count_grams(batches, order), "lang string, gram bigint, seen bigint")
             .groupBy("lang", "gram")
             .agg(F.sum("seen").alias("seen"))
             .selectExpr("lang", "seen", f"inline(array({', '.join(forms)}))")
             .groupBy("lang", "depth", "gram")
             .agg(F.sum("seen").alias("seen"))
+            .toArrow()
         )
-        kept = (counts.table if counts.rows <= max_grams else _most_frequent(counts.table, max_grams)).toArrow()
     coded = kept["lang"].combine_chunks().dictionary_encode()
     fields = [kept[name].to_numpy() for name in ("depth", "gram", "seen")]
     trees = {
@@ -109,21 +115,3 @@ def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.R
             while some := list(islice(blocks, _BLOCKS_SUMMED_AT_ONCE)):
                 grams, seen = sum_by_key(some)
                 yield pa.record_batch({"lang": pa.repeat(lang, len(grams)), "gram": grams, "seen": seen})
-
-
-def _most_frequent(counts: DataFrame, max_grams: int) -> DataFrame:
-    """The grams above the lowest count that keeps each language within its share.
-
-    A gram is never more frequent than its shorter forms, so those are kept with it. A language with n bytes has
-    only of the order of the square root of n different counts, which is all that the window sees.
-    """
-    share = max_grams // counts.select("lang").distinct().count()
-    floors = (
-        counts.groupBy("lang", "seen")
-        .count()
-        .withColumn("held", F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("seen"))))
-        .where(F.col("held") <= share)
-        .groupBy("lang")
-        .agg(F.min("seen").alias("least"))
-    )
-    return lookup(counts, floors, "lang").where("seen >= least").drop("least")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from rowferry.llm import ppm
 from rowferry.llm.language import fit_languages, identify_languages
 from rowferry.llm.queries import in_fold, predicted_languages, read_table
+from rowferry.llm.training import sample_texts
 from tests.helpers import frame, rows
 from tests.llm.corpora import documents, odd_docs, prose
 
@@ -61,10 +62,15 @@ def test_code_lengths_equal_those_of_the_textbook_coder(monkeypatch, models):
     assert models.code_lengths(pa.array([text.encode() for text in texts])) == pytest.approx(np.array(expected))
 
 
-def test_pruned_models_keep_their_bound_and_stay_distributions(models):
-    pruned = fit_languages(training(), order=3, max_grams=300)
-    assert sum(map(len, pruned.trees.values())) <= 300 < sum(map(len, models.trees.values()))
-    for tree in (*models.trees.values(), *pruned.trees.values()):
+def test_models_of_a_bounded_sample_keep_all_its_counts_and_stay_distributions(models):
+    labelled = training().union(training()).selectExpr("lang AS label", "CAST(text AS binary) AS text").dropna()
+    sample = [(lang, text.decode()) for lang, text in sample_texts(labelled, 3000).collect()]
+    assert all(500 < sum(len(text.encode()) for name, text in sample if name == lang) <= 1000 for lang in SYLLABLES)
+    bounded = fit_languages(training(), order=3, max_training_bytes=3000)
+    text = prose(99, 50)
+    expected = [plain_code_length([known for name, known in sample if name == lang], text, 3) for lang in SYLLABLES]
+    assert bounded.code_lengths(pa.array([text.encode()]))[0] == pytest.approx(expected)
+    for tree in (*models.trees.values(), *bounded.trees.values()):
         for context in (b"kal", b"\xff\xff\xff", b"zzo", b"???"):
             grams = int.from_bytes(context) << 8 | np.arange(256)
             assert np.exp2(-tree.bits(grams)).sum() == pytest.approx(1)
