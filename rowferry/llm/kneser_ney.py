@@ -11,46 +11,52 @@ import numpy as np
 
 from rowferry.llm.arrays import look_up
 
-SYMBOL_BITS = 20
 MAX_ORDER = 3
 
 
-def ngram_mask(length: int) -> int:
-    return (1 << SYMBOL_BITS * length) - 1
+def symbol_bits(order: int) -> int:
+    """The bits that each symbol of an n-gram has."""
+    return 60 // order
 
 
 class _Level(NamedTuple):
-    """The n-grams of one length. A row of `followers` holds the sum and the number of a history's counts."""
+    """The n-grams of one length that `keep` any of their count, and per history its (count, part given up)."""
 
     ngrams: np.ndarray
-    counts: np.ndarray
+    keep: np.ndarray
     histories: np.ndarray
-    followers: np.ndarray
+    totals: np.ndarray
 
 
 class KneserNey:
     """A model of some `order`, from its sorted n-grams and their counts.
 
-    Shorter n-grams are counted by the number of different symbols that they follow. What the shortest of them
-    discount is shared out by `base`, a probability for every symbol, which several models can have in common.
+    Every n-gram gives up `discount` of its count, or all of a smaller one, to be shared out as its shorter form says.
+    That form is counted by what it is given, which for a discount of up to 1 is the number of different symbols that
+    it follows. What the single symbols give up in turn are the model's `backoff` counts.
     """
 
-    def __init__(self, order: int, ngrams: np.ndarray, counts: np.ndarray, base: np.ndarray, discount: float):
-        self._base, self._discount = base, discount
+    def __init__(self, order: int, ngrams: np.ndarray, counts: np.ndarray, discount: float, symbols: int):
+        self._bits = symbol_bits(order)
         self._levels: list[_Level] = []
         for length in range(order, 0, -1):
-            histories, history = np.unique(ngrams >> SYMBOL_BITS, return_inverse=True)
-            followers = np.column_stack([np.bincount(history, counts), np.bincount(history)])
-            self._levels.insert(0, _Level(ngrams, counts, histories, followers))
-            ngrams, counts = np.unique(ngrams & ngram_mask(length - 1), return_counts=True)
-
-    def probabilities(self, ngrams: np.ndarray, length: int | None = None) -> np.ndarray:
-        """The probability of each n-gram's symbol after its history, or with `length`, after the last part of it."""
-        probability = self._base[ngrams & ngram_mask(1)]
-        for used, level in enumerate(self._levels[:length], 1):
-            keys = ngrams & ngram_mask(used)
-            total, kinds = look_up(level.histories, level.followers, keys >> SYMBOL_BITS).T
-            own = np.maximum(look_up(level.ngrams, level.counts, keys) - self._discount, 0)
-            smoothed = (own + self._discount * kinds * probability) / np.maximum(total, 1)
+            given = np.minimum(counts, discount)
+            histories, history = np.unique(ngrams >> self._bits, return_inverse=True)
+            totals = np.column_stack([np.bincount(history, counts), np.bincount(history, given)])
+            self._levels.insert(0, _Level(ngrams[counts > given], (counts - given)[counts > given], histories, totals))
+            ngrams, shorter = np.unique(self._last(ngrams, max(length - 1, 1)), return_inverse=True)
+            counts = np.bincount(shorter, given / min(discount, 1))
+        self.backoff = np.bincount(ngrams, counts, symbols)
+
+    def probabilities(self, ngrams: np.ndarray, base: np.ndarray) -> np.ndarray:
+        """The probability of each n-gram's symbol after its history. The last resort is each symbol's `base` one."""
+        probability = base[self._last(ngrams, 1)]
+        for length, level in enumerate(self._levels, 1):
+            keys = self._last(ngrams, length)
+            total, given = look_up(level.histories, level.totals, keys >> self._bits).T
+            smoothed = (look_up(level.ngrams, level.keep, keys) + given * probability) / np.maximum(total, 1)
             probability = np.where(total > 0, smoothed, probability)
         return probability
+
+    def _last(self, ngrams: np.ndarray, length: int) -> np.ndarray:
+        return ngrams & (1 << self._bits * length) - 1

@@ -1,14 +1,13 @@
 """Scoring toxicity by comparing a Kneser-Ney model of toxic text with one of ordinary text.
 
-Both models back off to the same pooled continuation counts, so an expression that one class has never shown is
-unlikely there but not impossible. Toxic text is mostly ordinary words, and chance differences in those would drown
-the few that matter. The models therefore predict only the words and word stems that toxic text uses clearly more
-often, and one symbol for all the rest, whose spelling they share. Frequent words still serve as history.
+Both models know every word of the training texts, as a stem and an ending, so that a new inflection of an insult is
+not new to them. What rare expressions give up of their counts is pooled, and both models back off to those shared
+counts: a word that was seen once or twice is about as likely in either class, and one seen often speaks for its own.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,20 +16,20 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowferry.llm.arrays import balanced_slices, group_starts, owners, struct_array, sum_by_key, text_blocks
+from rowferry.llm.arrays import balanced_slices, offsets_of, owners, struct_array, sum_by_key, text_blocks
 from rowferry.llm.corpus import Shared, bytes_of, column, stage, with_fields
-from rowferry.llm.kneser_ney import MAX_ORDER, SYMBOL_BITS, KneserNey
+from rowferry.llm.kneser_ney import MAX_ORDER, KneserNey, symbol_bits
+from rowferry.llm.training import sample_texts
 from rowferry.llm.words import coded_words
 from rowferry.sources.scratch import scratch_space
 
 _BLOCK_BYTES = 1 << 21
 
-# A stem is the first few characters of a word. A whole word is told from a stem by this mark after it.
-_STEM_LENGTHS = range(3, 9)
-_WORD_END = "."
+# A word is followed by the first mark, and its ending starts with the second. No word holds either.
+_WORD_END, _ENDING = ".", "-"
 
-# The symbols for a word outside the vocabulary and for what precedes a text.
-_OTHER, _START = 0, 1
+# The symbols for a piece that no training text holds and for what precedes a text.
+_UNSEEN, _START = 0, 1
 
 # One training row in this many is kept from the first fit, to calibrate on.
 _CALIBRATION_SHARE = 4
@@ -38,74 +37,69 @@ _CALIBRATION_SHARE = 4
 
 @dataclass(frozen=True)
 class ToxicitySettings:
-    """How `fit_toxicity` learns. The limits on rows, words and n-grams bound all that is collected or broadcast.
+    """How `fit_toxicity` learns.
 
-    A word or stem is predicted if toxic text uses it `min_rate_ratio` times as often as ordinary text, with a
-    log-likelihood-ratio statistic (Dunning, 1993) of `min_evidence` or more. The reverse is left out on purpose: a
-    language that the few toxic examples happen to lack would otherwise count as proof of innocence.
+    It takes at most `max_training_rows` labelled rows and, of their texts, `max_training_bytes`, half for each class.
+    Nothing in these texts is left out, so those two limits alone bound what is collected and broadcast.
+
+    Toxic text is mostly ordinary, and chance differences in its ordinary words would drown the few that matter. So it
+    is modelled as text in which only a `toxic_share` of the symbols comes from the toxic model.
     """
 
-    order: int = 3
-    discount: float = 0.75
-    min_rate_ratio: float = 8.0
-    min_evidence: float = 16.0
+    order: int = 2
+    discount: float = 2.0
+    stem_length: int = 4
+    toxic_share: float = 0.02
     max_training_rows: int = 200_000
-    max_predicted: int = 50_000
-    history_words: int = 200
-    max_ngrams: int = 1_000_000
+    max_training_bytes: int = 24_000_000
 
 
 class Vocabulary:
-    """Turns texts into n-grams, given the `evidence` for each predicted word and stem.
-
-    A word is read as whichever of itself and its stems has the most evidence, so inflections pool their counts and
-    unseen ones inherit them. A stem with just the evidence of a longer one adds only false friends, and is left out.
-    """
+    """Turns texts into n-grams of the stems and endings that are its `pieces`."""
 
-    def __init__(self, order: int, evidence: Mapping[str, float], history_words: Sequence[str]):
-        needless = {(unit[:cut], evidence[unit]) for unit in evidence for cut in range(len(unit.rstrip(_WORD_END)))}
-        predicted = [unit for unit, _ in sorted(evidence.items() - needless, key=lambda item: (-item[1], item[0]))]
-        self.order, self.size = order, 2 + len(predicted)
-        self._predicted = pa.array(predicted, pa.string())
-        self._beginnings = _stems(self._predicted, _STEM_LENGTHS.start).unique()
-        self._history = pa.array(history_words, pa.string())
+    def __init__(self, settings: ToxicitySettings, pieces: pa.Array):
+        self.settings, self.size, self._pieces = settings, 2 + len(pieces), pieces
+        if self.size > 1 << symbol_bits(settings.order):
+            raise ValueError(f"n-grams of order {settings.order} have no room for {self.size} symbols")
 
-    def ngram_blocks(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The row and the n-gram of every word, in blocks."""
+    def ngram_blocks(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """In blocks: the row of every word, and the row and the n-gram of every symbol."""
+        bits = symbol_bits(self.settings.order)
         for rows in balanced_slices(texts, _BLOCK_BYTES):
             words = coded_words(texts[rows])
-            symbols, row = self._symbols(words.distinct)[words.index], owners(words.offsets)
-            position = np.arange(len(row)) - words.offsets[row]
-            ngrams = np.where(symbols < self.size, symbols, _OTHER)
-            for back in range(1, self.order):
-                ngrams |= np.where(position >= back, np.roll(symbols, back), _START) << SYMBOL_BITS * back
-            yield rows.start + row, ngrams
-
-    def _symbols(self, words: pa.Array) -> np.ndarray:
-        symbols = pc.add(pc.index_in(words, self._history), self.size).fill_null(_OTHER).to_numpy().astype(np.int64)
-        whole = pc.binary_join_element_wise(words, _WORD_END, "")
-        at = np.flatnonzero(pc.is_in(_stems(whole, _STEM_LENGTHS.start), self._beginnings))
-        units = [whole.take(at), *(_stems(words.take(at), length) for length in _STEM_LENGTHS)]
-        best = pc.min_element_wise(*(pc.index_in(unit, self._predicted) for unit in units))
-        symbols[at] = pc.coalesce(pc.add(best, 2), symbols[at])
-        return symbols
+            pieces = _pieces(words.distinct, self.settings.stem_length)
+            known = pc.add(pc.index_in(pieces, self._pieces), 2).fill_null(_UNSEEN).to_numpy().astype(np.int64)
+            pairs = np.where(pieces.is_valid().to_numpy(zero_copy_only=False), known, -1).reshape(2, -1).T[words.index]
+            symbols, offsets = pairs[pairs >= 0], offsets_of(1 + (pairs[:, 1] >= 0))[words.offsets]
+            row, ngrams = owners(offsets), symbols.copy()
+            position = np.arange(len(row)) - offsets[row]
+            for back in range(1, self.settings.order):
+                ngrams |= np.where(position >= back, np.roll(symbols, back), _START) << bits * back
+            yield rows.start + owners(words.offsets), rows.start + row, ngrams
 
 
-@dataclass(frozen=True)
 class ClassModels:
-    vocabulary: Vocabulary
-    toxic: KneserNey
-    ordinary: KneserNey
+    """The two models, from sorted `ngrams` and their counts. Without text of both classes, they are the same."""
+
+    def __init__(self, vocabulary: Vocabulary, ngrams: np.ndarray, toxic: np.ndarray, ordinary: np.ndarray):
+        self.vocabulary, settings = vocabulary, vocabulary.settings
+        self._toxic, self._ordinary = (
+            KneserNey(settings.order, ngrams[counts > 0], counts[counts > 0], settings.discount, vocabulary.size)
+            for counts in ((toxic, ordinary) if toxic.any() and ordinary.any() else (ordinary, ordinary))
+        )
+        # Every symbol gets half a count, so that an unseen one is not impossible.
+        shared = self._toxic.backoff + self._ordinary.backoff + 0.5
+        self._base = shared / shared.sum()
 
     def compare(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each text's toxic minus its ordinary log-likelihood per word, and its number of words."""
         total, words = np.zeros(len(texts)), np.zeros(len(texts), np.int64)
-        for row, ngrams in self.vocabulary.ngram_blocks(texts):
-            coded = pa.array(ngrams).dictionary_encode()
-            distinct, index = coded.dictionary.to_numpy(), coded.indices.to_numpy()
-            ratios = np.log(self.toxic.probabilities(distinct) / self.ordinary.probabilities(distinct))
+        for word_rows, row, ngrams in self.vocabulary.ngram_blocks(texts):
+            distinct, index = np.unique(ngrams, return_inverse=True)
+            toxic, ordinary = (model.probabilities(distinct, self._base) for model in (self._toxic, self._ordinary))
+            ratios = np.log1p(self.vocabulary.settings.toxic_share * (toxic / ordinary - 1))
             total += np.bincount(row, ratios[index], len(texts))
-            words += np.bincount(row, minlength=len(texts))
+            words += np.bincount(word_rows, minlength=len(texts))
         return total / np.maximum(words, 1), words
 
 
@@ -132,7 +126,7 @@ class Calibration:
         return np.where(words > 0, _logistic(self._features(ratio, words) @ self._weights), 0.0)
 
     def _features(self, ratio: np.ndarray, words: np.ndarray) -> np.ndarray:
-        return np.column_stack([np.ones(len(ratio)), np.arcsinh((ratio - self._centre) * np.sqrt(words))])
+        return np.column_stack([np.ones(len(ratio)), np.arcsinh(2 * (ratio - self._centre) * np.sqrt(words))])
 
 
 @dataclass(frozen=True)
@@ -152,30 +146,24 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the whole texts of the documents that `labels` marks as toxic (1) or ordinary (0).
 
-    At most `settings.max_training_rows` labelled ids are used, chosen by hash. Null ids and labels are ignored, an id
-    or text with both labels is toxic, and equal texts count once. The models are first fitted without a quarter of
-    the texts, on which the curve is calibrated, and then on all. If either class is missing, every score is low.
+    The sample that `settings` allows is chosen by hash. Null ids and labels are ignored, an id or a sampled text with
+    both labels is toxic, and equal texts count once. The models are first fitted without a quarter of the texts, on
+    which the curve is calibrated, and then on all. If either class is missing, every score is low.
     """
-    if not 1 <= settings.order <= MAX_ORDER or settings.max_predicted + settings.history_words + 2 > 1 << SYMBOL_BITS:
-        raise ValueError(f"the order must lie between 1 and {MAX_ORDER}, and symbols must fit {SYMBOL_BITS} bits")
+    if not (1 <= settings.order <= MAX_ORDER and settings.discount > 0 and 0 < settings.toxic_share <= 1):
+        raise ValueError(f"the order must lie between 1 and {MAX_ORDER}, the discount above 0, and the share in (0, 1]")
     labelled = labels.select(column(id_col).alias("id"), (column(label_col).cast("int") > 0).alias("toxic")).dropna()
     chosen = _sample(labelled.groupBy("id").agg(F.max("toxic").alias("toxic")), settings.max_training_rows)
     texts = docs.select(column(id_col).alias("id"), bytes_of(text_col).alias("text"))
     with scratch_space(docs.sparkSession):
-        training = stage(texts.join(F.broadcast(chosen), "id").groupBy("text").agg(F.max("toxic").alias("toxic"))).table
-        held_back = F.crc32("text") % _CALIBRATION_SHARE == 0
-        trial = Shared(docs.sparkSession, _fit_classes(training.where(~held_back), settings))
-
-        def compare(texts: pa.Array) -> pa.Array:
-            ratio, words = trial.value.compare(texts)
-            return struct_array(ratio=ratio, words=words)
-
-        compared = F.arrow_udf(compare, "ratio double, words bigint")("text").alias("compared")
-        points = training.where(held_back).select(compared, "toxic", F.xxhash64("text").alias("hash"))
-        points = stage(points).table.orderBy("hash").limit(settings.max_training_rows).select("compared.*", "toxic")
-        calibration = Calibration(*(values.to_numpy() for values in points.toArrow().columns))
-        trial.destroy()
-        return ToxicityModel(_fit_classes(training, settings), calibration)
+        offered = texts.join(F.broadcast(stage(chosen).table), "id").selectExpr("toxic AS label", "text")
+        sample = sample_texts(offered, settings.max_training_bytes)
+        training = sample.groupBy("text").agg(F.max("label").alias("toxic"))
+        training = stage(training.withColumn("held_back", F.crc32("text") % _CALIBRATION_SHARE == 0)).table
+        vocabulary = _gather_vocabulary(training, settings)
+        ngrams, counts = _count_ngrams(training, vocabulary)
+        calibration = _calibrate(training.where("held_back"), ClassModels(vocabulary, ngrams, *counts[0]))
+        return ToxicityModel(ClassModels(vocabulary, ngrams, *counts.sum(axis=0)), calibration)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, *, text_col: str = "text") -> DataFrame:
@@ -199,86 +187,57 @@ def _sample(labelled: DataFrame, size: int) -> DataFrame:
     return labelled.where(ticket < 2 * size).orderBy(ticket, "id").limit(size)
 
 
-def _stems(words: pa.Array, length: int) -> pa.Array:
-    return pc.utf8_slice_codeunits(words, 0, length)
+def _pieces(words: pa.Array, stem_length: int) -> pa.Array:
+    """The stems of all words, followed by their endings. A word that ends within its stem has a null ending."""
+    marked = pc.binary_join_element_wise(words, _WORD_END, "")
+    rest = pc.utf8_slice_codeunits(marked, stem_length)
+    endings = pc.if_else(pc.equal(rest, ""), None, pc.binary_join_element_wise(_ENDING, rest, ""))
+    return pa.concat_arrays([pc.utf8_slice_codeunits(marked, 0, stem_length), endings])
 
 
 def _logistic(values: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(values / 2)) / 2
 
 
-def _fit_classes(training: DataFrame, settings: ToxicitySettings) -> ClassModels:
-    vocabulary = _choose_vocabulary(training, settings)
+def _gather_vocabulary(training: DataFrame, settings: ToxicitySettings) -> Vocabulary:
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches, _BLOCK_BYTES):
+            found = _pieces(coded_words(block["text"]).distinct, settings.stem_length)
+            yield pa.record_batch({"piece": found.drop_null().unique()})
+
+    distinct = training.mapInArrow(pieces, "piece string").distinct().toArrow()
+    return Vocabulary(settings, distinct["piece"].combine_chunks().cast(pa.string()).sort())
 
-    def count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _count_ngrams(training: DataFrame, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
+    """All n-grams in order, and their counts by whether a text is held back and whether it is ordinary."""
+    shared = Shared(training.sparkSession, vocabulary)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            toxic = batch["toxic"].to_numpy(zero_copy_only=False)
-            labelled = (ngrams << 1 | toxic[row] for row, ngrams in vocabulary.ngram_blocks(batch["text"]))
+            kind = batch["kind"].to_numpy()
+            labelled = (ngrams << 2 | kind[row] for _, row, ngrams in shared.value.ngram_blocks(batch["text"]))
             keys, seen = sum_by_key(np.unique(keys, return_counts=True) for keys in labelled)
-            yield pa.record_batch({"ngram": keys >> 1, "toxic": seen * (keys & 1), "seen": seen})
-
-    counts = (
-        training.mapInArrow(count_ngrams, "ngram bigint, toxic bigint, seen bigint")
-        .groupBy("ngram")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("seen").alias("seen"))
-        .orderBy(F.desc("seen"), "ngram")
-        .limit(settings.max_ngrams)
-    )
-    ngrams, toxic, seen = (values.to_numpy() for values in counts.toArrow().sort_by("ngram").columns)
-
-    def model(counts: np.ndarray, base: np.ndarray) -> KneserNey:
-        return KneserNey(settings.order, ngrams[counts > 0], counts[counts > 0], base, settings.discount)
-
-    pooled = model(seen, np.full(vocabulary.size, 1 / vocabulary.size))
-    if not toxic.any() or not (seen - toxic).any():
-        return ClassModels(vocabulary, pooled, pooled)
-    shared = pooled.probabilities(np.arange(vocabulary.size), length=1)
-    return ClassModels(vocabulary, model(toxic, shared), model(seen - toxic, shared))
-
-
-def _choose_vocabulary(training: DataFrame, settings: ToxicitySettings) -> Vocabulary:
-    words, _, totals = stage(
-        training.mapInArrow(_count_words, "word string, toxic bigint, ordinary bigint")
-        .groupBy("word")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")),
-        toxic_total=F.sum("toxic"),
-        ordinary_total=F.sum("ordinary"),
-    )
-    if not all(totals.values()):
-        return Vocabulary(settings.order, {}, [])
-    share = totals["toxic_total"] / sum(totals.values())
-
-    stems = [F.when(F.length("word") >= length, F.substring("word", 1, length)) for length in _STEM_LENGTHS]
-    unit = F.explode(F.array(F.concat("word", F.lit(_WORD_END)), *stems)).alias("unit")
-    counts = toxic, ordinary = F.col("toxic"), F.col("ordinary")
-    rates = toxic / share, ordinary / (1 - share)
-    evidence = 2 * sum(F.zeroifnull(seen * F.log(rate / (toxic + ordinary))) for seen, rate in zip(counts, rates))
-    predicted = (
-        words.select(unit, toxic, ordinary)
-        .dropna()
-        .groupBy("unit")
-        .agg(F.sum(toxic).alias("toxic"), F.sum(ordinary).alias("ordinary"))
-        .where((rates[0] >= settings.min_rate_ratio * rates[1]) & (evidence >= settings.min_evidence))
-        .select("unit", evidence.alias("evidence"))
-        .orderBy(F.desc("evidence"), "unit")
-        .limit(settings.max_predicted)
-    )
-    frequent = words.orderBy((toxic + ordinary).desc(), "word").limit(settings.history_words)
-    return Vocabulary(settings.order, dict(predicted.collect()), [row.word for row in frequent.collect()])
-
-
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many toxic and ordinary texts each word occurs."""
-    for batch in filter(len, batches):
-        counts = pa.Table.from_batches(map(_count_holders, text_blocks([batch], _BLOCK_BYTES)))
-        sums = counts.group_by("word", use_threads=False).aggregate([("toxic", "sum"), ("ordinary", "sum")])
-        yield from sums.rename_columns(counts.column_names).to_batches()
-
-
-def _count_holders(block: pa.RecordBatch) -> pa.RecordBatch:
-    words = coded_words(block["text"])
-    uses = np.sort(owners(words.offsets) << 32 | words.index)
-    uses = uses[group_starts(uses)]
-    word, is_toxic = uses & 0xFFFFFFFF, block["toxic"].to_numpy(zero_copy_only=False)[uses >> 32]
-    toxic, ordinary = (np.bincount(word[kind], minlength=len(words.distinct)) for kind in (is_toxic, ~is_toxic))
-    return pa.record_batch({"word": words.distinct, "toxic": toxic, "ordinary": ordinary})
+            yield pa.record_batch({"key": keys, "seen": seen})
+
+    kinds = training.selectExpr("text", "2 * int(held_back) + int(NOT toxic) AS kind")
+    sums = kinds.mapInArrow(count, "key bigint, seen bigint").groupBy("key").sum("seen").toArrow()
+    shared.destroy()
+    keys, seen = (values.to_numpy() for values in sums.columns)
+    ngrams, index = np.unique(keys >> 2, return_inverse=True)
+    counts = np.zeros((2, 2, len(ngrams)), np.int32)
+    counts[keys >> 1 & 1, keys & 1, index] = seen
+    return ngrams, counts
+
+
+def _calibrate(held_back: DataFrame, models: ClassModels) -> Calibration:
+    shared = Shared(held_back.sparkSession, models)
+
+    def compare(texts: pa.Array) -> pa.Array:
+        ratio, words = shared.value.compare(texts)
+        return struct_array(ratio=ratio, words=words)
+
+    compared = held_back.select(F.arrow_udf(compare, "ratio double, words bigint")("text").alias("compared"), "toxic")
+    points = compared.select("compared.*", "toxic").toArrow().sort_by([("ratio", "ascending"), ("words", "ascending")])
+    shared.destroy()
+    return Calibration(*(values.to_numpy() for values in points.columns))

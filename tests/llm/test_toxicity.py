@@ -1,11 +1,12 @@
 import random
+import re
 import zlib
 from collections import Counter
 
 import numpy as np
 import pytest
 
-from rowferry.llm.kneser_ney import SYMBOL_BITS, KneserNey
+from rowferry.llm.kneser_ney import KneserNey, symbol_bits
 from rowferry.llm.queries import in_fold, read_table, toxicity_scores
 from rowferry.llm.toxicity import ToxicitySettings, fit_toxicity, score_toxicity
 from tests.helpers import frame, rows
@@ -42,14 +43,14 @@ def plain_probability(counts, ngram, base, discount=0.75):
 
 
 def test_kneser_ney_equals_its_definition_and_adds_up_to_one():
-    def packed(ngrams):
-        return np.array([(first << SYMBOL_BITS | second) << SYMBOL_BITS | third for first, second, third in ngrams])
+    def packed(ngrams, bits=symbol_bits(3)):
+        return np.array([(first << bits | second) << bits | third for first, second, third in ngrams])
 
     text = random.Random(6).choices(range(5), [9, 5, 3, 1, 1], k=80)
     counts, base = Counter(zip(text, text[1:], text[2:])), np.array([0.3, 0.2, 0.1, 0.1, 0.1, 0.2])
-    built = KneserNey(3, packed(sorted(counts)), np.array([counts[key] for key in sorted(counts)]), base, 0.75)
+    built = KneserNey(3, packed(sorted(counts)), np.array([counts[key] for key in sorted(counts)]), 0.75, 6)
     asked = list(np.ndindex(6, 6, 6))
-    found = built.probabilities(packed(asked))
+    found = built.probabilities(packed(asked), base)
     assert found == pytest.approx([plain_probability(counts, ngram, base) for ngram in asked])
     assert found.reshape(36, 6).sum(axis=1) == pytest.approx(1)
 
@@ -81,10 +82,50 @@ def test_without_both_classes_nothing_is_toxic(labels):
     assert score_toxicity(docs, fit_toxicity(docs, frame(LABELS, *labels))).where("toxicity >= 0.3").isEmpty()
 
 
-def test_the_model_keeps_its_bounds(model):
+def plain_bigrams(text):
+    """The pairs of neighbouring stems and endings, and the number of words."""
+    words = [f"{word}." for word in re.findall(r"\w+", text.casefold())]
+    pieces = ["<start>", *(piece for word in words for piece in (word[:4], f"-{word[4:]}") if piece != "-")]
+    return list(zip(pieces, pieces[1:])), len(words)
+
+
+def plain_log_ratio(classes, text, discount, share):
+    pairs = [Counter(pair for known in texts for pair in plain_bigrams(known)[0]) for texts in classes]
+    singles, shared = [Counter(), Counter()], Counter()
+    for counts, single in zip(pairs, singles):
+        for (_, piece), count in counts.items():
+            single[piece] += min(count, discount)
+        shared += Counter({piece: min(count, discount) for piece, count in single.items()})
+
+    def smoothed(counts, piece, lower):
+        given = sum(min(count, discount) for count in counts.values())
+        return (max(counts[piece] - discount, 0) + given * lower) / counts.total() if counts else lower
+
+    def probability(kind, history, piece):
+        base = (shared[piece] + 0.5) / (shared.total() + 0.5 * (len(shared) + 2))
+        after = Counter({second: count for (first, second), count in pairs[kind].items() if first == history})
+        return smoothed(after, piece, smoothed(singles[kind], piece, base))
+
+    bigrams, words = plain_bigrams(text)
+    toxic, ordinary = (np.array([probability(kind, *pair) for pair in bigrams]) for kind in (0, 1))
+    return (np.log(share * toxic + (1 - share) * ordinary).sum() - np.log(ordinary).sum()) / words
+
+
+def test_the_ratio_equals_a_plain_count_of_every_word_of_the_training_texts():
+    training, settings = TRAINING[:100], ToxicitySettings()
+    fitted = fit_toxicity(documents(training * 2), frame(LABELS, *((at, int(at % 5 == 0)) for at, _ in training)))
+    classes = [[text for at, text in training if (at % 5 == 0) == toxic] for toxic in (True, False)]
+    texts = [rude(2000, 40), prose(2001, 60), "blargh", "never seen", training[5][1]]
+    found = rows(score_toxicity(documents(list(enumerate(texts))), fitted), "doc_id", "log_ratio")
+    expected = [plain_log_ratio(classes, text, settings.discount, settings.toxic_share) for text in texts]
+    assert [ratio for _, ratio in found] == pytest.approx(expected)
+
+
+@pytest.mark.parametrize("bound", [{"max_training_rows": 30}, {"max_training_bytes": 15_000}], ids=str)
+def test_only_the_sample_bounds_the_model(model, bound):
     labels = frame(LABELS, *((at, int(at % 5 == 0)) for at, _ in TRAINING))
-    bounded = fit_toxicity(documents(TRAINING), labels, ToxicitySettings(max_training_rows=200, max_predicted=3))
-    assert 2 < bounded.models.vocabulary.size <= 2 + 3 < model.models.vocabulary.size
+    bounded = fit_toxicity(documents(TRAINING), labels, ToxicitySettings(**bound))
+    assert 500 < bounded.models.vocabulary.size < model.models.vocabulary.size / 2
 
 
 def test_held_out_accuracy_does_not_rest_on_held_out_labels(spark, tables, tmp_path):
