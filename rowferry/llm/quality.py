@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import math
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -19,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from rowferry.functions.basics import first_case
 from rowferry.llm.arrays import each_text
-from rowferry.llm.corpus import WHITE_SPACE, bytes_of, stage, with_fields
+from rowferry.llm.corpus import WHITE_SPACE, bytes_of, with_fields
 
 
 class Band(NamedTuple):
@@ -30,6 +28,23 @@ class Band(NamedTuple):
     high: float
 
 
+class Fence(NamedTuple):
+    """A lower limit on the ratio for every length: `width` quartile distances below the lower quartile (Tukey).
+
+    A compressor learns a text's vocabulary as it goes, so both the `quartile` and the `distance` are close to straight
+    lines in one over the square root of the length. Each is given as its value for endless text, and its slope.
+    """
+
+    quartile: tuple[float, float] = (0.0, 0.0)
+    distance: tuple[float, float] = (0.0, 0.0)
+    width: float = 2.5
+
+    def limit(self, n_bytes: Column) -> Column:
+        shortness = F.pow(F.greatest(n_bytes, F.lit(1)), -0.5)
+        quartile, distance = (level + slope * shortness for level, slope in (self.quartile, self.distance))
+        return quartile - self.width * F.greatest(distance, _CHANCE_SPREAD * shortness, F.lit(_LEAST_SPREAD))
+
+
 _ANYTHING = Band(0, 0.0, float("inf"))
 
 # Prose compresses to about 0.75 at 200 bytes, 0.5 at 2 KB and 0.3 to 0.4 in long texts. Base64 noise stays at 0.75
@@ -48,6 +63,12 @@ _SYMBOLS = b"#*$%&|<>"
 _REPEAT_WINDOW = 5
 _STEPS_PER_OCTAVE = 4
 
+# Texts of one kind and length differ at least so much in their ratios, and short ones by this over the root of it.
+_LEAST_SPREAD, _CHANCE_SPREAD = 0.01, 0.5
+
+# With this many texts, a length has half the weight in a fit that any number of them could give it.
+_HALF_WEIGHT_TEXTS = 20
+
 # White space, and the bytes that continue a UTF-8 sequence: deleting them leaves one byte per character of a word.
 _UNCOUNTED = WHITE_SPACE.encode() + bytes(range(0x80, 0xC0))
 
@@ -62,6 +83,7 @@ class QualityRules:
     min_words: int = 10
     max_repeat_percent: int = 20
     bands: Sequence[Band] = PROSE_BANDS
+    fence: Fence = Fence()
     chunk_bands: Sequence[Band] = PROSE_BANDS
     chunk_bytes: int = 1024
     max_bad_chunk_percent: int = 30
@@ -69,16 +91,16 @@ class QualityRules:
 
 
 def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules(), *, text_col: str = "text") -> DataFrame:
-    """Measure every text and add the verdict `kept`, with the first `reason` against it. Nothing is shuffled.
+    """`measure_texts` and `apply_rules` in one scan. Rows are judged alone, so ids and repeated rows do not matter."""
+    return apply_rules(measure_texts(docs, rules, text_col=text_col), rules)
+
 
-    The base rules (`base_failed`) reject texts with too few words, or with too many words in five-word windows that
-    occur twice. The compression rules (`compression_failed`) reject a text whose zstandard `ratio` is outside the band
-    for its length, or too many of whose chunks are outside the band for theirs; chunks reveal a bad part that the
-    whole averages away. The last chunk ends with the text and may overlap the one before, so that all have one size.
+def measure_texts(docs: DataFrame, rules: QualityRules = QualityRules(), *, text_col: str = "text") -> DataFrame:
+    """Add all that fitting and judging need to know of each text. Store this to do both without reading texts again.
 
-    The other added columns are `n_words`, `word_chars`, `n_symbols`, `n_dup_lines`, `n_repeat_words`, `n_bytes`,
-    `n_chunks`, `n_repetitive_chunks` and `n_incompressible_chunks`. A null or empty text has zero counts and a null
-    ratio, and is too short. Rows are judged alone, so ids and repeated rows do not matter.
+    The columns are `text_hash`, `n_words`, `word_chars`, `n_symbols`, `n_dup_lines`, `n_repeat_words`, `n_bytes`, the
+    zstandard `ratio`, `n_chunks`, `n_repetitive_chunks` and `n_incompressible_chunks`. The last chunk ends with the
+    text and may overlap the one before, so that all have one size. A null or empty text has zero counts and no ratio.
     """
     schema = StructType.fromDDL(_MEASURES)
     kind = to_arrow_type(schema)
@@ -88,7 +110,18 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules(), *, text
         chunks = rules.chunk_bytes, _band_for(rules.chunk_bands, rules.chunk_bytes)
         return pa.array([_counts(text) + _compression(text, compressor, *chunks) for text in each_text(texts)], kind)
 
-    measured = with_fields(docs, F.arrow_udf(measure, schema)(bytes_of(text_col)), schema.names)
+    hashed = docs.withColumn("text_hash", F.xxhash64(bytes_of(text_col)))
+    return with_fields(hashed, F.arrow_udf(measure, schema)(bytes_of(text_col)), schema.names)
+
+
+def apply_rules(measured: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
+    """Add the verdict `kept` to measured texts, with the first `reason` against it. Nothing is shuffled.
+
+    The base rules (`base_failed`) reject texts with too few words, null and empty ones included, or with too many words
+    in five-word windows that occur twice. The compression rules (`compression_failed`) reject a text whose ratio is
+    below the fence or outside the band for its length, or too many of whose chunks are outside the band for theirs;
+    chunks reveal a bad part that the whole averages away.
+    """
     words, ratio = F.col("n_words"), F.col("ratio")
     repetitive, incompressible = F.col("n_repetitive_chunks"), F.col("n_incompressible_chunks")
     too_short = words < rules.min_words
@@ -96,7 +129,7 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules(), *, text
     bad_chunks = 100 * (repetitive + incompressible) > rules.max_bad_chunk_percent * F.col("n_chunks")
     base = F.when(too_short, "too_short").when(repeats, "repeated_words")
     compression = (
-        F.when(ratio < _limit(rules.bands, "low"), "repetitive")
+        F.when(ratio < F.greatest(_limit(rules.bands, "low"), rules.fence.limit(F.col("n_bytes"))), "repetitive")
         .when(ratio > _limit(rules.bands, "high"), "incompressible")
         .when(bad_chunks & (repetitive >= incompressible), "repetitive_chunks")
         .when(bad_chunks, "incompressible_chunks")
@@ -106,46 +139,26 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules(), *, text
     return measured.withColumns(failures | {"reason": reason, "kept": reason.isNull()})
 
 
-def fit_bands(
-    docs: DataFrame,
-    rules: QualityRules = QualityRules(),
-    *,
-    fence: float = 2.5,
-    min_spread: float = 0.01,
-    min_texts: int = 20,
-    text_col: str = "text",
-) -> QualityRules:
-    """`rules` with the lower limits for whole texts raised to what is usual for each length in this corpus.
+def fit_bands(measured: DataFrame, rules: QualityRules = QualityRules()) -> QualityRules:
+    """`rules` with a fence that raises the bands' lower limits to what is usual for each length in this corpus.
 
     Tables and symbol-ridden text compress only a little better than prose, so fixed bands must let them through.
-    Here lengths are cut into quarter octaves, and the quartiles of each are taken over all distinct texts that pass
-    `rules`. The limit lies `fence` quartile distances, of at least `min_spread`, below the lower quartile (Tukey).
-
-    A large family of near copies would shrink the distance at its own length. So a limit never exceeds that of a
-    shorter length, and none is raised before two shorter ones have `min_texts` texts.
+    Here lengths are cut into quarter octaves, the quartiles of each are taken over all distinct texts that pass
+    `rules`, and the fence's two lines are fitted through them by least squares. A rare length thus borrows from all
+    the others, so the rule is the same in a corpus of any size, and a family of near copies weighs no more than any
+    other full length. Without any such text, the fence rejects nothing.
 
     Scripts differ in how well they compress. If the corpus mixes them, fit and judge each language on its own.
     """
-    passed = judge_quality(docs, rules, text_col=text_col).withColumn("hash", F.xxhash64(bytes_of(text_col)))
-    usual = stage(passed.select("hash", "n_bytes", "ratio", "kept")).table.where("kept").distinct()
-    quartiles = (
-        usual.groupBy(F.floor(F.log2("n_bytes") * _STEPS_PER_OCTAVE).alias("step"))
-        .agg(F.percentile(F.round("ratio", 3), [0.25, 0.75]).alias("quartiles"), F.count("*").alias("texts"))
-        .where(F.col("texts") >= min_texts)
+    usual = apply_rules(measured, rules).where("kept AND n_bytes > 0").select("text_hash", "n_bytes", "ratio")
+    steps = usual.distinct().groupBy(F.floor(F.log2("n_bytes") * _STEPS_PER_OCTAVE)).agg(
+        F.count("*"), F.avg("n_bytes"), *(F.percentile(F.round("ratio", 3), share) for share in (0.25, 0.75))
     )
-    limits = {step: low - fence * max(high - low, min_spread) for step, (low, high), _ in sorted(quartiles.collect())}
-    raised = dict(list(zip(limits, accumulate(limits.values(), min)))[2:])
-
-    def first_size(step: int) -> int:
-        return math.ceil(2 ** (step / _STEPS_PER_OCTAVE))
-
-    def band_from(size: int) -> Band:
-        fitted = raised.get(math.floor(math.log2(max(size, 1)) * _STEPS_PER_OCTAVE), 0.0)
-        _, low, high = _band_for(rules.bands, size)
-        return Band(size, max(low, fitted), high)
-
-    starts = {band.min_bytes for band in rules.bands} | {first_size(step + end) for step in raised for end in (0, 1)}
-    return replace(rules, bands=tuple(map(band_from, sorted(starts))))
+    _, texts, size, low, high = np.array(sorted(steps.collect()), float).reshape(-1, 5).T
+    weight = np.sqrt(texts / (texts + _HALF_WEIGHT_TEXTS)) / np.maximum(_CHANCE_SPREAD * size**-0.5, _LEAST_SPREAD)
+    line = np.column_stack([weight, weight * size**-0.5])
+    quartile, distance = (tuple(np.linalg.lstsq(line, weight * values)[0].tolist()) for values in (low, high - low))
+    return replace(rules, fence=Fence(quartile, distance, rules.fence.width))
 
 
 def _band_for(bands: Sequence[Band], size: int) -> Band:

@@ -9,12 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowferry.llm.corpus import stage
 from rowferry.llm.decontamination import find_benchmark_leaks
 from rowferry.llm.language import fit_languages, identify_languages
 from rowferry.llm.lines import remove_common_lines
 from rowferry.llm.mixing import Level, Recipe, mix_sources
 from rowferry.llm.neighbours import top_inner_products
-from rowferry.llm.quality import fit_bands, judge_quality
+from rowferry.llm.quality import apply_rules, fit_bands, measure_texts
 from rowferry.llm.resampling import HashedNgrams, fit_importance, resample_documents
 from rowferry.llm.simhash import group_near_duplicates
 from rowferry.llm.substrings import remove_repeated_passages
@@ -106,8 +107,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's counts, compression ratio and verdict, under bands that are fitted to the corpus."""
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    docs = read_table(spark, folder, "documents")
-    judged = judge_quality(docs, fit_bands(docs))
+    measured = stage(measure_texts(read_table(spark, folder, "documents").select("doc_id", "text")).drop("text")).table
+    judged = apply_rules(measured, fit_bands(measured))
     return judged.select("doc_id", *counts, "base_failed", "kept", "compression_failed", "reason", "ratio")
 
 

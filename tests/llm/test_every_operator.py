@@ -10,7 +10,8 @@ from rowferry.llm.decontamination import find_benchmark_leaks
 from rowferry.llm.language import fit_languages, identify_languages
 from rowferry.llm.lines import remove_common_lines
 from rowferry.llm.mixing import Level, Recipe, mix_sources
-from rowferry.llm.quality import judge_quality
+from rowferry.llm.quality import fit_bands, judge_quality, measure_texts
+from rowferry.llm.resampling import fit_importance, resample_documents
 from rowferry.llm.simhash import group_near_duplicates
 from rowferry.llm.substrings import remove_repeated_passages
 from rowferry.llm.suffixes import remove_repeated_bytes
@@ -23,7 +24,8 @@ SCHEMA = "doc_id bigint, text string, lang string"
 ROWS = [(at, f"{prose(at % 3, 40)}\n{prose(at % 5, 12)}", "xy"[at % 2]) for at in range(20)]
 
 # Names that the operators use on the way, and some that need quoting.
-CLASHING = """doc variant spans key position line count path rank first high low bucket root node toxic id value
+CLASHING = """doc variant spans key position line count path place first high low bucket root node toxic id value
+    label hash size turn handicap too_short
     _result _RESULT_ _doc _variant _attached _lines _leaf _cut _size _key0 _found a.b odd`name""".split()
 
 OPERATORS = {
@@ -32,11 +34,12 @@ OPERATORS = {
     "simhash": group_near_duplicates,
     "leaks": lambda docs: find_benchmark_leaks(docs, frame("item_id bigint, text string", (1, prose(1, 40)))),
     "passages": remove_repeated_passages,
-    "quality": judge_quality,
+    "quality": lambda docs: judge_quality(docs, fit_bands(measure_texts(docs))),
     "suffixes": remove_repeated_bytes,
     "language": lambda docs: identify_languages(docs, fit_languages(docs)),
     "lines": remove_common_lines,
     "tokens": lambda docs: count_tokens(docs, "word_bpe_49k.json"),
+    "resampling": lambda docs: resample_documents(docs, fit_importance(docs, docs.where("doc_id < 2")), percent=50),
 }
 
 

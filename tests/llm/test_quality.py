@@ -1,12 +1,15 @@
 import base64
+import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
+import numpy as np
+import pytest
 import zstandard
 
-from rowferry.llm.quality import Band, QualityRules, fit_bands, judge_quality
+from rowferry.llm.quality import PROSE_BANDS, Band, QualityRules, fit_bands, judge_quality, measure_texts
 from rowferry.llm.queries import quality_verdicts
-from tests.helpers import bag, physical_plan, rows
+from tests.helpers import bag, physical_plan, rows, stored_plans
 from tests.llm.corpora import documents, duck, odd_docs, prose, stored_docs, words
 
 BASE = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
@@ -71,17 +74,59 @@ def test_fitted_bands_catch_a_table_and_are_not_misled_by_near_copies():
     dense = noise(300) + prose("dense", 200, LETTERS)
     family = [(1000 + at, f"{dense} {at}") for at in range(900)]
     docs = documents([*clean, *family, (-1, " <td> | ".join(prose("table", 120, LETTERS).split())), (-2, None)])
-    fixed, fitted = (judge_quality(docs, rules).where("NOT kept") for rules in (QualityRules(), fit_bands(docs)))
+    both = QualityRules(), fit_bands(measure_texts(docs))
+    fixed, fitted = (judge_quality(docs, rules).where("NOT kept") for rules in both)
     assert set(rows(fitted, "doc_id")) - set(rows(fixed, "doc_id")) == {(-1,)}
 
 
-def test_too_few_texts_leave_the_bands_as_they_are():
-    assert fit_bands(documents([])) == fit_bands(documents(odd_docs())) == QualityRules()
+@pytest.mark.parametrize("count", [12, 60, 900])
+def test_the_fitted_rule_is_the_same_in_a_corpus_of_any_size(count):
+    clean = [(at, prose(at, 60 + at * 900 // count, LETTERS)) for at in range(count)]
+    tables = [(-size, " <td> | ".join(prose(size, size, LETTERS).split())) for size in (60, 500)]
+    docs = documents(clean + tables)
+    assert rows(judge_quality(docs, fit_bands(measure_texts(docs))).where("NOT kept"), "doc_id") == [(-500,), (-60,)]
 
 
-def test_the_report_rejects_no_good_document_by_compression_and_shuffles_nothing(spark, tables):
-    report = quality_verdicts(spark, tables)
+def test_without_texts_the_bands_stay_as_they_are():
+    assert fit_bands(measure_texts(documents([(1, None), (2, "too short")]))) == QualityRules()
+
+
+def plain_verdicts(docs):
+    """Whether each document is kept, from compressing and fitting without Spark."""
+
+    def ratio(data):
+        return len(zstandard.ZstdCompressor(3, write_content_size=False).compress(data)) / len(data)
+
+    def in_band(data):
+        bands = [band for band in PROSE_BANDS if band.min_bytes <= len(data)]
+        return not bands or bands[-1].low <= ratio(data) <= bands[-1].high
+
+    def passes(doc_id, data):
+        chunks = [data[min(at, len(data) - 1024) :][:1024] for at in range(0, len(data), 1024)] * (len(data) > 1024)
+        bad = sum(not in_band(chunk) for chunk in chunks)
+        return not base_measures(doc_id, data.decode())[-1] and in_band(data) and 100 * bad <= 30 * len(chunks)
+
+    passing, steps = {text.encode() for doc_id, text in docs if passes(doc_id, text.encode())}, defaultdict(list)
+    for data in passing:
+        steps[math.floor(4 * math.log2(len(data)))].append((len(data), math.floor(1000 * ratio(data) + 0.5) / 1000))
+    shortness = np.array([np.mean([size for size, _ in step]) ** -0.5 for step in steps.values()])
+    low, high = np.array([np.percentile([value for _, value in step], [25, 75]) for step in steps.values()]).T
+    weight = np.sqrt([len(step) / (len(step) + 20) for step in steps.values()]) / np.maximum(shortness / 2, 0.01)
+    quartile, distance = (np.poly1d(np.polyfit(shortness, values, 1, w=weight)) for values in (low, high - low))
+
+    def limit(short):
+        return quartile(short) - 2.5 * max(distance(short), short / 2, 0.01)
+
+    kept = {data for data in passing if ratio(data) >= limit(len(data) ** -0.5)}
+    return [(doc_id, text.encode() in kept) for doc_id, text in docs]
+
+
+def test_the_report_equals_a_plain_fit_rejects_no_good_document_and_measures_once(spark, tables):
+    with stored_plans() as plans:
+        report = quality_verdicts(spark, tables)
+    assert bag(rows(report, "doc_id", "kept")) == bag(plain_verdicts(stored_docs(tables)))
     assert bag(rows(report, *BASE)) == bag(base_measures(*doc) for doc in stored_docs(tables))
     good = duck(tables).sql("SELECT doc_id FROM labels WHERE quality = 1").fetchall()
     assert not set(good) & set(rows(report.where("NOT kept AND NOT base_failed"), "doc_id"))
-    assert "Exchange" not in physical_plan(report) and physical_plan(report).count("ArrowEvalPython") == 1
+    plan = "".join(plans) + physical_plan(report)
+    assert "Exchange" not in plan and plan.count("ArrowEvalPython") == 1
