@@ -49,9 +49,17 @@ class SampledWalk:
                 here += np.multiply(symbols, self._weights[step], out=change)
         return here
 
-    def sampled_positions(self, symbols: np.ndarray) -> np.ndarray:
-        """For the window at each position (column), the positions that its sampled steps (rows) read."""
-        position, sampled = np.arange(len(symbols)), []
+    def long_hashes(self, symbols: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """64-bit hashes of the windows at `starts`, for indexes so large that those of `hash_all` meet by chance."""
+        hashes = np.zeros(len(starts), np.int64)
+        for weight, positions in zip(self._weights.values(), self.sampled_positions(symbols, starts)):
+            hashes = (hashes + symbols.take(positions, mode="clip")) * (int(weight) << 32 | 0x7F4A7C15)
+            hashes ^= hashes >> 29 & 2**35 - 1
+        return hashes
+
+    def sampled_positions(self, symbols: np.ndarray, starts: np.ndarray | None = None) -> np.ndarray:
+        """For the window at each position or each of `starts` (column), the positions that its samples (rows) read."""
+        position, sampled = np.arange(len(symbols)) if starts is None else starts, []
         for step, coin in enumerate(self._coins):
             if step in self._weights:
                 sampled.append(position)

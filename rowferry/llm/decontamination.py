@@ -1,40 +1,38 @@
 """Finding documents that quote benchmark items, exactly or with edits.
 
 Every window of a document is embedded by CGK walks and hashed by sampling the embedding. Windows that collide with a
-window of an item are candidates, and the exact edit distance decides. A broadcast index does this in one scan.
+window of an item are candidates, and the exact edit distance decides. The corpus is hashed once, however large
+the benchmark is: a small one is broadcast as an index, and a large one is met in a join, behind a filter.
 """
 
 from __future__ import annotations
 
 import math
-from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
-from itertools import chain
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowferry.frames import union_all
-from rowferry.llm.arrays import each_text, group_starts, offsets_of, owners, ranges, text_blocks
-from rowferry.llm.cgk import SampledWalk, substring_distance
-from rowferry.llm.corpus import WORD, Corpus, Shared, column, stage, text_of
+from rowferry.llm.arrays import each_text, text_blocks
+from rowferry.llm.benchmark_index import BenchmarkIndex, Words, numbered_walk, symbols_of
+from rowferry.llm.corpus import Corpus, Shared, bytes_of, column, shuffle_partitions, stage
 from rowferry.llm.words import bare_words
+from rowferry.operators.joins import lookup
 
-Words = Sequence[str]
+# Builds the index of a table of (item_id, text).
+Indexer = Callable[[pa.Table], BenchmarkIndex]
 
 _BLOCK_BYTES = 1 << 18
-_MAX_WINDOW = 32
-_MAX_REPETITIONS = 500
-_RECALL_TRIALS = 2000
+_MAX_FILTER_BITS = 1 << 28
+_FILTER_BITS_PER_ENTRY = 64
 
-# Trials quote this much of a longer pattern. The whole has more windows to collide in, so it is only easier to find.
-_TRIAL_WORDS = 256
+# The bytes of candidate texts that one task verifies against a shard.
+_CANDIDATE_BYTES = 1 << 26
 
-# A hash that read fewer different words than this would collide with common phrases everywhere.
-_MIN_WORDS_READ = 4
+_QUOTES = "doc bigint, variant bigint, item_id bigint, edits bigint"
+_QUOTE_FIELDS = pa.schema(dict.fromkeys(["doc", "variant", "item_id", "edits"], pa.int64()))
 
 
 def find_benchmark_leaks(
@@ -54,11 +52,13 @@ def find_benchmark_leaks(
     """Add `contaminated`, and `leaks`: each quoted `item_id` with the fewest word `edits` at which it was found.
 
     A document quotes an item if some stretch of it is at most `max_edit_share` of the item's words away, in inserted,
-    deleted and replaced words. Case, punctuation and spacing are ignored. A line of an item with `min_line_words` or
-    more is also sought alone, as a question often leaks without its answer.
+    deleted and replaced words. Case, punctuation and spacing are ignored, and in scripts without spaces each character
+    is a word. Each line of an item with `min_line_words` or more is also sought alone, and so are shorter lines in runs
+    of that many words: a question often leaks without its answer, and a copy may have lost lines to a deduplication.
 
-    Nothing is reported wrongly and no unedited quote is missed. Hashes are repeated until `target_recall` of trial
-    quotes with the most edits allowed are found. A benchmark above `shard_bytes` takes one scan per shard.
+    Nothing is reported wrongly and no unedited quote is missed. Hashes are repeated until, for every length of item,
+    `target_recall` of trial quotes with the most edits allowed are found. The driver holds no more of the benchmark
+    than `shard_bytes`; a larger one is indexed by tasks, in shards of about that size.
 
     Items without words match nothing, and null or empty documents are clean. Repeated items are reported once per id.
     Very long items are indexed and verified whole.
@@ -66,22 +66,23 @@ def find_benchmark_leaks(
     if not (0 <= max_edit_share < 0.5 and 0 < target_recall < 1):
         raise ValueError("max_edit_share must lie in [0, 0.5) and target_recall in (0, 1)")
     corpus = Corpus(docs, id_col, text_col)
-    items = benchmark.select(column(item_id_col).cast("bigint").alias("item_id"), text_of(item_text_col).alias("text"))
-    if min_line_words is not None:
-        lines = items.select("item_id", F.explode(F.split("text", "\n")).alias("text"))
-        items = items.union(lines.where(F.regexp_count("text", F.lit(WORD)) >= min_line_words))
-    sought = stage(items.distinct().withColumn("text", F.col("text").cast("binary")), size=F.sum(F.length("text") + 8))
-
-    shards = max(1, math.ceil((sought.metrics["size"] or 0) / shard_bytes))
-    found = []
-    for shard in range(shards):
-        rows = sought.table.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)) == shard).collect()
-        worded = ((item_id, bare_words(text)) for item_id, text in rows)
-        found.append(_scan(corpus.texts(), BenchmarkIndex(worded, max_edit_share, target_recall, seed)))
+    items = benchmark.select(column(item_id_col).cast("bigint").alias("item_id"), bytes_of(item_text_col).alias("text"))
+    items, _, metrics = stage(items.distinct(), size=F.sum(F.length("text") + 8))
+
+    def index(shard: pa.Table) -> BenchmarkIndex:
+        listed = zip(shard["item_id"].to_pylist(), shard["text"].to_pylist())
+        sought = ((item_id, words) for item_id, text in listed for words in sought_passages(text, min_line_words))
+        return BenchmarkIndex(sought, max_edit_share, target_recall, seed)
+
+    shards = math.ceil((metrics["size"] or 0) / shard_bytes)
+    if shards <= 1:
+        found = _search_broadcast(corpus.texts(), index(items.toArrow()))
+    else:
+        sharded = items.withColumn("shard", F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)))
+        found = _search_shards(corpus, sharded, index, seed)
 
     leaks = (
-        union_all(found)
-        .groupBy("doc", "variant", "item_id")
+        found.groupBy("doc", "variant", "item_id")
         .agg(F.min("edits").alias("edits"))
         .groupBy("doc", "variant")
         .agg(F.sort_array(F.collect_list(F.struct("item_id", "edits"))).alias("leaks"))
@@ -90,122 +91,90 @@ def find_benchmark_leaks(
     return joined.withColumns({"contaminated": F.isnotnull(name), "leaks": F.coalesce(name, F.array())}).drop(name)
 
 
-def _scan(texts: DataFrame, index: BenchmarkIndex) -> DataFrame:
-    shared = Shared(texts.sparkSession, index)
+def sought_passages(item: bytes, min_words: int | None) -> Iterator[Words]:
+    """The words of an item, of each line with `min_words`, and of runs of lines that together have so many."""
+    lines = [bare_words(line) for line in item.split(b"\n")]
+    yield [word for line in lines for word in line]
+    if min_words is None:
+        return
+    yield from (line for line in lines if len(line) >= min_words)
+    # Runs are gathered from both ends, so that the first and the last line each have one.
+    for step in (1, -1):
+        run = []
+        for line in lines[::step]:
+            run += line[::step]
+            if len(run) >= min_words:
+                yield run[::step]
+                run = []
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches, _BLOCK_BYTES):
-            if quotes := list(shared.value.quotes([bare_words(text) for text in each_text(block["text"])])):
-                row, item_id, edits = (pa.array(values, pa.int64()) for values in zip(*quotes))
-                keys = {name: block[name].take(row) for name in ("doc", "variant")}
-                yield pa.record_batch(keys | {"item_id": item_id, "edits": edits})
 
-    found = stage(texts.mapInArrow(search, "doc bigint, variant bigint, item_id bigint, edits bigint")).table
+def _quotes(index: BenchmarkIndex, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block in text_blocks(batches, _BLOCK_BYTES):
+        if quotes := list(index.quotes([bare_words(text) for text in each_text(block["text"])])):
+            row, item_id, edits = (pa.array(values, pa.int64()) for values in zip(*quotes))
+            yield pa.record_batch([block["doc"].take(row), block["variant"].take(row), item_id, edits], _QUOTE_FIELDS)
+
+
+def _search_broadcast(texts: DataFrame, index: BenchmarkIndex) -> DataFrame:
+    shared = Shared(texts.sparkSession, index)
+    found = stage(texts.mapInArrow(lambda batches: _quotes(shared.value, batches), _QUOTES)).table
     shared.destroy()
     return found
 
 
-def _symbols(texts: Sequence[Words]) -> tuple[np.ndarray, np.ndarray]:
-    """The hashed words of all texts in a row, and the offsets of the texts."""
-    offsets = offsets_of([len(words) for words in texts])
-    hashes = np.fromiter(map(xxhash.xxh32_intdigest, map(str.encode, chain.from_iterable(texts))), np.uint32)
-    return hashes.view(np.int32), offsets
+def _search_shards(corpus: Corpus, items: DataFrame, index: Indexer, seed: int) -> DataFrame:
+    """Join the corpus's windows to those of all shards. Each shard then reads only the texts that collide with it."""
 
+    def file(key: tuple, shard: pa.Table) -> pa.Table:
+        tables = [(0, 0, np.empty(0, np.int32), np.empty(0, np.int64)), *index(shard).entries()]
+        rows = [np.broadcast_arrays(key[0].as_py(), *table) for table in tables]
+        return pa.table(list(map(np.concatenate, zip(*rows))), ["shard", "window", "repetition", "hash", "key"])
 
-class _Table:
-    """One repetition: the windows of some patterns, filed under the hash of one sampled walk."""
+    def verify(texts: pa.Table, shard: pa.Table) -> pa.Table:
+        return pa.Table.from_batches(_quotes(index(shard), texts.to_batches()) if len(texts) else [], _QUOTE_FIELDS)
 
-    def __init__(self, walk: SampledWalk, symbols: np.ndarray, offsets: np.ndarray, patterns: np.ndarray):
-        owner, read = owners(offsets), walk.sampled_positions(symbols)
-        words_read = 1 + np.count_nonzero(np.diff(read, axis=0), axis=0)
-        telling = (read[-1] < offsets[owner + 1]) & (words_read >= np.minimum(np.diff(offsets), _MIN_WORDS_READ)[owner])
-        entries = np.unique(walk.hash_all(symbols)[telling].astype(np.int64) << 32 | patterns[owner[telling]])
-        self.patterns = entries.astype(np.int32)
-        self._walk, self._hashes = walk, (entries >> 32).astype(np.int32)
-        # Nearly all windows are turned away by one look at this, without a search.
-        self._occupied = np.zeros(1 << max(18, (4 * len(entries)).bit_length()), bool)
-        self._occupied[self._hashes & len(self._occupied) - 1] = True
+    tasks, filed = shuffle_partitions(items), "shard bigint, window bigint, repetition bigint, hash int, key bigint"
+    entries = stage(items.repartition(tasks, "shard").groupBy("shard").applyInArrow(file, filed))
+    keys = stage(entries.table.select("key", "shard").distinct()).table
+    hits = _windows_passing(corpus.texts(), entries.table, entries.rows, seed).join(keys, "key")
+    candidates = stage(hits.drop("key").distinct()).table
 
-    def collisions(self, symbols: np.ndarray) -> np.ndarray:
-        """Each window and pattern with a common hash, packed as pattern << 32 | position."""
-        hashes = self._walk.hash_all(symbols)
-        position = np.flatnonzero(self._occupied.take(hashes & len(self._occupied) - 1))
-        first, stop = (np.searchsorted(self._hashes, hashes[position], side) for side in ("left", "right"))
-        return self.patterns[ranges(first, stop - first)].astype(np.int64) << 32 | np.repeat(position, stop - first)
+    parts = candidates.groupBy("shard").agg(F.ceil(F.sum("size") / _CANDIDATE_BYTES).alias("parts"))
+    dealt = lookup(candidates, parts, "shard").withColumn("part", F.pmod(F.xxhash64("doc", "variant"), "parts"))
+    texts = corpus.texts() if corpus.has_unique_ids else corpus.texts().dropDuplicates(["doc", "variant"])
+    suspects = texts.join(dealt, ["doc", "variant"]).select("shard", "part", "doc", "variant", "text")
+    copies = "shard AS shard", "explode(sequence(0L, parts - 1)) AS part", "item_id", "text"
+    sides = suspects, lookup(items, parts, "shard").selectExpr(*copies)
+    suspects, shards = (side.repartition(tasks, "shard", "part").groupBy("shard", "part") for side in sides)
+    return stage(suspects.cogroup(shards).applyInArrow(verify, _QUOTES)).table
 
 
-class BenchmarkIndex:
-    """The distinct word sequences (patterns) of some items, hashed often enough to reach a recall.
+def _windows_passing(texts: DataFrame, entries: DataFrame, count: int, seed: int) -> DataFrame:
+    """(doc, variant, size, key) for each window of the corpus that a Bloom filter over the `entries` lets through.
 
-    Patterns are classed by length. The window of a class is the largest power of two that its patterns fill, up to a
-    limit, and a pattern is filed under all its windows.
+    The filter's size is bounded. A very large benchmark only makes it pass more windows that the join then drops.
     """
+    mask = min(1 << (_FILTER_BITS_PER_ENTRY * (count + 1)).bit_length(), _MAX_FILTER_BITS) - 1
+    bits = entries.selectExpr(f"explode(array(hash & {mask}L, key & {mask}, shiftright(key, 32) & {mask})) AS bit")
+    words = bits.groupBy(F.expr("bit div 64")).agg(F.expr("bit_or(shiftleft(1L, int(bit % 64)))")).toArrow()
+    bitmap = np.zeros(mask // 64 + 1, np.int64)
+    bitmap[words[0].to_numpy()] = words[1].to_numpy()
+    walks = [numbered_walk(seed, *table) for table in entries.select("window", "repetition").distinct().collect()]
+    shared = Shared(texts.sparkSession, bitmap)
+
+    def holds(hashes: np.ndarray) -> np.ndarray:
+        return shared.value[(hashes & mask) >> 6] >> (hashes & 63) & 1 > 0
 
-    def __init__(self, items: Iterable[tuple[int | None, Words]], edit_share: float, target_recall: float, seed: int):
-        ids = defaultdict(set)
-        for item_id, words in items:
-            if words:
-                ids[tuple(words)].add(item_id)
-        self._patterns = sorted(ids)
-        self._item_ids = [ids[pattern] for pattern in self._patterns]
-        lengths = np.array([len(pattern) for pattern in self._patterns], np.int64)
-        self._edit_share, self._max_edits = edit_share, _allowed_edits(lengths, edit_share)
-        windows = np.minimum(1 << np.log2(lengths).astype(np.int64), _MAX_WINDOW)
-        self._reach = lengths + self._max_edits + windows
-
-        self.tables: list[_Table] = []
-        for window in np.unique(windows).tolist():
-            random = np.random.default_rng([seed, window])
-            self.tables += self._repeat(np.flatnonzero(windows == window), window, target_recall, random)
-
-    def quotes(self, texts: Sequence[Words]) -> Iterator[tuple[int, int | None, int]]:
-        """(index of the text, item id, edits) for the quotes in `texts`."""
-        symbols, offsets = _symbols(texts)
-        hits = np.unique(np.concatenate([np.empty(0, np.int64), *(table.collisions(symbols) for table in self.tables)]))
-        pattern, position = hits >> 32, hits & 0xFFFFFFFF
-        row = np.searchsorted(offsets, position, "right") - 1
-        start = np.maximum(position - offsets[row] - self._reach[pattern], 0)
-        stop = position - offsets[row] + self._reach[pattern]
-
-        # Stretches that overlap are verified as one, so no word is read twice for a pattern.
-        first = group_starts(pattern, row) | (start > np.roll(stop, 1))
-        stretches = pattern[first], row[first], start[first], stop[np.roll(first, -1)]
-        for number, text, begin, end in zip(*(values.tolist() for values in stretches)):
-            words, stretch, allowed = self._patterns[number], texts[text][begin:end], self._max_edits[number]
-            possible = len(words) - len(stretch) <= allowed and len(set(words).difference(stretch)) <= allowed
-            if possible and (edits := substring_distance(words, stretch)) <= allowed:
-                yield from ((text, item_id, edits) for item_id in self._item_ids[number])
-
-    def _repeat(self, members: np.ndarray, window: int, recall: float, random: np.random.Generator) -> Iterator[_Table]:
-        """Tables for one class, until each pattern is filed and enough edited trial quotes collide with theirs."""
-        symbols, offsets = _symbols([self._patterns[number] for number in members])
-        tried = random.integers(len(members), size=_RECALL_TRIALS)
-        trials = [_trial(symbols[offsets[at] : offsets[at + 1]], self._edit_share, random) for at in tried]
-        trial_symbols, trial_of = np.concatenate(trials), owners(offsets_of([len(trial) for trial in trials]))
-
-        unfiled, found = members, np.zeros(len(trials), bool)
-        for _ in range(_MAX_REPETITIONS):
-            table = _Table(SampledWalk(window, random), symbols, offsets, members)
-            yield table
-            hits = table.collisions(trial_symbols)
-            trial = trial_of[hits & 0xFFFFFFFF]
-            found[trial[members[tried[trial]] == hits >> 32]] = True
-            unfiled = np.setdiff1d(unfiled, table.patterns)
-            if not len(unfiled) and found.mean() >= recall:
-                return
-        raise ValueError(f"{_MAX_REPETITIONS} repetitions reach a recall of only {found.mean():.3f}")
-
-
-def _allowed_edits(lengths: np.ndarray | int, edit_share: float) -> np.ndarray:
-    return np.floor(lengths * edit_share + 1e-9).astype(np.int64)
-
-
-def _trial(symbols: np.ndarray, edit_share: float, random: np.random.Generator) -> np.ndarray:
-    """A quote of `symbols` with random insertions, deletions and substitutions, and a foreign symbol after it."""
-    start = random.integers(len(symbols) - _TRIAL_WORDS) if len(symbols) > _TRIAL_WORDS else 0
-    quote = symbols[start : start + _TRIAL_WORDS].tolist()
-    edits = _allowed_edits(len(quote), edit_share)
-    kinds, foreign = random.integers(3, size=edits), random.integers(-(2**31), 2**31, edits + 1).tolist()
-    for at, kind in zip(np.sort(random.choice(len(quote), edits, replace=False))[::-1], kinds):
-        quote[at : at + (kind != 0)] = [] if kind == 1 else [foreign.pop()]
-    return np.array([*quote, foreign.pop()], np.int32)
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches, _BLOCK_BYTES):
+            symbols, offsets = symbols_of([bare_words(text) for text in each_text(block["text"])])
+            described = block.select(["doc", "variant", "size"])
+            for walk in walks:
+                starts = np.flatnonzero(holds(walk.hash_all(symbols)))
+                keys = walk.long_hashes(symbols, starts)
+                if (passed := holds(keys) & holds(keys >> 32)).any():
+                    rows = np.searchsorted(offsets, starts[passed], "right") - 1
+                    yield described.take(rows).append_column("key", pa.array(keys[passed]))
+
+    sized = texts.withColumn("size", F.length("text"))
+    return sized.mapInArrow(search, "doc bigint, variant bigint, size int, key bigint")

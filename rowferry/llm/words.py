@@ -1,4 +1,7 @@
-"""Reading texts as bare words: runs of letters and digits, without case."""
+"""Reading texts as bare words: runs of letters and digits, without case.
+
+In scripts that are written without spaces, each character counts as a word.
+"""
 
 from __future__ import annotations
 
@@ -14,6 +17,12 @@ from rowferry.llm.arrays import flat_bytes, offsets_of
 _WORD = re.compile(r"\w+")
 _GAP_IN_LINE = re.compile(r"[^\w\n]")
 
+# Thai and Lao, Burmese, Khmer, the kana, and the Chinese characters.
+_UNSPACED = re.compile(
+    r"[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\uff66-\uff9f"
+    r"\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]"
+)
+
 # A byte table that lowers A-Z, blanks the ASCII characters outside words, and leaves the rest of UTF-8 alone.
 _ASCII_FOLDING = re.sub(rb"[^\w\x80-\xff]", b" ", bytes(range(256)).lower())
 
@@ -46,7 +55,8 @@ def coded_words(texts: pa.Array) -> CodedWords:
 
 
 def _folded(text: bytes) -> str:
-    return text.decode(errors="replace").casefold()
+    folded = text.decode(errors="replace").casefold()
+    return folded if folded.isascii() else _UNSPACED.sub(r" \g<0> ", folded)
 
 
 def _words_of_pieces(pieces: pa.Array) -> tuple[pa.Array, pa.Array]:

@@ -7,10 +7,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from rowferry.llm import cgk
+from rowferry.llm.benchmark_index import BenchmarkIndex
 from rowferry.llm.cgk import SampledWalk, substring_distance
-from rowferry.llm.decontamination import BenchmarkIndex, find_benchmark_leaks
+from rowferry.llm.decontamination import find_benchmark_leaks
 from rowferry.llm.queries import benchmark_leaks
-from tests.helpers import frame, rows
+from tests.helpers import frame, rows, stored_plans
 from tests.llm.corpora import documents, duck, invented_words, odd_docs, prose
 
 
@@ -66,6 +67,34 @@ def test_recall_against_a_search_of_all_items_with_nothing_reported_wrongly():
     assert found <= expected and len(found) >= 0.97 * len(expected) >= 290
 
 
+@pytest.mark.parametrize(("common", "rare"), [(250, 34), (15, 8), (250, 40), (31, 20)])
+def test_a_few_hard_items_among_many_easy_ones_reach_the_recall_too(common, rare):
+    chance = random.Random(common + rare)
+    items = [invented_words((common, at), rare if at < 5 else common) for at in range(500)]
+    index = BenchmarkIndex(enumerate(items), 0.15, 0.99, seed=0)
+    for keys in (range(5), range(5, 500)):
+        quoted = [chance.choice(keys) for _ in range(600)]
+        texts = [["before", *edited(items[key], int(0.15 * len(items[key])), chance), "after"] for key in quoted]
+        assert len({(at, key) for at, key, _ in index.quotes(texts)} & set(enumerate(quoted))) >= 0.98 * 600
+
+
+def test_an_item_is_found_inside_a_sentence_of_a_script_without_spaces():
+    question = "小明有三个苹果他吃了一个还剩几个苹果"
+    docs = [(1, f"老师问我们{question}大家都答对了"), (2, f"请回答{question.replace('三', '五')}吧"), (3, "小明有一本书")]
+    found = find_benchmark_leaks(documents(docs), frame("item_id bigint, text string", (7, question)))
+    assert rows(found, "doc_id", "leaks.edits") == [(1, [0]), (2, [1]), (3, [])]
+
+
+def test_a_benchmark_of_ten_shards_hashes_the_corpus_once():
+    chance, items = random.Random(8), [invented_words(("sharded", at), 30) for at in range(100)]
+    docs = [(at, " ".join(invented_words(at, 20) + edited(items[at], at % 2, chance))) for at in range(100)]
+    benchmark = frame("item_id bigint, text string", *((at, " ".join(item)) for at, item in enumerate(items)))
+    with stored_plans() as plans:
+        found = find_benchmark_leaks(documents(docs + [(500, prose(500, 900))]), benchmark, shard_bytes=2200)
+    assert rows(found, "doc_id", "leaks.item_id") == [*((at, [at]) for at in range(100)), (500, [])]
+    assert "".join(plans).count("MapInArrow search") == 1
+
+
 def test_no_unedited_quote_is_missed_whatever_its_length():
     items = [[f"w{length}x{at}" for at in range(length)] for length in range(1, 140)] + [["same"] * 4, ["echo"] * 50]
     found = BenchmarkIndex(enumerate(items), 0.15, 0.5, seed=1).quotes(items)

@@ -5,8 +5,8 @@ from corpus_pipeline import STAGES, run
 from rowferry.llm.corpus import stage
 from rowferry.llm.queries import read_table
 from rowferry.sources.target import Target
-from tests.helpers import bag, frame, written
-from tests.llm.corpora import duck, odd_docs
+from tests.helpers import bag, frame, rows, written
+from tests.llm.corpora import documents, duck, odd_docs, prose
 from tests.llm.test_simhash import plain_components, plain_fingerprint
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -78,12 +78,23 @@ def test_the_mix_is_drawn_from_what_was_kept_and_a_second_run_repeats_no_stage(s
 def test_odd_rows_and_columns_named_like_results_pass_every_stage(spark, small_tables):
     extras = ["toxicity", "kept_text", "n_dropped", "fingerprint", "contaminated", "leaks", "_1", "doc"]
     docs = frame(SCHEMA, *((*doc, None, None, None) for doc in odd_docs()))
-    docs = docs.withColumns(dict.fromkeys(extras, F.lit("mine")))
+    docs = docs.withColumns(dict.fromkeys([*extras, "epoch", "n_tokens", "n_taken"], F.lit("mine")))
     *filtered, mixed = through_stages(spark, docs, small_tables).values()
     assert [step.dtypes for step in filtered] == [docs.dtypes] * len(filtered)
     # Three of the four blank texts go as near copies of the first, and so does the row that came twice.
     assert [step.count() for step in filtered] == [14, 14, 14, 10, 10]
     assert mixed.select(*extras).distinct().collect() == [("mine",) * len(extras)]
+    assert all(0 < taken <= tokens for taken, tokens in rows(mixed, "n_taken", "n_tokens"))
+
+
+def test_a_quote_goes_even_after_an_earlier_document_has_cost_it_a_line(spark, tmp_path):
+    lines, stages = [prose(("item", at), 10) for at in range(5)], dict(STAGES)
+    frame("item_id bigint, text string", (1, "\n".join(lines))).write.parquet(str(tmp_path / "benchmark.parquet"))
+    for cut in (0, 2):
+        docs = documents([(1, f"{prose(1, 30)}\n{lines[cut]}"), (2, "\n".join([prose(2, 30), *lines]))], 1)
+        trimmed = stage(stages["line_dedup"](spark, docs, str(tmp_path))).table
+        assert lines[cut] not in trimmed.where("doc_id = 2").first().text
+        assert rows(stages["decontamination"](spark, trimmed, str(tmp_path)), "doc_id") == [(1,)]
 
 
 def test_an_empty_table_passes_every_stage(spark, small_tables):
