@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import json
 import os
 from collections.abc import Callable
 from functools import cached_property
@@ -29,7 +30,13 @@ _MAX_REMEMBERED_PIECE_BYTES = 32
 # A rank file does not say how texts are split before merging. This is the usual pattern of byte-level BPE.
 _RANK_FILE_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# A tokenizer must count each of these the same whole and in pieces before any text is cut for it.
+# The steps of a `.json` tokenizer that read nothing across white space, and those that end a token where it begins.
+_LOCAL_NORMALIZERS = ("NFC", "NFD", "Lowercase")
+_SPACE_COLLAPSING = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
+_SPACE_SPLITTERS = ("Whitespace", "WhitespaceSplit", "BertPreTokenizer")
+_WORD_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"""
+
+# Whatever its definition promises, a tokenizer must also count each of these the same whole and in pieces.
 _PROBES = (
     "It's a test of the U.S. 1 234 ,  in a way! ",
     "one.\ntwo;\r\n\r\n\tthree)\n\n    four\nfive\tsix",
@@ -45,8 +52,9 @@ def count_tokens(docs: DataFrame, vocabulary: str, *, folder: str | None = None,
     is read here and broadcast, so executors need not have the file.
 
     Texts are cut at white space that no token can span. Pieces repeat so often that a task encodes only those it has
-    not met yet, in batches of equal bytes, and adds up their lengths. A tokenizer whose tokens do span spaces gets
-    whole texts. Null and empty texts have no tokens. Rows are counted alone, and nothing is shuffled.
+    not met yet, in batches of equal bytes, and adds up their lengths. Whether cuts are safe is read from the tokenizer's
+    definition; if a token may hold a space, or a step is unknown, it gets whole texts. So does any tokenizer where a
+    text has no ASCII white space, however long. Null and empty texts have no tokens. Nothing is shuffled.
     """
     path = Path(folder or os.environ.get("TOKENIZER_DIR", ""), vocabulary)
     if path.suffix not in _LOADERS:
@@ -83,32 +91,59 @@ class CutRule(NamedTuple):
         return np.flatnonzero(cut)
 
 
-_CUT_RULES = (CutRule(False, 0), CutRule(True, 0), CutRule(True, 1))
+class _Loaded(NamedTuple):
+    """A tokenizer, and the cuts that its definition allows, finest first."""
+
+    encode: Encoder
+    rules: list[CutRule]
 
 
-def _load_tokenizers(content: bytes) -> Encoder:
+def _load_tokenizers(content: bytes) -> _Loaded:
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_buffer(content)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return lambda texts: list(map(len, tokenizer.encode_batch_fast(texts, add_special_tokens=False)))
+    rules = [CutRule(False, 0)] if _ends_tokens_at_white_space(json.loads(content)) else []
+    return _Loaded(lambda texts: list(map(len, tokenizer.encode_batch_fast(texts, add_special_tokens=False))), rules)
+
+
+def _ends_tokens_at_white_space(definition: dict) -> bool:
+    def steps(name: str, members: str) -> list[dict]:
+        return definition[name].get(members, [definition[name]]) if definition.get(name) else []
+
+    def splits(step: dict) -> bool:
+        if step["type"] == "ByteLevel":
+            return step.get("use_regex", True) and not step["add_prefix_space"]
+        if step["type"] == "Split":
+            keeps_matches = (step["behavior"], step["invert"]) == ("Removed", True)
+            return keeps_matches and step["pattern"].get("Regex") in (_WORD_SPLIT, _RANK_FILE_SPLIT)
+        return step["type"] in _SPACE_SPLITTERS
+
+    added, normalizers = definition.get("added_tokens", []), steps("normalizer", "normalizers")
+    return (
+        not any(token["rstrip"] or any(map(str.isspace, token["content"])) for token in added)
+        and all(step["type"] in _LOCAL_NORMALIZERS or step == _SPACE_COLLAPSING for step in normalizers)
+        and any(map(splits, steps("pre_tokenizer", "pretokenizers")[:1]))
+    )
 
 
-def _load_sentencepiece(content: bytes) -> Encoder:
+def _load_sentencepiece(content: bytes) -> _Loaded:
     from sentencepiece import SentencePieceProcessor
 
     processor = SentencePieceProcessor(model_proto=content)
-    return lambda texts: list(map(len, processor.encode(texts, num_threads=1)))
+    pieces = (processor.id_to_piece(token).replace("\u2581", " ") for token in range(len(processor)))
+    rules = [] if any(" " in piece.lstrip(" ") for piece in pieces) else [CutRule(True, 0), CutRule(True, 1)]
+    return _Loaded(lambda texts: list(map(len, processor.encode(texts, num_threads=1))), rules)
 
 
-def _load_tiktoken(content: bytes) -> Encoder:
+def _load_tiktoken(content: bytes) -> _Loaded:
     from tiktoken import Encoding
 
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())}
     encoding = Encoding("ranks", pat_str=_RANK_FILE_SPLIT, mergeable_ranks=ranks, special_tokens={})
-    return lambda texts: [len(encoding.encode_ordinary(text)) for text in texts]
+    return _Loaded(lambda texts: [len(encoding.encode_ordinary(text)) for text in texts], [CutRule(False, 0)])
 
 
 _LOADERS = {".json": _load_tokenizers, ".model": _load_sentencepiece, ".tiktoken": _load_tiktoken}
@@ -122,14 +157,14 @@ class _Counter:
         self._known: dict[bytes, int] = {}
 
     @cached_property
-    def _encode(self) -> Encoder:
+    def _tokenizer(self) -> _Loaded:
         return _LOADERS[self._kind](self._content.value)
 
     @cached_property
     def _rule(self) -> CutRule | None:
-        """The finest rule that leaves the counts of all probes as they are, if there is one."""
-        probes, whole = pa.array([probe.encode() for probe in _PROBES]), self._encode(list(_PROBES))
-        for rule in _CUT_RULES:
+        """The finest allowed rule that leaves the counts of all probes as they are, if there is one."""
+        probes, whole = pa.array([probe.encode() for probe in _PROBES]), self._tokenizer.encode(list(_PROBES))
+        for rule in self._tokenizer.rules:
             agrees = self._in_pieces(probes, rule).tolist() == whole
             self._known.clear()
             if agrees:
@@ -146,7 +181,8 @@ class _Counter:
     def _whole(self, texts: pa.Array, skip: int = 0) -> np.ndarray:
         lengths = []
         for rows in balanced_slices(texts, _ENCODED_AT_ONCE_BYTES):
-            lengths += self._encode([text[skip:].decode(errors="replace") for text in texts[rows].to_pylist()])
+            decoded = [text[skip:].decode(errors="replace") for text in texts[rows].to_pylist()]
+            lengths += self._tokenizer.encode(decoded)
         return np.array(lengths, np.int64)
 
     def _in_pieces(self, texts: pa.Array, rule: CutRule) -> np.ndarray:

@@ -61,6 +61,15 @@ def test_a_tokenizer_whose_tokens_span_spaces_gets_whole_texts(tmp_path):
     assert rows(count_tokens(documents([(1, "a b c")]), "phrases.json", folder=str(tmp_path)), "n_tokens") == [(1,)]
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_an_added_token_that_holds_a_space_is_counted_as_one(tmp_path, name):
+    tokenizer = Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], name)))
+    tokenizer.add_tokens(["new york"])
+    tokenizer.save(str(tmp_path / name))
+    found = count_tokens(documents([(1, "i like new york")]), name, folder=str(tmp_path))
+    assert rows(found, "n_tokens") == [(len(tokenizer.encode("i like new york", add_special_tokens=False)),)]
+
+
 def test_a_batch_of_only_blank_texts():
     assert rows(count_tokens(documents([(1, None), (2, "")], 1), "word_bpe_49k.json"), "n_tokens") == [(0,), (0,)]
 
