@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from rowferry.llm.arrays import each_text
 from rowferry.llm.components import component_roots, local_roots
-from rowferry.llm.corpus import LARGEST_LONG, Corpus, shuffle_partitions, stage, with_fields
+from rowferry.llm.corpus import LARGEST_LONG, Corpus, shuffle_partitions, spare_name, stage, with_fields
 from rowferry.operators.joins import lookup
 
 _BITS = 64
@@ -78,10 +78,13 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep exactly one row of each component of `group_near_duplicates`: one with its smallest id."""
     corpus = Corpus(docs, id_col, text_col)
-    firsts = _members(corpus, shingle_words, max_distance).where("doc = first.doc AND variant = first.variant")
-    joined, name = corpus.attach(firsts, "fingerprint")
-    kept = joined.where(F.isnotnull(name))
-    return (kept if corpus.has_unique_ids else kept.dropDuplicates([name])).drop(name)
+    members, is_first = _members(corpus, shingle_words, max_distance), F.expr("struct(doc, variant) = first")
+    if corpus.has_unique_ids:
+        # Once stored, the dropped ids have a known size, and no text is shuffled as long as they are few.
+        dropped = stage(members.where(~is_first).select(F.col("doc").alias(spare_name(docs, "_dropped")))).table
+        return docs.join(dropped, corpus.doc == dropped[0], "left_anti")
+    joined, name = corpus.attach(members.where(is_first), "fingerprint")
+    return joined.where(F.isnotnull(name)).dropDuplicates([name]).drop(name)
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
@@ -140,7 +143,8 @@ def _members(
 
 def link_fingerprints(distinct: DataFrame, split: list[Segment], max_distance: int, block_size: int) -> DataFrame:
     """Edges that connect exactly those values of `fingerprint` which links connect; far fewer than all links."""
-    table = stage(_index(distinct, split, block_size)).table
+    blocks = stage(_index(distinct, split, block_size).withColumn("head", F.get("members", 0))).table
+    table = blocks.drop("members")
     balls = F.from_json(F.lit(str([segment.ball() for segment in split])), "array<array<bigint>>")
     probes = (
         table.select("*", F.explode(F.get(balls, "segment")).alias("flips"))
@@ -153,10 +157,21 @@ def link_fingerprints(distinct: DataFrame, split: list[Segment], max_distance: i
         f"""a.segment = b.segment AND a.wanted = b.value AND (a.flips != 0 OR a.block <= b.block)
         AND bit_count((a.in_all & ~b.in_any) | (b.in_all & ~a.in_any)) <= {max_distance}"""
     )
-    pairs = probes.alias("a").join(table.alias("b"), fetched).selectExpr("a.members AS ours", "b.members AS theirs")
-    spread = pairs.repartition(shuffle_partitions(pairs), F.get("ours", 0), F.get("theirs", 0))
+    ends = "a.head AS node", "b.head AS root", "a.in_all = a.in_any AND b.in_all = b.in_any AS linked"
+    pairs = probes.alias("a").join(table.alias("b"), fetched).selectExpr("a.segment", *ends)
+    pairs, _, metrics = stage(pairs, unverified=F.expr("count_if(NOT linked)"))
+    links = pairs.where("linked AND node != root").select("node", "root")
+    if not metrics["unverified"]:
+        return links
+
+    open_pairs = pairs.where("NOT linked")
+    for end, side in (("node", "ours"), ("root", "theirs")):
+        members = blocks.selectExpr("segment", "head", f"members AS {side}")
+        open_pairs = lookup(open_pairs, members, {"segment": "segment", "head": end})
+    spread = open_pairs.repartition(shuffle_partitions(pairs), "node", "root").select("ours", "theirs")
     # A repeated task may choose another forest, so the edges are stored before any shuffle can mix two attempts.
-    return stage(spread.mapInArrow(lambda batches: _verify(batches, max_distance), "node bigint, root bigint")).table
+    forests = stage(spread.mapInArrow(lambda batches: _verify(batches, max_distance), "node bigint, root bigint"))
+    return links.union(forests.table)
 
 
 def _index(distinct: DataFrame, split: list[Segment], block_size: int) -> DataFrame:
