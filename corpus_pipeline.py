@@ -53,7 +53,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def draw_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row for each draw of the training recipe, with `epoch`, `n_tokens` and `n_taken`. Blank texts go."""
+    """One row for each draw of the training recipe. Blank texts go.
+
+    It adds `epoch`, `n_tokens` and `n_taken`, which replace any columns of those names.
+    """
     return mix_sources(docs, training_recipe())
 
 
