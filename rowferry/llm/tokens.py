@@ -52,9 +52,9 @@ def count_tokens(docs: DataFrame, vocabulary: str, *, folder: str | None = None,
     is read here and broadcast, so executors need not have the file.
 
     Texts are cut at white space that no token can span. Pieces repeat so often that a task encodes only those it has
-    not met yet, in batches of equal bytes, and adds up their lengths. Whether cuts are safe is read from the tokenizer's
-    definition; if a token may hold a space, or a step is unknown, it gets whole texts. So does any tokenizer where a
-    text has no ASCII white space, however long. Null and empty texts have no tokens. Nothing is shuffled.
+    not met yet, in batches of equal bytes, and adds up their lengths. Whether cuts are safe is read from the
+    tokenizer's definition; if a token may hold a space, or a step is unknown, it gets whole texts. A text without ASCII
+    white space is encoded in one piece, however long. Null and empty texts have no tokens. Nothing is shuffled.
     """
     path = Path(folder or os.environ.get("TOKENIZER_DIR", ""), vocabulary)
     if path.suffix not in _LOADERS:

@@ -80,7 +80,8 @@ def test_a_few_hard_items_among_many_easy_ones_reach_the_recall_too(common, rare
 
 def test_an_item_is_found_inside_a_sentence_of_a_script_without_spaces():
     question = "小明有三个苹果他吃了一个还剩几个苹果"
-    docs = [(1, f"老师问我们{question}大家都答对了"), (2, f"请回答{question.replace('三', '五')}吧"), (3, "小明有一本书")]
+    docs = [(1, f"老师问我们{question}大家都答对了"), (2, f"请回答{question.replace('三', '五')}吧")]
+    docs.append((3, "小明有一本书"))
     found = find_benchmark_leaks(documents(docs), frame("item_id bigint, text string", (7, question)))
     assert rows(found, "doc_id", "leaks.edits") == [(1, [0]), (2, [1]), (3, [])]
 

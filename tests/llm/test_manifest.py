@@ -36,7 +36,8 @@ def plain_tree(nodes, arity):
 
 def plain_manifest(docs, arity=8):
     """Each row with its leaf, subroot, root, proof and places."""
-    ordered = sorted(docs, key=lambda r: (r[2] is not None, (r[2] or "").encode(), r[0] is not None, r[0], plain_leaf(r)))
+    ordered = sorted(docs, key=lambda row: (row[0] is not None, row[0], plain_leaf(row)))
+    ordered.sort(key=lambda row: (row[2] is not None, (row[2] or "").encode()))
     groups = [list(members) for _, members in groupby(ordered, key=lambda row: row[2])]
     trees = [plain_tree([plain_leaf(row) for row in members], arity) for members in groups]
     root, crown = plain_tree([subroot for subroot, _ in trees], arity)
@@ -57,7 +58,7 @@ def corpus(sizes):
 
 
 # Widths on, just below and just above the size of a run and of a superblock, under names in and out of byte order.
-UNEVEN = corpus({"en": 65, "de": 64, None: 9, "": 8, "é": 1, "Z": 2, "￿": 7, "😀": 27, "fr": 28, "x": 1})
+UNEVEN = corpus({"en": 65, "de": 64, None: 9, "": 8, "é": 1, "Z": 2, "\uffff": 7, "😀": 27, "fr": 28, "x": 1})
 
 
 @pytest.mark.parametrize("shape", [TreeShape(), TreeShape(8, 1), TreeShape(3, 1), TreeShape(2, 3)], ids=str)
@@ -87,7 +88,8 @@ def test_an_empty_table_has_no_rows_and_the_same_columns():
 
 
 def test_exactly_the_rows_presented_with_other_values_fail():
-    docs = frame(SCHEMA, *UNEVEN).withColumn("now", F.expr("CASE n_chars WHEN 3 THEN NULL WHEN 70 THEN 'x' ELSE text END"))
+    now = F.expr("CASE n_chars WHEN 3 THEN NULL WHEN 70 THEN 'x' ELSE text END")
+    docs = frame(SCHEMA, *UNEVEN).withColumn("now", now)
     found = stage(build_manifest(docs, presented={"text": "now"}, shape=TreeShape(8, 1))).table
     assert bag(found.select(RESULT).collect()) == expected(UNEVEN)
     assert rows(found.where("NOT verified"), "doc_id") == sorted([UNEVEN[3][:1], UNEVEN[70][:1]])

@@ -85,7 +85,8 @@ def test_many_rows_under_the_query_s_own_id_do_not_narrow_its_search():
 
 def test_odd_rows_clashing_columns_and_retried_tasks():
     unusable = [(50, None), (51, [1.0, None]), (52, [math.nan]), (53, [1.0, -math.inf]), (None, [9.0])]
-    odd = [(54, []), (55, [0.0] * 4), (56, [-0.0001]), (57, [1.0] * 9), (-3, [1e6 + 0.001, 3.0]), (2**62 + 1, [1e6, 1.0])]
+    odd = [(54, []), (55, [0.0] * 4), (56, [-0.0001]), (57, [1.0] * 9)]
+    odd += [(-3, [1e6 + 0.001, 3.0]), (2**62 + 1, [1e6, 1.0])]
     data = clustered(30) + unusable + odd + [(58, [0.5, 0.5])] * 2 + [(58, [-1.0])]
     names = "id vector cell distance row group slice shard radius variant rank score a.b".split()
     table = failing_once(frame(SCHEMA, *data).coalesce(2)).select("*", *(F.lit("mine").alias(name) for name in names))
