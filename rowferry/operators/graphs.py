@@ -2,54 +2,131 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowferry.frames import union_all
-from rowferry.operators.joins import lookup
+from rowferry.functions.basics import Expression, as_column
+from rowferry.operators.joins import lookup, without
 from rowferry.sources.scratch import materialize, materialize_measuring
 
 # Each pass multiplies the distance covered by this factor, with one join less than that.
 _STRIDE_FACTOR = 4
 
 
+class Nodes:
+    """The rows of several tables as the nodes of one graph, in which equal ids of different tables stay apart.
+
+    A node is one decimal number. That has room for every 64-bit id and, unlike a struct, is aggregated by hashing.
+    """
+
+    def __init__(self, tables: Iterable[str]):
+        self._tables = sorted(tables)
+
+    def of(self, table: Column | str, row_id: Expression = "id") -> Column:
+        """The node of a row; null for a null id. A string for `table` is its name."""
+        place = F.array_position(F.lit(self._tables), F.lit(table)) - 1
+        return (as_column(row_id).cast("decimal(19)") * len(self._tables) + place).cast("decimal(25)")
+
+    def row(self, node: str) -> list[Column]:
+        """The `table_name` and `id` that a node stands for."""
+        place = F.pmod(F.col(node), F.lit(len(self._tables))).cast("int")
+        row_id = F.call_function("div", F.col(node) - place, F.lit(len(self._tables)))
+        return [F.get(F.lit(self._tables), place).alias("table_name"), row_id.alias("id")]
+
+
 def reachable(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     """The `id` of every seed and of every node that `edges` (source, target) lead to from a seed."""
-    marks = seeds.selectExpr("CAST(NULL AS bigint) AS source", "id AS target")
+    marks = seeds.selectExpr("NULL AS source", "id AS target")
     return spread_marks(marks.unionByName(edges.select("source", "target").where("source IS NOT NULL")))
 
 
-def spread_marks(edges: DataFrame) -> DataFrame:
+def spread_marks(edges: DataFrame, joint_edges: DataFrame | None = None) -> DataFrame:
     """The `id` of every node that is reached, where an edge without a source says that its target is.
 
+    The targets of `joint_edges`, which have no other edges, are reached only if all their sources are.
+
     This is rake-and-compress contraction (Miller and Reif, 1985). In each pass an edge that leaves a reached
     node marks its target, an edge that leaves a node which nothing leads to is dropped, and an edge that
     leaves a node with a single predecessor moves back to that predecessor. A node with several predecessors keeps
     its edges, and also gets one *jump* from an ancestor, which moves back along the ancestors' own jumps. The edges
     never multiply, loops need no special care, and chains, trees and braids take logarithmically many passes.
     """
-    state = materialize(edges.where("target IS NOT NULL AND NOT source <=> target").withColumn("jump", F.lit(False)))
+    # An edge from a node that cannot be reached is turned into a loop. A joint one stays so, to hold its target back.
+    useful = "joint OR NOT source <=> target"
+    moved_back = """CASE WHEN source IS NULL OR reached THEN NULL WHEN reached IS NULL THEN target
+        WHEN jump AND NOT needs_all THEN ifnull(ancestor, lowest)
+        WHEN lowest = highest THEN lowest ELSE source END AS source"""
+    kinds = {"false": edges} if joint_edges is None else {"false": edges, "true": joint_edges}
+    given = union_all(rows.selectExpr("source", "target", f"{joint} AS joint") for joint, rows in kinds.items())
+    state = materialize(given.where("target IS NOT NULL").where(useful).withColumn("jump", F.lit(False)))
     marked, pending = [state.where("source IS NULL")], state.where("source IS NOT NULL")
     while True:
-        inflow = union_all([*marked, pending]).groupBy("target").agg(
-            F.expr("bool_or(source IS NULL) AS reached"),
-            F.expr("min(IF(jump, NULL, source)) AS lowest"),
-            F.expr("max(IF(jump, NULL, source)) AS highest"),
-            F.expr("min(IF(jump, source, NULL)) AS ancestor"),
-        )
-        inflow = inflow.where("reached OR lowest IS NOT NULL")
-        forks = inflow.where("NOT reached AND lowest < highest")
-        pending = pending.where("NOT jump").union(forks.selectExpr("ifnull(ancestor, lowest)", "target", "true"))
-        moved_back = """CASE WHEN reached THEN NULL WHEN jump THEN ifnull(ancestor, lowest)
-            WHEN lowest = highest THEN lowest ELSE source END AS source"""
+        inflow = _inflow(union_all([*marked, pending]))
+        forks = inflow.where("NOT reached AND NOT needs_all AND lowest < highest")
+        jumps = forks.selectExpr("ifnull(ancestor, lowest)", "target", "false", "true")
+        pending = pending.where("NOT jump").union(jumps)
         for _ in range(_STRIDE_FACTOR - 1):
             joined = lookup(pending, inflow, {"target": "source"})
-            pending = joined.where("source IS NULL OR reached IS NOT NULL").selectExpr(moved_back, "target", "jump")
-        moved, rows, metrics = materialize_measuring(pending.where("NOT source <=> target"), left=F.count("source"))
+            pending = joined.selectExpr(moved_back, "target", "joint", "jump").where(useful)
+        moved, rows, metrics = materialize_measuring(pending, left=F.count("source"))
         marked.append(moved.where("source IS NULL"))
         pending = moved.where("source IS NOT NULL")
         if metrics["left"] in (0, rows):
-            return union_all(marked).selectExpr("target AS id").distinct()
+            break
+    found = union_all(marked).selectExpr("target AS id").distinct()
+    return found if joint_edges is None else without(found, pending.where("joint"), {"target": "id"})
+
+
+def _inflow(edges: DataFrame) -> DataFrame:
+    """Per `target` that can still be reached, whether it is, and what its open edges and its jump come from."""
+    summary = edges.groupBy("target").agg(
+        F.expr("bool_or(joint) AS needs_all"),
+        F.expr("IF(bool_or(joint), count(source) = 0, bool_or(source IS NULL)) AS reached"),
+        F.expr("bool_or(source <=> target) AS held_back"),
+        F.expr("min(IF(jump, NULL, source)) AS lowest"),
+        F.expr("max(IF(jump, NULL, source)) AS highest"),
+        F.expr("min(IF(jump, source, NULL)) AS ancestor"),
+    )
+    return summary.where("reached OR (lowest IS NOT NULL AND NOT held_back)").drop("held_back")
+
+
+def shortest_paths(edges: DataFrame) -> DataFrame:
+    """The `id` of every node that is reached and its `distance`: the fewest edges, from one without a source, to it.
+
+    Edges carry the length of the path that they stand for. One that leaves a node with a single predecessor moves
+    back to that predecessor, so chains, trees and loops take logarithmically many passes, wherever they are entered.
+    Only a row of nodes that each keep several predecessors takes a pass per step.
+    """
+    useful = "target IS NOT NULL AND NOT source <=> target"
+    given = edges.where(useful).selectExpr("source", "target", "1L AS length").distinct()
+    state, longest, progress = materialize_measuring(given, left=F.count("source"))
+    both_ways = """stack(2, NULL, known + length,
+        IF(lowest = highest, lowest, source),
+        CASE WHEN lowest = highest THEN step + length WHEN lowest < highest OR source IS NULL THEN length END
+    ) AS (source, length)"""
+    while all(progress.values()):
+        inflow = state.groupBy("target").agg(
+            F.expr("min(IF(source IS NULL, length, NULL)) AS known"),
+            F.expr("min(IF(source IS NULL, NULL, length)) AS step"),
+            F.expr("min(source) AS lowest"),
+            F.expr("max(source) AS highest"),
+        )
+        moving = lookup(state.where("source IS NOT NULL"), inflow, "target")
+        moving = moving.where(f"length + 1 < ifnull(known, {longest + 1}L)").select(*state.columns)
+        for _ in range(_STRIDE_FACTOR - 1):
+            moving = lookup(moving, inflow, {"target": "source"}).selectExpr("target", both_ways)
+            moving = moving.where(f"length IS NOT NULL AND {useful}")
+        marks = state.where("source IS NULL").withColumn("before", F.col("length"))
+        merged = union_all([marks, moving]).groupBy("source", "target").agg(
+            F.expr("min(length) AS length"), F.expr("min(before) AS before")
+        )
+        shortened = F.expr("count_if(source IS NULL AND NOT length <=> before)")
+        state, _, progress = materialize_measuring(merged, left=F.count("source"), shortened=shortened)
+        state = state.drop("before")
+    return state.where("source IS NULL").selectExpr("target AS id", "length AS distance")
 
 
 def trace_roots(nodes: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ import operator
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rowferry.frames import union_all
@@ -114,6 +114,27 @@ def lowest_id_per(table: DataFrame, key: str, name: str) -> DataFrame:
     return table.where(F.isnotnull(key)).groupBy(key).agg(F.min("id").alias(name))
 
 
+def latest_before(
+    df: DataFrame, events: DataFrame, keys: Sequence[str], position: str, value: str, block_size: int = 1 << 16
+) -> DataFrame:
+    """An as-of join: add the non-null `value` of the last event with the row's `keys` and a lower `position`.
+
+    Positions are integers from 0, and no two events of a key share one. A key is sorted in blocks of `block_size`
+    positions, each of which learns one value from the blocks before it, so no task meets a whole hot key.
+    """
+    sides = [df.withColumn("_event", F.lit(False)), events.selectExpr(*keys, position, value, "true AS _event")]
+    both, block = union_all(sides).withColumn("_block", F.expr(f"{position} div {block_size}")), [*keys, "_block"]
+
+    def previous(column: str, window: WindowSpec) -> Column:
+        return F.last(column, ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, -1))
+
+    ends = both.groupBy(*block).agg(F.expr(f"max_by({value}, IF(_event, {position}, NULL)) AS _end"))
+    carried = ends.select(*block, previous("_end", Window.partitionBy(*keys).orderBy("_block")).alias("_carried"))
+    near = both.withColumn(value, previous(value, Window.partitionBy(*block).orderBy(position, "_event")))
+    found = lookup(near.where("NOT _event"), carried, block)
+    return found.select(*df.columns, F.ifnull(value, "_carried").alias(value))
+
+
 def insert_missing(table: DataFrame | None, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """`table` plus those `rows` whose key it lacks. An absent table counts as empty."""
     return rows if table is None else union_all([table, without(rows, table, key, null_safe=True)])

@@ -27,9 +27,12 @@ def links_of(owners: DataFrame, id_list: Expression, key: str = "id") -> DataFra
     return owners.select(F.col(key).alias("owner_id"), F.explode(id_set(id_list)).alias("item_id"))
 
 
-def unlink(owners: DataFrame, id_list: str, items: DataFrame) -> DataFrame:
-    """Take every `id` of `items` out of the owners' lists. Lists that hold none of them stay exactly as they are."""
-    doomed = matching(links_of(owners, id_list), items, {"id": "item_id"})
+def unlink(owners: DataFrame, id_list: str, items: DataFrame, among: DataFrame | None = None) -> DataFrame:
+    """Take every `id` of `items` out of the lists of all owners, or of those that are also rows of `among`.
+
+    Lists that hold none of them stay exactly as they are.
+    """
+    doomed = matching(links_of(owners if among is None else among, id_list), items, {"id": "item_id"})
     lost = doomed.groupBy("owner_id").agg(F.collect_list("item_id").alias("_lost"))
     remaining = F.ifnull(F.array_except(id_list, "_lost"), id_list)
     return lookup(owners, lost, {"owner_id": "id"}).withColumn(id_list, remaining).drop("_lost")

@@ -2,29 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowferry.frames import union_all
-from rowferry.operators.joins import flag_matches, lookup, matching, without
-from rowferry.sources.scratch import materialize, materialize_measuring
+from rowferry.operators.graphs import spread_marks
+from rowferry.operators.joins import flag_matches, latest_before, lookup, matching
+from rowferry.sources.scratch import materialize
 
-_PLACE = ["module", "seq"]
+_NAME = ["module", "key"]
 
 
-def load_resolvable(candidates: DataFrame, registry: DataFrame, block_size: int = 200_000) -> DataFrame:
+def load_resolvable(candidates: DataFrame, registry: DataFrame, block_size: int = 1 << 16) -> DataFrame:
     """Decide which candidates (module, seq, name, needs, ...) can be created; `seq` counts from 1 per module.
 
     A candidate whose name is registered `exists`. Any other is `created` if each external id that it `needs` is
     registered or was created earlier in the same module, and otherwise `skipped`, with the unresolved ids in
     `missing`. So a skip spreads along chains of any length.
 
-    Joins settle every candidate that needs nothing open, or nothing that its module offers. Only the rest depend on
-    the order within a module. They and the candidates that they name are read in one sorted scan, `block_size` places
-    at a time so that no list has to fit into one task.
+    No list is read in order. Each need becomes an edge from the last earlier candidate of that name, and skips spread
+    along the edges by contraction, so a module of any length is shared among tasks and a chain is shortened by a
+    factor in each pass. A name that is offered again stays unavailable only if all its offers so far are skipped.
+    One task sorts at most `block_size` places of a repeated name.
     """
     kept = [name for name in candidates.columns if name != "needs"]
     keyed = flag_matches(candidates, registry, ["module", "name"], "registered")
@@ -35,57 +33,36 @@ def load_resolvable(candidates: DataFrame, registry: DataFrame, block_size: int
     judged = probes.groupBy(*kept, "registered").agg(
         F.expr("sort_array(collect_set(IF(resolved, NULL, wanted))) AS open")
     )
-    judged = materialize(judged.withColumn("key", F.expr("module || '.' || name")))
+    node = F.monotonically_increasing_id()
+    judged = materialize(judged.withColumns({"key": F.expr("module || '.' || name"), "node": node}))
 
-    absent = judged.where("NOT registered").select(*_PLACE, "key", "open")
-    scanned, _, metrics = materialize_measuring(_order_dependent(absent), longest=F.max("seq"))
-    hopeless = without(absent.where("size(open) > 0"), scanned, _PLACE).selectExpr(*_PLACE, "open AS missing")
-    skips = union_all([hopeless, *_skips_by_block(scanned, metrics["longest"] or 0, block_size)])
+    needs, repeats = _wire(judged.where("NOT registered"), block_size)
+    unavailable = spread_marks(needs.selectExpr("offer AS source", "node AS target"), repeats)
+    unmet = needs.where("offer IS NULL").union(matching(needs, unavailable, {"id": "offer"}))
+    skips = unmet.groupBy("node").agg(F.expr("sort_array(collect_list(key)) AS missing"))
 
     outcome = "CASE WHEN registered THEN 'exists' WHEN missing IS NULL THEN 'created' ELSE 'skipped' END AS outcome"
-    return lookup(judged, skips, _PLACE).selectExpr(*kept, outcome, "missing")
-
-
-def _order_dependent(absent: DataFrame) -> DataFrame:
-    """The rows that need an earlier row of their module, and the rows without needs that one of those names."""
-    offers = absent.groupBy("module", "key").agg(F.min("seq").alias("first_offer"))
-    needs = lookup(absent.selectExpr(*_PLACE, "explode(open) AS key"), offers, ["module", "key"])
-    hopeful = needs.where("first_offer < seq")
-    named = matching(absent.where("size(open) = 0"), hopeful.select("module", "key").distinct(), ["module", "key"])
-    return matching(absent, hopeful, _PLACE).union(named)
-
-
-def _skips_by_block(rows: DataFrame, longest: int, block_size: int) -> Iterator[DataFrame]:
-    """The skips of each block. A block is told which of the names that it needs the earlier ones have created."""
-    created = None
-    for done in range(0, longest, block_size):
-        block = scan = rows.where(F.col("seq").between(done + 1, done + block_size))
-        if created is not None:
-            wanted = block.selectExpr("module", "explode(open) AS key").distinct()
-            available = matching(wanted, created.distinct(), ["module", "key"])
-            scan = block.unionByName(available.selectExpr("*", "0 AS seq", "array() AS open"))
-        skips = _find_skips(scan)
-        yield skips
-        if done + block_size < longest:
-            created = union_all([created, materialize(without(block, skips, _PLACE).select("module", "key"))])
+    return lookup(judged, skips, "node").selectExpr(*kept, outcome, "missing")
 
 
-def _find_skips(block: DataFrame) -> DataFrame:
-    """(module, seq, missing) of the rows that need something which no earlier row of their module creates."""
-    schema = pa.schema([("module", pa.string()), ("seq", pa.int32()), ("missing", pa.list_(pa.string()))])
+def _wire(absent: DataFrame, block_size: int) -> tuple[DataFrame, DataFrame]:
+    """Each open need (node, key) with the `offer` that it rests on, or null; and the joint edges of repeated names.
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, created = None, set()
-        for batch in batches:
-            skipped = []
-            for module, seq, key, needs in zip(*(column.to_pylist() for column in batch.columns)):
-                if module != current:
-                    current, created = module, set()
-                if missing := [need for need in needs if need not in created]:
-                    skipped.append({"module": module, "seq": seq, "missing": missing})
-                else:
-                    created.add(key)
-            yield pa.RecordBatch.from_pylist(skipped, schema)
-
-    ordered = block.repartition("module").sortWithinPartitions(*_PLACE)
-    return materialize(ordered.mapInArrow(scan, "module string, seq int, missing array<string>"))
+    The first offer of a name is its candidate's own node. Each later one is a further node, the complement of its
+    candidate's, which fails only if both that candidate and the offer before it do.
+    """
+    names = absent.groupBy(*_NAME).agg(
+        F.expr("min(seq) AS first_seq"), F.expr("min_by(node, seq) AS first_node"), F.expr("count(*) > 1 AS repeated")
+    )
+    wanted = absent.selectExpr("module", "seq", "node", "explode(open) AS key", "true AS is_need")
+    mentions = lookup(wanted.union(absent.selectExpr("module", "seq", "node", "key", "false")), names, _NAME)
+    mentions = materialize(mentions.where("is_need OR repeated"))
+
+    offers = mentions.where("NOT is_need").withColumn("offer", F.expr("IF(seq = first_seq, node, ~node)"))
+    sole_offer = F.expr("IF(first_seq < seq, first_node, NULL)")
+    wired = latest_before(mentions.where("repeated"), offers, _NAME, "seq", "offer", block_size).unionByName(
+        mentions.where("repeated IS NOT TRUE").withColumn("offer", sole_offer)
+    )
+    wired = materialize(wired.select("node", "key", "offer", "is_need"))
+    later = wired.where("NOT is_need AND offer IS NOT NULL")
+    return wired.where("is_need"), later.selectExpr("explode(array(node, offer)) AS source", "~node AS target")

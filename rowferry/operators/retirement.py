@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from graphlib import TopologicalSorter
+import operator
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -11,11 +12,16 @@ from pyspark.sql import functions as F
 
 from rowferry.frames import union_all
 from rowferry.functions.basics import Expression, first_case, is_true
-from rowferry.operators.graphs import reachable, spread_marks
+from rowferry.functions.collections import id_set
+from rowferry.operators.graphs import Nodes, reachable, shortest_paths, spread_marks
 from rowferry.operators.joins import best_per_key, flag_matches, lookup, matching, without
 from rowferry.operators.registry import NAME, RECORD
 from rowferry.sources.scratch import materialize
 
+# The key of a row among several tables, and how it meets the far end of a reference.
+ROW = ["table_name", "id"]
+_PARENT = {"table_name": "parent", "id": "parent_id"}
+
 
 def cells(df: DataFrame, columns: Sequence[str], *, ignore_own_id: bool = False) -> DataFrame:
     """The references in some id columns as edges: the row's id as `source`, each non-null cell as `target`."""
@@ -54,7 +60,7 @@ def delete_by_external_id(records: DataFrame, registry: DataFrame, names: DataFr
 
 
 class Dependency(NamedTuple):
-    """Rows of `table` that meet `where` go with the `parent` row whose id is in their `column`."""
+    """Rows of `table` that meet `where` depend on the `parent` row whose id is in their `column`, or in that list."""
 
     table: str
     column: str
@@ -62,6 +68,20 @@ class Dependency(NamedTuple):
     where: Expression | None = None
 
 
+def references_of(table: DataFrame, dependencies: Sequence[Dependency]) -> DataFrame:
+    """What the rows of one table depend on, from a single scan: the row's `id`, the `parent` and the `parent_id`."""
+    types = dict(table.dtypes)
+
+    def parents(dependency: Dependency) -> Column:
+        ids = id_set(dependency.column) if types[dependency.column].startswith("array") else F.array(dependency.column)
+        held = F.when(is_true(dependency.where), ids.cast("array<bigint>"))
+        return F.struct(F.lit(dependency.parent).alias("parent"), held.alias("ids"))
+
+    concerned = table.where(reduce(operator.or_, (is_true(dependency.where) for dependency in dependencies)))
+    listed = concerned.select("id", F.inline(F.array(*map(parents, dependencies))))
+    return listed.selectExpr("id", "parent", "explode(ids) AS parent_id").where("parent_id IS NOT NULL")
+
+
 class Cascade(NamedTuple):
     tables: dict[str, DataFrame]
     deleted: DataFrame
@@ -72,38 +92,76 @@ def cascade_delete(
 ) -> Cascade:
     """Delete the rows whose `id` is in `roots`, per table, and all rows that depend on them.
 
-    A table may depend on itself to any depth, loops included; different tables must not depend on each other
-    in a circle. Returns what remains of each table involved, and the deleted rows as (table_name, id).
-    """
-    order = TopologicalSorter({name: () for name in roots})
-    for dependency in dependencies:
-        order.add(dependency.table, *({dependency.parent} - {dependency.table}))
+    Tables may depend on themselves and on each other in circles, and rows to any depth, loops included. Nothing
+    spreads through a row that does not exist. Returns what remains of each table that deletions can reach, and the
+    deleted rows as (table_name, id).
 
+    The tables of a circle are searched together, once all the others that they depend on are settled. A table outside
+    any circle takes one join.
+    """
     doomed: dict[str, DataFrame] = {}
-    for name in order.static_order():
-        table = tables[name]
-        ids, own_edges = [matching(table, roots[name].distinct(), "id").select("id")] if name in roots else [], []
-        for dependency in (each for each in dependencies if each.table == name):
-            rows = table if dependency.where is None else table.where(dependency.where)
-            if dependency.parent == name:
-                own_edges.append(rows.selectExpr(f"`{dependency.column}` AS source", "id AS target"))
-            elif dependency.parent in doomed:
-                ids.append(matching(rows, doomed[dependency.parent], {"id": dependency.column}).select("id"))
-        if not ids:
+    for circle in _circles(roots, dependencies):
+        inward = [each for each in dependencies if each.table in circle and each.parent in doomed]
+        rooted = sorted(circle & roots.keys())
+        seeds = [_labelled(name, matching(tables[name], roots[name].distinct(), "id")) for name in rooted]
+        if inward:
+            above = union_all(_labelled(name, doomed[name]) for name in sorted({each.parent for each in inward}))
+            seeds.append(matching(_all_references(tables, inward), above, _PARENT).select(*ROW))
+        if not seeds:
             continue
-        if own_edges:
-            doomed[name] = reachable(union_all(ids), union_all(own_edges))
-        elif any(dependency.parent == name for dependency in dependencies):
-            doomed[name] = materialize(union_all(ids).distinct())
-        else:
-            doomed[name] = union_all(ids)
-
-    labelled = [ids.select(F.lit(name).alias("table_name"), "id") for name, ids in doomed.items()]
-    deleted = materialize(union_all(labelled).distinct())
+        found = union_all(seeds)
+        if within := [each for each in dependencies if {each.table, each.parent} <= circle]:
+            found = _with_dependants(materialize(found.distinct()), _all_references(tables, within), Nodes(circle))
+        if any(each.parent in circle and each.table not in circle for each in dependencies):
+            found = materialize(found.distinct())
+        doomed |= {name: found.where(F.col("table_name") == name) for name in sorted(circle)}
+
+    deleted = materialize(union_all(doomed.values()).distinct())
     remaining = {name: without(tables[name], deleted.where(F.col("table_name") == name), "id") for name in doomed}
     return Cascade(remaining, deleted)
 
 
+def _circles(names: Iterable[str], dependencies: Sequence[Dependency]) -> list[set[str]]:
+    """The strongly connected components of the tables, each after all those that it depends on.
+
+    Tables lie on one circle exactly if they have the same ancestors, themselves included. Those below have more.
+    """
+    ancestors = {name: {name} for name in (*names, *(each.parent for each in dependencies))}
+    for each in dependencies:
+        ancestors.setdefault(each.table, {each.table}).add(each.parent)
+    for middle in ancestors:
+        for known in ancestors.values():
+            if middle in known:
+                known |= ancestors[middle]
+    circles: dict[frozenset[str], set[str]] = {}
+    for name, known in ancestors.items():
+        circles.setdefault(frozenset(known), set()).add(name)
+    return [circles[known] for known in sorted(circles, key=len)]
+
+
+def _with_dependants(seeds: DataFrame, references: DataFrame, nodes: Nodes) -> DataFrame:
+    """The `seeds` and all rows that depend on them through any number of `references`, possibly repeated.
+
+    Most rows are leaves, on which nothing depends. They stay out of the search and are joined to its result.
+    """
+    references = materialize(references)
+    parents = references.selectExpr("parent AS table_name", "parent_id AS id").distinct()
+    ends = nodes.of(F.col("parent"), "parent_id").alias("source"), nodes.of(F.col("table_name")).alias("target")
+    starts = matching(seeds, parents, ROW).select(nodes.of(F.col("table_name")).alias("id"))
+    inner = reachable(starts, matching(references, parents, ROW).select(*ends)).select(*nodes.row("id"))
+    return seeds.union(matching(references, inner, _PARENT).select(*ROW))
+
+
+def _all_references(tables: Mapping[str, DataFrame], dependencies: Sequence[Dependency]) -> DataFrame:
+    """`references_of` each table that has dependencies, with its `table_name`."""
+    own = {each.table: [other for other in dependencies if other.table == each.table] for each in dependencies}
+    return union_all(references_of(tables[name], own[name]).withColumn("table_name", F.lit(name)) for name in own)
+
+
+def _labelled(name: str, rows: DataFrame) -> DataFrame:
+    return rows.select(F.lit(name).alias("table_name"), "id")
+
+
 def retain_referenced(candidates: DataFrame, edges: DataFrame, used: DataFrame, mark: str = "kept") -> DataFrame:
     """Flag the candidates for deletion that must stay.
 
@@ -119,6 +177,30 @@ def retain_referenced(candidates: DataFrame, edges: DataFrame, used: DataFrame,
     return lookup(candidates, staying, "id", found=mark)
 
 
+def retain_across_tables(
+    tables: Mapping[str, DataFrame], candidates: Mapping[str, DataFrame], dependencies: Sequence[Dependency]
+) -> DataFrame:
+    """Decide which `candidates` for deletion, given per table with a unique `id`, must stay.
+
+    A candidate is `kept` if a row that is no candidate, or is kept itself, depends on it, through any number of steps
+    and tables. Its `distance` is the fewest references that lead to it from a row that is no candidate. Candidates
+    that only refer to each other go. Returns all candidates with their own columns and their `table_name`.
+    """
+    listed = materialize(union_all(rows.withColumn("table_name", F.lit(name)) for name, rows in candidates.items()))
+    relevant = [each for each in dependencies if each.parent in candidates]
+    if not relevant:
+        return listed.withColumns({"distance": F.lit(None).cast("bigint"), "kept": F.lit(False)})
+
+    # Which row of a table without candidates refers does not matter, so its references are reduced before the join.
+    referrer = F.when(F.col("table_name").isin(*candidates), F.col("id")).otherwise(F.col("parent_id"))
+    references = _all_references(tables, relevant).withColumn("id", referrer).distinct()
+    inward = lookup(matching(references, listed, _PARENT), listed.select(*ROW), ROW, found="from_candidate")
+    nodes = Nodes(candidates)
+    source = F.when(F.col("from_candidate"), nodes.of(F.col("table_name"))).alias("source")
+    paths = shortest_paths(inward.select(source, nodes.of(F.col("parent"), "parent_id").alias("target")))
+    return lookup(listed, paths.select(*nodes.row("id"), "distance"), ROW, found="kept")
+
+
 def retire_structures(
     structures: DataFrame, rules: DataFrame, categories: DataFrame, used_rules: DataFrame
 ) -> DataFrame:

@@ -3,9 +3,10 @@ import random
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from rowferry.operators import graphs
-from rowferry.operators.graphs import reachable, trace_roots
+from rowferry.operators.graphs import Nodes, reachable, shortest_paths, spread_marks, trace_roots
 from rowferry.sources.scratch import materialize_measuring
 from tests.helpers import frame, ids, rows
 
@@ -56,6 +57,44 @@ def test_a_long_chain_with_two_references_per_node_takes_few_passes(spark, passe
     assert len(passes) <= 14
 
 
+@given(st.integers())
+def test_a_joint_node_is_reached_only_with_all_its_sources(seed):
+    dice = random.Random(seed)
+    edges = [(dice.randrange(300), dice.randrange(200)) for _ in range(260)] + [(None, node) for node in range(25)]
+    sources = {node: dice.sample(range(310), dice.randint(1, 3)) for node in range(200, 300)}
+    expected, size = {None}, 0
+    while size < (size := len(expected)):
+        expected |= {target for source, target in edges if source in expected}
+        expected |= {node for node, needed in sources.items() if expected.issuperset(needed)}
+    joint = frame(EDGES, *((source, node) for node, needed in sources.items() for source in needed))
+    assert rows(spread_marks(frame(EDGES, *edges), joint)) == [(node,) for node in sorted(expected - {None})]
+
+
+@given(st.integers(), st.sampled_from([260, 330, 600]))
+def test_shortest_paths_agree_with_a_breadth_first_search(seed, count):
+    dice = random.Random(seed)
+    edges = [(dice.randrange(300), dice.randrange(300)) for _ in range(count)] + [(None, node) for node in range(9)]
+    expected, frontier, distance = {}, {None}, 0
+    while frontier := {target for source, target in edges if source in frontier} - expected.keys():
+        expected |= dict.fromkeys(frontier, distance := distance + 1)
+    assert dict(rows(shortest_paths(frame(EDGES, *edges, (0, None))))) == expected
+
+
+def test_a_long_loop_that_is_entered_twice_is_measured_in_few_passes(spark, passes):
+    loop = spark.range(3001).selectExpr("id AS source", "(id + 1) % 3001 AS target")
+    unreached = loop.selectExpr("source + 5000", "target + 5000")
+    found = shortest_paths(loop.union(unreached).union(frame(EDGES, (None, 0), (None, -1), (-1, 2000))))
+    assert dict(rows(found)) == {-1: 1} | {node: node + 1 if node < 2000 else node - 1998 for node in range(3001)}
+    assert len(passes) <= 10
+
+
+def test_equal_and_extreme_ids_of_different_tables_are_different_nodes():
+    listed = [(table, key) for table in "abc" for key in (-(2**63), -1, 0, 1, 2**63 - 1)]
+    nodes = Nodes("cab")
+    numbered = frame("name string, id bigint", *listed).select(nodes.of(F.col("name")).alias("node")).distinct()
+    assert rows(numbered.select(*nodes.row("node"))) == listed
+
+
 @given(st.integers())
 def test_trace_roots_agrees_with_walking_up(seed):
     dice = random.Random(seed)

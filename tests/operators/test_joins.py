@@ -2,7 +2,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from rowferry.functions.ordering import archived_last, highest_first, latest_first
-from rowferry.operators.joins import best_per_key, fan_out_join, insert_missing, lookup, matching, upsert, without
+from rowferry.operators.joins import (
+    best_per_key,
+    fan_out_join,
+    insert_missing,
+    latest_before,
+    lookup,
+    matching,
+    upsert,
+    without,
+)
 from tests.helpers import configured, frame, physical_plan, rows
 
 # Thresholds scaled down, so that a few megabytes behave as terabytes do with the defaults.
@@ -84,3 +93,13 @@ def test_fan_out_join_is_exact_and_spreads_hot_keys_from_either_side(spark):
     assert rows(joined, "key", "a", "b") == rows(left.join(right, "key"), "key", "a", "b")
     sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert max(sizes) < sum(sizes) / 4
+
+
+@pytest.mark.parametrize("block_size", [1, 7, 1000])
+def test_an_as_of_join_takes_the_last_strictly_earlier_event_across_blocks(block_size):
+    events = [(key, at, f"{key}{at}") for key in "ab" for at in (3, 4, 20, 50 + ord(key) % 2)]
+    asked = [(key, at) for key in "abc" for at in range(0, 70, 2)]
+    sides = frame("key string, at int", *asked), frame("key string, at int, value string", *events)
+    earlier = [[value for name, when, value in events if name == key and when < at] for key, at in asked]
+    expected = [(*row, values[-1] if values else None) for row, values in zip(asked, earlier)]
+    assert rows(latest_before(*sides, ["key"], "at", "value", block_size)) == expected

@@ -1,8 +1,30 @@
+import random
+
+from hypothesis import given
+from hypothesis import strategies as st
+
 from rowferry.operators import retirement
 from rowferry.operators.retirement import Dependency
 from rowferry.sources.catalog import EXTERNAL_IDS
 from tests.helpers import by_id, frame, ids, rows
 
+# Three tables in a circle, one that only refers into it, and one that it only refers to. All share their ids.
+CIRCLE = [Dependency("a", "x", "b"), Dependency("b", "x", "c"), Dependency("c", "x", "a"), Dependency("b", "y", "b")]
+CIRCLE += [Dependency("leaf", "x", "a"), Dependency("leaf", "y", "c"), Dependency("a", "y", "top", "id % 3 = 0")]
+NAMES = ("a", "b", "c", "leaf", "top")
+
+
+def random_tables(dice):
+    """The tables, and their references as (referring row, row referred to), some of which dangle."""
+    stored = {name: [(key, dice.randrange(45), dice.randrange(120)) for key in range(40)] for name in NAMES}
+    references = [
+        ((each.table, row[0]), (each.parent, row[" xy".index(each.column)]))
+        for each in CIRCLE
+        for row in stored[each.table]
+        if not each.where or row[0] % 3 == 0
+    ]
+    return {name: frame("id bigint, x bigint, y bigint", *stored[name]) for name in NAMES}, references
+
 
 def test_a_deleted_record_loses_all_its_entries_and_a_used_one_stays():
     named = {"free": 1, "alias": 1, "used": 2, "dangling": 404, "unlisted": 3}
@@ -37,6 +59,40 @@ def test_a_cascade_goes_down_through_loops_and_across_tables():
     assert {name: by_id(table, "id") for name, table in remaining.items()} == {"boxes": [1], "items": [2], "notes": [2]}
 
 
+@given(st.integers())
+def test_a_cascade_through_a_circle_of_tables_equals_a_plain_search(seed):
+    tables, references = random_tables(random.Random(seed))
+    expected, size = {("top", 1), ("top", 2), ("c", 3)}, 0
+    while size < (size := len(expected)):
+        expected |= {row for row, parent in references if parent in expected}
+    remaining, deleted = retirement.cascade_delete(tables, {"top": ids(1, 2), "c": ids(3, 44)}, CIRCLE)
+    assert rows(deleted) == sorted(expected)
+    assert by_id(remaining["b"], "id") == [key for key in range(40) if ("b", key) not in expected]
+
+
+def test_a_cascade_follows_a_long_chain_between_two_tables(spark):
+    tables = {"files": spark.range(1000).selectExpr("id", "id - 1 AS reply"), "notes": spark.range(1000)}
+    dependencies = [Dependency("files", "reply", "notes"), Dependency("notes", "id", "files", "id != 900")]
+    deleted = retirement.cascade_delete(tables, {"files": ids(100)}, dependencies).deleted
+    assert rows(deleted.groupBy("table_name").count()) == [("files", 801), ("notes", 800)]
+
+
+@given(st.integers())
+def test_keeping_across_tables_equals_a_breadth_first_search(seed):
+    dice = random.Random(seed)
+    tables, references = random_tables(dice)
+    listed = {name: dice.sample(range(40), 37) for name in ("a", "b", "c", "top")}
+    candidates = {(name, key) for name, keys in listed.items() for key in keys}
+    references = [(row, parent) for row, parent in references if row[0] != "leaf" or row[1] < 3]
+    distances, frontier, step = {}, {row for row, _ in references} - candidates, 0
+    while frontier := {parent for row, parent in references if row in frontier} & candidates - distances.keys():
+        distances |= dict.fromkeys(frontier, step := step + 1)
+    tables["leaf"] = tables["leaf"].where("id < 3")
+    judged = retirement.retain_across_tables(tables, {name: ids(*keys) for name, keys in listed.items()}, CIRCLE)
+    expected = [(*row, row in distances, distances.get(row)) for row in sorted(candidates)]
+    assert rows(judged, "table_name", "id", "kept", "distance") == expected
+
+
 def test_survivors_keep_what_they_refer_to_but_a_loop_does_not_keep_itself():
     edges = frame("source bigint, target bigint", (1, 2), (2, 3), (4, 5), (5, 4), (6, 6), (99, 7))
     judged = retirement.retain_referenced(ids(1, 2, 3, 4, 5, 6, 7), edges, ids(1, 1).toDF("target"))
