@@ -7,8 +7,10 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowferry.frames import union_all
-from rowferry.operators.joins import lookup
+from rowferry.frames import collect_bounded, union_all
+from rowferry.operators.columns import recode_values
+from rowferry.operators.schema import mark_models, model_marks
+from rowferry.sources.catalog import CATALOG
 from rowferry.sources.snapshot import Snapshot
 
 # Models with a table of their own name. All small models are stacked in `setup_records`.
@@ -16,6 +18,10 @@ TABLE_MODELS = ("partners", "folders", "doc_files", "hr_contracts")
 
 # The table of (old_name, new_name) that exists once models have been renamed.
 MODEL_RENAMES = "model_renames"
+MAX_MODEL_RENAMES = 10_000
+
+# The table of the configuration records (id, action) that stay for the sake of history, although they are obsolete.
+RETIRED_RECORDS = "retired_records"
 
 SYSTEM_USER_ID = 1
 MAIN_COMPANY_ID = 1
@@ -37,12 +43,27 @@ def record_keys(db: Snapshot, tables: Collection[str] = TABLE_MODELS) -> DataFra
     return union_all([db["setup_records"].where(~F.col("model").isin(*tables)).select("model", "id"), *own])
 
 
-def with_model_names(db: Snapshot, rows: DataFrame, *, old: bool = False) -> DataFrame:
-    """`rows` with each `model` under its present name, or with `old` under the one that it had before any rename."""
-    if MODEL_RENAMES not in db:
-        return rows
-    given, wanted = ("new_name", "old_name") if old else ("old_name", "new_name")
-    return lookup(rows, db[MODEL_RENAMES], {given: "model"}).withColumn("model", F.ifnull(wanted, "model")).drop(wanted)
+def marked_tables(db: Snapshot, names: Collection[str] | None = None) -> dict[str, DataFrame]:
+    """Those of the tables, or of `names`, that store model names: as the catalog declares or their jobs have marked."""
+    declared = {db.current_name(spec.name): spec for spec in CATALOG if spec.model_names or spec.references}
+
+    def marked(name: str) -> DataFrame:
+        spec = declared.get(name)
+        return mark_models(db[name], spec.model_names, spec.references) if spec else db[name]
+
+    db.prefetch(names or db)
+    return {name: table for name in names or db if model_marks(table := marked(name))}
+
+
+def model_renames(db: Snapshot) -> dict[str, str]:
+    """The present name of each renamed model, by the name that it had at first."""
+    return dict(collect_bounded(db[MODEL_RENAMES], MAX_MODEL_RENAMES, "renamed models")) if MODEL_RENAMES in db else {}
+
+
+def with_model_names(db: Snapshot, rows: DataFrame, column: str = "model", *, old: bool = False) -> DataFrame:
+    """`rows` with each model under its present name, or with `old` under the one that it had before any rename."""
+    renames = model_renames(db)
+    return recode_values(rows, column, dict(map(reversed, renames.items())) if old else renames) if renames else rows
 
 
 def has_merged_folders(db: Snapshot) -> bool:

@@ -17,8 +17,10 @@ from rowferry.functions.basics import Expression, is_true, is_unset
 from rowferry.functions.ordering import highest_first, nulls_last
 from rowferry.functions.references import formatted_id, reference_id
 from rowferry.operators.joins import best_per_key, lookup, matching, upsert
+from rowferry.operators.schema import mark_models
 
 FIELD = ["model", "field"]
+_DEFAULT = [*FIELD, "company_id"]
 
 # The map of a shared record has an entry for every tenant, so there cannot be more of them than a cell holds.
 MAX_TENANTS = 100_000
@@ -123,12 +125,16 @@ def extract_defaults(
 
     A row counts if it is `valid` and has no tenant or one whose `id` is in `tenants`. The others are `invalid`.
     """
-    key = [*FIELD, "company_id"]
     rows = lookup(properties.where("res_id IS NULL"), tenants.select("id"), {"id": "company_id"}, found="_known")
     usable = is_true(valid) & F.expr("_known OR company_id IS NULL")
-    decoded = decode_properties(rows.where(usable), records).selectExpr(*key, "id AS property_id", "value.*")
-    extracted = best_per_key(decoded, key, [highest_first("property_id")])
-    return Defaults(upsert(table, extracted, key), extracted, rows.where(~usable).drop("_known"))
+    decoded = decode_properties(rows.where(usable), records).selectExpr(*_DEFAULT, "id AS property_id", "value.*")
+    extracted = best_per_key(decoded, _DEFAULT, [highest_first("property_id")])
+    return Defaults(upsert_defaults(table, extracted), extracted, rows.where(~usable).drop("_known"))
+
+
+def upsert_defaults(table: DataFrame | None, extracted: DataFrame) -> DataFrame:
+    """The table of defaults, in which each of `extracted` replaces that of its field and tenant."""
+    return mark_models(upsert(table, extracted, _DEFAULT), ["model"])
 
 
 def properties_to_column(df: DataFrame, rows: DataFrame, value: Column, target: str, source: str) -> DataFrame:

@@ -1,11 +1,16 @@
-"""Schema evolution: renaming, keeping and adding columns. All of it is safe to repeat."""
+"""Schema evolution: renaming, keeping and adding columns. All of it is safe to repeat.
+
+A model's name is also stored as data, on its own or in `model,id` references. Columns that hold either carry a mark
+in their metadata, which is stored with the table, so that a rename finds them all without a list.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from rowferry.functions.references import replace_prefix
 from rowferry.operators.columns import recoded
@@ -13,6 +18,10 @@ from rowferry.sources.snapshot import Snapshot
 
 LEGACY_PREFIX = "legacy_"
 
+# The metadata key of a column that stores model names, and the two ways in which it can.
+_MARK = "rowferry.models"
+_NAME, _REFERENCE = "name", "reference"
+
 
 def legacy(name: str) -> str:
     """The name under which an old value is kept."""
@@ -34,20 +43,84 @@ def rename_columns(df: DataFrame, renames: Mapping[str, str]) -> DataFrame:
 
 
 def rename_schema(
-    snapshot: Snapshot, tables: Mapping[str, str], columns: Mapping[str, Mapping[str, str]]
+    snapshot: Snapshot,
+    tables: Mapping[str, str],
+    columns: Mapping[str, Mapping[str, str]],
+    models: Mapping[str, str] | None = None,
 ) -> Snapshot:
-    """Rename `columns`, given per old table name, and then `tables`. Absent ones are skipped."""
+    """Rename `models` in every marked column, `columns` as given per old table name, and then `tables`.
+
+    Absent tables and columns are skipped.
+    """
+    if models:
+        marked = [name for name in snapshot if model_marks(snapshot[name])]
+        snapshot = snapshot.replacing({name: rename_models(snapshot[name], models) for name in marked})
     changed = {name: rename_columns(snapshot[name], renames) for name, renames in columns.items() if name in snapshot}
     return snapshot.replacing(changed, {old: new for old, new in tables.items() if old in snapshot})
 
 
-def renamed_models(
-    models: Mapping[str, str], names: Iterable[str], references: Iterable[str] = ()
-) -> dict[str, Column]:
-    """New values for columns that store model names: whole `names`, or the prefix of `model,id` references."""
+def mark_models(df: DataFrame, names: Iterable[str] = (), references: Iterable[str] = ()) -> DataFrame:
+    """Mark the columns that hold model `names` or `model,id` `references`. Absent columns are skipped.
+
+    `column.field` stands for a field of the structs in a list.
+    """
+    marks = model_marks(df)
+    for path, kind in (dict.fromkeys(names, _NAME) | dict.fromkeys(references, _REFERENCE)).items():
+        column, _, field = path.partition(".")
+        marks[column] = marks.get(column, {}) | {field: kind}
+    return _with_marks(df, marks, {})
+
+
+def model_marks(df: DataFrame) -> dict[str, dict[str, str]]:
+    """Per marked column, whether it holds a `name` or a `reference`: under '' itself, else under each marked field."""
+    return {field.name: field.metadata[_MARK] for field in df.schema if _MARK in field.metadata}
+
+
+def renamed_models(df: DataFrame, models: Mapping[str, str]) -> dict[str, Column]:
+    """The new value of each marked column. All `models` are renamed at once, and only where they match exactly."""
     prefixes = {f"{old},": f"{new}," for old, new in models.items()}
-    whole = {name: recoded(name, models) for name in names}
-    return whole | {name: replace_prefix(name, prefixes) for name in references}
+
+    def renamed(value: Column, kinds: Mapping[str, str]) -> Column:
+        for field, kind in kinds.items():
+            text = value[field] if field else value
+            text = recoded(text, models) if kind == _NAME else replace_prefix(text, prefixes)
+            value = value.withField(field, text) if field else text
+        return value
+
+    def of_column(name: str, kinds: Mapping[str, str]) -> Column:
+        return renamed(F.col(name), kinds) if "" in kinds else F.transform(name, lambda item: renamed(item, kinds))
+
+    return {name: of_column(name, kinds) for name, kinds in model_marks(df).items()}
+
+
+def rename_models(df: DataFrame, models: Mapping[str, str]) -> DataFrame:
+    """`df` with its `renamed_models`. The columns stay marked."""
+    return _with_marks(df, model_marks(df), renamed_models(df, models))
+
+
+def mentions_of(df: DataFrame, models: Collection[str], *kept: Column | str) -> DataFrame:
+    """One row per marked cell of `df` that names one of `models`: the `kept` columns, `column_name` and `model`."""
+
+    def mention(column: str, field: str, kind: str) -> Column:
+        path = f"{column}.{field}" if field else column
+        texts = F.col(path) if field else F.array(column)
+        if kind == _REFERENCE:
+            texts = F.transform(texts, lambda text: F.when(text.contains(","), F.substring_index(text, ",", 1)))
+        return F.struct(F.lit(path).alias("column_name"), texts.alias("_models"))
+
+    cells = [mention(column, *mark) for column, kinds in model_marks(df).items() for mark in kinds.items()]
+    listed = df.select(*kept, F.inline(F.array(*cells))).withColumn("model", F.explode("_models"))
+    return listed.where(F.col("model").isin(*models)).drop("_models")
+
+
+def _with_marks(df: DataFrame, marks: Mapping[str, Mapping[str, str]], values: Mapping[str, Column]) -> DataFrame:
+    def marked(field: StructField) -> Column:
+        value = values.get(field.name, F.col(f"`{field.name}`"))
+        if field.name not in marks:
+            return value
+        return value.alias(field.name, metadata=field.metadata | {_MARK: marks[field.name]})
+
+    return df.select(*map(marked, df.schema))
 
 
 def stash_columns(df: DataFrame, columns: Iterable[str], *, move: bool = False) -> DataFrame:

@@ -10,12 +10,17 @@ from pyspark.sql.types import StructType
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's columns as DDL, key first. Optional parts exist only where their module is installed."""
+    """A table's columns as DDL, key first. Optional parts exist only where their module is installed.
+
+    `model_names` are the columns that store the name of a model, and `references` those that store `model,id`.
+    """
 
     name: str
     columns: str
     optional: bool = False
     optional_columns: tuple[str, ...] = ()
+    model_names: tuple[str, ...] = ()
+    references: tuple[str, ...] = ()
 
     @cached_property
     def schema(self) -> StructType:
@@ -42,16 +47,19 @@ APP_MODULES = TableSpec(
     records array<struct<name string, model string, ref string, expression string>>, obsolete array<string>,
     renames array<struct<old_name string, new_module string, new_name string>>,
     patches array<struct<name string, expected string, code string>>""",
+    model_names=("records.model",),
 )
 EXTERNAL_IDS = TableSpec(
     "external_ids",
     "id bigint, module string, name string, model string, res_id bigint, noupdate boolean",
+    model_names=("model",),
 )
 SETUP_RECORDS = TableSpec(
     "setup_records",
     """id bigint, model string, code string, name string, parent_id bigint, category_id bigint,
     company_id bigint, country string, active boolean, enabled boolean, open_ended boolean,
     factor decimal(16,12), body string, link_ids array<bigint>""",
+    model_names=("model",),
 )
 PARTNERS = TableSpec(
     "partners",
@@ -69,6 +77,8 @@ PROPERTY_VALUES = TableSpec(
     """id bigint, model string, field string, type string, relation string, res_id string, company_id bigint,
     value_integer int, value_float double, value_datetime timestamp_ntz, value_text string,
     value_reference string, write_date timestamp_ntz""",
+    model_names=("model", "relation"),
+    references=("res_id", "value_reference"),
 )
 FOLDERS = TableSpec(
     "folders",
@@ -83,11 +93,13 @@ DOC_FILES = TableSpec(
     certificate_id bigint, tag_ids array<bigint>, main_tag_id bigint, policy_ids array<bigint>,
     channel string, last_reply_id bigint, extract_state string, extract_status string, extract_uuid string,
     sign_state string, sign_ignored boolean, reference_doc string""",
+    references=("reference_doc",),
 )
 ATTACHMENTS = TableSpec(
     "attachments",
     """id bigint, res_model string, res_field string, res_id bigint, company_id bigint, name string,
     db_datas binary, file_size bigint, checksum string, create_date timestamp_ntz""",
+    model_names=("res_model",),
 )
 HR_CONTRACTS = TableSpec(
     "hr_contracts",
@@ -110,6 +122,7 @@ MESSAGES = TableSpec(
     "messages",
     """id bigint, model string, res_id bigint, kind string, author_id bigint, company_id bigint,
     sent_at timestamp_ntz, body string, attachment_ids array<bigint>, uuid string, parent_uuid string""",
+    model_names=("model",),
 )
 VEHICLES = TableSpec("vehicles", "id bigint, company_id bigint, name string", optional=True)
 
@@ -134,9 +147,12 @@ CHART_TEMPLATES = TableSpec(
     "chart_templates", "template_id string, chart_template string, code string, name string", optional=True
 )
 
+# The accounts that each company holds. One that several companies share has a row for each.
+ACCOUNTS = TableSpec("accounts", "id bigint, company_id bigint, code string, name string", optional=True)
+
 # Uploaded beside the database: signing certificates as X.509 files or PKCS#12 bundles.
 CERTIFICATE_FILES = TableSpec(
     "certificate_files", "id bigint, company_id bigint, name string, content binary, password string", optional=True
 )
 
-CATALOG = (*DATABASE, CHART_TEMPLATES, CERTIFICATE_FILES)
+CATALOG = (*DATABASE, CHART_TEMPLATES, ACCOUNTS, CERTIFICATE_FILES)

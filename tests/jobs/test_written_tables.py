@@ -14,7 +14,7 @@ from rowferry.jobs.payroll.payslips import link_pension_accounts
 from rowferry.jobs.payroll.structures import keep_used_payroll_records
 from rowferry.jobs.properties.policies import migrate_service_policies
 from rowferry.jobs.properties.values import spread_ledger_numbers
-from rowferry.jobs.registry.entries import rename_model_references
+from rowferry.jobs.registry.models import rename_model_references
 from rowferry.sources.target import Target
 from tests.helpers import by_id, database, rows, stored_plans, written
 

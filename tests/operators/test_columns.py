@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from rowferry.operators import columns, schema
 from rowferry.operators.columns import CopyPolicy, Route
+from rowferry.sources.scratch import materialize
 from rowferry.sources.snapshot import Snapshot
 from tests.helpers import by_id, frame, ids, rows
 
@@ -109,3 +110,23 @@ def test_renames_are_simultaneous_and_skip_what_is_absent(spark):
     assert after["new"].columns == after["old"].columns == ["id", "b", "a"]
     with pytest.raises(ValueError, match="existing columns: b"):
         schema.rename_columns(before["old"], {"a": "b"})
+
+
+def test_a_model_rename_reaches_exactly_the_marked_columns_even_after_storing(spark):
+    table = frame(
+        "id int, kind string, link string, items array<struct<kind string, note string>>, note string",
+        (1, "old", "old,1", [("old", "old"), None], "old"),
+        (2, "new", "older,1", None, "old,1"),
+        (3, "Old", "old", [], None),
+    )
+    stored = materialize(schema.mark_models(table, ["kind", "items.kind", "absent"], ["link"]))
+    after = schema.rename_schema(Snapshot(spark, {"t": stored, "u": table}), {}, {}, {"old": "new", "new": "newer"})
+    assert rows(after["t"]) == [
+        (1, "new", "new,1", [("new", "old"), None], "old"),
+        (2, "newer", "older,1", None, "old,1"),
+        (3, "Old", "old", [], None),
+    ]
+    assert rows(after["u"]) == rows(table)
+    assert rows(schema.mentions_of(after["t"], ["old", "new"], "id")) == [
+        (1, column, "new") for column in ("items.kind", "kind", "link")
+    ]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rowferry.cli import EXIT_BAD_SNAPSHOT, EXIT_CHECKS_FAILED, main
 from rowferry.jobs.audits.integrity import audit_polymorphic_references, audit_references
-from rowferry.jobs.registry.entries import rename_model_references
+from rowferry.jobs.registry.models import rename_model_references
 from rowferry.plans.audits import AUDITS, audit_target
 from rowferry.plans.database import upgrade_database
 from rowferry.sources.files import write_snapshot
