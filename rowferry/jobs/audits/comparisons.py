@@ -12,7 +12,6 @@ from rowferry.jobs.framework import job
 from rowferry.jobs.properties.conversion import stored_map_keys
 from rowferry.jobs.tables import setup
 from rowferry.operators import audits
-from rowferry.operators.fields import overview_of
 from rowferry.operators.links import links_of
 from rowferry.operators.remapping import natural_crosswalk
 from rowferry.sources.snapshot import Outcome, Snapshot
@@ -46,7 +45,7 @@ def audit_map_coverage(db: Snapshot, map_keys: DataFrame | None = None) -> Outco
     """
     properties = db["property_values"].where("model = 'partners'")
     if map_keys is None:
-        map_keys = stored_map_keys(db, overview_of(properties).fields)
+        map_keys = stored_map_keys(db).where("model = 'partners'")
     rows = properties.withColumn("record_id", reference_id("res_id", "partners"))
     report = audits.audit_map_coverage(rows, db["partners"], map_keys)
     return Outcome(report.withColumnRenamed("records_affected", "partners_affected"))

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import operator
 from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowferry.frames import concurrently, literal_frame, union_all
 from rowferry.jobs.framework import job
-from rowferry.jobs.tables import record_keys
-from rowferry.operators.fields import Field, attach_maps, convert_fields_once, list_fields
+from rowferry.jobs.tables import model_renames, record_keys, with_model_names
+from rowferry.operators.fields import Layout, Placement, attach_maps, convert_fields_once, stored_fields
 from rowferry.operators.findings import as_findings
 from rowferry.operators.joins import lookup
 from rowferry.operators.properties import FIELD, extract_defaults, spread_to_tenants, tenant_ids
@@ -26,31 +27,31 @@ OWNER_TABLES = ("partners", "hr_contracts")
 VALID_DEFAULT = "type != 'selection' OR value_text IS NULL OR value_text IN ('good', 'normal', 'bad')"
 
 
-def map_columns(fields: DataFrame) -> dict[str, dict[str, Field]]:
-    """Per owner table, the column that holds each field's map. In the shared table it names the model too."""
-    owner = F.when(F.col("model").isin(*OWNER_TABLES), F.col("model")).otherwise("setup_records")
+def _layout(db: Snapshot) -> Layout:
+    renamed, present = model_renames(db), [table for table in (*OWNER_TABLES, "setup_records") if table in db]
+    own = {renamed.get(table, table): table for table in OWNER_TABLES}
+    return Layout(own, "setup_records", {table: db[table].columns for table in present})
 
-    def columns_of(table: str) -> dict[str, Field]:
-        pattern = "{0.field}_by_company" if table in OWNER_TABLES else "{0.model}_{0.field}_by_company"
-        return {pattern.format(field): field for field in list_fields(fields.where(owner == table), table)}
 
-    tables = [*OWNER_TABLES, "setup_records"]
-    listed = concurrently(fields.sparkSession, columns_of, tables)
-    return {table: columns for table, columns in zip(tables, listed) if columns}
+def map_columns(db: Snapshot) -> Placement:
+    """Per owner table, the columns that hold the maps of converted fields. One that has been dropped is left out."""
+    return {
+        table: {name: field for name, field in columns.items() if not db.lacking([f"{table}.{name}"])}
+        for table, columns in stored_fields(db.get(LEDGER), _layout(db)).items()
+    }
 
 
-def stored_map_keys(db: Snapshot, fields: DataFrame) -> DataFrame:
-    """The companies in each stored map of `fields`, as (model, field, record_id, tenants)."""
+def stored_map_keys(db: Snapshot) -> DataFrame:
+    """The companies in each stored map, as (model, field, record_id, tenants)."""
     found = [literal_frame(db.spark, [], "record_id bigint, model string, field string, tenants array<bigint>")]
-    for table, columns in map_columns(fields).items():
+    for table, columns in map_columns(db).items():
         cells = [
             F.struct(
                 F.lit(field.model).alias("model"),
                 F.lit(field.field).alias("field"),
-                F.map_keys(f"`{name}`").alias("tenants"),
+                F.map_keys(name).alias("tenants"),
             )
             for name, field in columns.items()
-            if not db.lacking([f"{table}.{name}"])
         ]
         if cells:
             found.append(db[table].select(F.expr("id AS record_id"), F.inline(F.array(*cells))))
@@ -63,19 +64,16 @@ def _invalid_defaults(rows: DataFrame) -> DataFrame:
 
 def _convert(db: Snapshot, properties: DataFrame) -> tuple[Outcome, DataFrame]:
     """The outcome of a conversion, and every field with its status."""
-    records, companies = record_keys(db.origin, OWNER_TABLES), db["companies"]
-    fields, values, defaults, ledger = convert_fields_once(
-        properties, records, companies, db.get(LEDGER), db.get(DEFAULTS), VALID_DEFAULT
-    )
-    steps = [lambda: tenant_ids(companies), lambda: map_columns(fields.where("status = 'converted'"))]
-    tenants, new_columns = concurrently(db.spark, operator.call, steps)
-    tables = {LEDGER: ledger, DEFAULTS: defaults.table}
-    for table, columns in new_columns.items():
-        if table in db:
-            tables[table] = attach_maps(db[table], values, columns, tenants)
-
-    failed = fields.where("status = 'failed'")
-    findings = as_findings(failed, "property_values", "field_not_converted", "model || '.' || field", key="NULL")
+    records, companies = with_model_names(db, record_keys(db.origin, OWNER_TABLES)), db["companies"]
+    stored = db.get(LEDGER), db.get(DEFAULTS)
+    convert = partial(convert_fields_once, properties, records, companies, _layout(db), *stored, VALID_DEFAULT)
+    conversion, tenants = concurrently(db.spark, operator.call, [convert, partial(tenant_ids, companies)])
+    fields, new_columns, values, defaults, ledger = conversion
+    tables = {table: attach_maps(db[table], values, columns, tenants) for table, columns in new_columns.items()}
+    tables |= {LEDGER: ledger, DEFAULTS: defaults.table}
+
+    failed, detail = fields.where("status = 'failed'"), "model || '.' || field || ': ' || problem"
+    findings = as_findings(failed, "property_values", "field_not_converted", detail, key="NULL")
     entries = F.explode(spread_to_tenants(F.col("own"), F.col("shared"), tenants)).alias("company_id", "value")
     report = values.select(*FIELD, "record_id", entries).select(*FIELD, "record_id", "company_id", "value.*")
     return Outcome(report, tables, findings.union(_invalid_defaults(defaults.invalid))), fields
@@ -86,7 +84,9 @@ def convert_company_properties(db: Snapshot, models: Collection[str] | None = No
     """Give the owner tables one map per company-dependent field, optionally for some `models` only.
 
     Maps, defaults and a `property_ledger` row per field are committed together. Fields in the ledger are skipped,
-    so a rerun keeps later edits. A field with a malformed id is reported and left out of the ledger.
+    so a rerun keeps later edits. The ledger names each field's column: `<field>_by_company`, with the model in front
+    in `setup_records`, and with a tag where that name is taken or not portable. A field that has a malformed id or
+    cannot be stored is reported and left out of the ledger, and the others go on.
     """
     properties = db["property_values"] if models is None else db["property_values"].where(F.col("model").isin(*models))
     return _convert(db, properties)[0]
@@ -97,8 +97,7 @@ def resume_property_conversion(db: Snapshot) -> Outcome:
     """Finish an interrupted conversion, and tell per field whether it was done `earlier`, now or not at all."""
     outcome, fields = _convert(db, db["property_values"])
     after = db.after(outcome)
-    stored = stored_map_keys(after, fields.where("status != 'failed'"))
-    sizes = stored.groupBy(*FIELD).agg(F.expr("sum(size(tenants)) AS entries"))
+    sizes = stored_map_keys(after).groupBy(*FIELD).agg(F.expr("sum(size(tenants)) AS entries"))
     report = lookup(lookup(fields, after[LEDGER], FIELD), sizes, FIELD).selectExpr(
         *FIELD,
         "status",

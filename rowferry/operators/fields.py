@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+import json
 import operator
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Container, Mapping, Sequence
+from hashlib import sha256
+from itertools import count
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowferry.frames import collect_bounded, concurrently, union_all
-from rowferry.functions.basics import Expression, is_true
+from rowferry.frames import collect_bounded, concurrently, literal_frame, union_all
+from rowferry.functions.basics import Expression, first_case, is_true
 from rowferry.functions.references import has_malformed_id, reference_id
-from rowferry.operators.joins import flag_matches, matching, upsert
+from rowferry.operators.columns import recoded
+from rowferry.operators.joins import flag_matches, lookup, matching, without
 from rowferry.operators.properties import (
     FIELD,
     SLOT_OF_TYPE,
@@ -21,19 +26,46 @@ from rowferry.operators.properties import (
     extract_defaults,
     gather_by_tenant,
     spread_to_tenants,
+    upsert_defaults,
 )
+from rowferry.operators.schema import mark_models
 from rowferry.sources.scratch import materialize
 
 # Every field of a table becomes one of its columns, so a table cannot have more of them than a schema holds.
 MAX_FIELDS_PER_TABLE = 10_000
 
+_MAP_SUFFIX = "_by_company"
+
+# A name that means the same to Spark, to Parquet and to a database, where 63 bytes is the usual limit.
+_PORTABLE_NAME = re.compile("[a-z0-9_]{1,63}")
+
 
 class Field(NamedTuple):
     """A field and the value slots that its rows use."""
 
     model: str
     field: str
-    slots: Sequence[str]
+    slots: Sequence[str] = ()
+
+
+# Per table, the field that each of its map columns holds.
+Placement = dict[str, dict[str, Field]]
+
+
+class Layout(NamedTuple):
+    """Where maps can go. `own` gives some models a table of their own, and all others are in the `shared` one.
+
+    `columns` has the present columns of those of these tables that exist.
+    """
+
+    own: Mapping[str, str]
+    shared: str
+    columns: Mapping[str, Sequence[str]]
+
+    @property
+    def table(self) -> Column:
+        """The table of a row's `model`."""
+        return recoded("model", self.own, default=self.shared)
 
 
 class Overview(NamedTuple):
@@ -43,27 +75,71 @@ class Overview(NamedTuple):
     defaults: DataFrame
 
 
+def _malformed() -> Column:
+    return is_true(has_malformed_id("res_id") | has_malformed_id("value_reference"))
+
+
+def convertible_rows(properties: DataFrame, records: DataFrame) -> DataFrame:
+    """The rows that a conversion takes its values from, each with the `record_id` of one of `records` (model, id)."""
+    sound = without(properties, properties.where(_malformed()).select(*FIELD).distinct(), FIELD)
+    owned = sound.withColumn("record_id", reference_id("res_id", F.col("model")))
+    return matching(owned, records, {"model": "model", "id": "record_id"})
+
+
 def overview_of(properties: DataFrame) -> Overview:
     """Everything about a property table but the values of its records, from one scan."""
     default = F.when(F.isnull("res_id"), F.struct(*properties.columns)).alias("default_row")
-    malformed = is_true(has_malformed_id("res_id") | has_malformed_id("value_reference"))
-    seen = materialize(properties.groupBy(*FIELD, "type", default).agg(F.bool_or(malformed).alias("malformed")))
+    seen = materialize(properties.groupBy(*FIELD, "type", default).agg(F.bool_or(_malformed()).alias("malformed")))
     fields = seen.groupBy(*FIELD).agg(
         F.expr(f"sort_array(collect_set({SLOT_OF_TYPE})) AS slots"), F.expr("bool_or(malformed) AS malformed")
     )
     return Overview(fields, seen.where("default_row IS NOT NULL").select("default_row.*"))
 
 
-def list_fields(fields: DataFrame, table: str) -> list[Field]:
-    """The `fields` that are to be the columns of one `table`, after a check that it can have so many."""
-    rows = collect_bounded(fields.select(*Field._fields), MAX_FIELDS_PER_TABLE, f"property fields for {table}")
-    return sorted(Field(*row) for row in rows)
+def stored_fields(ledger: DataFrame | None, layout: Layout) -> Placement:
+    """The columns that a ledger has given to fields. It is the only record of them, as names are not derivable."""
+    placement: Placement = {}
+    if ledger is not None:
+        listed = ledger.select(layout.table, "column_name", *FIELD)
+        for table, column, *field in collect_bounded(listed, MAX_FIELDS_PER_TABLE * (len(layout.own) + 1), "fields"):
+            placement.setdefault(table, {})[column] = Field(*field)
+    return placement
+
+
+def place_fields(fields: DataFrame, layout: Layout, stored: Placement) -> Placement:
+    """Give each of `fields` a column of its own, in order of name, as long as its table exists and has room."""
+    place = F.row_number().over(Window.partitionBy("table").orderBy(*FIELD))
+    housed = fields.withColumn("table", layout.table).where(F.col("table").isin(*layout.columns))
+    queue = housed.select("table", place.alias("place"), *Field._fields).where(F.col("place") <= MAX_FIELDS_PER_TABLE)
+    taken = {table: {*map(str.lower, names), *stored.get(table, ())} for table, names in layout.columns.items()}
+    placement: Placement = {}
+    for table, place, *described in sorted(queue.collect()):
+        if place + len(stored.get(table, ())) <= MAX_FIELDS_PER_TABLE:
+            field = Field(*described)
+            column = _column_name(field, table == layout.shared, taken[table])
+            taken[table].add(column)
+            placement.setdefault(table, {})[column] = field
+    return placement
+
+
+def _column_name(field: Field, with_model: bool, taken: Container[str]) -> str:
+    """The field's own name if that is portable and free. Otherwise a likeness of it, tagged with the field's hash."""
+    stem = f"{field.model}_{field.field}" if with_model else field.field
+    if _PORTABLE_NAME.fullmatch(stem + _MAP_SUFFIX) and stem + _MAP_SUFFIX not in taken:
+        return stem + _MAP_SUFFIX
+    likeness = re.sub("[^a-z0-9]", "_", stem.lower())[:40]
+    tags = (sha256(json.dumps([field.model, field.field, attempt]).encode()).hexdigest()[:8] for attempt in count())
+    return next(name for tag in tags if (name := f"{likeness}_{tag}{_MAP_SUFFIX}") not in taken)
 
 
 class Conversion(NamedTuple):
-    """`fields` adds each one's `status` to the overview's. `values` has (model, field, record_id, own, shared)."""
+    """`fields` has each one's `status` and `problem`, and `values` (model, field, record_id, own, shared).
+
+    `columns` tells where the maps of the newly converted fields belong.
+    """
 
     fields: DataFrame
+    columns: Placement
     values: DataFrame
     defaults: Defaults
     ledger: DataFrame
@@ -73,21 +149,34 @@ def convert_fields_once(
     properties: DataFrame,
     records: DataFrame,
     tenants: DataFrame,
+    layout: Layout,
     ledger: DataFrame | None = None,
     defaults: DataFrame | None = None,
     valid_default: Expression = "true",
 ) -> Conversion:
     """Gather the values of every field that `ledger` lacks, for the records that exist, and upsert its `defaults`.
 
-    A field's status is `earlier` if the ledger has it. One with a malformed id has `failed` as a whole and stays out
-    of the ledger, so that it is tried again once repaired. The others are `converted`, and the ledger gains their
-    numbers of records given a map and of defaults written.
+    A field's status is `earlier` if the ledger has it. It has `failed` as a whole if its `problem` is a `malformed_id`,
+    `no_owner_table` or a `table_full`. Such a field stops no other, and stays out of the ledger so that it is tried
+    again once repaired. The rest are `converted`: the ledger gains their numbers of records given a map and of defaults
+    written, and the `column_name` of their maps, which no other field or column has in any letter case.
     """
-    overview = overview_of(properties)
-    known = overview.fields.limit(0) if ledger is None else ledger
-    status = F.expr("CASE WHEN earlier THEN 'earlier' WHEN malformed THEN 'failed' ELSE 'converted' END AS status")
-    fields = materialize(flag_matches(overview.fields, known, FIELD, "earlier").select(*FIELD, "slots", status))
-    due = fields.where("status = 'converted'").select(*FIELD)
+    spark, overview = properties.sparkSession, overview_of(properties)
+    known = flag_matches(overview.fields, overview.fields.limit(0) if ledger is None else ledger, FIELD, "earlier")
+    columns = place_fields(known.where("NOT earlier AND NOT malformed"), layout, stored_fields(ledger, layout))
+    placed = (field._asdict() | {"column_name": name} for table in columns.values() for name, field in table.items())
+    due = literal_frame(spark, placed, "model string, field string, column_name string")
+
+    problem = first_case(
+        [
+            ("earlier OR column_name IS NOT NULL", None),
+            ("malformed", "malformed_id"),
+            (layout.table.isin(*layout.columns), "table_full"),
+        ],
+        "no_owner_table",
+    )
+    status = first_case([("earlier", "earlier"), ("column_name IS NULL", "failed")], "converted")
+    fields = lookup(known, due, FIELD).select(*FIELD, status.alias("status"), problem.alias("problem"))
 
     def gather_values() -> DataFrame:
         rows = matching(properties.where("res_id IS NOT NULL"), due, FIELD)
@@ -98,14 +187,16 @@ def convert_fields_once(
     def gather_defaults() -> Defaults:
         found = extract_defaults(matching(overview.defaults, due, FIELD), records, valid_default, tenants)
         extracted = materialize(found.extracted)
-        return Defaults(upsert(defaults, extracted, [*FIELD, "company_id"]), extracted, found.invalid)
+        return Defaults(upsert_defaults(defaults, extracted), extracted, found.invalid)
 
-    values, new_defaults = concurrently(properties.sparkSession, operator.call, [gather_values, gather_defaults])
+    values, new_defaults = concurrently(spark, operator.call, [gather_values, gather_defaults])
     counted = union_all([due, values.select(*FIELD, "record_id"), new_defaults.extracted.select(*FIELD, "property_id")])
     entries = counted.groupBy(*FIELD).agg(
-        F.expr("count(record_id) AS record_count"), F.expr("count(property_id) AS default_count")
+        F.expr("count(record_id) AS record_count"),
+        F.expr("count(property_id) AS default_count"),
     )
-    return Conversion(fields, values, new_defaults, union_all([ledger, entries]))
+    ledger = mark_models(union_all([ledger, lookup(entries, due, FIELD)]), ["model"])
+    return Conversion(fields, columns, values, new_defaults, ledger)
 
 
 def attach_maps(owners: DataFrame, values: DataFrame, columns: Mapping[str, Field], tenants: Column) -> DataFrame:

@@ -1,18 +1,23 @@
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from rowferry.jobs.audits.comparisons import audit_map_coverage
 from rowferry.jobs.audits.readiness import estimate_conversion_size
 from rowferry.jobs.properties.conversion import (
+    DEFAULTS,
+    LEDGER,
     convert_company_properties,
     extract_property_defaults,
     resume_property_conversion,
 )
 from rowferry.jobs.properties.values import collapse_property_to_column, lookup_company_values
+from rowferry.jobs.registry.models import rename_stored_models
 from rowferry.operators import fields, properties
 from rowferry.sources.snapshot import Outcome, Snapshot
 from rowferry.sources.target import Target
-from tests.helpers import by_id, database, rows, stored_plans, written
+from tests.helpers import by_id, database, frame, rows, stored_plans, written
 
 
 def with_properties(*values):
@@ -68,12 +73,68 @@ def test_defaults_take_any_number_of_companies(spark):
     assert rows(extract_property_defaults(spark, source), "company_id") == [(last,)]
 
 
-def test_only_the_converted_fields_of_one_table_count_towards_its_width(spark, monkeypatch):
-    monkeypatch.setattr(fields, "MAX_FIELDS_PER_TABLE", 1)
-    narrow = [("partners", "a", "partners,1", 1), ("partners", "bad", "partners,x", 1), ("hr_contracts", "a", None, 1)]
-    assert convert_company_properties(spark, with_properties(*narrow)).count() == 1
-    with pytest.raises(ValueError, match="fields for partners"):
-        convert_company_properties(spark, with_properties(*narrow, ("partners", "b", "partners,1", 1)))
+def stored_maps(target, table):
+    """Per (model, field) in the ledger whose column is in `table`, the map of the table's first record."""
+    tables = written(target)
+    columns = {(model, field): name for model, field, name in rows(tables[LEDGER], "model", "field", "column_name")}
+    return {field: by_id(tables[table], name)[0] for field, name in columns.items() if name in tables[table].columns}
+
+
+def test_fields_whose_names_would_share_a_column_keep_all_their_values(spark, target):
+    names = ["Limit", "limit", "LIMIT", "a.b", "a`b", "a b", "größe", "x" * 200, "x" * 201, "", "taken"]
+    source = with_properties(
+        ("salary_rule", "x", "salary_rule,1", 1),
+        ("salary", "rule_x", "salary,2", 1),
+        *(("partners", name, "partners,1", 1) for name in names),
+    )
+    setup = frame("id bigint, model string", (1, "salary_rule"), (2, "salary"))
+    partners = source["partners"].withColumn("Taken_By_Company", F.lit("mine"))
+    convert_company_properties(spark, source.replacing({"setup_records": setup, "partners": partners}), target)
+
+    assert stored_maps(target, "partners") == {("partners", name): {1: at} for at, name in enumerate(names, 3)}
+    assert by_id(written(target)["partners"], "Taken_By_Company") == ["mine", "mine"]
+    assert [list(filter(None, row[2:])) for row in rows(written(target)["setup_records"])] == [[{1: 1}], [{1: 2}]]
+    assert all(re.fullmatch("[a-z0-9_]{1,63}", name) for (name,) in rows(written(target)[LEDGER], "column_name"))
+
+
+def test_a_later_run_does_not_take_the_column_of_an_earlier_field(spark, target):
+    values = [("salary", "rule_x", "salary,1", 1), ("salary_rule", "x", "salary_rule,1", 2)]
+    convert_company_properties(spark, with_properties(*values), target, models=["salary"])
+    assert rows(resume_property_conversion(spark, with_properties(*values), target), "status", "entry_count") == [
+        ("converted", 1),
+        ("earlier", 0),
+    ]
+    assert stored_maps(target, "setup_records") == {("salary", "rule_x"): None, ("salary_rule", "x"): {2: 2}}
+
+
+def test_a_field_that_cannot_be_stored_fails_alone_and_is_tried_again(spark, target, monkeypatch):
+    listed = [("partners", name, "partners,1", 1) for name in "ab"] + [("partners", "A bad one", "partners,x", 1)]
+    source = with_properties(*listed, ("hr_contracts", "c", "hr_contracts,1", 1), ("salary_rule", "d", None, 1))
+    incomplete = Snapshot(spark, {name: source[name] for name in source if name != "hr_contracts"})
+    with monkeypatch.context() as patch:
+        patch.setattr(fields, "MAX_FIELDS_PER_TABLE", 1)
+        assert rows(convert_company_properties(spark, incomplete, target), "field") == [("a",)]
+    assert rows(written(target)[LEDGER], "field") == [("a",), ("d",)]
+    assert rows(Target(spark, target).findings(), "detail") == [
+        ("hr_contracts.c: no_owner_table",),
+        ("partners.A bad one: malformed_id",),
+        ("partners.b: table_full",),
+    ]
+    assert rows(convert_company_properties(spark, source, target), "field") == [("b",), ("c",)]
+
+
+def test_a_model_rename_reaches_the_ledger_and_the_defaults_and_later_conversions_follow_it(spark, target):
+    source = with_properties(
+        ("partners", "days", "partners,1", 1), ("partners", "days", None, 1), ("hr_contracts", "c", "hr_contracts,1", 2)
+    )
+    convert_company_properties(spark, source, target, models=["partners"])
+    assert {LEDGER, DEFAULTS} < {name for (name,) in rows(rename_stored_models(spark, source, target), "table_name")}
+    assert rows(resume_property_conversion(spark, source, target), "model", "status", "entry_count") == [
+        ("agreements", "converted", 1),
+        ("contacts", "earlier", 1),
+    ]
+    assert stored_maps(target, "hr_contracts") == {("agreements", "c"): {2: 3}}
+    assert rows(written(target)[DEFAULTS], "model") == [("contacts",)]
 
 
 def test_the_conversion_scans_three_times_and_spreads_shared_values_after_its_last_shuffle(spark, small_tables):

@@ -75,12 +75,12 @@ def test_a_malformed_field_fails_alone_and_the_ledger_skips_the_rest(records):
         {"res_id": None},
         {"field": "broken", "value_reference": "m,new_1"},
     )
-    first = fields.convert_fields_once(table, records, ids(1, 2))
-    assert rows(first.ledger) == [("m", "f", 1, 1)]
-    (converted,) = fields.list_fields(first.fields.where("status = 'converted'"), "m")
-    owners = fields.attach_maps(ids(1, 2), first.values, {"cell": converted}, properties.tenant_ids(ids(1, 2)))
-    assert by_id(owners, "cell") == [{1: (5, None), 2: (None, "five")}, None]
+    layout = fields.Layout({"m": "owners"}, "others", {"owners": ["id"]})
+    first = fields.convert_fields_once(table, records, ids(1, 2), layout)
+    assert rows(first.ledger) == [("m", "f", 1, 1, "f_by_company")]
+    owners = fields.attach_maps(ids(1, 2), first.values, first.columns["owners"], properties.tenant_ids(ids(1, 2)))
+    assert by_id(owners, "f_by_company") == [{1: (5, None), 2: (None, "five")}, None]
 
-    second = fields.convert_fields_once(table, records, ids(1, 2), first.ledger)
+    second = fields.convert_fields_once(table, records, ids(1, 2), layout, first.ledger)
     assert rows(second.fields, "field", "status") == [("broken", "failed"), ("f", "earlier")]
     assert rows(second.values) == [] and rows(second.ledger) == rows(first.ledger)
