@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from rowferry.functions.basics import is_unset
-from rowferry.jobs.accounting.charts import ACCOUNT_MODEL, CHART_MODULE
+from rowferry.jobs.accounting.charts import CHART_MODULE
 from rowferry.jobs.framework import job
 from rowferry.jobs.tables import setup
 from rowferry.operators.backfill import route_by_dimension
@@ -17,6 +17,8 @@ from rowferry.operators.schema import legacy, stash_columns
 from rowferry.sources.scratch import materialize
 from rowferry.sources.snapshot import Outcome, Snapshot
 
+ACCOUNT_MODEL = "analytic_account"
+
 # The root plans that have a column on the lines, by code.
 PLAN_COLUMNS = {"project": "project_account_id", "department": "department_account_id", "site": "site_account_id"}
 

@@ -5,22 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowferry.frames import union_all
+from rowferry.frames import literal_frame, union_all
 from rowferry.functions.basics import first_case
-from rowferry.functions.ordering import archived_last
 from rowferry.functions.references import ID_PATTERN
 from rowferry.functions.translations import translations
 from rowferry.jobs.framework import job
-from rowferry.jobs.tables import setup
 from rowferry.operators.columns import recode_values
-from rowferry.operators.joins import best_per_key, lookup
+from rowferry.operators.findings import as_findings
+from rowferry.operators.joins import best_per_key, fan_out_join, flag_matches, lookup, matching
 from rowferry.operators.numbering import allocate_ids
 from rowferry.operators.registry import quarantine_external_ids, register
 from rowferry.operators.schema import LEGACY_PREFIX
+from rowferry.sources import catalog
 from rowferry.sources.scratch import materialize
 from rowferry.sources.snapshot import Outcome, Snapshot
 
-ACCOUNT_MODEL = "analytic_account"
+# The table of accounts, which is also the name of their model.
+ACCOUNTS = "accounts"
 GROUP_MODEL = "account_groups"
 
 # A chart's records are named `<company id>_<template id>` in this module.
@@ -28,14 +29,15 @@ CHART_MODULE = "ledger"
 GROUP_NAME = f"({ID_PATTERN})_(grp[0-9]+)"
 QUARANTINED_NAME = rf"\A{LEGACY_PREFIX}{GROUP_NAME}\z"
 
-ACCOUNT_KEY = ["company_id", "code"]
+QUARANTINED_COMPANIES = "quarantined_companies"
 
 
 @job("external_ids")
 def quarantine_chart_ids(db: Snapshot) -> Outcome:
     """Prefix the names of account groups that the new charts reuse for accounts.
 
-    Also lists the companies concerned, earlier runs included, as `quarantined_companies`.
+    Also lists the companies concerned, earlier runs included, as `quarantined_companies`. A name whose prefixed
+    form is taken stays as it is, and is reported.
     """
     in_charts = F.col("module") == CHART_MODULE
     entries = db["external_ids"].where(in_charts)
@@ -48,62 +50,58 @@ def quarantine_chart_ids(db: Snapshot) -> Outcome:
     )
     tables = {
         "external_ids": db["external_ids"].where(~in_charts).unionByName(renamed.drop("outcome")),
-        "quarantined_companies": report.select("company_id").dropna().distinct(),
+        QUARANTINED_COMPANIES: report.select("company_id").dropna().distinct(),
     }
-    return Outcome(report, tables)
+    blocked = report.where("outcome = 'blocked'")
+    return Outcome(report, tables, as_findings(blocked, "external_ids", "chart_id_blocked", "name"))
 
 
 @job("external_ids", "companies", "setup_records", "chart_templates")
 def load_chart_accounts(db: Snapshot) -> Outcome:
-    """Put an account behind each freed chart name that the company's new chart expects.
+    """Give each company whose clashing chart ids were freed every account that its new chart expects.
 
-    Clashing names are freed first. An account that has the template's code, the company's own before a shared
-    one, is `linked` and keeps its name. Otherwise one is `created` with the template's name in all languages.
+    The ids are freed first, unless a job has done so. If the account's id is still `taken`, nothing changes. Otherwise
+    it is `linked` to the company's lowest account with the template's code, which keeps its name, or an account is
+    `created` in `accounts`, with the template's name in all languages. Either way the id is registered and pinned.
     """
-    quarantine = quarantine_chart_ids.transform(db)
-    db = db.after(quarantine)
-    expected = materialize(_with_existing_accounts(db, _expected_accounts(db, quarantine.report)))
-
-    missing = best_per_key(expected.where("outcome = 'created'"), ACCOUNT_KEY, ["name"])
-    created = allocate_ids(missing, ACCOUNT_KEY, "id", db["setup_records"].select("id"))
-    resolved = lookup(expected, created.select(*ACCOUNT_KEY, "outcome", "id"), [*ACCOUNT_KEY, "outcome"])
-    report = resolved.selectExpr(
-        "company_id", "name", "code", "outcome", "ifnull(account_id, id) AS account_id", "account_name"
+    freeing = _freeing(db)
+    db = db.after(freeing)
+    expected, registry = materialize(expected_accounts(db)), db["external_ids"]
+    used_ids = [db[name].select("id") for name in ("setup_records", ACCOUNTS) if name in db]
+    used_ids.append(registry.where(F.col("model") == ACCOUNTS).select("res_id"))
+    created = allocate_ids(expected.where("outcome = 'created'"), ["company_id", "template_id"], "new_id", *used_ids)
+    decided = union_all([expected.where("outcome != 'created'").drop("name"), created])
+
+    name = F.to_json(translations("name")).alias("name")
+    accounts = created.select(F.expr("new_id AS id"), "company_id", "code", name)
+    entries = decided.where("outcome != 'taken'").selectExpr(
+        f"'{CHART_MODULE}' AS module", "entry AS name", f"'{ACCOUNTS}' AS model", "ifnull(linked_id, new_id) AS res_id"
     )
-
-    model = f"'{ACCOUNT_MODEL}' AS model"
-    accounts = created.selectExpr("id", model, *ACCOUNT_KEY, "account_name AS name", "true AS active")
-    unnamed = report.where("outcome != 'exists'")
-    entries = unnamed.selectExpr(f"'{CHART_MODULE}' AS module", "name", model, "account_id AS res_id")
-    tables = {
-        "setup_records": union_all([db["setup_records"], accounts]),
-        "external_ids": register(db["external_ids"], entries),
-    }
-    return Outcome(report, tables)
+    tables = {ACCOUNTS: union_all([db.get(ACCOUNTS), accounts]), "external_ids": register(registry, entries)}
+    report = decided.select("company_id", "template_id", "outcome", "code", "linked_id", "new_id", "name")
+    return Outcome(report, {**freeing.tables, **tables}, freeing.findings)
 
 
-def _expected_accounts(db: Snapshot, freed: DataFrame) -> DataFrame:
-    """Per freed name that its company's chart uses: (company_id, name, code, account_name)."""
-    names = freed.where("company_id IS NOT NULL").select(
-        "company_id",
-        F.regexp_extract("name", GROUP_NAME, 0).alias("name"),
-        F.regexp_extract("name", GROUP_NAME, 2).alias("template_id"),
-    )
+def expected_accounts(db: Snapshot) -> DataFrame:
+    """Per company with freed ids and template of its chart: the name of its `entry`, the `outcome` and `linked_id`."""
+    db = db.after(_freeing(db))
     charts = db["companies"].selectExpr("id AS company_id", "chart_template")
-    key = ["chart_template", "template_id"]
-    templates = best_per_key(db["chart_templates"].where("code IS NOT NULL"), key, ["code", "name"])
-    matched = names.join(charts, "company_id").join(templates.withColumnRenamed("name", "texts"), key)
-    return matched.select("company_id", "name", "code", F.to_json(translations("texts")).alias("account_name"))
-
-
-def _with_existing_accounts(db: Snapshot, expected: DataFrame) -> DataFrame:
-    """Add the `account_id` that a name already has (`exists`), or that has its code (`linked`)."""
-    entries = db["external_ids"].where(F.col("module") == CHART_MODULE)
-    named = entries.groupBy("name").agg(F.expr("min(res_id) AS named_id"))
-    accounts = best_per_key(setup(db, ACCOUNT_MODEL), ACCOUNT_KEY, [archived_last(), "id"])
-    found = lookup(expected, named, "name", found="registered")
-    found = lookup(found, accounts.selectExpr(*ACCOUNT_KEY, "id AS own_id"), ACCOUNT_KEY)
-    found = lookup(found, accounts.where("company_id IS NULL").selectExpr("code", "id AS shared_id"), "code")
-    outcome = first_case([("registered", "exists"), ("own_id IS NULL AND shared_id IS NULL", "created")], "linked")
-    account = F.expr("IF(registered, named_id, ifnull(own_id, shared_id)) AS account_id")
-    return found.select(*expected.columns, account, outcome.alias("outcome"))
+    usable = db["chart_templates"].dropna(subset=["template_id", "code"])
+    templates = best_per_key(usable, ["chart_template", "template_id"], ["code", "name"])
+    expected = fan_out_join(matching(charts, db[QUARANTINED_COMPANIES], "company_id"), templates, "chart_template")
+    expected = expected.withColumn("entry", F.expr("company_id || '_' || template_id"))
+
+    names = db["external_ids"].where(F.col("module") == CHART_MODULE)
+    lowest = held_accounts(db).groupBy("company_id", "code").agg(F.expr("min(id) AS linked_id"))
+    found = lookup(flag_matches(expected, names, {"name": "entry"}, "taken"), lowest, ["company_id", "code"])
+    outcome = first_case([("taken", "taken"), ("linked_id IS NULL", "created")], "linked")
+    return found.withColumns({"outcome": outcome, "linked_id": F.expr("IF(taken, NULL, linked_id)")}).drop("taken")
+
+
+def held_accounts(db: Snapshot) -> DataFrame:
+    """The table of accounts, which is empty where the snapshot has none."""
+    return db[ACCOUNTS] if ACCOUNTS in db else literal_frame(db.spark, [], catalog.ACCOUNTS.columns)
+
+
+def _freeing(db: Snapshot) -> Outcome:
+    return Outcome() if QUARANTINED_COMPANIES in db else quarantine_chart_ids.transform(db)

@@ -12,6 +12,7 @@ from rowferry.jobs.tables import replace_setup, setup
 from rowferry.operators.backfill import Hop, assign_by_attribute
 from rowferry.operators.columns import rewrite_prefix
 from rowferry.operators.entities import seed_missing
+from rowferry.operators.findings import as_findings
 from rowferry.operators.joins import matching
 from rowferry.operators.registry import NAME, patch_by_external_id
 from rowferry.operators.retirement import detach_children
@@ -38,7 +39,7 @@ def migrate_report_lines(db: Snapshot) -> Outcome:
 
 @job("payslip_lines", "companies", "setup_records", preview=True)
 def assign_tax_reports(db: Snapshot) -> Outcome:
-    """Give each tax closing the tax report of its company's country, and show how many there were to choose from."""
+    """Give each tax closing the tax report of its company's country, and report where there were several."""
     reports = setup(db, "tax_report")
     variants = matching(reports.where("enabled"), reports, {"id": "parent_id"})
     lines = assign_by_attribute(
@@ -50,7 +51,12 @@ def assign_tax_reports(db: Snapshot) -> Outcome:
         where="closing_date IS NOT NULL",
         count="candidate_count",
     )
-    return Outcome(lines.select("id", "report_id", "candidate_count"), {"payslip_lines": lines.drop("candidate_count")})
+    ambiguous = lines.where("closing_date IS NOT NULL AND candidate_count > 1")
+    return Outcome(
+        lines.select("id", "report_id", "candidate_count"),
+        tables={"payslip_lines": lines.drop("candidate_count")},
+        findings=as_findings(ambiguous, "payslip_lines", "tax_report_ambiguous", "candidate_count || ' reports'"),
+    )
 
 
 @job("setup_records")

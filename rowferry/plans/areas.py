@@ -7,14 +7,18 @@ from pyspark.sql import functions as F
 
 from rowferry.frames import union_all
 from rowferry.functions.basics import first_case
+from rowferry.jobs.accounting.accounts import assign_deferred_accounts, route_analytic_accounts
+from rowferry.jobs.accounting.charts import load_chart_accounts, quarantine_chart_ids
+from rowferry.jobs.accounting.reports import assign_tax_reports, migrate_report_lines, seed_tax_tags
 from rowferry.jobs.framework import job
+from rowferry.jobs.messaging.threads import retarget_tax_activities
 from rowferry.jobs.payroll.contracts import rescale_contract_amounts
 from rowferry.jobs.payroll.employees import move_contract_fields_to_employees, split_tax_treatment
 from rowferry.jobs.payroll.structures import HISTORY_MODELS, keep_used_payroll_records, retire_pay_structures
 from rowferry.jobs.registry.entries import clean_up_registry, rename_external_ids, unregister_retired_records
 from rowferry.jobs.registry.modules import apply_module_map, release_removed_module_records
 from rowferry.jobs.registry.release import module_names, shipped_names
-from rowferry.jobs.tables import replace_setup, setup
+from rowferry.jobs.tables import RETIRED_RECORDS, replace_setup, setup
 from rowferry.operators.findings import as_findings
 from rowferry.operators.joins import flag_matches, lookup, matching, without
 from rowferry.operators.links import links_of, unlink
@@ -26,6 +30,19 @@ from rowferry.sources.snapshot import Outcome, Snapshot
 # The models whose records act on their own or grant rights, and so must not outlive their module.
 ACTING_MODELS = ("cron", "access_rule", "access_group")
 
+# Ids are freed before accounts take them, tags are seeded from the old codes of report lines, and a line gets its
+# default account before accounts are routed.
+ACCOUNTING_JOBS = (
+    quarantine_chart_ids,
+    load_chart_accounts,
+    seed_tax_tags,
+    migrate_report_lines,
+    assign_tax_reports,
+    retarget_tax_activities,
+    assign_deferred_accounts,
+    route_analytic_accounts,
+)
+
 
 @job("external_ids", "app_modules", once=True)
 def upgrade_registry(db: Snapshot) -> Outcome:
@@ -69,9 +86,24 @@ def upgrade_payroll(db: Snapshot) -> Outcome:
     records = lookup(records, keeping.report.select("id", "kept"), "id")
     records = lookup(records, after["setup_records"].select("id", "parent_id", "active"), "id")
     fate = first_case([("retired", "retired"), ("kept", "kept"), (~F.col("kept"), "deleted")], "unchanged")
+    changed = "partners", "hr_contracts", "setup_records", "external_ids", RETIRED_RECORDS
     return Outcome(
         records.select("id", "model", fate.alias("fate"), "parent_id", "active"),
-        tables={name: after[name] for name in ("partners", "hr_contracts", "setup_records", "external_ids")},
+        tables={name: after[name] for name in changed},
+    )
+
+
+@job(*dict.fromkeys(need for step in ACCOUNTING_JOBS for need in step.needs), once=True)
+def upgrade_accounting(db: Snapshot) -> Outcome:
+    """Run the accounting upgrade in its required order, and tell what became of each account of the new charts.
+
+    The source holds the new charts as `chart_templates`, and the companies' present `accounts` if it has any.
+    """
+    after, outcomes = chain(db, *ACCOUNTING_JOBS)
+    return Outcome(
+        outcomes[ACCOUNTING_JOBS.index(load_chart_accounts)].report,
+        tables={name: after[name] for outcome in outcomes for name in outcome.tables},
+        findings=union_all(outcome.findings for outcome in outcomes),
     )
 
 

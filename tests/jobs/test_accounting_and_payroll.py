@@ -1,36 +1,50 @@
 import json
+from datetime import date
 
 from rowferry.jobs.accounting.accounts import route_analytic_accounts
 from rowferry.jobs.accounting.charts import load_chart_accounts
+from rowferry.jobs.accounting.reports import assign_tax_reports
 from rowferry.jobs.payroll.contracts import migrate_states_and_periods
 from rowferry.jobs.payroll.deductions import merge_deduction_types, remap_deductions_by_code
 from rowferry.jobs.payroll.employees import split_tax_treatment
+from rowferry.plans.areas import upgrade_accounting
 from rowferry.sources.target import Target
 from tests.helpers import database, rows, written
 
 
 def test_freed_chart_names_are_linked_or_created_with_all_languages(spark, target):
-    names = ["1_grp1", "1_grp2", "legacy_1_grp3", "1_grp4", "2_grp1", "9_grp1"]
+    names = ["1_grp1", "1_grp2", "legacy_1_grp3", "1_grp3", "2_grp1", "9_grp1"]
     groups = [(place, "ledger", name, "account_groups", place, None) for place, name in enumerate(names, 1)]
     texts = {"en_US": "Stock", "fr_FR": "Stocks"}
     source = database(
-        companies=[{"id": 1, "chart_template": "chart_a"}, {"id": 2, "chart_template": "generic"}],
-        external_ids=[*groups, (7, "ledger", "1_grp3", "analytic_account", 50, None)],
-        setup_records=[
-            {"id": 10, "model": "analytic_account", "code": "100"},
-            {"id": 11, "model": "analytic_account", "code": "100", "company_id": 1},
-            {"id": 12, "model": "analytic_account", "code": "200", "company_id": 2},
-        ],
-        chart_templates=[(f"grp{number}", "chart_a", f"{number}00", json.dumps(texts)) for number in (1, 2, 3)],
+        companies=[{"id": key, "chart_template": "generic" if key == 2 else "chart_a"} for key in (1, 2, 3)],
+        external_ids=groups,
+        setup_records=[{"id": 12, "model": "tag"}],
+        accounts=[(11, 1, "100", "Own"), (10, 1, "100", "Lower"), (9, 2, "200", "Foreign")],
+        chart_templates=[(f"grp{number}", "chart_a", f"{number}00", json.dumps(texts)) for number in (1, 2, 3, 4)],
     )
-    assert rows(load_chart_accounts(spark, source, target), "name", "outcome", "account_id") == [
-        ("1_grp1", "linked", 11),
-        ("1_grp2", "created", 13),
-        ("1_grp3", "exists", 50),
+    assert rows(upgrade_accounting(spark, source, target).drop("code", "name")) == [
+        (1, "grp1", "linked", 10, None),
+        (1, "grp2", "created", None, 13),
+        (1, "grp3", "taken", None, None),
+        (1, "grp4", "created", None, 14),
     ]
-    created = written(target)["setup_records"].where("id = 13").first()
+    created, registry = written(target)["accounts"].where("id = 13").first(), written(target)["external_ids"]
     assert (created.company_id, created.code, json.loads(created.name)) == (1, "200", texts)
-    assert rows(written(target)["external_ids"].where("id > 7"), "name", "res_id") == [("1_grp1", 11), ("1_grp2", 13)]
+    named = rows(registry.where("model = 'accounts'"), "name", "res_id")
+    assert named == [("1_grp1", 10), ("1_grp2", 13), ("1_grp4", 14)]
+    assert rows(registry.where("id < 3"), "name", "res_id") == [("legacy_1_grp1", 1), ("legacy_1_grp2", 2)]
+    assert rows(Target(spark, target).findings(), "reason", "detail") == [("chart_id_blocked", "1_grp3")]
+    assert {"setup_records", "payslip_lines", "messages"} < written(target).keys()
+    assert set(rows(load_chart_accounts(spark, source, target), "outcome")) == {("taken",)}
+
+
+def test_a_closing_with_several_tax_reports_is_reported(spark, target):
+    reports = [{"id": key, "model": "tax_report", "parent_id": 1, "enabled": True, "country": "BE"} for key in (1, 2)]
+    lines = [{"id": 1, "company_id": 1, "closing_date": date(2024, 1, 31)}, {"id": 2, "company_id": 1}]
+    source = database(companies=[{"id": 1, "country": "BE"}], setup_records=reports, payslip_lines=lines)
+    assign_tax_reports(spark, source, target)
+    assert rows(Target(spark, target).findings(), "record_id", "reason") == [(1, "tax_report_ambiguous")]
 
 
 def test_only_used_plans_without_a_column_are_reported(spark, target):
