@@ -2,19 +2,40 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowferry.functions.collections import id_set, id_text
 from rowferry.jobs.framework import job
 from rowferry.operators.children import last_matching_event
+from rowferry.operators.findings import as_findings
+from rowferry.operators.joins import matching
 from rowferry.operators.links import fan_out_content, links_of, reduce_over_links
 from rowferry.operators.remapping import retarget_polymorphic
+from rowferry.operators.retirement import Dependency, cascade_delete
 from rowferry.sources.scratch import materialize
 from rowferry.sources.snapshot import Outcome, Snapshot
 
 NETWORKS = ("facebook", "instagram", "linkedin", "twitter")
 
+# Messages go with their file and a file with its last reply, so these two tables depend on each other.
+FILE_DEPENDENCIES = (
+    Dependency("messages", "res_id", "doc_files", "model = 'doc_files'"),
+    Dependency("doc_files", "last_reply_id", "messages"),
+    Dependency("attachments", "res_id", "doc_files", "res_model = 'doc_files'"),
+    Dependency("external_ids", "res_id", "doc_files", "model = 'doc_files'"),
+)
+
+
+def orphaned_messages(messages: DataFrame | None, deleted: DataFrame) -> DataFrame | None:
+    """A finding for each message whose thread is one of the `deleted` records (model, id)."""
+    if messages is None:
+        return None
+    orphaned = matching(messages.select("id", "model", "res_id"), deleted, {"model": "model", "id": "res_id"})
+    return as_findings(orphaned.distinct(), "messages", "record_deleted", "model || ' ' || res_id")
+
 
 @job("messages", "hr_contracts", preview=True)
 def retarget_tax_activities(db: Snapshot) -> Outcome:
@@ -78,3 +99,21 @@ def fan_out_social_posts(db: Snapshot) -> Outcome:
         id_text("images").alias("image_ids"),
     )
     return Outcome(report, {"social_posts": copies, "social_post_images": images})
+
+
+@job("messages", "doc_files")
+def remove_retired_posts(
+    db: Snapshot, kind: str = "post", dependencies: Sequence[Sequence[str]] = FILE_DEPENDENCIES
+) -> Outcome:
+    """Delete the messages of a retired `kind`, the files that they point at, and everything that depends on either.
+
+    Each of the `dependencies` is (table, column, parent table) with an optional condition; those of absent tables are
+    left out. The report lists every deleted row once. Run this instead of `fan_out_social_posts` where posts are
+    given up rather than carried over.
+    """
+    links = db["messages"].where(F.col("kind") == kind)
+    roots = {"messages": links.select("id"), "doc_files": links.where("model = 'doc_files'").selectExpr("res_id AS id")}
+    declared = [Dependency(*each) for each in dependencies]
+    present = [each for each in declared if not db.lacking([each.table, each.parent])]
+    remaining, deleted = cascade_delete(db, roots, present)
+    return Outcome(deleted, remaining)

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowferry.jobs.framework import job
-from rowferry.jobs.registry.release import module_names, obsolete_names, shipped_names
-from rowferry.jobs.tables import setup
-from rowferry.operators.findings import as_findings
-from rowferry.operators.joins import lookup, matching, without
+from rowferry.jobs.messaging.threads import orphaned_messages
+from rowferry.jobs.registry.release import dropped_entries, obsolete_names
+from rowferry.jobs.tables import RETIRED_RECORDS, setup
+from rowferry.operators.joins import lookup, matching, upsert, without
 from rowferry.operators.registry import NAME, RECORD, named_records, pin_entries, record_ids
 from rowferry.operators.retirement import cells, repoint, retain_referenced, retire_structures
 from rowferry.sources.scratch import materialize
@@ -27,7 +26,8 @@ HISTORY_COLUMNS = ["salary_rule_id", "category_id", "input_type_id"]
 def retire_pay_structures(db: Snapshot) -> Outcome:
     """Archive dropped pay structures with all their rules, and move their contracts to the remaining type.
 
-    What is archived is also pinned, so that the clean-up leaves it and old payslips stay readable.
+    What is archived is also pinned and listed in `retired_records`, so that neither the clean-up nor the deletion of
+    obsolete records takes it, and old payslips stay readable.
     """
     registry, contracts = db["external_ids"], db["hr_contracts"]
     obsolete = matching(registry.where(F.col("model").isin(*STRUCTURE_MODELS)), obsolete_names(db["app_modules"]), NAME)
@@ -54,19 +54,11 @@ def retire_pay_structures(db: Snapshot) -> Outcome:
         "setup_records": configuration.drop("action"),
         "hr_contracts": repoint(contracts, "structure_type_id", retired_types, replacement),
         "external_ids": pin_entries(registry, retired.withColumnRenamed("id", "res_id"), RECORD),
+        RETIRED_RECORDS: upsert(db.get(RETIRED_RECORDS), retired.drop("model"), ["id"]),
     }
     return Outcome(report, tables)
 
 
-def _dropped_entries(db: Snapshot) -> DataFrame:
-    """The unpinned payroll entries of installed modules that the release no longer ships."""
-    modules = db["app_modules"]
-    loose = db["external_ids"].where("noupdate IS NOT TRUE").where(F.col("model").isin(*HISTORY_MODELS))
-    return without(
-        matching(loose, module_names(modules, "state = 'installed'"), "module"), shipped_names(modules), NAME
-    )
-
-
 @job("setup_records", "external_ids", "app_modules", "payslip_lines")
 def keep_used_payroll_records(db: Snapshot) -> Outcome:
     """Delete the rules, categories and input types that the release drops, except those still referred to.
@@ -76,7 +68,8 @@ def keep_used_payroll_records(db: Snapshot) -> Outcome:
     that lose theirs are reported.
     """
     old = db.origin
-    dropped = materialize(_dropped_entries(old))
+    payroll_entries = old["external_ids"].where(F.col("model").isin(*HISTORY_MODELS))
+    dropped = materialize(dropped_entries(payroll_entries, old["app_modules"]))
     records = setup(old, *HISTORY_MODELS).select("id", "model", "active")
     candidates = matching(records, named_records(dropped), ["model", "id"])
     references = cells(old["setup_records"], ["parent_id", "category_id"])
@@ -92,10 +85,5 @@ def keep_used_payroll_records(db: Snapshot) -> Outcome:
     registry = without(db["external_ids"], report.where("NOT kept"), record)
     registry = pin_entries(registry, matching(dropped, report.where("kept"), record), ["id"])
     tables = {"setup_records": configuration.drop("kept", "kept_active"), "external_ids": registry}
-    return Outcome(report, tables, _orphaned_messages(db, report.where("NOT kept")) if "messages" in db else None)
-
-
-def _orphaned_messages(db: Snapshot, deleted: DataFrame) -> DataFrame:
-    threads = db["messages"].where(F.col("model").isin(*HISTORY_MODELS)).select("id", "model", "res_id")
-    orphaned = matching(threads, deleted, {"model": "model", "id": "res_id"}).distinct()
-    return as_findings(orphaned, "messages", "record_deleted", "model || ' ' || res_id")
+    threads = db["messages"].where(F.col("model").isin(*HISTORY_MODELS)) if "messages" in db else None
+    return Outcome(report, tables, orphaned_messages(threads, report.where("NOT kept")))

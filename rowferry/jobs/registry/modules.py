@@ -21,7 +21,7 @@ from rowferry.sources.snapshot import Outcome, Snapshot
 HANDOVER_ORDER = ("renamed", "merged", "removed")
 
 
-def _handovers(modules: DataFrame) -> DataFrame:
+def handover_routes(modules: DataFrame) -> DataFrame:
     """(module, new_module) for each module whose entries end up elsewhere."""
     leaving = modules.where("successor IS NOT NULL")
     routes = leaving.selectExpr("name AS module", "name AS new_module")
@@ -47,7 +47,7 @@ def apply_module_map(db: Snapshot) -> Outcome:
     name to another is left out and reported.
     """
     registry, modules = db["external_ids"], db["app_modules"]
-    handovers = _handovers(modules)
+    handovers = handover_routes(modules)
     merged = materialize(merge_namespaces(registry, handovers))
     outcome = first_case([("winner_id IS NOT NULL", "clash"), ("module != old_module", "moved")], "kept")
     return Outcome(

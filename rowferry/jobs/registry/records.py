@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from rowferry.frames import union_all
 from rowferry.jobs.framework import job
 from rowferry.jobs.registry.release import module_names, obsolete_names
+from rowferry.jobs.tables import RETIRED_RECORDS
 from rowferry.operators.findings import as_findings
-from rowferry.operators.joins import best_per_key, matching
+from rowferry.operators.joins import best_per_key, matching, without
 from rowferry.operators.loading import load_resolvable
 from rowferry.operators.registry import NAME, register
 from rowferry.operators.retirement import Dependency, cascade_delete, cells, delete_by_external_id
@@ -70,15 +71,20 @@ def _shipped_records(modules: DataFrame) -> DataFrame:
 
 @job("app_modules", "external_ids", "setup_records")
 def delete_obsolete_records(db: Snapshot) -> Outcome:
-    """Delete the configuration records that the release declares obsolete, unless something refers to them."""
+    """Delete the configuration records that the release declares obsolete, unless something refers to them.
+
+    Records that an earlier job has retired instead, for the sake of history, are left alone.
+    """
+    names = obsolete_names(db["app_modules"])
+    if RETIRED_RECORDS in db:
+        retired = matching(db["setup_records"], db[RETIRED_RECORDS], "id")
+        names = without(names, matching(db["external_ids"], retired, {"model": "model", "id": "res_id"}), NAME)
     references = union_all(
         cells(db[table], columns, ignore_own_id=table == "setup_records")
         for table, columns in RESTRICTING_COLUMNS.items()
         if table in db
     )
-    records, registry, decisions = delete_by_external_id(
-        db["setup_records"], db["external_ids"], obsolete_names(db["app_modules"]), references
-    )
+    records, registry, decisions = delete_by_external_id(db["setup_records"], db["external_ids"], names, references)
     blocked = decisions.where("outcome = 'blocked'")
     return Outcome(
         decisions.select(*NAME, "res_id", "outcome", "blockers"),

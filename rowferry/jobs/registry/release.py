@@ -2,7 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rowferry.operators.joins import matching, without
+from rowferry.operators.registry import NAME
 
 
 def shipped_names(modules: DataFrame) -> DataFrame:
@@ -20,5 +26,17 @@ def module_names(modules: DataFrame, where: str) -> DataFrame:
     return modules.where(where).selectExpr("name AS module")
 
 
+def installed_among(modules: DataFrame, names: Iterable[str]) -> list[str]:
+    """Those of a few named modules that are installed."""
+    found = modules.where(F.col("name").isin(sorted(set(names)))).where("state = 'installed'").select("name")
+    return [row.name for row in found.collect()]
+
+
+def dropped_entries(registry: DataFrame, modules: DataFrame) -> DataFrame:
+    """The unpinned entries of installed modules that the release no longer ships."""
+    loose = matching(registry.where("noupdate IS NOT TRUE"), module_names(modules, "state = 'installed'"), "module")
+    return without(loose, shipped_names(modules), NAME)
+
+
 def _names(modules: DataFrame, names: str) -> DataFrame:
     return modules.selectExpr("name AS module", f"explode(array_distinct({names})) AS name").where("name IS NOT NULL")

@@ -24,11 +24,14 @@ CHANGING_ROW_COUNTS = {
     "load_missing_records",
     "merge_deduction_types",
     "migrate_documents",
+    "purge_dropped_records",
     "reconcile_module_list",
+    "remove_retired_posts",
     "rename_external_ids",
     "retire_removed_modules",
     "seed_tax_tags",
     "unregister_retired_records",
+    "upgrade_accounting",
     "upgrade_payroll",
     "upgrade_registry",
 }
