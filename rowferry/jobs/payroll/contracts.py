@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from datetime import date
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowferry.jobs.framework import job
 from rowferry.jobs.tables import setup
 from rowferry.operators.backfill import match_catalog
-from rowferry.operators.calendars import plan_working_hours, working_intervals
-from rowferry.operators.columns import CopyPolicy, copy_column, fill_period, recode_values, rescale
+from rowferry.operators.calendars import Clock, plan_working_hours, working_intervals
+from rowferry.operators.columns import CopyPolicy, copy_column, fill_period, recode_values, recoded, rescale
 from rowferry.operators.findings import as_findings
+from rowferry.operators.joins import lookup
 from rowferry.operators.schema import add_columns, legacy, rename_schema, stash_columns
 from rowferry.sources.snapshot import Outcome, Snapshot
 
@@ -24,6 +27,20 @@ FALLBACK_PERIOD = (date(2024, 1, 1), date(2024, 12, 31))
 
 WORKING_DAYS_PER_MONTH = 25
 
+# The time zone in which the companies of each country plan.
+COUNTRY_ZONES = {
+    "BE": "Europe/Brussels",
+    "LU": "Europe/Brussels",
+    "DE": "Europe/Brussels",
+    "AU": "Australia/Sydney",
+    "MX": "America/Mexico_City",
+    "KE": "Africa/Nairobi",
+    "IN": "Asia/Kolkata",
+}
+
+# Shifts from these days run into the start and the end of European summer time.
+CLOCK_CHANGE_DAYS = ("2024-03-30", "2024-10-27")
+
 
 @job("hr_contracts")
 def migrate_states_and_periods(db: Snapshot) -> Outcome:
@@ -88,12 +105,43 @@ def plan_shift_ends(db: Snapshot, day: str = "2024-10-21", horizon_days: int = 8
 
     Shifts are planned from `day`, the day of the upgrade, on their company's calendar.
     """
-    attendances = db["companies"].selectExpr("id AS calendar_id", "inline(attendances)")
-    leaves = db["companies"].selectExpr("id AS calendar_id", "inline(leaves)")
-    intervals = working_intervals(attendances, leaves, date.fromisoformat(day), horizon_days)
+    clock, calendars = Clock(f"DATE'{date.fromisoformat(day)}'"), db["companies"].withColumnRenamed("id", "calendar_id")
     shifts = db["hr_contracts"].drop("end_time", "duration_days")
-    contracts = plan_working_hours(shifts, "company_id", "shift_start", "shift_hours", intervals, horizon_days)
+    contracts = _plan(shifts, "company_id", calendars, clock, horizon_days)
     return Outcome(
         contracts.select("id", "planned", "end_time", "duration_days"),
-        tables={"hr_contracts": contracts.drop("planned")},
+        tables={"hr_contracts": contracts.drop("planned", "ends_at")},
     )
+
+
+@job("hr_contracts", "companies", preview=True)
+def plan_shifts_across_zones(
+    db: Snapshot,
+    days: Sequence[str] = CLOCK_CHANGE_DAYS,
+    zones: Mapping[str, str] = COUNTRY_ZONES,
+    default_zone: str = "UTC",
+    horizon_days: int = 84,
+) -> Outcome:
+    """Plan every shift from each of `days` in its company's time zone, into the table `planned_shifts`.
+
+    `zones` gives the zone per country. Working time is elapsed time, so a shift over a change of the clocks ends an
+    hour earlier or later on the local clock. A repeated or skipped local time takes the zone's standard offset.
+    """
+    plan_day = F.explode(F.lit(sorted(set(map(date.fromisoformat, days)))).cast("array<date>")).alias("plan_day")
+    calendar_id = F.struct("company_id", "plan_day")
+    zone = recoded("country", zones, default=default_zone).alias("zone")
+    companies = db["companies"].select(F.expr("id AS company_id"), zone, "attendances", "leaves")
+    calendars = companies.select("*", plan_day).withColumn("calendar_id", calendar_id)
+    contracts = db["hr_contracts"].select("id", "company_id", "shift_start", "shift_hours")
+    zoned = lookup(contracts, companies.select("company_id", "zone"), "company_id").fillna({"zone": default_zone})
+    shifts = zoned.select("*", plan_day).withColumn("calendar_id", calendar_id)
+    report = _plan(shifts, "calendar_id", calendars, Clock("plan_day", "zone"), horizon_days).select(
+        "id", "plan_day", "zone", "planned", "end_time", "duration_days", "ends_at"
+    )
+    return Outcome(report, {"planned_shifts": report})
+
+
+def _plan(contracts: DataFrame, calendar: str, calendars: DataFrame, clock: Clock, horizon_days: int) -> DataFrame:
+    attendances, leaves = (calendars.selectExpr("*", f"inline({name})") for name in ("attendances", "leaves"))
+    intervals = working_intervals(attendances, leaves, clock, horizon_days)
+    return plan_working_hours(contracts, calendar, "shift_start", "shift_hours", intervals, clock, horizon_days)

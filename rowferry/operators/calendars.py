@@ -1,12 +1,16 @@
-"""Spending working hours on a calendar. Instants are wall-clock microseconds since the planning day began."""
+"""Spending working hours on a calendar, by the wall clock or in a time zone.
+
+Times are microseconds since the planning day began: a *reading* on the local clock, an *instant* in UTC.
+"""
 
 from __future__ import annotations
 
-from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rowferry.frames import union_all
 from rowferry.functions.clock import clock_shift_end, finite, hours_or_zero
 
 SECOND = 1_000_000
@@ -15,67 +19,102 @@ HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
 
-def working_intervals(attendances: DataFrame, leaves: DataFrame, day: date, horizon_days: int) -> DataFrame:
-    """Each calendar's working time from `day` on, as disjoint half-open intervals that do not pass midnight.
+class Clock(NamedTuple):
+    """SQL for each row's planning `day` and time zone `tz`. Without a zone, readings and instants are the same.
+
+    The methods turn SQL for the one into SQL for the other, whatever the session's own zone is.
+    """
+
+    day: str
+    tz: str | None = None
+
+    def reading(self, instant: str) -> str:
+        return self._shifted("from_utc_timestamp", instant)
+
+    def first_instant(self, reading: str) -> str:
+        """When the clock shows this for the first time. A skipped reading takes the offset from before the change."""
+        return self._shifted("to_utc_timestamp", reading)
+
+    def instant(self, reading: str) -> str:
+        """The instant that a reading names. One that is repeated or skipped takes the standard offset."""
+        if self.tz is None:
+            return reading
+        next_day = f"{reading} + {DAY}"
+        by_next_offset = f"{reading} - ({self.reading(next_day)} - ({next_day}))"
+        return f"IF({self.reading(by_next_offset)} = {reading}, {by_next_offset}, {self.first_instant(reading)})"
+
+    def _shifted(self, conversion: str, time: str) -> str:
+        if self.tz is None:
+            return time
+        start = f"unix_date({self.day}) * {DAY}"
+        return f"(unix_micros({conversion}(timestamp_micros({start} + {time}), {self.tz})) - {start})"
+
+
+def working_intervals(attendances: DataFrame, leaves: DataFrame, clock: Clock, horizon_days: int) -> DataFrame:
+    """Each calendar's working time from its planning day on, as disjoint half-open intervals within one local date.
 
     `attendances` has (calendar_id, weekday, hour_from, hour_to) with Monday as 0, and `leaves` has
-    (calendar_id, starts, ends). Both may overlap; incomplete and reversed rows are ignored. Returns
-    (calendar_id, opens, closes).
+    (calendar_id, starts, ends), both in local time and with the columns that `clock` reads. Both may overlap;
+    incomplete and reversed rows are ignored. Returns (calendar_id, opens, closes, date_no) with instants, so an
+    interval in which the clocks change is as long as the time that passes.
     """
     horizon = horizon_days * DAY
 
     def clipped(seconds: str) -> str:
         return f"CAST(least(greatest({seconds}, 0), {horizon // SECOND}) * {SECOND} AS bigint)"
 
-    first_day = f"pmod(weekday - {day.weekday()}, 7)"
-    work = (
-        attendances.where(F.expr("weekday BETWEEN 0 AND 6") & (finite("hour_from") < finite("hour_to")))
-        .selectExpr("*", f"explode(sequence({first_day} - 7, {horizon_days} + 6, 7)) AS day")
-        .selectExpr(
-            "calendar_id",
-            clipped("day * 86400D + round(hour_from * 3600)") + " AS opens",
-            clipped("day * 86400D + round(hour_to * 3600)") + " AS closes",
-        )
-    )
-    since = f"- TIMESTAMP_NTZ'{day.isoformat()}' AS decimal(24, 6)"
-    away = leaves.where("starts < ends").selectExpr(
-        "calendar_id", clipped(f"CAST(starts {since})") + " AS opens", clipped(f"CAST(ends {since})") + " AS closes"
-    )
+    def timed(spans: DataFrame, first_second: str, last_second: str) -> DataFrame:
+        read = spans.selectExpr("*", f"{clipped(first_second)} AS _from", f"{clipped(last_second)} AS _to")
+        instants = read.selectExpr("*", f"{clock.instant('_from')} AS opens", f"{clock.instant('_to')} AS closes")
+        # A span that starts in a skipped hour can end before it starts.
+        return instants.withColumn("closes", F.greatest("opens", "closes"))
+
+    days = f"explode(sequence(pmod(weekday - weekday({clock.day}), 7) - 7, {horizon_days} + 6, 7)) AS _day"
+    weekly = attendances.where(F.expr("weekday BETWEEN 0 AND 6") & (finite("hour_from") < finite("hour_to")))
+    work = timed(weekly.selectExpr("*", days), *(f"_day * 86400D + round(hour_{end} * 3600)" for end in ("from", "to")))
+    since = f"- CAST({clock.day} AS timestamp_ntz) AS decimal(24, 6)"
+    away = timed(leaves.where("starts < ends"), f"CAST(starts {since})", f"CAST(ends {since})")
 
     # A sweep over all boundaries counts the attendances and leaves in force. Midnights only cut intervals.
-    midnights = f"explode(sequence((opens div {DAY}) * {DAY}, closes, {DAY}))"
-    boundaries = (
-        work.selectExpr("calendar_id", "stack(2, opens, 1, 0, closes, -1, 0) AS (opens, at_work, on_leave)")
-        .union(away.selectExpr("calendar_id", "stack(2, opens, 0, 1, closes, 0, -1)"))
-        .union(work.selectExpr("calendar_id", midnights, "0", "0"))
-    )
+    midnights = work.selectExpr("*", f"explode(sequence((_from div {DAY}) * {DAY}, _to, {DAY})) AS _midnight")
+    changes = [
+        work.selectExpr("*", "stack(2, opens, 1, 0, closes, -1, 0) AS (_at, at_work, on_leave)"),
+        away.selectExpr("*", "stack(2, opens, 0, 1, closes, 0, -1) AS (_at, at_work, on_leave)"),
+        midnights.selectExpr("*", f"{clock.first_instant('_midnight')} AS _at", "0 AS at_work", "0 AS on_leave"),
+    ]
+    boundary = ["calendar_id", "_at AS opens", f"{clock.reading('_at')} div {DAY} AS date_no", "at_work", "on_leave"]
     so_far = Window.partitionBy("calendar_id").orderBy("opens")
     working = (F.sum("at_work").over(so_far) > 0) & (F.sum("on_leave").over(so_far) == 0)
-    swept = boundaries.withColumns({"closes": F.lead("opens").over(so_far), "working": working})
-    return swept.where("working AND opens < closes").select("calendar_id", "opens", "closes")
+    swept = union_all(rows.selectExpr(*boundary) for rows in changes).withColumns(
+        {"closes": F.lead("opens").over(so_far), "working": working}
+    )
+    return swept.where("working AND opens < closes").select("calendar_id", "opens", "closes", "date_no")
 
 
 def plan_working_hours(
-    shifts: DataFrame, calendar: str, start: str, duration: str, intervals: DataFrame, horizon_days: int
+    shifts: DataFrame, calendar: str, start: str, duration: str, intervals: DataFrame, clock: Clock, horizon_days: int
 ) -> DataFrame:
-    """Add where each shift ends: `planned`, the hour `end_time` and the dates worked, `duration_days`.
+    """Add where each shift ends: `planned`, the local hour `end_time`, the dates worked `duration_days`, and `ends_at`.
 
-    A shift begins at the hour `start` of the planning day and lasts `duration` working hours. One that the
-    calendar cannot hold before the horizon is not `planned` and runs by the clock instead.
+    A shift begins at the local hour `start` of its planning day and lasts `duration` elapsed working hours; `ends_at`
+    is in UTC. One that the calendar cannot hold before the horizon is not `planned`: it runs by the wall clock instead,
+    and has no `ends_at`.
 
     Intervals carry the running total of working time, so a shift needs two lookups however long it is: the
     total at its start, and the interval in which that total has grown by its duration.
     """
     in_order = "OVER (PARTITION BY calendar_id ORDER BY opens)"
+    # In any zone, the planning day lies between these instants.
+    earliest, latest = (0, DAY) if clock.tz is None else (-DAY, 2 * DAY)
     timeline = intervals.selectExpr(
         "*",
-        f"lag(closes, 1, 0) {in_order} AS idle_since",
+        f"lag(closes, 1, {earliest}L) {in_order} AS idle_since",
         f"sum(closes - opens) {in_order} - (closes - opens) AS worked",
-        f"dense_rank() OVER (PARTITION BY calendar_id ORDER BY opens div {DAY}) AS day_no",
+        "dense_rank() OVER (PARTITION BY calendar_id ORDER BY date_no) AS day_no",
     )
     found = "struct(opens, worked, day_no)"
-    by_clock = timeline.where(f"idle_since < {DAY}").selectExpr(
-        "calendar_id", "idle_since AS low", f"least(closes, {DAY}) AS high", f"{found} AS _first"
+    by_clock = timeline.where(f"idle_since < {latest}").selectExpr(
+        "calendar_id", "idle_since AS low", f"least(closes, {latest}) AS high", f"{found} AS _first"
     )
     by_total = timeline.selectExpr(
         "calendar_id", "worked AS low", "worked + closes - opens AS high", f"{found} AS _last"
@@ -88,6 +127,7 @@ def plan_working_hours(
         f"IF({plannable}, CAST({minutes} AS bigint) * {MINUTE}, NULL) AS _begins",
         f"IF({plannable}, CAST(round(_hours * 3600) AS bigint) * {SECOND}, NULL) AS _length",
     )
+    timed = timed.withColumn("_begins", F.expr(clock.instant("_begins")))
     started = _containing(timed, calendar, "_begins", by_clock).withColumn(
         "_total", F.expr("_first.worked + greatest(_begins - _first.opens, 0) + _length")
     )
@@ -95,9 +135,11 @@ def plan_working_hours(
     ended = _containing(started, calendar, "_total - least(_length, 1)", by_total).withColumn(
         "_ends", F.expr("_last.opens + _total - _last.worked")
     )
+    ended = ended.withColumn("_reads", F.expr(clock.reading("_ends")))
 
-    planned = F.expr(f"(_ends < {horizon_days * DAY}) IS TRUE")
-    end_hour = f"IF(_length = 0 AND _hour < 1, 0, _ends div {HOUR} % 24) + (_ends div {MINUTE} % 60) / 60"
+    planned = F.expr(f"(_reads < {horizon_days * DAY}) IS TRUE")
+    ends_at = F.expr(f"timestampadd(MICROSECOND, _ends, CAST({clock.day} AS timestamp_ntz))")
+    end_hour = f"IF(_length = 0 AND _hour < 1, 0, _reads div {HOUR} % 24) + (_reads div {MINUTE} % 60) / 60"
     dates_worked = F.expr("_last.day_no - _first.day_no + 1L")
     by_the_clock = clock_shift_end("_hour", "_hours")
     return ended.select(
@@ -105,6 +147,7 @@ def plan_working_hours(
         planned.alias("planned"),
         F.when(planned, F.expr(end_hour)).otherwise(by_the_clock.hour).alias("end_time"),
         F.when(planned, dates_worked).otherwise(by_the_clock.days).alias("duration_days"),
+        F.when(planned, ends_at).alias("ends_at"),
     )
 
 

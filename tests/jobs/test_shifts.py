@@ -1,14 +1,15 @@
 """Shift planning against a walk through the calendar, one second at a time."""
 
 import math
-from datetime import datetime
+from datetime import UTC, date, datetime, time, timedelta
+from zoneinfo import ZoneInfo
 
 import numpy as np
 import pytest
 
-from rowferry.jobs.payroll.contracts import plan_shift_ends
+from rowferry.jobs.payroll.contracts import CLOCK_CHANGE_DAYS, COUNTRY_ZONES, plan_shift_ends, plan_shifts_across_zones
 from rowferry.sources.files import open_snapshot
-from tests.helpers import bag, database, rows
+from tests.helpers import bag, configured, database, rows
 
 MONDAY = datetime(2024, 10, 21)
 DAY = 86_400
@@ -88,3 +89,83 @@ def test_edges_of_intervals_days_and_the_horizon(spark, calendar, expected):
     ]
     report = plan_shift_ends(spark, database(companies=[{"id": 1, **calendar}], hr_contracts=contracts))
     assert [row[1:] for row in rows(report)] == list(expected.values())
+
+
+class ZonedCalendar:
+    """A company's working seconds from one day on, as seconds of the epoch."""
+
+    def __init__(self, company, day, zone):
+        self.zone, self.midnight = ZoneInfo(zone), datetime.combine(day, time())
+        first = self.instant(0)
+        working = np.zeros(self.instant(HORIZON) - first, bool)
+
+        def between(*edges):
+            return slice(*(self.instant(min(max(edge, 0), HORIZON)) - first for edge in edges))
+
+        for weekday, opens, closes in complete(company and company.attendances):
+            for ahead in range(-7, 91):
+                if (day.weekday() + ahead) % 7 == weekday and -math.inf < opens < closes < math.inf:
+                    working[between(ahead * DAY + round(opens * 3600), ahead * DAY + round(closes * 3600))] = True
+        for starts, ends in complete(company and company.leaves):
+            if starts < ends:
+                working[between(*(int((edge - self.midnight).total_seconds()) for edge in (starts, ends)))] = False
+        self.seconds = np.flatnonzero(working) + first
+        self.dates = [(self.midnight + timedelta(ahead)).replace(tzinfo=self.zone).timestamp() for ahead in range(86)]
+
+    def instant(self, local_seconds):
+        """Of the two readings of a repeated or skipped time, the later one has the standard offset."""
+        local = self.midnight + timedelta(seconds=local_seconds)
+        return int(max(local.replace(tzinfo=self.zone, fold=fold).timestamp() for fold in (0, 1)))
+
+    def walk(self, start, hours):
+        start, hours = (value if value is not None and math.isfinite(value) else 0.0 for value in (start, hours))
+        if hours >= 0 and 0 <= start < 24:
+            begins, length = self.instant(int(start) * 3600 + min(59, round(start % 1 * 60)) * 60), round(hours * 3600)
+            spent = self.seconds[np.searchsorted(self.seconds, begins) :][: max(length, 1)]
+            if len(spent) == max(length, 1) and (ends := int(spent[-1]) + bool(length)) < self.dates[84]:
+                local = datetime.fromtimestamp(ends, self.zone)
+                hour = 0 if not length and start < 1 else local.hour
+                days = int(np.count_nonzero(np.diff(np.searchsorted(spent, np.array(self.dates, int)))))
+                return True, hour + local.minute / 60, days, local.astimezone(UTC).replace(tzinfo=None)
+        return *walk(np.array([], int), start, hours), None
+
+
+def walk_in_zones(source, days, zones):
+    contracts, companies = source["hr_contracts"].collect(), {row.id: row for row in source["companies"].collect()}
+    for company in {contract.company_id for contract in contracts}:
+        zone = zones.get(companies[company].country, "UTC") if company in companies else "UTC"
+        own = [contract for contract in contracts if contract.company_id == company]
+        for day in map(date.fromisoformat, days):
+            calendar = ZonedCalendar(companies.get(company), day, zone)
+            yield from ((each.id, day, zone, *calendar.walk(each.shift_start, each.shift_hours)) for each in own)
+
+
+@pytest.mark.parametrize("folder", ["tables", "damaged_tables"])
+def test_every_shift_ends_where_the_walk_through_its_zone_does(spark, request, folder):
+    source = open_snapshot(spark, request.getfixturevalue(folder))
+    expected = walk_in_zones(source, CLOCK_CHANGE_DAYS, COUNTRY_ZONES)
+    assert bag(plan_shifts_across_zones(spark, source).collect()) == bag(expected)
+
+
+def test_shifts_and_calendars_within_changed_hours_whatever_the_session_zone(spark):
+    # Besides the usual change at night: one of half an hour, and one that skips and repeats midnight.
+    zones = {"BE": "Europe/Brussels", "LH": "Australia/Lord_Howe", "CU": "America/Havana"}
+    days = ["2024-03-09", "2024-03-30", "2024-03-31", "2024-04-07", "2024-10-06", "2024-10-27", "2024-11-02"]
+    hours = [(0.5, 1.0), (1.75, 2.25), (2.5, 3.0), (3.25, 4.0), (23.5, 24.25)]
+    nights = [{"weekday": day, "hour_from": opens, "hour_to": closes} for day in (5, 6) for opens, closes in hours]
+    changes = datetime(2024, 3, 31, 2, 30), datetime(2024, 10, 27, 2, 30)
+    leaves = [{"starts": starts, "ends": starts + timedelta(minutes=45)} for starts in changes]
+    calendars = [{"attendances": ALWAYS}, {"attendances": nights}, {"attendances": ALWAYS, "leaves": leaves}]
+    companies = [{"country": country, **calendar} for country in zones for calendar in calendars]
+    shifts = [(start, length) for start in (0, 0.5, 1.75, 2.5, 3, 23) for length in (0, 0.5, 1, 2.25, 24, 49)]
+    contracts = [(key, *shift) for key in range(len(companies) + 1) for shift in shifts]
+    columns = "id", "company_id", "shift_start", "shift_hours"
+    source = database(
+        companies=[{"id": key, **company} for key, company in enumerate(companies)],
+        hr_contracts=[dict(zip(columns, (key, *row))) for key, row in enumerate(contracts)],
+    )
+    with configured({"spark.sql.session.timeZone": "America/New_York"}):
+        found = plan_shifts_across_zones(spark, source, days=days, zones=zones).collect()
+    assert bag(found) == bag(walk_in_zones(source, days, zones))
+    round_the_clock = {str(row.plan_day): row[4:6] for row in found if row.id == contracts.index((0, 0, 24))}
+    assert (round_the_clock["2024-03-31"], round_the_clock["2024-10-27"]) == ((1, 2), (23, 1))
