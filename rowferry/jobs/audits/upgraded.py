@@ -79,7 +79,7 @@ def audit_edges(new: Snapshot) -> Outcome:
         F.expr("sum(IF(inherited, count, 0)) AS inherited"),
         F.expr("sum(IF(reason = 'broken_reference', count, 0)) AS broken"),
     )
-    report = _with_results(counts, (edge for edges in EDGES.values() for edge in edges), "broken")
+    report = with_results(counts, (edge for edges in EDGES.values() for edge in edges), "broken")
     problems = tally.where("reason IS NOT NULL").select("edge", "reason", "listed.*")
     detail = "edge || ': ' || model || ' ' || id"
     findings = as_findings(problems, F.col("table_name"), F.col("reason"), detail, key="row_id")
@@ -144,7 +144,7 @@ def audit_certificates(new: Snapshot) -> Outcome:
         mappings_to(new, table).join(live.where(F.col("target_model") == table).drop("target_model"), "target_id")
         for table in (CERTIFICATES, KEYS)
     )
-    mappings = lookup(new[migration.CROSSWALK], live, ["target_model", "target_id"], found="live")
+    mappings = lookup(migration.stored_crosswalk(new), live, ["target_model", "target_id"], found="live")
     sources = lookup(lookup(sources, certificates, OWNER), keys.selectExpr(*OWNER, "target_id AS key_id"), OWNER)
 
     signed = old["doc_files"].where("certificate_id IS NOT NULL").selectExpr("id", "certificate_id AS old_id")
@@ -161,7 +161,7 @@ def audit_certificates(new: Snapshot) -> Outcome:
     subjects = materialize(union_all(labelled))
     fails = F.expr("holds IS NOT TRUE")
     counts = subjects.groupBy("code").agg(F.count("*").alias("checked"), F.count_if(fails).alias("failed"))
-    report = _with_results(counts, rules, "failed")
+    report = with_results(counts, rules, "failed")
     findings = as_findings(subjects.where(fails), F.col("table_name"), F.expr("code || '_failed'"))
     return Outcome(report, findings=findings, totals=check_totals(report))
 
@@ -187,7 +187,7 @@ def _references(db: Snapshot) -> DataFrame:
     return with_model_names(db, complete, old=True)
 
 
-def _with_results(counts: DataFrame, names: Iterable[str], failures: str) -> DataFrame:
+def with_results(counts: DataFrame, names: Iterable[str], failures: str) -> DataFrame:
     """One row per name, the first column of `counts`. It passes only if it checked something and nothing failed."""
     label = counts.columns[0]
     declared = literal_frame(counts.sparkSession, ({label: name} for name in names), f"{label} string")

@@ -2,21 +2,26 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowferry.functions.basics import first_case
+from rowferry.functions.basics import first_case, is_empty
 from rowferry.functions.signing import private_key
-from rowferry.jobs.certificates.migration import (
-    CERTIFICATES,
-    CROSSWALK,
-    OWNER,
-    consolidate,
-    mappings_to,
-    migrate_certificates,
-    outcome_totals,
-)
+from rowferry.jobs.certificates import migration
+from rowferry.jobs.certificates.migration import CERTIFICATES, CROSSWALK, OWNER
 from rowferry.jobs.framework import job
-from rowferry.operators.certificates import bundled_keys, read_certificates
+from rowferry.operators.bundles import open_bundles
+from rowferry.operators.certificates import (
+    PEM_PLAIN_KEY,
+    bundled_keys,
+    certificate_format,
+    decimal_digits,
+    from_pem,
+    is_whole,
+    read_certificates,
+    to_pem,
+)
+from rowferry.operators.entities import SOURCE
 from rowferry.operators.findings import as_findings
 from rowferry.operators.joins import lookup
 from rowferry.sources.scratch import materialize
@@ -24,73 +29,112 @@ from rowferry.sources.snapshot import Outcome, Snapshot
 
 UPLOADS = "certificate_files"
 
+# What an X.509 file states.
+DETAILS = {
+    "serial_number": "string",
+    "common_name": "string",
+    "date_start": "timestamp_ntz",
+    "date_end": "timestamp_ntz",
+    "pem": "string",
+    "key_pem": "string",
+}
+
 
 @job(UPLOADS)
-def migrate_certificate_files(db: Snapshot, valid: str = "valid_until IS NOT NULL OR format = 'pkcs12'") -> Outcome:
+def migrate_certificate_files(db: Snapshot, valid: str = "status IN ('loaded', 'locked')") -> Outcome:
     """Add the uploaded X.509 files and PKCS#12 bundles to `certificates`, with a crosswalk.
 
-    A file is taken if the details that it states meet the SQL condition `valid`. Others are reported, and so are
-    bundles: they are stored with their password, but only the application can open them.
+    A file is taken if what `describe_files` says of it meets the SQL condition `valid`. The others, cut-off ones among
+    them, are reported. So is a bundle that its password does not open: it is stored, so that this can be corrected.
     """
-    described = read_certificates(db[UPLOADS], "content").select("id", "format", F.expr(valid).alias("readable"))
-    rows = db[UPLOADS].join(materialize(described), "id").selectExpr(
-        f"'{UPLOADS}' AS source_model",
-        "'content' AS source_field",
-        "id AS source_id",
+    files = db[UPLOADS].selectExpr(f"'{UPLOADS}' AS source_model", "'content' AS source_field", "id AS source_id", "*")
+    judged = describe_files(files).selectExpr(
+        *SOURCE,
         f"ifnull(nullif(name, ''), '{UPLOADS} ' || id) AS name",
         "true AS active",
         "company_id",
-        "IF(format = 'pkcs12', password, NULL) AS password",
-        "IF(readable, format, NULL) AS file_format",
-        "content",
+        "IF(status = 'locked' OR content_format = 'pkcs12', password, NULL) AS password",
+        f"IF({valid}, IF(status = 'locked', 'pkcs12', content_format), NULL) AS file_format",
+        "status",
     )
-    table, crosswalk, outcomes = consolidate(db, CERTIFICATES, rows, "file_format IS NOT NULL")
-    report = outcomes.join(rows.select("source_id", "file_format"), "source_id").selectExpr(
-        "source_id AS file_id", "outcome", "file_format", "id AS certificate_id"
+    judged = materialize(judged)
+    rows = judged.drop("status")
+    table, crosswalk, outcomes = migration.consolidate(db, CERTIFICATES, rows, "file_format IS NOT NULL", files)
+    decided = outcomes.join(judged.select("source_id", "file_format", "status"), "source_id")
+    reason = first_case([("outcome = 'failed'", "certificate_invalid"), ("status = 'locked'", "bundle_not_opened")])
+    return Outcome(
+        decided.selectExpr("source_id AS file_id", "outcome", "file_format", "id AS certificate_id"),
+        tables={CERTIFICATES: table, CROSSWALK: crosswalk},
+        findings=as_findings(decided.where(reason.isNotNull()), UPLOADS, reason, key="source_id"),
+        totals=migration.outcome_totals(outcomes),
     )
-    reasons = {"outcome = 'failed'": "certificate_invalid", "file_format = 'pkcs12'": "bundle_not_opened"}
-    reason = first_case(reasons.items())
-    findings = as_findings(report.where(reason.isNotNull()), UPLOADS, reason, key="file_id")
-    return Outcome(report, {CERTIFICATES: table, CROSSWALK: crosswalk}, findings, outcome_totals(outcomes))
 
 
-@job(*migrate_certificates.needs)
+@job(*migration.migrate_certificates.needs)
 def derive_certificate_details(db: Snapshot) -> Outcome:
-    """Work out each certificate's format, serial number, subject and validity, and extract bundled keys.
+    """Work out each certificate's format, serial number, subject and validity, and extract the keys inside its file.
 
-    If no job has migrated certificates yet, that is done first, uploaded files included. What a file does not state
-    is null. The details go to `certificate_details`, and the keys found inside certificate files to `bundled_keys`.
+    There is a row for every uploaded file, and one of format `toy` for every old certificate with a marker, which
+    states no details. Those that are `loaded` go to `certificate_details`, with their content, their PEM text and the
+    id that a migration has given them, and their keys to `bundled_keys`. The others are reported.
     """
-    migrated = {}
-    if CERTIFICATES not in db:
-        migrated |= migrate_certificates.transform(db).tables
-        if UPLOADS in db:
-            migrated = {name: materialize(table) for name, table in migrated.items()}
-            migrated |= migrate_certificate_files.transform(db.replacing(migrated)).tables
-    after = db.replacing(migrated)
-    certificates = after[CERTIFICATES].withColumnRenamed("id", "certificate_id").withColumn(
-        "keys", bundled_keys("content")
+    marked = migration.signing_sources(db, {}).where("cert_status = 'created'")
+    found = marked.select(
+        *OWNER,
+        F.expr("'loaded' AS status"),
+        F.expr("'toy' AS content_format"),
+        *(F.lit(None).cast(kind).alias(name) for name, kind in DETAILS.items()),
+        F.expr("sign_cert AS content"),
     )
+    if UPLOADS in db:
+        uploads = describe_files(db[UPLOADS]).selectExpr(f"'{UPLOADS}' AS source_model", "id AS source_id", "*")
+        found = found.union(uploads.select(*found.columns))
+    found = materialize(found)
 
-    details = read_certificates(certificates, "content").selectExpr(
-        "certificate_id",
-        "format",
-        "serial_number",
-        "subject",
-        "valid_from",
-        "valid_until",
-        "size(keys) AS bundled_keys",
-    )
-    extracted = certificates.selectExpr("certificate_id", "fingerprint", "posexplode(keys) AS (position, text)")
-    key = private_key("content")
-    keys = extracted.withColumn("content", F.encode("text", "ISO-8859-1")).select(
-        "certificate_id",
-        "position",
-        "content",
-        F.ifnull(key.lock != "", F.col("text").contains("ENCRYPTED")).alias("locked"),
-        (key.fingerprint == F.col("fingerprint")).alias("fits"),
+    loaded = found.where("status = 'loaded'").drop("status")
+    if CROSSWALK in db:
+        migrated = migration.mappings_to(db, CERTIFICATES).withColumnRenamed("target_id", "certificate_id")
+        loaded = lookup(loaded, migrated, OWNER)
+    texts = F.when(F.isnull("key_pem"), bundled_keys("content")).otherwise(F.array("key_pem"))
+    keys = found.where("status = 'loaded'").select(*OWNER, F.posexplode(texts).alias("position", "text"))
+    locked = F.ifnull(private_key("content").lock != "", F.col("text").contains("ENCRYPTED"))
+    keys = keys.withColumn("content", F.encode("text", "ISO-8859-1")).withColumn("locked", locked).drop("text")
+    tables = {"certificate_details": loaded.drop("key_pem"), "bundled_keys": keys}
+
+    hashes = [F.sha1("pem").alias("pem_sha1"), F.sha1("key_pem").alias("key_sha1")]
+    unread = found.where("status != 'loaded'")
+    return Outcome(
+        found.select(*OWNER, "status", "content_format", *DETAILS, *hashes).drop("pem", "key_pem"),
+        tables={name: migration.with_source_models(db, table) for name, table in tables.items()},
+        findings=as_findings(unread, UPLOADS, F.expr("'certificate_' || status"), key="source_id"),
     )
-    report = lookup(details, mappings_to(after, CERTIFICATES), {"target_id": "certificate_id"}).select(
-        *OWNER, *details.columns
+
+
+def describe_files(files: DataFrame) -> DataFrame:
+    """Add to `files` (content, password, ...) their `status`, `content_format` and `DETAILS`.
+
+    A file's certificate is all of it (`der`), its first block (`pem`), or the one that belongs to a bundle's key
+    (`pkcs12`). The status is `loaded` if that is whole, even if it has expired, and otherwise `empty`, `locked` or
+    `invalid`, with nulls for the rest. The serial number is decimal, and `key_pem` an enclosed unencrypted key.
+    """
+    recognised = files.withColumn("content_format", certificate_format("content"))
+    bundle = F.when(F.expr("content_format = 'pkcs12'") & is_whole("content"), F.col("content"))
+    opened = open_bundles(recognised, bundle, "password").withColumns(
+        {
+            "_certificate": F.expr("IF(bundle_key IS NULL, content, bundle_certificate)"),
+            "_key": F.ifnull("bundle_key", from_pem("content", PEM_PLAIN_KEY)),
+        }
     )
-    return Outcome(report, {**migrated, "certificate_details": details, "bundled_keys": keys})
+    loaded = F.expr("valid_from IS NOT NULL AND valid_until IS NOT NULL")
+    status = first_case([(is_empty("content"), "empty"), ("bundle_locked", "locked"), (loaded, "loaded")], "invalid")
+    values = {
+        "content_format": F.col("content_format"),
+        "serial_number": decimal_digits("serial_number"),
+        "common_name": F.col("subject"),
+        "date_start": F.col("valid_from"),
+        "date_end": F.col("valid_until"),
+        "pem": to_pem("der", "CERTIFICATE"),
+        "key_pem": F.when(is_whole("_key"), to_pem("_key", "PRIVATE KEY")),
+    }
+    stated = (F.when(loaded, value).alias(name) for name, value in values.items())
+    return read_certificates(opened, "_certificate").select(*files.columns, status.alias("status"), *stated)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowferry.frames import union_all
@@ -12,10 +12,12 @@ from rowferry.functions.basics import first_case, is_empty
 from rowferry.functions.payloads import non_empty
 from rowferry.functions.signing import certificate_fingerprint, private_key
 from rowferry.jobs.framework import job
+from rowferry.jobs.tables import with_model_names
 from rowferry.operators.entities import SOURCE, Consolidation, migrate_with_crosswalk
 from rowferry.operators.findings import as_findings
 from rowferry.operators.joins import lookup
 from rowferry.operators.payloads import Candidate, latest_attachments, pair_by_fingerprint, resolve_payload
+from rowferry.operators.schema import mark_models
 from rowferry.sources.scratch import materialize
 from rowferry.sources.snapshot import Outcome, Snapshot
 
@@ -34,25 +36,21 @@ CARRIED = {"partners": ("tax_number",), "attachments": ("create_date",)}
 
 
 @job("partners.sign_cert", "partners.sign_key", "attachments")
-def migrate_certificates(
-    db: Snapshot, carried: Mapping[str, Sequence[str]] = CARRIED, keep_unused_keys: bool = True
-) -> Outcome:
+def migrate_certificates(db: Snapshot, carried: Mapping[str, Sequence[str]] = CARRIED) -> Outcome:
     """Consolidate all signing files into `certificates` and `certificate_keys`, with a crosswalk.
 
     Each certificate is linked to the key that `choose_keys` finds for it, and takes along the `carried` columns of
-    its source. Where a key inside the certificate wins, that is stored; the key file that lost is stored too if
-    `keep_unused_keys`. Empty and invalid sources and unlinked keys are reported and stop nothing. A second run
-    creates nothing.
+    its source. A source with a key file gets exactly one key: that file, or the key inside the certificate where that
+    wins. Empty and invalid sources and unlinked keys are reported and stop nothing. A second run creates nothing.
     """
     sources = materialize(signing_sources(db, carried))
-    keys = _consolidate_keys(db, sources, keep_unused_keys)
+    keys = _consolidate_keys(db, sources)
     extras = list(dict.fromkeys(name for names in carried.values() for name in names))
     with_keys = db.replacing({KEYS: keys.table, CROSSWALK: keys.crosswalk})
     certificates = _consolidate_certificates(with_keys, sources, extras)
 
-    key_files = keys.outcomes.where("source_field = 'sign_key'")
     numbered = lookup(sources, certificates.outcomes.selectExpr(*OWNER, "id AS certificate_id"), OWNER)
-    report = lookup(numbered, key_files.selectExpr(*OWNER, "id AS key_id"), OWNER).select(
+    report = lookup(numbered, keys.outcomes.selectExpr(*OWNER, "id AS key_id"), OWNER).select(
         *OWNER, "name", "active", "cert_status", "cert_sha1", "key_sha1", "certificate_id", "key_id"
     )
     failed, unlinked = numbered.where("certificate_id IS NULL"), sources.where("key_sha1 IS NOT NULL AND NOT linked")
@@ -88,9 +86,12 @@ def resume_certificate_migration(db: Snapshot, model: str = SIGNING_MODEL) -> Ou
 
 
 def signing_sources(db: Snapshot, carried: Mapping[str, Sequence[str]]) -> DataFrame:
-    """One row per old record with signing files: its decoded bytes, their status, and the key chosen for it."""
+    """One row per old record with signing files: its decoded certificate, the status of that, and its chosen key."""
     attached = _attached_sources(db["attachments"].where("res_model != 'partners'"), carried.get("attachments", ()))
-    return choose_keys(_prepared(union_all([_inline_sources(db, carried.get("partners", ())), attached])))
+    chosen = choose_keys(_prepared(union_all([_inline_sources(db, carried.get("partners", ())), attached])))
+    is_embedded = F.expr("origin = 'embedded' AND sign_key IS NOT NULL")
+    key = F.when(is_embedded, private_key("sign_cert").marker.cast("binary")).otherwise(F.col("sign_key"))
+    return chosen.withColumn("sign_key", key).withColumn("key_sha1", F.sha1("sign_key"))
 
 
 def choose_keys(files: DataFrame) -> DataFrame:
@@ -109,10 +110,12 @@ def choose_keys(files: DataFrame) -> DataFrame:
 
 def mappings_to(db: Snapshot, table: str) -> DataFrame:
     """Each old record's certificate or chosen key, as (source_model, source_id, target_id)."""
-    mapped = db[CROSSWALK].where(F.col("target_model") == table)
-    if table == KEYS:
-        return mapped.groupBy(*OWNER).agg(F.expr("max_by(target_id, source_field != 'sign_key') AS target_id"))
-    return mapped.select(*OWNER, "target_id")
+    return stored_crosswalk(db).where(F.col("target_model") == table).select(*OWNER, "target_id")
+
+
+def stored_crosswalk(db: Snapshot) -> DataFrame | None:
+    """The crosswalk, if there is one, with its source models under the names by which the jobs know them."""
+    return with_model_names(db, db[CROSSWALK], "source_model", old=True) if CROSSWALK in db else None
 
 
 def outcome_totals(outcomes: DataFrame) -> DataFrame:
@@ -154,27 +157,15 @@ def _prepared(sources: DataFrame) -> DataFrame:
         "active": F.expr("active IS NOT FALSE"),
         "cert_status": status,
         "cert_sha1": F.expr("IF(cert_fingerprint IS NULL, NULL, sha1(sign_cert))"),
-        "key_sha1": F.sha1("sign_key"),
     }
     return sources.withColumn("cert_fingerprint", certificate_fingerprint("sign_cert")).withColumns(derived)
 
 
-def _consolidate_keys(db: Snapshot, sources: DataFrame, keep_unused: bool) -> Consolidation:
+def _consolidate_keys(db: Snapshot, sources: DataFrame) -> Consolidation:
     """Even a key that does not open is stored. Only one that opens gets a `fingerprint`."""
-
-    def stored(field: str, content: Column, locked: str) -> Column:
-        password = F.expr(f"IF({locked}, key_password, NULL) AS password")
-        return F.struct(F.lit(field).alias("source_field"), password, content.alias("content"))
-
-    marker = private_key("sign_cert").marker.cast("binary")
-    if_embedded = [stored("sign_key_embedded" if keep_unused else "sign_key", marker, "keeps_password")]
-    if keep_unused:
-        if_embedded.append(stored("sign_key", F.col("sign_key"), "key_password != ''"))
-    keys = F.when(F.expr("origin = 'embedded' AND key_sha1 IS NOT NULL"), F.array(*if_embedded))
-    keys = keys.otherwise(F.array(stored("sign_key", F.col("sign_key"), "keeps_password")))
-
     key = private_key("content")
-    rows = sources.select(*OWNER, F.expr("key_name AS name"), "company_id", "key_password", F.inline(keys))
+    described = ["key_name AS name", "company_id", "key_password", "IF(keeps_password, key_password, NULL) AS password"]
+    rows = sources.selectExpr(*OWNER, "'sign_key' AS source_field", *described, "sign_key AS content")
     fingerprint = F.when(key.opens_with("key_password"), key.fingerprint)
     rows = rows.withColumns({"fingerprint": fingerprint, "file_size": F.octet_length("content")}).drop("key_password")
     return consolidate(db, KEYS, rows, "file_size IS NOT NULL")
@@ -186,15 +177,19 @@ def _consolidate_certificates(db: Snapshot, sources: DataFrame, extras: Sequence
     rows = sources.selectExpr(*OWNER, "'sign_cert' AS source_field", *described, "sign_cert AS content")
     linked = rows.drop("content").withColumn("private_key_id", F.lit(None).cast("bigint"))
     if KEYS in db:
-        mapped = db[CROSSWALK].where(F.col("target_model") == KEYS)
-        keys = mapped.join(db[KEYS].selectExpr("id AS target_id", "fingerprint"), "target_id")
+        keys = mappings_to(db, KEYS).join(db[KEYS].selectExpr("id AS target_id", "fingerprint"), "target_id")
         fitting = keys.groupBy(*OWNER, "fingerprint").agg(F.min("target_id").alias("private_key_id"))
         linked = lookup(rows.drop("content"), fitting, [*OWNER, "fingerprint"])
-    stored = db.get(CERTIFICATES), db.get(CROSSWALK), rows.select(*SOURCE, "content")
-    return migrate_with_crosswalk(linked, "fingerprint IS NOT NULL", CERTIFICATES, *stored)
+    return consolidate(db, CERTIFICATES, linked, "fingerprint IS NOT NULL", rows)
+
+
+def consolidate(db: Snapshot, table: str, rows: DataFrame, valid: str, files: DataFrame | None = None) -> Consolidation:
+    """Add the `valid` rows to the certificate or key table. Their `content`, or that in `files`, is moved only once."""
+    payloads = (rows if files is None else files).select(*SOURCE, "content")
+    result = migrate_with_crosswalk(rows.drop("content"), valid, table, db.get(table), stored_crosswalk(db), payloads)
+    return result._replace(crosswalk=with_source_models(db, result.crosswalk))
 
 
-def consolidate(db: Snapshot, table: str, rows: DataFrame, valid: str) -> Consolidation:
-    """Add the `valid` rows to the certificate or key table. Their `content` is moved only once."""
-    payloads = rows.select(*SOURCE, "content")
-    return migrate_with_crosswalk(rows.drop("content"), valid, table, db.get(table), db.get(CROSSWALK), payloads)
+def with_source_models(db: Snapshot, rows: DataFrame) -> DataFrame:
+    """`rows` as they are stored: with each `source_model` under its present name, and marked for later renames."""
+    return mark_models(with_model_names(db, rows, "source_model"), ["source_model"])

@@ -1,7 +1,7 @@
 """Reading what certificate files say about themselves, with native expressions only.
 
-X.509 (RFC 5280) is read in its DER and PEM encodings. PKCS#12 containers are recognised but not opened, and no
-signature is verified.
+X.509 (RFC 5280) is read in its DER and PEM encodings. PKCS#12 containers are recognised, and opened by
+`rowferry.operators.bundles`. No signature is verified.
 """
 
 from __future__ import annotations
@@ -9,11 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowferry.functions.basics import first_case
+from rowferry.functions.basics import Expression, as_column, first_case
 from rowferry.functions.payloads import byte_text, decode_payload
 from rowferry.functions.signing import CERTIFICATE_MARKER, KEY_MARKER, certificate_fingerprint
 
 PEM_CERTIFICATE = r"-----BEGIN CERTIFICATE-----([A-Za-z0-9+/=\s]++)-----END CERTIFICATE-----"
+PEM_PLAIN_KEY = r"-----BEGIN PRIVATE KEY-----([A-Za-z0-9+/=\s]++)-----END PRIVATE KEY-----"
 PEM_KEY = r"(?s)-----BEGIN ((?:[A-Z]+ )?PRIVATE KEY)-----.*?-----END \1-----"
 
 # DER, one character per byte: the header of a SEQUENCE, and the object identifier of a common name.
@@ -26,23 +27,53 @@ def bundled_keys(content: str) -> Column:
     return F.regexp_extract_all(byte_text(content), F.lit(f"{PEM_KEY}|{KEY_MARKER}"), 0)
 
 
-def read_certificates(df: DataFrame, content: str) -> DataFrame:
-    """Add `format`, `serial_number` in hex, the `subject`'s common name, `valid_from` and `valid_until`.
+def from_pem(content: Expression, block: str) -> Column:
+    """The bytes in the first whole `block` of a PEM file, whatever its line breaks; null if there is none."""
+    return decode_payload(F.regexp_extract(byte_text(content), block, 1).cast("binary"))
 
-    The format is `pem`, `der`, `pkcs12`, `marker` or `unknown`. What a file does not state, or states
-    unreadably, is null. A marker file states only a fingerprint, which serves as its serial number.
-    """
-    text = byte_text(content)
+
+def to_pem(encoded: Expression, label: str) -> Column:
+    """DER bytes as PEM text, in lines of 64 characters that all end in a line feed."""
+    lines = F.regexp_replace(F.regexp_replace(F.base64(as_column(encoded)), r"\s", ""), ".{1,64}", "$0\n")
+    return F.concat(F.lit(f"-----BEGIN {label}-----\n"), lines, F.lit(f"-----END {label}-----\n"))
+
+
+def decimal_digits(hexadecimal: str) -> Column:
+    """A number of up to 54 hex digits in decimal. No one decimal type holds that, so it is built in two parts."""
+    low, base = "(n.low * 16 + int(conv(digit, 16, 10)))", f"{10**30}BD"
+    pair = "named_struct('high', CAST({} AS decimal(38)), 'low', CAST({} AS decimal(30)))".format
+    return F.expr(
+        f"""IF(length({hexadecimal}) > 54, NULL, aggregate(split({hexadecimal}, ''), {pair(0, 0)},
+            (n, digit) -> {pair(f"n.high * 16 + {low} div {base}", f"{low} % {base}")},
+            n -> IF(n.high = 0, string(n.low), n.high || lpad(n.low, 30, '0'))))"""
+    )
+
+
+def is_whole(element: str) -> Column:
+    """Whether a binary column has just the bytes that its DER header announces, so that none are cut off."""
+    return F.expr("octet_length({}) = {} + {}".format(element, *_extent(element)))
+
+
+def certificate_format(content: str) -> Column:
+    """What a file looks like: `pem`, `der`, `pkcs12`, `marker` or `unknown`."""
     formats = {
-        "pem": PEM_CERTIFICATE,
         "der": rf"(?s)\A{_SEQUENCE}{_SEQUENCE}[\xa0\x02]",
         "pkcs12": rf"(?s)\A{_SEQUENCE}\x02\x01\x03",
+        "pem": PEM_CERTIFICATE,
         "marker": CERTIFICATE_MARKER,
     }
-    found = first_case(((text.rlike(pattern), name) for name, pattern in formats.items()), "unknown")
-    unarmoured = decode_payload(F.regexp_extract(text, PEM_CERTIFICATE, 1).cast("binary"))
-    encoded = first_case([("format = 'pem'", unarmoured), ("format = 'der'", F.col(content))])
-    walked = df.withColumn("format", found).withColumn("_rest", encoded)
+    return first_case(((byte_text(content).rlike(pattern), name) for name, pattern in formats.items()), "unknown")
+
+
+def read_certificates(df: DataFrame, content: str) -> DataFrame:
+    """Add `format`, `serial_number` in hex, the `subject`'s common name, `valid_from`, `valid_until` and `der`.
+
+    What a file does not state, or states unreadably, is null, and a certificate that is cut off states nothing. A
+    marker file states only a fingerprint, which serves as its serial number.
+    """
+    encoded = first_case([("format = 'pem'", from_pem(content, PEM_CERTIFICATE)), ("format = 'der'", F.col(content))])
+    walked = df.withColumn("format", certificate_format(content)).withColumn("der", encoded)
+    walked = walked.withColumns(dict.fromkeys(["der", "_rest"], F.when(is_whole("der"), F.col("der"))))
 
     # `_rest` moves through the fixed order of elements; each step may keep the one that it passes.
     inside, after = _inside("_rest"), _after("_rest")
@@ -68,9 +99,10 @@ def read_certificates(df: DataFrame, content: str) -> DataFrame:
         *df.columns,
         "format",
         F.when(F.expr("format = 'marker'"), certificate_fingerprint(content)).otherwise(serial).alias("serial_number"),
-        F.expr(f"nullif({subject}, '') AS subject"),
+        F.expr(f"{subject} AS subject"),
         _time("_from").alias("valid_from"),
         _time("_until").alias("valid_until"),
+        "der",
     )
 
 

@@ -20,7 +20,7 @@ def upgrade_certificates(
     old record with a stored certificate or key; it states their bytes by hash and holds no password.
     """
     folder = open_target(spark, source, target, "upgrade_certificates").location.path
-    migrate_certificates(spark, source, folder, carried=carried, keep_unused_keys=False)
+    migrate_certificates(spark, source, folder, carried=carried)
 
     written = Target(spark, folder).tables()
     extras = list(dict.fromkeys(name for names in carried.values() for name in names))

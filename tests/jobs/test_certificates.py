@@ -3,17 +3,21 @@
 import base64
 import hashlib
 import re
-from datetime import datetime
+import textwrap
+from datetime import datetime, timedelta
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from rowferry.jobs.certificates import details, links, migration
+from rowferry.jobs.certificates.migration import CERTIFICATES, KEYS
 from rowferry.jobs.framework import expected_sql
 from rowferry.plans.certificates import upgrade_certificates
+from rowferry.sources.files import open_snapshot
 from rowferry.sources.snapshot import Outcome
 from rowferry.sources.target import Target
-from tests.helpers import by_id, database, duck, rows, stored_plans, written
-from tests.operators.test_certificates import armoured, certificate, element
+from tests.helpers import bag, by_id, database, duck, frame, rows, stored_plans, written
+from tests.operators.test_certificates import armoured, certificate
 
 FINGERPRINT = "0123456789abcdef"
 CERTIFICATE = f"CERT:{FINGERPRINT};".encode()
@@ -84,32 +88,78 @@ def test_outputs_that_are_written_side_by_side_do_not_mix_up_in_memory_rows(spar
     assert Target(spark, target).findings().isEmpty()
 
 
-def test_details_and_bundled_keys(spark, source, target):
+def test_marker_files_state_no_details_but_give_up_their_keys(spark, source, target):
     report = details.derive_certificate_details(spark, source, target)
-    assert rows(report, "source_id", "subject", "format", "serial_number", "bundled_keys") == [
-        (1, None, "marker", FINGERPRINT, 0),
-        (2, None, "marker", FINGERPRINT, 1),
-        (3, None, "marker", FINGERPRINT, 0),
-    ]
-    assert rows(written(target)["bundled_keys"]) == [(3, 0, LOCKED_KEY, True, True)]
-
+    assert [row[1:] for row in rows(report)] == [(key, "loaded", "toy", *[None] * 6) for key in (3, 1, 2)]
+    assert rows(written(target)["bundled_keys"]) == [("partners", 2, 0, LOCKED_KEY, True)]
 
-def test_details_and_owners_of_all_certificates_agree_with_their_bytes(spark, damaged_tables, target):
-    report = details.derive_certificate_details(spark, damaged_tables, target).where("format = 'marker'")
-    contents = dict(rows(written(target)["certificates"].where("file_format IS NULL"), "id", "content"))
-    serials = {key: re.search(rb"CERT:([0-9a-f]{16});", content)[1].decode() for key, content in contents.items()}
-    assert rows(report, "certificate_id", "serial_number", "bundled_keys") == [
-        (key, serials[key], len(re.findall(rb"KEY:[0-9a-f]{16}:[a-z]*;", content))) for key, content in contents.items()
-    ]
 
+def test_every_partner_is_linked_to_the_certificate_and_key_with_its_bytes(spark, damaged_tables, target):
+    linked = rows(links.link_partner_certificates(spark, damaged_tables, target))
+    certificates, keys = (dict(rows(written(target)[name], "id", "sha1(content)")) for name in (CERTIFICATES, KEYS))
     sources = duck(damaged_tables).sql(expected_sql(migration.migrate_certificates))
     owners = sources.filter("source_model = 'partners' AND coalesce(certificate_id, key_id) IS NOT NULL")
-    linked = rows(links.link_partner_certificates(spark, damaged_tables, target))
-    hashed = [(owner, key and hashlib.sha1(contents[key]).hexdigest(), key_id) for owner, key, key_id in linked]
-    crosswalk = written(target)[migration.CROSSWALK].where("source_model = 'partners'")
-    embedded = dict(rows(crosswalk.where("source_field = 'sign_key_embedded'"), "source_id", "target_id"))
-    expected = owners.order("source_id").select("source_id, cert_sha1, key_id").fetchall()
-    assert hashed == [(owner, digest, embedded.get(owner, key_id)) for owner, digest, key_id in expected]
+    expected = owners.order("source_id").select("source_id, cert_sha1, key_sha1").fetchall()
+    assert [(owner, certificates.get(cert), keys.get(key)) for owner, cert, key in linked] == expected
+
+
+def pem_hash(label, content):
+    lines = textwrap.fill(base64.b64encode(content).decode(), 64)
+    return hashlib.sha1(f"-----BEGIN {label}-----\n{lines}\n-----END {label}-----\n".encode()).hexdigest()
+
+
+def read_with_java(java, content, password):
+    """What Java's own readers make of a file."""
+
+    def block(label):
+        found = re.search(rf"-----BEGIN {label}-----([^-]*)-----END {label}-----".encode(), content)
+        return found and base64.b64decode(found[1])
+
+    def opened(tried):
+        store, characters = java.security.KeyStore.getInstance("PKCS12"), java.io.CharArrayWriter()
+        characters.write(tried)
+        store.load(java.io.ByteArrayInputStream(content), characters.toCharArray())
+        alias = store.aliases().nextElement()
+        key, factory = store.getKey(alias, characters.toCharArray()), java.security.KeyFactory.getInstance("Ed25519")
+        plain_key = factory.getKeySpec(key, java.lang.Class.forName("java.security.spec.PKCS8EncodedKeySpec"))
+        return store.getCertificate(alias).getEncoded(), plain_key.getEncoded()
+
+    if not content:
+        return "empty", *[None] * 7
+    kind = "pkcs12" if content[4:7] == b"\x02\x01\x03" else "der" if content[0] == 0x30 else "pem"
+    try:
+        encoded, key = (content, None) if kind != "pem" else (block("CERTIFICATE") or b"", block("PRIVATE KEY"))
+        if kind == "pkcs12":
+            try:
+                encoded, key = opened(password or "")
+            except Py4JJavaError:
+                encoded, key = opened("")
+        read = java.security.cert.CertificateFactory.getInstance("X.509")
+        read = read.generateCertificate(java.io.ByteArrayInputStream(encoded))
+    except Py4JJavaError as error:
+        return "locked" if "password" in error.java_exception.toString() else "invalid", *[None] * 7
+    validity = read.getNotBefore(), read.getNotAfter()
+    dates = (datetime(1970, 1, 1) + timedelta(milliseconds=day.getTime()) for day in validity)
+    subject = bytes(read.getSubjectX500Principal().getEncoded()).partition(b"\x06\x03\x55\x04\x03")[2]
+    name = subject[2 : 2 + subject[1]].decode("utf-16-be" if subject[0] == 0x1E else "utf-8") if subject else None
+    hashes = pem_hash("CERTIFICATE", encoded), key and pem_hash("PRIVATE KEY", key)
+    return "loaded", kind, str(read.getSerialNumber()), name, *dates, *hashes
+
+
+def test_the_details_of_all_uploaded_files_agree_with_the_readers_of_java(spark, tables, target):
+    files = duck(tables).sql("SELECT id, content, password FROM certificate_files").fetchall()
+    expected = [(key, *read_with_java(spark._jvm.java, content, password)) for key, content, password in files]
+    report = details.derive_certificate_details(spark, tables, target).where("source_model = 'certificate_files'")
+    assert bag(report.drop("source_model").collect()) == bag(expected)
+    assert {row[1] for row in expected} == {"loaded", "locked", "invalid", "empty"}
+
+    after = {name: table.where("source_model = 'certificate_files'") for name, table in written(target).items()}
+    keys = [(row[0], row[-1]) for row in expected if row[-1]]
+    assert bag(rows(after["bundled_keys"], "source_id", "sha1(content)")) == bag(keys)
+    stored = [(key, content, row[-2]) for (key, content, _), row in zip(files, expected) if row[1] == "loaded"]
+    assert bag(rows(after["certificate_details"], "source_id", "content", "sha1(pem)")) == bag(stored)
+    reasons = [(key, f"certificate_{status}", None) for key, status, *_ in expected if status != "loaded"]
+    assert bag(rows(Target(spark, target).findings(), "record_id", "reason", "detail")) == bag(reasons)
 
 
 @pytest.fixture
@@ -126,13 +176,13 @@ def with_embedded_key():
     )
 
 
-def test_an_embedded_key_that_wins_is_stored_and_linked_beside_the_key_file(spark, with_embedded_key, target):
+def test_an_embedded_key_that_wins_is_stored_and_linked_instead_of_the_key_file(spark, with_embedded_key, target):
     for _ in range(2):
         report = migration.migrate_certificates(spark, with_embedded_key, target)
-        assert rows(report.where("source_id = 1"), "key_sha1", "key_id") == [(hashlib.sha1(FOREIGN_KEY).hexdigest(), 2)]
-        assert by_id(written(target)["certificate_keys"], "content") == [LOCKED_KEY, FOREIGN_KEY, LOCKED_KEY]
-        assert by_id(written(target)["certificates"], "private_key_id") == [None, 3]
-    assert rows(links.link_partner_certificates(spark, with_embedded_key, target)) == [(1, 2, 3)]
+        assert rows(report.where("source_id = 1"), "key_sha1", "key_id") == [(hashlib.sha1(LOCKED_KEY).hexdigest(), 2)]
+        assert by_id(written(target)["certificate_keys"], "content") == [LOCKED_KEY, LOCKED_KEY]
+        assert by_id(written(target)["certificates"], "private_key_id") == [None, 2]
+    assert rows(links.link_partner_certificates(spark, with_embedded_key, target)) == [(1, 2, 2)]
     assert rows(Target(spark, target).findings(), "record_id", "reason", "detail") == [(8, "key_unlinked", "kept")]
 
 
@@ -156,15 +206,29 @@ def test_no_bytes_are_sorted_to_number_the_records(spark, small_tables):
     assert len(sorted_rows) == 2 and not any(re.search(r"(\[|, | AS )content#\d+[,\]]", row) for row in sorted_rows)
 
 
-def test_uploaded_files_reach_the_reader_and_unreadable_ones_are_reported(spark, target):
-    bundle = element(0x30, element(0x02, b"\x03"), bytes(200))
-    contents = [armoured("CERTIFICATE", certificate()), bundle, certificate()[:100], None]
-    source = database(certificate_files=[(key, 1, None, content, "secret") for key, content in enumerate(contents, 1)])
-    assert rows(details.derive_certificate_details(spark, source), "format", "subject", "year(valid_until)") == [
-        ("pem", "Zoë", 2051),
-        ("pkcs12", None, None),
-    ]
-    details.migrate_certificate_files(spark, source, target)
-    assert by_id(written(target)["certificates"], "password") == [None, "secret"]
+@pytest.fixture(scope="module")
+def bundle(spark, tables):
+    """A stored bundle that opens, and its password."""
+    described = details.describe_files(open_snapshot(spark, tables)["certificate_files"]).collect()
+    return min((row.content, row.password) for row in described if row.content_format == "pkcs12" and row.password)
+
+
+def test_cut_off_uploads_fail_and_a_locked_bundle_is_stored_and_reported(spark, bundle, target):
+    content, password = bundle
+    whole = [armoured("CERTIFICATE", certificate()), content]
+    cut = [certificate()[:100], certificate()[:-1], armoured("CERTIFICATE", certificate()[:-3]), content[:-1], None]
+    # The last file's seal is corrupted for the test, so no password fits it.
+    files = [*whole, *cut, content[:-20] + bytes([content[-20] ^ 1]) + content[-19:]]
+    source = database(certificate_files=[(key, 1, None, each, password) for key, each in enumerate(files, 1)])
+    outcomes = rows(details.migrate_certificate_files(spark, source, target), "file_id", "outcome")
+    assert [outcome for _, outcome in outcomes] == ["created"] * 2 + ["failed"] * 5 + ["created"]
+    assert by_id(written(target)["certificates"], "password") == [None, password, password]
     reasons = rows(Target(spark, target).findings(), "record_id", "reason")
-    assert reasons == [(2, "bundle_not_opened"), (3, "certificate_invalid"), (4, "certificate_invalid")]
+    assert reasons == [*((key, "certificate_invalid") for key in range(3, 8)), (8, "bundle_not_opened")]
+
+
+def test_corrupted_bundles_never_raise(bundle):
+    content, password = bundle
+    flipped = [(content[:at] + bytes([content[at] ^ 0x41]) + content[at + 1 :], password) for at in range(len(content))]
+    described = details.describe_files(frame("content binary, password string", *flipped)).collect()
+    assert len(described) == len(content) and sum(row.status == "loaded" for row in described) < len(content) / 10
