@@ -34,7 +34,7 @@ UPGRADE: Plan = {
         (promote_document_admins, migrate_document_access, migrate_certificates),
         (relink_certificates, move_contract_fields_to_employees, link_pension_accounts),
     ],
-    "end": [convert_company_properties, keep_used_payroll_records],
+    "end": [Relay([convert_company_properties, keep_used_payroll_records])],
 }
 
 

@@ -14,7 +14,7 @@ from rowferry.plans.everything import PAYSLIP_COLUMNS
 from rowferry.plans.runner import chain
 
 
-def preview_changes(spark: SparkSession, source: Source, jobs: Sequence[Job] = (PAYSLIP_COLUMNS,)) -> DataFrame:
+def preview_changes(spark: SparkSession, source: Source, jobs: Sequence[Job] = PAYSLIP_COLUMNS) -> DataFrame:
     """How many rows and cells of each existing table `jobs` would add, remove or change."""
     before = as_snapshot(spark, source)
     after, outcomes = chain(before, *jobs)

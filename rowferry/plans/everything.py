@@ -13,98 +13,135 @@ from rowferry.jobs.messaging import revisions, threads
 from rowferry.jobs.organization import companies, partners, templates
 from rowferry.jobs.payroll import contracts, deductions, employees, payslips, structures
 from rowferry.jobs.properties import conversion, policies, values
-from rowferry.jobs.registry import entries, modules, records
-from rowferry.plans.runner import Plan, fused, run_plan
+from rowferry.jobs.registry import entries, models, modules, purge, records
+from rowferry.plans.runner import Plan, Relay, run_plan
+from rowferry.plans.verification import DELETING_JOBS
 
-# Jobs that edit the same large table are fused, so that it is read and written once for all of them.
-COMPANY_COLUMNS = fused("company_columns", companies.migrate_company_switches, companies.apply_global_settings)
-PARTNER_COLUMNS = fused(
-    "partner_columns",
-    partners.migrate_partner_flags,
-    partners.collapse_single_company,
-    partners.convert_pickup_radius,
-    partners.carry_extraction_state,
-    values.spread_ledger_numbers,
-    access.promote_document_admins,
+# These read a module's fate and its lists of names, so they come before names change and modules are merged away.
+RELEASE_LISTS = Relay(
+    [
+        reports.migrate_report_lines,
+        structures.retire_pay_structures,
+        records.cascade_delete_folders,
+        modules.release_removed_module_records,
+        entries.unregister_retired_records,
+        revisions.link_revision_parents,
+    ]
+)
+REGISTRY_NAMES = Relay(
+    [
+        entries.move_external_ids,
+        entries.rename_external_ids,
+        modules.apply_module_map,
+        modules.reconcile_module_list,
+        charts.quarantine_chart_ids,
+    ]
 )
-PARTNER_LINKS = fused(
-    "partner_links",
-    certificate_links.link_partner_certificates,
-    templates.promote_addenda_views,
-    employees.move_contract_fields_to_employees,
-    employees.split_tax_treatment,
+# The tax category comes from a contract's old type, so this must not see the retirement of pay structures.
+PARTNER_COLUMNS = Relay(
+    [
+        partners.migrate_partner_flags,
+        partners.collapse_single_company,
+        values.spread_ledger_numbers,
+        partners.convert_pickup_radius,
+        employees.split_tax_treatment,
+    ]
 )
-CONTRACT_COLUMNS = fused(
-    "contract_columns",
-    contracts.rescale_contract_amounts,
-    contracts.copy_amounts_by_policy,
-    contracts.match_job_codes,
-    contracts.plan_shift_ends,
-    values.collapse_property_to_column,
-    contracts.migrate_states_and_periods,
+PARTNER_LINKS = Relay(
+    [
+        access.promote_document_admins,
+        partners.carry_extraction_state,
+        certificate_links.link_partner_certificates,
+        templates.promote_addenda_views,
+        employees.move_contract_fields_to_employees,
+    ]
 )
-DOCUMENT_COLUMNS = fused(
-    "document_columns",
-    links.collapse_to_preferred_tag,
-    links.column_to_links,
-    requests.migrate_sign_requests,
-    requests.repoint_to_first_contract,
-    threads.last_customer_message,
+CONTRACT_COLUMNS = Relay(
+    [
+        contracts.migrate_states_and_periods,
+        contracts.rescale_contract_amounts,
+        contracts.copy_amounts_by_policy,
+        contracts.match_job_codes,
+        values.collapse_property_to_column,
+        contracts.plan_shift_ends,
+    ]
+)
+DOCUMENT_COLUMNS = Relay(
+    [
+        requests.migrate_sign_requests,
+        links.collapse_to_preferred_tag,
+        links.column_to_links,
+        requests.repoint_to_first_contract,
+        threads.last_customer_message,
+    ]
 )
 # The company comes first, since the tax number, the tax report and the deferred account all depend on it.
-PAYSLIP_COLUMNS = fused(
-    "payslip_columns",
-    payslips.backfill_line_company,
-    payslips.backfill_closed_tax_numbers,
-    deductions.remap_deductions_by_code,
-    reports.assign_tax_reports,
-    accounts.assign_deferred_accounts,
-    accounts.route_analytic_accounts,
+PAYSLIP_COLUMNS = Relay(
+    [
+        payslips.backfill_line_company,
+        payslips.backfill_closed_tax_numbers,
+        deductions.remap_deductions_by_code,
+        reports.assign_tax_reports,
+        accounts.assign_deferred_accounts,
+        accounts.route_analytic_accounts,
+    ]
+)
+CONFIGURATION = Relay(
+    [records.delete_obsolete_records, structures.keep_used_payroll_records, conversion.convert_company_properties]
+)
+# The purge has to see every reference in its final place, and all other jobs know models by their old names.
+FINAL_REFERENCES = Relay(
+    [
+        folders.remap_folder_references,
+        threads.retarget_tax_activities,
+        purge.purge_dropped_records,
+        entries.clean_up_registry,
+        threads.fill_company_from_attachments,
+        models.rename_stored_models,
+    ]
 )
 
+# Posts are carried over to their networks here. `remove_retired_posts` is the alternative to that, so it is left out.
 EVERYTHING: Plan = {
     "pre": [
-        # These read a module's fate and lists, so they come before modules are merged away.
-        modules.release_removed_module_records,
-        records.cascade_delete_folders,
-        reports.migrate_report_lines,
-        entries.unregister_retired_records,
-        entries.move_external_ids,
-        entries.rename_external_ids,
-        modules.apply_module_map,
-        modules.reconcile_module_list,
-        charts.quarantine_chart_ids,
-        (COMPANY_COLUMNS, PARTNER_COLUMNS, CONTRACT_COLUMNS, links.merge_link_tables, threads.fan_out_social_posts),
-        (DOCUMENT_COLUMNS, reports.seed_tax_tags, threads.fill_company_from_attachments),
-        (links.dedupe_tag_names, revisions.link_revision_parents, folders.migrate_documents),
-        folders.remap_folder_references,
+        (RELEASE_LISTS, PARTNER_COLUMNS),
+        (
+            REGISTRY_NAMES,
+            CONTRACT_COLUMNS,
+            DOCUMENT_COLUMNS,
+            Relay([links.dedupe_tag_names, reports.seed_tax_tags]),
+            links.merge_link_tables,
+            threads.fan_out_social_posts,
+        ),
     ],
     "post": [
-        (records.load_missing_records, access.migrate_document_access, templates.extract_feedback_templates),
-        (charts.load_chart_accounts, migration.migrate_certificates, policies.migrate_service_policies),
         (
+            Relay([records.load_missing_records, charts.load_chart_accounts]),
+            Relay([folders.migrate_documents, access.migrate_document_access]),
+            Relay([templates.extract_feedback_templates, deductions.merge_deduction_types]),
+            migration.migrate_certificates,
+            policies.migrate_service_policies,
+            payslips.link_pension_accounts,
+        ),
+        (
+            Relay([companies.migrate_company_switches, companies.apply_global_settings]),
+            Relay([details.migrate_certificate_files, details.derive_certificate_details]),
             certificate_links.relink_certificates,
-            details.migrate_certificate_files,
             policies.unexplained_policy_links,
             PARTNER_LINKS,
+            PAYSLIP_COLUMNS,
         ),
-        (details.derive_certificate_details, structures.retire_pay_structures),
-        (deductions.merge_deduction_types, threads.retarget_tax_activities, payslips.link_pension_accounts),
-        PAYSLIP_COLUMNS,
-        records.delete_obsolete_records,
-    ],
-    "end": [
-        conversion.convert_company_properties,
-        structures.keep_used_payroll_records,
-        entries.clean_up_registry,
-        entries.rename_model_references,
     ],
+    "end": [CONFIGURATION, FINAL_REFERENCES],
 }
 
 
 def upgrade_everything(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Run all jobs into a complete new snapshot and return the ledger. Calling this again goes on after a stop."""
+    """Run all jobs into a complete new snapshot and return the ledger. Calling this again goes on after a stop.
+
+    Reports are only counted, except those that tell later audits which rows were deleted on purpose.
+    """
     snapshot, store = as_snapshot(spark, source), open_target(spark, source, target, "upgrade_everything")
-    run_plan(EVERYTHING, snapshot, store)
+    run_plan(EVERYTHING, snapshot, store, keep_reports=DELETING_JOBS)
     store.complete(snapshot)
     return store.ledger().where("stage IS NOT NULL").drop("totals")

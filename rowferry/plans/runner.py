@@ -3,80 +3,86 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import replace
 from functools import partial
 
-from rowferry.frames import concurrently, literal_frame, union_all
-from rowferry.jobs.framework import Job, evaluate, job, under_current_names
+from rowferry.frames import concurrently, literal_frame
+from rowferry.jobs.framework import Job, evaluate, under_current_names
 from rowferry.sources.scratch import scratch_space
 from rowferry.sources.snapshot import Outcome, Snapshot
 from rowferry.sources.target import Entry, Target
 
 log = logging.getLogger(__name__)
 
-# Stages in order, each with its jobs in order. Jobs in a tuple do not read each other's changes and run side by side.
-Plan = Mapping[str, Sequence[Job | tuple[Job, ...]]]
-Writer = Callable[[str, Outcome], Entry]
-
 
 class Relay(tuple[Job, ...]):
     """Jobs that hand their tables on without storing them, so that a table which several edit is written once.
 
-    Each job still gets its own ledger entry, after all are written, and the entries share that version of the table.
-    After a stop between two entries a job thus meets its own changes, so all but the first must be safe to repeat.
+    Each job still gets its own ledger entry, report and findings. The table belongs to the entry of its last editor.
     """
 
 
+# The members of a plain tuple do not read each other's changes, and run side by side.
+Step = Job | Relay | tuple[Job | Relay, ...]
+
+# Stages in order, each with its steps in order.
+Plan = Mapping[str, Sequence[Step]]
+
+
 def steps_of(plan: Plan) -> list[tuple[str, tuple[Job, ...]]]:
-    """The plan as (stage, jobs that run together), in order."""
-    return [(stage, step if isinstance(step, tuple) else (step,)) for stage, steps in plan.items() for step in steps]
+    """The plan as (stage, jobs that finish together), in order."""
+    return [(stage, sum(_relays_of(step), ())) for stage, steps in plan.items() for step in steps]
 
 
 def run_plan(
-    plan: Plan, source: Snapshot, target: Target, *, decide_on_source: bool = False, keep_reports: bool = True
+    plan: Plan,
+    source: Snapshot,
+    target: Target,
+    *,
+    decide_on_source: bool = False,
+    keep_reports: bool | Collection[Job] = True,
 ) -> None:
-    """Run the jobs that the target's ledger lacks, and record them in the plan's order.
+    """Run the jobs that the target's ledger lacks, and record them in the plan's order, each step's all at once.
 
     Every step changes the tables as the previous one left them. With `decide_on_source` its jobs still base their
     decisions on the source's values. A job whose tables or columns are absent is noted in the ledger and skipped.
-    Without `keep_reports`, the ledger gets the number of each report's rows, but the rows are not stored.
+    `keep_reports` tells whether, or of which jobs, the reports are stored; the ledger gets their rows' number anyway.
     """
-    for stage, jobs in steps_of(plan):
+
+    def write(step: Job, outcome: Outcome) -> Entry:
+        keep = keep_reports if isinstance(keep_reports, bool) else step in keep_reports
+        return target.write(step.__name__, outcome, keep_report=keep)
+
+    for stage, step in ((stage, step) for stage, steps in plan.items() for step in steps):
         db = target.over(source.deciding_on(source) if decide_on_source else source)
-        pending = [each for each in jobs if not target.last(each.__name__)]
-        write_all = _write_relay if isinstance(jobs, Relay) else _write_side_by_side
+        pending = [[each for each in relay if not target.last(each.__name__)] for relay in _relays_of(step)]
         with scratch_space(db.spark):
-            entries = write_all(pending, db, partial(target.write, stage=stage, keep_report=keep_reports))
-        for entry in entries:
-            target.record(entry)
+            relays = concurrently(db.spark, partial(_write_relay, db, write), [jobs for jobs in pending if jobs])
+        entries = [replace(entry, stage=stage) for relay in relays for entry in relay]
+        written = [name for entry in entries for name in entry.tables]
+        if len(set(written)) < len(written):
+            raise ValueError(f"jobs that run side by side write the same table: {[entry.job for entry in entries]}")
+        target.record_together(entries)
 
 
-def _write_side_by_side(jobs: Sequence[Job], db: Snapshot, write: Writer) -> list[Entry]:
-    entries = concurrently(db.spark, lambda step: write(step.__name__, _attempt(step, db)), jobs)
-    written = [name for entry in entries for name in entry.tables]
-    if len(set(written)) < len(written):
-        raise ValueError(f"jobs that run side by side write the same table: {[entry.job for entry in entries]}")
-    return entries
+def _relays_of(step: Step) -> list[Relay]:
+    members = step if type(step) is tuple else (step,)
+    return [member if isinstance(member, Relay) else Relay([member]) for member in members]
 
 
-def _write_relay(jobs: Sequence[Job], db: Snapshot, write: Writer) -> list[Entry]:
+def _write_relay(db: Snapshot, write: Callable[[Job, Outcome], Entry], jobs: Sequence[Job]) -> list[Entry]:
     outcomes = {}
     for step in jobs:
-        outcomes[step.__name__] = _attempt(step, db)
-        db = db.after(outcomes[step.__name__])
-    last_editor = {table: name for name, outcome in outcomes.items() for table in outcome.tables}
+        outcomes[step] = _attempt(step, db)
+        db = db.after(outcomes[step])
+    last_editor = {db.current_name(table): step for step, outcome in outcomes.items() for table in outcome.tables}
 
-    def write_own(name: str) -> Entry:
-        own = {table: rows for table, rows in outcomes[name].tables.items() if last_editor[table] == name}
-        return write(name, replace(outcomes[name], tables=own))
+    def write_own(step: Job) -> Entry:
+        own = {name: rows for name, rows in outcomes[step].tables.items() if last_editor[db.current_name(name)] is step}
+        return write(step, replace(outcomes[step], tables=own))
 
-    entries = concurrently(db.spark, write_own, list(outcomes))
-    versions = {table: output for entry in entries for table, output in entry.tables.items()}
-    return [
-        replace(entry, outputs=entry.outputs | {table: versions[table] for table in outcomes[entry.job].tables})
-        for entry in entries
-    ]
+    return concurrently(db.spark, write_own, jobs)
 
 
 def _attempt(step: Job, db: Snapshot) -> Outcome:
@@ -94,19 +100,3 @@ def chain(db: Snapshot, *jobs: Job) -> tuple[Snapshot, list[Outcome]]:
         outcomes.append(evaluate(step, db))
         db = db.after(outcomes[-1])
     return db, outcomes
-
-
-def fused(name: str, *jobs: Job) -> Job:
-    """One job with the changes and findings of several, so that a table which they all edit is written once."""
-
-    def transform(db: Snapshot) -> Outcome:
-        after, outcomes = chain(db, *jobs)
-        findings = [outcome.findings for outcome in outcomes if outcome.findings is not None]
-        return Outcome(
-            tables={table: after[table] for outcome in outcomes for table in outcome.tables},
-            findings=union_all(findings) if findings else None,
-            renamed=after.renamed,
-        )
-
-    transform.__name__ = name
-    return job(*dict.fromkeys(need for step in jobs for need in step.needs), once=True)(transform)

@@ -2,25 +2,34 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowferry.frames import union_all
 from rowferry.jobs.certificates.links import relink_certificates
-from rowferry.jobs.documents.folders import migrate_documents
+from rowferry.jobs.documents.folders import CROSSWALK, migrate_documents
 from rowferry.jobs.documents.links import dedupe_tag_names
 from rowferry.jobs.framework import Source, as_snapshot, open_target
+from rowferry.jobs.messaging.threads import remove_retired_posts
 from rowferry.jobs.payroll.contracts import NEW_STATES, migrate_states_and_periods
+from rowferry.jobs.registry.purge import purge_dropped_records
 from rowferry.jobs.registry.records import cascade_delete_folders
 from rowferry.jobs.tables import setup
 from rowferry.operators.checks import Check, check_totals, run_checks
-from rowferry.operators.joins import lookup, without
+from rowferry.operators.joins import lookup, matching, without
 from rowferry.operators.names import comparable_name, flag_shared
+from rowferry.operators.retirement import ROW
 from rowferry.plans.runner import Plan, run_plan
 from rowferry.sources.snapshot import Outcome, Snapshot
 from rowferry.sources.target import Target
 
 VERIFICATION = "verify_target"
 
+# The jobs whose reports list (table_name, id), and which of those rows they deleted.
+DELETING_JOBS = {cascade_delete_folders: "true", remove_retired_posts: "true", purge_dropped_records: "NOT kept"}
+
 # The jobs whose results the checks below look at.
 VERIFIED_JOBS: Plan = {
     "pre": [(migrate_documents, dedupe_tag_names, migrate_states_and_periods)],
@@ -71,13 +80,20 @@ UPGRADE_CHECKS = (
 
 def without_deleted_rows(source: Snapshot, target: Target) -> Snapshot:
     """The source without the rows that a job in the target reports as deleted on purpose."""
-    cascade = target.last(cascade_delete_folders.__name__)
-    if cascade is None or not cascade.result_rows:
+    deleting = {step.__name__: rows for step, rows in DELETING_JOBS.items() if target.last(step.__name__)}
+    if not deleting:
         return source
-    deleted = target.report(cascade.job)
-    return source.replacing(
-        {name: without(source[name], deleted.where(F.col("table_name") == name), "id") for name in cascade.tables}
-    )
+    deleted = union_all(target.report(name).where(rows).select(*ROW) for name, rows in deleting.items())
+    if CROSSWALK in (written := target.over(source)):
+        # The id of a file that was deleted early may have gone to a folder since.
+        documents = without(deleted.where("table_name = 'doc_files'"), written["doc_files"], "id")
+        folders = matching(written[CROSSWALK], documents, {"id": "target_id"})
+        deleted = deleted.union(folders.selectExpr("'folders'", "source_id"))
+
+    def remaining(name: str) -> DataFrame:
+        return without(source[name], deleted.where(F.col("table_name") == name), "id")
+
+    return source.replacing({name: partial(remaining, name) for name in source if not source.lacking([f"{name}.id"])})
 
 
 def verify_target(spark: SparkSession, source: Source, target: str) -> DataFrame:

@@ -6,7 +6,8 @@
     _ledger/<seq>.json            one entry per finished job, naming the folders above
 
 Every attempt writes to folders of its own and adds its ledger entry last. Readers follow the ledger, so the
-output of a stopped attempt is never seen, and nothing is ever overwritten or deleted.
+output of a stopped attempt is never seen, and nothing is ever overwritten or deleted. Of jobs that finish together,
+the first entry holds a copy of the others, so that a stop between two of them loses none.
 
 A stream adds a part to its tables with every batch, and its entry lists all their parts. That entry replaces the
 stream's previous one, so the entries that a reader needs do not grow with the number of batches.
@@ -41,6 +42,14 @@ REPORT = "_reports"
 FINDINGS = "_findings"
 COMPLETION = "complete_snapshot"
 
+_LEDGER_COLUMNS = {
+    "job": "string",
+    "seq": "int",
+    "stage": "string",
+    "result_rows": "bigint",
+    "totals": "map<string,string>",
+}
+
 # A stream's table may have this many parts before a batch starts to absorb the small ones.
 _PARTS_LEFT_ALONE = 8
 
@@ -74,6 +83,7 @@ class Entry:
     """The ledger's record of one finished job, or of a stream up to and including a `batch`.
 
     When it is recorded it gets its `seq`, counted from 1, and those of the earlier entries that are still `in_force`.
+    Its `companions` finished with it, and follow it in the ledger.
     """
 
     job: str
@@ -85,13 +95,14 @@ class Entry:
     batch: int | None = None
     seq: int = 0
     in_force: list[int] = field(default_factory=list)
+    companions: list[Entry] = field(default_factory=list)
 
     @classmethod
-    def from_json(cls, text: str) -> Entry:
-        values = json.loads(text)
+    def from_dict(cls, values: dict) -> Entry:
         values.setdefault("in_force", list(range(1, values["seq"])))
         outputs = {name: Output.from_dict(output) for name, output in values.pop("outputs").items()}
-        return cls(**values, outputs=outputs)
+        companions = [cls.from_dict(companion) for companion in values.pop("companions", [])]
+        return cls(**values, outputs=outputs, companions=companions)
 
     @property
     def tables(self) -> dict[str, Output]:
@@ -105,9 +116,12 @@ class Target:
         self.spark = spark
         self.location = Location(spark, folder)
         self.entries: list[Entry] = []
-        if recorded := self._count_entries():
-            latest = Entry.from_json(self._entry_file(recorded).read_text())
-            self.entries = [*(Entry.from_json(self._entry_file(seq).read_text()) for seq in latest.in_force), latest]
+        self._published = self._count_entries()
+        if self._published:
+            latest = self._read_entry(self._published)
+            self.entries = [*map(self._read_entry, latest.in_force), latest]
+        for unpublished in [each for entry in self.entries for each in entry.companions[self._published - entry.seq :]]:
+            self.entries = self._followed_by(unpublished)
 
     def last(self, job: str) -> Entry | None:
         """The latest entry of `job`, if it has ever finished here."""
@@ -165,14 +179,19 @@ class Target:
 
     def record(self, entry: Entry) -> None:
         """Add `entry` to the ledger. Fails if another writer has taken its place."""
-        earlier = [other for other in self.entries if other.batch is None or other.job != entry.job]
-        seq = self.entries[-1].seq + 1 if self.entries else 1
-        entry = replace(entry, seq=seq, in_force=[other.seq for other in earlier])
-        self._entry_file(seq).publish_text(json.dumps(asdict(entry)) + "\n")
-        self.entries = [*earlier, entry]
+        entries = self._followed_by(entry)
+        for due in [each for each in entries if each.seq > self._published]:
+            self._entry_file(due.seq).publish_text(json.dumps(asdict(due)) + "\n")
+            self._published = due.seq
+        self.entries = entries
         rows = {name: output.rows for name, output in entry.outputs.items()}
         log.info("%s finished in %s: rows %s, totals %s", entry.job, self.location.path, rows, entry.totals)
 
+    def record_together(self, entries: Sequence[Entry]) -> None:
+        """Add several entries to the ledger, so that readers see all of them or none."""
+        for place, entry in enumerate(entries):
+            self.record(entry if place else replace(entry, companions=list(entries[1:])))
+
     def complete(self, source: Snapshot) -> None:
         """Make the target stand on its own: copy what no job changed, and gather the findings."""
         written, current = self.tables(), self.over(source)
@@ -218,10 +237,14 @@ class Target:
 
     def ledger(self) -> DataFrame:
         """The ledger as stored, one row per finished job and per stream."""
-        schema = "job string, seq int, stage string, result_rows bigint, totals map<string,string>"
-        if not self.entries:
-            return literal_frame(self.spark, [], schema)
-        return self.spark.read.schema(schema).json([self._entry_file(entry.seq).path for entry in self.entries])
+        rows = ({name: getattr(entry, name) for name in _LEDGER_COLUMNS} for entry in self.entries)
+        return literal_frame(self.spark, rows, ", ".join(map(" ".join, _LEDGER_COLUMNS.items())))
+
+    def _followed_by(self, entry: Entry) -> list[Entry]:
+        """The entries in force once `entry` has taken the next place."""
+        earlier = [other for other in self.entries if other.batch is None or other.job != entry.job]
+        seq = self.entries[-1].seq + 1 if self.entries else 1
+        return [*earlier, replace(entry, seq=seq, in_force=[other.seq for other in earlier])]
 
     def _scan(self, like: Output, folders: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson(json.loads(like.schema))
@@ -230,6 +253,9 @@ class Target:
     def _entry_file(self, seq: int) -> Location:
         return self.location / f"{LEDGER}/{seq:010d}.json"
 
+    def _read_entry(self, seq: int) -> Entry:
+        return Entry.from_dict(json.loads(self._entry_file(seq).read_text()))
+
     def _count_entries(self) -> int:
         """Entries are numbered without gaps, so the last is found by bisection, without listing them all."""
         absent = 1

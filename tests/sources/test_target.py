@@ -31,6 +31,23 @@ def test_one_failed_write_hides_the_whole_outcome(spark, target):
     assert not written(target)
 
 
+def test_jobs_that_finish_together_survive_a_stop_between_their_entries(spark, target, monkeypatch):
+    store, publish = Target(spark, target), Location.publish_text
+    entries = [store.write(name, Outcome(tables={name: ids(1)})) for name in "abc"]
+
+    def dying(file, text):
+        if not file.path.endswith("1.json"):
+            raise OSError("planted failure")
+        publish(file, text)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="planted failure"):
+        patch.setattr(Location, "publish_text", dying)
+        store.record_together(entries)
+    assert sorted(written(target)) == ["a", "b", "c"]
+    Target(spark, target).commit("d", Outcome())
+    assert rows(spark.read.json(f"{target}/_ledger/*.json"), "seq", "job") == list(enumerate("abcd", 1))
+
+
 def test_a_second_writer_is_refused(spark, target):
     one, other = Target(spark, target), Target(spark, target)
     one.commit("one", Outcome())
