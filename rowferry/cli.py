@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rowferry.jobs.audits.expectations import record_old_values
 from rowferry.jobs.framework import open_target
 from rowferry.operators.findings import summarize_findings
 from rowferry.plans.audits import AUDITS, audit_target
@@ -17,6 +18,7 @@ from rowferry.plans.database import upgrade_database
 from rowferry.plans.directory import all_jobs
 from rowferry.plans.dry_run import preview_changes
 from rowferry.plans.everything import upgrade_everything
+from rowferry.plans.expectations import confirm_expectations
 from rowferry.plans.verification import verify_target
 from rowferry.session import build_session
 from rowferry.sources.files import describe_snapshot, import_snapshot, open_snapshot
@@ -92,10 +94,20 @@ def _verify(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def _audit(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Audit a target's references, access rows or certificates against its source; exits with 1 if that fails."""
+    """Audit one subject of a target against its source; exits with 1 if that fails."""
     return audit_target(spark, args.source, args.target, args.subject)
 
 
+def _record(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Before the upgrade, record in the target what the source shows."""
+    return record_old_values(spark, args.source, args.target)
+
+
+def _confirm(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Check a target against that record alone and show what differs; exits with 1 if anything does."""
+    return confirm_expectations(spark, args.target).where("result = 'FAIL'")
+
+
 def _follow(spark: SparkSession, args: Arguments) -> DataFrame:
     """Catch up on files that arrive in an inbox."""
     inbox = Inbox(args.inbox, args.format, poll_every=args.poll_every)
@@ -145,6 +157,8 @@ def _parser() -> argparse.ArgumentParser:
     add(_upgrade, "source", "target").add_argument("--everything", action="store_true", help="run all jobs")
     add(_verify, "source", "target")
     add(_audit, "source", "target").add_argument("subject", choices=AUDITS)
+    add(_record, "source", "target")
+    add(_confirm, "target")
     follow = add(_follow, "source", "inbox", "target", formats=STREAM_FORMATS)
     follow.add_argument("stream", choices=["messages", "replies", "properties"])
     follow.add_argument("--poll-every", help="keep running and look for files this often, such as '1 minute'")
@@ -168,6 +182,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     except SnapshotError as error:
         log.error("%s", error)
         return EXIT_BAD_SNAPSHOT
-    if args.command in (_verify, _audit) and Target(spark, args.target).entries[-1].totals["verdict"] != "PASS":
+    judging = args.command in (_verify, _audit, _confirm)
+    if judging and Target(spark, args.target).entries[-1].totals["verdict"] != "PASS":
         return EXIT_CHECKS_FAILED
     return 0

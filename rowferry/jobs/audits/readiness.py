@@ -11,6 +11,7 @@ from rowferry.frames import union_all
 from rowferry.jobs.documents.folders import files_without_folder
 from rowferry.jobs.documents.requests import migrate_sign_requests
 from rowferry.jobs.framework import job
+from rowferry.jobs.registry.release import installed_among
 from rowferry.jobs.organization.partners import collapse_single_company, migrate_partner_flags
 from rowferry.jobs.payroll.contracts import match_job_codes
 from rowferry.operators import findings
@@ -46,9 +47,8 @@ SNAPSHOT_CHECKS = (
 @job("app_modules", preview=True)
 def check_snapshot(db: Snapshot, checks: Sequence[Check] = SNAPSHOT_CHECKS) -> Outcome:
     """Run guarded checks on a snapshot: `PASS`, `FAIL` or `SKIP` for each, and the totals."""
-    named = sorted({module for check in checks for module in check.modules})
-    installed = db["app_modules"].where(F.col("name").isin(named)).where("state = 'installed'").select("name")
-    results = run_checks(db, checks, [row.name for row in installed.collect()])
+    installed = installed_among(db["app_modules"], (module for check in checks for module in check.modules))
+    results = run_checks(db, checks, installed)
     return Outcome(results, totals=check_totals(results).drop("verdict"))
 
 

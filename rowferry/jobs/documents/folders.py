@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowferry.frames import literal_frame, union_all
@@ -30,6 +30,11 @@ PLAIN_REFERENCES = (("companies", "account_folder_id"),)
 POLYMORPHIC_REFERENCES = ("external_ids", "messages")
 
 
+def folder_name() -> Column:
+    """An old folder's translated name as the one text that a document has."""
+    return translated_text("name", default="Unnamed Folder")
+
+
 def folder_crosswalk(db: Snapshot) -> DataFrame:
     """Old folder id to document id: the stored crosswalk, or a new one if no job has made it yet."""
     if CROSSWALK in db:
@@ -60,7 +65,7 @@ def migrate_documents(db: Snapshot, secret: str | None = None) -> Outcome:
     folders = derive_default_access(db["folders"], ["write_group_ids", "read_group_ids"], "access_internal").select(
         "id",
         F.expr("parent_folder_id AS folder_id"),
-        translated_text("name", default="Unnamed Folder").alias("name"),
+        folder_name().alias("name"),
         F.expr("'folder' AS type"),
         "company_id",
         "access_internal",

@@ -169,8 +169,9 @@ def diff_snapshots(before: DataFrame, after: DataFrame, key: Sequence[str]) -> D
 def audit_links(expected: DataFrame, actual: DataFrame) -> DataFrame:
     """The owners whose sets of links (owner_id, item_id) differ.
 
-    Returns sorted lists of the `expected`, `actual`, `lost` and `extra` items. Repeats are reduced first. Where
-    one owner's distinct items would not fit into a row, use `diff_snapshots` on the pairs instead.
+    Returns sorted lists of the `expected`, `actual`, `lost` and `extra` items. The sets are compared link by link,
+    spread over all tasks, and lists are built only for the owners that differ. Where the items of such an owner would
+    not fit into a row, use `diff_snapshots` on the pairs instead.
     """
     members = {
         "expected": "in_before",
@@ -181,7 +182,9 @@ def audit_links(expected: DataFrame, actual: DataFrame) -> DataFrame:
     lists = [
         F.expr(f"sort_array(collect_list(IF({holds}, item_id, NULL))) AS {name}") for name, holds in members.items()
     ]
-    return _sides(expected, actual).groupBy("owner_id").agg(*lists).where("expected != actual")
+    links = _sides(expected, actual)
+    differing = links.where("in_before != in_after").select("owner_id").distinct()
+    return matching(links, differing, "owner_id").groupBy("owner_id").agg(*lists)
 
 
 class Constraint(NamedTuple):

@@ -1,23 +1,35 @@
-"""Suites of guarded checks, none of which can pass on missing modules, missing columns or empty input."""
+"""Suites of guarded checks, none of which can pass on missing modules, missing columns or empty input.
+
+A check can also hold a snapshot to *expectations*: values that were recorded before a migration, each under a key and
+the id of its subject. They prove that nothing changed without any access to the old tables.
+"""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from rowferry.frames import concurrently, literal_frame
+from rowferry.frames import concurrently, literal_frame, union_all
+from rowferry.functions.basics import first_case
 from rowferry.sources.snapshot import Snapshot
 
 log = logging.getLogger(__name__)
 
+# The table of (key, subject_id, expected) in a snapshot.
+EXPECTATIONS = "expectations"
+
 
 class Check(NamedTuple):
     """Every row of `subjects`, a table's name or a function of the snapshot, must meet the SQL `rule`.
 
     `among` narrows the subjects. `modules` must be installed and `needs` (`table` or `table.column`) present.
+
+    With `expects`, the subjects are those recorded under that key instead. Each has its `expected` text, and the
+    columns of the row of `subjects` that has its `subject_id`, which are null if that row is gone.
     """
 
     code: str
@@ -26,6 +38,7 @@ class Check(NamedTuple):
     among: str = "true"
     modules: Sequence[str] = ()
     needs: Sequence[str] = ()
+    expects: str | None = None
 
 
 class _Result(NamedTuple):
@@ -38,20 +51,19 @@ class _Result(NamedTuple):
 def run_checks(snapshot: Snapshot, checks: Sequence[Check], installed: Collection[str] | None = None) -> DataFrame:
     """One row per check: its `code`, `result`, and the rows `checked` and `failed`.
 
-    A check whose needs are unmet is `SKIP`. It is `PASS` only if it saw rows and none broke the rule; a rule
-    that is null is broken, and a check that raises is `FAIL` without stopping the others. Where `installed`
-    modules are given, a check that names no module fails, since nothing would show that it applies.
+    A check whose needs are unmet, or that expects a key under which nothing was recorded, is `SKIP`. It is `PASS`
+    only if it saw rows and none broke the rule; a rule that is null is broken, and a check that raises is `FAIL`
+    without stopping the others. Where `installed` modules are given, a check that names no module fails, since
+    nothing would show that it applies.
 
     Checks of the same subjects share one scan, and different subjects are scanned side by side.
     """
     results, scans = [], {}
     for check in checks:
-        if installed is not None and not check.modules:
-            results.append(_Result(check.code, "FAIL"))
-        elif installed is not None and not set(check.modules) <= set(installed):
-            results.append(_Result(check.code, "SKIP"))
+        if verdict := _by_modules(check, installed):
+            results.append(_Result(check.code, verdict))
         else:
-            scans.setdefault(check.subjects, []).append(check)
+            scans.setdefault((check.subjects, check.expects), []).append(check)
     for scanned in concurrently(snapshot.spark, lambda group: _isolated(snapshot, group), list(scans.values())):
         results += scanned
     by_code = {result.code: result._asdict() for result in results}
@@ -59,6 +71,33 @@ def run_checks(snapshot: Snapshot, checks: Sequence[Check], installed: Collectio
     return literal_frame(snapshot.spark, (by_code[check.code] for check in checks), schema)
 
 
+def record_expectations(values: Mapping[str, DataFrame]) -> DataFrame:
+    """The table of expectations for `values`: per key, one (subject_id, value) per subject. Nulls are not recorded."""
+    columns = F.expr("bigint(subject_id) AS subject_id"), F.expr("string(value) AS expected")
+    return union_all(table.select(F.lit(key).alias("key"), *columns) for key, table in values.items()).dropna()
+
+
+def judge_subjects(snapshot: Snapshot, checks: Sequence[Check], installed: Collection[str] | None = None) -> DataFrame:
+    """The checks that `expects` a key, subject by subject: (code, subject_id, expected, actual, result).
+
+    Their `subjects` must have an `actual` value. A subject is `SKIP`, with no actual value, if nothing was recorded for
+    it or the check's needs are unmet. One that was recorded and is gone has none either, and fails.
+    """
+
+    def judged(check: Check) -> DataFrame:
+        recorded, verdict = _recorded(snapshot, check.expects), _by_modules(check, installed)
+        if _lacks_tables(snapshot, check):
+            rows, result = recorded.withColumn("actual", F.lit(None)), F.lit(verdict or "SKIP")
+        else:
+            rows = recorded.join(_subjects(snapshot, check), "subject_id", "full").where(check.among)
+            outcomes = [("expected IS NULL", "SKIP"), (check.rule, "PASS")]
+            result = F.lit(verdict) if verdict else first_case(outcomes, "FAIL")
+        actual = F.when(result != "SKIP", F.col("actual").cast("string")).alias("actual")
+        return rows.select(F.lit(check.code).alias("code"), "subject_id", "expected", actual, result.alias("result"))
+
+    return union_all(map(judged, checks))
+
+
 def check_totals(results: DataFrame) -> DataFrame:
     """A single row: the checks `passed`, `failed` and `skipped`, and a `verdict` that fails with any of them."""
     return results.selectExpr(
@@ -80,13 +119,39 @@ def _isolated(snapshot: Snapshot, checks: Sequence[Check]) -> list[_Result]:
 
 
 def _scan(snapshot: Snapshot, checks: Sequence[Check]) -> list[_Result]:
-    subjects = checks[0].subjects
-    own_table = [subjects] if isinstance(subjects, str) else []
-    ready = [check for check in checks if not snapshot.lacking([*own_table, *check.needs])]
+    key, ready = checks[0].expects, [check for check in checks if not _lacks_tables(snapshot, check)]
+    if key is not None and _recorded(snapshot, key).isEmpty():
+        ready = []
     results = [_Result(check.code, "SKIP") for check in checks if check not in ready]
     if ready:
-        rows = snapshot[subjects] if own_table else subjects(snapshot)
+        rows = _subjects(snapshot, ready[0])
+        if key is not None:
+            rows = _recorded(snapshot, key).join(rows, "subject_id", "left")
         counts = [f"array(count_if({c.among}), count_if(({c.among}) AND ({c.rule}) IS NOT TRUE))" for c in ready]
         for check, (checked, failed) in zip(ready, rows.selectExpr(*counts).first()):
             results.append(_Result(check.code, "PASS" if checked and not failed else "FAIL", checked, failed))
     return results
+
+
+def _by_modules(check: Check, installed: Collection[str] | None) -> str | None:
+    """The result that the installed modules alone decide, if any."""
+    if installed is None:
+        return None
+    if not check.modules:
+        return "FAIL"
+    return None if set(check.modules) <= set(installed) else "SKIP"
+
+
+def _lacks_tables(snapshot: Snapshot, check: Check) -> bool:
+    own_table = [check.subjects] if isinstance(check.subjects, str) else []
+    return bool(snapshot.lacking([*own_table, *check.needs]))
+
+
+def _subjects(snapshot: Snapshot, check: Check) -> DataFrame:
+    return snapshot[check.subjects] if isinstance(check.subjects, str) else check.subjects(snapshot)
+
+
+def _recorded(snapshot: Snapshot, key: str) -> DataFrame:
+    if EXPECTATIONS not in snapshot:
+        return literal_frame(snapshot.spark, [], "subject_id bigint, expected string")
+    return snapshot[EXPECTATIONS].where(F.col("key") == key).drop("key")

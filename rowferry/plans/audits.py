@@ -11,10 +11,12 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rowferry.jobs.audits import upgraded
+from rowferry.jobs.audits import handover, upgraded, values
 from rowferry.jobs.certificates import migration
 from rowferry.jobs.documents import access, folders
 from rowferry.jobs.framework import Source, as_snapshot, open_target
+from rowferry.jobs.properties import conversion
+from rowferry.plans.areas import retire_removed_modules
 from rowferry.plans.database import upgrade_database
 from rowferry.plans.verification import without_deleted_rows
 from rowferry.sources.scratch import scratch_space
@@ -22,10 +24,14 @@ from rowferry.sources.snapshot import Outcome, Snapshot, SnapshotError
 
 
 class Audit(NamedTuple):
-    """A comparison of written tables with their source, and the tables that must have been written for it."""
+    """A comparison of written tables with their source, and the tables that must have been written for it.
+
+    Unless it `sees_deleted_rows`, those that jobs have deleted on purpose are taken out of the source first.
+    """
 
     compare: Callable[[Snapshot], Outcome]
     needs: tuple[str, ...]
+    sees_deleted_rows: bool = False
 
 
 AUDITS = {
@@ -37,14 +43,21 @@ AUDITS = {
     "certificates": Audit(
         upgraded.audit_certificates, ("doc_files", migration.CERTIFICATES, migration.KEYS, migration.CROSSWALK)
     ),
+    "modules": Audit(handover.audit_handover, ("app_modules", "external_ids", "setup_records"), sees_deleted_rows=True),
+    "values": Audit(
+        values.audit_values,
+        ("setup_records", "payslip_lines", "external_ids", *conversion.OWNER_TABLES, conversion.LEDGER),
+        sees_deleted_rows=True,
+    ),
 }
 
 
 def audit_target(spark: SparkSession, source: Source, target: str, subject: str) -> DataFrame:
-    """Audit the `references`, `access` or `certificates` of `target`, and return the report."""
+    """Audit the `references`, `access`, `certificates`, `modules` or `values` of `target`, and return the report."""
     audit, name = AUDITS[subject], f"audit_target_{subject}"
     store = open_target(spark, source, target, name)
-    written = store.tables().deciding_on(without_deleted_rows(as_snapshot(spark, source), store))
+    old = as_snapshot(spark, source)
+    written = store.tables().deciding_on(old if audit.sees_deleted_rows else without_deleted_rows(old, store))
     if missing := written.lacking(audit.needs):
         raise SnapshotError(f"{target} lacks {', '.join(missing)}")
     with scratch_space(spark):
@@ -60,3 +73,10 @@ def audit_upgraded_snapshot(spark: SparkSession, source: Source, target: str | N
     folder = open_target(spark, source, target, "audit_upgraded_snapshot").location.path
     upgrade_database(spark, source, folder)
     return audit_target(spark, source, folder, "references")
+
+
+def audit_module_handover(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+    """Retire the removed modules into `target`, unless that is done, and audit every module that was handed over."""
+    folder = open_target(spark, source, target, "audit_module_handover").location.path
+    retire_removed_modules(spark, source, folder)
+    return audit_target(spark, source, folder, "modules")

@@ -3,12 +3,13 @@
 import pytest
 
 from rowferry.jobs.framework import expected_sql
+from rowferry.plans.audits import audit_module_handover
 from rowferry.plans.certificates import upgrade_certificates
 from rowferry.plans.directory import all_jobs
 from rowferry.sources.files import describe_snapshot, import_snapshot
 from tests.helpers import bag, duck
 
-ENTRY_POINTS = (*all_jobs().values(), describe_snapshot, import_snapshot, upgrade_certificates)
+ENTRY_POINTS = (*all_jobs().values(), describe_snapshot, import_snapshot, upgrade_certificates, audit_module_handover)
 QUERIES = {query.__name__: query for query in ENTRY_POINTS if expected_sql(query)}
 
 

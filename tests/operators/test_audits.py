@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 
 from rowferry.operators import audits
 from rowferry.operators.audits import Constraint, Edge
-from rowferry.operators.checks import Check, check_totals, run_checks
+from rowferry.operators.checks import Check, check_totals, judge_subjects, record_expectations, run_checks
 from rowferry.operators.findings import as_findings, summarize_findings
 from rowferry.sources.snapshot import Snapshot
-from tests.helpers import by_id, frame, ids, rows
+from tests.helpers import by_id, frame, ids, physical_plan, rows
 
 PAIRS = "owner_id bigint, item_id bigint"
 
@@ -124,3 +124,42 @@ def test_a_link_to_a_mapped_but_deleted_target_is_wrong():
     links = frame("old bigint, new bigint", (1, 11), (2, 12))
     crosswalk = links.toDF("source_id", "target_id")
     assert rows(audits.audit_remap(links, "old", "new", crosswalk, ids(11)), "old", "wrong") == [(1, 0), (2, 1)]
+
+
+def test_checks_hold_a_snapshot_to_what_was_recorded():
+    before = frame("subject_id int, value double", (1, 1.5), (2, 2.5), (3, None), (4, 4.5))
+    recorded = record_expectations({"price": before, "first": before.where("subject_id = 1"), "none": before.limit(0)})
+    after = frame("subject_id bigint, actual double", (1, 1.5), (2, 2.501), (3, 3.5), (5, 5.5))
+    snapshot, exact = Snapshot(after.sparkSession, {"t": after, "expectations": recorded}), "string(actual) = expected"
+    checks = [
+        Check("changed", "t", exact, modules=["on"], expects="price"),
+        Check("close", "t", "abs(actual - double(expected)) < 0.01", "subject_id < 4", ["on"], expects="price"),
+        Check("same", "t", exact, modules=["on"], expects="first"),
+        Check("no key", "t", exact, modules=["on"], expects="none"),
+        Check("no module", "t", exact, modules=["off"], expects="first"),
+        Check("no table", "absent", exact, modules=["on"], expects="first"),
+    ]
+    assert rows(run_checks(snapshot, checks, ["on"])) == [
+        ("changed", "FAIL", 3, 2),
+        ("close", "PASS", 2, 0),
+        *((code, "SKIP", None, None) for code in ("no key", "no module", "no table")),
+        ("same", "PASS", 1, 0),
+    ]
+    judged = judge_subjects(snapshot, checks, ["on"])
+    assert rows(judged.where("code = 'changed'").drop("code")) == [
+        (1, "1.5", "1.5", "PASS"),
+        (2, "2.5", "2.501", "FAIL"),
+        (3, None, None, "SKIP"),
+        (4, "4.5", None, "FAIL"),
+        (5, None, None, "SKIP"),
+    ]
+    assert set(rows(judged.where("code LIKE 'no %'"), "actual", "result")) == {(None, "SKIP")}
+    assert rows(run_checks(Snapshot(after.sparkSession, {"t": after}), checks[:1]), "result") == [("SKIP",)]
+
+
+def test_an_owner_with_very_many_links_that_agree_gets_no_list(spark):
+    many = spark.range(1_000_000).selectExpr("1L AS owner_id", "id AS item_id")
+    compared = audits.audit_links(many.union(frame("owner_id bigint, item_id bigint", (2, 7))), many)
+    assert [tuple(row) for row in compared.collect()] == [(2, [7], [], [7], [])]
+    plan = physical_plan(compared).partition("== Initial Plan ==")[0]
+    assert plan.rindex("collect_list") < plan.index("LeftSemi")

@@ -1,20 +1,64 @@
 from collections import Counter
+from pathlib import Path
 
+import pytest
+from pyspark.sql import functions as F
+
+from rowferry.frames import union_all
 from rowferry.jobs.audits.integrity import audit_constraints
+from rowferry.jobs.audits.values import audit_values
+from rowferry.jobs.framework import expected_sql
 from rowferry.jobs.payroll.contracts import migrate_states_and_periods
+from rowferry.jobs.payroll.structures import retire_pay_structures
+from rowferry.plans.audits import audit_target
 from rowferry.plans.dry_run import preview_changes
 from rowferry.plans.everything import EVERYTHING, PAYSLIP_COLUMNS, upgrade_everything
-from rowferry.plans.runner import steps_of
+from rowferry.plans.runner import chain, steps_of
+from rowferry.plans.verification import verify_target
 from rowferry.sources.files import open_snapshot, read_snapshot
-from tests.helpers import database, rows
+from rowferry.sources.target import Target
+from tests.helpers import database, duck, rows, written
+
+
+@pytest.fixture(scope="module")
+def source(spark, tables):
+    templates = database(chart_templates=[(f"grp{number}", "chart_a", f"{number}00", "Stock") for number in range(9)])
+    return open_snapshot(spark, tables).replacing({"chart_templates": templates["chart_templates"]})
+
+
+@pytest.fixture(scope="module")
+def upgraded(spark, source, tmp_path_factory):
+    """The target of a full upgrade that died between the entries of two jobs that must not run twice, and went on."""
+    folder, record = str(tmp_path_factory.mktemp("everything")), Target.record
 
+    def dying(self, entry):
+        if entry.job == "apply_module_map":
+            raise OSError("planted failure")
+        record(self, entry)
 
-def test_all_jobs_build_on_each_other(spark, small_tables, target):
-    ledger = upgrade_everything(spark, small_tables, target)
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="planted failure"):
+        patch.setattr(Target, "record", dying)
+        upgrade_everything(spark, source, folder)
+    upgrade_everything(spark, source, folder)
+    return folder
+
+
+def test_every_job_runs_once_and_has_its_own_ledger_row(spark, source, upgraded):
+    ledger = upgrade_everything(spark, source, upgraded)
     planned = [job.__name__ for _, jobs in steps_of(EVERYTHING) for job in jobs]
-    assert [job for _, job in rows(ledger, "seq", "job")] == planned
+    assert rows(ledger, "seq", "job") == list(enumerate(planned, 1))
+    assert ledger.where("result_rows IS NULL").isEmpty()
+
+
+def test_large_tables_are_written_few_times_and_reports_are_only_counted(upgraded):
+    expected = {"messages": 2, "external_ids": 5, "payslip_lines": 2}
+    assert {name: len(list(Path(upgraded, name).iterdir())) for name in expected} == expected
+    kept = {folder.name for folder in Path(upgraded, "_reports").iterdir() if "_target" not in folder.name}
+    assert kept == {"cascade_delete_folders", "purge_dropped_records"}
 
-    old, new = open_snapshot(spark, small_tables), read_snapshot(spark, target)
+
+def test_all_jobs_build_on_each_other(spark, source, upgraded):
+    old, new = source, read_snapshot(spark, upgraded)
     history = ["id", "salary_rule_id", "amount"]
     assert rows(new["payslip_lines"], *history) == rows(old["payslip_lines"], *history)
     repaired = {("required_owner",), ("required_company",), ("allowed_type",)}
@@ -22,6 +66,45 @@ def test_all_jobs_build_on_each_other(spark, small_tables, target):
     assert not repaired & set(rows(audit_constraints(spark, new), "rule"))
 
 
+def test_every_retired_record_survives(tables, upgraded):
+    retired = duck(tables).sql(expected_sql(retire_pay_structures)).filter("action <> 'repointed'")
+    active = dict(rows(written(upgraded)["setup_records"], "id", "active"))
+    assert len(retired) > 90
+    assert all(active[key] is False or action == "pinned" for _, key, action, _ in retired.fetchall())
+
+
+def test_no_table_holds_an_old_model_name(upgraded):
+    # Findings name tables, not models, and the note of the renames is there to hold the old names.
+    searched = {name: table for name, table in written(upgraded).items() if name not in ("findings", "model_renames")}
+    texts = union_all(table.selectExpr(f"'{name}' name", "to_json(struct(*)) row") for name, table in searched.items())
+    assert rows(texts.where(F.col("row").rlike('"(partners|hr_contracts)[",]')).select("name").distinct()) == []
+
+
+def test_the_audits_know_which_rows_were_deleted_on_purpose(spark, source, upgraded):
+    assert set(rows(audit_target(spark, source, upgraded, "values"), "result")) == {("PASS",)}
+    assert Target(spark, upgraded).findings().where("job = 'audit_target_values'").isEmpty()
+    results = dict(rows(verify_target(spark, source, upgraded), "code", "result"))
+    assert results["DOC1"] == results["STA1"] == "PASS"
+
+
+def test_each_rule_of_the_value_audit_fails_on_a_planted_defect(source, upgraded):
+    new = written(upgraded)
+    ledger = new["property_ledger"]
+    defects = {
+        "setup_records": new["setup_records"].withColumn("parent_id", F.lit(-1)),
+        "payslip_lines": new["payslip_lines"].withColumn("salary_rule_id", F.expr("salary_rule_id + id % 2")),
+        "partners": new["partners"].drop("credit_limit_by_company"),
+        "property_ledger": ledger.union(ledger.where("field = 'project'")),
+        "accounts": new["accounts"].where("code != '300'"),
+        "doc_files": new["doc_files"].withColumn("reference_doc", F.expr("IF(id = 1, 'hr_contracts,5', NULL)")),
+    }
+    outcome = audit_values(new.replacing(defects).deciding_on(source))
+    assert all(0 < failed < checked for checked, failed in rows(outcome.report, "checked", "failed"))
+    counted = dict(rows(outcome.findings.groupBy("reason").count()))
+    assert counted == dict(rows(outcome.report, "code || '_failed'", "failed")) | {"old_model_name": 1}
+    assert outcome.totals.first().verdict == "FAIL"
+
+
 def test_a_dry_run_counts_changed_cells(spark):
     source = database(
         payslip_lines=[{"id": 1}, {"id": 2, "company_id": 5}],
@@ -35,7 +118,7 @@ def test_a_dry_run_counts_changed_cells(spark):
 def test_a_dry_run_agrees_with_comparing_all_cells(spark, damaged_tables):
     source = open_snapshot(spark, damaged_tables)
     before = {row.id: row.asDict() for row in source["payslip_lines"].collect()}
-    after = PAYSLIP_COLUMNS.transform(source).tables["payslip_lines"].collect()
+    after = chain(source, *PAYSLIP_COLUMNS)[0]["payslip_lines"].collect()
     # Cells are compared as text, so that NaN equals NaN.
     changed = Counter(
         name for row in after for name in row.asDict() if repr(row[name]) != repr(before[row.id].get(name))
