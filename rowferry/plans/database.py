@@ -24,16 +24,31 @@ from rowferry.sources.catalog import CATALOG, TableSpec
 from rowferry.sources.files import read_snapshot
 from rowferry.sources.snapshot import Snapshot
 
-# `pre` reshapes tables, `post` fills the new structures, and `end` needs every area to be in place.
+RESHAPING = Relay(
+    [
+        apply_module_map,
+        migrate_documents,
+        remap_folder_references,
+        dedupe_tag_names,
+        migrate_states_and_periods,
+        link_revision_parents,
+    ]
+)
+FILLING = Relay(
+    [
+        promote_document_admins,
+        migrate_document_access,
+        migrate_certificates,
+        relink_certificates,
+        move_contract_fields_to_employees,
+    ]
+)
+
+# `pre` reshapes tables, `post` fills the new structures, and `end` needs every area to be in place. A stage writes
+# each of its tables once.
 UPGRADE: Plan = {
-    "pre": [
-        (apply_module_map, migrate_documents),
-        Relay([remap_folder_references, dedupe_tag_names, migrate_states_and_periods, link_revision_parents]),
-    ],
-    "post": [
-        (promote_document_admins, migrate_document_access, migrate_certificates),
-        (relink_certificates, move_contract_fields_to_employees, link_pension_accounts),
-    ],
+    "pre": [RESHAPING],
+    "post": [(FILLING, link_pension_accounts)],
     "end": [Relay([convert_company_properties, keep_used_payroll_records])],
 }
 
