@@ -1,6 +1,7 @@
 """Operators that prepare a text corpus for training language models.
 
-Every operator takes a DataFrame of documents and returns it with result columns added. These rules hold for all:
+The manifest and the vector search return tables of their own, and state their rules themselves. Every other operator
+takes a DataFrame of documents and returns it with result columns added, under these rules:
 
 - Other columns pass through, whatever their names. One that has the name of a result column is replaced.
 - A null text counts as an empty one. Texts are always read whole, so a task needs room for the longest of them.
