@@ -27,7 +27,8 @@ OWNER_TABLES = ("partners", "hr_contracts")
 VALID_DEFAULT = "type != 'selection' OR value_text IS NULL OR value_text IN ('good', 'normal', 'bad')"
 
 
-def _layout(db: Snapshot) -> Layout:
+def map_layout(db: Snapshot) -> Layout:
+    """The tables that take the maps of each model, under the name that it has now."""
     renamed, present = model_renames(db), [table for table in (*OWNER_TABLES, "setup_records") if table in db]
     own = {renamed.get(table, table): table for table in OWNER_TABLES}
     return Layout(own, "setup_records", {table: db[table].columns for table in present})
@@ -37,7 +38,7 @@ def map_columns(db: Snapshot) -> Placement:
     """Per owner table, the columns that hold the maps of converted fields. One that has been dropped is left out."""
     return {
         table: {name: field for name, field in columns.items() if not db.lacking([f"{table}.{name}"])}
-        for table, columns in stored_fields(db.get(LEDGER), _layout(db)).items()
+        for table, columns in stored_fields(db.get(LEDGER), map_layout(db)).items()
     }
 
 
@@ -66,7 +67,7 @@ def _convert(db: Snapshot, properties: DataFrame) -> tuple[Outcome, DataFrame]:
     """The outcome of a conversion, and every field with its status."""
     records, companies = with_model_names(db, record_keys(db.origin, OWNER_TABLES)), db["companies"]
     stored = db.get(LEDGER), db.get(DEFAULTS)
-    convert = partial(convert_fields_once, properties, records, companies, _layout(db), *stored, VALID_DEFAULT)
+    convert = partial(convert_fields_once, properties, records, companies, map_layout(db), *stored, VALID_DEFAULT)
     conversion, tenants = concurrently(db.spark, operator.call, [convert, partial(tenant_ids, companies)])
     fields, new_columns, values, defaults, ledger = conversion
     tables = {table: attach_maps(db[table], values, columns, tenants) for table, columns in new_columns.items()}

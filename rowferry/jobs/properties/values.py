@@ -8,30 +8,28 @@ from rowferry.functions.basics import first_case
 from rowferry.functions.collections import has_tenant, tenant_value
 from rowferry.functions.references import reference_id
 from rowferry.jobs.framework import job
+from rowferry.jobs.properties.conversion import LEDGER, map_layout
+from rowferry.jobs.tables import model_renames
 from rowferry.operators.columns import split_references
+from rowferry.operators.fields import Field, convert_column_once
 from rowferry.operators.findings import as_findings
 from rowferry.operators.joins import lookup
-from rowferry.operators.properties import (
-    column_to_tenant_map,
-    gather_by_tenant,
-    properties_to_column,
-    rows_of_field,
-    tenant_ids,
-)
-from rowferry.operators.schema import legacy, stash_columns
+from rowferry.operators.properties import gather_by_tenant, properties_to_column, rows_of_field, tenant_ids
 from rowferry.sources.snapshot import Outcome, Snapshot
 
 
 @job("partners", "companies")
 def spread_ledger_numbers(db: Snapshot) -> Outcome:
-    """Make the partners' ledger number company-dependent. A shared partner keeps it in every company."""
-    target = "ledger_number_by_company"
-    partners = stash_columns(db["partners"], ["ledger_number"], move=True)
-    partners = column_to_tenant_map(
-        partners, legacy("ledger_number"), "company_id", tenant_ids(db["companies"]), target
+    """Make the partners' ledger number company-dependent. A shared partner keeps it in every company.
+
+    The field enters `property_ledger` like any other, so a rerun keeps later edits.
+    """
+    field = Field(model_renames(db).get("partners", "partners"), "ledger_number")
+    partners, column, ledger = convert_column_once(
+        db["partners"], field, "company_id", tenant_ids(db["companies"]), map_layout(db), db.get(LEDGER)
     )
-    report = partners.selectExpr("id AS partner_id", f"explode({target}) AS (company_id, ledger_number)")
-    return Outcome(report, {"partners": partners})
+    report = partners.selectExpr("id AS partner_id", f"explode({column}) AS (company_id, ledger_number)")
+    return Outcome(report, {"partners": partners, LEDGER: ledger})
 
 
 @job("property_values", "hr_contracts", preview=True)

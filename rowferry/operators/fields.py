@@ -1,4 +1,7 @@
-"""Converting all fields of a property table at once, each exactly once."""
+"""Making fields tenant-dependent, each exactly once: all those of a property table together, or a plain column.
+
+A *ledger* has a row per converted field: (model, field, record_count, default_count, column_name, source).
+"""
 
 from __future__ import annotations
 
@@ -16,19 +19,20 @@ from pyspark.sql import functions as F
 from rowferry.frames import collect_bounded, concurrently, literal_frame, union_all
 from rowferry.functions.basics import Expression, first_case, is_true
 from rowferry.functions.references import has_malformed_id, reference_id
-from rowferry.operators.columns import recoded
+from rowferry.operators.columns import recoded, stored_or
 from rowferry.operators.joins import flag_matches, lookup, matching, without
 from rowferry.operators.properties import (
     FIELD,
     SLOT_OF_TYPE,
     Defaults,
+    column_to_tenant_map,
     decode_properties,
     extract_defaults,
     gather_by_tenant,
     spread_to_tenants,
     upsert_defaults,
 )
-from rowferry.operators.schema import mark_models
+from rowferry.operators.schema import legacy, mark_models, stash_columns
 from rowferry.sources.scratch import materialize
 
 # Every field of a table becomes one of its columns, so a table cannot have more of them than a schema holds.
@@ -97,12 +101,13 @@ def overview_of(properties: DataFrame) -> Overview:
 
 
 def stored_fields(ledger: DataFrame | None, layout: Layout) -> Placement:
-    """The columns that a ledger has given to fields. It is the only record of them, as names are not derivable."""
+    """The columns that a ledger has given to fields. Where a row names none, it is the field's own name."""
     placement: Placement = {}
     if ledger is not None:
-        listed = ledger.select(layout.table, "column_name", *FIELD)
-        for table, column, *field in collect_bounded(listed, MAX_FIELDS_PER_TABLE * (len(layout.own) + 1), "fields"):
-            placement.setdefault(table, {})[column] = Field(*field)
+        listed = ledger.select(layout.table, stored_or(ledger, "column_name"), *FIELD)
+        for table, column, *named in collect_bounded(listed, MAX_FIELDS_PER_TABLE * (len(layout.own) + 1), "fields"):
+            field = Field(*named)
+            placement.setdefault(table, {})[column or _column_name(field, table == layout.shared, ())] = field
     return placement
 
 
@@ -111,7 +116,7 @@ def place_fields(fields: DataFrame, layout: Layout, stored: Placement) -> Placem
     place = F.row_number().over(Window.partitionBy("table").orderBy(*FIELD))
     housed = fields.withColumn("table", layout.table).where(F.col("table").isin(*layout.columns))
     queue = housed.select("table", place.alias("place"), *Field._fields).where(F.col("place") <= MAX_FIELDS_PER_TABLE)
-    taken = {table: {*map(str.lower, names), *stored.get(table, ())} for table, names in layout.columns.items()}
+    taken = {table: _taken_names(table, layout, stored) for table in layout.columns}
     placement: Placement = {}
     for table, place, *described in sorted(queue.collect()):
         if place + len(stored.get(table, ())) <= MAX_FIELDS_PER_TABLE:
@@ -122,6 +127,10 @@ def place_fields(fields: DataFrame, layout: Layout, stored: Placement) -> Placem
     return placement
 
 
+def _taken_names(table: str, layout: Layout, stored: Placement) -> set[str]:
+    return {*map(str.lower, layout.columns[table]), *stored.get(table, ())}
+
+
 def _column_name(field: Field, with_model: bool, taken: Container[str]) -> str:
     """The field's own name if that is portable and free. Otherwise a likeness of it, tagged with the field's hash."""
     stem = f"{field.model}_{field.field}" if with_model else field.field
@@ -195,10 +204,44 @@ def convert_fields_once(
         F.expr("count(record_id) AS record_count"),
         F.expr("count(property_id) AS default_count"),
     )
-    ledger = mark_models(union_all([ledger, lookup(entries, due, FIELD)]), ["model"])
+    ledger = _extended(ledger, lookup(entries, due, FIELD).withColumn("source", F.lit("properties")))
     return Conversion(fields, columns, values, new_defaults, ledger)
 
 
+class ColumnConversion(NamedTuple):
+    owners: DataFrame
+    column: str
+    ledger: DataFrame
+
+
+def convert_column_once(
+    owners: DataFrame, field: Field, tenant: str, tenants: Column, layout: Layout, ledger: DataFrame | None = None
+) -> ColumnConversion:
+    """Turn the plain number in a model's own table into a map, as `column_to_tenant_map` does, and tell its `column`.
+
+    The number moves to a legacy column, which the ledger names as the field's source. If the ledger has the field
+    already, nothing changes, so that later edits of the map survive.
+    """
+    table, stored, source = layout.own[field.model], stored_fields(ledger, layout), legacy(field.field)
+    if earlier := [name for name, held in stored.get(table, {}).items() if held == field]:
+        return ColumnConversion(owners, earlier[0], ledger)
+    column = _column_name(field, False, _taken_names(table, layout, stored))
+    owners = column_to_tenant_map(stash_columns(owners, [field.field], move=True), source, tenant, tenants, column)
+    entry = owners.agg(
+        F.lit(field.model).alias("model"),
+        F.lit(field.field).alias("field"),
+        F.count(column).alias("record_count"),
+        F.expr("0L AS default_count"),
+        F.lit(column).alias("column_name"),
+        F.lit(source).alias("source"),
+    )
+    return ColumnConversion(owners, column, _extended(ledger, entry))
+
+
+def _extended(ledger: DataFrame | None, entries: DataFrame) -> DataFrame:
+    return mark_models(union_all([ledger, entries]), ["model"])
+
+
 def attach_maps(owners: DataFrame, values: DataFrame, columns: Mapping[str, Field], tenants: Column) -> DataFrame:
     """Give every owner one typed map column per field, in a single join. Owners without values get null.
 

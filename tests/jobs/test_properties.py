@@ -12,7 +12,7 @@ from rowferry.jobs.properties.conversion import (
     extract_property_defaults,
     resume_property_conversion,
 )
-from rowferry.jobs.properties.values import collapse_property_to_column, lookup_company_values
+from rowferry.jobs.properties.values import collapse_property_to_column, lookup_company_values, spread_ledger_numbers
 from rowferry.jobs.registry.models import rename_stored_models
 from rowferry.operators import fields, properties
 from rowferry.sources.snapshot import Outcome, Snapshot
@@ -107,6 +107,28 @@ def test_a_later_run_does_not_take_the_column_of_an_earlier_field(spark, target)
     assert stored_maps(target, "setup_records") == {("salary", "rule_x"): None, ("salary_rule", "x"): {2: 2}}
 
 
+def test_a_plain_column_is_converted_once_too_and_the_ledger_names_each_source(spark, target):
+    source = with_properties(("partners", "days", "partners,1", 1))
+    source = source.replacing({"partners": source["partners"].withColumn("ledger_number", F.expr("id - 1"))})
+    assert rows(spread_ledger_numbers(spark, source, target)) == [(2, 1, 1), (2, 2, 1)]
+    convert_company_properties(spark, source, target)
+    edited = written(target)["partners"].withColumn("ledger_number_by_company", F.expr("map(2L, id * 7)"))
+    Target(spark, target).commit("edit", Outcome(tables={"partners": edited}))
+    assert rows(spread_ledger_numbers(spark, source, target)) == [(1, 2, 7), (2, 2, 14)]
+    assert rows(written(target)[LEDGER], "field", "source", "record_count") == [
+        ("days", "properties", 1),
+        ("ledger_number", "legacy_ledger_number", 1),
+    ]
+
+
+def test_a_ledger_that_names_no_columns_is_honoured(spark):
+    source = with_properties(("partners", "days", "partners,1", 1), ("partners", "hours", "partners,1", 1))
+    ledger = frame("model string, field string, record_count bigint, default_count bigint", ("partners", "days", 2, 0))
+    partners = source["partners"].withColumn("days_by_company", F.expr("map(1L, 5L)"))
+    report = resume_property_conversion(spark, source.replacing({LEDGER: ledger, "partners": partners}))
+    assert rows(report, "field", "status", "entry_count") == [("days", "earlier", 2), ("hours", "converted", 1)]
+
+
 def test_a_field_that_cannot_be_stored_fails_alone_and_is_tried_again(spark, target, monkeypatch):
     listed = [("partners", name, "partners,1", 1) for name in "ab"] + [("partners", "A bad one", "partners,x", 1)]
     source = with_properties(*listed, ("hr_contracts", "c", "hr_contracts,1", 1), ("salary_rule", "d", None, 1))

@@ -77,7 +77,7 @@ def test_a_malformed_field_fails_alone_and_the_ledger_skips_the_rest(records):
     )
     layout = fields.Layout({"m": "owners"}, "others", {"owners": ["id"]})
     first = fields.convert_fields_once(table, records, ids(1, 2), layout)
-    assert rows(first.ledger) == [("m", "f", 1, 1, "f_by_company")]
+    assert rows(first.ledger) == [("m", "f", 1, 1, "f_by_company", "properties")]
     owners = fields.attach_maps(ids(1, 2), first.values, first.columns["owners"], properties.tenant_ids(ids(1, 2)))
     assert by_id(owners, "f_by_company") == [{1: (5, None), 2: (None, "five")}, None]
 
