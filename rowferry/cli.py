@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rowferry.jobs.audits.areas import AREA_CHECKS
 from rowferry.jobs.audits.expectations import record_old_values
 from rowferry.jobs.framework import open_target
 from rowferry.operators.findings import summarize_findings
@@ -19,7 +20,7 @@ from rowferry.plans.directory import all_jobs
 from rowferry.plans.dry_run import preview_changes
 from rowferry.plans.everything import upgrade_everything
 from rowferry.plans.expectations import confirm_expectations
-from rowferry.plans.verification import verify_target
+from rowferry.plans.verification import UPGRADE_CHECKS, verify_target
 from rowferry.session import build_session
 from rowferry.sources.files import describe_snapshot, import_snapshot, open_snapshot
 from rowferry.sources.jdbc import export_database, load_database
@@ -90,7 +91,8 @@ def _upgrade(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _verify(spark: SparkSession, args: Arguments) -> DataFrame:
     """Check a target against its source; exits with 1 if a check fails."""
-    return verify_target(spark, args.source, args.target)
+    checks = (*UPGRADE_CHECKS, *AREA_CHECKS) if args.everything else UPGRADE_CHECKS
+    return verify_target(spark, args.source, args.target, checks)
 
 
 def _audit(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -155,7 +157,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--options", default="{}", help="the job's keyword arguments as a JSON object")
     add(_complete, "source", "target")
     add(_upgrade, "source", "target").add_argument("--everything", action="store_true", help="run all jobs")
-    add(_verify, "source", "target")
+    add(_verify, "source", "target").add_argument("--everything", action="store_true", help="check every area")
     add(_audit, "source", "target").add_argument("subject", choices=AUDITS)
     add(_record, "source", "target")
     add(_confirm, "target")

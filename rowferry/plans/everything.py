@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rowferry.jobs.accounting import accounts, charts, reports
+from rowferry.jobs.audits.areas import AREA_CHECKS
 from rowferry.jobs.certificates import details, migration
 from rowferry.jobs.certificates import links as certificate_links
 from rowferry.jobs.documents import access, folders, links, requests
@@ -15,7 +16,7 @@ from rowferry.jobs.payroll import contracts, deductions, employees, payslips, st
 from rowferry.jobs.properties import conversion, policies, values
 from rowferry.jobs.registry import entries, models, modules, purge, records
 from rowferry.plans.runner import Plan, Relay, run_plan
-from rowferry.plans.verification import DELETING_JOBS
+from rowferry.plans.verification import DELETING_JOBS, verify_target
 
 # These read a module's fate and its lists of names, so they come before names change and modules are merged away.
 RELEASE_LISTS = Relay(
@@ -66,12 +67,13 @@ CONTRACT_COLUMNS = Relay(
         contracts.plan_shift_ends,
     ]
 )
+# A signature request refers to the contract that its document ends up with.
 DOCUMENT_COLUMNS = Relay(
     [
-        requests.migrate_sign_requests,
         links.collapse_to_preferred_tag,
         links.column_to_links,
         requests.repoint_to_first_contract,
+        requests.migrate_sign_requests,
         threads.last_customer_message,
     ]
 )
@@ -86,16 +88,25 @@ PAYSLIP_COLUMNS = Relay(
         accounts.route_analytic_accounts,
     ]
 )
+# Links and maps are made for the records that remain.
 CONFIGURATION = Relay(
-    [records.delete_obsolete_records, structures.keep_used_payroll_records, conversion.convert_company_properties]
+    [
+        records.delete_obsolete_records,
+        structures.keep_used_payroll_records,
+        policies.migrate_service_policies,
+        policies.unexplained_policy_links,
+        conversion.convert_company_properties,
+    ]
 )
-# The purge has to see every reference in its final place, and all other jobs know models by their old names.
+# The purge has to see every reference in its final place, and may take tax tags that must then be seeded again. All
+# other jobs know models by their old names.
 FINAL_REFERENCES = Relay(
     [
         folders.remap_folder_references,
         threads.retarget_tax_activities,
         purge.purge_dropped_records,
         entries.clean_up_registry,
+        reports.seed_tax_tags,
         threads.fill_company_from_attachments,
         models.rename_stored_models,
     ]
@@ -109,7 +120,7 @@ EVERYTHING: Plan = {
             REGISTRY_NAMES,
             CONTRACT_COLUMNS,
             DOCUMENT_COLUMNS,
-            Relay([links.dedupe_tag_names, reports.seed_tax_tags]),
+            links.dedupe_tag_names,
             links.merge_link_tables,
             threads.fan_out_social_posts,
         ),
@@ -120,14 +131,12 @@ EVERYTHING: Plan = {
             Relay([folders.migrate_documents, access.migrate_document_access]),
             Relay([templates.extract_feedback_templates, deductions.merge_deduction_types]),
             migration.migrate_certificates,
-            policies.migrate_service_policies,
             payslips.link_pension_accounts,
         ),
         (
             Relay([companies.migrate_company_switches, companies.apply_global_settings]),
             Relay([details.migrate_certificate_files, details.derive_certificate_details]),
             certificate_links.relink_certificates,
-            policies.unexplained_policy_links,
             PARTNER_LINKS,
             PAYSLIP_COLUMNS,
         ),
@@ -145,3 +154,10 @@ def upgrade_everything(spark: SparkSession, source: Source, target: str | None =
     run_plan(EVERYTHING, snapshot, store, keep_reports=DELETING_JOBS)
     store.complete(snapshot)
     return store.ledger().where("stage IS NOT NULL").drop("totals")
+
+
+def verify_every_area(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+    """Run the full upgrade into `target`, unless that is done, and check the outcome that each area relies on."""
+    folder = open_target(spark, source, target, "verify_every_area").location.path
+    upgrade_everything(spark, source, folder)
+    return verify_target(spark, source, folder, AREA_CHECKS)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -96,7 +97,9 @@ def without_deleted_rows(source: Snapshot, target: Target) -> Snapshot:
     return source.replacing({name: partial(remaining, name) for name in source if not source.lacking([f"{name}.id"])})
 
 
-def verify_target(spark: SparkSession, source: Source, target: str) -> DataFrame:
+def verify_target(
+    spark: SparkSession, source: Source, target: str, checks: Sequence[Check] = UPGRADE_CHECKS
+) -> DataFrame:
     """Check the tables written to `target` against `source`: `PASS`, `FAIL` or `SKIP` per check.
 
     The subjects come from the source, so a row that no job reports as deleted fails its check if it is lost. The
@@ -104,7 +107,7 @@ def verify_target(spark: SparkSession, source: Source, target: str) -> DataFrame
     """
     store = open_target(spark, source, target, VERIFICATION)
     expected = without_deleted_rows(as_snapshot(spark, source), store)
-    results = run_checks(store.tables().deciding_on(expected), UPGRADE_CHECKS)
+    results = run_checks(store.tables().deciding_on(expected), checks)
     store.commit(VERIFICATION, Outcome(results, totals=check_totals(results)))
     return store.report(VERIFICATION)
 

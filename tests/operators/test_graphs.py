@@ -57,11 +57,10 @@ def test_a_long_chain_with_two_references_per_node_takes_few_passes(spark, passe
     assert len(passes) <= 14
 
 
-@given(st.integers())
-def test_a_joint_node_is_reached_only_with_all_its_sources(seed):
-    dice = random.Random(seed)
-    edges = [(dice.randrange(300), dice.randrange(200)) for _ in range(260)] + [(None, node) for node in range(25)]
-    sources = {node: dice.sample(range(310), dice.randint(1, 3)) for node in range(200, 300)}
+def test_a_joint_node_is_reached_only_with_all_its_sources():
+    dice = random.Random(1)
+    edges = [(dice.randrange(3000), dice.randrange(2000)) for _ in range(2600)] + [(None, node) for node in range(250)]
+    sources = {node: dice.sample(range(3100), dice.randint(1, 3)) for node in range(2000, 3000)}
     expected, size = {None}, 0
     while size < (size := len(expected)):
         expected |= {target for source, target in edges if source in expected}
@@ -70,10 +69,12 @@ def test_a_joint_node_is_reached_only_with_all_its_sources(seed):
     assert rows(spread_marks(frame(EDGES, *edges), joint)) == [(node,) for node in sorted(expected - {None})]
 
 
-@given(st.integers(), st.sampled_from([260, 330, 600]))
-def test_shortest_paths_agree_with_a_breadth_first_search(seed, count):
-    dice = random.Random(seed)
-    edges = [(dice.randrange(300), dice.randrange(300)) for _ in range(count)] + [(None, node) for node in range(9)]
+def test_shortest_paths_agree_with_a_breadth_first_search():
+    dice, edges = random.Random(1), []
+    # Twenty separate graphs, from sparse to dense.
+    for first in range(0, 6000, 300):
+        edges += [(first + dice.randrange(300), first + dice.randrange(300)) for _ in range(250 + first // 15)]
+        edges += [(None, first + node) for node in range(9)]
     expected, frontier, distance = {}, {None}, 0
     while frontier := {target for source, target in edges if source in frontier} - expected.keys():
         expected |= dict.fromkeys(frontier, distance := distance + 1)

@@ -5,14 +5,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from rowferry.frames import union_all
+from rowferry.jobs.audits.areas import AREA_CHECKS
 from rowferry.jobs.audits.integrity import audit_constraints
 from rowferry.jobs.audits.values import audit_values
 from rowferry.jobs.framework import expected_sql
 from rowferry.jobs.payroll.contracts import migrate_states_and_periods
 from rowferry.jobs.payroll.structures import retire_pay_structures
+from rowferry.operators.checks import run_checks
 from rowferry.plans.audits import audit_target
 from rowferry.plans.dry_run import preview_changes
-from rowferry.plans.everything import EVERYTHING, PAYSLIP_COLUMNS, upgrade_everything
+from rowferry.plans.everything import EVERYTHING, PAYSLIP_COLUMNS, upgrade_everything, verify_every_area
 from rowferry.plans.runner import chain, steps_of
 from rowferry.plans.verification import verify_target
 from rowferry.sources.files import open_snapshot, read_snapshot
@@ -66,6 +68,29 @@ def test_all_jobs_build_on_each_other(spark, source, upgraded):
     assert not repaired & set(rows(audit_constraints(spark, new), "rule"))
 
 
+def test_no_job_undoes_the_work_of_another(spark, source, upgraded):
+    assert dict(rows(verify_every_area(spark, source, upgraded), "code", "result")) == {
+        check.code: "PASS" for check in AREA_CHECKS
+    }
+
+
+def test_each_area_check_fails_before_the_upgrade_or_on_a_planted_defect(source, upgraded):
+    new = written(upgraded)
+    edits = {
+        "external_ids": {"name": "'same'"},
+        "document_access": {"partner_id": "-1"},
+        "partners": {"show_description": "true"},
+        "policy_partners": {"policy_id": "-1"},
+        "hr_contracts": {"duration_days": "0"},
+        "payslip_lines": {"site_account_id": "-1"},
+        "messages": {"model": "IF(id % 2 = 0, 'folders', 'agreements')", "parent_id": "id"},
+        "social_posts": {"post_id": "-1"},
+    }
+    spoilt = {name: new[name].withColumns({key: F.expr(edits[name][key]) for key in edits[name]}) for name in edits}
+    results = union_all(run_checks(snapshot, AREA_CHECKS) for snapshot in (source, new.replacing(spoilt)))
+    assert set(rows(results.where("failed > 0"), "code")) == {(check.code,) for check in AREA_CHECKS}
+
+
 def test_every_retired_record_survives(tables, upgraded):
     retired = duck(tables).sql(expected_sql(retire_pay_structures)).filter("action <> 'repointed'")
     active = dict(rows(written(upgraded)["setup_records"], "id", "active"))
