@@ -34,13 +34,18 @@ _UNSEEN, _START = 0, 1
 # One training row in this many is kept from the first fit, to calibrate on.
 _CALIBRATION_SHARE = 4
 
+# Beyond about this length, ordinary texts differ by their subject and language more than by chance.
+_CONCLUSIVE_WORDS = 500
+
 
 @dataclass(frozen=True)
 class ToxicitySettings:
     """How `fit_toxicity` learns.
 
-    It takes at most `max_training_rows` labelled rows and, of their texts, `max_training_bytes`, half for each class.
-    Nothing in these texts is left out, so those two limits alone bound what is collected and broadcast.
+    It takes at most `max_training_rows` labelled rows and, of their texts, `max_training_bytes`. Nothing in these
+    texts is left out, so those two limits alone bound what is collected and broadcast. Toxic texts get only their
+    `toxic_portion` of the bytes: an expression speaks for them if it occurs more than `discount` times there and not in
+    far more ordinary text. Where the labels offer about as much of either class, raise the discount.
 
     Toxic text is mostly ordinary, and chance differences in its ordinary words would drown the few that matter. So it
     is modelled as text in which only a `toxic_share` of the symbols comes from the toxic model.
@@ -51,7 +56,8 @@ class ToxicitySettings:
     stem_length: int = 4
     toxic_share: float = 0.02
     max_training_rows: int = 200_000
-    max_training_bytes: int = 24_000_000
+    max_training_bytes: int = 20_000_000
+    toxic_portion: float = 0.1
 
 
 class Vocabulary:
@@ -126,7 +132,8 @@ class Calibration:
         return np.where(words > 0, _logistic(self._features(ratio, words) @ self._weights), 0.0)
 
     def _features(self, ratio: np.ndarray, words: np.ndarray) -> np.ndarray:
-        return np.column_stack([np.ones(len(ratio)), np.arcsinh(2 * (ratio - self._centre) * np.sqrt(words))])
+        spread = np.sqrt(1 / np.maximum(words, 1) + 1 / _CONCLUSIVE_WORDS) / 2
+        return np.column_stack([np.ones(len(ratio)), np.arcsinh((ratio - self._centre) / spread)])
 
 
 @dataclass(frozen=True)
@@ -157,7 +164,8 @@ def fit_toxicity(
     texts = docs.select(column(id_col).alias("id"), bytes_of(text_col).alias("text"))
     with scratch_space(docs.sparkSession):
         offered = texts.join(F.broadcast(stage(chosen).table), "id").selectExpr("toxic AS label", "text")
-        sample = sample_texts(offered, settings.max_training_bytes)
+        portion = F.when(F.col("label"), settings.toxic_portion).otherwise(1 - settings.toxic_portion)
+        sample = sample_texts(offered, settings.max_training_bytes, portion)
         training = sample.groupBy("text").agg(F.max("label").alias("toxic"))
         training = stage(training.withColumn("held_back", F.crc32("text") % _CALIBRATION_SHARE == 0)).table
         vocabulary = _gather_vocabulary(training, settings)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowferry.llm.corpus import stage
@@ -12,8 +12,8 @@ from rowferry.operators.joins import lookup
 _TURNS_PER_OCTAVE = 64
 
 
-def sample_texts(labelled: DataFrame, max_bytes: int) -> DataFrame:
-    """Store distinct rows (label, text) with at most `max_bytes` of text in all, shared equally among the labels.
+def sample_texts(labelled: DataFrame, max_bytes: int, portion: Column | None = None) -> DataFrame:
+    """Store distinct rows (label, text) with at most `max_bytes` of text: for each label its `portion`, or equal ones.
 
     Each label's texts are taken whole, in order of their hash, for as long as its share lasts. A text that is empty
     or exceeds the share by itself is passed over. Only the chosen texts are shuffled.
@@ -21,7 +21,9 @@ def sample_texts(labelled: DataFrame, max_bytes: int) -> DataFrame:
     described = labelled.select("label", F.xxhash64("text").alias("hash"), F.length("text").alias("size"), "text")
     turn = F.floor(F.log2(F.shiftrightunsigned("hash", 1) + 1.0) * _TURNS_PER_OCTAVE)
     sizes = stage(described.drop("text").where("size > 0").distinct()).table
-    share = max_bytes // max(sizes.select("label").distinct().count(), 1)
+    if portion is None:
+        portion = F.lit(1 / max(sizes.select("label").distinct().count(), 1))
+    share = portion * max_bytes
     fitting = F.col("size").between(1, share)
     turns = sizes.where(fitting).groupBy("label", turn.alias("turn")).agg(F.sum("size").alias("size"))
     served = turns.withColumn("so_far", F.sum("size").over(Window.partitionBy("label").orderBy("turn")))

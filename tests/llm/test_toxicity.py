@@ -5,10 +5,13 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from rowferry.llm import toxicity
 from rowferry.llm.kneser_ney import KneserNey, symbol_bits
 from rowferry.llm.queries import in_fold, read_table, toxicity_scores
 from rowferry.llm.toxicity import ToxicitySettings, fit_toxicity, score_toxicity
+from rowferry.llm.training import sample_texts
 from tests.helpers import frame, rows
 from tests.llm.corpora import documents, invented_words, odd_docs, prose
 
@@ -128,6 +131,20 @@ def test_only_the_sample_bounds_the_model(model, bound):
     assert 500 < bounded.models.vocabulary.size < model.models.vocabulary.size / 2
 
 
+def test_a_bounded_sample_keeps_far_more_ordinary_than_toxic_text(monkeypatch):
+    sizes = Counter()
+
+    def measuring(*arguments):
+        sample = sample_texts(*arguments)
+        sizes.update(dict(sample.groupBy("label").agg(F.sum(F.length("text"))).collect()))
+        return sample
+
+    monkeypatch.setattr(toxicity, "sample_texts", measuring)
+    labels = frame(LABELS, *((at, int(at % 5 == 0)) for at, _ in TRAINING))
+    fit_toxicity(documents(TRAINING), labels, ToxicitySettings(max_training_bytes=60_000))
+    assert 50_000 < sizes[False] <= 54_000 and 4000 < sizes[True] <= 6000
+
+
 def test_held_out_accuracy_does_not_rest_on_held_out_labels(spark, tables, tmp_path):
     labels = read_table(spark, tables, "labels")
     read_table(spark, tables, "documents").write.parquet(str(tmp_path / "documents.parquet"))
