@@ -37,7 +37,7 @@ class Fence(NamedTuple):
 
     quartile: tuple[float, float] = (0.0, 0.0)
     distance: tuple[float, float] = (0.0, 0.0)
-    width: float = 2.5
+    width: float = 2.0
 
     def limit(self, n_bytes: Column) -> Column:
         shortness = F.pow(F.greatest(n_bytes, F.lit(1)), -0.5)

@@ -115,7 +115,7 @@ def plain_verdicts(docs):
     quartile, distance = (np.poly1d(np.polyfit(shortness, values, 1, w=weight)) for values in (low, high - low))
 
     def limit(short):
-        return quartile(short) - 2.5 * max(distance(short), short / 2, 0.01)
+        return quartile(short) - 2 * max(distance(short), short / 2, 0.01)
 
     kept = {data for data in passing if ratio(data) >= limit(len(data) ** -0.5)}
     return [(doc_id, text.encode() in kept) for doc_id, text in docs]
