@@ -86,7 +86,7 @@ def test_payroll_upgrade_leaves_history_readable(spark, folder, target):
     assert bag(upgrade_payroll(spark, folder, target).collect()) == bag(expected.sql(PAYROLL_FATES).fetchall())
     old, new = open_snapshot(spark, folder), written(target)
     assert bag(new["setup_records"].collect()) == bag(expected.table("setup_records").fetchall())
-    assert sorted(new) == ["external_ids", "hr_contracts", "partners", "setup_records"]
+    assert sorted(new) == ["external_ids", "hr_contracts", "partners", "retired_records", "setup_records"]
 
     used = set(rows(old["payslip_lines"], "explode(array(salary_rule_id, category_id, input_type_id))"))
     assert used & set(rows(old["setup_records"], "id")) == used & set(rows(new["setup_records"], "id"))
