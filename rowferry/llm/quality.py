@@ -68,6 +68,7 @@ _LEAST_SPREAD, _CHANCE_SPREAD = 0.01, 0.5
 
 # With this many texts, a length has half the weight in a fit that any number of them could give it.
 _HALF_WEIGHT_TEXTS = 20
+_FITS = 3
 
 # White space, and the bytes that continue a UTF-8 sequence: deleting them leaves one byte per character of a word.
 _UNCOUNTED = WHITE_SPACE.encode() + bytes(range(0x80, 0xC0))
@@ -145,8 +146,8 @@ def fit_bands(measured: DataFrame, rules: QualityRules = QualityRules()) -> Qual
     Tables and symbol-ridden text compress only a little better than prose, so fixed bands must let them through.
     Here lengths are cut into quarter octaves, the quartiles of each are taken over all distinct texts that pass
     `rules`, and the fence's two lines are fitted through them by least squares. A rare length thus borrows from all
-    the others, so the rule is the same in a corpus of any size, and a family of near copies weighs no more than any
-    other full length. Without any such text, the fence rejects nothing.
+    the others, so the rule is the same in a corpus of any size. The fit is repeated with less weight on lengths that
+    lie far off it, as those of a large family of near copies do. Without any text, the fence rejects nothing.
 
     Scripts differ in how well they compress. If the corpus mixes them, fit and judge each language on its own.
     """
@@ -155,10 +156,13 @@ def fit_bands(measured: DataFrame, rules: QualityRules = QualityRules()) -> Qual
         F.count("*"), F.avg("n_bytes"), *(F.percentile(F.round("ratio", 3), share) for share in (0.25, 0.75))
     )
     _, texts, size, low, high = np.array(sorted(steps.collect()), float).reshape(-1, 5).T
-    weight = np.sqrt(texts / (texts + _HALF_WEIGHT_TEXTS)) / np.maximum(_CHANCE_SPREAD * size**-0.5, _LEAST_SPREAD)
-    line = np.column_stack([weight, weight * size**-0.5])
-    quartile, distance = (tuple(np.linalg.lstsq(line, weight * values)[0].tolist()) for values in (low, high - low))
-    return replace(rules, fence=Fence(quartile, distance, rules.fence.width))
+    line, chance = np.column_stack([size**0, size**-0.5]), np.maximum(_CHANCE_SPREAD * size**-0.5, _LEAST_SPREAD)
+    residual = np.zeros(len(size))
+    for _ in range(_FITS):
+        weight = np.sqrt(texts / (texts + _HALF_WEIGHT_TEXTS)) / np.hypot(chance, residual)
+        quartile, distance = (np.linalg.lstsq(line * weight[:, None], weight * each)[0] for each in (low, high - low))
+        residual = low - line @ quartile
+    return replace(rules, fence=Fence(tuple(quartile.tolist()), tuple(distance.tolist()), rules.fence.width))
 
 
 def _band_for(bands: Sequence[Band], size: int) -> Band:

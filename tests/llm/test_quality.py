@@ -111,8 +111,11 @@ def plain_verdicts(docs):
         steps[math.floor(4 * math.log2(len(data)))].append((len(data), math.floor(1000 * ratio(data) + 0.5) / 1000))
     shortness = np.array([np.mean([size for size, _ in step]) ** -0.5 for step in steps.values()])
     low, high = np.array([np.percentile([value for _, value in step], [25, 75]) for step in steps.values()]).T
-    weight = np.sqrt([len(step) / (len(step) + 20) for step in steps.values()]) / np.maximum(shortness / 2, 0.01)
-    quartile, distance = (np.poly1d(np.polyfit(shortness, values, 1, w=weight)) for values in (low, high - low))
+    fullness, off = np.sqrt([len(step) / (len(step) + 20) for step in steps.values()]), 0
+    for _ in range(3):
+        weight = fullness / np.sqrt(np.maximum(shortness / 2, 0.01) ** 2 + off**2)
+        quartile, distance = (np.poly1d(np.polyfit(shortness, values, 1, w=weight)) for values in (low, high - low))
+        off = low - quartile(shortness)
 
     def limit(short):
         return quartile(short) - 2 * max(distance(short), short / 2, 0.01)
