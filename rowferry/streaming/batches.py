@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,6 +22,8 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_STARTING = Lock()
+
 
 @dataclass(frozen=True)
 class Inbox:
@@ -75,12 +78,16 @@ def commit_batches(
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """A stream keeps the settings that it starts with, so the session gets its own back right afterwards."""
-    unset = {key: value for key, value in _STATE_ON_DISK.items() if spark.conf.get(key, None) is None}
-    try:
-        for key, value in unset.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+    """A stream keeps the settings that it starts with, so the session gets its own back right afterwards.
+
+    Streams take turns at starting. Otherwise one would take the settings away from another that is about to read them.
+    """
+    with _STARTING:
+        unset = {key: value for key, value in _STATE_ON_DISK.items() if spark.conf.get(key, None) is None}
+        try:
+            for key, value in unset.items():
+                spark.conf.set(key, value)
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)

@@ -2,9 +2,13 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import datetime
+from itertools import count
+from pathlib import Path
+from threading import Event
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import DataStreamWriter
 
 from rowferry.sources.catalog import MESSAGES, PROPERTY_VALUES
 from rowferry.sources.target import Target
@@ -107,3 +111,31 @@ def test_readers_see_a_small_batch_while_the_stream_runs(spark, inbox, target):
         finally:
             for query in spark.streams.active:
                 query.stop()
+
+
+def test_streams_that_start_together_all_keep_their_state_on_disk(spark, inbox, target, monkeypatch):
+    source, start = database(hr_contracts=[]), DataStreamWriter.start
+    arrivals, second_arrived, first_started = count(), Event(), Event()
+    deliver(inbox, MESSAGES, {"id": 1}, {"id": 1})
+
+    def overlapping_start(writer):
+        """If it is let in, the second stream arrives before the first starts, and starts once that has tidied up."""
+        if next(arrivals) == 0:
+            second_arrived.wait(3)
+        else:
+            second_arrived.set()
+            first_started.wait(60)
+            time.sleep(0.5)
+        query = start(writer)
+        first_started.set()
+        return query
+
+    def run(name):
+        return rows(stream_message_catch_up(spark, source, inbox, f"{target}/{name}"), "id")
+
+    monkeypatch.setattr(DataStreamWriter, "start", overlapping_start)
+    with ThreadPoolExecutor() as pool:
+        assert list(pool.map(run, "ab")) == [[(1,)], [(1,)]]
+    first_batches = Path(target).glob("*/_streams/*/offsets/0")
+    assert ["RocksDBStateStoreProvider" in log.read_text() for log in first_batches] == [True, True]
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
