@@ -28,6 +28,7 @@ from rowferry.llm.arrays import MULTIPLIERS, group_starts
 from rowferry.llm.corpus import shuffle_partitions, stage
 
 _MAX_PARCELS_PER_RUN = 512
+_MAX_BUCKETS_PER_TASK = 4
 
 SPAN_LIST = pa.list_(pa.struct({"start": pa.int32(), "stop": pa.int32()}))
 
@@ -150,6 +151,11 @@ def bucket_count(df: DataFrame, records: float, records_per_bucket: int) -> int:
     return partitions * max(1, math.ceil(records / records_per_bucket / partitions))
 
 
+def task_count(df: DataFrame, buckets: int) -> int:
+    """The shuffle partitions, times as many as it takes for no task to receive more than a few of the `buckets`."""
+    return bucket_count(df, buckets, _MAX_BUCKETS_PER_TASK)
+
+
 def find_spans(texts: DataFrame, matcher: Matcher, records: float) -> DataFrame:
     """Bring equal records of `texts` together, about `records` in all, and return (doc, variant, spans)."""
     levels = max(1, math.ceil(math.log(bucket_count(texts, records, matcher.run_size), _MAX_PARCELS_PER_RUN)))
@@ -163,7 +169,7 @@ def find_spans(texts: DataFrame, matcher: Matcher, records: float) -> DataFrame:
 
 def _wave(texts: DataFrame, matcher: Matcher, widths: list[int], wave: int) -> DataFrame:
     """The spans of one wave's records, sent over levels that have `widths` buckets."""
-    partitions, waves = shuffle_partitions(texts), len(widths)
+    tasks, waves = task_count(texts, widths[-1]), len(widths)
 
     def send(batches: Batches) -> Batches:
         own = (take(piece, matcher.routes(piece) % waves == wave) for piece in matcher.records(batches))
@@ -177,11 +183,11 @@ def _wave(texts: DataFrame, matcher: Matcher, widths: list[int], wave: int) -> D
     sent = texts.mapInArrow(send, _SENT_COLUMNS)
     for coarse, fine in zip(widths, widths[1:]):
         # A coarse bucket is too large for one task, so its senders are divided among several.
-        helpers = math.ceil(partitions / coarse)
+        helpers = math.ceil(tasks / coarse)
         sent = sent.withColumn("task", F.col("bucket") * helpers + F.spark_partition_id() % helpers)
-        arrived = sent.repartitionById(partitions, "task").sortWithinPartitions("bucket", "parcel").drop("task")
+        arrived = sent.repartitionById(tasks, "task").sortWithinPartitions("bucket", "parcel").drop("task")
         sent = arrived.mapInArrow(_relay(matcher, fine), _SENT_COLUMNS)
-    return sent.repartitionById(partitions, "bucket").groupBy("bucket").applyInArrow(receive, _SPAN_COLUMNS)
+    return sent.repartitionById(tasks, "bucket").groupBy("bucket").applyInArrow(receive, _SPAN_COLUMNS)
 
 
 def _relay(matcher: Matcher, buckets: int) -> Callable[[Batches], Batches]:
