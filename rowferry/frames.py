@@ -5,8 +5,9 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextvars import copy_context
+from contextvars import ContextVar, copy_context
 from functools import reduce
+from threading import Semaphore
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -16,7 +17,10 @@ from pyspark.sql import functions as F
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-MAX_CONCURRENT_ACTIONS = 8
+# The driver holds the plan and the broadcast tables of every running action.
+MAX_CONCURRENT_ACTIONS = 4
+
+_held_turns: ContextVar[Semaphore | None] = ContextVar("held_turns", default=None)
 
 
 def union_all(frames: Iterable[DataFrame | None]) -> DataFrame:
@@ -40,10 +44,28 @@ def collect_bounded(df: DataFrame, limit: int, what: str) -> list[Row]:
 
 
 def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Sequence[Item]) -> list[Result]:
-    """Run independent Spark actions side by side, under the caller's job group and tags."""
+    """Run independent Spark actions side by side, under the caller's job group and tags.
+
+    Nested calls share one limit: an action that starts others lends them its turn while it waits for them.
+    """
     if len(items) < 2:
         return [action(item) for item in items]
-    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        # Each action is wrapped separately, as threads must not share one set of local properties.
-        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
-        return [future.result() for future in running]
+    held = _held_turns.get()
+    turns = held or Semaphore(MAX_CONCURRENT_ACTIONS)
+
+    def in_turn(inheriting: Callable[[Item], Result], item: Item) -> Result:
+        _held_turns.set(turns)
+        with turns:
+            return inheriting(item)
+
+    if held:
+        held.release()
+    try:
+        with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
+            # Each action is wrapped separately, as threads must not share one set of local properties.
+            wrapped = [(inheritable_thread_target(spark)(action), item) for item in items]
+            running = [pool.submit(copy_context().run, in_turn, *each) for each in wrapped]
+            return [future.result() for future in running]
+    finally:
+        if held:
+            held.acquire()

@@ -7,9 +7,12 @@ from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import replace
 from functools import partial
 
+from pyspark.sql import DataFrame
+
 from rowferry.frames import concurrently, literal_frame
 from rowferry.jobs.framework import Job, evaluate, under_current_names
-from rowferry.sources.scratch import scratch_space
+from rowferry.session import measured_broadcasts
+from rowferry.sources.scratch import scratch_space, with_short_lineage
 from rowferry.sources.snapshot import Outcome, Snapshot
 from rowferry.sources.target import Entry, Target
 
@@ -17,9 +20,11 @@ log = logging.getLogger(__name__)
 
 
 class Relay(tuple[Job, ...]):
-    """Jobs that hand their tables on without storing them, so that a table which several edit is written once.
+    """Jobs that hand their tables on, so that a table which several edit is written to the target once.
 
     Each job still gets its own ledger entry, report and findings. The table belongs to the entry of its last editor.
+    A job may read its input several times, so plans would multiply from one job to the next. A table whose plan has
+    grown is therefore stored in scratch space when a later job asks for it.
     """
 
 
@@ -57,7 +62,7 @@ def run_plan(
     for stage, step in ((stage, step) for stage, steps in plan.items() for step in steps):
         db = target.over(source.deciding_on(source) if decide_on_source else source)
         pending = [[each for each in relay if not target.last(each.__name__)] for relay in _relays_of(step)]
-        with scratch_space(db.spark):
+        with scratch_space(db.spark), measured_broadcasts(db.spark):
             relays = concurrently(db.spark, partial(_write_relay, db, write), [jobs for jobs in pending if jobs])
         entries = [replace(entry, stage=stage) for relay in relays for entry in relay]
         written = [name for entry in entries for name in entry.tables]
@@ -72,14 +77,20 @@ def _relays_of(step: Step) -> list[Relay]:
 
 
 def _write_relay(db: Snapshot, write: Callable[[Job, Outcome], Entry], jobs: Sequence[Job]) -> list[Entry]:
-    outcomes = {}
+    outcomes, tables = {}, {}
+
+    def hand_on(step: Job, name: str) -> DataFrame:
+        tables[step][name] = with_short_lineage(tables[step][name])
+        return tables[step][name]
+
     for step in jobs:
         outcomes[step] = _attempt(step, db)
-        db = db.after(outcomes[step])
+        tables[step] = dict(outcomes[step].tables)
+        db = db.replacing({name: partial(hand_on, step, name) for name in tables[step]}, outcomes[step].renamed)
     last_editor = {db.current_name(table): step for step, outcome in outcomes.items() for table in outcome.tables}
 
     def write_own(step: Job) -> Entry:
-        own = {name: rows for name, rows in outcomes[step].tables.items() if last_editor[db.current_name(name)] is step}
+        own = {name: rows for name, rows in tables[step].items() if last_editor[db.current_name(name)] is step}
         return write(step, replace(outcomes[step], tables=own))
 
     return concurrently(db.spark, write_own, jobs)

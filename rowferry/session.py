@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections import Counter
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
@@ -25,8 +28,49 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# Spark estimates a table by its compressed files, and the hash table made of them can be forty times as large.
+MAX_ESTIMATED_BROADCAST_BYTES = 256 * 1024
+
+_BY_ESTIMATE, _BY_MEASURE = "spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"
+
+_SWITCHING = Lock()
+_open_blocks: Counter[SparkSession] = Counter()
+_own_thresholds: dict[SparkSession, dict[str, str | None]] = {}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without `master`, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("rowferry").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def measured_broadcasts(spark: SparkSession) -> Iterator[None]:
+    """Inside this block, the session's broadcast threshold applies to the measured size of a join's side.
+
+    Only tiny files are still broadcast on an estimate, so what the driver collects is bounded however well a table
+    compresses. Blocks may overlap, also in different threads: the session gets its settings back when the last ends.
+    """
+    with _SWITCHING:
+        if not _open_blocks[spark]:
+            own = _own_thresholds[spark] = {key: spark.conf.get(key, None) for key in (_BY_ESTIMATE, _BY_MEASURE)}
+            allowed = spark._jconf.autoBroadcastJoinThreshold()
+            estimated = min(allowed, MAX_ESTIMATED_BROADCAST_BYTES)
+            _apply(spark, {_BY_MEASURE: own[_BY_MEASURE] or str(allowed), _BY_ESTIMATE: str(estimated)})
+        _open_blocks[spark] += 1
+    try:
+        yield
+    finally:
+        with _SWITCHING:
+            _open_blocks[spark] -= 1
+            if not _open_blocks[spark]:
+                del _open_blocks[spark]
+                _apply(spark, _own_thresholds.pop(spark))
+
+
+def _apply(spark: SparkSession, settings: Mapping[str, str | None]) -> None:
+    for key, value in settings.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)

@@ -17,6 +17,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from rowferry.sources.storage import Location, Stored, store
 
+# Up to this many scans, computing a table again costs less than storing it.
+MAX_UNSTORED_SCANS = 4
+
 _current_space: ContextVar[str | None] = ContextVar("scratch_space", default=None)
 
 
@@ -77,3 +80,9 @@ def materialize_measuring(df: DataFrame, **metrics: Column) -> Stored:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute `df` once and cut its lineage."""
     return materialize_measuring(df).table
+
+
+def with_short_lineage(df: DataFrame) -> DataFrame:
+    """`df` itself if its plan has few scans, and otherwise a stored copy."""
+    scans = df._jdf.queryExecution().analyzed().collectLeaves().size()
+    return df if scans <= MAX_UNSTORED_SCANS else materialize(df)
