@@ -23,6 +23,7 @@ from rowferry.operators.joins import lookup, matching, without
 from rowferry.operators.names import comparable_name, flag_shared
 from rowferry.operators.retirement import ROW
 from rowferry.plans.runner import Plan, run_plan
+from rowferry.session import measured_broadcasts
 from rowferry.sources.snapshot import Outcome, Snapshot
 from rowferry.sources.target import Target
 
@@ -107,7 +108,8 @@ def verify_target(
     """
     store = open_target(spark, source, target, VERIFICATION)
     expected = without_deleted_rows(as_snapshot(spark, source), store)
-    results = run_checks(store.tables().deciding_on(expected), checks)
+    with measured_broadcasts(spark):
+        results = run_checks(store.tables().deciding_on(expected), checks)
     store.commit(VERIFICATION, Outcome(results, totals=check_totals(results)))
     return store.report(VERIFICATION)
 

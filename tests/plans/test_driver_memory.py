@@ -6,8 +6,10 @@ import pytest
 
 from rowferry import frames
 from rowferry.jobs.framework import job
+from rowferry.operators.checks import Check
 from rowferry.operators.joins import lookup
 from rowferry.plans.runner import Relay, run_plan
+from rowferry.plans.verification import verify_target
 from rowferry.sources.scratch import materialize
 from rowferry.sources.snapshot import Outcome, Snapshot
 from rowferry.sources.target import Target
@@ -78,3 +80,11 @@ def test_jobs_broadcast_by_measured_size_and_leave_the_settings_as_they_were(spa
     with configured({THRESHOLDS[0]: "-1"}), pytest.raises(OSError, match="planted failure"):
         run_plan({"pre": [joining]}, Snapshot(spark, {}), Target(spark, target))
     assert seen[2:] == [False, False]
+
+
+def test_a_verification_broadcasts_no_table_that_is_small_only_on_disk(spark, target, compressed):
+    def subjects(db):
+        return spark.range(1).selectExpr(f"{is_broadcast(compressed, compressed)} AS collected")
+
+    results = verify_target(spark, Snapshot(spark, {}), target, [Check("join", subjects, "NOT collected")])
+    assert rows(results) == [("join", "PASS", 1, 0)]
