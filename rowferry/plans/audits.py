@@ -19,6 +19,7 @@ from rowferry.jobs.properties import conversion
 from rowferry.plans.areas import retire_removed_modules
 from rowferry.plans.database import upgrade_database
 from rowferry.plans.verification import without_deleted_rows
+from rowferry.session import measured_broadcasts
 from rowferry.sources.scratch import scratch_space
 from rowferry.sources.snapshot import Outcome, Snapshot, SnapshotError
 
@@ -60,7 +61,7 @@ def audit_target(spark: SparkSession, source: Source, target: str, subject: str)
     written = store.tables().deciding_on(old if audit.sees_deleted_rows else without_deleted_rows(old, store))
     if missing := written.lacking(audit.needs):
         raise SnapshotError(f"{target} lacks {', '.join(missing)}")
-    with scratch_space(spark):
+    with scratch_space(spark), measured_broadcasts(spark):
         store.commit(name, audit.compare(written))
     return store.report(name)
 

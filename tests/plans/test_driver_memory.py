@@ -8,6 +8,7 @@ from rowferry import frames
 from rowferry.jobs.framework import job
 from rowferry.operators.checks import Check
 from rowferry.operators.joins import lookup
+from rowferry.plans.audits import AUDITS, Audit, audit_target
 from rowferry.plans.runner import Relay, run_plan
 from rowferry.plans.verification import verify_target
 from rowferry.sources.scratch import materialize
@@ -88,3 +89,11 @@ def test_a_verification_broadcasts_no_table_that_is_small_only_on_disk(spark, ta
 
     results = verify_target(spark, Snapshot(spark, {}), target, [Check("join", subjects, "NOT collected")])
     assert rows(results) == [("join", "PASS", 1, 0)]
+
+
+def test_an_audit_broadcasts_no_table_that_is_small_only_on_disk(spark, target, compressed, monkeypatch):
+    def compare(db):
+        return Outcome(spark.range(1).selectExpr(f"{is_broadcast(compressed, compressed)} AS collected"))
+
+    monkeypatch.setitem(AUDITS, "join", Audit(compare, ()))
+    assert rows(audit_target(spark, Snapshot(spark, {}), target, "join")) == [(False,)]
