@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rowferry.cli import EXIT_BAD_SNAPSHOT, EXIT_CHECKS_FAILED, main
 from rowferry.jobs.audits.integrity import audit_polymorphic_references, audit_references
 from rowferry.jobs.registry.models import rename_model_references
+from rowferry.operators.joins import lookup
 from rowferry.plans.audits import AUDITS, audit_target
 from rowferry.plans.database import upgrade_database
 from rowferry.sources.files import write_snapshot
@@ -90,6 +91,22 @@ def test_a_lost_record_and_a_wrong_id_are_broken_even_if_the_source_lacks_that_i
     ]
 
 
+def test_sound_references_are_not_compared_with_the_source_row_by_row(spark, source, upgraded, monkeypatch):
+    lines = written(upgraded)["payslip_lines"]
+    copies = lines.where("id = 1").withColumn("id", F.explode(F.sequence(F.lit(1001), F.lit(2000))))
+    edit(spark, upgraded, payslip_lines=lines.union(copies))
+    compared = []
+
+    def counting(df, other, on, **options):
+        if "row_id" in on:
+            compared.append(df.count())
+        return lookup(df, other, on, **options)
+
+    monkeypatch.setattr("rowferry.jobs.audits.upgraded.lookup", counting)
+    assert ("line.contract", 1002, 1, 0, "PASS") in rows(audit_target(spark, source, upgraded, "references"))
+    assert 0 < sum(compared) < 20
+
+
 def test_audits_follow_merged_folders_and_renamed_models(spark, source, upgraded):
     rename_model_references(spark, source, upgraded)
     assert main(["audit", source, upgraded, "references"]) == 0
