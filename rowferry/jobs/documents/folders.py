@@ -20,6 +20,7 @@ from rowferry.operators.joins import lookup, matching, without
 from rowferry.operators.numbering import renumber
 from rowferry.operators.remapping import remap_foreign_keys, retarget_polymorphic
 from rowferry.operators.schema import add_columns, legacy, old_value
+from rowferry.sources.scratch import materialize
 from rowferry.sources.snapshot import Outcome, Snapshot
 
 CROSSWALK = "folder_crosswalk"
@@ -130,7 +131,8 @@ def remap_folder_references(db: Snapshot) -> Outcome:
     if CROSSWALK not in db:
         tables[CROSSWALK] = crosswalk
 
-    report = lookup(_old_references(db.origin), crosswalk, {"source_id": "old_id"}, found="mapped").selectExpr(
+    references = materialize(_old_references(db.origin))
+    report = lookup(references, crosswalk, {"source_id": "old_id"}, found="mapped").selectExpr(
         "table_name",
         "row_id",
         "old_id",

@@ -29,7 +29,8 @@ def _with_parents(revisions: DataFrame) -> DataFrame:
 @job("messages", preview=True)
 def link_revision_parents(db: Snapshot) -> Outcome:
     """Replace each revision's textual parent uuid by the parent's id."""
-    linked = _with_parents(_revisions(db.origin["messages"]))
+    # Revisions are a small part of the log. They meet themselves, and both the report and the table need the result.
+    linked = materialize(_with_parents(materialize(_revisions(db.origin["messages"]))))
     messages = rename_columns(db["messages"], NEW_NAMES).drop("parent_id")
     return Outcome(linked, {"messages": lookup(messages, linked.select("id", "parent_id"), "id", where=IS_REVISION)})
 

@@ -4,7 +4,7 @@ import pytest
 
 from rowferry.cli import EXIT_CHECKS_FAILED, main
 from rowferry.jobs.certificates.migration import mappings_to
-from rowferry.jobs.documents.folders import migrate_documents
+from rowferry.jobs.documents.folders import migrate_documents, remap_folder_references
 from rowferry.jobs.documents.links import column_to_links, dedupe_tag_names
 from rowferry.jobs.framework import expected_sql
 from rowferry.jobs.messaging.revisions import link_revision_parents
@@ -18,7 +18,7 @@ from rowferry.plans.verification import VERIFICATION, verify_target, verify_upgr
 from rowferry.sources.files import open_snapshot, read_snapshot
 from rowferry.sources.snapshot import Outcome, Snapshot
 from rowferry.sources.target import Target
-from tests.helpers import bag, database, duck, rows, written
+from tests.helpers import bag, database, duck, rows, stored_plans, written
 
 
 def files(folder):
@@ -90,6 +90,13 @@ def test_messages_are_written_once_and_reports_are_only_counted(spark, target):
     assert Target(spark, target).last("remap_folder_references").result_rows == 1
 
 
+@pytest.mark.parametrize(("job", "scans"), [(link_revision_parents, 3), (remap_folder_references, 4)])
+def test_the_outputs_of_a_job_share_what_it_finds_in_the_message_log(spark, small_tables, target, job, scans):
+    with stored_plans() as plans:
+        job(spark, small_tables, target)
+    assert sum(plan.count("messages.parquet") for plan in plans) == scans
+
+
 def test_a_stopped_job_stays_invisible_and_finished_ones_keep_their_ids_and_tokens(spark, target, monkeypatch):
     source = database(folders=[{"id": 1}], messages=[{"id": 1, "kind": "revision"}], hr_contracts=[{"id": 1}])
     plan, record = {"pre": [migrate_documents, link_revision_parents, migrate_states_and_periods]}, Target.record
